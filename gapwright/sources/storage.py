@@ -1,0 +1,119 @@
+"""File operations through Hadoop's file-system API, so that they work wherever Spark can write.
+
+PySpark has no public wrapper for that API; this is the only module that reaches into the JVM.
+"""
+
+import json
+import posixpath
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+# Spark creates this file in an output folder after every part of it has been committed.
+SUCCESS_MARKER = "_SUCCESS"
+
+
+class Location:
+    """A file or folder, with credentials taken from the session's Hadoop configuration."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = str(path)
+        self._path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._fs = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        if self._fs.getUri().getScheme() == "file":
+            # Hadoop's checksumming wrapper around local disks cannot concatenate files.
+            self._fs = self._fs.getRawFileSystem()
+
+    def __truediv__(self, name: str) -> "Location":
+        return Location(self.spark, posixpath.join(self.path, name))
+
+    def exists(self) -> bool:
+        """Whether there is a file or folder here."""
+        return self._fs.exists(self._path)
+
+    def is_complete(self) -> bool:
+        """Whether this is a folder that Spark has finished writing."""
+        return (self / SUCCESS_MARKER).exists()
+
+    def mark_complete(self) -> None:
+        """Declare this folder finished."""
+        self._fs.create((self / SUCCESS_MARKER)._path).close()
+
+    def names(self) -> list[str]:
+        """The sorted names in this folder, without hidden ones; none if it does not exist."""
+        statuses = self._fs.listStatus(self._path) if self.exists() else []
+        names = (status.getPath().getName() for status in statuses)
+        return sorted(name for name in names if not name.startswith((".", "_")))
+
+    def fingerprint(self) -> str:
+        """A text that changes when files here are added, removed or replaced."""
+        summary = self._fs.getContentSummary(self._path)
+        modified = self._fs.getFileStatus(self._path).getModificationTime()
+        return f"{self.path}|{summary.getFileCount()}|{summary.getLength()}|{modified}"
+
+    def read_json(self) -> Any:
+        """Read a small JSON document."""
+        stream = self._fs.open(self._path)
+        try:
+            return json.loads(bytes(stream.readAllBytes()))
+        finally:
+            stream.close()
+
+    def write_json(self, document: Any) -> None:
+        """Create a small JSON document, which appears whole or not at all. It must be new."""
+        if self.exists():
+            raise FileExistsError(self.path)
+        folder, name = posixpath.split(self.path)
+        draft = Location(self.spark, posixpath.join(folder, f"_{name}.{uuid.uuid4().hex}"))
+        stream = self._fs.create(draft._path)
+        try:
+            stream.write(json.dumps(document, indent=2).encode())
+        finally:
+            stream.close()
+        draft.move_to(self)
+
+    def move_to(self, target: "Location") -> None:
+        """Rename this file."""
+        if not self._fs.rename(self._path, target._path):
+            raise OSError(f"could not move {self.path} to {target.path}")
+
+    def can_concatenate(self) -> bool:
+        """Whether the file system can join files itself, as HDFS does without copying them."""
+        return self._fs.hasPathCapability(self._path, "fs.capability.paths.concat")
+
+    def concatenate(self, names: Sequence[str], joined_name: str) -> "Location":
+        """Join files of this folder, in order, into a new one."""
+        path_class = self.spark._jvm.org.apache.hadoop.fs.Path
+        paths = [path_class(self._path, name) for name in names]
+        filled = [path for path in paths if self._fs.getFileStatus(path).getLen()]
+        sources = self.spark.sparkContext._gateway.new_array(path_class, len(filled))
+        for index, path in enumerate(filled):
+            sources[index] = path
+        joined = self / joined_name
+        self._fs.create(joined._path).close()
+        self._fs.concat(joined._path, sources)
+        return joined
+
+    @contextmanager
+    def staging_folder(self) -> Iterator["Location"]:
+        """Make a hidden folder with a new name in this one, and remove it after the block."""
+        staging = self._new_subfolder("_staging")
+        try:
+            yield staging
+        finally:
+            self._fs.delete(staging._path, True)
+
+    def scratch_folder(self) -> "Location":
+        """Make a folder with a new name in this one, to be removed when the application ends."""
+        scratch = self._new_subfolder("scratch")
+        self._fs.deleteOnExit(scratch._path)
+        return scratch
+
+    def _new_subfolder(self, label: str) -> "Location":
+        folder = self / f"{label}-{uuid.uuid4().hex}"
+        self._fs.mkdirs(folder._path)
+        return folder

@@ -1,0 +1,27 @@
+"""Numbered versions of something small, such as a model, so that storing one destroys nothing."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from gapwright.sources.storage import Location
+
+
+def next_version(store: Location) -> Location:
+    """The folder that follows all versions in ``store``, finished or not."""
+    return store / f"{max(map(int, store.names()), default=0) + 1:06d}"
+
+
+@contextmanager
+def new_version(store: Location) -> Iterator[Location]:
+    """A new folder for the block to fill. It becomes the latest version if the block succeeds."""
+    version = next_version(store)
+    yield version
+    version.mark_complete()
+
+
+def latest_version(store: Location) -> Location:
+    """The highest finished version in ``store``."""
+    for name in reversed(store.names()):
+        if (store / name).is_complete():
+            return store / name
+    raise FileNotFoundError(f"{store.path} holds no finished version")

@@ -1,0 +1,83 @@
+"""The shared folder that holds intermediate tables.
+
+Lineage is cut by writing Parquet under ``spark.checkpoint.dir``. Such a table outlives any
+executor, and Spark knows its size and can prune its columns.
+"""
+
+import posixpath
+import tempfile
+import uuid
+from collections.abc import Iterable, Mapping, Sequence
+from functools import cache
+from typing import Any
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
+
+from gapwright.errors import NoSharedFolder
+from gapwright.session import map_concurrently
+from gapwright.sources.storage import Location
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the cluster names for checkpoints.
+
+    Only a local session, whose executor shares this machine, falls back to a temporary folder.
+    """
+    configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
+    if folder := configured or spark.sparkContext.getCheckpointDir():
+        return posixpath.join(folder, "gapwright")
+    if spark.sparkContext.master.partition("[")[0] != "local":
+        raise NoSharedFolder(f"set {SHARED_FOLDER_SETTING} to a folder that all executors reach")
+    return _local_folder()
+
+
+@cache
+def _local_folder() -> str:
+    return tempfile.mkdtemp(prefix="gapwright-")
+
+
+@cache
+def _scratch_folder(spark: SparkSession) -> str:
+    return Location(spark, shared_folder(spark)).scratch_folder().path
+
+
+def output_folder(spark: SparkSession, output_dir: str | None, label: str) -> str:
+    """``output_dir``, or a new folder in the shared one for a run that names no destination."""
+    return str(output_dir or posixpath.join(shared_folder(spark), f"{label}-{uuid.uuid4().hex}"))
+
+
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a Parquet table, replacing an earlier one, and return the stored rows."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """``write_table`` for several tables at once, each under its name in ``folder``."""
+    spark = next(iter(tables.values())).sparkSession
+    stored = map_concurrently(spark, lambda name: write_table(tables[name], f"{folder}/{name}"), tables)
+    return dict(zip(tables, stored))
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into an intermediate table that lasts until the application ends."""
+    return write_table(df, posixpath.join(_scratch_folder(df.sparkSession), uuid.uuid4().hex))
+
+
+def materialize_measuring(df: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+    """``materialize`` a table and evaluate one aggregate over it in the same pass."""
+    observation = Observation()
+    stored = materialize(df.observe(observation, measure.alias("measure")))
+    return stored, observation.get["measure"]
+
+
+def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
+    """A few Python rows, such as a model's coefficients, as a table that lives in the plan."""
+    struct = T.StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
