@@ -32,6 +32,10 @@ def refresh_all_datasets(
     inputs = map_concurrently(spark, lambda job: load(spark, data_dir, job.dataset), jobs)
     fingerprints = [locate(spark, data_dir, job.dataset).fingerprint() for job in jobs]
     run = _open_run(Location(spark, destination) / "_runs", fingerprints)
+    account_path = f"{destination}/account"
+    if Location(spark, account_path).exists():
+        # The last run's account must not vouch for outputs that are being replaced.
+        write_table(small_table(spark, [], ACCOUNT_SCHEMA), account_path)
 
     def complete(task: tuple[DatasetJob, DataFrame]) -> Account:
         job, raw = task
@@ -41,8 +45,7 @@ def refresh_all_datasets(
         return Account(**note.read_json())
 
     accounts = map_concurrently(spark, complete, zip(jobs, inputs))
-    table = small_table(spark, map(astuple, accounts), ACCOUNT_SCHEMA)
-    stored = write_table(table, f"{destination}/account")
+    stored = write_table(small_table(spark, map(astuple, accounts), ACCOUNT_SCHEMA), account_path)
     run.mark_complete()
     return stored
 

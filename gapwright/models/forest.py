@@ -121,9 +121,10 @@ def cross_validate(
 
     trials = map_concurrently(rows.sparkSession, trial, product(targets, shapes, range(folds)))
     schema = "column_name string, n_trees int, max_depth int, n_test bigint, rmse double"
-    pooled = F.sqrt(F.try_divide(F.sum(F.pow("rmse", 2) * F.col("n_test")), F.sum("n_test")))
+    pooled = F.sqrt(F.sum(F.pow("rmse", 2) * F.col("n_test")) / F.sum("n_test"))
     return (
         small_table(rows.sparkSession, trials, schema)
+        .filter(F.col("n_test") > 0)
         .groupBy("column_name", "n_trees", "max_depth")
         .agg(F.sum("n_test").alias("n_test"), pooled.alias("cv_rmse"))
     )

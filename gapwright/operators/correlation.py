@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from gapwright.functions.missing import all_finite
 from gapwright.operators.ranking import with_ranks
 from gapwright.operators.reshape import named
-from gapwright.sources.workspace import materialize
+from gapwright.sources.workspace import materialize, small_table
 
 # Means of equal numbers can differ in their last bits. Values this close count as constant.
 _ROUNDING_NOISE = 1e-14
@@ -35,8 +35,11 @@ def pairwise_correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     names = sorted(columns)
     firsts, seconds = (F.lit(list(side)) for side in zip(*combinations(range(len(names)), 2)))
     first, second = F.get(firsts, "pair"), F.get(seconds, "pair")
+    rows = df.select(F.array(*(F.col(name).cast("double") for name in names)).alias("values"))
+    # A row without values counts for nothing, but lists every pair even if the table is empty.
+    blank = small_table(df.sparkSession, [[None]], "values array<double>")
     cells = (
-        df.select(F.array(*(F.col(name).cast("double") for name in names)).alias("values"))
+        rows.union(blank)
         .select("values", F.posexplode(firsts).alias("pair", "first"))
         .select("pair", F.get("values", "first").alias("x"), F.get("values", second).alias("y"))
     )

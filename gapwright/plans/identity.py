@@ -89,11 +89,14 @@ def resolve_schools(mentions: DataFrame, current_names: DataFrame) -> DataFrame:
 
 
 def common_form(spelling: str) -> Column:
-    """A name without case, accents, punctuation, leading article or abbreviations."""
+    """A name's letters and digits, without case, accents, leading article or abbreviations.
+
+    Spaces go too. Otherwise a typo beside a punctuation mark would count as two edits.
+    """
     form = F.regexp_replace(loose_name_key(spelling), r"\Athe ", "")
     for short, word in ABBREVIATIONS.items():
         form = F.regexp_replace(form, rf"\b{short}\b", word)
-    return F.coalesce(form, name_key(spelling))
+    return F.coalesce(F.replace(form, F.lit(" ")), name_key(spelling))
 
 
 def _schools_of_forms(votes: DataFrame) -> DataFrame:

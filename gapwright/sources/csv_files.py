@@ -23,6 +23,7 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 _PUBLISHED = {"lineSep": "\n", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 def read_csv(
@@ -66,13 +67,13 @@ def _write_one_file(df: DataFrame, folder: Location) -> None:
     if not folder.can_concatenate():
         _writer(df.repartition(1)).csv(folder.path)
         return
-    no_rows = df.sparkSession.range(0).select(*(F.lit("").alias(name) for name in df.columns))
-    unmarked = _writer(no_rows).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    unmarked.csv(folder.path)
-    (header,) = folder.names()
-    with folder.staging_folder() as staging:
+    with folder.parent().staging_folder() as staging:
         _writer(df).csv(staging.path, header=False)
         parts = staging.names()
+        # Only now is the earlier output replaced, by a write without rows that yields the header.
+        no_rows = df.sparkSession.range(0).select(*(F.lit("").alias(name) for name in df.columns))
+        _writer(no_rows).option(_MARK_SUCCESS, False).csv(folder.path)
+        (header,) = folder.names()
         (folder / header).move_to(staging / "header")
         staging.concatenate(["header", *parts], "joined").move_to(folder / SINGLE_FILE_NAME)
     folder.mark_complete()

@@ -31,6 +31,10 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, posixpath.join(self.path, name))
 
+    def parent(self) -> "Location":
+        """The folder that holds this file or folder."""
+        return Location(self.spark, self._fs.makeQualified(self._path).getParent().toString())
+
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         return self._fs.exists(self._path)
@@ -67,8 +71,7 @@ class Location:
         """Create a small JSON document, which appears whole or not at all. It must be new."""
         if self.exists():
             raise FileExistsError(self.path)
-        folder, name = posixpath.split(self.path)
-        draft = Location(self.spark, posixpath.join(folder, f"_{name}.{uuid.uuid4().hex}"))
+        draft = self.parent() / f"_draft-{uuid.uuid4().hex}"
         stream = self._fs.create(draft._path)
         try:
             stream.write(json.dumps(document, indent=2).encode())

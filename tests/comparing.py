@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
@@ -26,6 +27,23 @@ def read_frame(data_dir: str, dataset: Dataset) -> pd.DataFrame:
     return pq.read_table(f"{data_dir}/{dataset.name}.parquet").to_pandas()
 
 
+def least_squares(x, y) -> np.ndarray:
+    """The weights of the columns of ``x`` and then the intercept, by NumPy's solver."""
+    x, y = np.asarray(x, dtype=float), np.asarray(y, dtype=float)
+    weights = np.linalg.lstsq(x - x.mean(axis=0), y - y.mean(), rcond=None)[0]
+    return np.append(weights, y.mean() - weights @ x.mean(axis=0))
+
+
+def linear_values(solved: np.ndarray, x) -> np.ndarray:
+    """The predictions of a ``least_squares`` fit."""
+    return np.asarray(x, dtype=float) @ solved[:-1] + solved[-1]
+
+
+def root_mean_square(errors) -> float:
+    """The root of the mean of the squared errors."""
+    return float(np.sqrt(np.mean(np.square(errors))))
+
+
 def run_sql(data_dir: str, statement: str) -> duckdb.DuckDBPyRelation:
     """Run a statement in DuckDB, with the datasets in ``data_dir`` as views."""
     connection = duckdb.connect()

@@ -39,6 +39,12 @@ def awkward_dir(tmp_path_factory):
     return made_up.write_awkward_datasets(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(params=["sample_dir", "awkward_dir"])
+def data_dir(request):
+    """The sample datasets, then the awkward ones."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     """All datasets, without any row."""

@@ -9,7 +9,5 @@ STATED = {name: query for name, query in all_queries().items() if sql_for(query)
 
 
 @pytest.mark.parametrize("name", STATED)
-@pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])
-def test_query_matches_its_sql(spark, request, name, data):
-    data_dir = request.getfixturevalue(data)
+def test_query_matches_its_sql(spark, data_dir, name):
     assert_matches_sql(STATED[name](spark, data_dir), STATED[name], data_dir)
