@@ -19,3 +19,7 @@ class RowCountChanged(GapwrightError):
 
 class NoSharedFolder(GapwrightError):
     """The session runs on a cluster but names no folder that all executors can reach."""
+
+
+class NotAnOutput(GapwrightError):
+    """A write would replace something other than an earlier output."""

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapwright.operators.ranking import with_ranks
-from gapwright.operators.reshape import named, per_column
+from gapwright.operators.reshape import list_every_column, named, stack
 from gapwright.sources.workspace import materialize
 
 # 2**14 registers per sketch give a standard error of 0.8%.
@@ -18,13 +18,22 @@ _SKETCH_BITS = 14
 
 
 def distinct_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per column, the exact n_distinct with null as one value, and whether it has_null."""
+    """Per column, the exact n_distinct with null as one value, and whether it has_null.
 
-    def measures(column: str) -> Mapping[str, Column]:
-        has_null = F.count(column) < F.count("*")
-        return {"n_distinct": F.count_distinct(column) + has_null.cast("int"), "has_null": has_null}
+    Columns of one type are stacked and deduplicated together. Several ``count_distinct`` in one
+    aggregation would instead widen every stacked row to all the columns.
+    """
+    types = dict(df.dtypes)
+
+    def count_values(data_type: str) -> DataFrame:
+        alike = [column for column in columns if types[column] == data_type]
+        values = df.unpivot([], alike, "column_name", "value").distinct()
+        return values.groupBy("column_name").agg(
+            F.count("*").alias("n_distinct"), F.bool_or(F.isnull("value")).alias("has_null")
+        )
 
-    return per_column(df, columns, measures)
+    counts = stack(map(count_values, sorted({types[column] for column in columns})))
+    return list_every_column(counts, columns, ["n_distinct"]).fillna(False, "has_null")
 
 
 def estimate_distinct_counts(

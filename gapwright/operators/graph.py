@@ -25,9 +25,10 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
     )
     n_ended = None
     while True:
-        onward = Lookup(paths.toDF("node", "next_target", "next_steps", "next_ended"), ["node"])
+        steps = paths.toDF("node", "next_target", "next_steps", "next_ended")
+        onward = Lookup(steps, ["node"], n_ended=F.count_if("next_ended"))
         paths = onward.table.toDF(*paths.columns)
-        n_ended_before, n_ended = n_ended, paths.filter(ended).count()
+        n_ended_before, n_ended = n_ended, onward.measured["n_ended"]
         if n_ended == n_ended_before:
             break
         advanced = onward.attach(paths.filter(~ended), on=[F.col("target")]).select(
@@ -75,7 +76,8 @@ def with_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
 def _distinct_links(links: DataFrame) -> tuple[DataFrame, int]:
     proper = links.filter(F.col("a") != F.col("b"))
     ordered = proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialize_measuring(ordered.distinct(), F.count("*"))
+    stored, measured = materialize_measuring(ordered.distinct(), n_links=F.count("*"))
+    return stored, measured["n_links"]
 
 
 def _least_neighbours(links: DataFrame, salt: int) -> DataFrame:

@@ -26,14 +26,20 @@ class Lookup:
     can overload.
     """
 
-    def __init__(self, table: DataFrame, key: Sequence[str], match_nulls: bool = False):
-        """``table`` must be unique in ``key``. A null matches nothing unless ``match_nulls``."""
-        self.table, n_bytes = materialize_measuring(table, F.sum(_row_bytes(table.schema)))
+    def __init__(
+        self, table: DataFrame, key: Sequence[str], match_nulls: bool = False, **measures: Column
+    ):
+        """``table`` must be unique in ``key``. A null matches nothing unless ``match_nulls``.
+
+        Further aggregates over the table can be had for free: ``measures`` end up in ``measured``.
+        """
+        n_bytes = F.zeroifnull(F.sum(_row_bytes(table.schema)))
+        self.table, self.measured = materialize_measuring(table, n_bytes=n_bytes, **measures)
         self._key = list(key)
         self._match_nulls = match_nulls
         settings = table.sparkSession.conf
         limit = int(settings.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-        self._is_small = (n_bytes or 0) <= limit
+        self._is_small = self.measured["n_bytes"] <= limit
         self._n_hot_keys = int(settings.get(HOT_KEYS_SETTING, str(DEFAULT_HOT_KEYS)))
 
     def attach(self, rows: DataFrame, on: Sequence[Column] | None = None) -> DataFrame:

@@ -71,11 +71,11 @@ def strip_outliers(
     values = df.filter(is_finite(column)).groupBy(*by, F.col(column).cast("double").alias("_value"))
     counts = materialize(values.agg(F.count("*").alias("_weight")))
     sizes = counts.groupBy(*by).agg((F.count("*") > max_values_per_task).alias("_is_large"))
-    large_groups = Lookup(sizes.filter("_is_large"), by, match_nulls=True)
+    large_groups = Lookup(sizes.filter("_is_large"), by, match_nulls=True, n_groups=F.count("*"))
     sized = large_groups.attach(counts).withColumn("_removed_in", F.lit(0))
 
     marked = _strip_within_tasks(sized.filter(F.col("_is_large").isNull()), by)
-    if not large_groups.table.isEmpty():
+    if large_groups.measured["n_groups"]:
         marked = marked.unionByName(_strip_in_passes(sized.filter("_is_large"), by))
 
     is_kept = F.col("_removed_in") == 0
@@ -108,8 +108,8 @@ def _strip_in_passes(counts: DataFrame, by: Sequence[str]) -> DataFrame:
         fences = _fences(counts.filter(removed_in == 0), "_value", by, "_weight")
         mark = F.when((removed_in == 0) & _is_outside("_value"), pass_no).otherwise(removed_in)
         marked = fences.attach(counts).withColumn("_removed_in", mark).select(*counts.columns)
-        counts, n_removed = materialize_measuring(marked, F.count_if(removed_in == pass_no))
-        if not n_removed:
+        counts, measured = materialize_measuring(marked, last_removal=F.max(removed_in))
+        if measured["last_removal"] != pass_no:
             return counts
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gapwright.functions.missing import any_of, is_finite
+from gapwright.operators.lookup import Lookup
 from gapwright.operators.reshape import named
 from gapwright.operators.slices import SLICE, with_slices
 
@@ -45,14 +46,20 @@ def exact_quantiles(
     is the value at position ``ceil(share * n)`` from 1. A row counts ``weight`` times, if given.
 
     Spark's ``percentile`` holds all distinct values of a group in one task's memory. Here the
-    slices are counted first, and only those that contain a wanted position are sorted.
+    slices are counted first, and only those that contain a wanted position are shuffled and sorted.
     """
-    size = F.sum(weight) if weight else F.count("*")
-    sliced = with_slices(df.filter(is_finite(column)), column)
-    counts = sliced.groupBy(*by, SLICE, column).agg(size.alias("_n"))
+    size = (F.sum(weight) if weight else F.count("*")).alias("_n")
     positions = {name: _position(share, interpolate) for name, share in shares.items()}
     wanted = [end(position) for position in positions.values() for end in (F.floor, F.ceil)]
-    placed = _place_values(counts, column, by, wanted)
+    sliced = with_slices(df.filter(is_finite(column)), column)
+    opened = _slices_covering(wanted, sliced.groupBy(*by, SLICE).agg(size), by).attach(sliced)
+    earlier = F.sum("_n").over(Window.partitionBy(*by, "_slice_start").orderBy(column)) - F.col("_n")
+    placed = (
+        opened.filter(F.col("_total").isNotNull())
+        .groupBy(*by, "_slice_start", "_total", column)
+        .agg(size)
+        .withColumn("_start", F.col("_slice_start") + earlier)
+    )
 
     def value_at(position: Column) -> Column:
         return F.max(F.when(_covers(position), F.col(column).cast("double")))
@@ -75,22 +82,12 @@ def _covers(position: Column) -> Column:
     return (F.col("_start") <= position) & (position < F.col("_start") + F.col("_n"))
 
 
-def _place_values(
-    counts: DataFrame, column: str, by: Sequence[str], wanted: Sequence[Column]
-) -> DataFrame:
-    """The values in slices with a wanted position, with their ``_start`` and the group ``_total``."""
-    # Structs compare null fields as equal, so null is a group like any other in the join.
-    part = F.struct(*by, SLICE).alias("_part")
+def _slices_covering(wanted: Sequence[Column], sizes: DataFrame, by: Sequence[str]) -> Lookup:
+    """The slices that hold a wanted position, with their first position and the group's total."""
     group = Window.partitionBy(*by).orderBy(SLICE)
     whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    parts = (
-        counts.groupBy(*by, SLICE)
-        .agg(F.sum("_n").alias("_n"))
-        .withColumn("_start", F.sum("_n").over(group) - F.col("_n"))
-        .withColumn("_total", F.sum("_n").over(whole_group))
-        .filter(any_of(map(_covers, wanted)))
-        .select(part, F.col("_start").alias("_part_start"), "_total")
+    placed = sizes.withColumns(
+        {"_start": F.sum("_n").over(group) - F.col("_n"), "_total": F.sum("_n").over(whole_group)}
     )
-    earlier = F.sum("_n").over(Window.partitionBy("_part").orderBy(column)) - F.col("_n")
-    opened = counts.select("*", part).join(parts, "_part")
-    return opened.withColumn("_start", F.col("_part_start") + earlier)
+    covering = placed.filter(any_of(map(_covers, wanted))).drop("_n")
+    return Lookup(covering.withColumnRenamed("_start", "_slice_start"), [*by, SLICE], match_nulls=True)

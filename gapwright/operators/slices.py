@@ -5,7 +5,7 @@ single task. With slices, tasks sort one slice each, and only the slices' row co
 across the group. The cuts are estimates: they balance the work and never affect a result.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SLICE = "_slice"
@@ -22,7 +22,7 @@ def with_slices(df: DataFrame, column: str) -> DataFrame:
     ``TIED_CUTS`` of them and has a slice to itself; for other values ``TIED_CUTS`` is 0.
     """
     cuts = _estimate_cuts(df, column)
-    ladder, value = F.lit(cuts).cast("array<double>"), F.col(column).cast("double")
+    ladder, value = _constant_array(cuts), F.col(column).cast("double")
     below, reached = F.col("_cuts_below"), F.col("_cuts_reached")
     sliced = df.withColumns({"_cuts_below": F.lit(0), "_cuts_reached": F.lit(0)})
     # Two binary searches, unrolled into projections so that they stay in generated code.
@@ -41,6 +41,11 @@ def with_slices(df: DataFrame, column: str) -> DataFrame:
 
 def _estimate_cuts(df: DataFrame, column: str) -> list[float]:
     n_slices = _SLICES_PER_TASK * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shares = [cut / n_slices for cut in range(1, n_slices)]
+    shares = _constant_array([cut / n_slices for cut in range(1, n_slices)])
     estimate = F.percentile_approx(F.col(column).cast("double"), shares, 10 * n_slices)
     return df.agg(estimate).first()[0] or []
+
+
+def _constant_array(numbers: list[float]) -> Column:
+    """``F.lit`` would put a node per number into the plan, and a cluster has thousands of cuts."""
+    return F.split(F.lit(",".join(map(repr, numbers))), ",").cast("array<double>")

@@ -21,11 +21,9 @@ _SEGMENTS = 6
 MAX_DIRECT_CANDIDATES = 32
 
 
-def one_edit_links(names: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+def one_edit_links(names: DataFrame) -> DataFrame:
     """Links ``(a, b)`` between nodes that connect all distinct ``(node, name)`` one edit apart.
 
-    Only names that agree in the columns ``within`` are linked.
-
     Each name is listed with every one of its characters deleted in turn. Names that give the same
     remainder at the same position differ by one replacement, and a remainder that is itself a name
     is one deletion away. Such a set is linked through one of its members, not pair by pair. It has
@@ -38,7 +36,7 @@ def one_edit_links(names: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     remainders = names.withColumn("position", F.explode(F.sequence(F.lit(0), F.length(name)))).select(
         "node",
         "position",
-        *(F.xxhash64(F.lit(half), remainder, *within).alias(half) for half in ("upper", "lower")),
+        *(F.xxhash64(F.lit(half), remainder).alias(half) for half in ("upper", "lower")),
     )
     alike = Window.partitionBy("upper", "lower").orderBy("position")
     whole_name = F.min(F.when(position == 0, F.col("node"))).over(alike)

@@ -50,11 +50,13 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> DataFrame:
     ``single_file`` exactly one.
     """
     spark, observation = df.sparkSession, Observation()
+    folder = Location(spark, path)
+    folder.require_replaceable()
     texts = [F.col(name) for name, data_type in df.dtypes if data_type == "string"]
     spans_lines = any_of(text.contains(end) for text in texts for end in "\r\n")
     observed = df.observe(observation, F.count_if(spans_lines).alias("n_spanning"))
     if single_file:
-        _write_one_file(observed, Location(spark, path))
+        _write_one_file(observed, folder)
     else:
         _writer(observed).csv(path)
     # Many tasks can share the reading of one file, unless a record spans several lines.

@@ -10,8 +10,11 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
 
+from py4j.java_gateway import JavaObject, is_instance_of
 from pyspark.sql import SparkSession
 
+from gapwright.errors import NotAnOutput
+
 # Spark creates this file in an output folder after every part of it has been committed.
 SUCCESS_MARKER = "_SUCCESS"
 
@@ -19,21 +22,23 @@ SUCCESS_MARKER = "_SUCCESS"
 class Location:
     """A file or folder, with credentials taken from the session's Hadoop configuration."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, file_system: JavaObject | None = None):
         self.spark = spark
         self.path = str(path)
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        self._fs = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-        if self._fs.getUri().getScheme() == "file":
-            # Hadoop's checksumming wrapper around local disks cannot concatenate files.
-            self._fs = self._fs.getRawFileSystem()
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._path_class(self.path)
+        if file_system is None:
+            settings = spark._jsparkSession.sessionState().newHadoopConf()
+            file_system = self._path.getFileSystem(settings)
+        self._fs = file_system
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self.spark, posixpath.join(self.path, name))
+        return Location(self.spark, posixpath.join(self.path, name), self._fs)
 
     def parent(self) -> "Location":
         """The folder that holds this file or folder."""
-        return Location(self.spark, self._fs.makeQualified(self._path).getParent().toString())
+        folder = self._fs.makeQualified(self._path).getParent()
+        return Location(self.spark, folder.toString(), self._fs)
 
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
@@ -53,6 +58,11 @@ class Location:
         names = (status.getPath().getName() for status in statuses)
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def require_replaceable(self) -> None:
+        """Raise ``NotAnOutput`` unless there is nothing here, or only the parts of an earlier write."""
+        if foreign := [name for name in self.names() if not name.startswith("part-")]:
+            raise NotAnOutput(f"will not replace {self.path}, which holds {foreign[0]}")
+
     def fingerprint(self) -> str:
         """A text that changes when files here are added, removed or replaced."""
         summary = self._fs.getContentSummary(self._path)
@@ -86,21 +96,25 @@ class Location:
 
     def can_concatenate(self) -> bool:
         """Whether the file system can join files itself, as HDFS does without copying them."""
-        return self._fs.hasPathCapability(self._path, "fs.capability.paths.concat")
+        return self._unchecksummed().hasPathCapability(self._path, "fs.capability.paths.concat")
 
     def concatenate(self, names: Sequence[str], joined_name: str) -> "Location":
         """Join files of this folder, in order, into a new one."""
-        path_class = self.spark._jvm.org.apache.hadoop.fs.Path
-        paths = [path_class(self._path, name) for name in names]
+        paths = [self._path_class(self._path, name) for name in names]
         filled = [path for path in paths if self._fs.getFileStatus(path).getLen()]
-        sources = self.spark.sparkContext._gateway.new_array(path_class, len(filled))
+        sources = self.spark.sparkContext._gateway.new_array(self._path_class, len(filled))
         for index, path in enumerate(filled):
             sources[index] = path
-        joined = self / joined_name
-        self._fs.create(joined._path).close()
-        self._fs.concat(joined._path, sources)
+        joined, file_system = self / joined_name, self._unchecksummed()
+        file_system.create(joined._path).close()
+        file_system.concat(joined._path, sources)
         return joined
 
+    def _unchecksummed(self) -> JavaObject:
+        """Mounted disks are wrapped to keep checksum files, and that wrapper cannot concatenate."""
+        gateway, wrapper = self.spark.sparkContext._gateway, "org.apache.hadoop.fs.ChecksumFileSystem"
+        return self._fs.getRawFileSystem() if is_instance_of(gateway, self._fs, wrapper) else self._fs
+
     @contextmanager
     def staging_folder(self) -> Iterator["Location"]:
         """Make a hidden folder with a new name in this one, and remove it after the block."""

@@ -53,8 +53,8 @@ def output_folder(spark: SparkSession, output_dir: str | None, label: str) -> st
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as a Parquet table, replacing an earlier one, and return the stored rows."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    Location(df.sparkSession, path).require_replaceable()
+    return _store(df, path, "overwrite")
 
 
 def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
@@ -66,14 +66,19 @@ def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, Data
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into an intermediate table that lasts until the application ends."""
-    return write_table(df, posixpath.join(_scratch_folder(df.sparkSession), uuid.uuid4().hex))
+    return _store(df, f"{_scratch_folder(df.sparkSession)}/{uuid.uuid4().hex}", "errorifexists")
 
 
-def materialize_measuring(df: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
-    """``materialize`` a table and evaluate one aggregate over it in the same pass."""
+def materialize_measuring(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """``materialize`` a table and evaluate the named aggregates over it in the same pass."""
     observation = Observation()
-    stored = materialize(df.observe(observation, measure.alias("measure")))
-    return stored, observation.get["measure"]
+    observed = df.observe(observation, *(value.alias(name) for name, value in measures.items()))
+    return materialize(observed), observation.get
+
+
+def _store(df: DataFrame, path: str, mode: str) -> DataFrame:
+    df.write.parquet(path, mode)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:

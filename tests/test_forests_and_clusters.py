@@ -84,6 +84,14 @@ def test_stored_forests_predict_every_lone_gap(spark, data_dir, sample_dir, tmp_
     pd.testing.assert_frame_equal(by_id(from_store), repairs, check_exact=True)
 
 
+@pytest.mark.parametrize("n_complete", [0, 1, 3])
+def test_forests_cope_with_very_few_and_identical_rows(spark, tmp_path, n_complete):
+    complete = dict.fromkeys(EXPENDITURE_KEY, "k") | dict.fromkeys(YEARS, 0.1)
+    rows = [complete | {"y2000": None}] + [complete] * n_complete
+    repairs = training.forest_gap_predictions(spark, write_dataset(tmp_path, EXPENDITURE, rows))
+    assert_rows(repairs, [(1, "k", "k", "k", 2000, 0.1, n_complete)][:n_complete], tolerance=0)
+
+
 def test_a_fifth_of_the_complete_rows_is_held_out(spark, data_dir):
     complete, split = Spending(data_dir).complete, by_id(modelling.holdout_split(spark, data_dir))
     assert split.country.to_dict() == complete.country.to_dict()

@@ -8,14 +8,14 @@ from types import SimpleNamespace
 
 import pytest
 
-from gapwright.errors import NoSharedFolder, SchemaMismatch
+from gapwright.errors import NoSharedFolder, NotAnOutput, SchemaMismatch
 from gapwright.sources.catalog import AWARD_RANKINGS, EXPENDITURE, SCHOOL_COUNTRIES
 from gapwright.sources.csv_files import read_csv, write_csv
 from gapwright.sources.datasets import load
 from gapwright.sources.keyed_table import KeyedTable
 from gapwright.sources.storage import Location
 from gapwright.sources.versions import latest_version, new_version
-from gapwright.sources.workspace import materialize, shared_folder
+from gapwright.sources.workspace import materialize, shared_folder, write_table
 from tests.comparing import assert_rows
 
 CELLS = "a string, no int, x double, at timestamp_ntz, b string"
@@ -57,6 +57,19 @@ def test_a_single_file_replaces_earlier_output(spark, tmp_path, monkeypatch, can
     assert (tmp_path / "out" / "_SUCCESS").exists()
 
 
+def test_a_row_that_looks_like_the_header_is_still_a_row(spark, tmp_path):
+    rows = [("a", "b"), ("a", "b"), (None, None), (" ", " ")]
+    assert_rows(write_csv(spark.createDataFrame(rows, ["a", "b"]), f"{tmp_path}/out", True), rows)
+
+
+@pytest.mark.parametrize("write", [write_csv, write_table])
+def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path, write):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(NotAnOutput):
+        write(spark.range(1), str(tmp_path))
+    assert (tmp_path / "notes.txt").exists()
+
+
 def test_types_are_inferred_without_a_schema(spark, tmp_path):
     (tmp_path / "in.csv").write_text('name,1995,n\r"Ara, Rep.",4.5,1\rBel,,2', newline="")
     rows = read_csv(spark, str(tmp_path / "in.csv"))
