@@ -9,7 +9,7 @@ from gapwright.jobs.cleaning import DATASET_JOBS
 from gapwright.jobs.refresh import refresh_all_datasets
 from gapwright.registry import all_queries
 from gapwright.session import build_session
-from gapwright.sources.workspace import write_table
+from gapwright.storage.workspace import write_table
 
 
 def main(argv: Sequence[str] | None = None) -> None:

@@ -10,8 +10,8 @@ from gapwright.operators.keys import latest_per_key
 from gapwright.operators.missing import split_complete
 from gapwright.sources.catalog import IMPACT_RANKINGS
 from gapwright.sources.datasets import load
-from gapwright.sources.storage import Location
-from gapwright.sources.workspace import output_folder, write_table
+from gapwright.storage.location import Location
+from gapwright.storage.workspace import output_folder, write_table
 
 
 def impact_edition_upsert(

@@ -15,7 +15,7 @@ from gapwright.sources.catalog import (
     SCHOOL_COUNTRIES,
 )
 from gapwright.sources.datasets import load
-from gapwright.sources.workspace import output_folder, write_table
+from gapwright.storage.workspace import output_folder, write_table
 
 # The kind of spending and the attainment series that the scorecard shows.
 SCORECARD_LEVEL = "Tertiary Level"

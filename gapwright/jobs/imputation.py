@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gapwright.models.chained import impute_chained
 from gapwright.sources.catalog import EXPENDITURE, EXPENDITURE_YEARS
 from gapwright.sources.datasets import load
-from gapwright.sources.workspace import output_folder, write_table
+from gapwright.storage.workspace import output_folder, write_table
 
 
 def expenditure_chained_imputation(

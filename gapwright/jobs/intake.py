@@ -8,7 +8,7 @@ from gapwright.operators.reshape import named, per_column
 from gapwright.sources.catalog import EXPENDITURE, LANDED_FILES, TEACHING_RANKINGS, Dataset
 from gapwright.sources.datasets import load
 from gapwright.sources.deliveries import parse_files
-from gapwright.sources.workspace import output_folder, write_table, write_tables
+from gapwright.storage.workspace import output_folder, write_table, write_tables
 
 
 def load_deliveries(files: DataFrame, dataset: Dataset, output_dir: str) -> DataFrame:

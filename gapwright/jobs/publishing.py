@@ -12,7 +12,7 @@ from gapwright.session import map_concurrently
 from gapwright.sources.catalog import Dataset
 from gapwright.sources.csv_files import write_csv
 from gapwright.sources.datasets import load
-from gapwright.sources.workspace import output_folder, small_table, write_tables
+from gapwright.storage.workspace import output_folder, small_table, write_tables
 
 
 @dataclass(frozen=True)

@@ -9,9 +9,9 @@ from gapwright.jobs.cleaning import DATASET_JOBS
 from gapwright.jobs.publishing import Account, DatasetJob
 from gapwright.session import map_concurrently
 from gapwright.sources.datasets import load, locate
-from gapwright.sources.storage import Location
-from gapwright.sources.versions import next_version
-from gapwright.sources.workspace import output_folder, small_table, write_table
+from gapwright.storage.location import Location
+from gapwright.storage.versions import next_version
+from gapwright.storage.workspace import output_folder, small_table, write_table
 
 ACCOUNT_SCHEMA = "dataset string, rows_in bigint, rows_out bigint, cells_filled bigint"
 

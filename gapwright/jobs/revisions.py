@@ -18,7 +18,7 @@ from gapwright.sources.catalog import (
 )
 from gapwright.sources.datasets import load
 from gapwright.sources.keyed_table import KeyedTable
-from gapwright.sources.workspace import output_folder, write_tables
+from gapwright.storage.workspace import output_folder, write_tables
 
 # The origins whose figures may patch a gap, from the most trusted to the least.
 TRUSTED_ORIGINS = ("ministry", "survey", "estimate")

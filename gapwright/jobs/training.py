@@ -23,9 +23,9 @@ from gapwright.sources.catalog import (
     IMPACT_RANKINGS,
 )
 from gapwright.sources.datasets import load
-from gapwright.sources.storage import Location
-from gapwright.sources.versions import latest_version, new_version
-from gapwright.sources.workspace import output_folder, write_table
+from gapwright.storage.location import Location
+from gapwright.storage.versions import latest_version, new_version
+from gapwright.storage.workspace import output_folder, write_table
 
 IMPACT_MODEL = "models/broad_impact"
 EXPENDITURE_FORESTS = "models/expenditure_forests"

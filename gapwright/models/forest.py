@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from gapwright.functions.splits import DEFAULT_SEED, fold_of
 from gapwright.models.metrics import rmse
 from gapwright.session import map_concurrently
-from gapwright.sources.storage import Location
-from gapwright.sources.workspace import small_table
+from gapwright.storage.location import Location
+from gapwright.storage.workspace import small_table
 
 
 @dataclass(frozen=True, order=True)

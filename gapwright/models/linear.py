@@ -19,8 +19,8 @@ from gapwright.models.metrics import mae, rmse
 from gapwright.operators.fill import fill_from_first, fill_gaps
 from gapwright.operators.lookup import Lookup
 from gapwright.operators.reshape import named
-from gapwright.sources.storage import Location
-from gapwright.sources.workspace import small_table
+from gapwright.storage.location import Location
+from gapwright.storage.workspace import small_table
 
 # A direction that holds less than this share of a feature's magnitude is rounding noise.
 _RANK_TOLERANCE = 1e-13

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from gapwright.functions.missing import all_finite
 from gapwright.operators.ranking import with_ranks
 from gapwright.operators.reshape import named
-from gapwright.sources.workspace import materialize, small_table
+from gapwright.storage.workspace import materialize, small_table
 
 # Means of equal numbers can differ in their last bits. Values this close count as constant.
 _ROUNDING_NOISE = 1e-14

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gapwright.operators.ranking import with_ranks
 from gapwright.operators.reshape import list_every_column, named, stack
-from gapwright.sources.workspace import materialize
+from gapwright.storage.workspace import materialize
 
 # 2**14 registers per sketch give a standard error of 0.8%.
 _SKETCH_BITS = 14

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapwright.operators.lookup import Lookup
-from gapwright.sources.workspace import materialize, materialize_measuring
+from gapwright.storage.workspace import materialize, materialize_measuring
 
 
 def follow_pointers(pointers: DataFrame) -> DataFrame:

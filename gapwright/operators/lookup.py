@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gapwright.functions.missing import all_of
-from gapwright.sources.workspace import materialize, materialize_measuring
+from gapwright.storage.workspace import materialize, materialize_measuring
 
 # The largest lookup, in uncompressed bytes, that is sent to every executor.
 BROADCAST_BYTES_SETTING = "spark.gapwright.lookup.broadcastBytes"

@@ -12,7 +12,7 @@ from gapwright.functions.missing import is_finite
 from gapwright.operators.lookup import Lookup
 from gapwright.operators.quantiles import exact_quantiles
 from gapwright.operators.reshape import finite_cells, list_every_column
-from gapwright.sources.workspace import materialize, materialize_measuring
+from gapwright.storage.workspace import materialize, materialize_measuring
 
 # Tukey's rule: fences lie this many interquartile ranges beyond the quartiles.
 FENCE_REACH = 1.5

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapwright.functions.missing import is_finite
-from gapwright.sources.workspace import small_table
+from gapwright.storage.workspace import small_table
 
 
 def named(expressions: Mapping[str, Column]) -> list[Column]:

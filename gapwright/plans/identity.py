@@ -18,7 +18,7 @@ from gapwright.plans.countries import country_alias_closure
 from gapwright.plans.schools import SCHOOL_NAME_COLUMNS
 from gapwright.sources.catalog import SCHOOL_PROFILES
 from gapwright.sources.datasets import load
-from gapwright.sources.workspace import materialize
+from gapwright.storage.workspace import materialize
 
 # Abbreviations in school names, without their point, and the words that they stand for.
 ABBREVIATIONS = {

@@ -26,7 +26,7 @@ from gapwright.sources.catalog import (
     year_columns,
 )
 from gapwright.sources.datasets import load
-from gapwright.sources.workspace import small_table
+from gapwright.storage.workspace import small_table
 
 # A country's own model uses only the research indicators, and needs this many training rows.
 COUNTRY_FEATURES = ("publications", "influence", "citations")

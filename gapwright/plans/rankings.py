@@ -14,7 +14,7 @@ from gapwright.operators.reshape import finite_cells, named, stack
 from gapwright.plans.schools import with_school_key
 from gapwright.sources.catalog import AWARD_RANKINGS, IMPACT_RANKINGS, TEACHING_RANKINGS
 from gapwright.sources.datasets import load
-from gapwright.sources.workspace import materialize
+from gapwright.storage.workspace import materialize
 
 # Each ranking's dataset, name column and score column, in alphabetical order.
 RANKINGS = {

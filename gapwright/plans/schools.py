@@ -16,7 +16,7 @@ from gapwright.sources.catalog import (
     TEACHING_RANKINGS,
 )
 from gapwright.sources.datasets import load
-from gapwright.sources.workspace import materialize
+from gapwright.storage.workspace import materialize
 
 # The three rankings and the school list, each with the column that names the school.
 SCHOOL_NAME_COLUMNS = (

@@ -1 +1 @@
-"""Declared datasets, and reading and writing them on any file system that Spark can reach."""
+"""The declared datasets, and the forms in which they are read, delivered and stored."""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gapwright.functions.missing import any_of
-from gapwright.sources.storage import Location
+from gapwright.storage.location import Location
 
 SINGLE_FILE_NAME = "part-00000.csv"
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from gapwright.errors import SchemaMismatch
 from gapwright.sources.catalog import STAMPED_COLUMNS, Dataset, heading
 from gapwright.sources.csv_files import read_csv, read_header
-from gapwright.sources.storage import Location
-from gapwright.sources.workspace import materialize
+from gapwright.storage.location import Location
+from gapwright.storage.workspace import materialize
 
 
 def locate(spark: SparkSession, data_dir: str, dataset: Dataset) -> Location:

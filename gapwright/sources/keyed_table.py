@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gapwright.operators.keys import latest_per_key
-from gapwright.sources.storage import Location
-from gapwright.sources.workspace import small_table
+from gapwright.storage.location import Location
+from gapwright.storage.workspace import small_table
 
 
 class KeyedTable:

@@ -3,7 +3,7 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from gapwright.sources.storage import Location
+from gapwright.storage.location import Location
 
 
 def next_version(store: Location) -> Location:

@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from gapwright.errors import NoSharedFolder
 from gapwright.session import map_concurrently
-from gapwright.sources.storage import Location
+from gapwright.storage.location import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 

@@ -13,7 +13,7 @@ from gapwright.sources.catalog import (
 )
 from gapwright.sources.deliveries import parse_files
 from gapwright.sources.keyed_table import KeyedTable
-from gapwright.sources.workspace import write_tables
+from gapwright.storage.workspace import write_tables
 from gapwright.streaming.runner import StreamRun, drop_redeliveries, read_stream
 
 

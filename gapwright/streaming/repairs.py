@@ -12,7 +12,7 @@ from gapwright.operators.fill import fill_gaps, mean_of
 from gapwright.plans.rules import screen_award_entries
 from gapwright.sources.catalog import AWARD_RANKINGS, IMPACT_FEATURES, IMPACT_RANKINGS
 from gapwright.sources.datasets import load
-from gapwright.sources.storage import Location
+from gapwright.storage.location import Location
 from gapwright.streaming.runner import StreamRun, read_stream
 
 

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from gapwright.session import session_settings
 from gapwright.sources.catalog import Dataset
 from gapwright.sources.datasets import load, locate
-from gapwright.sources.workspace import output_folder
+from gapwright.storage.workspace import output_folder
 
 # The most input that one micro-batch takes. A longer backlog is worked off in several batches.
 BATCH_BYTES_SETTING = "spark.gapwright.stream.batchBytes"

@@ -13,7 +13,7 @@ from gapwright.models.forest import ForestShape
 from gapwright.plans import modelling
 from gapwright.plans.rules import REPAIRED_YEARS
 from gapwright.sources.catalog import ATTAINMENT, EXPENDITURE, EXPENDITURE_KEY, EXPENDITURE_YEARS
-from gapwright.sources.storage import Location
+from gapwright.storage.location import Location
 from tests.comparing import assert_rows, least_squares, linear_values, read_frame, root_mean_square
 from tests.made_up import write_dataset
 

@@ -16,7 +16,12 @@ from gapwright.plans.modelling import (
     linear_repair_by_country,
     linear_validation_by_edition,
 )
-from gapwright.sources.catalog import EXPENDITURE, EXPENDITURE_YEARS, IMPACT_FEATURES, IMPACT_RANKINGS
+from gapwright.sources.catalog import (
+    EXPENDITURE,
+    EXPENDITURE_YEARS,
+    IMPACT_FEATURES,
+    IMPACT_RANKINGS,
+)
 from gapwright.sources.datasets import load
 from gapwright.streaming.repairs import stream_linear_repair
 from tests.comparing import assert_rows, least_squares, linear_values, read_frame, root_mean_square

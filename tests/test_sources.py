@@ -13,9 +13,9 @@ from gapwright.sources.catalog import AWARD_RANKINGS, EXPENDITURE, SCHOOL_COUNTR
 from gapwright.sources.csv_files import read_csv, write_csv
 from gapwright.sources.datasets import load
 from gapwright.sources.keyed_table import KeyedTable
-from gapwright.sources.storage import Location
-from gapwright.sources.versions import latest_version, new_version
-from gapwright.sources.workspace import materialize, shared_folder, write_table
+from gapwright.storage.location import Location
+from gapwright.storage.versions import latest_version, new_version
+from gapwright.storage.workspace import materialize, shared_folder, write_table
 from tests.comparing import assert_rows
 
 CELLS = "a string, no int, x double, at timestamp_ntz, b string"
