@@ -1,7 +1,6 @@
 """What it means for a value to be missing, according to the type of its column."""
 
 import operator
-import sys
 from collections.abc import Iterable
 from enum import Flag
 from functools import reduce
@@ -10,6 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gapwright.functions.sql import quoted
+
 
 class Missing(Flag):
     """The ways a value can be absent. Combine them with ``|``."""
@@ -23,6 +24,15 @@ class Missing(Flag):
     ANY = NULL | EMPTY | BLANK | NAN
 
 
+# Each kind's test, and the types that it applies to. Blank means one or more spaces.
+_MISSING_TESTS = {
+    Missing.NULL: ("{value} IS NULL", T.DataType),
+    Missing.EMPTY: ("{value} <=> ''", T.StringType),
+    Missing.BLANK: ("(trim({value}) <=> '' AND NOT {value} <=> '')", T.StringType),
+    Missing.NAN: ("isnan({value})", (T.FloatType, T.DoubleType)),
+}
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """True where every condition holds; true everywhere if there are none."""
     return reduce(operator.and_, list(conditions) or [F.lit(True)])
@@ -42,41 +52,45 @@ def is_missing(df: DataFrame, column: str, kinds: Missing = Missing.GAP) -> Colu
     """True where ``column`` is missing in one of the given ways; never null.
 
     NaN is only sought in floating-point columns and emptiness only in text, so the test needs no
-    cast that could fail, and the text 'NaN' is a value. Blank means one or more spaces.
+    cast that could fail, and the text 'NaN' is a value.
     """
-    value, data_type = F.col(column), df.schema[column].dataType
-    tests = []
-    if Missing.NULL in kinds:
-        tests.append(value.isNull())
-    if Missing.NAN in kinds and isinstance(data_type, (T.FloatType, T.DoubleType)):
-        tests.append(F.isnan(value))
-    if Missing.EMPTY in kinds and isinstance(data_type, T.StringType):
-        tests.append(value.eqNullSafe(""))
-    if Missing.BLANK in kinds and isinstance(data_type, T.StringType):
-        tests.append(F.trim(value).eqNullSafe("") & ~value.eqNullSafe(""))
-    return any_of(tests)
+    return any_missing(df, [column], kinds)
+
+
+def any_missing(df: DataFrame, columns: Iterable[str], kinds: Missing = Missing.GAP) -> Column:
+    """True where some of the ``columns`` is missing."""
+    return F.expr(" OR ".join(_missing_test(df, column, kinds) for column in columns) or "false")
 
 
 def gap_count(df: DataFrame, columns: Iterable[str], kinds: Missing = Missing.GAP) -> Column:
     """The number of ``columns`` that are missing in a row."""
-    return count_of(is_missing(df, column, kinds) for column in columns)
+    gaps = (f"int({_missing_test(df, column, kinds)})" for column in columns)
+    return F.expr(" + ".join(gaps) or "0")
 
 
 def is_finite(column: str) -> Column:
-    """True where a numeric column is neither null, NaN nor infinite; never null.
-
-    Spark orders NaN above infinity, so one range test, which Parquet scans can use, covers both.
-    """
-    value = F.col(column)
-    return value.isNotNull() & value.between(-sys.float_info.max, sys.float_info.max)
+    """True where a numeric column is neither null, NaN nor infinite; never null."""
+    return all_finite([column])
 
 
 def all_finite(columns: Iterable[str]) -> Column:
     """True where every one of the numeric ``columns`` is finite."""
-    return all_of(is_finite(column) for column in columns)
+    return F.expr(" AND ".join(map(_finite_test, columns)) or "true")
 
 
 def finite(column: str) -> Column:
     """A numeric column as a double, with null in place of NaN and infinities."""
-    value = F.col(column).cast("double")
-    return F.when(F.abs(value) <= sys.float_info.max, value)
+    value = f"double({quoted(column)})"
+    return F.expr(f"if(abs({value}) < double('inf'), {value}, NULL)")
+
+
+def _missing_test(df: DataFrame, column: str, kinds: Missing) -> str:
+    data_type = df.schema[column].dataType
+    tests = (test for test, types in map(_MISSING_TESTS.get, kinds) if isinstance(data_type, types))
+    return " OR ".join(tests).format(value=quoted(column)) or "false"
+
+
+def _finite_test(column: str) -> str:
+    # Spark orders NaN above infinity, so a range test, which Parquet scans can use, excludes both.
+    value = quoted(column)
+    return f"{value} IS NOT NULL AND {value} > double('-inf') AND {value} < double('inf')"

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gapwright.jobs.cleaning import DATASET_JOBS
 from gapwright.jobs.publishing import Account, DatasetJob
 from gapwright.session import map_concurrently
-from gapwright.sources.datasets import load, locate
+from gapwright.sources.datasets import load_all, locate
 from gapwright.storage.location import Location
 from gapwright.storage.versions import next_version
 from gapwright.storage.workspace import output_folder, small_table, write_table
@@ -29,7 +29,7 @@ def refresh_all_datasets(
     the unfinished datasets. After a finished run, or once the inputs have changed, all are redone.
     """
     destination = output_folder(spark, output_dir, "refresh")
-    inputs = map_concurrently(spark, lambda job: load(spark, data_dir, job.dataset), jobs)
+    inputs = load_all(spark, data_dir, (job.dataset for job in jobs))
     fingerprints = [locate(spark, data_dir, job.dataset).fingerprint() for job in jobs]
     run = _open_run(Location(spark, destination) / "_runs", fingerprints)
     account_path = f"{destination}/account"
@@ -37,14 +37,13 @@ def refresh_all_datasets(
         # The last run's account must not vouch for outputs that are being replaced.
         write_table(small_table(spark, [], ACCOUNT_SCHEMA), account_path)
 
-    def complete(task: tuple[DatasetJob, DataFrame]) -> Account:
-        job, raw = task
+    def complete(job: DatasetJob) -> Account:
         note = run / f"{job.dataset.name}.json"
         if not note.exists():
-            note.write_json(asdict(job.publish(raw, destination).account))
+            note.write_json(asdict(job.publish(inputs[job.dataset.name], destination).account))
         return Account(**note.read_json())
 
-    accounts = map_concurrently(spark, complete, zip(jobs, inputs))
+    accounts = map_concurrently(spark, complete, jobs)
     stored = write_table(small_table(spark, map(astuple, accounts), ACCOUNT_SCHEMA), account_path)
     run.mark_complete()
     return stored

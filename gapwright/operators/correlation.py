@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapwright.functions.missing import all_finite
-from gapwright.operators.ranking import with_ranks
+from gapwright.functions.sql import constant_array
+from gapwright.operators.ranking import Rank, with_ranks
 from gapwright.operators.reshape import named
 from gapwright.storage.workspace import materialize, small_table
 
@@ -33,9 +34,10 @@ def correlate(df: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataFram
 def pairwise_correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """n_pairs and correlation of every two columns, each over the rows where both are finite."""
     names = sorted(columns)
-    firsts, seconds = (F.lit(list(side)) for side in zip(*combinations(range(len(names)), 2)))
+    places = zip(*combinations(range(len(names)), 2))
+    firsts, seconds = (constant_array(side, "int") for side in places)
     first, second = F.get(firsts, "pair"), F.get(seconds, "pair")
-    rows = df.select(F.array(*(F.col(name).cast("double") for name in names)).alias("values"))
+    rows = df.select(F.array(*names).cast("array<double>").alias("values"))
     # A row without values counts for nothing, but lists every pair even if the table is empty.
     blank = small_table(df.sparkSession, [[None]], "values array<double>")
     cells = (
@@ -43,29 +45,26 @@ def pairwise_correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         .select("values", F.posexplode(firsts).alias("pair", "first"))
         .select("pair", F.get("values", "first").alias("x"), F.get("values", second).alias("y"))
     )
+    name_at = constant_array(names, "string")
     return correlate(cells, "x", "y", ["pair"]).select(
-        F.get(F.lit(names), first).alias("column_a"),
-        F.get(F.lit(names), second).alias("column_b"),
+        F.get(name_at, first).alias("column_a"),
+        F.get(name_at, second).alias("column_b"),
         "n_pairs",
         "correlation",
     )
 
 
-def rank_correlations(
-    df: DataFrame, x: str, y: str, by: Sequence[str], key: Sequence[str]
-) -> DataFrame:
+def rank_correlations(df: DataFrame, x: str, y: str, by: Sequence[str]) -> DataFrame:
     """Per group: n_pairs, and the pearson and spearman correlation of the finite pairs.
 
-    Tied values take the mean of their positions. ``key`` tells a group's rows apart.
+    Tied values take the mean of their positions.
     """
-    pairs = df.filter(all_finite([x, y])).select(*by, x, y, F.xxhash64(*by, *key).alias("_row"))
-    for side in (x, y):
-        scope = {f"_rank_{side}": by}
-        pairs = with_ranks(materialize(pairs), side, scope, ["_row"], average_ties=True)
-    return pairs.groupBy(*by).agg(
+    pairs = materialize(df.filter(all_finite([x, y])).select(*by, x, y))
+    ranked = with_ranks(pairs, {"_x_rank": Rank(x, by), "_y_rank": Rank(y, by)}, average_ties=True)
+    return ranked.groupBy(*by).agg(
         F.count("*").alias("n_pairs"),
         _line(x, y)["correlation"].alias("pearson"),
-        _line(f"_rank_{x}", f"_rank_{y}")["correlation"].alias("spearman"),
+        _line("_x_rank", "_y_rank")["correlation"].alias("spearman"),
     )
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gapwright.functions.missing import finite
+from gapwright.functions.sql import constant_array
 from gapwright.functions.text import plain_number
 from gapwright.operators.quantiles import approximate_quartiles
 from gapwright.operators.reshape import finite_cells, list_every_column, named, per_column
@@ -14,7 +15,7 @@ from gapwright.operators.reshape import finite_cells, list_every_column, named,
 
 def schema_and_shape(df: DataFrame) -> DataFrame:
     """Each column's number, name and type, beside the table's n_rows and n_columns."""
-    names, types = F.lit(df.columns), F.lit([data_type for _, data_type in df.dtypes])
+    names, types = (constant_array(texts, "string") for texts in zip(*df.dtypes))
     counted = df.agg(F.count("*").alias("n_rows"))
     return counted.select("n_rows", F.posexplode(names).alias("place", "column_name")).select(
         (F.col("place") + 1).alias("column_no"),
@@ -81,11 +82,10 @@ def _as_number(field: T.StructField) -> Column:
 
 
 def _moments(column: str) -> dict[str, Column]:
-    value = F.col(column)
     return {
-        "n_values": F.count(value),
-        "mean": F.avg(value),
-        "stddev": F.stddev_samp(value),
-        "min_value": F.min(value),
-        "max_value": F.max(value),
+        "n_values": F.count(column),
+        "mean": F.avg(column),
+        "stddev": F.stddev_samp(column),
+        "min_value": F.min(column),
+        "max_value": F.max(column),
     }

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gapwright.functions.missing import Missing, count_of, finite, is_missing
+from gapwright.operators.distribution import Distribution
 from gapwright.operators.frequency import modes
 from gapwright.operators.lookup import Lookup
-from gapwright.operators.quantiles import exact_quantiles
+from gapwright.operators.quantiles import quantiles_of
 from gapwright.operators.reshape import named
 
 Constant = str | bool | int | float
@@ -104,8 +105,10 @@ def fill_with_group_median(df: DataFrame, column: str, by: str) -> DataFrame:
 
     filled_from is 'given', the name ``by``, 'overall' or 'none'.
     """
-    own = Lookup(exact_quantiles(df, column, [by], {"_fill": 0.5}).select(by, "_fill"), [by])
-    overall = exact_quantiles(df, column, shares={"median": 0.5}).first().median
+    by_group = Distribution(df, column, [by])
+    own = Lookup(quantiles_of(by_group, {"_fill": 0.5}).select(by, "_fill"), [by])
+    together = Distribution(by_group.counts, "value", weight="n_rows")
+    overall = quantiles_of(together, {"median": 0.5}).first().median
     sources = {by: F.col("_fill"), "overall": F.lit(overall)}
     return fill_from_first(own.attach(df), column, sources).drop("_fill")
 

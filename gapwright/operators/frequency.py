@@ -6,12 +6,10 @@ each task as a single row.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gapwright.operators.ranking import with_ranks
 from gapwright.operators.reshape import list_every_column, named, stack
-from gapwright.storage.workspace import materialize
 
 # 2**14 registers per sketch give a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -60,10 +58,18 @@ def estimate_distinct_counts(
 
 def value_counts(df: DataFrame, column: str) -> DataFrame:
     """Each value, null included, with n_rows, row_share and its frequency_rank; ties share one."""
-    counts = materialize(df.groupBy(column).agg(F.count("*").alias("n_rows")))
-    ranked = with_ranks(counts, "n_rows", {"frequency_rank": []}, key=[column])
-    share = F.col("n_rows") / counts.agg(F.sum("n_rows")).scalar()
-    return ranked.select(column, "n_rows", share.alias("row_share"), "frequency_rank")
+    counts = df.groupBy(column).agg(F.count("*").alias("n_rows"))
+    n_rows, n_values = F.col("n_rows"), F.col("count")
+    downwards = Window.orderBy(n_rows.desc())
+    whole = downwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # A table of n rows has fewer than sqrt(2n) different frequencies, which bounds both the window
+    # and the broadcast: 1.4 million for a trillion rows.
+    frequencies = counts.groupBy("n_rows").count().select(
+        "n_rows",
+        (n_rows / F.sum(n_rows * n_values).over(whole)).alias("row_share"),
+        (F.sum(n_values).over(downwards) - n_values + 1).alias("frequency_rank"),
+    )
+    return counts.join(F.broadcast(frequencies), "n_rows").select(column, *frequencies.columns)
 
 
 def most_frequent(value: str, frequency: str) -> tuple[Column, Column]:

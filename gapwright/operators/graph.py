@@ -3,10 +3,15 @@
 Every pass is written to the shared folder, so a lost executor costs at most one pass.
 """
 
+from itertools import count
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapwright.operators.lookup import Lookup
+from gapwright.settings import ROWS_PER_TASK
 from gapwright.storage.workspace import materialize, materialize_measuring
 
 
@@ -16,20 +21,19 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
     Returns node, final (the name that points nowhere), n_steps, and loops. A node on or leading
     into a loop has no final name and no n_steps.
 
-    Each pass lets a node jump to where its target has got, which doubles its reach. Chains have no
-    holes, so once a pass finishes no further node, all that remain must loop.
+    Each pass lets a node jump to where its target has got, so k passes end all chains of fewer than
+    2**k steps. If none of them is as long as that allows, no longer one exists and the rest loop.
     """
     ended = F.col("ended")
     paths = pointers.select(
         "node", "target", F.lit(1).cast("bigint").alias("n_steps"), F.lit(False).alias("ended")
     )
-    n_ended = None
-    while True:
+    longest = F.zeroifnull(F.max(F.when(F.col("next_ended"), F.col("next_steps"))))
+    for n_passes in count():
         steps = paths.toDF("node", "next_target", "next_steps", "next_ended")
-        onward = Lookup(steps, ["node"], n_ended=F.count_if("next_ended"))
+        onward = Lookup(steps, ["node"], longest=longest)
         paths = onward.table.toDF(*paths.columns)
-        n_ended_before, n_ended = n_ended, onward.measured["n_ended"]
-        if n_ended == n_ended_before:
+        if onward.measured["longest"] < 2**n_passes - 1:
             break
         advanced = onward.attach(paths.filter(~ended), on=[F.col("target")]).select(
             "node",
@@ -52,25 +56,25 @@ def numbered_nodes(df: DataFrame) -> DataFrame:
 
 
 def with_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Add ``component`` to rows with a ``node``: one node of all those connected by ``(a, b)`` links.
+    """Add ``component`` to rows with a ``node``: one of the nodes that ``(a, b)`` links tie it to.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass every node merges
-    into the neighbour with the least hash, which shrinks the graph by a constant share.
+    into the neighbour with the least hash, which shrinks the graph by a constant share. Once the
+    links that are left have been counted and fit in a task, that task merges the rest.
     """
     merges: list[Lookup] = []
     links, n_links = _distinct_links(links)
-    while n_links:
+    while n_links > ROWS_PER_TASK.of(nodes.sparkSession):
         merge = Lookup(_least_neighbours(links, salt=len(merges)), ["merged"])
         merges.append(merge)
         links, n_links = _distinct_links(_renamed(_renamed(links, "a", merge), "b", merge))
 
     # Chaining the merges from the last, smallest one backwards keeps the total work linear.
-    while len(merges) > 1:
-        later, earlier = merges.pop(), merges.pop()
-        chained = _renamed(earlier.table.toDF("merged", "component"), "component", later)
-        merges.append(Lookup(chained.toDF("merged", "merged_into"), ["merged"]))
-    labelled = nodes.withColumn("component", F.col("node"))
-    return _renamed(labelled, "component", merges[0]) if merges else labelled
+    roots = Lookup(_merge_few_links(links), ["merged"])
+    for merge in reversed(merges):
+        chained = _renamed(merge.table.toDF("merged", "component"), "component", roots)
+        roots = Lookup(chained.toDF("merged", "merged_into"), ["merged"])
+    return _renamed(nodes.withColumn("component", F.col("node")), "component", roots)
 
 
 def _distinct_links(links: DataFrame) -> tuple[DataFrame, int]:
@@ -91,6 +95,22 @@ def _least_neighbours(links: DataFrame, salt: int) -> DataFrame:
     return ends.groupBy("merged").agg(F.min_by("lesser", "hash").alias("merged_into"))
 
 
+def _merge_few_links(links: DataFrame) -> DataFrame:
+    """For each linked node, the least one that it is connected to. The links must fit in a task."""
+
+    # Nested, so that it is shipped by value and executors need not import this package.
+    def merge(few: pa.Table) -> pa.Table:
+        nodes, ends = np.unique([few["a"].to_numpy(), few["b"].to_numpy()], return_inverse=True)
+        root = np.arange(len(nodes))
+        while (root[ends[0]] != root[ends[1]]).any():
+            np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+            while (root != root[root]).any():
+                root = root[root]
+        return pa.table({"merged": nodes, "merged_into": nodes[root]})
+
+    return links.groupBy().applyInArrow(merge, "merged bigint, merged_into bigint")
+
+
 def _renamed(df: DataFrame, column: str, merge: Lookup) -> DataFrame:
     merged = merge.attach(df, on=[F.col(column)])
     return merged.withColumn(column, F.coalesce("merged_into", column)).drop("merged_into")

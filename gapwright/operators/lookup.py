@@ -7,16 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gapwright.functions.missing import all_of
+from gapwright.settings import BROADCAST_BYTES, HOT_KEYS
 from gapwright.storage.workspace import materialize, materialize_measuring
 
-# The largest lookup, in uncompressed bytes, that is sent to every executor.
-BROADCAST_BYTES_SETTING = "spark.gapwright.lookup.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 * 2**20
-
-# How many of the most frequent keys skip the shuffle. Any other key has under 0.1% of the rows.
-HOT_KEYS_SETTING = "spark.gapwright.lookup.hotKeys"
-DEFAULT_HOT_KEYS = 1000
-
 
 class Lookup:
     """A table with one row per key, stored once so that it can be attached to larger tables.
@@ -37,15 +30,13 @@ class Lookup:
         self.table, self.measured = materialize_measuring(table, n_bytes=n_bytes, **measures)
         self._key = list(key)
         self._match_nulls = match_nulls
-        settings = table.sparkSession.conf
-        limit = int(settings.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-        self._is_small = self.measured["n_bytes"] <= limit
-        self._n_hot_keys = int(settings.get(HOT_KEYS_SETTING, str(DEFAULT_HOT_KEYS)))
+        self.is_small = self.measured["n_bytes"] <= BROADCAST_BYTES.of(table.sparkSession)
 
     def attach(self, rows: DataFrame, on: Sequence[Column] | None = None) -> DataFrame:
         """Every row of ``rows`` once, with the lookup's other columns, null where it has no entry.
 
         ``on`` computes a row's key; by default it is the columns named like the lookup's key.
+        Unless the lookup ``is_small``, ``rows`` is read three times, first to find its hot keys.
         """
         keys = list(on or map(F.col, self._key))
         slots = [f"_key{place}" for place in range(len(self._key))]
@@ -53,7 +44,7 @@ class Lookup:
         if not self._match_nulls:
             entries = entries.filter(all_of(F.col(slot).isNotNull() for slot in slots))
         matches = _same_key(keys, slots)
-        if self._is_small:
+        if self.is_small:
             return rows.join(F.broadcast(entries), matches, "left").drop(*slots)
 
         hot = F.broadcast(self._hot_entries(rows.select(*keys), entries, slots))
@@ -64,7 +55,7 @@ class Lookup:
         """An entry, filled with nulls if need be, for each of the most frequent ``keys``."""
         sought = [f"_sought{slot}" for slot in slots]
         counts = keys.toDF(*sought).groupBy(*sought).count()
-        busiest = counts.orderBy(F.desc("count")).limit(self._n_hot_keys).drop("count")
+        busiest = counts.orderBy(F.desc("count")).limit(HOT_KEYS.of(keys.sparkSession)).drop("count")
         found = busiest.join(entries, _same_key(list(map(F.col, sought)), slots), "left")
         return materialize(found.drop(*slots).withColumnsRenamed(dict(zip(sought, slots))))
 

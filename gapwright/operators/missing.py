@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gapwright.functions.missing import Missing, any_of, gap_count, is_missing
+from gapwright.functions.missing import Missing, any_missing, gap_count, is_missing
 from gapwright.operators.lookup import Lookup
 from gapwright.operators.reshape import named, per_column
 
@@ -46,7 +46,7 @@ def split_complete(
     df: DataFrame, columns: Sequence[str] | None = None, kinds: Missing = Missing.GAP
 ) -> tuple[DataFrame, DataFrame]:
     """The rows that have all of ``columns`` (by default, every column), and the other rows."""
-    lacking = any_of(is_missing(df, column, kinds) for column in columns or df.columns)
+    lacking = any_missing(df, columns or df.columns, kinds)
     return df.filter(~lacking), df.filter(lacking)
 
 

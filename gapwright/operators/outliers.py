@@ -9,17 +9,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapwright.functions.missing import is_finite
+from gapwright.operators.distribution import Distribution
 from gapwright.operators.lookup import Lookup
-from gapwright.operators.quantiles import exact_quantiles
+from gapwright.operators.quantiles import quantiles_of
 from gapwright.operators.reshape import finite_cells, list_every_column
-from gapwright.storage.workspace import materialize, materialize_measuring
+from gapwright.storage.workspace import materialize_measuring
 
 # Tukey's rule: fences lie this many interquartile ranges beyond the quartiles.
 FENCE_REACH = 1.5
 
-# A group with no more distinct values than this is stripped within one task, from its counts.
-MAX_VALUES_PER_TASK = 1_000_000
-
 
 def with_fences(quartiles: DataFrame) -> DataFrame:
     """Add iqr, lower_fence and upper_fence to a table that has q1 and q3."""
@@ -35,66 +33,57 @@ def outlier_rows(df: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
 
     The quartiles are exact values of the group, not interpolated.
     """
-    rows = _fences(df, column, by).attach(df.filter(is_finite(column)))
+    rows = _fences(Distribution(df, column, by)).attach(df.filter(is_finite(column)))
     side = F.when(F.col(column) < F.col("lower_fence"), "low").otherwise("high")
     return rows.filter(_is_outside(column)).withColumn("side", side)
 
 
 def box_statistics(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column, the exact quartiles, the whiskers and the number of values beyond each fence."""
-    cells, value = finite_cells(df, columns), F.col("value")
-    boxes = with_fences(exact_quantiles(cells, "value", ["column_name"]))
+    values = Distribution(finite_cells(df, columns), "value", ["column_name"])
+    boxes, value = with_fences(quantiles_of(values)), F.col("value")
     below, above = value < F.col("lower_fence"), value > F.col("upper_fence")
     # There is one box per column, so the broadcast is bounded.
     figures = (
-        cells.join(F.broadcast(boxes), "column_name")
+        values.counts.join(F.broadcast(boxes), "column_name")
         .groupBy("column_name", "n_values", "q1", "median", "q3")
         .agg(
             F.least(F.min(F.when(~below, value)), "q1").alias("whisker_low"),
             F.greatest(F.max(F.when(~above, value)), "q3").alias("whisker_high"),
-            F.count_if(below).alias("n_below"),
-            F.count_if(above).alias("n_above"),
+            F.sum(F.when(below, F.col("n_rows"))).alias("n_below"),
+            F.sum(F.when(above, F.col("n_rows"))).alias("n_above"),
         )
     )
     return list_every_column(figures, columns, ["n_values", "n_below", "n_above"])
 
 
-def strip_outliers(
-    df: DataFrame, column: str, by: Sequence[str], max_values_per_task: int = MAX_VALUES_PER_TASK
-) -> DataFrame:
+def strip_outliers(df: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
     """Remove each group's outliers, recompute its fences and repeat until none is left.
 
     Returns per group n_values, the number of passes that removed something (n_rounds), and n_kept,
-    min_kept, max_kept and mean_kept. The rows are first reduced to a count per distinct value.
-    Groups with few distinct values finish within a task; larger ones take distributed passes.
+    min_kept, max_kept and mean_kept. All passes work on a count per distinct value: within a task
+    if each group's counts fit in one, else as Spark jobs.
     """
-    values = df.filter(is_finite(column)).groupBy(*by, F.col(column).cast("double").alias("_value"))
-    counts = materialize(values.agg(F.count("*").alias("_weight")))
-    sizes = counts.groupBy(*by).agg((F.count("*") > max_values_per_task).alias("_is_large"))
-    large_groups = Lookup(sizes.filter("_is_large"), by, match_nulls=True, n_groups=F.count("*"))
-    sized = large_groups.attach(counts).withColumn("_removed_in", F.lit(0))
-
-    marked = _strip_within_tasks(sized.filter(F.col("_is_large").isNull()), by)
-    if large_groups.measured["n_groups"]:
-        marked = marked.unionByName(_strip_in_passes(sized.filter("_is_large"), by))
-
-    is_kept = F.col("_removed_in") == 0
-    value, n_kept = F.when(is_kept, F.col("_value")), F.sum(F.when(is_kept, F.col("_weight")))
+    values = Distribution(df.withColumn(column, F.col(column).cast("double")), column, by)
+    unmarked = values.counts.withColumn("removed_in", F.lit(0))
+    marked = (_strip_within_tasks if values.is_narrow else _strip_in_passes)(unmarked, by)
+
+    is_kept = F.col("removed_in") == 0
+    value, n_kept = F.when(is_kept, F.col("value")), F.sum(F.when(is_kept, F.col("n_rows")))
     return marked.groupBy(*by).agg(
-        F.sum("_weight").alias("n_values"),
-        F.max("_removed_in").alias("n_rounds"),
+        F.sum("n_rows").alias("n_values"),
+        F.max("removed_in").alias("n_rounds"),
         n_kept.alias("n_kept"),
         F.min(value).alias("min_kept"),
         F.max(value).alias("max_kept"),
-        (F.sum(value * F.col("_weight")) / n_kept).alias("mean_kept"),
+        (F.sum(value * F.col("n_rows")) / n_kept).alias("mean_kept"),
     )
 
 
-def _fences(df: DataFrame, column: str, by: Sequence[str], weight: str | None = None) -> Lookup:
-    shares = {"q1": 0.25, "q3": 0.75}
-    quartiles = exact_quantiles(df, column, by, shares, interpolate=False, weight=weight)
-    fences = with_fences(quartiles).select(*by, "lower_fence", "upper_fence")
-    return Lookup(fences, by, match_nulls=True)
+def _fences(values: Distribution) -> Lookup:
+    quartiles = quantiles_of(values, {"q1": 0.25, "q3": 0.75}, interpolate=False)
+    fences = with_fences(quartiles).select(*values.by, "lower_fence", "upper_fence")
+    return Lookup(fences, values.by, match_nulls=True)
 
 
 def _is_outside(column: str) -> Column:
@@ -102,32 +91,32 @@ def _is_outside(column: str) -> Column:
 
 
 def _strip_in_passes(counts: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Set ``_removed_in`` to the pass that removes each value, with Spark jobs for every pass."""
-    removed_in = F.col("_removed_in")
+    """Set removed_in to the pass that removes each value, with Spark jobs for every pass."""
+    removed_in = F.col("removed_in")
     for pass_no in count(1):
-        fences = _fences(counts.filter(removed_in == 0), "_value", by, "_weight")
-        mark = F.when((removed_in == 0) & _is_outside("_value"), pass_no).otherwise(removed_in)
-        marked = fences.attach(counts).withColumn("_removed_in", mark).select(*counts.columns)
+        fences = _fences(Distribution(counts.filter(removed_in == 0), "value", by, "n_rows"))
+        mark = F.when((removed_in == 0) & _is_outside("value"), pass_no).otherwise(removed_in)
+        marked = fences.attach(counts).withColumn("removed_in", mark).select(*counts.columns)
         counts, measured = materialize_measuring(marked, last_removal=F.max(removed_in))
         if measured["last_removal"] != pass_no:
             return counts
 
 
 def _strip_within_tasks(counts: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Set ``_removed_in`` to the pass that removes each value, one group at a time."""
+    """Set removed_in to the pass that removes each value, one group at a time."""
 
     # Nested, so that it is shipped by value and executors need not import this package.
     def strip(group: pa.Table) -> pa.Table:
-        group = group.sort_by("_value")
-        values, weights = group["_value"].to_numpy(), group["_weight"].to_numpy()
+        group = group.sort_by("value")
+        values, n_rows = group["value"].to_numpy(), group["n_rows"].to_numpy()
         removed_in = np.zeros(len(values), dtype=np.int32)
         for pass_no in count(1):
-            reached = np.cumsum(weights * (removed_in == 0))
+            reached = np.cumsum(n_rows * (removed_in == 0))
             q1, q3 = values[np.searchsorted(reached, [0.25 * reached[-1], 0.75 * reached[-1]])]
             reach = FENCE_REACH * (q3 - q1)
             outside = (removed_in == 0) & ((values < q1 - reach) | (values > q3 + reach))
             if not outside.any():
-                return group.drop_columns("_removed_in").append_column("_removed_in", [removed_in])
+                return group.drop_columns("removed_in").append_column("removed_in", [removed_in])
             removed_in[outside] = pass_no
 
     return counts.groupBy(*by).applyInArrow(strip, counts.schema)

@@ -3,13 +3,12 @@
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gapwright.functions.missing import any_of, is_finite
-from gapwright.operators.lookup import Lookup
+from gapwright.functions.missing import is_finite
+from gapwright.operators.distribution import Distribution
 from gapwright.operators.reshape import named
-from gapwright.operators.slices import SLICE, with_slices
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -38,56 +37,33 @@ def exact_quantiles(
     by: Sequence[str] = (),
     shares: Mapping[str, float] = QUARTILES,
     interpolate: bool = True,
-    weight: str | None = None,
 ) -> DataFrame:
     """Per group, n_values and the exact quantile of the finite values for each named share.
 
     A quantile is interpolated at position ``share * (n - 1)`` from 0, or without ``interpolate``
-    is the value at position ``ceil(share * n)`` from 1. A row counts ``weight`` times, if given.
-
-    Spark's ``percentile`` holds all distinct values of a group in one task's memory. Here the
-    slices are counted first, and only those that contain a wanted position are shuffled and sorted.
+    is the value at position ``ceil(share * n)`` from 1. Unlike Spark's ``percentile``, this never
+    holds an unchecked number of values in one task.
     """
-    size = (F.sum(weight) if weight else F.count("*")).alias("_n")
-    positions = {name: _position(share, interpolate) for name, share in shares.items()}
-    wanted = [end(position) for position in positions.values() for end in (F.floor, F.ceil)]
-    sliced = with_slices(df.filter(is_finite(column)), column)
-    opened = _slices_covering(wanted, sliced.groupBy(*by, SLICE).agg(size), by).attach(sliced)
-    earlier = F.sum("_n").over(Window.partitionBy(*by, "_slice_start").orderBy(column)) - F.col("_n")
-    placed = (
-        opened.filter(F.col("_total").isNotNull())
-        .groupBy(*by, "_slice_start", "_total", column)
-        .agg(size)
-        .withColumn("_start", F.col("_slice_start") + earlier)
-    )
+    return quantiles_of(Distribution(df, column, by), shares, interpolate)
+
+
+def quantiles_of(
+    distribution: Distribution, shares: Mapping[str, float] = QUARTILES, interpolate: bool = True
+) -> DataFrame:
+    """``exact_quantiles`` of values that have already been counted."""
+    n_total, n_reached = F.col("n_total"), F.col("n_below") + F.col("n_rows")
+    value = F.col("value").cast("double")
 
     def value_at(position: Column) -> Column:
-        return F.max(F.when(_covers(position), F.col(column).cast("double")))
+        return F.min(F.when(n_reached > position, value))
 
-    def quantile(position: Column) -> Column:
+    def quantile(share: float) -> Column:
+        if not interpolate:
+            return value_at(F.ceil(share * n_total) - 1)
+        position = share * (n_total - 1)
         low, high = value_at(F.floor(position)), value_at(F.ceil(position))
         return low + (high - low) * F.max(position - F.floor(position))
 
-    found = {name: quantile(position) for name, position in positions.items()}
-    return placed.groupBy(*by).agg(*named({"n_values": F.zeroifnull(F.max("_total")), **found}))
-
-
-def _position(share: float, interpolate: bool) -> Column:
-    total = F.col("_total")
-    return share * (total - 1) if interpolate else F.greatest(F.ceil(share * total) - 1, F.lit(0))
-
-
-def _covers(position: Column) -> Column:
-    """Whether the ``_n`` positions from ``_start`` include ``position``."""
-    return (F.col("_start") <= position) & (position < F.col("_start") + F.col("_n"))
-
-
-def _slices_covering(wanted: Sequence[Column], sizes: DataFrame, by: Sequence[str]) -> Lookup:
-    """The slices that hold a wanted position, with their first position and the group's total."""
-    group = Window.partitionBy(*by).orderBy(SLICE)
-    whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    placed = sizes.withColumns(
-        {"_start": F.sum("_n").over(group) - F.col("_n"), "_total": F.sum("_n").over(whole_group)}
-    )
-    covering = placed.filter(any_of(map(_covers, wanted))).drop("_n")
-    return Lookup(covering.withColumnRenamed("_start", "_slice_start"), [*by, SLICE], match_nulls=True)
+    found = {name: quantile(share) for name, share in shares.items()}
+    groups = distribution.cumulative().groupBy(*distribution.by)
+    return groups.agg(F.zeroifnull(F.max(n_total)).alias("n_values"), *named(found))

@@ -1,41 +1,47 @@
 """Exact ranks over groups of any size."""
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gapwright.operators.slices import SLICE, TIED_CUTS, with_slices
+from gapwright.operators.distribution import Distribution
+from gapwright.operators.lookup import Lookup
+from gapwright.session import map_concurrently
+from gapwright.storage.workspace import materialize
 
-# The rows of a slice that holds one very frequent value are dealt over several lanes.
-_LANE = "_lane"
 
+class Rank(NamedTuple):
+    """What a rank orders by, highest first, and the columns of the groups that it counts within."""
 
-def with_ranks(
-    df: DataFrame,
-    column: str,
-    scopes: Mapping[str, Sequence[str]],
-    key: Sequence[str],
-    average_ties: bool = False,
-) -> DataFrame:
-    """Rank the rows that have a value in ``column``, highest first.
+    column: str
+    within: Sequence[str] = ()
 
-    ``scopes`` maps each new rank column to the columns within which it counts; none means the
-    whole table. A rank is 1 plus the number of higher values, or with ``average_ties`` the mean
-    position of the tied rows. ``key`` tells rows apart and only serves to spread ties over tasks.
 
-    The rows are shuffled once, by slice, however many scopes there are. Each slice learns how many
-    rows lie above it from a carry row that travels in the same shuffle. ``df`` is scanned several
-    times, so materialize it first if it is costly.
+def with_ranks(df: DataFrame, ranks: Mapping[str, Rank], average_ties: bool = False) -> DataFrame:
+    """Add a column for each named rank; it is null in rows without a finite value.
+
+    A rank is 1 plus the number of higher values, or with ``average_ties`` the mean position of the
+    tied rows. It is worked out once per distinct value and then looked up, so the rows are never
+    sorted. ``df`` is read once more for each rank: materialize it first if it is costly.
     """
-    lane = F.pmod(F.xxhash64(*key), F.greatest(TIED_CUTS, F.lit(1)))
-    sliced = with_slices(df.filter(F.col(column).isNotNull()), column).withColumn(_LANE, lane)
-    rows = sliced
-    for name, within in scopes.items():
-        rows = rows.unionByName(_carry_rows(sliced, name, within), allowMissingColumns=True)
-    ranks = {name: _rank(column, name, within, average_ties) for name, within in scopes.items()}
-    ranked = rows.repartition(SLICE, _LANE).withColumns(ranks)
-    return ranked.filter(F.col(column).isNotNull()).select(*df.columns, *scopes)
+    n_tied = F.col("n_rows")
+    n_above = F.col("n_total") - F.col("n_below") - n_tied
+    place = n_above + ((n_tied + 1) / 2 if average_ties else 1)
+
+    def places_for(name: str) -> Lookup:
+        column, within = ranks[name]
+        values = Distribution(df, column, within).cumulative()
+        places = values.select(*within, F.col("value").alias(column), place.alias(name))
+        return Lookup(places, [*within, column], match_nulls=True)
+
+    ranked, was_shuffled = df, False
+    for places in map_concurrently(df.sparkSession, places_for, ranks):
+        # Attaching a large lookup reads its input more than once, which must not repeat a shuffle.
+        ranked = places.attach(materialize(ranked) if was_shuffled else ranked)
+        was_shuffled = not places.is_small
+    return ranked
 
 
 def top_cutoffs(df: DataFrame, column: str, by: Sequence[str], size: int) -> DataFrame:
@@ -45,30 +51,6 @@ def top_cutoffs(df: DataFrame, column: str, by: Sequence[str], size: int) -> Dat
     """
     downwards = Window.partitionBy(*by).orderBy(F.desc(column))
     counts = df.dropna(subset=column).groupBy(*by, column).count()
-    highest = counts.withColumn("place", F.row_number().over(downwards)).filter(F.col("place") <= size)
-    above = highest.withColumn("n_above", F.sum("count").over(downwards) - F.col("count"))
-    return above.filter(F.col("n_above") < size).groupBy(*by).agg(F.min(column).alias("cutoff"))
-
-
-def _carry_rows(sliced: DataFrame, name: str, within: Sequence[str]) -> DataFrame:
-    """Per group, slice and lane, the group's row count above the slice and inside it."""
-    downwards = Window.partitionBy(*within).orderBy(F.desc(SLICE))
-    inside = F.sum("_n_rows").over(downwards.rangeBetween(Window.currentRow, Window.currentRow))
-    above = F.sum("_n_rows").over(downwards) - inside
-    sizes = sliced.groupBy(*within, SLICE, _LANE).agg(F.count("*").alias("_n_rows"))
-    carry = F.struct(above.alias("above"), inside.alias("inside"))
-    return sizes.select(*within, SLICE, _LANE, carry.alias(f"_carry_{name}"))
-
-
-def _rank(column: str, name: str, within: Sequence[str], average_ties: bool) -> Column:
-    # Carry rows have no value, so they sort ahead of the rows that are ranked.
-    lane = Window.partitionBy(SLICE, _LANE, *within).orderBy(F.desc_nulls_first(column))
-    carry = F.first(f"_carry_{name}", ignorenulls=True).over(lane)
-    last_place = F.count(column).over(lane)
-    n_carry_rows = F.count("*").over(lane) - last_place
-    first_place = F.rank().over(lane) - n_carry_rows
-    if not average_ties:
-        return carry["above"] + first_place
-    all_tied = F.col(TIED_CUTS) > 0
-    both_ends = F.when(all_tied, 1 + carry["inside"]).otherwise(first_place + last_place)
-    return carry["above"] + both_ends / 2
+    highest = counts.withColumn("_no", F.row_number().over(downwards)).filter(F.col("_no") <= size)
+    above = highest.withColumn("_n_above", F.sum("count").over(downwards) - F.col("count"))
+    return above.filter(F.col("_n_above") < size).groupBy(*by).agg(F.min(column).alias("cutoff"))

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapwright.functions.missing import is_finite
+from gapwright.functions.sql import constant_array
 from gapwright.storage.workspace import small_table
 
 
@@ -20,6 +21,11 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)
 
 
+def stack_labelled(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
+    """``stack`` named tables, with each row's table name in a first column called ``label``."""
+    return stack(table.select(F.lit(name).alias(label), "*") for name, table in tables.items())
+
+
 def per_column(
     df: DataFrame,
     columns: Iterable[str],
@@ -30,8 +36,11 @@ def per_column(
 
     All columns share one aggregation. Without ``by``, an empty table still lists every column.
     """
-    rows = (F.struct(*named({"column_name": F.lit(name), **measures(name)})) for name in columns)
-    return df.groupBy(*by).agg(F.array(*rows).alias("_rows")).select(*by, F.inline("_rows"))
+    measured = {column: measures(column) for column in columns}
+    arrays = {"column_name": constant_array(measured, "string")}
+    for name in next(iter(measured.values())):
+        arrays[name] = F.array(*(figures[name] for figures in measured.values()))
+    return df.groupBy(*by).agg(*named(arrays)).select(*by, F.inline(F.arrays_zip(*arrays)))
 
 
 def finite_cells(df: DataFrame, columns: Iterable[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -45,11 +54,12 @@ def list_every_column(
 ) -> DataFrame:
     """Complete a report with one row per column_name: absent columns get zero ``counts``."""
     listed = small_table(report.sparkSession, ([name] for name in columns), "column_name string")
+    # The report has at most one row per listed column, so the broadcast is bounded.
     return listed.join(F.broadcast(report), "column_name", "left").fillna(0, list(counts))
 
 
 def label_years(report: DataFrame, years: Mapping[str, int]) -> DataFrame:
     """Replace a report's column_name by the ``year`` that the column holds."""
-    year_of = F.map_from_arrays(F.lit(list(years)), F.lit(list(years.values())))
-    labelled = report.withColumn("column_name", year_of[F.col("column_name")])
-    return labelled.withColumnRenamed("column_name", "year")
+    names, numbers = constant_array(years, "string"), constant_array(years.values(), "int")
+    year = F.map_from_arrays(names, numbers)[F.col("column_name")]
+    return report.withColumn("column_name", year).withColumnRenamed("column_name", "year")

@@ -9,22 +9,22 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gapwright.functions.missing import finite
+from gapwright.functions.missing import finite, is_finite
+from gapwright.functions.sql import constant_array
 from gapwright.operators.reshape import named
 
 
 def yearly_changes(df: DataFrame, years: Mapping[str, int], keep: Sequence[str]) -> DataFrame:
     """One row per finite cell: its year and value, and the change since the row's previous one."""
-    point, previous = F.col("_point"), F.col("_previous")
-    change = point["value"] - previous["value"]
+    change = F.col("value") - F.col("previous_value")
     return _known_points(df, years, keep).select(
         *keep,
-        point["year"].alias("year"),
-        point["value"].alias("value"),
-        previous["year"].alias("previous_year"),
+        "year",
+        "value",
+        "previous_year",
         change.alias("change"),
-        (change / (point["year"] - previous["year"])).alias("change_per_year"),
-        F.try_divide(change, previous["value"]).alias("relative_change"),
+        (change / (F.col("year") - F.col("previous_year"))).alias("change_per_year"),
+        F.try_divide(change, "previous_value").alias("relative_change"),
     )
 
 
@@ -34,17 +34,17 @@ def interpolate_years(df: DataFrame, years: Mapping[str, int], keep: Sequence[st
     Cells in between lie on the straight line through their known neighbours, by calendar year,
     and are marked as interpolated.
     """
-    point, previous, year = F.col("_point"), F.col("_previous"), F.col("year")
-    first_place = F.coalesce(previous["place"] + 1, point["place"])
-    bridged = F.slice(F.lit(list(years.values())), first_place + 1, point["place"] - first_place + 1)
-    progress = (year - previous["year"]) / (point["year"] - previous["year"])
-    on_line = previous["value"] + (point["value"] - previous["value"]) * progress
-    is_gap = year != point["year"]
-    spread = _known_points(df, years, keep).withColumn("year", F.explode(bridged))
-    return spread.select(
+    # Each known point stands for itself and for the gaps back to the previous one.
+    bridged = F.sequence(F.coalesce(F.col("previous_place") + 1, "place"), "place")
+    points = _known_points(df, years, keep).withColumn("bridged_place", F.explode(bridged))
+    year, start = _year_at(years, "bridged_place"), F.col("previous_value")
+    progress = (year - F.col("previous_year")) / (F.col("year") - F.col("previous_year"))
+    on_line = start + (F.col("value") - start) * progress
+    is_gap = F.col("bridged_place") != F.col("place")
+    return points.select(
         *keep,
-        "year",
-        F.when(is_gap, on_line).otherwise(point["value"]).alias("value"),
+        year.alias("year"),
+        F.when(is_gap, on_line).otherwise(F.col("value")).alias("value"),
         is_gap.alias("interpolated"),
     )
 
@@ -54,8 +54,9 @@ def trend_slopes(df: DataFrame, years: Mapping[str, int], by: Sequence[str]) ->
 
     Where several rows of a group have a figure for a year, their mean is the point.
     """
-    means = df.groupBy(*by).agg(*named({column: F.avg(finite(column)) for column in years}))
-    points = _known_points(means, years, by).select(*by, "_point.*")
+    means = F.array(*(F.avg(finite(column)) for column in years)).alias("means")
+    cells = df.groupBy(*by).agg(means).select(*by, F.posexplode("means").alias("place", "value"))
+    points = cells.filter(F.col("value").isNotNull()).withColumn("year", _year_at(years, "place"))
     trends = points.groupBy(*by).agg(
         F.count("*").cast("int").alias("n_years"),
         F.min("year").alias("first_year"),
@@ -74,15 +75,25 @@ def latest_known(years: Mapping[str, int], as_of: Column) -> Column:
 
 
 def _known_points(df: DataFrame, years: Mapping[str, int], keep: Sequence[str]) -> DataFrame:
-    """One row per finite cell: ``_point`` (place, year, value) and the ``_previous`` such point."""
-    cells = F.arrays_zip(
-        F.sequence(F.lit(0), F.lit(len(years) - 1)).alias("place"),
-        F.lit(list(years.values())).alias("year"),
-        F.array(*years).cast("array<double>").alias("value"),
-    )
-    known = F.filter(cells, lambda cell: F.abs(cell["value"]) < float("inf"))
-    return (
-        df.select(*keep, known.alias("_known"))
-        .select("*", F.posexplode("_known").alias("_index", "_point"))
-        .select(*keep, "_point", F.get("_known", F.col("_index") - 1).alias("_previous"))
+    """One row per finite cell with its place, year and value, and those of the previous one."""
+    marks = (F.when(is_finite(column), place).otherwise(-1) for place, column in enumerate(years))
+    series = {
+        "_places": F.array_remove(F.array(*marks), -1),
+        "_values": F.array(*years).cast("array<double>"),
+    }
+    points = (
+        df.select(*keep, *named(series))
+        .select("*", F.posexplode("_places").alias("_no", "place"))
+        .withColumn("previous_place", F.get("_places", F.col("_no") - 1))
     )
+    figures = {
+        "year": _year_at(years, "place"),
+        "value": F.get("_values", "place"),
+        "previous_year": _year_at(years, "previous_place"),
+        "previous_value": F.get("_values", "previous_place"),
+    }
+    return points.select(*keep, "place", "previous_place", *named(figures))
+
+
+def _year_at(years: Mapping[str, int], place: str) -> Column:
+    return F.get(constant_array(years.values(), "int"), place)

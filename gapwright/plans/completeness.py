@@ -13,7 +13,7 @@ from gapwright.operators.missing import (
     rows_with_gaps,
     split_complete,
 )
-from gapwright.operators.reshape import label_years, per_column, stack
+from gapwright.operators.reshape import label_years, per_column, stack_labelled
 from gapwright.plans.rules import REPAIRED_YEARS, screen_award_entries
 from gapwright.sources.catalog import (
     ATTAINMENT,
@@ -27,15 +27,13 @@ from gapwright.sources.catalog import (
     SCHOOL_PROFILES,
     TEACHING_RANKINGS,
 )
-from gapwright.sources.datasets import load
+from gapwright.sources.datasets import load, load_all
 
 
 def null_profile_all_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the nulls in every column of the seven raw datasets."""
-    counts = stack(
-        null_counts(load(spark, data_dir, dataset)).select(F.lit(dataset.name).alias("dataset"), "*")
-        for dataset in RAW_DATASETS
-    )
+    tables = load_all(spark, data_dir, RAW_DATASETS)
+    counts = stack_labelled({name: null_counts(table) for name, table in tables.items()}, "dataset")
     return counts.withColumn("null_share", F.try_divide("n_null", "n_rows"))
 
 

@@ -9,7 +9,7 @@ from gapwright.functions.missing import finite
 from gapwright.functions.text import has_text, name_key
 from gapwright.operators.graph import follow_pointers
 from gapwright.operators.lookup import Lookup
-from gapwright.operators.reshape import named, stack
+from gapwright.operators.reshape import named, stack_labelled
 from gapwright.sources.catalog import (
     ATTAINMENT,
     COUNTRY_ALIASES,
@@ -17,7 +17,7 @@ from gapwright.sources.catalog import (
     IMPACT_RANKINGS,
     SCHOOL_COUNTRIES,
 )
-from gapwright.sources.datasets import load
+from gapwright.sources.datasets import load, load_all
 
 # The datasets whose country names are checked against the school list, and the column concerned.
 CHECKED_COUNTRY_COLUMNS = (
@@ -36,22 +36,32 @@ def country_alias_closure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def country_name_match_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report which country names match the school list directly, through an alias or not at all."""
-    listed = with_country_key(load(spark, data_dir, SCHOOL_COUNTRIES), "country")
-    known = Lookup(listed.groupBy("country_key").agg(F.lit(True).alias("known")), ["country_key"])
-    routes = known.attach(_alias_pairs(load(spark, data_dir, COUNTRY_ALIASES))).filter("known")
-    aliased = Lookup(routes.groupBy("alias_key").agg(F.min("country_key").alias("via")), ["alias_key"])
-    mentions = stack(
-        with_country_key(load(spark, data_dir, dataset), column).select(
-            F.lit(dataset.name).alias("dataset"), "country_key"
-        )
+    checked = (dataset for dataset, _ in CHECKED_COUNTRY_COLUMNS)
+    tables = load_all(spark, data_dir, (*checked, SCHOOL_COUNTRIES, COUNTRY_ALIASES))
+    listed = with_country_key(tables[SCHOOL_COUNTRIES.name], "country").groupBy("country_key")
+    known = Lookup(listed.agg(F.lit(True).alias("is_known")), ["country_key"])
+    routes = known.attach(_alias_pairs(tables[COUNTRY_ALIASES.name])).filter("is_known")
+    aliased = routes.groupBy("alias_key").agg(F.min("country_key").alias("via"))
+
+    mentions = {
+        dataset.name: with_country_key(tables[dataset.name], column).select("country_key")
         for dataset, column in CHECKED_COUNTRY_COLUMNS
+    }
+    counted = stack_labelled(mentions, "dataset").groupBy("dataset", "country_key")
+    # By now a name has one row per dataset, so no key of these joins can be hot.
+    names = (
+        counted.agg(F.count("*").alias("n_rows"))
+        .join(known.table, "country_key", "left")
+        .join(aliased.withColumnRenamed("alias_key", "country_key"), "country_key", "left")
     )
-    names = mentions.groupBy("dataset", "country_key").agg(F.count("*").alias("n_rows"))
-    name, is_known, via = F.col("country_key"), F.col("known"), F.col("via")
-    return aliased.attach(known.attach(names), on=[name]).select(
-        *names.columns,
-        F.when(is_known, "direct").when(via.isNotNull(), "alias").otherwise("unmatched").alias("status"),
-        F.when(is_known, name).otherwise(via).alias("matched_country"),
+    is_known, via = F.col("is_known"), F.col("via")
+    status = F.when(is_known, "direct").when(via.isNotNull(), "alias").otherwise("unmatched")
+    return names.select(
+        "dataset",
+        "country_key",
+        "n_rows",
+        status.alias("status"),
+        F.when(is_known, F.col("country_key")).otherwise(via).alias("matched_country"),
     )
 
 
@@ -93,7 +103,8 @@ class Countries:
         """
         sums = {f"_sum_{column}": F.sum(finite(column)) for column in columns}
         counts = {f"_n_{column}": F.count(finite(column)) for column in columns}
-        by_name = with_country_key(df, country).groupBy("country_key", *by).agg(*named(sums | counts))
+        keyed = with_country_key(df, country)
+        by_name = keyed.groupBy("country_key", *by).agg(*named(sums | counts))
         means = {
             column: F.try_divide(F.sum(total), F.sum(count))
             for column, total, count in zip(columns, sums, counts)

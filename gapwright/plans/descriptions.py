@@ -13,7 +13,7 @@ from gapwright.operators.describe import (
     summarize_numbers,
 )
 from gapwright.operators.keys import key_profile
-from gapwright.operators.reshape import label_years, stack
+from gapwright.operators.reshape import label_years, stack, stack_labelled
 from gapwright.sources.catalog import (
     ATTAINMENT,
     ATTAINMENT_YEARS,
@@ -25,7 +25,7 @@ from gapwright.sources.catalog import (
     SCHOOL_COUNTRIES,
     TEACHING_RANKINGS,
 )
-from gapwright.sources.datasets import load
+from gapwright.sources.datasets import load, load_all
 
 # The keys that someone might be tempted to join or patch on.
 CANDIDATE_KEYS = (
@@ -39,12 +39,9 @@ CANDIDATE_KEYS = (
 
 def dataset_schemas_and_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the columns, types, row count and column count of the seven raw datasets."""
-    return stack(
-        schema_and_shape(load(spark, data_dir, dataset)).select(
-            F.lit(dataset.name).alias("dataset"), "*"
-        )
-        for dataset in RAW_DATASETS
-    )
+    tables = load_all(spark, data_dir, RAW_DATASETS)
+    shapes = {name: schema_and_shape(table) for name, table in tables.items()}
+    return stack_labelled(shapes, "dataset")
 
 
 def top_scores_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,8 +74,9 @@ def indicator_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test candidate keys for uniqueness, and show how far a join on each would multiply rows."""
+    tables = load_all(spark, data_dir, (dataset for dataset, _ in CANDIDATE_KEYS))
     return stack(
-        key_profile(load(spark, data_dir, dataset), key).select(
+        key_profile(tables[dataset.name], key).select(
             F.lit(dataset.name).alias("dataset"), F.lit(",".join(key)).alias("key_columns"), "*"
         )
         for dataset, key in CANDIDATE_KEYS

@@ -2,6 +2,7 @@
 
 from collections.abc import Collection
 from itertools import combinations
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -9,18 +10,27 @@ from pyspark.sql import functions as F
 from gapwright.functions.missing import is_finite
 from gapwright.operators.correlation import rank_correlations
 from gapwright.operators.lookup import Lookup
-from gapwright.operators.ranking import top_cutoffs, with_ranks
+from gapwright.operators.ranking import Rank, top_cutoffs, with_ranks
 from gapwright.operators.reshape import finite_cells, named, stack
 from gapwright.plans.schools import with_school_key
-from gapwright.sources.catalog import AWARD_RANKINGS, IMPACT_RANKINGS, TEACHING_RANKINGS
-from gapwright.sources.datasets import load
+from gapwright.sources.catalog import AWARD_RANKINGS, IMPACT_RANKINGS, TEACHING_RANKINGS, Dataset
+from gapwright.sources.datasets import load, load_all
 from gapwright.storage.workspace import materialize
 
-# Each ranking's dataset, name column and score column, in alphabetical order.
+
+class Ranking(NamedTuple):
+    """Where a ranking is stored, and the columns that hold a school's name and its score."""
+
+    dataset: Dataset
+    name: str
+    score: str
+
+
+# The three rankings, in alphabetical order.
 RANKINGS = {
-    "award": (AWARD_RANKINGS, "university_name", "total_score"),
-    "impact": (IMPACT_RANKINGS, "institution", "score"),
-    "teaching": (TEACHING_RANKINGS, "university_name", "total_score"),
+    "award": Ranking(AWARD_RANKINGS, "university_name", "total_score"),
+    "impact": Ranking(IMPACT_RANKINGS, "institution", "score"),
+    "teaching": Ranking(TEACHING_RANKINGS, "university_name", "total_score"),
 }
 ENTRY_KEY = ("school_key", "year")
 TOP_LIST_SIZE = 100
@@ -31,7 +41,7 @@ def score_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     entries = load(spark, data_dir, IMPACT_RANKINGS).select("record_id", "country", "year", "score")
     scored = entries.filter(F.col("year").isNotNull() & is_finite("score"))
     scopes = {"overall_rank": [], "edition_rank": ["year"], "national_rank": ["year", "country"]}
-    ranked = with_ranks(scored, "score", scopes, key=["record_id"])
+    ranked = with_ranks(scored, {name: Rank("score", within) for name, within in scopes.items()})
     national_rank = F.when(F.col("country").isNotNull(), F.col("national_rank"))
     return ranked.withColumn("national_rank", national_rank)
 
@@ -39,7 +49,7 @@ def score_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 def school_rank_movement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each school's impact rank and score from its previous edition to the next."""
     scores = best_scores(spark, data_dir, ["impact"]).withColumnRenamed("impact", "score")
-    ranked = with_ranks(materialize(scores), "score", {"edition_rank": ["year"]}, ENTRY_KEY)
+    ranked = with_ranks(materialize(scores), {"edition_rank": Rank("score", ["year"])})
     # By now a school has one row per edition, however often it was sent.
     history = Window.partitionBy("school_key").orderBy("year")
     return ranked.withColumns(
@@ -54,18 +64,16 @@ def school_rank_movement(spark: SparkSession, data_dir: str) -> DataFrame:
 def ranking_rank_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each school's impact and teaching rank, among the schools that both list that year."""
     compared = ("impact", "teaching")
-    shared = best_scores(spark, data_dir, compared).dropna()
-    for ranking in compared:
-        shared = with_ranks(materialize(shared), ranking, {f"{ranking}_rank": ["year"]}, ENTRY_KEY)
-    labelled = shared.withColumnsRenamed({ranking: f"{ranking}_score" for ranking in compared})
+    shared = materialize(best_scores(spark, data_dir, compared).dropna())
+    ranked = with_ranks(shared, {f"{ranking}_rank": Rank(ranking, ["year"]) for ranking in compared})
+    labelled = ranked.withColumnsRenamed({ranking: f"{ranking}_score" for ranking in compared})
     return labelled.withColumn("rank_gap", F.col("impact_rank") - F.col("teaching_rank"))
 
 
 def ranking_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate the scores and the ranks of each two rankings per year, over their shared schools."""
     pairs = _in_pairs(best_scores(spark, data_dir, RANKINGS))
-    group = ["year", "ranking_a", "ranking_b"]
-    agreement = rank_correlations(pairs, "a", "b", by=group, key=["school_key"])
+    agreement = rank_correlations(pairs, "a", "b", by=["year", "ranking_a", "ranking_b"])
     return agreement.withColumnRenamed("n_pairs", "n_schools")
 
 
@@ -101,10 +109,10 @@ def best_scores(spark: SparkSession, data_dir: str, rankings: Collection[str]) -
 
     One aggregation over all the rankings both merges re-sent entries and lines the rankings up.
     """
-    entries = []
+    tables, entries = load_all(spark, data_dir, (RANKINGS[name].dataset for name in rankings)), []
     for ranking in rankings:
         dataset, name, score = RANKINGS[ranking]
-        scored = load(spark, data_dir, dataset).filter(F.col("year").isNotNull() & is_finite(score))
+        scored = tables[dataset.name].filter(F.col("year").isNotNull() & is_finite(score))
         scores = {other: F.col(score) if other == ranking else F.lit(None) for other in rankings}
         entries.append(with_school_key(scored, name).select(*ENTRY_KEY, *named(scores)))
     highest = {ranking: F.max(ranking) for ranking in rankings}
@@ -114,7 +122,7 @@ def best_scores(spark: SparkSession, data_dir: str, rankings: Collection[str]) -
 def _in_pairs(scores: DataFrame) -> DataFrame:
     """Three rows per school and year, one for each two rankings, whose columns become a and b."""
     pairs = (
-        F.struct(*named({"ranking_a": F.lit(a), "ranking_b": F.lit(b), "a": F.col(a), "b": F.col(b)}))
+        {"ranking_a": F.lit(a), "ranking_b": F.lit(b), "a": F.col(a), "b": F.col(b)}
         for a, b in combinations(RANKINGS, 2)
     )
-    return scores.select(*ENTRY_KEY, F.inline(F.array(*pairs)))
+    return scores.select(*ENTRY_KEY, F.inline(F.array(*(F.struct(*named(one)) for one in pairs))))

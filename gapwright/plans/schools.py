@@ -15,7 +15,7 @@ from gapwright.sources.catalog import (
     SCHOOL_COUNTRIES,
     TEACHING_RANKINGS,
 )
-from gapwright.sources.datasets import load
+from gapwright.sources.datasets import load, load_all
 from gapwright.storage.workspace import materialize
 
 # The three rankings and the school list, each with the column that names the school.
@@ -49,8 +49,9 @@ def unmatched_school_suggestions(spark: SparkSession, data_dir: str) -> DataFram
 
 def school_spelling_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the spellings that chains of single typos connect, each under its most used name."""
+    tables = load_all(spark, data_dir, (dataset for dataset, _ in SCHOOL_NAME_COLUMNS))
     mentions = stack(
-        with_school_key(load(spark, data_dir, dataset), column).select("school_key")
+        with_school_key(tables[dataset.name], column).select("school_key")
         for dataset, column in SCHOOL_NAME_COLUMNS
     )
     counts = mentions.groupBy(F.col("school_key").alias("name")).agg(F.count("*").alias("n_rows"))

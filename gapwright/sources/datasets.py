@@ -1,11 +1,12 @@
 """Loading a declared dataset from an input folder, as Parquet or as headered CSV."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapwright.errors import SchemaMismatch
+from gapwright.session import map_concurrently
 from gapwright.sources.catalog import STAMPED_COLUMNS, Dataset, heading
 from gapwright.sources.csv_files import read_csv, read_header
 from gapwright.storage.location import Location
@@ -31,6 +32,15 @@ def load(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
     return table if table.columns == dataset.columns else table.select(*dataset.columns)
 
 
+def load_all(
+    spark: SparkSession, data_dir: str, datasets: Iterable[Dataset]
+) -> dict[str, DataFrame]:
+    """``load`` several datasets by name, listing and checking their files at the same time."""
+    wanted = {dataset.name: dataset for dataset in datasets}
+    tables = map_concurrently(spark, lambda name: load(spark, data_dir, wanted[name]), wanted)
+    return dict(zip(wanted, tables))
+
+
 def _load_csv(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame:
     """Parse CSV once into an intermediate table, stamping ids and times if the files lack them.
 

@@ -9,14 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from gapwright.session import session_settings
+from gapwright.settings import STREAM_BATCH_BYTES
 from gapwright.sources.catalog import Dataset
 from gapwright.sources.datasets import load, locate
 from gapwright.storage.workspace import output_folder
 
-# The most input that one micro-batch takes. A longer backlog is worked off in several batches.
-BATCH_BYTES_SETTING = "spark.gapwright.stream.batchBytes"
-DEFAULT_BATCH_BYTES = 256 * 2**30
-
 # Without a watermark, state grows with the number of keys, so it is kept on disk, not on the heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -31,7 +28,7 @@ def read_stream(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFra
     folder, name = posixpath.split(locate(spark, data_dir, dataset).path)
     if not name.endswith(".parquet"):
         raise ValueError(f"streams follow Parquet input, not {name}")
-    batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))
+    batch_bytes = STREAM_BATCH_BYTES.of(spark)
     reader = spark.readStream.schema(load(spark, data_dir, dataset).schema)
     # The file source refuses the path of a single file, but accepts a pattern that matches it.
     return reader.option("maxBytesPerTrigger", batch_bytes).parquet(f"{folder}/{{{name}}}")

@@ -5,8 +5,8 @@ from pathlib import Path
 
 import pytest
 
-from gapwright.operators.lookup import BROADCAST_BYTES_SETTING, HOT_KEYS_SETTING
 from gapwright.session import build_session, session_settings
+from gapwright.settings import BROADCAST_BYTES, HOT_KEYS, ROWS_PER_TASK
 from tests import made_up
 
 
@@ -58,9 +58,23 @@ def empty_dir(tmp_path_factory):
 def without_broadcasts(spark):
     """Make every lookup count as large, with two hot keys."""
     settings = {
-        BROADCAST_BYTES_SETTING: "0",
-        HOT_KEYS_SETTING: "2",
+        BROADCAST_BYTES.name: "0",
+        HOT_KEYS.name: "2",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
     }
     with session_settings(spark, settings):
         yield
+
+
+@pytest.fixture
+def with_small_tasks(spark):
+    """Let a task take so few values or links that test data must be split up."""
+    with session_settings(spark, {ROWS_PER_TASK.name: "10"}):
+        yield
+
+
+@pytest.fixture(params=["whole", "split"])
+def any_task_size(request):
+    """Run a test with groups that fit in a task, then with groups that do not."""
+    if request.param == "split":
+        request.getfixturevalue("with_small_tasks")

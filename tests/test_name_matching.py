@@ -89,7 +89,7 @@ def test_spellings_are_grouped_along_chains_of_single_typos(spark, tmp_path):
     assert_rows(school_spelling_clusters(spark, write_only(tmp_path, tables)), expected)
 
 
-def test_components_of_a_long_chain_a_star_and_a_lone_node(spark):
+def test_components_of_a_long_chain_a_star_and_a_lone_node(spark, any_task_size):
     links = [(no, no + 1) for no in range(150)] + [(200, no) for no in range(200, 300)]
     nodes = [*range(151), *range(200, 300), 999]
     labelled = with_components(
@@ -102,11 +102,12 @@ def test_components_of_a_long_chain_a_star_and_a_lone_node(spark):
     assert set(map(frozenset, members.values())) == groups_of(nodes, links)
 
 
-def test_pointers_are_followed_to_their_end_or_flagged_as_loops(spark):
-    chain = [(f"n{no + 1}", f"n{no}") for no in range(40)]
+@pytest.mark.parametrize("length", [0, 3, 4, 40])
+def test_pointers_are_followed_to_their_end_or_flagged_as_loops(spark, length):
+    chain = [(f"n{no + 1}", f"n{no}") for no in range(length)]
     looping = [("a", "b"), ("b", "c"), ("c", "a"), ("into", "a"), ("x", "y"), ("y", "x")]
     followed = follow_pointers(spark.createDataFrame(chain + looping, "node string, target string"))
-    ended = [(f"n{no}", "n0", no, False) for no in range(1, 41)]
+    ended = [(f"n{no}", "n0", no, False) for no in range(1, length + 1)]
     assert_rows(followed, ended + [(node, None, None, True) for node, _ in looping])
 
 

@@ -8,13 +8,17 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from gapwright.operators.distribution import Distribution
 from gapwright.operators.histogram import histograms
 from gapwright.operators.outliers import box_statistics, strip_outliers
 from gapwright.operators.quantiles import exact_quantiles
-from gapwright.operators.ranking import top_cutoffs, with_ranks
+from gapwright.operators.ranking import Rank, top_cutoffs, with_ranks
 from gapwright.session import session_settings
+from gapwright.settings import ROWS_PER_TASK
 from tests.comparing import assert_rows
 
+MANY_TASKS = {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.enabled": "false"}
+
 
 @pytest.fixture(scope="module")
 def skewed(spark):
@@ -35,7 +39,7 @@ def skewed(spark):
 
 
 @pytest.mark.parametrize("average_ties", [False, True])
-def test_ranks_count_the_higher_values_in_every_scope(skewed, average_ties):
+def test_ranks_count_the_higher_values_in_every_scope(skewed, any_task_size, average_ties):
     df, rows, groups = skewed
     everything = np.array([value for *_, value in rows])
 
@@ -43,17 +47,37 @@ def test_ranks_count_the_higher_values_in_every_scope(skewed, average_ties):
         first = 1 + int(np.sum(np.array(values) > value))
         return first + (int(np.sum(np.array(values) == value)) - 1) / 2 if average_ties else first
 
-    ranked = with_ranks(df, "x", {"overall": [], "own": ["g"]}, ["no"], average_ties)
+    ranked = with_ranks(df, {"overall": Rank("x"), "own": Rank("x", ["g"])}, average_ties)
     assert_rows(ranked, [(no, g, x, rank(x, everything), rank(x, groups[g])) for no, g, x in rows])
 
 
-def test_ranking_spreads_a_value_that_a_third_of_the_rows_share(spark):
-    df = spark.range(30_000).withColumn("x", F.expr("if(id % 3 = 0, 15000, id)"))
-    settings = {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.enabled": "false"}
-    with session_settings(spark, settings):
-        ranked = with_ranks(df, "x", {"rank": []}, ["id"])
-        tasks = ranked.groupBy(F.spark_partition_id()).agg(F.count("rank").alias("n")).collect()
-    assert max(task.n for task in tasks) < 30_000 / 8
+def test_only_finite_values_are_ranked_and_both_zeros_tie(spark, without_broadcasts):
+    places = [(3.0, 1), (0.0, 2), (-0.0, 2), (-1.0, 4), (None, None), (math.nan, None)]
+    df = spark.createDataFrame([(x,) for x, _ in places], "x double")
+    ranked = with_ranks(df, {"first": Rank("x"), "second": Rank("x")})
+    assert_rows(ranked, [(x, place, place) for x, place in places])
+
+
+def largest_task(df, column: str) -> int:
+    tasks = df.groupBy(F.spark_partition_id()).agg(F.count(column).alias("n")).collect()
+    return max(task.n for task in tasks)
+
+
+@pytest.mark.parametrize("is_large", [False, True])
+def test_ranking_spreads_a_value_that_a_third_of_the_rows_share(spark, request, is_large):
+    if is_large:
+        request.getfixturevalue("without_broadcasts")
+    df = spark.range(0, 30_000, 1, 32).withColumn("x", F.expr("if(id % 3 = 0, 15000, id)"))
+    with session_settings(spark, MANY_TASKS):
+        assert largest_task(with_ranks(df, {"rank": Rank("x")}), "rank") < 30_000 / 8
+
+
+def test_a_group_with_too_many_distinct_values_is_ordered_by_many_tasks(spark, without_broadcasts):
+    with session_settings(spark, {**MANY_TASKS, ROWS_PER_TASK.name: "500"}):
+        values = Distribution(spark.range(30_000), "id")
+        assert not values.is_narrow
+        assert largest_task(values.cumulative(), "n_below") < 30_000 / 8
+        assert values.cumulative().filter("n_below != value OR n_total != 30000").isEmpty()
 
 
 @pytest.mark.parametrize("size", [1, 3, 400])
@@ -64,7 +88,7 @@ def test_a_top_cutoff_includes_all_ties(skewed, size):
 
 
 @pytest.mark.parametrize(("interpolate", "method"), [(True, "linear"), (False, "inverted_cdf")])
-def test_exact_quantiles_match_numpy(spark, skewed, interpolate, method):
+def test_exact_quantiles_match_numpy(spark, skewed, any_task_size, interpolate, method):
     df, _, groups = skewed
     ignored = [(0, "big", value) for value in (None, math.nan, math.inf)] + [(0, "void", None)]
     df = df.union(spark.createDataFrame(ignored, df.schema))
@@ -80,8 +104,8 @@ def test_quantiles_of_nothing_are_null(spark):
     assert_rows(exact_quantiles(spark.range(0), "id"), [(0, None, None, None)])
 
 
-@pytest.mark.parametrize("max_values_per_task", [1000, 5])
-def test_outliers_are_stripped_alike_within_and_across_tasks(spark, max_values_per_task):
+@pytest.mark.parametrize("rows_per_task", ["1000", "5"])
+def test_outliers_are_stripped_alike_within_and_across_tasks(spark, rows_per_task):
     groups = {
         "tail": [*[1.0, 2.0, 3.0] * 3, 4.0, 6.0, 9.0, 30.0, 80.0, -50.0],
         None: [5.0] * 6 + [6.0],
@@ -97,7 +121,8 @@ def test_outliers_are_stripped_alike_within_and_across_tasks(spark, max_values_p
 
     assert strip(groups["tail"])[0] > 1
     df = spark.createDataFrame([(g, x) for g in groups for x in groups[g]], "g string, x double")
-    stripped = strip_outliers(df, "x", ["g"], max_values_per_task)
+    with session_settings(spark, {ROWS_PER_TASK.name: rows_per_task}):
+        stripped = strip_outliers(df, "x", ["g"])
     assert_rows(stripped, [(g, len(values), *strip(values)) for g, values in groups.items()])
 
 

@@ -5,11 +5,11 @@ from pathlib import Path
 import pytest
 
 from gapwright.session import session_settings
+from gapwright.settings import STREAM_BATCH_BYTES
 from gapwright.sources import catalog
 from gapwright.streaming.feeds import stream_csv_intake, stream_revision_upsert
 from gapwright.streaming.monitors import stream_missing_monitor, stream_ratio_mode
 from gapwright.streaming.repairs import stream_award_clean, stream_linear_repair
-from gapwright.streaming.runner import BATCH_BYTES_SETTING
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.made_up import awkward_rows, write_dataset
 
@@ -33,7 +33,7 @@ def forget_last_commits(output: Path) -> None:
 )
 def test_batches_stops_and_replays_do_not_change_the_result(spark, tmp_path, stream, dataset):
     rows, data_dir, output = awkward_rows(dataset, seed=2), str(tmp_path / "in"), tmp_path / "out"
-    with session_settings(spark, {BATCH_BYTES_SETTING: "1"}):
+    with session_settings(spark, {STREAM_BATCH_BYTES.name: "1"}):
         for arrivals in ((0, 1), (2, 3)):
             for part in arrivals:
                 write_dataset(data_dir, dataset, rows[part::4])
