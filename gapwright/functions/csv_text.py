@@ -31,12 +31,14 @@ def record_end(content: Column | str) -> Column:
     return F.when(found == "\r\n", "CRLF").when(found == "\r", "CR").when(found == "\n", "LF")
 
 
+def is_damaged(record: Column) -> Column:
+    """True where a record has a quote that neither wraps a field nor is doubled inside one."""
+    return record.contains('"') & ~fits(F.concat(F.lit(","), record), f"(?:{_FIELD})++")
+
+
 def fields(record: Column) -> Column:
-    """The unquoted fields of a record, or null if its quoting is damaged."""
-    marked = F.concat(F.lit(","), record)
+    """The unquoted fields of a record, or null if it ``is_damaged``."""
     # A record holds no line break, so one can stand in for the commas that separate fields.
-    lines = F.substr(F.regexp_replace(marked, _FIELD, "\n$1$2"), F.lit(2))
+    lines = F.substr(F.regexp_replace(F.concat(F.lit(","), record), _FIELD, "\n$1$2"), F.lit(2))
     unquoted = F.split(F.replace(lines, F.lit('""'), F.lit('"')), r"\n")
-    return F.when(~record.contains('"'), F.split(record, ",")).when(
-        fits(marked, f"(?:{_FIELD})++"), unquoted
-    )
+    return F.when(~record.contains('"'), F.split(record, ",")).when(~is_damaged(record), unquoted)

@@ -76,12 +76,16 @@ class ProductSums:
         place = self.columns.index(column)
         return float(self.origin[place] + self.matrix[0, place + 1] / self.n_rows)
 
+    def scatter(self) -> np.ndarray:
+        """The sums of products of the columns' deviations from their means."""
+        totals = self.matrix[0, 1:]
+        return self.matrix[1:, 1:] - np.outer(totals, totals) / self.n_rows
+
     def fit(self, target: str) -> LinearModel:
         """The least-squares fit of ``target`` on the other columns."""
-        totals, products = self.matrix[0, 1:], self.matrix[1:, 1:]
-        scale = np.sqrt(np.diag(products))
+        scale = np.sqrt(np.diag(self.matrix)[1:])
         scale[scale == 0] = 1
-        scatter = (products - np.outer(totals, totals) / self.n_rows) / np.outer(scale, scale)
+        scatter = self.scatter() / np.outer(scale, scale)
         y = self.columns.index(target)
         x = [place for place in range(len(self.columns)) if place != y]
         spreads, directions = np.linalg.eigh(scatter[np.ix_(x, x)])
@@ -136,6 +140,23 @@ def fit_each_on_others(
     return {target: sums.fit(target) if sums else LinearModel({}, 0.0, 0) for target in targets}
 
 
+def explain_target(df: DataFrame, target: str, features: Sequence[str]) -> DataFrame:
+    """Fit ``target`` and give each ``feature`` its weight and its share of the target's variance.
+
+    A share is the weight times the feature's covariance with the target, over the target's variance
+    (Pratt's measure). The shares add up to r2. There are no rows unless the target varies.
+    """
+    columns, rows = [*features, target], []
+    sums = product_sums(df.filter(all_finite(columns)), columns, F.lit("all")).get("all")
+    *covariations, variation = sums.scatter()[-1] if sums else [0.0]
+    if variation > 0:
+        weights = list(sums.fit(target).weights.values())
+        shares = np.multiply(weights, covariations) / variation
+        rows = [(*term, shares.sum(), sums.n_rows) for term in zip(features, weights, shares)]
+    schema = "feature string, weight double, variance_share double, r2 double, n_train bigint"
+    return small_table(df.sparkSession, rows, schema)
+
+
 def feature_rows(df: DataFrame, target: str, features: Sequence[str]) -> DataFrame:
     """Add the features as an array, the target, and row_use: 'train', 'predict' or 'unusable'."""
     usable = all_finite(features)

@@ -1,12 +1,13 @@
-"""Checking keys, and reducing a table to one row per key."""
+"""Checking keys, comparing the rows that share one, and keeping one row per key."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapwright.errors import DuplicateKey
 from gapwright.functions.missing import all_of
+from gapwright.operators.reshape import per_column
 
 
 def key_profile(df: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -43,3 +44,34 @@ def latest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> D
     others = F.struct(*(column for column in df.columns if column not in key))
     latest = df.groupBy(*key).agg(F.max_by(others, F.struct(*order)).alias("_latest"))
     return latest.select(*key, "_latest.*").select(*df.columns)
+
+
+def repeat_changes(
+    df: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    columns: Sequence[str],
+    by: Sequence[str] = (),
+) -> DataFrame:
+    """Compare the first and the last row of each repeated key, per group and column_name.
+
+    Of the n_repeated keys, n_supplied got a value that was null at first, n_withdrawn lost theirs,
+    and n_corrected changed it. The columns ``by`` must be part of ``key``.
+    """
+    cells, position = F.struct(*columns), F.struct(*order)
+    ends = df.groupBy(*key).agg(
+        F.count("*").alias("_n_rows"),
+        F.min_by(cells, position).alias("_first"),
+        F.max_by(cells, position).alias("_last"),
+    )
+
+    def measures(column: str) -> dict[str, Column]:
+        first, last = F.col("_first")[column], F.col("_last")[column]
+        return {
+            "n_repeated": F.count("*"),
+            "n_supplied": F.count_if(first.isNull() & last.isNotNull()),
+            "n_withdrawn": F.count_if(first.isNotNull() & last.isNull()),
+            "n_corrected": F.count_if(first != last),
+        }
+
+    return per_column(ends.filter(F.col("_n_rows") > 1), columns, measures, by)

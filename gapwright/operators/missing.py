@@ -1,11 +1,12 @@
-"""Counting missing values, and selecting rows by what they lack. Nothing here shuffles rows."""
+"""Counting missing values, and selecting rows by what they lack. Only counts are shuffled."""
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gapwright.functions.missing import Missing, any_missing, gap_count, is_missing
+from gapwright.functions.missing import Missing, any_missing, finite, gap_count, is_missing
+from gapwright.functions.sql import constant_array
 from gapwright.operators.lookup import Lookup
 from gapwright.operators.reshape import named, per_column
 
@@ -85,3 +86,30 @@ def gap_patterns(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> Da
         F.col("count").alias("n_rows"),
         (F.col("count") / F.col("_n_group")).alias("group_share"),
     )
+
+
+def gap_bias(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Compare the rows that lack a gap_column with those that have it, in each other column_name.
+
+    Returns the count and mean of the finite values on both sides. ``difference`` is the distance
+    between the means in standard deviations; far from 0, the gaps are not random, and filling them
+    with a mean would be biased. Pairs without a lacking row are left out.
+    """
+    lacks = F.array(*(is_missing(df, column) for column in columns))
+    by_gap_column = F.explode(F.map_from_arrays(constant_array(columns, "string"), lacks))
+    numbers = named({column: finite(column) for column in columns})
+    rows = df.select(by_gap_column.alias("gap_column", "_lacks"), *numbers)
+
+    def measures(column: str) -> Mapping[str, Column]:
+        lacking = F.when(F.col("_lacks"), F.col(column))
+        having = F.when(~F.col("_lacks"), F.col(column))
+        spread = F.when(F.min(column) < F.max(column), F.stddev_samp(column))
+        return {
+            "n_lacking": F.count(lacking),
+            "n_having": F.count(having),
+            "mean_lacking": F.avg(lacking),
+            "mean_having": F.avg(having),
+            "difference": F.try_divide(F.avg(lacking) - F.avg(having), spread),
+        }
+
+    return per_column(rows, columns, measures, by=["gap_column"]).filter(F.col("n_lacking") > 0)

@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gapwright.operators.distribution import Distribution
@@ -28,20 +28,12 @@ def with_ranks(df: DataFrame, ranks: Mapping[str, Rank], average_ties: bool = Fa
     """
     n_tied = F.col("n_rows")
     n_above = F.col("n_total") - F.col("n_below") - n_tied
-    place = n_above + ((n_tied + 1) / 2 if average_ties else 1)
+    return _with_places(df, ranks, n_above + ((n_tied + 1) / 2 if average_ties else 1))
 
-    def places_for(name: str) -> Lookup:
-        column, within = ranks[name]
-        values = Distribution(df, column, within).cumulative()
-        places = values.select(*within, F.col("value").alias(column), place.alias(name))
-        return Lookup(places, [*within, column], match_nulls=True)
 
-    ranked, was_shuffled = df, False
-    for places in map_concurrently(df.sparkSession, places_for, ranks):
-        # Attaching a large lookup reads its input more than once, which must not repeat a shuffle.
-        ranked = places.attach(materialize(ranked) if was_shuffled else ranked)
-        was_shuffled = not places.is_small
-    return ranked
+def with_percentiles(df: DataFrame, ranks: Mapping[str, Rank]) -> DataFrame:
+    """Like ``with_ranks``, but as the share of the group that lies lower; ties count half."""
+    return _with_places(df, ranks, (F.col("n_below") + F.col("n_rows") / 2) / F.col("n_total"))
 
 
 def top_cutoffs(df: DataFrame, column: str, by: Sequence[str], size: int) -> DataFrame:
@@ -54,3 +46,20 @@ def top_cutoffs(df: DataFrame, column: str, by: Sequence[str], size: int) -> Dat
     highest = counts.withColumn("_no", F.row_number().over(downwards)).filter(F.col("_no") <= size)
     above = highest.withColumn("_n_above", F.sum("count").over(downwards) - F.col("count"))
     return above.filter(F.col("_n_above") < size).groupBy(*by).agg(F.min(column).alias("cutoff"))
+
+
+def _with_places(df: DataFrame, ranks: Mapping[str, Rank], place: Column) -> DataFrame:
+    """Give each row, for each rank, the ``place`` of its value in the cumulative distribution."""
+
+    def places_for(name: str) -> Lookup:
+        column, within = ranks[name]
+        values = Distribution(df, column, within).cumulative()
+        places = values.select(*within, F.col("value").alias(column), place.alias(name))
+        return Lookup(places, [*within, column], match_nulls=True)
+
+    ranked, was_shuffled = df, False
+    for places in map_concurrently(df.sparkSession, places_for, ranks):
+        # Attaching a large lookup reads its input more than once, which must not repeat a shuffle.
+        ranked = places.attach(materialize(ranked) if was_shuffled else ranked)
+        was_shuffled = not places.is_small
+    return ranked

@@ -13,6 +13,11 @@ from gapwright.functions.missing import finite, is_finite
 from gapwright.functions.sql import constant_array
 from gapwright.operators.reshape import named
 
+# A figure this many times its row's median, or this small a share of it, is taken for a slip.
+SLIP_FACTOR = 5
+# With fewer figures than this, a row cannot show which of them is the odd one.
+MIN_FIGURES_TO_COMPARE = 3
+
 
 def yearly_changes(df: DataFrame, years: Mapping[str, int], keep: Sequence[str]) -> DataFrame:
     """One row per finite cell: its year and value, and the change since the row's previous one."""
@@ -68,6 +73,28 @@ def trend_slopes(df: DataFrame, years: Mapping[str, int], by: Sequence[str]) ->
     return trends.filter(F.col("n_years") >= 2)
 
 
+def slipped_decimals(df: DataFrame, years: Mapping[str, int], keep: Sequence[str]) -> DataFrame:
+    """One row per cell whose decimal point seems to have slipped, judging by the rest of its row.
+
+    Only finite, positive figures count. row_median is their lower median, and ``suggestion`` is the
+    cell's value, moved by the power of ten that brings it nearest to that.
+    """
+    figures = F.array(*(F.when(F.col(column) > 0, finite(column)) for column in years))
+    n_known = F.array_size("_known")
+    median = F.get("_known", ((n_known - 1) / 2).cast("int"))
+    cells = (
+        df.select(*keep, figures.alias("_figures"))
+        .withColumn("_known", F.sort_array(F.array_compact("_figures")))
+        .withColumn("row_median", F.when(n_known >= MIN_FIGURES_TO_COMPARE, median))
+        .select(*keep, "row_median", F.posexplode("_figures").alias("place", "value"))
+    )
+    value, typical = F.col("value"), F.col("row_median")
+    slipped = cells.filter((value >= SLIP_FACTOR * typical) | (SLIP_FACTOR * value <= typical))
+    suggestion = value / F.pow(10, F.round(F.log10(value / typical)))
+    year = _year_at(years, "place").alias("year")
+    return slipped.select(*keep, year, "value", "row_median", suggestion.alias("suggestion"))
+
+
 def latest_known(years: Mapping[str, int], as_of: Column) -> Column:
     """A row's last non-null figure from a year that is not after ``as_of``."""
     newest_first = reversed(list(years.items()))

@@ -33,15 +33,16 @@ def one_edit_links(names: DataFrame) -> DataFrame:
     # Position 0 deletes nothing.
     remainder = F.concat(F.left(name, position - 1), F.substr(name, position + 1))
     # A 128-bit digest stands in for the remainder, so a name's share of the shuffle is linear.
-    remainders = names.withColumn("position", F.explode(F.sequence(F.lit(0), F.length(name)))).select(
-        "node",
-        "position",
-        *(F.xxhash64(F.lit(half), remainder).alias(half) for half in ("upper", "lower")),
+    digest = (F.xxhash64(F.lit(half), remainder).alias(half) for half in ("upper", "lower"))
+    remainders = (
+        _spread(names)
+        .withColumn("position", F.explode(F.sequence(F.lit(0), F.length(name))))
+        .select("node", "position", *digest)
     )
     alike = Window.partitionBy("upper", "lower").orderBy("position")
     whole_name = F.min(F.when(position == 0, F.col("node"))).over(alike)
     least_peer = F.min("node").over(alike.rangeBetween(Window.currentRow, Window.currentRow))
-    links = remainders.select(F.col("node").alias("a"), F.coalesce(whole_name, least_peer).alias("b"))
+    links = remainders.select("node", F.coalesce(whole_name, least_peer)).toDF("a", "b")
     return links.filter(F.col("a") != F.col("b"))
 
 
@@ -79,8 +80,17 @@ def nearest_names(
     return chosen.select("name", "best.nearest", "best.n_edits")
 
 
+def _spread(names: DataFrame) -> DataFrame:
+    """Each name grows into dozens of rows, so a scan's few full partitions are too coarse."""
+    n_tasks = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return names.repartition(n_tasks, "name")
+
+
 class _Cut(NamedTuple):
-    """Two stretches of segments to cut out of a listed name, and how edits changed their length."""
+    """Two stretches of segments to cut out of a listed name, and how edits changed their length.
+
+    ``shift`` is the number of characters that the first stretch gained, ``growth`` that of both.
+    """
 
     start1: int
     end1: int
@@ -91,7 +101,7 @@ class _Cut(NamedTuple):
 
 
 def _cuts() -> Iterator[_Cut]:
-    """Every way for two edits to fall: ``shift`` is the first stretch's gain, ``growth`` the total."""
+    """Every way for two edits to fall."""
     for first, second in combinations(range(_SEGMENTS), 2):
         if second == first + 1:
             # Adjacent segments form one stretch, which also covers two edits in one segment.
@@ -103,7 +113,7 @@ def _cuts() -> Iterator[_Cut]:
 
 
 def _signatures(names: DataFrame, cuts: Sequence[_Cut]) -> DataFrame:
-    """Per name and cut, the signature of the listed names it may stem from, and the text cut out."""
+    """Per name and cut: the signature of the listed names it may stem from, and the cut_out."""
     name, shift, growth = F.col("name"), F.col("shift"), F.col("growth")
     listed_length = F.length(name) - growth
     moves = {"start1": 0, "end1": shift, "start2": shift, "end2": growth}
@@ -120,7 +130,8 @@ def _signatures(names: DataFrame, cuts: Sequence[_Cut]) -> DataFrame:
 
     kept = (F.left(name, start1), stretch(end1, start2), F.substr(name, end2 + 1))
     return (
-        names.select("name", F.inline(table).alias(*_Cut._fields))
+        _spread(names.select("name"))
+        .select("name", F.inline(table).alias(*_Cut._fields))
         .withColumns({"layout": layout, **offsets})
         .filter((start1 <= end1) & (start2 <= end2))
         .select(

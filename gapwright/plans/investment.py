@@ -29,20 +29,28 @@ SPENDING_KIND = ("institute_type", "direct_expenditure_type")
 
 def expenditure_vs_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit countries' mean impact score on their spending, for each kind of spending and year."""
-    countries = Countries(load(spark, data_dir, COUNTRY_ALIASES))
-    entries = load(spark, data_dir, IMPACT_RANKINGS).filter(
-        F.col("year").isin(*EXPENDITURE_YEARS.values()) & is_finite("score")
-    )
-    scores = Lookup(countries.means(entries, "country", ["score"], ["year"]), ["country_key", "year"])
-
-    expenditure = with_trimmed_key(load(spark, data_dir, EXPENDITURE).dropna(subset=SPENDING_KIND))
-    means = countries.means(expenditure, "country", list(EXPENDITURE_YEARS), SPENDING_KIND)
-    cells = finite_cells(means, EXPENDITURE_YEARS, keep=["country_key", *SPENDING_KIND])
-    pairs = scores.attach(label_years(cells, EXPENDITURE_YEARS)).dropna(subset="score")
+    spending, scores = _spending_and_scores(spark, data_dir)
+    same_years = scores.filter(F.col("edition").isin(*EXPENDITURE_YEARS.values()))
+    by_year = Lookup(same_years.withColumnRenamed("edition", "year"), ["country_key", "year"])
+    pairs = by_year.attach(spending).dropna(subset="score")
     fitted = correlate(pairs, "value", "score", by=[*SPENDING_KIND, "year"])
     return fitted.withColumnRenamed("n_pairs", "n_countries")
 
 
+def expenditure_lagged_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit countries' mean impact score on their spending of that and of every earlier year.
+
+    Money takes years to show in a ranking. lag_years is the time from spending to edition.
+    """
+    spending, scores = _spending_and_scores(spark, data_dir)
+    lag = F.col("edition") - F.col("year")
+    # Each figure of a country meets each of its later editions, as a row of the result requires.
+    pairs = spending.join(scores, "country_key").filter(F.col("edition") >= F.col("year"))
+    group = [*SPENDING_KIND, "year", "edition", "lag_years"]
+    fitted = correlate(pairs.withColumn("lag_years", lag), "value", "score", by=group)
+    return fitted.withColumnRenamed("n_pairs", "n_countries")
+
+
 def attainment_vs_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate countries' latest known attainment with their mean teaching score, per series."""
     countries = Countries(load(spark, data_dir, COUNTRY_ALIASES))
@@ -54,8 +62,20 @@ def attainment_vs_score(spark: SparkSession, data_dir: str) -> DataFrame:
     attainment = load(spark, data_dir, ATTAINMENT).filter(F.col("series_name").isNotNull())
     series = countries.means(attainment, "country_name", list(ATTAINMENT_YEARS), ["series_name"])
     # Each series of a country meets each of its editions, as a row of the result requires.
-    pairs = series.join(scores, "country_key").withColumn(
-        "figure", latest_known(ATTAINMENT_YEARS, as_of=F.col("year"))
+    figure = latest_known(ATTAINMENT_YEARS, as_of=F.col("year"))
+    pairs = series.join(scores, "country_key").withColumn("figure", figure)
+    fitted = correlate(pairs, "figure", "total_score", by=["series_name", "year"])
+    return fitted.filter(F.col("n_pairs") > 0).select(
+        "series_name", "year", F.col("n_pairs").alias("n_countries"), "correlation"
     )
-    fitted = correlate(pairs.dropna(subset="figure"), "figure", "total_score", ["series_name", "year"])
-    return fitted.select("series_name", "year", F.col("n_pairs").alias("n_countries"), "correlation")
+
+
+def _spending_and_scores(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Each country's mean spending (value) per kind and year, and its mean score per edition."""
+    countries = Countries(load(spark, data_dir, COUNTRY_ALIASES))
+    expenditure = with_trimmed_key(load(spark, data_dir, EXPENDITURE).dropna(subset=SPENDING_KIND))
+    means = countries.means(expenditure, "country", list(EXPENDITURE_YEARS), SPENDING_KIND)
+    cells = finite_cells(means, EXPENDITURE_YEARS, keep=["country_key", *SPENDING_KIND])
+    entries = load(spark, data_dir, IMPACT_RANKINGS).withColumnRenamed("year", "edition")
+    scores = countries.means(entries.filter(is_finite("score")), "country", ["score"], ["edition"])
+    return label_years(cells, EXPENDITURE_YEARS), scores

@@ -5,24 +5,31 @@ from pyspark.sql import functions as F
 
 from gapwright.functions.missing import all_finite, all_of
 from gapwright.functions.splits import is_held_out, is_held_out_portably, subset_label
+from gapwright.functions.text import printed_points
 from gapwright.models.clustering import cluster_points
 from gapwright.models.forest import fit_forest, fit_forests
 from gapwright.models.linear import (
+    explain_target,
     feature_rows,
     fill_with_group_regressions,
     fit_each_on_others,
     leave_one_group_out,
 )
 from gapwright.models.metrics import rmse
-from gapwright.operators.reshape import label_years, per_column
+from gapwright.operators.reshape import label_years, per_column, stack_labelled
 from gapwright.plans.rules import REPAIRED_YEARS, complete_expenditure
-from gapwright.session import cached
+from gapwright.session import cached, map_concurrently
 from gapwright.sources.catalog import (
     ATTAINMENT,
+    AWARD_INDICATORS,
+    AWARD_RANKINGS,
     EXPENDITURE,
     EXPENDITURE_YEARS,
     IMPACT_FEATURES,
+    IMPACT_INDICATORS,
     IMPACT_RANKINGS,
+    TEACHING_INDICATORS,
+    TEACHING_RANKINGS,
     year_columns,
 )
 from gapwright.sources.datasets import load
@@ -61,6 +68,23 @@ def linear_validation_by_edition(spark: SparkSession, data_dir: str) -> DataFram
     return leave_one_group_out(entries, "broad_impact", IMPACT_FEATURES, by="year")
 
 
+def ranking_score_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover how each ranking weighs its indicators, by fitting its total score on them.
+
+    variance_share tells which indicators set schools apart, and r2 how linear the formula is.
+    """
+    printed = {name: printed_points(name) for name in ("international", "income")}
+    teaching = load(spark, data_dir, TEACHING_RANKINGS).withColumns(printed)
+    formulas = {
+        "award": (load(spark, data_dir, AWARD_RANKINGS), "total_score", AWARD_INDICATORS),
+        "impact": (load(spark, data_dir, IMPACT_RANKINGS), "score", IMPACT_INDICATORS),
+        "teaching": (teaching, "total_score", TEACHING_INDICATORS),
+    }
+    fits = map_concurrently(spark, lambda formula: explain_target(*formula), formulas.values())
+    weights = stack_labelled(dict(zip(formulas, fits)), "ranking")
+    return weights.withColumnRenamed("feature", "indicator")
+
+
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the complete expenditure rows repeatably into 80% for training and 20% for testing."""
     rows = complete_expenditure(load(spark, data_dir, EXPENDITURE))

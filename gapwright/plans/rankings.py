@@ -7,10 +7,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gapwright.functions.missing import is_finite
+from gapwright.functions.missing import count_of, is_finite
 from gapwright.operators.correlation import rank_correlations
 from gapwright.operators.lookup import Lookup
-from gapwright.operators.ranking import Rank, top_cutoffs, with_ranks
+from gapwright.operators.ranking import Rank, top_cutoffs, with_percentiles, with_ranks
 from gapwright.operators.reshape import finite_cells, named, stack
 from gapwright.plans.schools import with_school_key
 from gapwright.sources.catalog import AWARD_RANKINGS, IMPACT_RANKINGS, TEACHING_RANKINGS, Dataset
@@ -104,6 +104,25 @@ def ranking_top_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def consensus_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the schools that at least two rankings list in a year by their mean percentile.
+
+    Percentiles make scores of different scales comparable. ``disagreement`` is the distance between
+    a school's best and worst one.
+    """
+    scales = {f"{ranking}_percentile": Rank(ranking, ["year"]) for ranking in RANKINGS}
+    placed = with_percentiles(materialize(best_scores(spark, data_dir, RANKINGS)), scales)
+    n_rankings = count_of(map(F.isnotnull, scales))
+    combined = placed.filter(n_rankings >= 2).select(
+        *ENTRY_KEY,
+        *scales,
+        n_rankings.alias("n_rankings"),
+        (sum(map(F.zeroifnull, scales)) / n_rankings).alias("mean_percentile"),
+        (F.greatest(*scales) - F.least(*scales)).alias("disagreement"),
+    )
+    return with_ranks(materialize(combined), {"consensus_rank": Rank("mean_percentile", ["year"])})
+
+
 def best_scores(spark: SparkSession, data_dir: str, rankings: Collection[str]) -> DataFrame:
     """One row per school_key and year, with a column per ranking for its highest finite score.
 

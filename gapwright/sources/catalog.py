@@ -59,7 +59,10 @@ IMPACT_INDICATORS = (
 IMPACT_MEASURES = (*IMPACT_INDICATORS, "score")
 IMPACT_FEATURES = (*(name for name in IMPACT_MEASURES if name != "broad_impact"), "year")
 
-AWARD_MEASURES = ("total_score", "alumni", "award", "hici", "ns", "pub", "pcp")
+# The points from which the other two rankings derive their total_score.
+AWARD_INDICATORS = ("alumni", "award", "hici", "ns", "pub", "pcp")
+AWARD_MEASURES = ("total_score", *AWARD_INDICATORS)
+TEACHING_INDICATORS = ("teaching", "international", "research", "citations", "income")
 
 EXPENDITURE_KEY = ("country", "institute_type", "direct_expenditure_type")
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gapwright.functions.csv_text import is_damaged
 from gapwright.functions.missing import any_of
 from gapwright.storage.location import Location
 
@@ -33,8 +34,12 @@ def read_csv(
 
     A header or record that does not fit ``schema`` fails the read. Without a schema the types are
     inferred, at the cost of one more pass over the data.
+
+    Spark gives each file to a single task if records may span lines. So the lines are checked
+    first, in parallel, and if each is a whole record, files of any size are shared among tasks.
     """
-    reader = _reader(spark).options(multiLine=True, enforceSchema=False)
+    spans_lines = not spark.read.text(path).filter(is_damaged(F.col("value"))).isEmpty()
+    reader = _reader(spark).options(multiLine=spans_lines, enforceSchema=False)
     return reader.csv(path, schema=schema, inferSchema=schema is None)
 
 

@@ -15,7 +15,7 @@ from gapwright.sources.datasets import load, locate
 from gapwright.storage.workspace import output_folder
 
 # Without a watermark, state grows with the number of keys, so it is kept on disk, not on the heap.
-_STATE_SETTINGS = {
+_STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -74,12 +74,13 @@ class StreamRun:
 
     def catch_up(self) -> None:
         """Run all sinks, from where they last stopped, until they have seen all input so far."""
-        queries = []
+        queries, conf = [], self._spark.conf
+        settings = {name: conf.get(name, None) or value for name, value in _STATE_DEFAULTS.items()}
         try:
-            with session_settings(self._spark, _STATE_SETTINGS):
+            with session_settings(self._spark, settings):
                 for name, writer in self._writers.items():
-                    resumable = writer.option("checkpointLocation", self.path(f"checkpoints/{name}"))
-                    queries.append(resumable.trigger(availableNow=True).start())
+                    writer.option("checkpointLocation", self.path(f"checkpoints/{name}"))
+                    queries.append(writer.trigger(availableNow=True).start())
             for query in queries:
                 query.awaitTermination()
         finally:

@@ -15,12 +15,18 @@ from gapwright.plans.modelling import (
     COUNTRY_FEATURES,
     linear_repair_by_country,
     linear_validation_by_edition,
+    ranking_score_weights,
 )
 from gapwright.sources.catalog import (
+    AWARD_INDICATORS,
+    AWARD_RANKINGS,
     EXPENDITURE,
     EXPENDITURE_YEARS,
     IMPACT_FEATURES,
+    IMPACT_INDICATORS,
     IMPACT_RANKINGS,
+    TEACHING_INDICATORS,
+    TEACHING_RANKINGS,
 )
 from gapwright.sources.datasets import load
 from gapwright.streaming.repairs import stream_linear_repair
@@ -87,6 +93,28 @@ def test_coefficients_are_reported_and_stored(spark, data_dir, tmp_path):
     assert [*stored.weights.values(), stored.intercept] == pytest.approx(solved)
 
 
+def test_each_rankings_weights_explain_its_total(spark, data_dir):
+    teaching, expected = read_frame(data_dir, TEACHING_RANKINGS), []
+    for column in ("international", "income"):
+        points = teaching[column].str.extract(r"\A *([0-9]{1,9}(?:\.[0-9]+)?) *\Z")[0]
+        teaching[column] = points.astype(float)
+    for ranking, entries, total, indicators in (
+        ("award", read_frame(data_dir, AWARD_RANKINGS), "total_score", AWARD_INDICATORS),
+        ("impact", read_frame(data_dir, IMPACT_RANKINGS), "score", IMPACT_INDICATORS),
+        ("teaching", teaching, "total_score", TEACHING_INDICATORS),
+    ):
+        rows = usable(entries, [*indicators, total])
+        x, y = rows[list(indicators)], rows[total]
+        if y.nunique() < 2:
+            continue
+        solved = least_squares(x, y)
+        r2 = 1 - root_mean_square(linear_values(solved, x) - y) ** 2 / float(np.var(y))
+        for name, weight in zip(indicators, solved.tolist()):
+            share = float(weight * x[name].cov(y) / y.var())
+            expected.append((ranking, name, weight, share, r2, len(rows)))
+    assert_rows(ranking_score_weights(spark, data_dir), expected, tolerance=1e-7)
+
+
 def test_each_edition_is_predicted_from_the_others(spark, data_dir):
     rows, expected = usable(read_frame(data_dir, IMPACT_RANKINGS), [*FEATURES, TARGET]), []
     for year, test in rows.groupby("year"):

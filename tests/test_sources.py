@@ -9,6 +9,7 @@ from types import SimpleNamespace
 import pytest
 
 from gapwright.errors import NoSharedFolder, NotAnOutput, SchemaMismatch
+from gapwright.session import session_settings
 from gapwright.sources.catalog import AWARD_RANKINGS, EXPENDITURE, SCHOOL_COUNTRIES
 from gapwright.sources.csv_files import read_csv, write_csv
 from gapwright.sources.datasets import load
@@ -70,6 +71,18 @@ def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path, write):
     assert (tmp_path / "notes.txt").exists()
 
 
+@pytest.mark.parametrize("end", ["\r", "\n", "\r\n"])
+@pytest.mark.parametrize(("name", "is_split"), [('Ara, "Rep."', True), ("Ara,\nRep.", False)])
+def test_a_large_file_is_split_unless_records_span_lines(spark, tmp_path, end, name, is_split):
+    field = '"' + name.replace('"', '""') + '"'
+    records = ["no,name", *(f"{no},{field}" for no in range(2000))]
+    (tmp_path / "in.csv").write_text(end.join(records), newline="")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
+        rows = read_csv(spark, str(tmp_path / "in.csv"), "no int, name string")
+        assert (rows.selectExpr("spark_partition_id()").distinct().count() > 1) == is_split
+        assert_rows(rows, [(no, name) for no in range(2000)])
+
+
 def test_types_are_inferred_without_a_schema(spark, tmp_path):
     (tmp_path / "in.csv").write_text('name,1995,n\r"Ara, Rep.",4.5,1\rBel,,2', newline="")
     rows = read_csv(spark, str(tmp_path / "in.csv"))
