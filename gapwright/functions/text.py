@@ -49,8 +49,8 @@ def loose_name_key(name: Column | str) -> Column:
 def _plain_letters() -> dict[str, str]:
     letters = (chr(point) for block in _ACCENTED_BLOCKS for point in block)
     bases = {letter: unicodedata.normalize("NFD", letter)[0] for letter in letters}
-    accented = {letter: base for letter, base in bases.items() if letter.islower() and base != letter}
-    return accented | _STROKED_LETTERS
+    plain = {letter: base for letter, base in bases.items() if letter.islower() and base != letter}
+    return plain | _STROKED_LETTERS
 
 
 def fits(text: Column, form: str) -> Column:
@@ -63,9 +63,9 @@ def _captured(text: Column, form: str, data_type: str) -> Column:
     return F.nullif(found, F.lit("")).cast(data_type)
 
 
-def plain_number(text: Column | str) -> Column:
+def plain_number(text: Column) -> Column:
     """The value of a plain, possibly negative decimal such as '-3.25'."""
-    return _captured(F.trim(text), f"({PLAIN_DECIMAL})", "double")
+    return F.when(fits(text, f" *{PLAIN_DECIMAL} *"), text.cast("double"))
 
 
 def printed_points(text: Column | str) -> Column:

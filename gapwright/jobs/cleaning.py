@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from gapwright.functions.missing import Missing, is_missing
 from gapwright.functions.splits import is_held_out
 from gapwright.jobs.publishing import Cleaned, DatasetJob
+from gapwright.jobs.training import is_predictable, predict_lone_gaps
 from gapwright.models.forest import fit_forests
 from gapwright.models.linear import fill_with_regression
 from gapwright.models.metrics import rmse
@@ -22,7 +23,6 @@ from gapwright.plans.rules import (
     NOT_AVAILABLE,
     REPAIRED_YEARS,
     complete_expenditure,
-    lone_gap_year,
     screen_award_entries,
 )
 from gapwright.session import cached
@@ -38,6 +38,7 @@ from gapwright.sources.catalog import (
     SCHOOL_PROFILES,
     TEACHING_RANKINGS,
 )
+from gapwright.storage.workspace import materialize
 
 
 def clean_profiles(profiles: DataFrame) -> Cleaned:
@@ -65,19 +66,19 @@ def clean_impact(entries: DataFrame) -> Cleaned:
 def clean_expenditure(expenditure: DataFrame) -> Cleaned:
     """Predict a row's only gap with a random forest, if it lies in one of the repaired years.
 
-    The 1995 forest leaves a fifth of the complete rows out, to measure the method's error. The
-    predictions are made within each row, so no join can multiply or misplace them.
+    The 1995 forest leaves a fifth of the complete rows out, to measure the method's error. Repaired
+    rows are set apart and stacked back, so no join can multiply or misplace a prediction.
     """
     held_out, tested = is_held_out("record_id"), "y1995"
     with cached(complete_expenditure(expenditure).select("record_id", *EXPENDITURE_YEARS)) as known:
         training = {**dict.fromkeys(REPAIRED_YEARS, known), tested: known.filter(~held_out)}
         forests = fit_forests(training, list(EXPENDITURE_YEARS))
 
-    rows = expenditure.withColumn("gap_year", lone_gap_year())
-    for column, forest in forests.items():
-        rows = forest.predict(rows, f"_{column}", F.col("gap_year") == EXPENDITURE_YEARS[column])
-    rows = fill_gaps(rows, {column: F.col(f"_{column}") for column in forests})
-    rows = rows.withColumn("filled_year", F.when(F.col("n_filled") > 0, F.col("gap_year")))
+    predicted = materialize(predict_lone_gaps(expenditure, forests))
+    predicted = predicted.withColumnRenamed("year", "filled_year")
+    repaired = fill_gaps(predicted, dict.fromkeys(REPAIRED_YEARS, F.col("prediction")))
+    untouched = expenditure.filter(~is_predictable(forests))
+    rows = repaired.unionByName(untouched, allowMissingColumns=True)
 
     gaps = per_column(
         rows,
@@ -93,7 +94,7 @@ def clean_expenditure(expenditure: DataFrame) -> Cleaned:
         "null_counts": null_counts(expenditure),
         "holdout_error": trial.agg(F.count("*").alias("n_test"), error.alias("rmse")),
         "gaps_by_year": label_years(gaps, EXPENDITURE_YEARS),
-        "filled_cells": rows.select("record_id", "filled_year").dropna(),
+        "filled_cells": repaired.select("record_id", "filled_year"),
     }
     return Cleaned(rows, reports)
 
@@ -162,7 +163,7 @@ DATASET_JOBS = (
 def profiles_clean_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish the school profiles with filled gender ratios, without those that list no subjects."""
+    """Publish the school profiles with filled gender ratios, less those that list no subjects."""
     return PROFILES_JOB.run(spark, data_dir, output_dir).rows
 
 
@@ -176,7 +177,7 @@ def impact_linear_repair_job(
 def expenditure_forest_repair_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish expenditure with lone gaps predicted by forests; filled_year names the filled cell."""
+    """Publish expenditure with lone gaps predicted by forests; filled_year says which."""
     published = EXPENDITURE_JOB.run(spark, data_dir, output_dir)
     return published.rows.join(published.reports["filled_cells"], "record_id", "left")
 

@@ -5,9 +5,8 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gapwright.functions.text import name_key
+from gapwright.functions.text import has_text, name_key
 from gapwright.operators.keys import latest_per_key
-from gapwright.operators.missing import split_complete
 from gapwright.sources.catalog import IMPACT_RANKINGS
 from gapwright.sources.datasets import load
 from gapwright.storage.location import Location
@@ -24,15 +23,17 @@ def impact_edition_upsert(
     """
     destination = output_folder(spark, output_dir, "impact-editions")
     table = f"{destination}/impact_current"
-    entries = load(spark, data_dir, IMPACT_RANKINGS).withColumn("school_key", name_key("institution"))
-    keyed, set_aside = split_complete(entries, ["school_key", "year"])
-    reason = F.when(F.col("school_key").isNull(), "no_school").otherwise("no_year")
-    write_table(set_aside.withColumn("reason", reason), f"{destination}/quarantine/impact_entries")
+    entries = load(spark, data_dir, IMPACT_RANKINGS)
+    fault = F.when(has_text("institution"), F.when(F.col("year").isNull(), "no_year"))
+    judged = entries.withColumn("reason", fault.otherwise("no_school"))
+    write_table(judged.dropna(subset="reason"), f"{destination}/quarantine/impact_entries")
+
+    usable = entries.filter(has_text("institution") & F.col("year").isNotNull())
+    keyed = usable.withColumn("school_key", name_key("institution"))
     for delivery in split_by_arrival(keyed, n_deliveries):
         apply_delivery(delivery, table)
-    return spark.read.schema(keyed.schema).parquet(table).select(
-        "school_key", "year", "record_id", "institution", "country", "broad_impact", "score", "received_at"
-    )
+    shown = ("record_id", "institution", "country", "broad_impact", "score", "received_at")
+    return spark.read.schema(keyed.schema).parquet(table).select("school_key", "year", *shown)
 
 
 def apply_delivery(delivery: DataFrame, table: str) -> None:

@@ -1,4 +1,4 @@
-"""The course that every dataset takes: clean it, check the row count, write reports, publish CSV."""
+"""The course that every dataset takes: clean, check the row count, report, publish as CSV."""
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
@@ -62,7 +62,7 @@ class DatasetJob:
     def publish(self, raw: DataFrame, output_dir: str) -> Publication:
         """Write ``<dataset>/`` as CSV and ``reports/<dataset>/<report>/`` as Parquet.
 
-        If cleaning has added or lost rows, ``RowCountChanged`` is raised before anything is written.
+        If cleaning has added or lost rows, ``RowCountChanged`` is raised and nothing is written.
         """
         spark, name, width = raw.sparkSession, self.dataset.name, len(self.dataset.columns)
         cleaned = self.clean(raw)

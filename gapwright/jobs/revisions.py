@@ -32,7 +32,7 @@ _REVISION_OF = {column: f"revision_{year}" for column, year in EXPENDITURE_YEARS
 def expenditure_keyed_patch(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Fill expenditure's gaps with the most trusted revision, and store it as ``expenditure_patched``.
+    """Fill expenditure's gaps with the most trusted revision, into ``expenditure_patched/``.
 
     Known figures stay. An origin that gives different amounts for a cell is passed over there, and
     listed in ``reports/conflicting_repairs``.
@@ -63,7 +63,7 @@ def expenditure_keyed_patch(
 def expenditure_revision_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge the revisions into ``expenditure_current/``, which the first run fills from expenditure.
+    """Merge the revisions into ``expenditure_current/``, which starts out as expenditure.
 
     A revision overwrites its cell, withdraws it with a null, or starts a new series. outcome is
     'kept', 'revised' or 'inserted'. Rows and revisions that address no cell go to ``quarantine/``.

@@ -5,16 +5,17 @@ Each run adds a new numbered version under ``models/``. Earlier versions stay us
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gapwright.functions.missing import all_finite
+from gapwright.functions.sql import constant_array
 from gapwright.models.forest import Forest, ForestShape, cross_validate, fit_forest, fit_forests
 from gapwright.models.linear import LinearModel, fit_linear
 from gapwright.models.metrics import r_squared, rmse
 from gapwright.operators.reshape import label_years, named
 from gapwright.plans.rules import REPAIRED_YEARS, complete_expenditure, lone_gap_year
-from gapwright.session import cached, map_concurrently
+from gapwright.session import cached, map_by_key, map_concurrently
 from gapwright.sources.catalog import (
     EXPENDITURE,
     EXPENDITURE_KEY,
@@ -45,7 +46,7 @@ def linear_model_coefficients(
         model.save(version / "model.json")
 
     terms = {**model.weights, "intercept": model.intercept}
-    coefficients = F.map_from_arrays(F.lit(list(terms)), F.lit(list(terms.values())))
+    names, weights = constant_array(terms, "string"), constant_array(terms.values(), "double")
     predicted, actual = model.formula(), F.col("broad_impact")
     quality = {
         "n_train": F.count("*"),
@@ -54,13 +55,14 @@ def linear_model_coefficients(
     }
     fit = entries.filter(all_finite([*IMPACT_FEATURES, "broad_impact"])).agg(*named(quality))
     return fit.filter(F.col("n_train") > 0).select(
-        F.explode(coefficients).alias("term", "coefficient"), *quality
+        F.explode(F.map_from_arrays(names, weights)).alias("term", "coefficient"), *quality
     )
 
 
 def stored_impact_model(spark: SparkSession, output_dir: str) -> LinearModel:
     """The model that ``linear_model_coefficients`` last stored in ``output_dir``."""
-    return LinearModel.load(latest_version(Location(spark, output_dir) / IMPACT_MODEL) / "model.json")
+    version = latest_version(Location(spark, output_dir) / IMPACT_MODEL)
+    return LinearModel.load(version / "model.json")
 
 
 def forest_gap_predictions(
@@ -77,26 +79,31 @@ def forest_gap_predictions(
     if retrain:
         with cached(complete_expenditure(expenditure).select(*years)) as training:
             save_forests(fit_forests(dict.fromkeys(years, training), years), store)
-    repairs = predict_lone_gaps(expenditure, load_forests(store))
+    predicted = predict_lone_gaps(expenditure, load_forests(store))
+    repairs = predicted.select("record_id", *EXPENDITURE_KEY, "year", "prediction", "n_train")
     return write_table(repairs, f"{destination}/expenditure_repairs")
 
 
+def is_predictable(forests: Mapping[str, Forest]) -> Column:
+    """True for the expenditure rows whose only gap is in a year that has a trained forest."""
+    return F.coalesce(lone_gap_year().isin(*_trained_by_year(forests)), F.lit(False))
+
+
 def predict_lone_gaps(expenditure: DataFrame, forests: Mapping[str, Forest]) -> DataFrame:
-    """One row per expenditure row whose only gap is in a year that has a trained forest."""
-    trained = {EXPENDITURE_YEARS[name]: forest for name, forest in forests.items() if forest.n_train}
-    year = F.col("year")
-    gaps = expenditure.withColumn("year", lone_gap_year()).filter(year.isin(*trained))
-    gaps = gaps.withColumns(
-        {"prediction": F.lit(None).cast("double"), "n_train": F.lit(None).cast("bigint")}
+    """The predictable rows, with the gap's year, its prediction and that forest's n_train."""
+    gaps = expenditure.filter(is_predictable(forests)).withColumn("year", lone_gap_year())
+    prediction, n_train = F.lit(None).cast("double"), F.lit(None).cast("bigint")
+    for year, forest in _trained_by_year(forests).items():
+        gaps, is_own = forest.predict(gaps, f"_{year}"), F.col("year") == year
+        prediction = F.when(is_own, F.col(f"_{year}")).otherwise(prediction)
+        n_train = F.when(is_own, forest.n_train).otherwise(n_train)
+    return gaps.select(
+        *expenditure.columns, "year", prediction.alias("prediction"), n_train.alias("n_train")
     )
-    for target_year, forest in trained.items():
-        gaps = forest.predict(gaps, "_own", where=year == target_year).withColumns(
-            {
-                "prediction": F.coalesce("prediction", "_own"),
-                "n_train": F.coalesce("n_train", F.when(year == target_year, forest.n_train)),
-            }
-        )
-    return gaps.select("record_id", *EXPENDITURE_KEY, "year", "prediction", "n_train")
+
+
+def _trained_by_year(forests: Mapping[str, Forest]) -> dict[int, Forest]:
+    return {EXPENDITURE_YEARS[name]: forest for name, forest in forests.items() if forest.n_train}
 
 
 def forest_tuning(
@@ -122,9 +129,9 @@ def forest_tuning(
             row.column_name: ForestShape(row.n_trees, row.max_depth)
             for row in trials.filter("is_best").collect()
         }
-        refitted = map_concurrently(spark, lambda name: fit_forest(rows, name, years, best[name]), best)
+        refitted = map_by_key(spark, lambda name: fit_forest(rows, name, years, best[name]), best)
     destination = output_folder(spark, output_dir, "forest-tuning")
-    save_forests(dict(zip(best, refitted)), Location(spark, destination) / TUNED_FORESTS)
+    save_forests(refitted, Location(spark, destination) / TUNED_FORESTS)
     return label_years(trials, EXPENDITURE_YEARS)
 
 
@@ -137,5 +144,4 @@ def save_forests(forests: Mapping[str, Forest], store: Location) -> None:
 def load_forests(store: Location) -> dict[str, Forest]:
     """The forests of the latest version in ``store``, by the column that they predict."""
     version = latest_version(store)
-    loaded = map_concurrently(store.spark, lambda name: Forest.load(version / name), version.names())
-    return {forest.target: forest for forest in loaded}
+    return map_by_key(store.spark, lambda name: Forest.load(version / name), version.names())

@@ -5,18 +5,23 @@ others and replaces its gaps with the predictions.
 
 Done literally, that is a scan per column and sweep. But rows with the same pattern of gaps go
 through the same linear steps, so their current values are one linear map of their given values.
-One scan for each pattern's sums of products is therefore enough to derive every regression.
+One scan for each pattern's sums of products is therefore enough to derive every regression, and a
+second one applies the maps.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapwright.functions.missing import count_of, finite, is_finite
 from gapwright.models.linear import LinearModel, ProductSums, product_sums
+from gapwright.storage.workspace import small_table
+
+# For each of a pattern's gaps, its value as a constant followed by a weight for every column.
+Formulas = dict[str, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -32,53 +37,73 @@ def impute_chained(df: DataFrame, columns: Sequence[str], sweeps: int = 5) -> Ch
 
     Rows and columns without any value take no part and come back null.
     """
+    spark = df.sparkSession
     pattern = F.concat(*(F.when(is_finite(name), "1").otherwise("0") for name in columns))
-    takes_part = F.greatest(F.lit(False), *map(is_finite, columns))
-    sums = product_sums(df.filter(takes_part), columns, pattern)
-    gaps = {name: F.col(f"_gap_{name}") for name in columns}
-    changes = [f"_change_{sweep}" for sweep in range(sweeps + 1)]
-
-    rows = df.withColumns({f"_gap_{name}": takes_part & ~is_finite(name) for name in columns})
-    rows = rows.withColumns({name: finite(name) for name in columns})
-    rows = rows.withColumns(dict.fromkeys(changes, F.lit(0.0)))
-    for sweep, target, model in _regressions(sums, sweeps):
-        value = F.when(gaps[target], model.formula()).otherwise(F.col(target))
-        change = F.greatest(changes[sweep], F.abs(value - F.col(target)))
-        rows = rows.withColumns({target: value, changes[sweep]: change})
-
-    n_filled = count_of(gap & F.col(name).isNotNull() for name, gap in gaps.items())
-    largest = rows.agg(F.array(*map(F.max, changes[1:])).alias("changes"))
-    convergence = largest.select(F.posexplode("changes").alias("sweep", "largest_change"))
-    return ChainedImputation(
-        rows=rows.select(*df.columns, n_filled.alias("n_filled")),
-        convergence=convergence.withColumn("sweep", F.col("sweep") + 1),
+    rows = df.withColumns({"_pattern": pattern, **{name: finite(name) for name in columns}})
+    sums = product_sums(rows.filter(F.col("_pattern").contains("1")), columns, F.col("_pattern"))
+    history = _formulas_by_sweep(sums, sweeps)
+
+    def evaluate(formula: str) -> Column:
+        weights = F.col(formula)
+        terms = (F.zeroifnull(name) * weights[no] for no, name in enumerate(columns, start=1))
+        return sum(terms, weights[0])
+
+    # Both broadcasts are bounded by the number of patterns, which product_sums has checked.
+    slots = {name: f"_formula{no}" for no, name in enumerate(columns)}
+    final = small_table(
+        spark,
+        ((marks, *map(own.get, columns)) for marks, own in history[-1].items()),
+        ", ".join(["_pattern string", *(f"{slot} array<double>" for slot in slots.values())]),
+    )
+    filled = rows.join(F.broadcast(final), "_pattern", "left").withColumns(
+        {
+            **{name: F.coalesce(name, evaluate(slot)) for name, slot in slots.items()},
+            "n_filled": count_of(map(F.isnotnull, slots.values())),
+        }
     )
 
+    steps = (
+        (marks, sweep, formula - history[sweep - 1][marks][name])
+        for sweep in range(1, sweeps + 1)
+        for marks, own in history[sweep].items()
+        for name, formula in own.items()
+    )
+    changes = small_table(spark, steps, "_pattern string, sweep int, _change array<double>")
+    largest = F.max(F.abs(evaluate("_change"))).alias("largest_change")
+    convergence = rows.join(F.broadcast(changes), "_pattern").groupBy("sweep").agg(largest)
+    return ChainedImputation(filled.select(*df.columns, "n_filled"), convergence)
 
-def _regressions(
-    sums: Mapping[str, ProductSums], sweeps: int
-) -> Iterator[tuple[int, str, LinearModel]]:
-    """Every step in order, as (sweep, target, model). Sweep 0 assigns the means."""
+
+def _formulas_by_sweep(sums: Mapping[str, ProductSums], sweeps: int) -> list[dict[str, Formulas]]:
+    """Each pattern's formulas once the means are in place, and then after every sweep."""
     if not sums:
-        return
-    some = next(iter(sums.values()))
-    # Index 0 is the constant term, which every pattern has.
+        return [{}] * (sweeps + 1)
+    columns, origin = next((own.columns, own.origin) for own in sums.values())
+    # Term 0 is the constant, which every pattern has. Term n is column n - 1, less its origin.
     given = np.array([[mark == "1" for mark in f"1{pattern}"] for pattern in sums])
-    used = np.flatnonzero(given.any(axis=0))
-    columns, origin = tuple(some.columns[no - 1] for no in used[1:]), some.origin[used[1:] - 1]
-    given = given[:, used]
-    matrices = np.array([own.matrix[np.ix_(used, used)] for own in sums.values()])
+    matrices = np.array([own.matrix for own in sums.values()])
     # For each pattern, the map from a row's given terms to its current terms.
     maps = np.array([np.diag(marks).astype(float) for marks in given])
-
+    targets = {term: name for term, name in enumerate(columns, start=1) if given[:, term].any()}
+
+    def refit(term: int, on_others: bool) -> None:
+        knows, target = given[:, term], targets[term]
+        current = (maps[knows] @ matrices[knows] @ maps[knows].transpose(0, 2, 1)).sum(axis=0)
+        training = ProductSums(columns, origin, current)
+        mean = LinearModel({}, training.mean(target), training.n_rows)
+        model = training.fit(target) if on_others else mean
+        weights = np.array([model.weights.get(name, 0.0) for name in columns])
+        constant = model.intercept + weights @ origin - origin[term - 1]
+        maps[~knows, term] = np.array([constant, *weights]) @ maps[~knows]
+
+    def formulas(own_map: np.ndarray, own_terms: np.ndarray) -> Formulas:
+        constants = own_map[1:, 0] + origin - own_map[1:, 1:] @ origin
+        in_own_units = np.column_stack([constants, own_map[1:, 1:]])
+        return {name: in_own_units[no - 1] for no, name in targets.items() if not own_terms[no]}
+
+    history = []
     for sweep in range(sweeps + 1):
-        for term, target in enumerate(columns, start=1):
-            knows = given[:, term]
-            current = (maps[knows] @ matrices[knows] @ maps[knows].transpose(0, 2, 1)).sum(axis=0)
-            training = ProductSums(columns, origin, current)
-            mean = LinearModel({}, training.mean(target), training.n_rows)
-            model = training.fit(target) if sweep else mean
-            weights = np.array([model.weights.get(name, 0.0) for name in columns])
-            constant = model.intercept + weights @ origin - origin[term - 1]
-            maps[~knows, term] = np.array([constant, *weights]) @ maps[~knows]
-            yield sweep, target, model
+        for term in targets:
+            refit(term, on_others=sweep > 0)
+        history.append(dict(zip(sums, map(formulas, maps, given))))
+    return history

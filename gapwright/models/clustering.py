@@ -37,7 +37,7 @@ def _settle(
 ) -> list[Point]:
     """Continue Lloyd's steps where MLlib stopped early or left fewer than ``k`` clusters in use.
 
-    A missing cluster restarts at the point farthest from its centre. Usually the first check passes.
+    A missing cluster restarts at the point farthest from its centre. Usually one check is enough.
     """
     mean = F.array(*(F.avg(F.col(column)[axis]) for axis in range(len(centres[0]))))
     while True:

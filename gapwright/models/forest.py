@@ -6,12 +6,12 @@ from itertools import product
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapwright.functions.splits import DEFAULT_SEED, fold_of
 from gapwright.models.metrics import rmse
-from gapwright.session import map_concurrently
+from gapwright.session import map_by_key, map_concurrently
 from gapwright.storage.location import Location
 from gapwright.storage.workspace import small_table
 
@@ -42,15 +42,14 @@ class Forest:
     high: float | None
     model: RandomForestRegressionModel | None
 
-    def predict(self, df: DataFrame, output: str, where: Column | None = None) -> DataFrame:
-        """Add the prediction as ``output``: for all rows, or null outside ``where``."""
+    def predict(self, df: DataFrame, output: str) -> DataFrame:
+        """Add the prediction as ``output``. Spark evaluates it only where it is used."""
         if self.model is None:
             return df.withColumn(output, F.lit(None).cast("double"))
         # Averaging the trees can round a hair past the values that they were grown from.
         value = F.least(F.greatest("_predicted", F.lit(self.low)), F.lit(self.high))
         scored = self.model.transform(_assemble(df, self.features))
-        chosen = value if where is None else F.when(where, value)
-        return scored.withColumn(output, chosen).drop("_features", "_predicted")
+        return scored.select(*df.columns, value.alias(output))
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the variance that the forest's splits remove."""
@@ -78,7 +77,7 @@ def fit_forest(
     """Learn ``target`` from the other ``columns``, which must all be finite in ``rows``."""
     features = [column for column in columns if column != target]
     value = F.col(target).cast("double")
-    n_train, mean, low, high = rows.agg(F.count("*"), F.avg(value), F.min(value), F.max(value)).first()
+    n_train, *spread = rows.agg(F.count("*"), F.avg(value), F.min(value), F.max(value)).first()
     learner = RandomForestRegressor(
         featuresCol="_features",
         labelCol=target,
@@ -88,14 +87,13 @@ def fit_forest(
         seed=DEFAULT_SEED,
     )
     model = learner.fit(_assemble(rows, features)) if n_train else None
-    return Forest(target, features, n_train, mean, low, high, model)
+    return Forest(target, features, n_train, *spread, model)
 
 
 def fit_forests(training: Mapping[str, DataFrame], columns: Sequence[str]) -> dict[str, Forest]:
     """Fit a forest for each target on its own training rows, all at the same time."""
     spark = next(iter(training.values())).sparkSession
-    fitted = map_concurrently(spark, lambda name: fit_forest(training[name], name, columns), training)
-    return dict(zip(training, fitted))
+    return map_by_key(spark, lambda name: fit_forest(training[name], name, columns), training)
 
 
 def cross_validate(

@@ -45,7 +45,7 @@ class LinearModel:
         return sum(terms, F.lit(self.intercept))
 
     def predict(self) -> Column:
-        """The model's value; null where a feature is not finite or there was nothing to train on."""
+        """The model's value; null where a feature is not finite, or without training rows."""
         return F.when(all_finite(self.weights) & F.lit(self.n_train > 0), self.formula())
 
     def save(self, location: Location) -> None:
@@ -135,7 +135,7 @@ def fit_linear(df: DataFrame, target: str, features: Sequence[str]) -> LinearMod
 def fit_each_on_others(
     df: DataFrame, targets: Sequence[str], columns: Sequence[str]
 ) -> dict[str, LinearModel]:
-    """Fit each target on the rest of ``columns``, from one scan of the rows where all are finite."""
+    """Fit each target on the other ``columns``, from one scan of the rows where all are finite."""
     sums = product_sums(df.filter(all_finite(columns)), columns, F.lit("all")).get("all")
     return {target: sums.fit(target) if sums else LinearModel({}, 0.0, 0) for target in targets}
 

@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gapwright.functions.missing import finite
-from gapwright.functions.sql import constant_array
+from gapwright.functions.sql import constant_array, quoted
 from gapwright.functions.text import plain_number
 from gapwright.operators.quantiles import approximate_quartiles
-from gapwright.operators.reshape import finite_cells, list_every_column, named, per_column
+from gapwright.operators.reshape import finite_cells, list_every_column, named, per_column, stack
+
+# Spark compiles an aggregation only if it keeps at most 100 running figures. A column can need 11.
+_COLUMNS_PER_AGGREGATION = 8
 
 
 def schema_and_shape(df: DataFrame) -> DataFrame:
@@ -53,7 +56,8 @@ def describe_columns(df: DataFrame) -> DataFrame:
     """Describe every column, whatever its type.
 
     The numeric statistics cover finite numbers and texts that are plain decimals. Text columns
-    also get their least and greatest value.
+    also get their least and greatest value. The columns are described a few at a time, which
+    costs a columnar source no extra reading.
     """
     numbers = {field.name: _as_number(field) for field in df.schema}
     texts = {name for name, data_type in df.dtypes if data_type == "string"}
@@ -68,7 +72,9 @@ def describe_columns(df: DataFrame) -> DataFrame:
         }
 
     widened = df.withColumns({f"_number_{column}": number for column, number in numbers.items()})
-    return per_column(widened, df.columns, measures).withColumnsRenamed(
+    starts = range(0, len(df.columns), _COLUMNS_PER_AGGREGATION)
+    batches = (df.columns[start : start + _COLUMNS_PER_AGGREGATION] for start in starts)
+    return stack(per_column(widened, batch, measures) for batch in batches).withColumnsRenamed(
         {"n_values": "n_numeric", "min_value": "min_number", "max_value": "max_number"}
     )
 
@@ -77,7 +83,7 @@ def _as_number(field: T.StructField) -> Column:
     if isinstance(field.dataType, T.NumericType):
         return finite(field.name)
     if isinstance(field.dataType, T.StringType):
-        return plain_number(field.name)
+        return plain_number(F.col(quoted(field.name)))
     return F.lit(None).cast("double")
 
 

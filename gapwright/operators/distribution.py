@@ -72,7 +72,8 @@ class Distribution:
         estimate = F.percentile_approx(F.col("value").cast("double"), shares, 10 * n_slices)
         cuts = self.counts.sample(fraction, DEFAULT_SEED).agg(estimate).first()[0]
         splits = [-math.inf, *sorted(set(cuts)), math.inf]
-        return Bucketizer(splits=splits, inputCol="value", outputCol="_slice").transform(self.counts)
+        slicer = Bucketizer(splits=splits, inputCol="value", outputCol="_slice")
+        return slicer.transform(self.counts)
 
 
 def _running_totals(group: Sequence[str], order: str) -> dict[str, Column]:

@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gapwright.errors import DuplicateKey
 from gapwright.functions.missing import all_of
+from gapwright.operators.lookup import Lookup
 from gapwright.operators.reshape import per_column
 
 
@@ -18,8 +19,7 @@ def key_profile(df: DataFrame, key: Sequence[str]) -> DataFrame:
     """
     whole = all_of(F.col(column).isNotNull() for column in key)
     size = F.when(whole, F.col("_n_rows"))
-    sizes = df.groupBy(*key).agg(F.count("*").alias("_n_rows"))
-    return sizes.agg(
+    return _key_sizes(df, key).agg(
         F.sum(F.when(~whole, F.col("_n_rows"))).alias("n_null_key_rows"),
         F.count(size).alias("n_keys"),
         F.count_if(size > 1).alias("n_repeated_keys"),
@@ -30,20 +30,21 @@ def key_profile(df: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def require_unique(df: DataFrame, key: Sequence[str]) -> None:
     """Raise ``DuplicateKey``, naming an example, if several rows share a key."""
-    sizes = df.groupBy(*key).agg(F.count("*").alias("_n_rows"))
-    if repeated := sizes.filter(F.col("_n_rows") > 1).select(*key).first():
+    if repeated := _key_sizes(df, key).filter(F.col("_n_rows") > 1).select(*key).first():
         raise DuplicateKey(f"several rows have the key {repeated.asDict()}")
 
 
 def latest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each key, the row that is greatest in ``order``.
 
-    As an aggregation this keeps one row per key and task before the shuffle, so a key with very
+    Spark keeps one row per key and task before it shuffles for such a window, so a key with very
     many rows costs no more than any other.
     """
-    others = F.struct(*(column for column in df.columns if column not in key))
-    latest = df.groupBy(*key).agg(F.max_by(others, F.struct(*order)).alias("_latest"))
-    return latest.select(*key, "_latest.*").select(*df.columns)
+    # Sorting compares a row's first eight bytes cheaply, and a hash puts the difference there.
+    newest_first = Window.partitionBy("_hash", *key).orderBy(*map(F.desc, order))
+    hashed = df.withColumn("_hash", F.xxhash64(*key))
+    numbered = hashed.withColumn("_no", F.row_number().over(newest_first))
+    return numbered.filter(F.col("_no") == 1).drop("_hash", "_no")
 
 
 def repeat_changes(
@@ -58,11 +59,11 @@ def repeat_changes(
     Of the n_repeated keys, n_supplied got a value that was null at first, n_withdrawn lost theirs,
     and n_corrected changed it. The columns ``by`` must be part of ``key``.
     """
+    repeated = Lookup(_key_sizes(df, key).filter(F.col("_n_rows") > 1), key, match_nulls=True)
+    rows = repeated.attach(df).filter(F.col("_n_rows").isNotNull())
     cells, position = F.struct(*columns), F.struct(*order)
-    ends = df.groupBy(*key).agg(
-        F.count("*").alias("_n_rows"),
-        F.min_by(cells, position).alias("_first"),
-        F.max_by(cells, position).alias("_last"),
+    ends = rows.groupBy(*key).agg(
+        F.min_by(cells, position).alias("_first"), F.max_by(cells, position).alias("_last")
     )
 
     def measures(column: str) -> dict[str, Column]:
@@ -74,4 +75,8 @@ def repeat_changes(
             "n_corrected": F.count_if(first != last),
         }
 
-    return per_column(ends.filter(F.col("_n_rows") > 1), columns, measures, by)
+    return per_column(ends, columns, measures, by)
+
+
+def _key_sizes(df: DataFrame, key: Sequence[str]) -> DataFrame:
+    return df.groupBy(*key).agg(F.count("*").alias("_n_rows"))

@@ -54,8 +54,8 @@ class Lookup:
     def _hot_entries(self, keys: DataFrame, entries: DataFrame, slots: list[str]) -> DataFrame:
         """An entry, filled with nulls if need be, for each of the most frequent ``keys``."""
         sought = [f"_sought{slot}" for slot in slots]
-        counts = keys.toDF(*sought).groupBy(*sought).count()
-        busiest = counts.orderBy(F.desc("count")).limit(HOT_KEYS.of(keys.sparkSession)).drop("count")
+        by_size = keys.toDF(*sought).groupBy(*sought).count().orderBy(F.desc("count"))
+        busiest = by_size.limit(HOT_KEYS.of(keys.sparkSession)).drop("count")
         found = busiest.join(entries, _same_key(list(map(F.col, sought)), slots), "left")
         return materialize(found.drop(*slots).withColumnsRenamed(dict(zip(sought, slots))))
 

@@ -4,6 +4,7 @@
 neighbours are found within the row and no window or shuffle is needed.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -79,14 +80,18 @@ def slipped_decimals(df: DataFrame, years: Mapping[str, int], keep: Sequence[str
     Only finite, positive figures count. row_median is their lower median, and ``suggestion`` is the
     cell's value, moved by the power of ten that brings it nearest to that.
     """
-    figures = F.array(*(F.when(F.col(column) > 0, finite(column)) for column in years))
-    n_known = F.array_size("_known")
+
+    def counts(figure: Column) -> Column:
+        return (figure > 0) & (figure < math.inf)
+
+    figures, n_known = F.array(*years).cast("array<double>"), F.array_size("_known")
     median = F.get("_known", ((n_known - 1) / 2).cast("int"))
     cells = (
         df.select(*keep, figures.alias("_figures"))
-        .withColumn("_known", F.sort_array(F.array_compact("_figures")))
+        .withColumn("_known", F.sort_array(F.filter("_figures", counts)))
         .withColumn("row_median", F.when(n_known >= MIN_FIGURES_TO_COMPARE, median))
-        .select(*keep, "row_median", F.posexplode("_figures").alias("place", "value"))
+        .select(*keep, "row_median", F.posexplode_outer("_figures").alias("place", "value"))
+        .filter(counts(F.col("value")))
     )
     value, typical = F.col("value"), F.col("row_median")
     slipped = cells.filter((value >= SLIP_FACTOR * typical) | (SLIP_FACTOR * value <= typical))
@@ -108,9 +113,11 @@ def _known_points(df: DataFrame, years: Mapping[str, int], keep: Sequence[str])
         "_places": F.array_remove(F.array(*marks), -1),
         "_values": F.array(*years).cast("array<double>"),
     }
+    # Before a plain posexplode, Spark would build each array once more to skip the empty ones.
     points = (
         df.select(*keep, *named(series))
-        .select("*", F.posexplode("_places").alias("_no", "place"))
+        .select("*", F.posexplode_outer("_places").alias("_no", "place"))
+        .filter(F.col("place").isNotNull())
         .withColumn("previous_place", F.get("_places", F.col("_no") - 1))
     )
     figures = {

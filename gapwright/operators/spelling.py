@@ -57,23 +57,24 @@ def nearest_names(
     more than ``max_direct`` listed names share a signature, as with a common long prefix, the text
     that was cut out joins the key, with up to two characters deleted. No close name is missed.
     """
+    # Signatures are matched by their hash. A collision only adds a pair that is then ruled out.
+    slot = F.xxhash64("signature")
     index = _signatures(listed, [cut for cut in _cuts() if cut.shift == cut.growth == 0])
-    sizes = index.groupBy("signature").agg((F.count("*") > max_direct).alias("crowded"))
-    crowds = Lookup(sizes.filter("crowded"), ["signature"])
-    index = crowds.attach(index)
+    sizes = index.groupBy(slot.alias("slot")).agg((F.count("*") > max_direct).alias("crowded"))
+    crowds = Lookup(sizes.filter("crowded"), ["slot"])
+    index = crowds.attach(index, on=[slot])
 
     # Names that differ only at the deleted places are equally near, so the least speaks for all.
+    key = F.xxhash64("signature", "remainder").alias("key")
     refined = _with_remainders(index.filter("crowded"))
-    speakers = refined.groupBy("signature", "remainder", "first", "second").agg(F.min("name"))
-    direct = index.filter(F.col("crowded").isNull()).select("signature", F.lit(""), "name")
-    candidates = speakers.drop("first", "second").union(direct)
+    alike = refined.groupBy(key, "signature", "remainder", "first", "second")
+    speakers = alike.agg(F.min("name").alias("name"))
+    direct = _with_remainders(index.filter(F.col("crowded").isNull()))
+    candidates = speakers.select("key", "name").union(direct.select(key, "name"))
 
-    probes = _with_remainders(crowds.attach(_signatures(sought, list(_cuts()))))
+    probes = _with_remainders(crowds.attach(_signatures(sought, list(_cuts())), on=[slot]))
     # Spark cannot foresee how far the names fan out, so it is kept from broadcasting either side.
-    pairs = probes.join(
-        candidates.toDF("signature", "remainder", "nearest").hint("merge"),
-        ["signature", "remainder"],
-    )
+    pairs = probes.select(key, "name").join(candidates.toDF("key", "nearest").hint("merge"), "key")
     close = pairs.withColumn("n_edits", F.levenshtein("name", "nearest", MAX_EDITS))
     best = F.min(F.struct("n_edits", "nearest")).alias("best")
     chosen = close.filter(F.col("n_edits") >= 0).groupBy("name").agg(best)

@@ -83,7 +83,7 @@ def attainment_gap_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def expenditure_repair_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split each expenditure year's gaps into those the forest repair reaches and those it leaves."""
+    """Split each expenditure year's gaps into those the forest repair reaches and the others."""
     expenditure = load(spark, data_dir, EXPENDITURE)
     rows = expenditure.withColumn("is_lone", gap_count(expenditure, expenditure.columns) == 1)
 

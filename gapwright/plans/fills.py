@@ -43,6 +43,6 @@ def fill_median_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def attainment_interpolate_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn attainment into yearly series, bridging the gaps between known years by straight lines."""
+    """Turn attainment into yearly series, bridging gaps between known years by straight lines."""
     series = interpolate_years(load(spark, data_dir, ATTAINMENT), ATTAINMENT_YEARS, ["record_id"])
     return series.withColumnRenamed("value", "figure")

@@ -27,7 +27,7 @@ def distinct_counts_exact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_counts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the number of schools, countries and broad_impact values, per edition and overall."""
+    """Estimate how many schools, countries and broad_impact values each edition holds, and all."""
     edition = F.coalesce(F.col("year").cast("string"), F.lit("unknown"))
     entries = load(spark, data_dir, IMPACT_RANKINGS).withColumn("edition", edition)
     counted = {

@@ -17,7 +17,7 @@ from gapwright.operators.spelling import one_edit_links
 from gapwright.plans.countries import country_alias_closure
 from gapwright.plans.schools import SCHOOL_NAME_COLUMNS
 from gapwright.sources.catalog import SCHOOL_PROFILES
-from gapwright.sources.datasets import load
+from gapwright.sources.datasets import load_all
 from gapwright.storage.workspace import materialize
 
 # Abbreviations in school names, without their point, and the words that they stand for.
@@ -35,12 +35,14 @@ MIN_ROWS_TO_SETTLE = 3
 
 def school_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map every spelling of a school to one school_id, with the school's usual name and country."""
+    sources = (*SCHOOL_NAME_COLUMNS, (SCHOOL_PROFILES, "university_name"))
+    tables = load_all(spark, data_dir, (dataset for dataset, _ in sources))
     mentions = stack(
-        load(spark, data_dir, dataset).select(
+        tables[dataset.name].select(
             F.col(column).alias("spelling"),
             (F.col("country") if "country" in dataset.types else F.lit(None)).alias("country"),
         )
-        for dataset, column in (*SCHOOL_NAME_COLUMNS, (SCHOOL_PROFILES, "university_name"))
+        for dataset, column in sources
     )
     return resolve_schools(mentions, country_alias_closure(spark, data_dir))
 
@@ -49,9 +51,9 @@ def resolve_schools(mentions: DataFrame, current_names: DataFrame) -> DataFrame:
     """Resolve ``(spelling, country)`` mentions, given each alias_key's current country_key.
 
     There is one row per spelling exactly as written, so the result joins back onto any ranking.
-    n_rows counts the spelling's mentions. school_name is the school's most used spelling, from which
-    school_id is derived, and n_spellings counts them all. country_key is the country that most
-    mentions give, out of n_countries.
+    n_rows counts the spelling's mentions. school_name is the school's most used spelling, from
+    which school_id is derived, and n_spellings counts them all. country_key is the country that
+    most mentions give, out of n_countries.
     """
     counts = (
         mentions.filter(has_text("spelling"))
@@ -112,7 +114,7 @@ def _schools_of_forms(votes: DataFrame) -> DataFrame:
         )
     )
     clustered = with_components(forms, one_edit_links(forms))
-    main_homes = modes(clustered, "home", ["component"], weight="n_rows").select("component", "mode")
-    placed = Lookup(main_homes, ["component"]).attach(clustered)
+    main_homes = modes(clustered, "home", ["component"], weight="n_rows")
+    placed = Lookup(main_homes.select("component", "mode"), ["component"]).attach(clustered)
     school = F.concat_ws(":", "component", F.coalesce("home", "mode"))
     return placed.select("name", school.alias("school"))

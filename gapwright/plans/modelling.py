@@ -18,7 +18,7 @@ from gapwright.models.linear import (
 from gapwright.models.metrics import rmse
 from gapwright.operators.reshape import label_years, per_column, stack_labelled
 from gapwright.plans.rules import REPAIRED_YEARS, complete_expenditure
-from gapwright.session import cached, map_concurrently
+from gapwright.session import cached, map_by_key
 from gapwright.sources.catalog import (
     ATTAINMENT,
     AWARD_INDICATORS,
@@ -80,15 +80,15 @@ def ranking_score_weights(spark: SparkSession, data_dir: str) -> DataFrame:
         "impact": (load(spark, data_dir, IMPACT_RANKINGS), "score", IMPACT_INDICATORS),
         "teaching": (teaching, "total_score", TEACHING_INDICATORS),
     }
-    fits = map_concurrently(spark, lambda formula: explain_target(*formula), formulas.values())
-    weights = stack_labelled(dict(zip(formulas, fits)), "ranking")
-    return weights.withColumnRenamed("feature", "indicator")
+    fits = map_by_key(spark, lambda ranking: explain_target(*formulas[ranking]), formulas)
+    return stack_labelled(fits, "ranking").withColumnRenamed("feature", "indicator")
 
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the complete expenditure rows repeatably into 80% for training and 20% for testing."""
     rows = complete_expenditure(load(spark, data_dir, EXPENDITURE))
-    return rows.select("record_id", "country", subset_label(is_held_out("record_id")).alias("subset"))
+    subset = subset_label(is_held_out("record_id"))
+    return rows.select("record_id", "country", subset.alias("subset"))
 
 
 def forest_holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +113,7 @@ def forest_holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def imputer_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare mean, linear and forest repair on held-out rows for each repaired expenditure year."""
+    """Compare mean, linear and forest repair on held-out rows, per repaired expenditure year."""
     years = list(EXPENDITURE_YEARS)
     rows = complete_expenditure(load(spark, data_dir, EXPENDITURE))
     held_out = is_held_out_portably("record_id")
@@ -144,16 +144,17 @@ def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     A year's importances add up to 1, unless its forest found nothing to split on.
     """
     years = list(EXPENDITURE_YEARS)
-    with cached(complete_expenditure(load(spark, data_dir, EXPENDITURE)).select(*years)) as training:
+    complete = complete_expenditure(load(spark, data_dir, EXPENDITURE))
+    with cached(complete.select(*years)) as training:
         forests = fit_forests(dict.fromkeys(years, training), years)
     shares = (
         (EXPENDITURE_YEARS[target], EXPENDITURE_YEARS[feature], share, forest.n_train)
         for target, forest in forests.items()
         for feature, share in forest.importances().items()
     )
-    table = small_table(spark, shares, "year int, feature_year int, importance double, n_train bigint")
-    by_weight = Window.partitionBy("year").orderBy(F.desc("importance"))
-    return table.withColumn("importance_rank", F.rank().over(by_weight))
+    schema = "year int, feature_year int, importance double, n_train bigint"
+    by_weight = F.rank().over(Window.partitionBy("year").orderBy(F.desc("importance")))
+    return small_table(spark, shares, schema).withColumn("importance_rank", by_weight)
 
 
 def attainment_pattern_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

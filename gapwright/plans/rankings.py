@@ -62,16 +62,16 @@ def school_rank_movement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ranking_rank_differences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each school's impact and teaching rank, among the schools that both list that year."""
+    """Compare each school's impact and teaching rank, among the schools both list that year."""
     compared = ("impact", "teaching")
     shared = materialize(best_scores(spark, data_dir, compared).dropna())
-    ranked = with_ranks(shared, {f"{ranking}_rank": Rank(ranking, ["year"]) for ranking in compared})
-    labelled = ranked.withColumnsRenamed({ranking: f"{ranking}_score" for ranking in compared})
+    ranked = with_ranks(shared, {f"{name}_rank": Rank(name, ["year"]) for name in compared})
+    labelled = ranked.withColumnsRenamed({name: f"{name}_score" for name in compared})
     return labelled.withColumn("rank_gap", F.col("impact_rank") - F.col("teaching_rank"))
 
 
 def ranking_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correlate the scores and the ranks of each two rankings per year, over their shared schools."""
+    """Correlate the scores and ranks of each two rankings per year, over their shared schools."""
     pairs = _in_pairs(best_scores(spark, data_dir, RANKINGS))
     agreement = rank_correlations(pairs, "a", "b", by=["year", "ranking_a", "ranking_b"])
     return agreement.withColumnRenamed("n_pairs", "n_schools")

@@ -42,9 +42,8 @@ def unmatched_school_suggestions(spark: SparkSession, data_dir: str) -> DataFram
     )
     unmatched = names.filter(~F.col("is_listed"))
     found = nearest_names(unmatched, names.filter("is_listed"))
-    return unmatched.join(found, "name", "left").select(
-        F.col("name").alias("school_key"), "n_entries", F.col("nearest").alias("suggestion"), "n_edits"
-    )
+    suggested = unmatched.drop("is_listed").join(found, "name", "left")
+    return suggested.withColumnsRenamed({"name": "school_key", "nearest": "suggestion"})
 
 
 def school_spelling_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,6 +75,8 @@ def with_listed_country(entries: DataFrame, column: str, school_list: DataFrame)
     n_countries counts the different countries listed for it. No entry is lost or multiplied.
     """
     votes = modes(with_school_key(school_list, "school_name"), "country", by=["school_key"])
-    homes = votes.select("school_key", "mode", "n_choices").toDF("school_key", "country", "n_countries")
+    homes = votes.select(
+        "school_key", F.col("mode").alias("country"), F.col("n_choices").alias("n_countries")
+    )
     found = Lookup(homes, ["school_key"]).attach(entries, on=[name_key(column)])
     return found.fillna(0, "n_countries")

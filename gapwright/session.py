@@ -47,6 +47,14 @@ def map_concurrently(
     return [future.result() for future in running]
 
 
+def map_by_key(
+    spark: SparkSession, action: Callable[[Item], Result], keys: Iterable[Item]
+) -> dict[Item, Result]:
+    """``map_concurrently`` over distinct keys, with each result under its key."""
+    distinct = list(dict.fromkeys(keys))
+    return dict(zip(distinct, map_concurrently(spark, action, distinct)))
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` in memory or on disk while the block runs; lost parts are recomputed."""

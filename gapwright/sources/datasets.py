@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapwright.errors import SchemaMismatch
-from gapwright.session import map_concurrently
+from gapwright.session import map_by_key
 from gapwright.sources.catalog import STAMPED_COLUMNS, Dataset, heading
 from gapwright.sources.csv_files import read_csv, read_header
 from gapwright.storage.location import Location
@@ -37,8 +37,7 @@ def load_all(
 ) -> dict[str, DataFrame]:
     """``load`` several datasets by name, listing and checking their files at the same time."""
     wanted = {dataset.name: dataset for dataset in datasets}
-    tables = map_concurrently(spark, lambda name: load(spark, data_dir, wanted[name]), wanted)
-    return dict(zip(wanted, tables))
+    return map_by_key(spark, lambda name: load(spark, data_dir, wanted[name]), wanted)
 
 
 def _load_csv(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame:

@@ -124,5 +124,6 @@ def _record_fault(dataset: Dataset) -> Column:
     fault = fault.when(F.array_size("fields") != len(columns), "wrong_field_count")
     for place, column in enumerate(columns):
         if form := _FIELD_FORMS.get(dataset.types[column]):
-            fault = fault.when(~fits(F.get("fields", place), f"(?:{form})?"), f"bad_number:{column}")
+            is_number_or_empty = fits(F.get("fields", place), f"(?:{form})?")
+            fault = fault.when(~is_number_or_empty, f"bad_number:{column}")
     return fault

@@ -45,7 +45,7 @@ class KeyedTable:
     def upsert(self, changes: DataFrame, version: int | None = None) -> None:
         """Insert or replace ``changes``, which must hold each key once.
 
-        A stream passes its batch number as ``version``, so that a replayed batch is not stored twice.
+        A stream passes its batch number as ``version``, so a replayed batch is not stored twice.
         """
         live = self._live_folders()
         next_version = int(live[-1].partition("-")[0]) + 1 if live else 0

@@ -59,7 +59,7 @@ class Location:
         return sorted(name for name in names if not name.startswith((".", "_")))
 
     def require_replaceable(self) -> None:
-        """Raise ``NotAnOutput`` unless there is nothing here, or only the parts of an earlier write."""
+        """Raise ``NotAnOutput`` if there is more here than the parts of an earlier write."""
         if foreign := [name for name in self.names() if not name.startswith("part-")]:
             raise NotAnOutput(f"will not replace {self.path}, which holds {foreign[0]}")
 
@@ -112,8 +112,9 @@ class Location:
 
     def _unchecksummed(self) -> JavaObject:
         """Mounted disks are wrapped to keep checksum files, and that wrapper cannot concatenate."""
-        gateway, wrapper = self.spark.sparkContext._gateway, "org.apache.hadoop.fs.ChecksumFileSystem"
-        return self._fs.getRawFileSystem() if is_instance_of(gateway, self._fs, wrapper) else self._fs
+        wrapper = "org.apache.hadoop.fs.ChecksumFileSystem"
+        is_wrapped = is_instance_of(self.spark.sparkContext._gateway, self._fs, wrapper)
+        return self._fs.getRawFileSystem() if is_wrapped else self._fs
 
     @contextmanager
     def staging_folder(self) -> Iterator["Location"]:

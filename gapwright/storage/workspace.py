@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from gapwright.errors import NoSharedFolder
-from gapwright.session import map_concurrently
+from gapwright.session import map_by_key
 from gapwright.storage.location import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -60,8 +60,7 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
 def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
     """``write_table`` for several tables at once, each under its name in ``folder``."""
     spark = next(iter(tables.values())).sparkSession
-    stored = map_concurrently(spark, lambda name: write_table(tables[name], f"{folder}/{name}"), tables)
-    return dict(zip(tables, stored))
+    return map_by_key(spark, lambda name: write_table(tables[name], f"{folder}/{name}"), tables)
 
 
 def materialize(df: DataFrame) -> DataFrame:

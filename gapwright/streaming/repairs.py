@@ -19,7 +19,7 @@ from gapwright.streaming.runner import StreamRun, read_stream
 def stream_award_clean(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Quarantine arriving award entries without a name or points, and fill ns with a stored mean."""
+    """Quarantine arriving award entries without a name or points; fill ns with a stored mean."""
     run = StreamRun(spark, output_dir, "award_clean")
     fill_values = Location(spark, run.path("fill_values.json"))
     if not fill_values.exists():

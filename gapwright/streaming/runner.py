@@ -51,7 +51,7 @@ def drop_redeliveries(stream: DataFrame, key: str) -> DataFrame:
 
 
 class StreamRun:
-    """The sinks of one stream, which keeps its tables and checkpoints in ``<output_dir>/<name>``."""
+    """The sinks of one stream, whose tables and checkpoints lie in ``<output_dir>/<name>``."""
 
     def __init__(self, spark: SparkSession, output_dir: str | None, name: str):
         self._spark = spark

@@ -29,9 +29,13 @@ _ARROW_TYPES = {
 }
 _ODD_TEXTS = [None, None, "", " ", "NaN", 'a "b", c\\', "x\r\ny\n", "\tq\N{NO-BREAK SPACE}", "😀"]
 _ODD_DOUBLES = [None, None, None, math.nan, math.nan, math.inf, -math.inf, 0.0, -0.0, 900.5]
-_SCHOOLS = [f"{kind} {town}" for kind in ("École", "大学", "St") for town in "Ab Abb Ba Cod Éa".split()]
+_TOWNS = ("Ab", "Abb", "Ba", "Cod", "Éa")
+_SCHOOLS = [f"{kind} {town}" for kind in ("École", "大学", "St") for town in _TOWNS]
 _COUNTRIES = ["Ara", "  Ara", "ARA ", "Bel", "Öst", "ÖST", "Dun", "Old Dun", "Ey", "Fal", "Gor"]
-_PRINTED = "17|=39| 201-250|201–250|-|n/a|51.9|-3.5|15,434|, 5|13%|%|1234567890|7\n|٣|1.|1e3".split("|")
+_PRINTED = [
+    *("17", "=39", " 201-250", "201–250", "-", "n/a", "51.9", "-3.5", "15,434", ", 5", "13%", "%"),
+    *("1234567890", "7\n", "٣", "1.", "1e3"),
+]
 _RATIOS = ["52 : 48", "52:48", "52:48:00", "52:48:01", " 7:93 ", "-"]
 _TEXTS = {
     **dict.fromkeys(("institution", "university_name", "school_name"), [*_SCHOOLS, " ST AB "]),
@@ -72,7 +76,8 @@ def write_awkward_datasets(folder, seed: int = 1) -> str:
 def awkward_rows(dataset: Dataset, seed: int = 1) -> list[dict]:
     """Random rows from few keys and values, so that ties, repeats and conflicts abound."""
     dice = random.Random(f"{dataset.name}{seed}")
-    n_rows = {"country_aliases": 9, "school_countries": 25, "landed_files": 60}.get(dataset.name, 400)
+    fewer_rows = {"country_aliases": 9, "school_countries": 25, "landed_files": 60}
+    n_rows = fewer_rows.get(dataset.name, 400)
     rows = [
         {name: _cell(dice, no, name, kind) for name, kind in dataset.types.items()}
         for no in range(n_rows)

@@ -38,7 +38,8 @@ def test_every_country_gets_its_quartiles(spark, data_dir):
 
 
 def test_the_attainment_summary_has_exact_moments(spark, data_dir):
-    attainment, rows = read_frame(data_dir, ATTAINMENT), attainment_summary(spark, data_dir).collect()
+    attainment = read_frame(data_dir, ATTAINMENT)
+    rows = attainment_summary(spark, data_dir).collect()
     assert sorted(row.year for row in rows) == list(ATTAINMENT_YEARS.values())
     for row in rows:
         values = assert_quartiles(row, attainment[f"y{row.year}"], 0.0001)

@@ -106,15 +106,16 @@ def test_a_patch_fills_only_gaps_and_only_on_the_full_key(spark):
     df, repairs = spark.createDataFrame(rows, schema), spark.createDataFrame(repairs, schema)
     assert_rows(
         patch(df, repairs, ["country", "kind"]),
-        [("Ara", "a", 5.0, 1), ("Ara", "b", None, 0), ("Ara", "c", 1.0, 0), (None, "a", math.nan, 0)],
+        [("Ara", "a", 5.0, 1), *((*unchanged, 0) for unchanged in rows[1:])],
     )
     with pytest.raises(DuplicateKey, match="Ara"):
         patch(df, repairs.drop("kind"), ["country"])
 
 
 def test_a_source_in_conflict_yields_to_the_next(spark):
-    rows = [(1, "best", 1.0), (1, "best", 2.0), (1, "next", 3.0), (2, "best", 4.0), (2, "best", 4.0)]
-    offers = spark.createDataFrame([*rows, (2, "next", 5.0), (3, "other", 6.0)], ["cell", "by", "x"])
+    disputed = [(1, "best", 1.0), (1, "best", 2.0), (1, "next", 3.0)]
+    agreed = [(2, "best", 4.0), (2, "best", 4.0), (2, "next", 5.0)]
+    offers = spark.createDataFrame([*disputed, *agreed, (3, "other", 6.0)], ["cell", "by", "x"])
     chosen, conflicts = settle_offers(offers, ["cell"], "x", "by", ["best", "next"])
     assert_rows(chosen, [(1, 3.0), (2, 4.0)])
     assert_rows(conflicts, [(1, "best", 1.0, 2.0)])

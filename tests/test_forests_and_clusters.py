@@ -42,14 +42,16 @@ class Spending:
 
 
 def by_id(result) -> pd.DataFrame:
-    return pd.DataFrame(result.collect(), columns=result.columns).set_index("record_id").sort_index()
+    rows = pd.DataFrame(result.collect(), columns=result.columns)
+    return rows.set_index("record_id").sort_index()
 
 
-def test_the_repair_job_fills_exactly_the_lone_gaps_of_its_years(spark, data_dir, sample_dir, tmp_path):
+def test_the_repair_job_fills_just_its_years_lone_gaps(spark, data_dir, sample_dir, tmp_path):
     spending = Spending(data_dir)
     published = by_id(expenditure_forest_repair_job(spark, data_dir, str(tmp_path)))
     repaired = spending.lone_gaps[spending.lone_gaps.isin(REPAIRED_YEARS)]
-    assert published.pop("filled_year").dropna().to_dict() == repaired.map(EXPENDITURE_YEARS).to_dict()
+    filled_years = published.pop("filled_year").dropna()
+    assert filled_years.to_dict() == repaired.map(EXPENDITURE_YEARS).to_dict()
     for year, gaps in repaired.groupby(repaired):
         spending.assert_in_range(year, published.loc[gaps.index, year])
         if data_dir == sample_dir:
@@ -141,7 +143,8 @@ def driven_by_2005(tmp_path_factory):
 
 def test_importance_singles_out_the_year_that_matters(spark, driven_by_2005):
     shares = modelling.forest_feature_importance(spark, driven_by_2005)
-    assert_rows(shares.groupBy("year").sum("importance"), [(y, 1.0) for y in EXPENDITURE_YEARS.values()])
+    totals = shares.groupBy("year").sum("importance")
+    assert_rows(totals, [(year, 1.0) for year in EXPENDITURE_YEARS.values()])
     (top,) = shares.filter("year = 1995 AND importance_rank = 1").collect()
     assert top.feature_year == 2005 and top.importance > 0.8
 

@@ -30,7 +30,7 @@ def evaluate(spark, expression, values, data_type="string"):
 )
 def test_each_kind_of_missing_applies_only_to_fitting_types(spark, kinds, texts, numbers):
     cells = [(None, None), ("", math.nan), ("  ", math.inf), ("NaN", 0.0), ("\t", -1.0)]
-    df = spark.createDataFrame([(no, *row) for no, row in enumerate(cells)], "no int, s string, d double")
+    df = spark.createDataFrame(cells, "s string, d double")
     for column, expected in (("s", texts), ("d", numbers)):
         flags = [row[0] for row in df.select(is_missing(df, column, kinds)).collect()]
         assert flags == [no in expected for no in range(len(cells))]

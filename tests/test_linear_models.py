@@ -119,7 +119,8 @@ def test_each_edition_is_predicted_from_the_others(spark, data_dir):
     rows, expected = usable(read_frame(data_dir, IMPACT_RANKINGS), [*FEATURES, TARGET]), []
     for year, test in rows.groupby("year"):
         train = rows[rows.year != year]
-        errors = linear_values(least_squares(train[FEATURES], train[TARGET]), test[FEATURES]) - test[TARGET]
+        solved = least_squares(train[FEATURES], train[TARGET])
+        errors = linear_values(solved, test[FEATURES]) - test[TARGET]
         baseline = root_mean_square(test[TARGET] - train[TARGET].mean())
         figures = root_mean_square(errors), float(errors.abs().mean()), baseline
         expected.append((int(year), len(train), len(test), *figures))

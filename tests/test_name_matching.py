@@ -113,7 +113,8 @@ def test_pointers_are_followed_to_their_end_or_flagged_as_loops(spark, length):
 
 def test_a_school_keeps_one_identity_and_its_near_namesake_another(spark, tmp_path):
     # Schools and their misspellings, made up for the test.
-    variants = ["THE UNIV. OF ØSTBY ", "University of Ostby", "Universty of Østby", "Unversty of Østby"]
+    typos = ["Universty of Østby", "Unversty of Østby"]
+    variants = ["THE UNIV. OF ØSTBY ", "University of Ostby", *typos]
     tables = {
         "impact_rankings": [{"institution": "University of Østby", "country": "Old Ara"}] * 4
         + [{"institution": "University of Astby", "country": "Bel"}] * 3,

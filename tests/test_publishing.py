@@ -56,7 +56,7 @@ class WatchedJobs:
 
     def __init__(self):
         self.ran, self.failing = [], False
-        self.jobs = [self._watched(job) for job in (cleaning.SCHOOL_LIST_JOB, cleaning.TEACHING_JOB)]
+        self.jobs = [self._watched(cleaning.SCHOOL_LIST_JOB), self._watched(cleaning.TEACHING_JOB)]
 
     def _watched(self, job):
         def clean(raw):
@@ -74,7 +74,7 @@ class WatchedJobs:
         return refresh_all_datasets(spark, data_dir, str(output_dir), self.jobs)
 
 
-def test_a_refresh_from_csv_input_publishes_files_reports_and_an_account(spark, awkward_dir, tmp_path):
+def test_a_refresh_from_csv_publishes_files_reports_and_an_account(spark, awkward_dir, tmp_path):
     for dataset in RAW_DATASETS:
         write_csv(load(spark, awkward_dir, dataset), f"{tmp_path}/in/{dataset.name}.csv")
     output = tmp_path / "out"
@@ -88,7 +88,8 @@ def test_a_refresh_from_csv_input_publishes_files_reports_and_an_account(spark,
         files = list((output / name).glob("*.csv"))
         assert len(files) == 1 or not job.single_file
         assert sum(map(count_records, files)) == rows_out[name]
-        assert {path.name for path in (output / "reports" / name).iterdir()} == REPORTS[name] | {"shape"}
+        reports = {path.name for path in (output / "reports" / name).iterdir()}
+        assert reports == REPORTS[name] | {"shape"}
 
 
 def test_the_award_job_accounts_for_each_stage(spark, tmp_path):
@@ -105,8 +106,8 @@ def test_the_award_job_accounts_for_each_stage(spark, tmp_path):
     assert_rows(second.reports["dropped_rows"].select("reason"), [("no_award",), ("both",)])
     assert_rows(second.reports["shape"], [("before", 4, 12), ("after", 2, 12)])
     stages = ("null_counts", "null_counts_after_dropping", "null_counts_after_filling")
-    null_ns = [second.reports[stage].filter("column_name = 'ns'").first().n_null for stage in stages]
-    assert null_ns == [2, 1, 0]
+    counts = [second.reports[stage].filter("column_name = 'ns'").first() for stage in stages]
+    assert [count.n_null for count in counts] == [2, 1, 0]
 
 
 def test_a_repair_that_multiplies_rows_publishes_nothing(spark, two_datasets, tmp_path):

@@ -1,4 +1,4 @@
-"""Reading, writing and storing: CSV round trips, declared schemas, keyed tables, the shared folder."""
+"""CSV round trips, declared schemas, keyed tables, versions and the shared folder."""
 
 import math
 import random
@@ -24,7 +24,8 @@ CELLS = "a string, no int, x double, at timestamp_ntz, b string"
 
 def odd_rows(letters: str) -> list[tuple]:
     dice = random.Random(letters)
-    texts = [None, ""] * 40 + ["".join(dice.choices(letters, k=dice.randint(1, 5))) for _ in range(400)]
+    words = ["".join(dice.choices(letters, k=dice.randint(1, 5))) for _ in range(400)]
+    texts = [None, ""] * 40 + words
     numbers = [None, math.nan, math.inf, -math.inf, 5e-324, 0.1 + 0.2, -1e300]
     times = [None, datetime(2015, 3, 29, 2, 30, 1, 123456), datetime(1, 1, 1)]
     return [
@@ -48,7 +49,7 @@ def test_every_cell_survives_publishing(spark, tmp_path, single_file, line_break
 
 @pytest.mark.parametrize("can_concatenate", [True, False])
 @pytest.mark.parametrize("n_rows", [0, 1000])
-def test_a_single_file_replaces_earlier_output(spark, tmp_path, monkeypatch, can_concatenate, n_rows):
+def test_one_file_replaces_earlier_output(spark, tmp_path, monkeypatch, can_concatenate, n_rows):
     monkeypatch.setattr(Location, "can_concatenate", lambda _: can_concatenate)
     write_csv(spark.range(5000), str(tmp_path / "out"))
     write_csv(spark.range(n_rows), str(tmp_path / "out"), single_file=True)

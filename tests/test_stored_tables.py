@@ -30,14 +30,16 @@ def test_bad_records_and_files_are_quarantined_with_their_reason(spark, tmp_path
     loaded = expenditure_csv_load(spark, data_dir, str(tmp_path))
     assert_rows(loaded, [(1, "Ara, Rep.", "a ", None, 1.5, None, None, None, None, -2.0)])
     records = spark.read.parquet(f"{tmp_path}/quarantine/expenditure_records")
-    assert_rows(records.select("file_id", "raw_text", "reason"), [(1, *item) for item in bad.items()])
+    expected = [(1, raw_text, reason) for raw_text, reason in bad.items()]
+    assert_rows(records.select("file_id", "raw_text", "reason"), expected)
     refused = spark.read.parquet(f"{tmp_path}/quarantine/expenditure_files")
     assert_rows(refused.select("file_id", "reason"), [(2, "bad_header"), (3, "empty")])
 
 
 def test_unreadable_texts_are_counted_per_column(spark, tmp_path):
     rows = [{"income": "-"}, {"income": "5.5"}, {"income": ""}, {"world_rank": "=3"}]
-    teaching_text_to_numbers(spark, write_dataset(tmp_path, catalog.TEACHING_RANKINGS, rows), tmp_path)
+    data_dir = write_dataset(tmp_path, catalog.TEACHING_RANKINGS, rows)
+    teaching_text_to_numbers(spark, data_dir, str(tmp_path))
     report = spark.read.parquet(f"{tmp_path}/reports/unreadable_texts").filter("n_texts > 0")
     assert_rows(report, [("income", 3, 2), ("world_rank", 1, 0)])
 
@@ -45,7 +47,8 @@ def test_unreadable_texts_are_counted_per_column(spark, tmp_path):
 def test_entries_with_no_or_several_countries_are_counted(spark, tmp_path):
     write_dataset(tmp_path, catalog.AWARD_RANKINGS, [{"university_name": name} for name in "aab"])
     listed = [{"school_name": "A ", "country": country} for country in ("Ara", "Bel")]
-    award_rankings_with_country(spark, write_dataset(tmp_path, catalog.SCHOOL_COUNTRIES, listed), tmp_path)
+    data_dir = write_dataset(tmp_path, catalog.SCHOOL_COUNTRIES, listed)
+    award_rankings_with_country(spark, data_dir, str(tmp_path))
     assert_rows(spark.read.parquet(f"{tmp_path}/reports/country_matches"), [(3, 1, 2)])
 
 
@@ -91,7 +94,8 @@ def test_a_delivery_leaves_other_editions_untouched(spark, tmp_path):
 
 def test_a_later_merge_of_older_or_repeated_revisions_changes_nothing(spark, tmp_path):
     def merge(name, revisions):
-        write_dataset(tmp_path / name, catalog.EXPENDITURE, [{**SERIES, "y1995": 1.0, "y2000": 2.0}, {}])
+        stored = [{**SERIES, "y1995": 1.0, "y2000": 2.0}, {}]
+        write_dataset(tmp_path / name, catalog.EXPENDITURE, stored)
         data_dir = write_dataset(tmp_path / name, catalog.EXPENDITURE_REVISIONS, revisions)
         merged = expenditure_revision_merge(spark, data_dir, str(tmp_path))
         return merged.select("country", "y1995", "y2000", "outcome")
@@ -103,5 +107,6 @@ def test_a_later_merge_of_older_or_repeated_revisions_changes_nothing(spark, tmp
     expected = [("Ara", None, 2.0, "revised"), ("Bel", None, 5.0, "inserted")]
     assert_rows(merge("first", [withdrawal, new_series]), expected)
     assert_rows(merge("second", [new_series, outdated, unknown_year]), expected)
-    assert_rows(spark.read.parquet(f"{tmp_path}/quarantine/revisions").select("revision_id"), [(4,)])
-    assert_rows(spark.read.parquet(f"{tmp_path}/quarantine/expenditure_rows").select("record_id"), [(2,)])
+    quarantine = f"{tmp_path}/quarantine"
+    assert_rows(spark.read.parquet(f"{quarantine}/revisions").select("revision_id"), [(4,)])
+    assert_rows(spark.read.parquet(f"{quarantine}/expenditure_rows").select("record_id"), [(2,)])

@@ -15,7 +15,7 @@ from tests.made_up import awkward_rows, write_dataset
 
 
 def forget_last_commits(output: Path) -> None:
-    """Leave the checkpoints as a stop does that comes after a batch's output but before its commit."""
+    """Leave the checkpoints as if a stop had come between a batch's output and its commit."""
     for log in output.glob("*/checkpoints/*/commits"):
         last = max(int(entry.name) for entry in log.iterdir() if entry.name.isdigit())
         for name in (str(last), f".{last}.crc"):
@@ -45,15 +45,17 @@ def test_batches_stops_and_replays_do_not_change_the_result(spark, tmp_path, str
 def test_the_award_stream_keeps_its_first_mean(spark, tmp_path):
     def arrive(rows):
         data_dir = write_dataset(tmp_path / "in", catalog.AWARD_RANKINGS, rows)
-        return stream_award_clean(spark, data_dir, str(tmp_path)).select("record_id", "ns", "ns_filled")
+        cleaned = stream_award_clean(spark, data_dir, str(tmp_path))
+        return cleaned.select("record_id", "ns", "ns_filled")
 
     named = {"university_name": "Ab", "award": 0.0}
     arrive([{**named, "ns": 2.0}, {**named, "ns": 4.0}, {"award": 0.0, "ns": 90.0}])
     forget_last_commits(tmp_path)
-    result = arrive([{**named, "record_id": 4, "ns": 50.0}, {**named, "record_id": 5}, {"record_id": 6}])
+    later = [{**named, "record_id": 4, "ns": 50.0}, {**named, "record_id": 5}, {"record_id": 6}]
+    result = arrive(later)
     assert_rows(result, [(1, 2.0, False), (2, 4.0, False), (4, 50.0, False), (5, 3.0, True)])
-    rejected = spark.read.parquet(f"{tmp_path}/award_clean/quarantine").select("record_id", "reason")
-    assert_rows(rejected, [(3, "no_name"), (6, "both")])
+    rejected = spark.read.parquet(f"{tmp_path}/award_clean/quarantine")
+    assert_rows(rejected.select("record_id", "reason"), [(3, "no_name"), (6, "both")])
 
 
 def test_the_repair_stream_keeps_its_first_model(spark, tmp_path):
@@ -63,7 +65,8 @@ def test_the_repair_stream_keeps_its_first_model(spark, tmp_path):
 
     def arrive(rows):
         data_dir = write_dataset(tmp_path / "in", catalog.IMPACT_RANKINGS, rows)
-        return stream_linear_repair(spark, data_dir, str(tmp_path)).select("record_id", "prediction")
+        predictions = stream_linear_repair(spark, data_dir, str(tmp_path))
+        return predictions.select("record_id", "prediction")
 
     arrive([entry(1, 10), entry(2, 20), entry(3, None)])
     forget_last_commits(tmp_path)
@@ -81,5 +84,6 @@ def test_a_file_sent_again_later_is_neither_loaded_nor_quarantined_twice(spark,
         loaded = stream_csv_intake(spark, data_dir, str(tmp_path))
     assert_rows(loaded.select("file_name", "university_name"), [("a.csv", "Ab"), ("b.csv", "Ab")])
     quarantine = f"{tmp_path}/csv_intake/quarantine"
-    assert_rows(spark.read.parquet(f"{quarantine}/records").select("reason"), [("bad_number:year",)] * 2)
+    bad_records = spark.read.parquet(f"{quarantine}/records")
+    assert_rows(bad_records.select("reason"), [("bad_number:year",)] * 2)
     assert_rows(spark.read.parquet(f"{quarantine}/files").select("reason"), [("bad_header",)])
