@@ -1,15 +1,20 @@
-"""The many-to-one join behind group fills, patches and name mappings."""
+"""The many-to-one join behind group fills, ranks, patches and name mappings."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gapwright.functions.missing import all_of
+from gapwright.functions.splits import DEFAULT_SEED
+from gapwright.functions.sql import quoted
 from gapwright.settings import BROADCAST_BYTES, HOT_KEYS
 from gapwright.storage.workspace import materialize, materialize_measuring
 
+# Hot keys are sought in this share of the rows. One that could overload a task cannot escape it.
+_SAMPLED_SHARE = 0.01
+
 
 class Lookup:
     """A table with one row per key, stored once so that it can be attached to larger tables.
@@ -28,9 +33,9 @@ class Lookup:
         """
         n_bytes = F.zeroifnull(F.sum(_row_bytes(table.schema)))
         self.table, self.measured = materialize_measuring(table, n_bytes=n_bytes, **measures)
+        self.is_small = self.measured["n_bytes"] <= BROADCAST_BYTES.of(table.sparkSession)
         self._key = list(key)
         self._match_nulls = match_nulls
-        self.is_small = self.measured["n_bytes"] <= BROADCAST_BYTES.of(table.sparkSession)
 
     def attach(self, rows: DataFrame, on: Sequence[Column] | None = None) -> DataFrame:
         """Every row of ``rows`` once, with the lookup's other columns, null where it has no entry.
@@ -42,34 +47,38 @@ class Lookup:
         slots = [f"_key{place}" for place in range(len(self._key))]
         entries = self.table.withColumnsRenamed(dict(zip(self._key, slots)))
         if not self._match_nulls:
-            entries = entries.filter(all_of(F.col(slot).isNotNull() for slot in slots))
-        matches = _same_key(keys, slots)
+            entries = entries.filter(all_of(map(F.isnotnull, slots)))
+        matches = same_key(keys, slots)
         if self.is_small:
             return rows.join(F.broadcast(entries), matches, "left").drop(*slots)
 
-        hot = F.broadcast(self._hot_entries(rows.select(*keys), entries, slots))
-        spread = rows.join(hot, matches, "left_anti").join(entries.hint("merge"), matches, "left")
-        return spread.unionByName(rows.join(hot, matches)).drop(*slots)
+        hot = F.broadcast(_hot_keys(rows.select(*keys)))
+        is_hot = same_key(keys, hot.columns)
+        hot_entries = entries.join(hot, same_key(map(F.col, slots), hot.columns), "left_semi")
+        kept = rows.join(hot, is_hot, "left_semi").join(F.broadcast(hot_entries), matches, "left")
+        shuffled = rows.join(hot, is_hot, "left_anti").join(entries.hint("merge"), matches, "left")
+        return shuffled.unionByName(kept).drop(*slots)
+
 
-    def _hot_entries(self, keys: DataFrame, entries: DataFrame, slots: list[str]) -> DataFrame:
-        """An entry, filled with nulls if need be, for each of the most frequent ``keys``."""
-        sought = [f"_sought{slot}" for slot in slots]
-        by_size = keys.toDF(*sought).groupBy(*sought).count().orderBy(F.desc("count"))
-        busiest = by_size.limit(HOT_KEYS.of(keys.sparkSession)).drop("count")
-        found = busiest.join(entries, _same_key(list(map(F.col, sought)), slots), "left")
-        return materialize(found.drop(*slots).withColumnsRenamed(dict(zip(sought, slots))))
+def same_key(keys: Iterable[Column], columns: Iterable[str]) -> Column:
+    """A join condition: each key equals its column, and null equals null."""
+    return all_of(key.eqNullSafe(F.col(name)) for key, name in zip(keys, columns, strict=True))
 
 
-def _same_key(keys: Sequence[Column], slots: Sequence[str]) -> Column:
-    return all_of(key.eqNullSafe(F.col(slot)) for key, slot in zip(keys, slots, strict=True))
+def _hot_keys(keys: DataFrame) -> DataFrame:
+    """The most frequent rows of ``keys``; stored, so that every join sees the same ones."""
+    slots = [f"_hot{place}" for place in range(len(keys.columns))]
+    counts = keys.sample(_SAMPLED_SHARE, DEFAULT_SEED).toDF(*slots).groupBy(*slots).count()
+    busiest = counts.orderBy(F.desc("count")).limit(HOT_KEYS.of(keys.sparkSession))
+    return materialize(busiest.drop("count"))
 
 
 def _row_bytes(schema: T.StructType) -> Column:
     """A row's size in memory: a word per field, two of overhead, and all variable-length data."""
-    size = F.lit(8 * (len(schema) + 2)).cast("bigint")
+    sizes = [f"{8 * (len(schema) + 2)}L"]
     for field in schema:
         if isinstance(field.dataType, (T.StringType, T.BinaryType)):
-            size += F.zeroifnull(F.octet_length(field.name))
+            sizes.append(f"zeroifnull(octet_length({quoted(field.name)}))")
         elif not isinstance(field.dataType, T.AtomicType):
             raise TypeError(f"cannot measure the nested lookup column {field.name}")
-    return size
+    return F.expr(" + ".join(sizes))

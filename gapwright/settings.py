@@ -23,7 +23,7 @@ class Setting:
 # The largest lookup, in uncompressed bytes, that is sent to every executor.
 BROADCAST_BYTES = Setting("spark.gapwright.lookup.broadcastBytes", 64 * 2**20)
 
-# How many of a larger lookup's busiest keys skip the shuffle. Any other has under 0.1% of the rows.
+# How many of a larger lookup's busiest keys skip the shuffle. Others have 0.1% of the rows at most.
 HOT_KEYS = Setting("spark.gapwright.lookup.hotKeys", 1000)
 
 # The most distinct values or links that one task gets as a unit. More than that are split up.

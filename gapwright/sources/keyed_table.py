@@ -1,15 +1,16 @@
 """A Parquet table with one current row per key, for jobs and streams that upsert."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gapwright.operators.keys import latest_per_key
+from gapwright.operators.lookup import same_key
+from gapwright.operators.reshape import stack
 from gapwright.storage.location import Location
-from gapwright.storage.workspace import small_table
+from gapwright.storage.workspace import materialize, small_table
 
 
 class KeyedTable:
@@ -56,8 +57,8 @@ class KeyedTable:
             rows.write.format("noop").mode("append").save()
             return
         kind = "changes" if 0 < len(live) < self._fold_after else "full"
-        if kind == "full":
-            rows = self._overlay([*map(self._read_folder, live), rows])
+        if live and kind == "full":
+            rows = self._overlay([*map(self._read_folder, live), materialize(rows)])
         rows.write.mode("overwrite").parquet(f"{self._folder.path}/{version:010d}-{kind}")
 
     def _live_folders(self) -> list[str]:
@@ -76,8 +77,13 @@ class KeyedTable:
     def _overlay(self, layers: Sequence[DataFrame]) -> DataFrame:
         if not layers:
             return small_table(self._spark, [], self._schema.toDDL())
-        if len(layers) == 1:
-            return layers[0]
-        numbered = (layer.withColumn("_layer", F.lit(no)) for no, layer in enumerate(layers))
-        stacked = reduce(DataFrame.unionByName, numbered)
-        return latest_per_key(stacked, self._key, ["_layer"]).drop("_layer")
+        full, *changes = layers
+        if not changes:
+            return full
+        numbered = stack(layer.withColumn("_layer", F.lit(no)) for no, layer in enumerate(changes))
+        changed = latest_per_key(numbered, self._key, ["_layer"]).drop("_layer")
+        # While the changes are small, Spark broadcasts their keys and shuffles no other rows.
+        slots = [f"_changed{place}" for place in range(len(self._key))]
+        changed_keys = numbered.select(*self._key).toDF(*slots)
+        unchanged = full.join(changed_keys, same_key(map(F.col, self._key), slots), "left_anti")
+        return unchanged.unionByName(changed)

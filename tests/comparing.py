@@ -1,7 +1,9 @@
 """Comparing results with DuckDB or with rows that a test has worked out itself."""
 
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -44,6 +46,13 @@ def root_mean_square(errors) -> float:
     return float(np.sqrt(np.mean(np.square(errors))))
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan, as ``explain`` prints it in full."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def run_sql(data_dir: str, statement: str) -> duckdb.DuckDBPyRelation:
     """Run a statement in DuckDB, with the datasets in ``data_dir`` as views."""
     connection = duckdb.connect()

@@ -30,7 +30,7 @@ def test_a_lookup_gives_every_row_its_entry_once(spark, request, is_large, match
     if is_large:
         request.getfixturevalue("without_broadcasts")
     entries = {"hot": 1, "cold": 2, "unused": 3, None: 4}
-    keys = ["hot"] * 30 + [None] * 20 + ["cold", "cold", "absent"]
+    keys = ["hot"] * 3000 + [None] * 2000 + ["cold", "cold", "absent"]
     table = spark.createDataFrame(list(entries.items()), "x string, value int")
     attached = Lookup(table, ["x"], match_nulls).attach(column_of(spark, keys, "string"))
     assert_rows(attached, [(key, entries.get(key) if key or match_nulls else None) for key in keys])
