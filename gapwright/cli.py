@@ -1,21 +1,30 @@
-"""The command line: list what there is to run, run one of them, or refresh all datasets."""
+"""Profile, repair, publish and compare university rankings and education figures on Spark."""
 
 import argparse
 import inspect
 from collections.abc import Sequence
 from dataclasses import replace
+from pathlib import Path, PurePosixPath
 
+from gapwright.errors import GapwrightError
 from gapwright.jobs.cleaning import DATASET_JOBS
+from gapwright.jobs.profiling import table_reports
+from gapwright.jobs.recipes import Recipe
 from gapwright.jobs.refresh import refresh_all_datasets
 from gapwright.registry import all_queries
 from gapwright.session import build_session
-from gapwright.storage.workspace import write_table
+from gapwright.settings import STREAM_INTERVAL_SECONDS
+from gapwright.sources.datasets import load_undeclared
+from gapwright.storage.workspace import write_table, write_tables
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command given in ``argv``, by default the process's arguments."""
     arguments = _parser().parse_args(argv)
-    arguments.command(arguments)
+    try:
+        arguments.command(arguments)
+    except (GapwrightError, FileNotFoundError) as problem:
+        raise SystemExit(f"gapwright: {problem}") from problem
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -30,6 +39,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--input", required=True, help="folder that holds the datasets")
     run.add_argument("--output", help="folder to write to; a report is stored there as Parquet")
     run.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to show")
+    run.add_argument(
+        "--follow", type=int, metavar="SECONDS", help="keep a stream running, at this interval"
+    )
     run.set_defaults(command=_run)
 
     refresh = commands.add_parser("refresh", help="clean and publish all seven datasets")
@@ -39,16 +51,29 @@ def _parser() -> argparse.ArgumentParser:
         "--part-files", action="store_true", help="publish every dataset as many files, none as one"
     )
     refresh.set_defaults(command=_refresh)
+
+    profile = commands.add_parser("profile", help="describe any CSV or Parquet table")
+    profile.add_argument("table", help="a Parquet table, or a CSV file or folder named *.csv")
+    profile.add_argument("--output", help="folder to store the reports in as Parquet")
+    profile.add_argument("--show", type=int, default=40, metavar="ROWS", help="rows per report")
+    profile.set_defaults(command=_profile)
+
+    repair = commands.add_parser("repair", help="repair any table by a recipe and publish it")
+    repair.add_argument("table", help="a Parquet table, or a CSV file or folder named *.csv")
+    repair.add_argument("--recipe", required=True, type=Path, help="a TOML file; see the README")
+    repair.add_argument("--output", required=True, help="folder to publish to")
+    repair.set_defaults(command=_repair)
     return parser
 
 
 def _list(_: argparse.Namespace) -> None:
     for name, query in all_queries().items():
-        print(f"{name:34}{inspect.getdoc(query).splitlines()[0]}")
+        print(f"{name:36}{inspect.getdoc(query).splitlines()[0]}")
 
 
 def _run(arguments: argparse.Namespace) -> None:
-    query, spark = all_queries()[arguments.name], build_session(arguments.name)
+    settings = {STREAM_INTERVAL_SECONDS.name: str(arguments.follow)} if arguments.follow else {}
+    query, spark = all_queries()[arguments.name], build_session(arguments.name, settings)
     if "output_dir" in inspect.signature(query).parameters:
         result = query(spark, arguments.input, output_dir=arguments.output)
     else:
@@ -64,3 +89,22 @@ def _refresh(arguments: argparse.Namespace) -> None:
         jobs = [replace(job, single_file=False) for job in jobs]
     spark = build_session("refresh")
     refresh_all_datasets(spark, arguments.input, arguments.output, jobs).show(truncate=False)
+
+
+def _profile(arguments: argparse.Namespace) -> None:
+    reports = table_reports(load_undeclared(build_session("profile"), arguments.table))
+    if arguments.output:
+        reports = write_tables(reports, arguments.output)
+    for name, report in reports.items():
+        print(name)
+        report.show(arguments.show, truncate=40)
+
+
+def _repair(arguments: argparse.Namespace) -> None:
+    recipe = Recipe.from_toml(arguments.recipe.read_text(encoding="utf-8"))
+    table = load_undeclared(build_session("repair"), arguments.table)
+    account = recipe.publish(table, PurePosixPath(arguments.table).stem, arguments.output).account
+    print(
+        f"{account.dataset}: published {account.rows_out} of {account.rows_in} rows, "
+        f"filled {account.cells_filled} cells"
+    )

@@ -23,3 +23,7 @@ class NoSharedFolder(GapwrightError):
 
 class NotAnOutput(GapwrightError):
     """A write would replace something other than an earlier output."""
+
+
+class InvalidRecipe(GapwrightError):
+    """A recipe holds an unknown setting or method, or arguments that its method does not take."""

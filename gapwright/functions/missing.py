@@ -84,6 +84,12 @@ def finite(column: str) -> Column:
     return F.expr(f"if(abs({value}) < double('inf'), {value}, NULL)")
 
 
+def finite_pattern(columns: Iterable[str]) -> Column:
+    """A text with a '1' for each of the numeric ``columns`` that is finite, else a '0'."""
+    marks = (f"if({_finite_test(column)}, '1', '0')" for column in columns)
+    return F.expr(f"concat({', '.join(marks)})")
+
+
 def _missing_test(df: DataFrame, column: str, kinds: Missing) -> str:
     data_type = df.schema[column].dataType
     tests = (test for test, types in map(_MISSING_TESTS.get, kinds) if isinstance(data_type, types))

@@ -1,34 +1,29 @@
-"""The seven dataset jobs: what each repairs, what it reports and how it is published."""
+"""The seven dataset jobs: what each repairs and how it is published."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gapwright.functions.missing import Missing, is_missing
+from gapwright.functions.missing import is_missing
 from gapwright.functions.splits import is_held_out
+from gapwright.jobs import profiling
 from gapwright.jobs.publishing import Cleaned, DatasetJob
-from gapwright.jobs.training import is_predictable, predict_lone_gaps
-from gapwright.models.forest import fit_forests
+from gapwright.models.forest import TrainingSet, fill_lone_gaps
 from gapwright.models.linear import fill_with_regression
 from gapwright.models.metrics import rmse
-from gapwright.operators.describe import describe_columns, describe_numbers, summarize_numbers
-from gapwright.operators.fill import fill_gaps, fill_with_mean, fill_with_mode
-from gapwright.operators.frequency import distinct_counts
-from gapwright.operators.histogram import histograms
-from gapwright.operators.missing import missing_counts, null_counts, split_complete
-from gapwright.operators.outliers import box_statistics, with_fences
-from gapwright.operators.quantiles import estimate_quartiles
+from gapwright.operators.fill import fill_gaps, fill_with_mode, mean_of
+from gapwright.operators.missing import split_complete
 from gapwright.operators.reshape import label_years, per_column
-from gapwright.plans.distributions import ATTAINMENT_BINS, BOX_PLOT_YEARS, IMPACT_BINS
 from gapwright.plans.rules import (
     NOT_AVAILABLE,
     REPAIRED_YEARS,
     complete_expenditure,
+    has_expenditure_key,
+    has_name_and_award,
     screen_award_entries,
 )
-from gapwright.session import cached
+from gapwright.session import cached, run_concurrently
 from gapwright.sources.catalog import (
     ATTAINMENT,
-    ATTAINMENT_YEARS,
     AWARD_RANKINGS,
     EXPENDITURE,
     EXPENDITURE_YEARS,
@@ -38,7 +33,6 @@ from gapwright.sources.catalog import (
     SCHOOL_PROFILES,
     TEACHING_RANKINGS,
 )
-from gapwright.storage.workspace import materialize
 
 
 def clean_profiles(profiles: DataFrame) -> Cleaned:
@@ -46,108 +40,79 @@ def clean_profiles(profiles: DataFrame) -> Cleaned:
     filled = fill_with_mode(profiles, "stats_female_male_ratio")
     kept, _ = split_complete(filled, ["subjects_offered"])
     _, dropped = split_complete(profiles, ["subjects_offered"])
-    null_or_empty = missing_counts(profiles, kinds=Missing.NULL | Missing.EMPTY)
-    return Cleaned(kept, {"null_or_empty_counts": null_or_empty}, dropped)
+    return Cleaned(kept, dropped=dropped)
 
 
 def clean_impact(entries: DataFrame) -> Cleaned:
-    """Profile broad_impact, and predict its nulls by least squares on the nine features."""
-    target = "broad_impact"
-    reports = {
-        "null_counts": null_counts(entries),
-        "broad_impact_statistics": describe_numbers(entries, [target]),
-        "broad_impact_distinct_count": distinct_counts(entries, [target]),
-        "broad_impact_fences": with_fences(estimate_quartiles(entries, target)),
-        "broad_impact_histogram": histograms(entries, [target], IMPACT_BINS),
-    }
-    return Cleaned(fill_with_regression(entries, target, IMPACT_FEATURES), reports)
+    """Predict the nulls of broad_impact by least squares on the nine features."""
+    return Cleaned(fill_with_regression(entries, "broad_impact", IMPACT_FEATURES))
 
 
 def clean_expenditure(expenditure: DataFrame) -> Cleaned:
     """Predict a row's only gap with a random forest, if it lies in one of the repaired years.
 
-    The 1995 forest leaves a fifth of the complete rows out, to measure the method's error. Repaired
-    rows are set apart and stacked back, so no join can multiply or misplace a prediction.
+    The 1995 forest leaves a fifth of the complete rows out, to measure the method's error.
     """
-    held_out, tested = is_held_out("record_id"), "y1995"
+    held_out, (tested, *others) = is_held_out("record_id"), REPAIRED_YEARS
     with cached(complete_expenditure(expenditure).select("record_id", *EXPENDITURE_YEARS)) as known:
-        training = {**dict.fromkeys(REPAIRED_YEARS, known), tested: known.filter(~held_out)}
-        forests = fit_forests(training, list(EXPENDITURE_YEARS))
-
-    predicted = materialize(predict_lone_gaps(expenditure, forests))
-    predicted = predicted.withColumnRenamed("year", "filled_year")
-    repaired = fill_gaps(predicted, dict.fromkeys(REPAIRED_YEARS, F.col("prediction")))
-    untouched = expenditure.filter(~is_predictable(forests))
-    rows = repaired.unionByName(untouched, allowMissingColumns=True)
-
-    gaps = per_column(
-        rows,
-        EXPENDITURE_YEARS,
-        lambda column: {
-            "n_filled": F.count_if(F.col("filled_year") == EXPENDITURE_YEARS[column]),
+        tested_forest, forests = run_concurrently(
+            expenditure.sparkSession,
+            lambda: TrainingSet(known.filter(~held_out), EXPENDITURE_YEARS).fit(tested),
+            lambda: TrainingSet(known, EXPENDITURE_YEARS).fit_each(others),
+        )
+    rows = fill_lone_gaps(expenditure, {tested: tested_forest, **forests}, has_expenditure_key())
+
+    def gaps(column: str) -> dict[str, Column]:
+        return {
+            "n_filled": F.count_if(F.col("column_name") == column),
             "n_left": F.count_if(is_missing(rows, column)),
-        },
-    )
-    trial = forests[tested].predict(known.filter(held_out), "prediction")
+        }
+
+    trial = tested_forest.predict(known.filter(held_out), "prediction")
     error = rmse(F.col("prediction"), F.col(tested))
+    filled = label_years(rows.filter(F.col("n_filled") > 0), EXPENDITURE_YEARS)
     reports = {
-        "null_counts": null_counts(expenditure),
         "holdout_error": trial.agg(F.count("*").alias("n_test"), error.alias("rmse")),
-        "gaps_by_year": label_years(gaps, EXPENDITURE_YEARS),
-        "filled_cells": repaired.select("record_id", "filled_year"),
+        "gaps_by_year": label_years(per_column(rows, EXPENDITURE_YEARS, gaps), EXPENDITURE_YEARS),
+        "filled_cells": filled.select("record_id", F.col("year").alias("filled_year")),
     }
     return Cleaned(rows, reports)
 
 
-def inspect_attainment(attainment: DataFrame) -> Cleaned:
-    """Change nothing, and report the gaps and the distribution of every year."""
-    years = list(ATTAINMENT_YEARS)
-    by_year = {
-        "summary": summarize_numbers(attainment, years),
-        "histograms": histograms(attainment, years, ATTAINMENT_BINS),
-        "box_plots": box_statistics(attainment, BOX_PLOT_YEARS),
-    }
-    reports = {name: label_years(report, ATTAINMENT_YEARS) for name, report in by_year.items()}
-    return Cleaned(attainment, {**reports, "null_counts": null_counts(attainment)})
+def clean_awards(entries: DataFrame) -> Cleaned:
+    """Drop entries without a name or award points, then fill ns with the mean of those kept.
 
+    One scan counts every column's nulls at all three stages.
+    """
+    kept, dropped = screen_award_entries(entries)
+    fills, is_kept = {"ns": F.lit(mean_of(kept, "ns"))}, has_name_and_award()
 
-def inspect_school_list(school_list: DataFrame) -> Cleaned:
-    """Change nothing, and describe both columns."""
-    reports = {"statistics": describe_columns(school_list), "null_counts": null_counts(school_list)}
-    return Cleaned(school_list, reports)
+    def nulls_by_stage(column: str) -> dict[str, Column]:
+        filled = F.coalesce(column, fills[column]) if column in fills else F.col(column)
+        return {
+            "n_null_before": F.count_if(F.isnull(column)),
+            "n_null_after_dropping": F.count_if(is_kept & F.isnull(column)),
+            "n_null_after_filling": F.count_if(is_kept & filled.isNull()),
+        }
 
-
-def clean_awards(entries: DataFrame) -> Cleaned:
-    """Drop entries without a name or award points, then fill ns with the mean of those kept."""
-    kept, dropped = screen_award_entries(entries)
-    filled = fill_with_mean(kept, "ns")
-    reports = {
-        "statistics": describe_columns(entries),
-        "null_counts": null_counts(entries),
-        "null_counts_after_dropping": null_counts(kept),
-        "null_counts_after_filling": null_counts(filled.drop("n_filled")),
-    }
-    return Cleaned(filled, reports, dropped)
+    reports = {"null_counts": per_column(entries, entries.columns, nulls_by_stage)}
+    return Cleaned(fill_gaps(kept, fills), reports, dropped)
 
 
 def clean_teaching(entries: DataFrame) -> Cleaned:
     """Fill null gender ratios with the mode, or with 'Not Available' if null is most frequent."""
-    ratio = "female_male_ratio"
-    reports = {
-        "statistics": describe_columns(entries),
-        "null_counts": null_counts(entries),
-        "ratio_counts": entries.groupBy(ratio).agg(F.count("*").alias("n_rows")),
-    }
-    return Cleaned(fill_with_mode(entries, ratio, if_null_leads=NOT_AVAILABLE), reports)
+    return Cleaned(fill_with_mode(entries, "female_male_ratio", if_null_leads=NOT_AVAILABLE))
 
 
-PROFILES_JOB = DatasetJob(SCHOOL_PROFILES, clean_profiles)
-IMPACT_JOB = DatasetJob(IMPACT_RANKINGS, clean_impact)
-EXPENDITURE_JOB = DatasetJob(EXPENDITURE, clean_expenditure)
-ATTAINMENT_JOB = DatasetJob(ATTAINMENT, inspect_attainment, single_file=True)
-SCHOOL_LIST_JOB = DatasetJob(SCHOOL_COUNTRIES, inspect_school_list, single_file=True)
-AWARDS_JOB = DatasetJob(AWARD_RANKINGS, clean_awards, single_file=True)
-TEACHING_JOB = DatasetJob(TEACHING_RANKINGS, clean_teaching, single_file=True)
+PROFILES_JOB = DatasetJob(SCHOOL_PROFILES, profiling.school_profile_reports, clean_profiles)
+IMPACT_JOB = DatasetJob(IMPACT_RANKINGS, profiling.impact_reports, clean_impact)
+EXPENDITURE_JOB = DatasetJob(EXPENDITURE, profiling.expenditure_reports, clean_expenditure)
+ATTAINMENT_JOB = DatasetJob(ATTAINMENT, profiling.attainment_reports, single_file=True)
+SCHOOL_LIST_JOB = DatasetJob(SCHOOL_COUNTRIES, profiling.column_statistics, single_file=True)
+AWARDS_JOB = DatasetJob(AWARD_RANKINGS, profiling.column_statistics, clean_awards, single_file=True)
+TEACHING_JOB = DatasetJob(
+    TEACHING_RANKINGS, profiling.teaching_reports, clean_teaching, single_file=True
+)
 
 DATASET_JOBS = (
     PROFILES_JOB,

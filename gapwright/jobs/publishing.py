@@ -1,29 +1,31 @@
-"""The course that every dataset takes: clean, check the row count, report, publish as CSV."""
+"""The course that every dataset takes: profile and clean, check the row count, publish as CSV."""
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapwright.errors import RowCountChanged
 from gapwright.operators.reshape import stack
-from gapwright.session import map_concurrently
+from gapwright.session import run_concurrently
 from gapwright.sources.catalog import Dataset
 from gapwright.sources.csv_files import write_csv
 from gapwright.sources.datasets import load
 from gapwright.storage.workspace import output_folder, small_table, write_tables
 
+Reports = Mapping[str, DataFrame]
+
 
 @dataclass(frozen=True)
 class Cleaned:
-    """A dataset's rows to publish, the reports on it, and the rows that were dropped on purpose.
+    """A dataset's rows to publish, the reports on their repair, and the rows dropped on purpose.
 
     ``rows`` may hold more than the dataset's columns, such as n_filled; those are not published.
     """
 
     rows: DataFrame
-    reports: Mapping[str, DataFrame]
+    reports: Reports = field(default_factory=dict)
     dropped: DataFrame | None = None
 
 
@@ -42,16 +44,20 @@ class Publication:
     """The rows and reports as they were stored, and the account of the run."""
 
     rows: DataFrame
-    reports: Mapping[str, DataFrame]
+    reports: Reports
     account: Account
 
 
 @dataclass(frozen=True)
 class DatasetJob:
-    """How one dataset is cleaned, and whether its consumers need it as a single file."""
+    """How one dataset is profiled and cleaned, and whether its consumers need a single file.
+
+    Without ``clean`` it is published as it is.
+    """
 
     dataset: Dataset
-    clean: Callable[[DataFrame], Cleaned]
+    profile: Callable[[DataFrame], Reports]
+    clean: Callable[[DataFrame], Cleaned] = Cleaned
     single_file: bool = False
 
     def run(self, spark: SparkSession, data_dir: str, output_dir: str | None = None) -> Publication:
@@ -65,29 +71,32 @@ class DatasetJob:
         If cleaning has added or lost rows, ``RowCountChanged`` is raised and nothing is written.
         """
         spark, name, width = raw.sparkSession, self.dataset.name, len(self.dataset.columns)
-        cleaned = self.clean(raw)
-        account = self._reconcile(raw, cleaned)
+        profile, (cleaned, account) = run_concurrently(
+            spark, lambda: self.profile(raw), lambda: self._clean_and_reconcile(raw)
+        )
         shapes = [("before", account.rows_in, len(raw.columns)), ("after", account.rows_out, width)]
-        reports = {
-            **cleaned.reports,
-            "shape": small_table(spark, shapes, "stage string, n_rows bigint, n_columns int"),
-        }
+        shape = small_table(spark, shapes, "stage string, n_rows bigint, n_columns int")
+        reports = {**profile, **cleaned.reports, "shape": shape}
         if cleaned.dropped is not None:
             reports["dropped_rows"] = cleaned.dropped
         rows = cleaned.rows.select(*self.dataset.columns)
-        writes = (
+        published, stored_reports = run_concurrently(
+            spark,
             lambda: write_csv(rows, f"{output_dir}/{name}", self.single_file),
             lambda: write_tables(reports, f"{output_dir}/reports/{name}"),
         )
-        return Publication(*map_concurrently(spark, lambda write: write(), writes), account)
+        return Publication(published, stored_reports, account)
+
+    def _clean_and_reconcile(self, raw: DataFrame) -> tuple[Cleaned, Account]:
+        """Counting reads only the columns that decide whether a row is kept or filled."""
 
-    def _reconcile(self, raw: DataFrame, cleaned: Cleaned) -> Account:
         def tally(stage: str, rows: DataFrame) -> DataFrame:
             filled = F.col("n_filled") if "n_filled" in rows.columns else F.lit(0)
             return rows.agg(F.lit(stage), F.count("*"), F.zeroifnull(F.sum(filled))).toDF(
                 "stage", "n_rows", "n_filled"
             )
 
+        cleaned = self.clean(raw)
         stages = {"in": raw, "out": cleaned.rows, "dropped": cleaned.dropped}
         tallies = stack(tally(stage, rows) for stage, rows in stages.items() if rows is not None)
         counted = {row.stage: row for row in tallies.collect()}
@@ -97,4 +106,4 @@ class DatasetJob:
         n_dropped = counted["dropped"].n_rows if "dropped" in counted else 0
         if account.rows_in != account.rows_out + n_dropped:
             raise RowCountChanged(f"{account}, but {n_dropped} rows were dropped on purpose")
-        return account
+        return cleaned, account

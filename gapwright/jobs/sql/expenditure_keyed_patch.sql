@@ -1,7 +1,8 @@
 WITH offers AS (
     SELECT [trim(country, ' '), trim(institute_type, ' '), trim(direct_expenditure_type, ' ')]
                AS series,
-           'y' || year AS heading, list_position(['ministry', 'survey', 'estimate'], origin) AS trust,
+           'y' || year AS heading,
+           list_position(['ministry', 'survey', 'estimate'], origin) AS trust,
            min(amount) AS offered
     FROM expenditure_revisions
     WHERE isfinite(amount) AND trust IS NOT NULL AND list_count(series) = 3

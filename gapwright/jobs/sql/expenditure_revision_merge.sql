@@ -11,7 +11,8 @@ newest AS (
                                ORDER BY issued_at DESC, revision_id DESC) = 1
 ),
 revised AS (
-    SELECT country, institute_type, direct_expenditure_type, map(list(year), list(amount)) AS amounts
+    SELECT country, institute_type, direct_expenditure_type,
+           map(list(year), list(amount)) AS amounts
     FROM newest
     GROUP BY ALL
 ),
@@ -33,6 +34,7 @@ SELECT country, institute_type, direct_expenditure_type,
        if(map_contains(amounts, 2009), amounts[2009], y2009) AS y2009,
        if(map_contains(amounts, 2010), amounts[2010], y2010) AS y2010,
        if(map_contains(amounts, 2011), amounts[2011], y2011) AS y2011,
-       CASE WHEN record_id IS NULL THEN 'inserted' WHEN amounts IS NULL THEN 'kept' ELSE 'revised' END
+       CASE WHEN record_id IS NULL THEN 'inserted'
+            WHEN amounts IS NULL THEN 'kept' ELSE 'revised' END
            AS outcome
 FROM base FULL JOIN revised USING (country, institute_type, direct_expenditure_type)

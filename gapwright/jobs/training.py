@@ -5,16 +5,23 @@ Each run adds a new numbered version under ``models/``. Earlier versions stay us
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gapwright.functions.missing import all_finite
 from gapwright.functions.sql import constant_array
-from gapwright.models.forest import Forest, ForestShape, cross_validate, fit_forest, fit_forests
+from gapwright.models.forest import (
+    Forest,
+    ForestShape,
+    TrainingSet,
+    cross_validate,
+    fit_forests,
+    predict_lone_gaps,
+)
 from gapwright.models.linear import LinearModel, fit_linear
 from gapwright.models.metrics import r_squared, rmse
 from gapwright.operators.reshape import label_years, named
-from gapwright.plans.rules import REPAIRED_YEARS, complete_expenditure, lone_gap_year
+from gapwright.plans.rules import REPAIRED_YEARS, complete_expenditure, has_expenditure_key
 from gapwright.session import cached, map_by_key, map_concurrently
 from gapwright.sources.catalog import (
     EXPENDITURE,
@@ -75,37 +82,14 @@ def forest_gap_predictions(
     """
     destination = output_folder(spark, output_dir, "expenditure-forests")
     store, years = Location(spark, destination) / EXPENDITURE_FORESTS, list(EXPENDITURE_YEARS)
-    expenditure = load(spark, data_dir, EXPENDITURE)
+    keyed = load(spark, data_dir, EXPENDITURE).filter(has_expenditure_key())
     if retrain:
-        with cached(complete_expenditure(expenditure).select(*years)) as training:
-            save_forests(fit_forests(dict.fromkeys(years, training), years), store)
-    predicted = predict_lone_gaps(expenditure, load_forests(store))
+        save_forests(fit_forests(keyed, years, years), store)
+    predicted = label_years(predict_lone_gaps(keyed, load_forests(store)), EXPENDITURE_YEARS)
     repairs = predicted.select("record_id", *EXPENDITURE_KEY, "year", "prediction", "n_train")
     return write_table(repairs, f"{destination}/expenditure_repairs")
 
 
-def is_predictable(forests: Mapping[str, Forest]) -> Column:
-    """True for the expenditure rows whose only gap is in a year that has a trained forest."""
-    return F.coalesce(lone_gap_year().isin(*_trained_by_year(forests)), F.lit(False))
-
-
-def predict_lone_gaps(expenditure: DataFrame, forests: Mapping[str, Forest]) -> DataFrame:
-    """The predictable rows, with the gap's year, its prediction and that forest's n_train."""
-    gaps = expenditure.filter(is_predictable(forests)).withColumn("year", lone_gap_year())
-    prediction, n_train = F.lit(None).cast("double"), F.lit(None).cast("bigint")
-    for year, forest in _trained_by_year(forests).items():
-        gaps, is_own = forest.predict(gaps, f"_{year}"), F.col("year") == year
-        prediction = F.when(is_own, F.col(f"_{year}")).otherwise(prediction)
-        n_train = F.when(is_own, forest.n_train).otherwise(n_train)
-    return gaps.select(
-        *expenditure.columns, "year", prediction.alias("prediction"), n_train.alias("n_train")
-    )
-
-
-def _trained_by_year(forests: Mapping[str, Forest]) -> dict[int, Forest]:
-    return {EXPENDITURE_YEARS[name]: forest for name, forest in forests.items() if forest.n_train}
-
-
 def forest_tuning(
     spark: SparkSession,
     data_dir: str,
@@ -129,7 +113,8 @@ def forest_tuning(
             row.column_name: ForestShape(row.n_trees, row.max_depth)
             for row in trials.filter("is_best").collect()
         }
-        refitted = map_by_key(spark, lambda name: fit_forest(rows, name, years, best[name]), best)
+        training = TrainingSet(rows, years)
+        refitted = map_by_key(spark, lambda name: training.fit(name, best[name]), best)
     destination = output_folder(spark, output_dir, "forest-tuning")
     save_forests(refitted, Location(spark, destination) / TUNED_FORESTS)
     return label_years(trials, EXPENDITURE_YEARS)

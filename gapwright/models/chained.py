@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gapwright.functions.missing import count_of, finite, is_finite
+from gapwright.functions.missing import count_of, finite, finite_pattern
 from gapwright.models.linear import LinearModel, ProductSums, product_sums
 from gapwright.storage.workspace import small_table
 
@@ -38,8 +38,8 @@ def impute_chained(df: DataFrame, columns: Sequence[str], sweeps: int = 5) -> Ch
     Rows and columns without any value take no part and come back null.
     """
     spark = df.sparkSession
-    pattern = F.concat(*(F.when(is_finite(name), "1").otherwise("0") for name in columns))
-    rows = df.withColumns({"_pattern": pattern, **{name: finite(name) for name in columns}})
+    numbers = {name: finite(name) for name in columns}
+    rows = df.withColumns({"_pattern": finite_pattern(columns), **numbers})
     sums = product_sums(rows.filter(F.col("_pattern").contains("1")), columns, F.col("_pattern"))
     history = _formulas_by_sweep(sums, sweeps)
 
@@ -74,6 +74,13 @@ def impute_chained(df: DataFrame, columns: Sequence[str], sweeps: int = 5) -> Ch
     return ChainedImputation(filled.select(*df.columns, "n_filled"), convergence)
 
 
+def fill_with_chained_regressions(
+    df: DataFrame, columns: Sequence[str], sweeps: int = 5
+) -> DataFrame:
+    """The completed rows of ``impute_chained``."""
+    return impute_chained(df, columns, sweeps).rows
+
+
 def _formulas_by_sweep(sums: Mapping[str, ProductSums], sweeps: int) -> list[dict[str, Formulas]]:
     """Each pattern's formulas once the means are in place, and then after every sweep."""
     if not sums:

@@ -1,19 +1,22 @@
 """Random forests that predict one column of a row from its others, trained by MLlib."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, fields
-from itertools import product
+from itertools import chain, product
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gapwright.functions.missing import all_finite, any_of
 from gapwright.functions.splits import DEFAULT_SEED, fold_of
 from gapwright.models.metrics import rmse
-from gapwright.session import map_by_key, map_concurrently
+from gapwright.operators.describe import describe_numbers
+from gapwright.operators.fill import fill_gaps
+from gapwright.session import cached, map_by_key, map_concurrently
 from gapwright.storage.location import Location
-from gapwright.storage.workspace import small_table
+from gapwright.storage.workspace import materialize, small_table
 
 
 @dataclass(frozen=True, order=True)
@@ -51,6 +54,11 @@ class Forest:
         scored = self.model.transform(_assemble(df, self.features))
         return scored.select(*df.columns, value.alias(output))
 
+    def can_repair(self) -> Column:
+        """True for the rows whose target is null or NaN and whose features are all finite."""
+        is_gap = F.isnull(self.target) | F.isnan(self.target)
+        return is_gap & all_finite(self.features) & F.lit(self.model is not None)
+
     def importances(self) -> dict[str, float]:
         """Each feature's share of the variance that the forest's splits remove."""
         shares = self.model.featureImportances.toArray() if self.model else []
@@ -71,29 +79,81 @@ class Forest:
         return cls(**{**card, "model": model})
 
 
-def fit_forest(
-    rows: DataFrame, target: str, columns: Sequence[str], shape: ForestShape = STANDARD_SHAPE
-) -> Forest:
-    """Learn ``target`` from the other ``columns``, which must all be finite in ``rows``."""
-    features = [column for column in columns if column != target]
-    value = F.col(target).cast("double")
-    n_train, *spread = rows.agg(F.count("*"), F.avg(value), F.min(value), F.max(value)).first()
-    learner = RandomForestRegressor(
-        featuresCol="_features",
-        labelCol=target,
-        predictionCol="_predicted",
-        numTrees=shape.n_trees,
-        maxDepth=shape.max_depth,
-        seed=DEFAULT_SEED,
+class TrainingSet:
+    """Rows whose ``columns`` are all finite, described once for any number of forests.
+
+    Every fit reads the rows several times, so cache them first if there is more than one.
+    """
+
+    def __init__(self, rows: DataFrame, columns: Iterable[str]):
+        self._rows = rows.select(*columns)
+        described = describe_numbers(self._rows, self._rows.columns).collect()
+        self._described = {row.column_name: row for row in described}
+
+    def fit(self, target: str, shape: ForestShape = STANDARD_SHAPE) -> Forest:
+        """Learn ``target`` from the other columns."""
+        features = [column for column in self._rows.columns if column != target]
+        learner = RandomForestRegressor(
+            featuresCol="_features",
+            labelCol=target,
+            predictionCol="_predicted",
+            numTrees=shape.n_trees,
+            maxDepth=shape.max_depth,
+            seed=DEFAULT_SEED,
+        )
+        own = self._described[target]
+        model = learner.fit(_assemble(self._rows, features)) if own.n_values else None
+        return Forest(target, features, own.n_values, own.mean, own.min_value, own.max_value, model)
+
+    def fit_each(self, targets: Iterable[str]) -> dict[str, Forest]:
+        """Fit a forest for each target, all at the same time."""
+        return map_by_key(self._rows.sparkSession, self.fit, targets)
+
+
+def fit_forests(df: DataFrame, targets: Iterable[str], columns: Sequence[str]) -> dict[str, Forest]:
+    """Learn each target from the other ``columns``, on the rows where all of them are finite."""
+    with cached(df.filter(all_finite(columns)).select(*columns)) as complete:
+        return TrainingSet(complete, columns).fit_each(targets)
+
+
+def predict_lone_gaps(df: DataFrame, forests: Mapping[str, Forest]) -> DataFrame:
+    """The rows that a forest can repair, with the gap's column_name, prediction and n_train."""
+    gap_column = F.coalesce(*(F.when(own.can_repair(), name) for name, own in forests.items()))
+    gaps = df.filter(_can_repair(forests)).withColumn("column_name", gap_column)
+    for name, forest in forests.items():
+        gaps = forest.predict(gaps, f"_predicted_{name}")
+
+    def of_own_forest(values: Mapping[str, Column]) -> Column:
+        return F.coalesce(*(F.when(F.col("column_name") == name, values[name]) for name in forests))
+
+    prediction = of_own_forest({name: F.col(f"_predicted_{name}") for name in forests})
+    n_train = of_own_forest({name: F.lit(forest.n_train) for name, forest in forests.items()})
+    return gaps.select(
+        *df.columns,
+        "column_name",
+        prediction.alias("prediction"),
+        n_train.cast("bigint").alias("n_train"),
     )
-    model = learner.fit(_assemble(rows, features)) if n_train else None
-    return Forest(target, features, n_train, *spread, model)
 
 
-def fit_forests(training: Mapping[str, DataFrame], columns: Sequence[str]) -> dict[str, Forest]:
-    """Fit a forest for each target on its own training rows, all at the same time."""
-    spark = next(iter(training.values())).sparkSession
-    return map_by_key(spark, lambda name: fit_forest(training[name], name, columns), training)
+def fill_lone_gaps(
+    df: DataFrame, forests: Mapping[str, Forest], where: Column | None = None
+) -> DataFrame:
+    """Fill the gaps that ``forests`` can repair, in the rows ``where`` given, else in all.
+
+    Adds n_filled and the column_name of a row's filled cell. Repaired rows are set apart, predicted
+    once and stacked back, so no join can multiply or misplace a prediction.
+    """
+    chosen = _can_repair(forests) & (F.lit(True) if where is None else where.eqNullSafe(True))
+    predicted = materialize(predict_lone_gaps(df.filter(chosen), forests))
+    repaired = fill_gaps(predicted, dict.fromkeys(forests, F.col("prediction")))
+    untouched = fill_gaps(df.filter(~chosen), {})
+    return repaired.drop("prediction", "n_train").unionByName(untouched, allowMissingColumns=True)
+
+
+def fill_with_forests(df: DataFrame, targets: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Fill each target where it is a row's only gap among ``columns``, and add n_filled."""
+    return fill_lone_gaps(df, fit_forests(df, targets, columns)).drop("column_name")
 
 
 def cross_validate(
@@ -108,26 +168,35 @@ def cross_validate(
 
     Folds follow a hash of ``key``, so every shape is judged on the same rows. Cache ``rows`` first.
     """
-    fold = fold_of(key, folds)
-
-    def trial(setting: tuple[str, ForestShape, int]) -> tuple:
-        target, shape, held_out = setting
-        forest = fit_forest(rows.filter(fold != held_out), target, columns, shape)
-        scored = forest.predict(rows.filter(fold == held_out), "_estimate")
-        error = scored.agg(F.count("_estimate"), rmse(F.col("_estimate"), F.col(target))).first()
-        return target, shape.n_trees, shape.max_depth, *error
-
-    trials = map_concurrently(rows.sparkSession, trial, product(targets, shapes, range(folds)))
+    spark, fold = rows.sparkSession, fold_of(key, folds)
+    without_fold = [rows.filter(fold != no) for no in range(folds)]
+    training = map_concurrently(spark, lambda others: TrainingSet(others, columns), without_fold)
+
+    def try_shapes(setting: tuple[str, int]) -> list[tuple]:
+        target, held_out = setting
+        scored, errors = rows.filter(fold == held_out), []
+        for no, shape in enumerate(shapes):
+            scored = training[held_out].fit(target, shape).predict(scored, f"_estimate{no}")
+            estimate = F.col(f"_estimate{no}")
+            errors.append(F.struct(F.count(estimate), rmse(estimate, F.col(target))))
+        found = zip(shapes, scored.agg(*errors).first())
+        return [(target, shape.n_trees, shape.max_depth, *error) for shape, error in found]
+
+    trials = chain(*map_concurrently(spark, try_shapes, product(targets, range(folds))))
     schema = "column_name string, n_trees int, max_depth int, n_test bigint, rmse double"
     pooled = F.sqrt(F.sum(F.pow("rmse", 2) * F.col("n_test")) / F.sum("n_test"))
     return (
-        small_table(rows.sparkSession, trials, schema)
+        small_table(spark, trials, schema)
         .filter(F.col("n_test") > 0)
         .groupBy("column_name", "n_trees", "max_depth")
         .agg(F.sum("n_test").alias("n_test"), pooled.alias("cv_rmse"))
     )
 
 
+def _can_repair(forests: Mapping[str, Forest]) -> Column:
+    return any_of(forest.can_repair() for forest in forests.values())
+
+
 def _assemble(df: DataFrame, features: Sequence[str]) -> DataFrame:
     # Rows with gaps are kept: a forest's caller decides which predictions to use.
     assembler = VectorAssembler(inputCols=features, outputCol="_features", handleInvalid="keep")

@@ -8,7 +8,6 @@ where MLlib's solver falls back to an approximation. A fitted model is a plain c
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from itertools import combinations_with_replacement
-from statistics import median_low
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -18,6 +17,7 @@ from gapwright.functions.missing import all_finite, finite
 from gapwright.models.metrics import mae, rmse
 from gapwright.operators.fill import fill_from_first, fill_gaps
 from gapwright.operators.lookup import Lookup
+from gapwright.operators.products import sum_products, term_pairs
 from gapwright.operators.reshape import named
 from gapwright.storage.location import Location
 from gapwright.storage.workspace import small_table
@@ -28,8 +28,6 @@ _RANK_TOLERANCE = 1e-13
 # The most groups whose sums are fetched; each is a square matrix one wider than the column list.
 MAX_GROUPS = 10_000
 
-_ORIGIN_ROWS = 101
-
 
 @dataclass(frozen=True)
 class LinearModel:
@@ -99,19 +97,15 @@ class ProductSums:
 
 def product_sums(df: DataFrame, columns: Sequence[str], group: Column) -> dict[object, ProductSums]:
     """The sums for each of at most ``MAX_GROUPS`` values of ``group``; a gap adds nothing."""
-    numbers = df.select(group.alias("_group"), *named({name: finite(name) for name in columns}))
-    origin = _typical_values(numbers, columns)
-    terms = [F.lit(1.0), *(F.zeroifnull(F.col(name) - at) for name, at in zip(columns, origin))]
-    shifted = numbers.select("_group", *(term.alias(f"t{no}") for no, term in enumerate(terms)))
-    upper = np.triu_indices(len(terms))
-    sums = F.expr(f"array({', '.join(f'sum(t{i} * t{j})' for i, j in zip(*upper))})")
-    fetched = shifted.groupBy("_group").agg(sums).orderBy("_group").take(MAX_GROUPS + 1)
+    sums, origin = sum_products(df, columns, group)
+    fetched = sums.orderBy("group").take(MAX_GROUPS + 1)
     if len(fetched) > MAX_GROUPS:
         raise ValueError(f"{group} has more than {MAX_GROUPS} values")
+    firsts, seconds = zip(*term_pairs(len(columns)))
 
     def symmetric(values: list[float]) -> np.ndarray:
-        matrix = np.zeros((len(terms), len(terms)))
-        matrix[upper] = matrix[upper[::-1]] = values
+        matrix = np.zeros((len(columns) + 1, len(columns) + 1))
+        matrix[firsts, seconds] = matrix[seconds, firsts] = values
         return matrix
 
     return {
@@ -120,13 +114,6 @@ def product_sums(df: DataFrame, columns: Sequence[str], group: Column) -> dict[o
     }
 
 
-def _typical_values(numbers: DataFrame, columns: Sequence[str]) -> list[float]:
-    """A point amid the data. Any origin gives the same fit, but a near one loses fewer digits."""
-    rows = numbers.take(_ORIGIN_ROWS)
-    known = ([row[name] for row in rows if row[name] is not None] for name in columns)
-    return [median_low(values or [0.0]) for values in known]
-
-
 def fit_linear(df: DataFrame, target: str, features: Sequence[str]) -> LinearModel:
     """Fit ``target``, with an intercept, on all rows where it and every feature are finite."""
     return fit_each_on_others(df, [target], [*features, target])[target]

@@ -1,13 +1,14 @@
 """Pearson and Spearman correlation, and the least-squares line of one column on another."""
 
 from collections.abc import Sequence
-from itertools import combinations
+from itertools import combinations, combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gapwright.functions.missing import all_finite
+from gapwright.functions.missing import all_finite, all_of, finite_pattern
 from gapwright.functions.sql import constant_array
+from gapwright.operators.products import sum_products, term_pairs
 from gapwright.operators.ranking import Rank, with_ranks
 from gapwright.operators.reshape import named
 from gapwright.storage.workspace import materialize, small_table
@@ -32,25 +33,33 @@ def correlate(df: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataFram
 
 
 def pairwise_correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """n_pairs and correlation of every two columns, each over the rows where both are finite."""
+    """n_pairs and correlation of every two columns, each over the rows where both are finite.
+
+    Rows are summed once per pattern of gaps. A pair then adds up the patterns that have both.
+    """
     names = sorted(columns)
-    places = zip(*combinations(range(len(names)), 2))
-    firsts, seconds = (constant_array(side, "int") for side in places)
-    first, second = F.get(firsts, "pair"), F.get(seconds, "pair")
-    rows = df.select(F.array(*names).cast("array<double>").alias("values"))
-    # A row without values counts for nothing, but lists every pair even if the table is empty.
-    blank = small_table(df.sparkSession, [[None]], "values array<double>")
-    cells = (
-        rows.union(blank)
-        .select("values", F.posexplode(firsts).alias("pair", "first"))
-        .select("pair", F.get("values", "first").alias("x"), F.get("values", second).alias("y"))
+    patterns, _ = sum_products(
+        df,
+        names,
+        finite_pattern(names),
+        lows=F.array(*map(F.min, names)),
+        highs=F.array(*map(F.max, names)),
     )
-    name_at = constant_array(names, "string")
-    return correlate(cells, "x", "y", ["pair"]).select(
-        F.get(name_at, first).alias("column_a"),
-        F.get(name_at, second).alias("column_b"),
-        "n_pairs",
-        "correlation",
+    # A pattern without values counts for nothing, but lists every pair even if the table is empty.
+    blank = small_table(df.sparkSession, [[None]], "group string")
+    patterns = patterns.unionByName(blank, allowMissingColumns=True)
+    pairs = patterns.select("*", F.inline(_pairs(names)))
+    has_both = F.get("lows", "a").isNotNull() & F.get("lows", "b").isNotNull()
+
+    def shared(array: str, place: Column | str) -> Column:
+        return F.when(has_both, F.get(array, place))
+
+    n, a, b, aa, ab, bb = (F.sum(shared("sums", F.col("places")[no])) for no in range(6))
+    both_vary = all_of(F.min(shared("lows", side)) < F.max(shared("highs", side)) for side in "ab")
+    spread = F.sqrt(aa - a * a / n) * F.sqrt(bb - b * b / n)
+    return pairs.groupBy("column_a", "column_b").agg(
+        F.zeroifnull(n).cast("bigint").alias("n_pairs"),
+        F.when(both_vary, F.try_divide(ab - a * b / n, spread)).alias("correlation"),
     )
 
 
@@ -68,6 +77,17 @@ def rank_correlations(df: DataFrame, x: str, y: str, by: Sequence[str]) -> DataF
     )
 
 
+def _pairs(names: Sequence[str]) -> Column:
+    """Every two columns: their names, their places a and b, and those of the six sums they need."""
+    place_of = {terms: place for place, terms in enumerate(term_pairs(len(names)))}
+    pairs = []
+    for a, b in combinations(range(len(names)), 2):
+        places = [place_of[terms] for terms in combinations_with_replacement((0, a + 1, b + 1), 2)]
+        pairs.append({"column_a": names[a], "column_b": names[b], "a": a, "b": b, "places": places})
+    fields = "column_a: string, column_b: string, a: int, b: int, places: array<int>"
+    return constant_array(pairs, f"struct<{fields}>")
+
+
 def _line(x_column: str, y_column: str) -> dict[str, Column]:
     # Built from covariances because Spark's corr() raises on a constant side in ANSI mode.
     x, y = F.col(x_column).cast("double"), F.col(y_column).cast("double")

@@ -12,7 +12,7 @@ from gapwright.functions.text import plain_number
 from gapwright.operators.quantiles import approximate_quartiles
 from gapwright.operators.reshape import finite_cells, list_every_column, named, per_column, stack
 
-# Spark compiles an aggregation only if it keeps at most 100 running figures. A column can need 11.
+# Spark compiles an aggregation only if it keeps at most 100 running figures. A column needs nine.
 _COLUMNS_PER_AGGREGATION = 8
 
 
@@ -53,30 +53,37 @@ def summarize_numbers(
 
 
 def describe_columns(df: DataFrame) -> DataFrame:
-    """Describe every column, whatever its type.
+    """Describe every column, whatever its type, starting with its n_null and n_present.
 
     The numeric statistics cover finite numbers and texts that are plain decimals. Text columns
     also get their least and greatest value. The columns are described a few at a time, which
     costs a columnar source no extra reading.
     """
-    numbers = {field.name: _as_number(field) for field in df.schema}
-    texts = {name for name, data_type in df.dtypes if data_type == "string"}
-    no_text = F.lit(None).cast("string")
+    widened = df.withColumns({f"_number_{field.name}": _as_number(field) for field in df.schema})
 
     def measures(column: str) -> Mapping[str, Column]:
-        return {
-            "n_present": F.count(column),
-            **_moments(f"_number_{column}"),
-            "min_text": F.min(column) if column in texts else no_text,
-            "max_text": F.max(column) if column in texts else no_text,
-        }
-
-    widened = df.withColumns({f"_number_{column}": number for column, number in numbers.items()})
+        counts = {"n_null": F.count("*") - F.count(column), "n_present": F.count(column)}
+        return counts | _moments(f"_number_{column}")
+
     starts = range(0, len(df.columns), _COLUMNS_PER_AGGREGATION)
     batches = (df.columns[start : start + _COLUMNS_PER_AGGREGATION] for start in starts)
-    return stack(per_column(widened, batch, measures) for batch in batches).withColumnsRenamed(
+    figures = stack(per_column(widened, batch, measures) for batch in batches).withColumnsRenamed(
         {"n_values": "n_numeric", "min_value": "min_number", "max_value": "max_number"}
     )
+    return _with_text_extremes(figures, df)
+
+
+def _with_text_extremes(figures: DataFrame, df: DataFrame) -> DataFrame:
+    """Text extremes are sought apart, since Spark compiles no aggregation that holds one."""
+    texts = [name for name, data_type in df.dtypes if data_type == "string"]
+    if not texts:
+        no_text = F.lit(None).cast("string")
+        return figures.withColumns({"min_text": no_text, "max_text": no_text})
+    extremes = per_column(
+        df, texts, lambda column: {"min_text": F.min(column), "max_text": F.max(column)}
+    )
+    # There is one row per column, so the broadcast is bounded.
+    return figures.join(F.broadcast(extremes), "column_name", "left")
 
 
 def _as_number(field: T.StructField) -> Column:

@@ -1,4 +1,4 @@
-"""Filling gaps with constants, means, modes and medians. No fill adds or drops a row.
+"""Filling gaps with constants, group statistics and earlier values. No fill adds or drops a row.
 
 Each fill accounts for its work: either n_filled counts the cells it filled in a row, or
 filled_from names the source of a row's value.
@@ -7,7 +7,7 @@ filled_from names the source of a row's value.
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -113,6 +113,41 @@ def fill_with_group_median(df: DataFrame, column: str, by: str) -> DataFrame:
     return fill_from_first(own.attach(df), column, sources).drop("_fill")
 
 
+def fill_from_history(df: DataFrame, column: str, entity: str, period: str) -> DataFrame:
+    """Fill gaps from what the same entity had in other rows; the column becomes a double.
+
+    A gap takes the entity's mean in that period ('same_period'). Failing that, it lies on the line
+    between the periods before and after it ('between') or, with only one of them, takes its mean
+    ('nearest'). filled_from is one of those, 'given' or 'none'.
+    """
+    means = (
+        df.dropna(subset=[entity, period])
+        .groupBy(entity, period)
+        .agg(F.avg(finite(column)).alias("_own"), F.bool_or(is_missing(df, column)).alias("_lacks"))
+    )
+    now = F.col(period).cast("double")
+    point = F.when(F.isnotnull("_own"), F.struct(now.alias("at"), F.col("_own").alias("value")))
+
+    def last_known(order: Column) -> Column:
+        # By now an entity has one row per period, however many it had.
+        history = Window.partitionBy(entity).orderBy(order)
+        passed = history.rowsBetween(Window.unboundedPreceding, -1)
+        return F.last(point, ignorenulls=True).over(passed)
+
+    before, after = F.col("_before"), F.col("_after")
+    progress = (now - before.at) / (after.at - before.at)
+    offers = {
+        "_same_period": F.col("_own"),
+        "_between": before.value + (after.value - before.value) * progress,
+        "_nearest": F.coalesce(before.value, after.value),
+    }
+    neighbours = {"_before": last_known(F.asc(period)), "_after": last_known(F.desc(period))}
+    needed = means.withColumns(neighbours).filter("_lacks").select(entity, period, *named(offers))
+    rows = Lookup(needed, [entity, period]).attach(df)
+    sources = {offer.removeprefix("_"): F.col(offer) for offer in offers}
+    return fill_from_first(rows, column, sources).drop(*offers)
+
+
 def _require_fitting(field: T.StructField, constant: Constant) -> None:
     if constant is None or (isinstance(constant, float) and math.isnan(constant)):
         raise ValueError(f"the constant for {field.name} is itself missing")

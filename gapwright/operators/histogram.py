@@ -1,4 +1,4 @@
-"""Equal-width histograms of many columns in two scans."""
+"""Equal-width histograms of many columns at once."""
 
 from collections.abc import Sequence
 
@@ -12,13 +12,17 @@ def histograms(df: DataFrame, columns: Sequence[str], n_bins: int) -> DataFrame:
     """Per column_name and bin: lower_edge, upper_edge and n_values, over the finite values.
 
     Empty bins are listed, and the last bin includes the maximum. A constant column has only bin 0
-    and a column without values has no rows.
+    and a column without values has no rows. It takes two scans, however many columns there are.
     """
+    return bin_counts(finite_cells(df, columns).withColumn("n_rows", F.lit(1)), n_bins)
+
+
+def bin_counts(cells: DataFrame, n_bins: int) -> DataFrame:
+    """``histograms`` of a table in which each column_name and value stands for n_rows rows."""
     if n_bins < 1:
         raise ValueError("a histogram needs at least one bin")
     low, high, last_bin, bin_no = map(F.col, ("low", "high", "last_bin", "bin"))
     width = (high - low) / n_bins
-    cells = finite_cells(df, columns)
     ranges = (
         cells.groupBy("column_name")
         .agg(F.min("value").alias("low"), F.max("value").alias("high"))
@@ -30,7 +34,7 @@ def histograms(df: DataFrame, columns: Sequence[str], n_bins: int) -> DataFrame:
     counts = (
         cells.join(F.broadcast(ranges), "column_name")
         .groupBy(*ranges.columns, own_bin.alias("bin"))
-        .count()
+        .agg(F.sum("n_rows").alias("count"))
         .groupBy(*ranges.columns)
         .agg(F.map_from_entries(F.collect_list(F.struct("bin", "count"))).alias("counts"))
     )

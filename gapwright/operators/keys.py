@@ -28,6 +28,23 @@ def key_profile(df: DataFrame, key: Sequence[str]) -> DataFrame:
     ).fillna(0)
 
 
+def repeated_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row: n_rows, the n_surplus of them that repeat another's ``columns``, and max_copies.
+
+    Null equals null. Rows are compared by a 128-bit digest, so only those are shuffled.
+    """
+    # Spark's hash passes over nulls, so their places have to be hashed as well.
+    cells = [*columns, *map(F.isnull, columns)]
+    halves = (F.xxhash64(F.lit(half), *cells).alias(half) for half in ("upper", "lower"))
+    digests = df.select(*halves)
+    size = F.col("_n_rows")
+    return _key_sizes(digests, digests.columns).agg(
+        F.zeroifnull(F.sum(size)).alias("n_rows"),
+        F.zeroifnull(F.sum(size - 1)).alias("n_surplus"),
+        F.zeroifnull(F.max(size)).alias("max_copies"),
+    )
+
+
 def require_unique(df: DataFrame, key: Sequence[str]) -> None:
     """Raise ``DuplicateKey``, naming an example, if several rows share a key."""
     if repeated := _key_sizes(df, key).filter(F.col("_n_rows") > 1).select(*key).first():

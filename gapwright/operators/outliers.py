@@ -1,4 +1,4 @@
-"""Quartile fences, box-plot figures and the stripping of outliers."""
+"""Quartile fences, the rows beyond them, and the stripping of outliers."""
 
 from collections.abc import Sequence
 from itertools import count
@@ -12,7 +12,6 @@ from gapwright.functions.missing import is_finite
 from gapwright.operators.distribution import Distribution
 from gapwright.operators.lookup import Lookup
 from gapwright.operators.quantiles import quantiles_of
-from gapwright.operators.reshape import finite_cells, list_every_column
 from gapwright.storage.workspace import materialize_measuring
 
 # Tukey's rule: fences lie this many interquartile ranges beyond the quartiles.
@@ -38,25 +37,6 @@ def outlier_rows(df: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
     return rows.filter(_is_outside(column)).withColumn("side", side)
 
 
-def box_statistics(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per column, the exact quartiles, the whiskers and the number of values beyond each fence."""
-    values = Distribution(finite_cells(df, columns), "value", ["column_name"])
-    boxes, value = with_fences(quantiles_of(values)), F.col("value")
-    below, above = value < F.col("lower_fence"), value > F.col("upper_fence")
-    # There is one box per column, so the broadcast is bounded.
-    figures = (
-        values.counts.join(F.broadcast(boxes), "column_name")
-        .groupBy("column_name", "n_values", "q1", "median", "q3")
-        .agg(
-            F.least(F.min(F.when(~below, value)), "q1").alias("whisker_low"),
-            F.greatest(F.max(F.when(~above, value)), "q3").alias("whisker_high"),
-            F.sum(F.when(below, F.col("n_rows"))).alias("n_below"),
-            F.sum(F.when(above, F.col("n_rows"))).alias("n_above"),
-        )
-    )
-    return list_every_column(figures, columns, ["n_values", "n_below", "n_above"])
-
-
 def strip_outliers(df: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
     """Remove each group's outliers, recompute its fences and repeat until none is left.
 

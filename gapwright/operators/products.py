@@ -1,0 +1,42 @@
+"""Sums of products of numeric columns: all that regressions and correlations need of the rows."""
+
+from collections.abc import Sequence
+from itertools import combinations_with_replacement
+from statistics import median_low
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from gapwright.functions.missing import finite
+from gapwright.operators.reshape import named
+
+_ORIGIN_ROWS = 101
+
+
+def term_pairs(n_columns: int) -> list[tuple[int, int]]:
+    """The two terms behind each sum, in order. Term 0 is the constant 1, term n the nth column."""
+    return list(combinations_with_replacement(range(n_columns + 1), 2))
+
+
+def sum_products(
+    df: DataFrame, columns: Sequence[str], group: Column, **measures: Column
+) -> tuple[DataFrame, list[float]]:
+    """Per value of ``group``, the array ``sums`` for the ``term_pairs``; and the columns' origin.
+
+    Columns are measured from the origin, and a cell that is not finite adds nothing. ``measures``
+    are further aggregates, which see such a cell as null.
+    """
+    numbers = df.select(group.alias("_group"), *named({name: finite(name) for name in columns}))
+    origin = _typical_values(numbers, columns)
+    terms = [F.lit(1.0), *(F.zeroifnull(F.col(name) - at) for name, at in zip(columns, origin))]
+    shifted = numbers.withColumns({f"_t{no}": term for no, term in enumerate(terms)})
+    sums = ", ".join(f"sum(_t{i} * _t{j})" for i, j in term_pairs(len(columns)))
+    groups = shifted.groupBy(F.col("_group").alias("group"))
+    return groups.agg(*named({"sums": F.expr(f"array({sums})"), **measures})), origin
+
+
+def _typical_values(numbers: DataFrame, columns: Sequence[str]) -> list[float]:
+    """A point amid the data. Any origin gives the same fit, but a near one loses fewer digits."""
+    rows = numbers.take(_ORIGIN_ROWS)
+    known = ([row[name] for row in rows if row[name] is not None] for name in columns)
+    return [median_low(values or [0.0]) for values in known]

@@ -43,9 +43,8 @@ def interpolate_years(df: DataFrame, years: Mapping[str, int], keep: Sequence[st
     # Each known point stands for itself and for the gaps back to the previous one.
     bridged = F.sequence(F.coalesce(F.col("previous_place") + 1, "place"), "place")
     points = _known_points(df, years, keep).withColumn("bridged_place", F.explode(bridged))
-    year, start = _year_at(years, "bridged_place"), F.col("previous_value")
-    progress = (year - F.col("previous_year")) / (F.col("year") - F.col("previous_year"))
-    on_line = start + (F.col("value") - start) * progress
+    year = _year_at(years, "bridged_place")
+    on_line = _line_from_previous(F.col("year"), F.col("value"), at=year)
     is_gap = F.col("bridged_place") != F.col("place")
     return points.select(
         *keep,
@@ -55,6 +54,18 @@ def interpolate_years(df: DataFrame, years: Mapping[str, int], keep: Sequence[st
     )
 
 
+def estimates_from_neighbours(
+    df: DataFrame, years: Mapping[str, int], keep: Sequence[str]
+) -> DataFrame:
+    """One row per finite cell between two others: year, value, previous_value and ``on_line``.
+
+    ``on_line`` is what ``interpolate_years`` would give if the cell were a gap.
+    """
+    inner = _known_points(df, years, keep).dropna(subset=["previous_year", "next_year"])
+    on_line = _line_from_previous(F.col("next_year"), F.col("next_value"), at=F.col("year"))
+    return inner.select(*keep, "year", "value", "previous_value", on_line.alias("on_line"))
+
+
 def trend_slopes(df: DataFrame, years: Mapping[str, int], by: Sequence[str]) -> DataFrame:
     """Per group with at least two known years: its first and last point and its yearly slope.
 
@@ -107,7 +118,7 @@ def latest_known(years: Mapping[str, int], as_of: Column) -> Column:
 
 
 def _known_points(df: DataFrame, years: Mapping[str, int], keep: Sequence[str]) -> DataFrame:
-    """One row per finite cell with its place, year and value, and those of the previous one."""
+    """One row per finite cell with its place, year and value, and those of its neighbours."""
     marks = (F.when(is_finite(column), place).otherwise(-1) for place, column in enumerate(years))
     series = {
         "_places": F.array_remove(F.array(*marks), -1),
@@ -119,15 +130,24 @@ def _known_points(df: DataFrame, years: Mapping[str, int], keep: Sequence[str])
         .select("*", F.posexplode_outer("_places").alias("_no", "place"))
         .filter(F.col("place").isNotNull())
         .withColumn("previous_place", F.get("_places", F.col("_no") - 1))
+        .withColumn("next_place", F.get("_places", F.col("_no") + 1))
     )
     figures = {
         "year": _year_at(years, "place"),
         "value": F.get("_values", "place"),
         "previous_year": _year_at(years, "previous_place"),
         "previous_value": F.get("_values", "previous_place"),
+        "next_year": _year_at(years, "next_place"),
+        "next_value": F.get("_values", "next_place"),
     }
     return points.select(*keep, "place", "previous_place", *named(figures))
 
 
+def _line_from_previous(to_year: Column, to_value: Column, at: Column) -> Column:
+    """The value in the year ``at`` of the straight line from the previous point to another."""
+    from_year, from_value = F.col("previous_year"), F.col("previous_value")
+    return from_value + (to_value - from_value) * ((at - from_year) / (to_year - from_year))
+
+
 def _year_at(years: Mapping[str, int], place: str) -> Column:
     return F.get(constant_array(years.values(), "int"), place)

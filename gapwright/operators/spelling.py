@@ -28,15 +28,18 @@ def one_edit_links(names: DataFrame) -> DataFrame:
     remainder at the same position differ by one replacement, and a remainder that is itself a name
     is one deletion away. Such a set is linked through one of its members, not pair by pair. It has
     at most one name per position and character, however large the table.
+
+    Most names have no such neighbour, so characters are only deleted in ``_contested_quarters``.
     """
     name, position = F.col("name"), F.col("position")
     # Position 0 deletes nothing.
+    positions = F.array_prepend(F.sequence(F.col("start") + 1, "end"), 0)
     remainder = F.concat(F.left(name, position - 1), F.substr(name, position + 1))
     # A 128-bit digest stands in for the remainder, so a name's share of the shuffle is linear.
     digest = (F.xxhash64(F.lit(half), remainder).alias(half) for half in ("upper", "lower"))
     remainders = (
-        _spread(names)
-        .withColumn("position", F.explode(F.sequence(F.lit(0), F.length(name))))
+        _contested_quarters(names)
+        .withColumn("position", F.explode(positions))
         .select("node", "position", *digest)
     )
     alike = Window.partitionBy("upper", "lower").orderBy("position")
@@ -87,6 +90,32 @@ def _spread(names: DataFrame) -> DataFrame:
     return names.repartition(n_tasks, "name")
 
 
+def _contested_quarters(names: DataFrame) -> DataFrame:
+    """The start and end of each quarter of a name outside which another name is the same.
+
+    One edit falls within one quarter. A name is quartered as it is, and again as if that quarter
+    had gained a character, so that it meets the names that are one shorter.
+    """
+    name, quarter, gained, start, end = map(F.col, ("name", "quarter", "gained", "start", "end"))
+    length = F.length(name) - gained
+    edges = {
+        "start": (quarter * length / 4).cast("int"),
+        "end": ((quarter + 1) * length / 4).cast("int") + gained,
+    }
+    quarters = (
+        _spread(names.select("node", "name"))
+        .withColumn("quarter", F.explode(F.lit([0, 1, 2, 3])))
+        .withColumn("gained", F.explode(F.lit([0, 1])))
+        .withColumns(edges)
+        .filter(start < end)
+    )
+    # A collision of hashes only lets through a quarter in which nothing is found.
+    rest = F.xxhash64(length, quarter, F.left(name, start), F.substr(name, end + 1))
+    contested = ((F.count("*") > 1) & (F.min(gained) == 0)).alias("contested")
+    shared = quarters.groupBy(rest.alias("rest")).agg(contested).filter("contested")
+    return Lookup(shared, ["rest"]).attach(quarters, on=[rest]).filter("contested")
+
+
 class _Cut(NamedTuple):
     """Two stretches of segments to cut out of a listed name, and how edits changed their length.
 

@@ -1,9 +1,10 @@
-"""Faults that a count of nulls does not show: wrong figures, telling gaps and corrections."""
+"""Faults that a count of nulls does not show: wrong figures, telling gaps, repeats and shifts."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gapwright.operators.keys import repeat_changes
+from gapwright.operators.drift import period_drift
+from gapwright.operators.keys import repeat_changes, repeated_rows
 from gapwright.operators.missing import gap_bias
 from gapwright.operators.reshape import stack_labelled
 from gapwright.operators.series import slipped_decimals
@@ -17,8 +18,9 @@ from gapwright.sources.catalog import (
     EXPENDITURE_YEARS,
     IMPACT_MEASURES,
     IMPACT_RANKINGS,
+    RAW_DATASETS,
 )
-from gapwright.sources.datasets import load
+from gapwright.sources.datasets import load, load_all
 
 
 def slipped_decimal_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,3 +50,25 @@ def impact_resend_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         columns=["country", *IMPACT_MEASURES],
         by=["year"],
     )
+
+
+def impact_edition_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far each impact measure's distribution moves between successive editions.
+
+    A leap points to a change of method, across which a model or a fill value should not be reused.
+    """
+    drift = period_drift(load(spark, data_dir, IMPACT_RANKINGS), IMPACT_MEASURES, "year")
+    return drift.withColumnRenamed("previous_period", "previous_year")
+
+
+def repeated_rows_all_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the rows of each raw dataset that repeat another in all that the publisher supplied.
+
+    Repeats weigh in every mean, mode and model, so many of them are a reason to look closer.
+    """
+    tables = load_all(spark, data_dir, RAW_DATASETS)
+    counts = {
+        dataset.name: repeated_rows(tables[dataset.name], dataset.published_columns)
+        for dataset in RAW_DATASETS
+    }
+    return stack_labelled(counts, "dataset")

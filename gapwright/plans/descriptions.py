@@ -58,7 +58,7 @@ def describe_impact_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_mixed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe every column of the teaching ranking, including numbers that are stored as text."""
-    return describe_columns(load(spark, data_dir, TEACHING_RANKINGS))
+    return describe_columns(load(spark, data_dir, TEACHING_RANKINGS)).drop("n_null")
 
 
 def attainment_summary(spark: SparkSession, data_dir: str) -> DataFrame:

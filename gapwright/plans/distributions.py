@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapwright.operators.histogram import histograms
-from gapwright.operators.outliers import box_statistics, outlier_rows, strip_outliers, with_fences
+from gapwright.operators.outliers import outlier_rows, strip_outliers, with_fences
+from gapwright.operators.profile import NumberProfile
 from gapwright.operators.quantiles import estimate_quartiles, exact_quantiles
 from gapwright.operators.reshape import finite_cells, label_years
 from gapwright.sources.catalog import (
@@ -62,7 +63,7 @@ def attainment_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attainment_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the box plots of attainment in 1985, 1990 and 1995."""
-    boxes = box_statistics(load(spark, data_dir, ATTAINMENT), BOX_PLOT_YEARS)
+    boxes = NumberProfile(load(spark, data_dir, ATTAINMENT), BOX_PLOT_YEARS).box_plots()
     return label_years(boxes, ATTAINMENT_YEARS)
 
 

@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gapwright.functions.text import name_key
 from gapwright.operators.fill import (
+    fill_from_history,
     fill_with_constants,
     fill_with_group_means,
     fill_with_group_median,
@@ -42,6 +44,14 @@ def fill_median_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return fill_with_group_median(entries, "broad_impact", by="country")
 
 
+def fill_from_school_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill broad_impact from the same school's entries in that edition or the nearest ones."""
+    entries = load(spark, data_dir, IMPACT_RANKINGS).select(
+        "record_id", name_key("institution").alias("school_key"), "year", "broad_impact"
+    )
+    return fill_from_history(entries, "broad_impact", entity="school_key", period="year")
+
+
 def attainment_interpolate_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn attainment into yearly series, bridging gaps between known years by straight lines."""
     series = interpolate_years(load(spark, data_dir, ATTAINMENT), ATTAINMENT_YEARS, ["record_id"])

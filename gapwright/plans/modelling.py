@@ -7,7 +7,7 @@ from gapwright.functions.missing import all_finite, all_of
 from gapwright.functions.splits import is_held_out, is_held_out_portably, subset_label
 from gapwright.functions.text import printed_points
 from gapwright.models.clustering import cluster_points
-from gapwright.models.forest import fit_forest, fit_forests
+from gapwright.models.forest import TrainingSet, fit_forests
 from gapwright.models.linear import (
     explain_target,
     feature_rows,
@@ -18,7 +18,7 @@ from gapwright.models.linear import (
 from gapwright.models.metrics import rmse
 from gapwright.operators.reshape import label_years, per_column, stack_labelled
 from gapwright.plans.rules import REPAIRED_YEARS, complete_expenditure
-from gapwright.session import cached, map_by_key
+from gapwright.session import cached, map_by_key, run_concurrently
 from gapwright.sources.catalog import (
     ATTAINMENT,
     AWARD_INDICATORS,
@@ -35,9 +35,11 @@ from gapwright.sources.catalog import (
 from gapwright.sources.datasets import load
 from gapwright.storage.workspace import small_table
 
-# A country's own model uses only the research indicators, and needs this many training rows.
+# A country's own model uses only the research indicators.
 COUNTRY_FEATURES = ("publications", "influence", "citations")
-MIN_COUNTRY_ROWS = 30
+
+# A country or an edition needs this many training rows for a model of its own.
+MIN_GROUP_ROWS = 30
 
 # Most attainment series are reported every fifth year.
 SHAPE_YEARS = year_columns(range(1985, 2011, 5))
@@ -57,11 +59,23 @@ def linear_repair_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill broad_impact from a regression per country, or an overall one where data is scarce."""
     entries = load(spark, data_dir, IMPACT_RANKINGS)
     filled = fill_with_group_regressions(
-        entries, "broad_impact", COUNTRY_FEATURES, by="country", min_rows=MIN_COUNTRY_ROWS
+        entries, "broad_impact", COUNTRY_FEATURES, by="country", min_rows=MIN_GROUP_ROWS
     )
     return filled.select("record_id", "country", "broad_impact", "filled_from")
 
 
+def award_total_score_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the totals that the award ranking withholds for weaker schools from their points.
+
+    The weights may change over the years, so each edition with enough totals has its own fit.
+    """
+    entries = load(spark, data_dir, AWARD_RANKINGS)
+    filled = fill_with_group_regressions(
+        entries, "total_score", AWARD_INDICATORS, by="year", min_rows=MIN_GROUP_ROWS
+    )
+    return filled.select("record_id", "university_name", "year", "total_score", "filled_from")
+
+
 def linear_validation_by_edition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test the linear repair on a whole missing edition, leaving out each edition in turn."""
     entries = load(spark, data_dir, IMPACT_RANKINGS)
@@ -98,7 +112,7 @@ def forest_holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     rows = complete_expenditure(load(spark, data_dir, EXPENDITURE))
     held_out, actual = is_held_out("record_id"), F.col("y1995")
-    forest = fit_forest(rows.filter(~held_out), "y1995", list(EXPENDITURE_YEARS))
+    forest = TrainingSet(rows.filter(~held_out), EXPENDITURE_YEARS).fit("y1995")
     scored = forest.predict(rows, "prediction")
     errors = rmse(F.col("prediction"), actual), rmse(F.lit(forest.mean), actual)
     test_rmse, baseline_rmse = scored.filter(held_out).agg(*errors).first()
@@ -118,8 +132,11 @@ def imputer_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = complete_expenditure(load(spark, data_dir, EXPENDITURE))
     held_out = is_held_out_portably("record_id")
     with cached(rows.filter(~held_out).select(*years)) as training:
-        lines = fit_each_on_others(training, REPAIRED_YEARS, years)
-        forests = fit_forests(dict.fromkeys(REPAIRED_YEARS, training), years)
+        lines, forests = run_concurrently(
+            spark,
+            lambda: fit_each_on_others(training, REPAIRED_YEARS, years),
+            lambda: TrainingSet(training, years).fit_each(REPAIRED_YEARS),
+        )
     scored = rows.filter(held_out)
     for year, forest in forests.items():
         scored = forest.predict(scored, f"forest_{year}")
@@ -144,9 +161,7 @@ def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     A year's importances add up to 1, unless its forest found nothing to split on.
     """
     years = list(EXPENDITURE_YEARS)
-    complete = complete_expenditure(load(spark, data_dir, EXPENDITURE))
-    with cached(complete.select(*years)) as training:
-        forests = fit_forests(dict.fromkeys(years, training), years)
+    forests = fit_forests(complete_expenditure(load(spark, data_dir, EXPENDITURE)), years, years)
     shares = (
         (EXPENDITURE_YEARS[target], EXPENDITURE_YEARS[feature], share, forest.n_train)
         for target, forest in forests.items()

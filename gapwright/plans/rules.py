@@ -3,8 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gapwright.functions.missing import Missing, all_finite, all_of, count_of, is_finite
-from gapwright.operators.missing import split_complete
+from gapwright.functions.missing import all_finite, all_of
 from gapwright.sources.catalog import EXPENDITURE_KEY, EXPENDITURE_YEARS
 
 # The text published where a gender ratio or a country is unknown.
@@ -14,9 +13,14 @@ NOT_AVAILABLE = "Not Available"
 REPAIRED_YEARS = ("y1995", "y2000", "y2010", "y2011")
 
 
+def has_name_and_award() -> Column:
+    """True for the award-ranking entries that are kept. Empty names and NaN count as present."""
+    return F.col("university_name").isNotNull() & F.col("award").isNotNull()
+
+
 def screen_award_entries(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The award-ranking entries with a name and award points, and the others with a ``reason``."""
-    accepted, rejected = split_complete(entries, ["university_name", "award"], Missing.NULL)
+    accepted, rejected = entries.filter(has_name_and_award()), entries.filter(~has_name_and_award())
     reason = (
         F.when(F.col("award").isNotNull(), "no_name")
         .when(F.col("university_name").isNotNull(), "no_award")
@@ -40,17 +44,6 @@ def complete_expenditure(expenditure: DataFrame) -> DataFrame:
     return expenditure.filter(has_expenditure_key() & all_finite(EXPENDITURE_YEARS))
 
 
-def lone_gap_year() -> Column:
-    """The year of the one null or NaN in an otherwise complete expenditure row; else null."""
-    n_finite = count_of(map(is_finite, EXPENDITURE_YEARS))
-    gap_years = (
-        F.when(F.col(column).isNull() | F.isnan(column), year)
-        for column, year in EXPENDITURE_YEARS.items()
-    )
-    lacks_one = has_expenditure_key() & (n_finite == len(EXPENDITURE_YEARS) - 1)
-    return F.when(lacks_one, F.coalesce(*gap_years))
-
-
 def screen_revisions(revisions: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The revisions that address a cell, with trimmed keys, and the others with a ``reason``."""
     known_year = F.col("year").isNotNull() & F.col("year").isin(*EXPENDITURE_YEARS.values())

@@ -23,7 +23,7 @@ WITH described AS (
            column_type, (SELECT count(*) FROM award_rankings) AS n_rows
     FROM (DESCRIBE award_rankings)
     UNION ALL
-    SELECT 'teaching_rankings' AS dataset, (row_number() OVER ())::INTEGER AS column_no, column_name,
+    SELECT 'teaching_rankings', (row_number() OVER ())::INTEGER AS column_no, column_name,
            column_type, (SELECT count(*) FROM teaching_rankings) AS n_rows
     FROM (DESCRIBE teaching_rankings)
 )

@@ -25,7 +25,8 @@ sizes AS (
     GROUP BY dataset, key_columns, parts
 )
 SELECT dataset, key_columns, sum(if(is_whole, 0, n))::BIGINT AS n_null_key_rows,
-       count(*) FILTER (is_whole) AS n_keys, count(*) FILTER (is_whole AND n > 1) AS n_repeated_keys,
+       count(*) FILTER (is_whole) AS n_keys,
+       count(*) FILTER (is_whole AND n > 1) AS n_repeated_keys,
        max(if(is_whole, n, 0)) AS max_rows_per_key,
        sum(if(is_whole, n * n, 0))::BIGINT AS self_match_rows
 FROM sizes

@@ -1,4 +1,5 @@
-SELECT column_name, count(*) FILTER (cell IS NULL) AS n_null, count(*) FILTER (cell = '') AS n_empty,
+SELECT column_name, count(*) FILTER (cell IS NULL) AS n_null,
+       count(*) FILTER (cell = '') AS n_empty,
        count(*) FILTER (regexp_full_match(cell, ' +')) AS n_blank, 0::BIGINT AS n_nan,
        count(*) FILTER (trim(cell, ' ') <> '') AS n_present
 FROM school_profiles UNPIVOT INCLUDE NULLS (cell FOR column_name IN (

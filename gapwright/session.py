@@ -1,9 +1,10 @@
 """Building a Spark session, and sharing one between concurrent pieces of work."""
 
+import operator
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -47,6 +48,11 @@ def map_concurrently(
     return [future.result() for future in running]
 
 
+def run_concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """``map_concurrently`` for actions that differ from one another."""
+    return map_concurrently(spark, operator.call, actions)
+
+
 def map_by_key(
     spark: SparkSession, action: Callable[[Item], Result], keys: Iterable[Item]
 ) -> dict[Item, Result]:

@@ -1,4 +1,4 @@
-"""The sizes at which the library changes its method. None of them changes a result.
+"""The sizes at which the library changes its method, and its streams' pace. None changes a result.
 
 Each is read from the session, so a cluster can set it like any other Spark property.
 """
@@ -31,3 +31,6 @@ ROWS_PER_TASK = Setting("spark.gapwright.rowsPerTask", 500_000)
 
 # The most input that one micro-batch takes. A longer backlog is worked off in several batches.
 STREAM_BATCH_BYTES = Setting("spark.gapwright.stream.batchBytes", 256 * 2**30)
+
+# The seconds between a stream's looks for new input. With 0 it stops once it has caught up.
+STREAM_INTERVAL_SECONDS = Setting("spark.gapwright.stream.intervalSeconds", 0)

@@ -32,15 +32,15 @@ def read_csv(
 ) -> DataFrame:
     """Read a CSV file or folder whose records end in CR, LF or CRLF.
 
-    A header or record that does not fit ``schema`` fails the read. Without a schema the types are
-    inferred, at the cost of one more pass over the data.
+    A header or record that does not fit ``schema`` fails the read. Without a schema the numeric
+    columns are found out, at the cost of one more pass over the data.
 
     Spark gives each file to a single task if records may span lines. So the lines are checked
     first, in parallel, and if each is a whole record, files of any size are shared among tasks.
     """
     spans_lines = not spark.read.text(path).filter(is_damaged(F.col("value"))).isEmpty()
     reader = _reader(spark).options(multiLine=spans_lines, enforceSchema=False)
-    return reader.csv(path, schema=schema, inferSchema=schema is None)
+    return reader.csv(path, schema or _numbers_and_texts(reader.csv(path, inferSchema=True).schema))
 
 
 def read_header(spark: SparkSession, path: str) -> list[str]:
@@ -69,6 +69,15 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> DataFrame:
     return _reader(spark).options(**_PUBLISHED).csv(path, schema=df.schema, multiLine=multi_line)
 
 
+def _numbers_and_texts(inferred: T.StructType) -> T.StructType:
+    """All but numbers stay text. Spark would take the ratio '5:5' for five past five today."""
+    schema = T.StructType()
+    for field in inferred:
+        is_number = isinstance(field.dataType, T.NumericType)
+        schema.add(field.name, field.dataType if is_number else T.StringType())
+    return schema
+
+
 def _write_one_file(df: DataFrame, folder: Location) -> None:
     """Let all executors write parts and the file system join them, where it is able to."""
     if not folder.can_concatenate():

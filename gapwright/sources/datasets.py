@@ -1,5 +1,6 @@
-"""Loading a declared dataset from an input folder, as Parquet or as headered CSV."""
+"""Loading tables from Parquet or headered CSV: the declared datasets, and any other."""
 
+import re
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +41,17 @@ def load_all(
     return map_by_key(spark, lambda name: load(spark, data_dir, wanted[name]), wanted)
 
 
+def load_undeclared(spark: SparkSession, path: str) -> DataFrame:
+    """Read any table: CSV with inferred types if ``path`` ends in '.csv', else Parquet.
+
+    Spark takes points and backticks in a column's name for syntax, so they become underscores.
+    """
+    is_csv = path.rstrip("/").lower().endswith(".csv")
+    table = read_csv(spark, path) if is_csv else spark.read.parquet(path)
+    table = table.toDF(*(re.sub("[.`]", "_", name) for name in table.columns))
+    return materialize(table) if is_csv else table
+
+
 def _load_csv(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame:
     """Parse CSV once into an intermediate table, stamping ids and times if the files lack them.
 

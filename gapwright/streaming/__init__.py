@@ -2,5 +2,6 @@
 
 A stream is a function of a session, an input folder and an optional ``output_dir``. It processes
 what has arrived since its last run on that ``output_dir``, stops, and returns its stored result.
-No stream uses a watermark, because no row may be dropped for being late.
+Given an interval (see ``settings``) it keeps following its input instead. No stream uses a
+watermark, because no row may be dropped for being late.
 """

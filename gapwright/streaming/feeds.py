@@ -41,7 +41,7 @@ def stream_revision_upsert(
     table = KeyedTable(spark, run.path("figures"), figures.schema, cell)
     run.on_batch(figures, "figures", table.upsert)
     run.append(set_aside, "quarantine")
-    run.catch_up()
+    run.process()
     return table.read()
 
 
@@ -71,5 +71,5 @@ def stream_csv_intake(
             write_tables(tables, run.folder)
 
     run.on_batch(files, "entries", store)
-    run.catch_up()
+    run.process()
     return run.stored("entries", like=parse_files(files, AWARD_RANKINGS).rows).drop("file_id")

@@ -31,7 +31,7 @@ def stream_missing_monitor(
     run = StreamRun(spark, output_dir, "missing_monitor")
     table = KeyedTable(spark, run.path("counts"), counts.schema, ["arrival_day", "column_name"])
     run.on_batch(counts, "counts", table.upsert)
-    run.catch_up()
+    run.process()
     return table.read()
 
 
@@ -56,7 +56,7 @@ def stream_ratio_mode(
         "fill_values",
         lambda changed, batch_no: table.upsert(_fill_values(changed, table.read()), batch_no),
     )
-    run.catch_up()
+    run.process()
     return table.read()
 
 

@@ -31,7 +31,7 @@ def stream_award_clean(
     entries = filled.withColumn("ns_filled", F.col("n_filled") > 0).drop("n_filled")
     run.append(entries, "entries")
     run.append(rejected, "quarantine")
-    run.catch_up()
+    run.process()
     return run.stored("entries", like=entries).select(
         "record_id", "university_name", "year", "award", "ns", "ns_filled"
     )
@@ -51,5 +51,5 @@ def stream_linear_repair(
     prediction = LinearModel.load(stored_model).predict().alias("prediction")
     predictions = lacking.select("record_id", "institution", "year", prediction)
     run.append(predictions, "predictions")
-    run.catch_up()
+    run.process()
     return run.stored("predictions", like=predictions)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from gapwright.session import session_settings
-from gapwright.settings import STREAM_BATCH_BYTES
+from gapwright.settings import STREAM_BATCH_BYTES, STREAM_INTERVAL_SECONDS
 from gapwright.sources.catalog import Dataset
 from gapwright.sources.datasets import load, locate
 from gapwright.storage.workspace import output_folder
@@ -72,17 +72,23 @@ class StreamRun:
         """Pass each batch's new or changed rows to ``handle``, which must tolerate a replay."""
         self._writers[name] = rows.writeStream.outputMode("update").foreachBatch(handle)
 
-    def catch_up(self) -> None:
-        """Run all sinks, from where they last stopped, until they have seen all input so far."""
+    def process(self) -> None:
+        """Run all sinks from where they last stopped, until they have seen all input so far.
+
+        With ``STREAM_INTERVAL_SECONDS`` they go on until they are stopped or one of them fails.
+        """
         queries, conf = [], self._spark.conf
         settings = {name: conf.get(name, None) or value for name, value in _STATE_DEFAULTS.items()}
+        interval = STREAM_INTERVAL_SECONDS.of(self._spark)
+        trigger = {"processingTime": f"{interval} seconds"} if interval else {"availableNow": True}
         try:
             with session_settings(self._spark, settings):
                 for name, writer in self._writers.items():
                     writer.option("checkpointLocation", self.path(f"checkpoints/{name}"))
-                    queries.append(writer.trigger(availableNow=True).start())
-            for query in queries:
-                query.awaitTermination()
+                    queries.append(writer.trigger(**trigger).start())
+            running = queries
+            while running:
+                running = [query for query in running if not query.awaitTermination(timeout=1)]
         finally:
             for query in queries:
                 query.stop()

@@ -5,7 +5,8 @@ WITH revisions AS (
     WHERE country || institute_type || direct_expenditure_type IS NOT NULL
       AND year IN (1995, 2000, 2005, 2009, 2010, 2011)
 )
-SELECT country, institute_type, direct_expenditure_type, year, revision_id, origin, amount, issued_at,
+SELECT country, institute_type, direct_expenditure_type, year,
+       revision_id, origin, amount, issued_at,
        count(DISTINCT revision_id) OVER cell AS n_revisions
 FROM revisions
 WINDOW cell AS (PARTITION BY country, institute_type, direct_expenditure_type, year)

@@ -60,7 +60,9 @@ def write_dataset(folder, dataset: Dataset, rows: list[dict]) -> str:
     schema = pa.schema((name, _ARROW_TYPES[kind]) for name, kind in dataset.types.items())
     table_folder = Path(folder) / f"{dataset.name}.parquet"
     table_folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(filled, schema), table_folder / f"{uuid.uuid4()}.parquet")
+    # A running stream must see the file whole or not at all.
+    pq.write_table(pa.Table.from_pylist(filled, schema), table_folder / "_draft")
+    (table_folder / "_draft").rename(table_folder / f"{uuid.uuid4()}.parquet")
     return str(folder)
 
 

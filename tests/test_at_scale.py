@@ -27,11 +27,14 @@ SIZE_DEPENDENT = (
     "country_name_match_report",
     "country_research_trends",
     "country_scorecard",
+    "expenditure_balance_repair",
     "expenditure_keyed_patch",
     "expenditure_vs_score",
+    "fill_from_school_history",
     "fill_mean_by_series",
     "fill_median_by_country",
     "fill_mode_by_country",
+    "impact_edition_drift",
     "impact_resend_changes",
     "indicator_quartiles_exact",
     "ranking_agreement",

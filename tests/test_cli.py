@@ -28,3 +28,19 @@ def test_refresh_can_publish_part_files(spark, awkward_dir, tmp_path):
 def test_an_unknown_name_is_refused():
     with pytest.raises(SystemExit):
         main(["run", "no_such_report", "--input", "anywhere"])
+
+
+def test_a_missing_input_is_reported_in_one_line(spark, tmp_path):
+    with pytest.raises(SystemExit, match="no expenditure.parquet or expenditure.csv"):
+        main(["run", "single_gap_rows", "--input", str(tmp_path)])
+
+
+def test_any_table_can_be_profiled_and_repaired(spark, tmp_path, capsys):
+    table, recipe = tmp_path / "towns.csv", tmp_path / "towns.toml"
+    table.write_text("town,country\nAb,Ara\nCod,\n,Bel\n")
+    recipe.write_text('required = ["town"]\n[[repairs]]\nmethod = "mode"\ncolumn = "country"')
+    main(["profile", str(table), "--output", str(tmp_path / "profile")])
+    assert "n_distinct" in capsys.readouterr().out
+    assert spark.read.parquet(str(tmp_path / "profile" / "missing")).count() == 2
+    main(["repair", str(table), "--recipe", str(recipe), "--output", str(tmp_path / "out")])
+    assert capsys.readouterr().out == "towns: published 2 of 3 rows, filled 1 cells\n"

@@ -16,11 +16,13 @@ FIXED_ROW_COUNTS = {
     "distinct_counts_exact": 12,
     "expenditure_repair_coverage": 6,
     "gap_count_distribution": 10,
+    "impact_repair_backtest": 4,
     "indicator_correlations": 36,
     "join_key_check": 5,
     "missing_profile_by_kind": 12,
     "null_profile_all_datasets": 94,
     "refresh_all_datasets": 7,
+    "repeated_rows_all_datasets": 7,
 }
 
 

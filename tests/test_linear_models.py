@@ -13,6 +13,7 @@ from gapwright.models.chained import impute_chained
 from gapwright.models.linear import fill_with_regression, fit_linear, fit_per_group
 from gapwright.plans.modelling import (
     COUNTRY_FEATURES,
+    award_total_score_repair,
     linear_repair_by_country,
     linear_validation_by_edition,
     ranking_score_weights,
@@ -197,3 +198,18 @@ def test_chained_imputation_leaves_out_empty_rows_and_columns(spark):
         impute_chained(df, df.columns).rows,
         [(1.0, None, 2.0, 0), (2.0, None, 4.0, 0), (3.0, None, 6.0, 1), (None, None, None, 0)],
     )
+
+
+def test_withheld_totals_come_from_their_editions_own_fit(spark, data_dir):
+    entries = read_frame(data_dir, AWARD_RANKINGS).set_index("record_id")
+    points, lacking = list(AWARD_INDICATORS), entries.total_score.isna()
+    training = usable(entries, [*points, "total_score"])
+    expected = {no: (total, "given") for no, total in entries.total_score.items()}
+    expected |= dict.fromkeys(entries.index[lacking], (None, "none"))
+    for year, gaps in usable(entries[lacking], points).groupby("year", dropna=False):
+        own = training[training.year == year]
+        rows, source = (own, "year") if len(own) >= 30 else (training, "overall")
+        totals = linear_values(least_squares(rows[points], rows.total_score), gaps[points])
+        expected |= {no: (total, source) for no, total in zip(gaps.index, totals.tolist())}
+    repaired = award_total_score_repair(spark, data_dir).drop("university_name", "year")
+    assert_rows(repaired, [(no, *filled) for no, filled in expected.items()], tolerance=1e-6)

@@ -8,9 +8,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from gapwright.operators.correlation import pairwise_correlations
 from gapwright.operators.distribution import Distribution
 from gapwright.operators.histogram import histograms
-from gapwright.operators.outliers import box_statistics, strip_outliers
+from gapwright.operators.outliers import strip_outliers
+from gapwright.operators.profile import NumberProfile
 from gapwright.operators.quantiles import exact_quantiles
 from gapwright.operators.ranking import Rank, top_cutoffs, with_ranks
 from gapwright.session import session_settings
@@ -144,6 +146,43 @@ def test_histograms_of_spread_constant_and_empty_columns(spark):
 def test_a_whisker_never_reaches_into_the_box(spark):
     df = spark.createDataFrame([(x, None) for x in (1.0, 1.0, 1.0, 101.0)], "x double, void double")
     assert_rows(
-        box_statistics(df, df.columns),
+        NumberProfile(df, df.columns).box_plots(),
         [("x", 4, 1.0, 1.0, 26.0, 1.0, 26.0, 0, 1), ("void", 0, *[None] * 5, 0, 0)],
     )
+
+
+def test_a_summary_of_huge_constant_lone_and_empty_columns(spark):
+    rows = [(1e12 + 1, 0.1, 5, None), (1e12 + 2, 0.1, None, math.nan), (1e12 + 3, 0.1, None, None)]
+    df = spark.createDataFrame(rows, "huge double, constant double, lone int, void double")
+    summary = NumberProfile(df, df.columns).summary()
+    assert_rows(
+        summary.select("column_name", "n_values", "n_distinct", "mean", "stddev"),
+        [
+            ("huge", 3, 3, 1e12 + 2, 1.0),
+            ("constant", 3, 1, 0.1, 0.0),
+            ("lone", 1, 1, 5.0, None),
+            ("void", 0, 0, None, None),
+        ],
+        tolerance=0,
+    )
+
+
+def test_a_correlation_uses_only_the_rows_that_have_both_columns(spark):
+    rows = [
+        (1e9 + 1, -2, 0.1, None),
+        (1e9 + 2, -4, 0.1, math.nan),
+        (1e9 + 4, -8, 0.1, 3.0),
+        (math.inf, None, 7.0, 4.0),
+    ]
+    df = spark.createDataFrame(rows, "a double, b int, c double, d double")
+    assert_rows(
+        pairwise_correlations(df, df.columns),
+        [
+            ("a", "b", 3, -1.0),
+            ("a", "c", 3, None),
+            ("a", "d", 1, None),
+            ("b", "c", 3, None),
+            ("b", "d", 1, None),
+            ("c", "d", 2, 1.0),
+        ],
+    )

@@ -4,6 +4,7 @@ import csv
 from dataclasses import replace
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,32 +12,27 @@ from gapwright.errors import RowCountChanged, SchemaMismatch
 from gapwright.jobs import cleaning
 from gapwright.jobs.publishing import Cleaned
 from gapwright.jobs.refresh import refresh_all_datasets
-from gapwright.sources.catalog import RAW_DATASETS, SCHOOL_COUNTRIES, TEACHING_RANKINGS
+from gapwright.plans.distributions import attainment_box_stats, attainment_histograms
+from gapwright.sources.catalog import (
+    ATTAINMENT,
+    ATTAINMENT_YEARS,
+    RAW_DATASETS,
+    SCHOOL_COUNTRIES,
+    TEACHING_RANKINGS,
+)
 from gapwright.sources.csv_files import write_csv
 from gapwright.sources.datasets import load
-from tests.comparing import assert_matches_sql, assert_rows
+from tests.comparing import assert_matches_sql, assert_rows, read_frame
 from tests.made_up import write_dataset
 
 REPORTS = {
     "school_profiles": {"null_or_empty_counts", "dropped_rows"},
-    "impact_rankings": {
-        "null_counts",
-        "broad_impact_statistics",
-        "broad_impact_distinct_count",
-        "broad_impact_fences",
-        "broad_impact_histogram",
-    },
+    "impact_rankings": {"null_counts", "broad_impact_summary", "broad_impact_histogram"},
     "expenditure": {"null_counts", "holdout_error", "gaps_by_year", "filled_cells"},
     "attainment": {"null_counts", "summary", "histograms", "box_plots"},
-    "school_countries": {"statistics", "null_counts"},
-    "award_rankings": {
-        "statistics",
-        "dropped_rows",
-        "null_counts",
-        "null_counts_after_dropping",
-        "null_counts_after_filling",
-    },
-    "teaching_rankings": {"statistics", "null_counts", "ratio_counts"},
+    "school_countries": {"statistics"},
+    "award_rankings": {"statistics", "dropped_rows", "null_counts"},
+    "teaching_rankings": {"statistics", "ratio_counts"},
 }
 
 
@@ -105,9 +101,24 @@ def test_the_award_job_accounts_for_each_stage(spark, tmp_path):
     assert_rows(second.rows.select("record_id", "ns"), [(1, 2.0), (2, 2.0)])
     assert_rows(second.reports["dropped_rows"].select("reason"), [("no_award",), ("both",)])
     assert_rows(second.reports["shape"], [("before", 4, 12), ("after", 2, 12)])
-    stages = ("null_counts", "null_counts_after_dropping", "null_counts_after_filling")
-    counts = [second.reports[stage].filter("column_name = 'ns'").first() for stage in stages]
-    assert [count.n_null for count in counts] == [2, 1, 0]
+    assert_rows(second.reports["null_counts"].filter("column_name = 'ns'"), [("ns", 2, 1, 0)])
+    described = second.reports["statistics"].filter("column_name = 'ns'")
+    assert_rows(described.select("n_null", "n_present", "mean"), [(2, 2, 46.0)])
+
+
+def test_the_attainment_job_stores_the_distribution_of_every_year(spark, awkward_dir):
+    reports = cleaning.ATTAINMENT_JOB.run(spark, awkward_dir).reports
+    assert_matches_sql(reports["histograms"], attainment_histograms, awkward_dir)
+    assert_matches_sql(reports["box_plots"], attainment_box_stats, awkward_dir)
+
+    table, expected = read_frame(awkward_dir, ATTAINMENT), []
+    for column, year in ATTAINMENT_YEARS.items():
+        values = table[column][np.isfinite(table[column])]
+        q1, median, q3 = values.quantile([0.25, 0.5, 0.75])
+        moments = values.agg(["mean", "std", "min", "max"])
+        fences = (q3 - q1, q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1))
+        expected.append((year, len(values), values.nunique(), *moments, q1, median, q3, *fences))
+    assert_rows(reports["summary"], expected)
 
 
 def test_a_repair_that_multiplies_rows_publishes_nothing(spark, two_datasets, tmp_path):

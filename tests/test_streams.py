@@ -1,11 +1,13 @@
 """Streams give the batch answer however their input is cut, stopped and resumed."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from gapwright.session import session_settings
-from gapwright.settings import STREAM_BATCH_BYTES
+from gapwright.settings import STREAM_BATCH_BYTES, STREAM_INTERVAL_SECONDS
 from gapwright.sources import catalog
 from gapwright.streaming.feeds import stream_csv_intake, stream_revision_upsert
 from gapwright.streaming.monitors import stream_missing_monitor, stream_ratio_mode
@@ -87,3 +89,22 @@ def test_a_file_sent_again_later_is_neither_loaded_nor_quarantined_twice(spark,
     bad_records = spark.read.parquet(f"{quarantine}/records")
     assert_rows(bad_records.select("reason"), [("bad_number:year",)] * 2)
     assert_rows(spark.read.parquet(f"{quarantine}/files").select("reason"), [("bad_header",)])
+
+
+def test_a_stream_with_an_interval_takes_in_files_until_it_is_stopped(spark, tmp_path):
+    def arrive(ratio):
+        rows = [{"year": 2011, "female_male_ratio": ratio}]
+        return write_dataset(tmp_path / "in", catalog.TEACHING_RANKINGS, rows)
+
+    with session_settings(spark, {STREAM_INTERVAL_SECONDS.name: "1"}), ThreadPoolExecutor() as pool:
+        following = pool.submit(stream_ratio_mode, spark, arrive("6:4"), str(tmp_path))
+        while not (spark.streams.active or following.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            arrive("5:5")
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_rows(following.result(), [(2011, 2, 0, "5:5", 1, "5:5")])
