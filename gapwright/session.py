@@ -19,6 +19,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording a Python call site per expression is slow for plans over dozens of columns.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With a class loader per session, every stream and cached table compiles its code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

@@ -9,6 +9,9 @@ from gapwright.session import build_session, session_settings
 from gapwright.settings import BROADCAST_BYTES, HOT_KEYS, ROWS_PER_TASK
 from tests import made_up
 
+# The tests run thousands of tiny jobs, which end before an optimising compiler could pay off.
+SHORT_JOBS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn1g"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -18,6 +21,8 @@ def spark(tmp_path_factory):
             # A failed task gets a second attempt, as on a cluster.
             "spark.master": "local[*,2]",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": SHORT_JOBS,
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.ui.showConsoleProgress": "false",
