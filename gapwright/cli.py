@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 from dataclasses import replace
 from pathlib import Path, PurePosixPath
@@ -21,6 +22,8 @@ from gapwright.storage.workspace import write_table, write_tables
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command given in ``argv``, by default the process's arguments."""
     arguments = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("gapwright").setLevel(logging.INFO)
     try:
         arguments.command(arguments)
     except (GapwrightError, FileNotFoundError) as problem:

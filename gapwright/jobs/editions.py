@@ -45,6 +45,7 @@ def apply_delivery(delivery: DataFrame, table: str) -> None:
     """
     spark, candidates = delivery.sparkSession, delivery
     if Location(spark, table).names():
+        # One value per partition of the table, which Spark has to list in any case.
         editions = [row.year for row in delivery.select("year").distinct().collect()]
         stored = spark.read.schema(delivery.schema).parquet(table)
         candidates = delivery.unionByName(stored.filter(F.col("year").isin(editions)))

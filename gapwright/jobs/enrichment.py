@@ -1,10 +1,13 @@
-"""Jobs that bring datasets together by country."""
+"""Jobs that bring datasets together by country or by school."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gapwright.functions.text import name_key, trimmed
+from gapwright.functions.text import has_text, name_key, trimmed
+from gapwright.operators.lookup import Lookup
 from gapwright.plans.countries import Countries, with_country_key
+from gapwright.plans.identity import school_identity_resolution
+from gapwright.plans.rankings import RANKINGS, best_scores
 from gapwright.plans.schools import with_listed_country
 from gapwright.sources.catalog import (
     ATTAINMENT,
@@ -15,7 +18,7 @@ from gapwright.sources.catalog import (
     SCHOOL_COUNTRIES,
 )
 from gapwright.sources.datasets import load
-from gapwright.storage.workspace import output_folder, write_table
+from gapwright.storage.workspace import materialize, output_folder, write_table
 
 # The kind of spending and the attainment series that the scorecard shows.
 SCORECARD_LEVEL = "Tertiary Level"
@@ -43,6 +46,30 @@ def award_rankings_with_country(
     return located
 
 
+def school_scorecard(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store one row per school and year with its best score in each of the three rankings.
+
+    Schools are told apart by their resolved identity, so a row brings together what the publishers
+    list under different spellings, and a school_id can be followed across the years.
+    """
+    identities = materialize(school_identity_resolution(spark, data_dir))
+    keys = identities.select("spelling", F.col("school_id").alias("school_key"))
+    by_spelling = Lookup(keys, ["spelling"])
+
+    def identify(entries: DataFrame, column: str) -> DataFrame:
+        return by_spelling.attach(entries.filter(has_text(column)), on=[F.col(column)])
+
+    scores = best_scores(spark, data_dir, RANKINGS, identify).withColumnsRenamed(
+        {"school_key": "school_id", **{ranking: f"{ranking}_score" for ranking in RANKINGS}}
+    )
+    # By now a school has one row per year, so no key of this join can be hot.
+    schools = identities.select("school_id", "school_name", "country_key").distinct()
+    destination = output_folder(spark, output_dir, "school-scorecard")
+    return write_table(schools.join(scores, "school_id"), f"{destination}/school_scorecard")
+
+
 def country_scorecard(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -1,5 +1,6 @@
 """The course that every dataset takes: profile and clean, check the row count, publish as CSV."""
 
+import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
@@ -14,6 +15,8 @@ from gapwright.sources.csv_files import write_csv
 from gapwright.sources.datasets import load
 from gapwright.storage.workspace import output_folder, small_table, write_tables
 
+log = logging.getLogger(__name__)
+
 Reports = Mapping[str, DataFrame]
 
 
@@ -85,6 +88,7 @@ class DatasetJob:
             lambda: write_csv(rows, f"{output_dir}/{name}", self.single_file),
             lambda: write_tables(reports, f"{output_dir}/reports/{name}"),
         )
+        log.info("published %s/%s: %s", output_dir, name, account)
         return Publication(published, stored_reports, account)
 
     def _clean_and_reconcile(self, raw: DataFrame) -> tuple[Cleaned, Account]:

@@ -33,6 +33,7 @@ from gapwright.models.backtest import Repair
 from gapwright.models.chained import fill_with_chained_regressions
 from gapwright.models.forest import fill_with_forests
 from gapwright.models.linear import fill_with_group_regressions, fill_with_regression
+from gapwright.models.matching import fill_with_matches
 from gapwright.operators import fill
 from gapwright.operators.missing import missing_counts, split_complete
 from gapwright.sources.catalog import Dataset
@@ -48,6 +49,7 @@ METHODS = {
     "regression": fill_with_regression,
     "group_regressions": fill_with_group_regressions,
     "chained_regressions": fill_with_chained_regressions,
+    "matches": fill_with_matches,
     "forests": fill_with_forests,
 }
 

@@ -1,5 +1,6 @@
 """The entry point that takes all seven datasets from raw input to published output."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import asdict, astuple
 
@@ -13,6 +14,8 @@ from gapwright.storage.location import Location
 from gapwright.storage.versions import next_version
 from gapwright.storage.workspace import output_folder, small_table, write_table
 
+log = logging.getLogger(__name__)
+
 ACCOUNT_SCHEMA = "dataset string, rows_in bigint, rows_out bigint, cells_filled bigint"
 
 
@@ -55,6 +58,7 @@ def _open_run(runs: Location, fingerprints: list[str]) -> Location:
         latest = runs / earlier[-1]
         inputs = latest / "inputs.json"
         if not latest.is_complete() and inputs.exists() and inputs.read_json() == fingerprints:
+            log.info("resuming the unfinished run %s", latest.path)
             return latest
     run = next_version(runs)
     (run / "inputs.json").write_json(fingerprints)

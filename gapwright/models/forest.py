@@ -14,6 +14,8 @@ from gapwright.functions.splits import DEFAULT_SEED, fold_of
 from gapwright.models.metrics import rmse
 from gapwright.operators.describe import describe_numbers
 from gapwright.operators.fill import fill_gaps
+from gapwright.operators.quantiles import exact_quantiles
+from gapwright.operators.reshape import finite_cells
 from gapwright.session import cached, map_by_key, map_concurrently
 from gapwright.storage.location import Location
 from gapwright.storage.workspace import materialize, small_table
@@ -156,6 +158,19 @@ def fill_with_forests(df: DataFrame, targets: Sequence[str], columns: Sequence[s
     return fill_lone_gaps(df, fit_forests(df, targets, columns)).drop("column_name")
 
 
+def error_margins(unseen: DataFrame, forests: Mapping[str, Forest], coverage: float) -> DataFrame:
+    """Per target (column_name), the ``margin`` that holds a ``coverage`` share of the errors.
+
+    The errors are those on the n_test complete rows of ``unseen``, which no forest has trained on.
+    """
+    for name, forest in forests.items():
+        unseen = forest.predict(unseen, f"_predicted_{name}")
+    errors = {name: F.abs(F.col(f"_predicted_{name}") - F.col(name)) for name in forests}
+    cells, shares = finite_cells(unseen.withColumns(errors), errors), {"margin": coverage}
+    margins = exact_quantiles(cells, "value", ["column_name"], shares, interpolate=False)
+    return margins.withColumnRenamed("n_values", "n_test")
+
+
 def cross_validate(
     rows: DataFrame,
     targets: Sequence[str],
@@ -172,17 +187,23 @@ def cross_validate(
     without_fold = [rows.filter(fold != no) for no in range(folds)]
     training = map_concurrently(spark, lambda others: TrainingSet(others, columns), without_fold)
 
-    def try_shapes(setting: tuple[str, int]) -> list[tuple]:
+    def fit(trial: tuple[str, int, ForestShape]) -> Forest:
+        target, held_out, shape = trial
+        return training[held_out].fit(target, shape)
+
+    forests = map_by_key(spark, fit, product(targets, range(folds), shapes))
+
+    def judge_shapes(setting: tuple[str, int]) -> list[tuple]:
         target, held_out = setting
         scored, errors = rows.filter(fold == held_out), []
         for no, shape in enumerate(shapes):
-            scored = training[held_out].fit(target, shape).predict(scored, f"_estimate{no}")
+            scored = forests[target, held_out, shape].predict(scored, f"_estimate{no}")
             estimate = F.col(f"_estimate{no}")
             errors.append(F.struct(F.count(estimate), rmse(estimate, F.col(target))))
         found = zip(shapes, scored.agg(*errors).first())
         return [(target, shape.n_trees, shape.max_depth, *error) for shape, error in found]
 
-    trials = chain(*map_concurrently(spark, try_shapes, product(targets, range(folds))))
+    trials = chain(*map_concurrently(spark, judge_shapes, product(targets, range(folds))))
     schema = "column_name string, n_trees int, max_depth int, n_test bigint, rmse double"
     pooled = F.sqrt(F.sum(F.pow("rmse", 2) * F.col("n_test")) / F.sum("n_test"))
     return (

@@ -19,6 +19,7 @@ from gapwright.operators.fill import fill_from_first, fill_gaps
 from gapwright.operators.lookup import Lookup
 from gapwright.operators.products import sum_products, term_pairs
 from gapwright.operators.reshape import named
+from gapwright.session import run_concurrently
 from gapwright.storage.location import Location
 from gapwright.storage.workspace import small_table
 
@@ -169,12 +170,13 @@ def fill_with_group_regressions(
 
     filled_from is 'given', the name ``by``, 'overall' or 'none'.
     """
-    models = Lookup(fit_per_group(df, target, features, by, min_rows), [by])
+    models, overall = run_concurrently(
+        df.sparkSession,
+        lambda: Lookup(fit_per_group(df, target, features, by, min_rows), [by]),
+        lambda: fit_linear(df, target, features),
+    )
     terms = (finite(feature) * F.col(f"weight_{feature}") for feature in features)
-    sources = {
-        by: sum(terms, F.col("intercept")),
-        "overall": fit_linear(df, target, features).predict(),
-    }
+    sources = {by: sum(terms, F.col("intercept")), "overall": overall.predict()}
     return fill_from_first(models.attach(df), target, sources).select(*df.columns, "filled_from")
 
 
@@ -216,9 +218,9 @@ def fit_per_group(
     weights = {f"weight_{name}": F.col(f"c_{i}_{width}") for i, name in enumerate(features)}
     explained = sum(weight * F.col(f"mean_{i}") for i, weight in enumerate(weights.values()))
     intercept = F.col(f"mean_{width}") - explained
-    return system.select(by, "n_train", intercept.alias("intercept"), *named(weights)).dropna(
-        subset="intercept"
-    )
+    # Spark would push a filter back through the elimination, at a size exponential in the features.
+    solution = F.array(F.struct(*named({"intercept": intercept, **weights})))
+    return system.select(by, "n_train", F.inline(F.when(intercept.isNotNull(), solution)))
 
 
 def leave_one_group_out(df: DataFrame, target: str, features: Sequence[str], by: str) -> DataFrame:

@@ -6,23 +6,16 @@ that is little work at any number of rows. Where even the distinct values of a g
 for a task, they are cut into slices, and only the slices' totals are added up across the group.
 """
 
-import math
 from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gapwright.functions.missing import is_finite
-from gapwright.functions.splits import DEFAULT_SEED
-from gapwright.functions.sql import constant_array
+from gapwright.operators.slices import with_slices
 from gapwright.settings import ROWS_PER_TASK
 from gapwright.storage.workspace import materialize_measuring
 
-# Slices are cut at quantiles of a sample. The cuts only balance the work, never affect a result.
-_SAMPLED_PER_SLICE = 100
-_MAX_SLICES = 10_000
-
 
 class Distribution:
     """How many rows of each group hold each finite value of a numeric column.
@@ -50,8 +43,9 @@ class Distribution:
         if self.is_narrow:
             return self.counts.withColumns(_running_totals(self.by, "value"))
 
+        sliced = with_slices(self.counts, self._n_values)
         # As fields of one struct, null keys are equal in a join.
-        sliced = self._with_slices().withColumn("_part", F.struct(*self.by, "_slice"))
+        sliced = sliced.withColumn("_part", F.struct(*self.by, "_slice"))
         sizes = sliced.groupBy("_part").agg(F.sum("n_rows").alias("n_rows"))
         totals = _running_totals([f"_part.{column}" for column in self.by], "_part._slice")
         starts = sizes.select(
@@ -64,17 +58,6 @@ class Distribution:
     def _widest_group(self) -> int:
         return self.counts.groupBy(*self.by).count().agg(F.max("count")).first()[0]
 
-    def _with_slices(self) -> DataFrame:
-        """``counts`` with a ``_slice`` that never falls as the value rises."""
-        n_slices = min(math.ceil(2 * self._n_values / self._limit), _MAX_SLICES)
-        fraction = min(_SAMPLED_PER_SLICE * n_slices / self._n_values, 1.0)
-        shares = constant_array((cut / n_slices for cut in range(1, n_slices)), "double")
-        estimate = F.percentile_approx(F.col("value").cast("double"), shares, 10 * n_slices)
-        cuts = self.counts.sample(fraction, DEFAULT_SEED).agg(estimate).first()[0]
-        splits = [-math.inf, *sorted(set(cuts)), math.inf]
-        slicer = Bucketizer(splits=splits, inputCol="value", outputCol="_slice")
-        return slicer.transform(self.counts)
-
 
 def _running_totals(group: Sequence[str], order: str) -> dict[str, Column]:
     ordered = Window.partitionBy(*group).orderBy(order)

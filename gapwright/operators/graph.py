@@ -3,6 +3,7 @@
 Every pass is written to the shared folder, so a lost executor costs at most one pass.
 """
 
+import logging
 from itertools import count
 
 import numpy as np
@@ -14,6 +15,8 @@ from gapwright.operators.lookup import Lookup
 from gapwright.settings import ROWS_PER_TASK
 from gapwright.storage.workspace import materialize, materialize_measuring
 
+log = logging.getLogger(__name__)
+
 
 def follow_pointers(pointers: DataFrame) -> DataFrame:
     """Resolve ``(node, target)`` pointers, one per node, to the end of their chains.
@@ -65,6 +68,7 @@ def with_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     merges: list[Lookup] = []
     links, n_links = _distinct_links(links)
     while n_links > ROWS_PER_TASK.of(nodes.sparkSession):
+        log.info("contracting a graph of %d links", n_links)
         merge = Lookup(_least_neighbours(links, salt=len(merges)), ["merged"])
         merges.append(merge)
         links, n_links = _distinct_links(_renamed(_renamed(links, "a", merge), "b", merge))
@@ -112,5 +116,5 @@ def _merge_few_links(links: DataFrame) -> DataFrame:
 
 
 def _renamed(df: DataFrame, column: str, merge: Lookup) -> DataFrame:
-    merged = merge.attach(df, on=[F.col(column)])
+    merged = merge.attach_for_reuse(df, on=[F.col(column)])
     return merged.withColumn(column, F.coalesce("merged_into", column)).drop("merged_into")

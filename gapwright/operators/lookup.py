@@ -1,5 +1,6 @@
 """The many-to-one join behind group fills, ranks, patches and name mappings."""
 
+import logging
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,8 @@ from gapwright.functions.sql import quoted
 from gapwright.settings import BROADCAST_BYTES, HOT_KEYS
 from gapwright.storage.workspace import materialize, materialize_measuring
 
+log = logging.getLogger(__name__)
+
 # Hot keys are sought in this share of the rows. One that could overload a task cannot escape it.
 _SAMPLED_SHARE = 0.01
 
@@ -52,6 +55,7 @@ class Lookup:
         if self.is_small:
             return rows.join(F.broadcast(entries), matches, "left").drop(*slots)
 
+        log.info("shuffling for a lookup of %d bytes on %s", self.measured["n_bytes"], self._key)
         hot = F.broadcast(_hot_keys(rows.select(*keys)))
         is_hot = same_key(keys, hot.columns)
         hot_entries = entries.join(hot, same_key(map(F.col, slots), hot.columns), "left_semi")
@@ -59,6 +63,11 @@ class Lookup:
         shuffled = rows.join(hot, is_hot, "left_anti").join(entries.hint("merge"), matches, "left")
         return shuffled.unionByName(kept).drop(*slots)
 
+    def attach_for_reuse(self, rows: DataFrame, on: Sequence[Column] | None = None) -> DataFrame:
+        """``attach`` for a result that is read often: if it takes a shuffle, it is stored."""
+        attached = self.attach(rows, on)
+        return attached if self.is_small else materialize(attached)
+
 
 def same_key(keys: Iterable[Column], columns: Iterable[str]) -> Column:
     """A join condition: each key equals its column, and null equals null."""

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from gapwright.operators.distribution import Distribution
 from gapwright.operators.lookup import Lookup
 from gapwright.session import map_concurrently
-from gapwright.storage.workspace import materialize
 
 
 class Rank(NamedTuple):
@@ -57,9 +56,8 @@ def _with_places(df: DataFrame, ranks: Mapping[str, Rank], place: Column) -> Dat
         places = values.select(*within, F.col("value").alias(column), place.alias(name))
         return Lookup(places, [*within, column], match_nulls=True)
 
-    ranked, was_shuffled = df, False
-    for places in map_concurrently(df.sparkSession, places_for, ranks):
-        # Attaching a large lookup reads its input more than once, which must not repeat a shuffle.
-        ranked = places.attach(materialize(ranked) if was_shuffled else ranked)
-        was_shuffled = not places.is_small
-    return ranked
+    *earlier, last = map_concurrently(df.sparkSession, places_for, ranks)
+    ranked = df
+    for places in earlier:
+        ranked = places.attach_for_reuse(ranked)
+    return last.attach(ranked)

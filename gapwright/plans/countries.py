@@ -29,9 +29,7 @@ CHECKED_COUNTRY_COLUMNS = (
 
 def country_alias_closure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lead every alias straight to its country's current name, and flag those caught in loops."""
-    targets = alias_targets(load(spark, data_dir, COUNTRY_ALIASES), keep_self=False)
-    closure = follow_pointers(targets.toDF("node", "target"))
-    return closure.withColumnsRenamed({"node": "alias_key", "final": "country_key"})
+    return close_aliases(load(spark, data_dir, COUNTRY_ALIASES))
 
 
 def country_name_match_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,6 +68,12 @@ def with_country_key(df: DataFrame, column: str) -> DataFrame:
     return df.filter(has_text(column)).withColumn("country_key", name_key(column))
 
 
+def close_aliases(aliases: DataFrame) -> DataFrame:
+    """Per alias_key, the country_key at the end of its chain and n_steps, unless it ``loops``."""
+    closure = follow_pointers(alias_targets(aliases, keep_self=False).toDF("node", "target"))
+    return closure.withColumnsRenamed({"node": "alias_key", "final": "country_key"})
+
+
 def alias_targets(aliases: DataFrame, keep_self: bool = True) -> DataFrame:
     """One target per alias_key: the least, if the hand-kept list gives several."""
     pairs = _alias_pairs(aliases)
@@ -99,11 +103,16 @@ class Countries:
     ) -> DataFrame:
         """The mean of each column's finite values per country_key and ``by``; null without any.
 
-        Rows are summed under the name as given, so only those sums meet the alias list.
+        If the alias list is too large to broadcast, rows are first summed under the name as given,
+        so that only those sums are shuffled to meet it.
         """
+        keyed = with_country_key(df, country)
+        if self._targets.is_small:
+            groups = self.resolve(keyed).groupBy("country_key", *by)
+            return groups.agg(*named({column: F.avg(finite(column)) for column in columns}))
+
         sums = {f"_sum_{column}": F.sum(finite(column)) for column in columns}
         counts = {f"_n_{column}": F.count(finite(column)) for column in columns}
-        keyed = with_country_key(df, country)
         by_name = keyed.groupBy("country_key", *by).agg(*named(sums | counts))
         means = {
             column: F.try_divide(F.sum(total), F.sum(count))

@@ -5,6 +5,8 @@ article and abbreviations. Forms that chains of single typos connect are then on
 the data shows them to be different schools: both well attested, but in different countries.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,9 +16,10 @@ from gapwright.operators.graph import numbered_nodes, with_components
 from gapwright.operators.lookup import Lookup
 from gapwright.operators.reshape import stack
 from gapwright.operators.spelling import one_edit_links
-from gapwright.plans.countries import country_alias_closure
+from gapwright.plans.countries import close_aliases
 from gapwright.plans.schools import SCHOOL_NAME_COLUMNS
-from gapwright.sources.catalog import SCHOOL_PROFILES
+from gapwright.session import run_concurrently
+from gapwright.sources.catalog import COUNTRY_ALIASES, SCHOOL_PROFILES
 from gapwright.sources.datasets import load_all
 from gapwright.storage.workspace import materialize
 
@@ -36,7 +39,7 @@ MIN_ROWS_TO_SETTLE = 3
 def school_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map every spelling of a school to one school_id, with the school's usual name and country."""
     sources = (*SCHOOL_NAME_COLUMNS, (SCHOOL_PROFILES, "university_name"))
-    tables = load_all(spark, data_dir, (dataset for dataset, _ in sources))
+    tables = load_all(spark, data_dir, (COUNTRY_ALIASES, *(dataset for dataset, _ in sources)))
     mentions = stack(
         tables[dataset.name].select(
             F.col(column).alias("spelling"),
@@ -44,11 +47,11 @@ def school_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         for dataset, column in sources
     )
-    return resolve_schools(mentions, country_alias_closure(spark, data_dir))
+    return resolve_schools(mentions, tables[COUNTRY_ALIASES.name])
 
 
-def resolve_schools(mentions: DataFrame, current_names: DataFrame) -> DataFrame:
-    """Resolve ``(spelling, country)`` mentions, given each alias_key's current country_key.
+def resolve_schools(mentions: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Resolve ``(spelling, country)`` mentions, given the list of other names of countries.
 
     There is one row per spelling exactly as written, so the result joins back onto any ranking.
     n_rows counts the spelling's mentions. school_name is the school's most used spelling, from
@@ -57,19 +60,18 @@ def resolve_schools(mentions: DataFrame, current_names: DataFrame) -> DataFrame:
     """
     counts = (
         mentions.filter(has_text("spelling"))
-        .groupBy("spelling", name_key("country").alias("alias_key"))
+        .groupBy("spelling", "country")
         .agg(F.count("*").alias("n_rows"))
+        .withColumns({"name": common_form("spelling"), "alias_key": name_key("country")})
     )
-    renamed = Lookup(current_names.select("alias_key", "country_key"), ["alias_key"]).attach(counts)
-    votes = materialize(
-        renamed.select(
-            "spelling",
-            common_form("spelling").alias("name"),
-            F.coalesce("country_key", "alias_key").alias("country_key"),
-            "n_rows",
-        )
+    counts, current_names = run_concurrently(
+        mentions.sparkSession,
+        partial(materialize, counts.drop("country")),
+        lambda: Lookup(close_aliases(aliases).select("alias_key", "country_key"), ["alias_key"]),
     )
-    votes = Lookup(_schools_of_forms(votes), ["name"]).attach(votes)
+    renamed = current_names.attach_for_reuse(counts)
+    votes = renamed.withColumn("country_key", F.coalesce("country_key", "alias_key"))
+    votes = Lookup(_schools_of_forms(votes), ["name"]).attach_for_reuse(votes)
 
     spellings = votes.groupBy("school", "spelling").agg(F.sum("n_rows").alias("n_rows"))
     usual_name, _ = most_frequent("spelling", "n_rows")

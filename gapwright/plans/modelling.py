@@ -7,7 +7,7 @@ from gapwright.functions.missing import all_finite, all_of
 from gapwright.functions.splits import is_held_out, is_held_out_portably, subset_label
 from gapwright.functions.text import printed_points
 from gapwright.models.clustering import cluster_points
-from gapwright.models.forest import TrainingSet, fit_forests
+from gapwright.models.forest import TrainingSet, error_margins, fit_forests, predict_lone_gaps
 from gapwright.models.linear import (
     explain_target,
     feature_rows,
@@ -15,9 +15,10 @@ from gapwright.models.linear import (
     fit_each_on_others,
     leave_one_group_out,
 )
+from gapwright.models.matching import fill_with_matches
 from gapwright.models.metrics import rmse
 from gapwright.operators.reshape import label_years, per_column, stack_labelled
-from gapwright.plans.rules import REPAIRED_YEARS, complete_expenditure
+from gapwright.plans.rules import REPAIRED_YEARS, complete_expenditure, has_expenditure_key
 from gapwright.session import cached, map_by_key, run_concurrently
 from gapwright.sources.catalog import (
     ATTAINMENT,
@@ -41,6 +42,9 @@ COUNTRY_FEATURES = ("publications", "influence", "citations")
 # A country or an edition needs this many training rows for a model of its own.
 MIN_GROUP_ROWS = 30
 
+# The share of true figures that a prediction's range is meant to hold.
+INTERVAL_COVERAGE = 0.9
+
 # Most attainment series are reported every fifth year.
 SHAPE_YEARS = year_columns(range(1985, 2011, 5))
 SHAPE_CLUSTERS = 4
@@ -64,6 +68,13 @@ def linear_repair_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return filled.select("record_id", "country", "broad_impact", "filled_from")
 
 
+def impact_matched_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill broad_impact with the real place of the entry that the linear model finds most alike."""
+    entries = load(spark, data_dir, IMPACT_RANKINGS)
+    filled = fill_with_matches(entries, "broad_impact", IMPACT_FEATURES)
+    return filled.select("record_id", "institution", "year", "broad_impact", "n_filled")
+
+
 def award_total_score_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the totals that the award ranking withholds for weaker schools from their points.
 
@@ -126,6 +137,29 @@ def forest_holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def forest_prediction_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each forest repair of expenditure a range that holds the truth nine times out of ten.
+
+    The forests train on 80% of the complete rows, and their errors on the other n_test rows set the
+    width of the range (split conformal prediction). Without such rows it is null.
+    """
+    keyed = load(spark, data_dir, EXPENDITURE).filter(has_expenditure_key())
+    complete, held_out = complete_expenditure(keyed), is_held_out("record_id")
+    forests = fit_forests(complete.filter(~held_out), REPAIRED_YEARS, list(EXPENDITURE_YEARS))
+    margins = error_margins(complete.filter(held_out), forests, INTERVAL_COVERAGE)
+    # There is one margin per year, so the broadcast is bounded.
+    predicted = predict_lone_gaps(keyed, forests).join(F.broadcast(margins), "column_name", "left")
+    prediction, margin = F.col("prediction"), F.col("margin")
+    return label_years(predicted, EXPENDITURE_YEARS).select(
+        "record_id",
+        "year",
+        "prediction",
+        (prediction - margin).alias("lower_bound"),
+        (prediction + margin).alias("upper_bound"),
+        F.zeroifnull("n_test").alias("n_test"),
+    )
+
+
 def imputer_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare mean, linear and forest repair on held-out rows, per repaired expenditure year."""
     years = list(EXPENDITURE_YEARS)

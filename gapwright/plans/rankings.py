@@ -1,6 +1,6 @@
 """Ranks within a ranking, and how far the three rankings agree with one another."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from itertools import combinations
 from typing import NamedTuple
 
@@ -123,17 +123,23 @@ def consensus_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_ranks(materialize(combined), {"consensus_rank": Rank("mean_percentile", ["year"])})
 
 
-def best_scores(spark: SparkSession, data_dir: str, rankings: Collection[str]) -> DataFrame:
+def best_scores(
+    spark: SparkSession,
+    data_dir: str,
+    rankings: Collection[str],
+    identify: Callable[[DataFrame, str], DataFrame] = with_school_key,
+) -> DataFrame:
     """One row per school_key and year, with a column per ranking for its highest finite score.
 
     One aggregation over all the rankings both merges re-sent entries and lines the rankings up.
+    ``identify`` gives a ranking's entries their school_key from the named column.
     """
     tables, entries = load_all(spark, data_dir, (RANKINGS[name].dataset for name in rankings)), []
     for ranking in rankings:
         dataset, name, score = RANKINGS[ranking]
         scored = tables[dataset.name].filter(F.col("year").isNotNull() & is_finite(score))
         scores = {other: F.col(score) if other == ranking else F.lit(None) for other in rankings}
-        entries.append(with_school_key(scored, name).select(*ENTRY_KEY, *named(scores)))
+        entries.append(identify(scored, name).select(*ENTRY_KEY, *named(scores)))
     highest = {ranking: F.max(ranking) for ranking in rankings}
     return stack(entries).groupBy(*ENTRY_KEY).agg(*named(highest))
 

@@ -1,5 +1,6 @@
 """A Parquet table with one current row per key, for jobs and streams that upsert."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,8 @@ from gapwright.operators.reshape import stack
 from gapwright.storage.location import Location
 from gapwright.storage.workspace import materialize, small_table
 
+log = logging.getLogger(__name__)
+
 
 class KeyedTable:
     """Numbered Parquet folders, in which the highest number that holds a key has its current row.
@@ -53,6 +56,7 @@ class KeyedTable:
         version = next_version if version is None else version
         rows = changes.select(*self._schema.names)
         if version < next_version:
+            log.info("%s already holds version %d", self._folder.path, version)
             # A stateful stream only commits its state once the whole batch has been consumed.
             rows.write.format("noop").mode("append").save()
             return

@@ -18,6 +18,9 @@ from gapwright.errors import NotAnOutput
 # Spark creates this file in an output folder after every part of it has been committed.
 SUCCESS_MARKER = "_SUCCESS"
 
+# How the names begin that Spark's writers and Hadoop's committers leave beside the parts.
+_WRITER_FILES = (SUCCESS_MARKER, "._SUCCESS", ".part-", "_temporary", "__magic", ".spark-staging")
+
 
 class Location:
     """A file or folder, with credentials taken from the session's Hadoop configuration."""
@@ -54,14 +57,14 @@ class Location:
 
     def names(self) -> list[str]:
         """The sorted names in this folder, without hidden ones; none if it does not exist."""
-        statuses = self._fs.listStatus(self._path) if self.exists() else []
-        names = (status.getPath().getName() for status in statuses)
-        return sorted(name for name in names if not name.startswith((".", "_")))
+        return [name for name in self._all_names() if not name.startswith((".", "_"))]
 
-    def require_replaceable(self) -> None:
-        """Raise ``NotAnOutput`` if there is more here than the parts of an earlier write."""
-        if foreign := [name for name in self.names() if not name.startswith("part-")]:
-            raise NotAnOutput(f"will not replace {self.path}, which holds {foreign[0]}")
+    def require_replaceable(self, extension: str) -> None:
+        """Raise ``NotAnOutput`` if there is more here than an earlier write of such files left."""
+        for name in self._all_names():
+            is_part = name.startswith("part-") and extension in name.split(".")
+            if not is_part and not name.startswith(_WRITER_FILES):
+                raise NotAnOutput(f"will not replace {self.path}, which holds {name}")
 
     def fingerprint(self) -> str:
         """A text that changes when files here are added, removed or replaced."""
@@ -131,6 +134,10 @@ class Location:
         self._fs.deleteOnExit(scratch._path)
         return scratch
 
+    def _all_names(self) -> list[str]:
+        statuses = self._fs.listStatus(self._path) if self.exists() else []
+        return sorted(status.getPath().getName() for status in statuses)
+
     def _new_subfolder(self, label: str) -> "Location":
         folder = self / f"{label}-{uuid.uuid4().hex}"
         self._fs.mkdirs(folder._path)

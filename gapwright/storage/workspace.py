@@ -53,7 +53,7 @@ def output_folder(spark: SparkSession, output_dir: str | None, label: str) -> st
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as a Parquet table, replacing an earlier one, and return the stored rows."""
-    Location(df.sparkSession, path).require_replaceable()
+    Location(df.sparkSession, path).require_replaceable("parquet")
     return _store(df, path, "overwrite")
 
 

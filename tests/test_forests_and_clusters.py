@@ -164,6 +164,17 @@ def test_tuning_prefers_a_deep_forest_to_stumps_and_stores_it(spark, driven_by_2
     assert stored["y1995"].model.getMaxDepth() == 6
 
 
+def test_nine_in_ten_hidden_figures_lie_in_their_predicted_range(spark, tmp_path):
+    dice = np.random.default_rng(6)
+    figures = dice.uniform(1, 9, (4000, 1)) + dice.normal(0, 0.3, (4000, 6))
+    rows = [dict.fromkeys(EXPENDITURE_KEY, "k") | dict(zip(YEARS, row)) for row in figures.tolist()]
+    hidden = [row.pop(REPAIRED_YEARS[no % 4]) for no, row in enumerate(rows[:1500])]
+    data_dir = write_dataset(tmp_path, EXPENDITURE, rows)
+    ranges = by_id(modelling.forest_prediction_intervals(spark, data_dir))
+    covered = pd.Series(hidden, ranges.index).between(ranges.lower_bound, ranges.upper_bound)
+    assert covered.mean() == pytest.approx(modelling.INTERVAL_COVERAGE, abs=0.03)
+
+
 def test_growth_shapes_form_four_settled_clusters(spark, data_dir):
     figures = read_frame(data_dir, ATTAINMENT).set_index("record_id").sort_index()
     figures = figures[list(modelling.SHAPE_YEARS)]

@@ -31,7 +31,14 @@ from gapwright.sources.catalog import (
 )
 from gapwright.sources.datasets import load
 from gapwright.streaming.repairs import stream_linear_repair
-from tests.comparing import assert_rows, least_squares, linear_values, read_frame, root_mean_square
+from tests.comparing import (
+    assert_rows,
+    least_squares,
+    linear_values,
+    plan_of,
+    read_frame,
+    root_mean_square,
+)
 
 FEATURES, TARGET = list(IMPACT_FEATURES), "broad_impact"
 
@@ -213,3 +220,9 @@ def test_withheld_totals_come_from_their_editions_own_fit(spark, data_dir):
         expected |= {no: (total, source) for no, total in zip(gaps.index, totals.tolist())}
     repaired = award_total_score_repair(spark, data_dir).drop("university_name", "year")
     assert_rows(repaired, [(no, *filled) for no, filled in expected.items()], tolerance=1e-6)
+
+
+def test_the_plan_of_a_fit_per_group_does_not_explode_with_many_features(spark, awkward_dir):
+    entries = load(spark, awkward_dir, IMPACT_RANKINGS)
+    models = fit_per_group(entries, TARGET, FEATURES[:5], "year", min_rows=30)
+    assert len(plan_of(models)) < 100_000

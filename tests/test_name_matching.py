@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from gapwright.jobs.enrichment import school_scorecard
 from gapwright.operators.graph import follow_pointers, with_components
 from gapwright.operators.spelling import nearest_names
 from gapwright.plans.identity import school_identity_resolution
@@ -137,3 +138,30 @@ def test_a_school_keeps_one_identity_and_its_near_namesake_another(spark, tmp_pa
             ("Cod College", 1, "Cod College", 1, None, 0),
         ],
     )
+
+
+def test_the_scorecard_lines_up_the_rankings_whatever_they_call_a_school(spark, tmp_path):
+    # Spellings of one school, made up for the test.
+    usual, others = "University of Éabury", ("The Univ. of Eabury", "UNIVERSITY OF ÉABURRY")
+    impact = [(usual, 2010, 50.0), (usual, 2010, 55.0), (usual, 2011, 60.0), (" ", 2010, 1.0)]
+    entries = {
+        "impact_rankings": [
+            {"institution": name, "country": "Ara", "year": year, "score": score}
+            for name, year, score in impact
+        ],
+        "award_rankings": [{"university_name": others[0], "year": 2010, "total_score": 20.0}],
+        "teaching_rankings": [
+            {"university_name": name, "year": 2010, "total_score": 30.0}
+            for name in (others[1], "Cod College", None)
+        ],
+    }
+    card = school_scorecard(spark, write_only(tmp_path / "in", entries), str(tmp_path))
+    assert card.select("school_id").distinct().count() == 2
+    assert_rows(
+        card.drop("school_id"),
+        [
+            (usual, "ara", 2010, 20.0, 55.0, 30.0),
+            (usual, "ara", 2011, None, 60.0, None),
+            ("Cod College", None, 2010, None, None, 30.0),
+        ],
+    )

@@ -24,6 +24,7 @@ FILLS = {
         'target = "2011"\nfeatures = ["2010"]\nby = "school name"\nmin_rows = 2',
         6.0,
     ),
+    "matches": ('target = "2011"\nfeatures = ["2010"]', 4.0),
     "chained_regressions": ('columns = ["2010", "2011"]', 6.0),
 }
 

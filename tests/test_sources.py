@@ -65,11 +65,12 @@ def test_a_row_that_looks_like_the_header_is_still_a_row(spark, tmp_path):
 
 
 @pytest.mark.parametrize("write", [write_csv, write_table])
-def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path, write):
-    (tmp_path / "notes.txt").write_text("keep me")
+@pytest.mark.parametrize("name", ["notes.txt", ".hidden", "_index", "part-00000.orc"])
+def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path, write, name):
+    (tmp_path / name).write_text("keep me")
     with pytest.raises(NotAnOutput):
         write(spark.range(1), str(tmp_path))
-    assert (tmp_path / "notes.txt").exists()
+    assert (tmp_path / name).exists()
 
 
 @pytest.mark.parametrize("end", ["\r", "\n", "\r\n"])
