@@ -15,16 +15,13 @@ _FIELD = r',(?:"((?:[^"]++|"")*+)"|([^",]*+))'
 
 def records(content: Column | str) -> Column:
     """The non-empty records of a file, without a leading byte-order mark; none for null."""
-    lines = F.split(F.regexp_replace(content, r"\A\x{FEFF}", ""), r"[\r\n]+")
+    has_mark = F.startswith(content, F.lit("\N{BYTE ORDER MARK}"))
+    text = F.substr(content, F.when(has_mark, 2).otherwise(1))
+    # Splitting at one plain character is many times faster than at a pattern.
+    lines = F.split(F.replace(text, F.lit("\r"), F.lit("\n")), "\n")
     return F.coalesce(F.array_remove(lines, ""), F.array())
 
 
-def first_record(content: Column | str) -> Column:
-    """The first of ``records``, found without splitting the file; null if there is none."""
-    found = F.regexp_extract(content, r"\A\x{FEFF}?+[\r\n]*+([^\r\n]*+)", 1)
-    return F.nullif(found, F.lit(""))
-
-
 def record_end(content: Column | str) -> Column:
     """'CRLF', 'CR' or 'LF', after a file's first line break; null without one."""
     found = F.regexp_extract(content, r"\r\n?|\n", 0)
@@ -40,5 +37,5 @@ def fields(record: Column) -> Column:
     """The unquoted fields of a record, or null if it ``is_damaged``."""
     # A record holds no line break, so one can stand in for the commas that separate fields.
     lines = F.substr(F.regexp_replace(F.concat(F.lit(","), record), _FIELD, "\n$1$2"), F.lit(2))
-    unquoted = F.split(F.replace(lines, F.lit('""'), F.lit('"')), r"\n")
+    unquoted = F.split(F.replace(lines, F.lit('""'), F.lit('"')), "\n")
     return F.when(~record.contains('"'), F.split(record, ",")).when(~is_damaged(record), unquoted)

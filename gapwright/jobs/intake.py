@@ -7,23 +7,19 @@ from gapwright.functions import text
 from gapwright.operators.reshape import named, per_column
 from gapwright.sources.catalog import EXPENDITURE, LANDED_FILES, TEACHING_RANKINGS, Dataset
 from gapwright.sources.datasets import load
-from gapwright.sources.deliveries import parse_files
-from gapwright.storage.workspace import output_folder, write_table, write_tables
+from gapwright.sources.deliveries import balanced_chunks, loaded_rows, parse_chunks
+from gapwright.storage.workspace import output_folder, write_table
 
 
 def load_deliveries(files: DataFrame, dataset: Dataset, output_dir: str) -> DataFrame:
-    """Store the good records of the files meant for ``dataset`` as a typed table, and return it.
+    """Parse the files meant for ``dataset`` into a typed table, and return its good records.
 
-    Bad records and files go to ``quarantine/`` with their reason.
+    The table ``<dataset>_delivered`` has a folder per outcome. So one pass and one commit cover the
+    loaded rows and the quarantine of bad records and files, which keeps their text and the reason.
     """
-    parsed = parse_files(files.filter(F.col("dataset") == dataset.name), dataset)
-    loaded = f"{dataset.name}_delivered"
-    tables = {
-        loaded: parsed.rows.drop("file_name"),
-        f"quarantine/{dataset.name}_records": parsed.bad_records,
-        f"quarantine/{dataset.name}_files": parsed.bad_files,
-    }
-    return write_tables(tables, output_dir)[loaded]
+    chunks = balanced_chunks(files.filter(F.col("dataset") == dataset.name))
+    table = f"{output_dir}/{dataset.name}_delivered"
+    return loaded_rows(write_table(parse_chunks(chunks, dataset), table, partition_by="outcome"))
 
 
 def expenditure_csv_load(
@@ -31,7 +27,8 @@ def expenditure_csv_load(
 ) -> DataFrame:
     """Load the delivered expenditure files under their declared schema, quarantining the rest."""
     destination = output_folder(spark, output_dir, "expenditure-load")
-    return load_deliveries(load(spark, data_dir, LANDED_FILES), EXPENDITURE, destination)
+    loaded = load_deliveries(load(spark, data_dir, LANDED_FILES), EXPENDITURE, destination)
+    return loaded.drop("file_name")
 
 
 def teaching_text_to_numbers(

@@ -26,6 +26,14 @@ def stack_labelled(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
     return stack(table.select(F.lit(name).alias(label), "*") for name, table in tables.items())
 
 
+def spread(df: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Deal rows out to all shuffle tasks, for work that is far heavier than their size suggests.
+
+    Given no number of tasks, Spark would merge the partitions again for being small.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)
+
+
 def per_column(
     df: DataFrame,
     columns: Iterable[str],

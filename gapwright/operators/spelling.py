@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gapwright.operators.lookup import Lookup
+from gapwright.operators.reshape import spread
 
 MAX_EDITS = 2
 
@@ -84,12 +85,6 @@ def nearest_names(
     return chosen.select("name", "best.nearest", "best.n_edits")
 
 
-def _spread(names: DataFrame) -> DataFrame:
-    """Each name grows into dozens of rows, so a scan's few full partitions are too coarse."""
-    n_tasks = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return names.repartition(n_tasks, "name")
-
-
 def _contested_quarters(names: DataFrame) -> DataFrame:
     """The start and end of each quarter of a name outside which another name is the same.
 
@@ -103,7 +98,7 @@ def _contested_quarters(names: DataFrame) -> DataFrame:
         "end": ((quarter + 1) * length / 4).cast("int") + gained,
     }
     quarters = (
-        _spread(names.select("node", "name"))
+        spread(names.select("node", "name"), ["name"])
         .withColumn("quarter", F.explode(F.lit([0, 1, 2, 3])))
         .withColumn("gained", F.explode(F.lit([0, 1])))
         .withColumns(edges)
@@ -160,7 +155,7 @@ def _signatures(names: DataFrame, cuts: Sequence[_Cut]) -> DataFrame:
 
     kept = (F.left(name, start1), stretch(end1, start2), F.substr(name, end2 + 1))
     return (
-        _spread(names.select("name"))
+        spread(names.select("name"), ["name"])
         .select("name", F.inline(table).alias(*_Cut._fields))
         .withColumns({"layout": layout, **offsets})
         .filter((start1 <= end1) & (start2 <= end2))

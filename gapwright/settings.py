@@ -29,6 +29,9 @@ HOT_KEYS = Setting("spark.gapwright.lookup.hotKeys", 1000)
 # The most distinct values or links that one task gets as a unit. More than that are split up.
 ROWS_PER_TASK = Setting("spark.gapwright.rowsPerTask", 500_000)
 
+# A delivered file of more bytes than this is parsed by many tasks.
+LARGE_FILE_BYTES = Setting("spark.gapwright.largeFileBytes", 2**20)
+
 # The most input that one micro-batch takes. A longer backlog is worked off in several batches.
 STREAM_BATCH_BYTES = Setting("spark.gapwright.stream.batchBytes", 256 * 2**30)
 

@@ -1,89 +1,121 @@
 """Checking and loading delivered CSV files, each of which is one row with its text in ``content``.
 
-Files are split and parsed where they are read. No file's text is shuffled.
+A file is cut into chunks of records, and the chunks are parsed. That happens where the file is
+read, unless it is so large that it would hold up its task. Only then are its chunks shuffled.
 """
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapwright.functions import csv_text
 from gapwright.functions.text import PLAIN_DECIMAL, PLAIN_INTEGER, fits
+from gapwright.operators.reshape import spread
+from gapwright.settings import LARGE_FILE_BYTES
 from gapwright.sources.catalog import DELIVERED_DATASETS, Dataset
 
+RECORDS_PER_CHUNK = 1000
+
 # What a non-empty field of each declared type must look like. The only delivered ints are years.
 _FIELD_FORMS = {"double": PLAIN_DECIMAL, "int": "[0-9]{1,4}"}
 
 # Inferred types from narrowest to widest.
 _INFERRED_TYPES = ["integer", "double", "string"]
 
-_FILE_COLUMNS = ("file_id", "file_name")
-
-
-@dataclass(frozen=True)
-class ParsedDelivery:
-    """Typed rows, and what was refused with its ``reason``. All carry file_id and file_name."""
 
-    rows: DataFrame
-    bad_records: DataFrame
-    bad_files: DataFrame
+def cut_into_chunks(files: DataFrame) -> DataFrame:
+    """Replace ``content`` by the file's header and, for each chunk_no, an array of its records.
 
-
-def parse_files(files: DataFrame, dataset: Dataset) -> ParsedDelivery:
-    """Read files under the declared header and types of ``dataset``. Empty fields are null."""
-    status = _file_status(F.lit(dataset.header))
-    bad_files = files.filter(status != "ok").select(
-        *_FILE_COLUMNS, csv_text.first_record("content").alias("header"), status.alias("reason")
+    The header is also the first record of chunk 0. A file without records has one, empty, chunk.
+    """
+    records = F.col("records")
+    last_no = ((F.array_size(records) - 1) / RECORDS_PER_CHUNK).cast("int")
+    chunks = F.transform(
+        F.sequence(F.lit(0), last_no),
+        lambda no: F.slice(records, no * RECORDS_PER_CHUNK + 1, RECORDS_PER_CHUNK),
+    )
+    kept = files.drop("content").columns
+    split = files.select(*kept, _computed_once(csv_text.records("content")).alias("records"))
+    headed = split.withColumn("header", F.get(records, 0))
+    return headed.select(*kept, "header", F.posexplode(chunks).alias("chunk_no", "records"))
+
+
+def balanced_chunks(files: DataFrame) -> DataFrame:
+    """``cut_into_chunks``, with the chunks of large files dealt out to all tasks."""
+    size = F.zeroifnull(F.octet_length("content"))
+    is_large = size > LARGE_FILE_BYTES.of(files.sparkSession)
+    dealt_out = spread(cut_into_chunks(files.filter(is_large)), ["file_id", "chunk_no"])
+    return cut_into_chunks(files.filter(~is_large)).unionByName(dealt_out)
+
+
+def parse_chunks(chunks: DataFrame, dataset: Dataset) -> DataFrame:
+    """Read files under the declared header and types of ``dataset``. Empty fields are null.
+
+    Each record has its file_id, file_name, record_no and an ``outcome``. It is 'loaded' with the
+    dataset's columns, or a 'quarantined_record' with its raw_text and a ``reason``. A file without
+    the right header gives only one row, as a 'quarantined_file'.
+    """
+    is_ok = F.col("status") == "ok"
+    screened = (
+        chunks.withColumn("status", _file_status(F.lit(dataset.header)))
+        .filter(is_ok | (F.col("chunk_no") == 0))
+        .withColumn("records", F.when(is_ok, F.col("records")).otherwise(F.array("header")))
     )
     records = (
-        _split_records(files.filter(status == "ok"), *_FILE_COLUMNS)
-        .filter(F.col("record_no") > 0)
-        .withColumn("reason", _record_fault(dataset))
+        _split_records(screened, "file_id", "file_name", "status")
+        .filter(~is_ok | (F.col("record_no") > 0))
+        .withColumn("reason", F.when(is_ok, _record_fault(dataset)).otherwise(F.col("status")))
     )
+    is_good = F.col("reason").isNull()
     typed = (
-        F.nullif(F.get("fields", place), F.lit("")).cast(dataset.types[column]).alias(column)
+        F.when(is_good & (F.get("fields", place) != ""), F.get("fields", place))
+        .cast(dataset.types[column])
+        .alias(column)
         for place, column in enumerate(dataset.published_columns)
     )
-    good = F.col("reason").isNull()
-    return ParsedDelivery(
-        rows=records.filter(good).select(*_FILE_COLUMNS, *typed),
-        bad_records=records.filter(~good).drop("fields"),
-        bad_files=bad_files,
+    outcome = F.when(is_good, "loaded").when(is_ok, "quarantined_record")
+    return records.select(
+        "file_id",
+        "file_name",
+        "record_no",
+        *typed,
+        F.when(~is_good, F.col("raw_text")).alias("raw_text"),
+        "reason",
+        outcome.otherwise("quarantined_file").alias("outcome"),
     )
 
 
+def loaded_rows(parsed: DataFrame) -> DataFrame:
+    """The good records of ``parse_chunks``: file_id, file_name and the dataset's columns."""
+    loaded = parsed.filter(F.col("outcome") == "loaded")
+    return loaded.drop("record_no", "raw_text", "reason", "outcome")
+
+
 def validate_files(files: DataFrame) -> DataFrame:
     """Per file: status, record end, number of records, and how many of them are malformed."""
     headers = (F.lit(text) for known in DELIVERED_DATASETS for text in (known.name, known.header))
-    header = F.try_element_at(F.create_map(*headers), "dataset")
-    checked = files.select(
-        "file_id",
-        "dataset",
-        _file_status(header).alias("status"),
-        csv_text.record_end("content").alias("record_end"),
-        csv_text.records("content").alias("records"),
-        F.array_size(F.split(header, ",")).alias("width"),
+    status = _file_status(F.try_element_at(F.create_map(*headers), "dataset"))
+    chunks = balanced_chunks(files.withColumn("record_end", csv_text.record_end("content")))
+    of_file = F.struct(status.alias("status"), F.array_size(F.split("header", ",")).alias("width"))
+    checked = chunks.withColumn("file", _computed_once(of_file)).select("*", "file.*")
+    per_file = ("file_id", "dataset", "status", "record_end")
+    is_malformed = ~F.array_size("fields").eqNullSafe(F.col("width"))
+    return (
+        _split_records(checked, *per_file, "width")
+        .groupBy(*per_file)
+        .agg(
+            F.count_if(F.col("record_no") > 0).alias("n_records"),
+            F.when(F.col("status") == "ok", F.count_if(is_malformed)).alias("n_malformed"),
+        )
     )
-    malformed = F.filter(
-        "records", lambda record: ~F.array_size(csv_text.fields(record)).eqNullSafe(F.col("width"))
-    )
-    counts = {
-        "n_records": F.greatest(F.array_size("records") - 1, F.lit(0)),
-        "n_malformed": F.when(F.col("status") == "ok", F.array_size(malformed)),
-    }
-    counted = checked.withColumns({name: count.cast("bigint") for name, count in counts.items()})
-    return counted.drop("records", "width")
 
 
 def infer_column_types(files: DataFrame) -> DataFrame:
     """Per file and header field, the narrowest type that fits all its well-formed records."""
-    headed = files.withColumn("header", csv_text.first_record("content"))
-    headed = headed.withColumn("header", _computed_once(csv_text.fields(F.col("header"))))
+    names = _computed_once(csv_text.fields(F.col("header")))
     cells = (
-        _split_records(headed, "file_id", "header")
-        .filter(F.array_size("fields") == F.array_size("header"))
-        .select("file_id", "header", "record_no", F.posexplode("fields").alias("place", "text"))
+        _split_records(balanced_chunks(files).withColumn("names", names), "file_id", "names")
+        .filter(F.array_size("fields") == F.array_size("names"))
+        .select("file_id", "names", "record_no", F.posexplode("fields").alias("place", "text"))
     )
     text = F.col("text")
     needed = F.when(fits(text, PLAIN_INTEGER), 0).when(fits(text, PLAIN_DECIMAL), 1).otherwise(2)
@@ -92,7 +124,7 @@ def infer_column_types(files: DataFrame) -> DataFrame:
     return cells.groupBy(
         "file_id",
         (F.col("place") + 1).alias("column_no"),
-        F.get("header", "place").alias("column_name"),
+        F.get("names", "place").alias("column_name"),
     ).agg(
         F.coalesce(widest, F.lit("string")).alias("inferred_type"),
         F.count_if(is_value).alias("n_values"),
@@ -100,16 +132,23 @@ def infer_column_types(files: DataFrame) -> DataFrame:
 
 
 def _file_status(expected_header: Column) -> Column:
-    header = csv_text.first_record("content")
+    header = F.col("header")
     matched = F.when(header == expected_header, "ok")
     return matched.when(header.isNull(), "empty").otherwise("bad_header")
 
 
-def _split_records(files: DataFrame, *kept: str) -> DataFrame:
-    """One row per record, the header being number 0, with its raw text and its fields."""
-    numbered = F.posexplode(csv_text.records("content")).alias("record_no", "raw_text")
-    fields = _computed_once(csv_text.fields(F.col("raw_text")))
-    return files.select(*kept, numbered).withColumn("fields", fields)
+def _split_records(chunks: DataFrame, *kept: str) -> DataFrame:
+    """One row per record, the header being number 0, with its raw text and its fields.
+
+    An empty file keeps one row, in which these are null.
+    """
+    numbered = F.posexplode_outer("records").alias("no", "raw_text")
+    return chunks.select(*kept, "chunk_no", numbered).select(
+        *kept,
+        (F.col("chunk_no") * RECORDS_PER_CHUNK + F.col("no")).alias("record_no"),
+        "raw_text",
+        _computed_once(csv_text.fields(F.col("raw_text"))).alias("fields"),
+    )
 
 
 def _computed_once(value: Column) -> Column:

@@ -59,11 +59,13 @@ class Location:
         """The sorted names in this folder, without hidden ones; none if it does not exist."""
         return [name for name in self._all_names() if not name.startswith((".", "_"))]
 
-    def require_replaceable(self, extension: str) -> None:
+    def require_replaceable(self, extension: str, partition_by: str | None = None) -> None:
         """Raise ``NotAnOutput`` if there is more here than an earlier write of such files left."""
         for name in self._all_names():
             is_part = name.startswith("part-") and extension in name.split(".")
-            if not is_part and not name.startswith(_WRITER_FILES):
+            if partition_by and name.startswith(f"{partition_by}="):
+                (self / name).require_replaceable(extension)
+            elif not is_part and not name.startswith(_WRITER_FILES):
                 raise NotAnOutput(f"will not replace {self.path}, which holds {name}")
 
     def fingerprint(self) -> str:

@@ -51,10 +51,10 @@ def output_folder(spark: SparkSession, output_dir: str | None, label: str) -> st
     return str(output_dir or posixpath.join(shared_folder(spark), f"{label}-{uuid.uuid4().hex}"))
 
 
-def write_table(df: DataFrame, path: str) -> DataFrame:
+def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write ``df`` as a Parquet table, replacing an earlier one, and return the stored rows."""
-    Location(df.sparkSession, path).require_replaceable("parquet")
-    return _store(df, path, "overwrite")
+    Location(df.sparkSession, path).require_replaceable("parquet", partition_by)
+    return _store(df, path, "overwrite", partition_by)
 
 
 def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
@@ -75,8 +75,8 @@ def materialize_measuring(df: DataFrame, **measures: Column) -> tuple[DataFrame,
     return materialize(observed), observation.get
 
 
-def _store(df: DataFrame, path: str, mode: str) -> DataFrame:
-    df.write.parquet(path, mode)
+def _store(df: DataFrame, path: str, mode: str, partition_by: str | None = None) -> DataFrame:
+    df.write.parquet(path, mode, partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -4,16 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapwright.plans.rules import screen_revisions
-from gapwright.session import cached
 from gapwright.sources.catalog import (
     AWARD_RANKINGS,
     EXPENDITURE_KEY,
     EXPENDITURE_REVISIONS,
     LANDED_FILES,
 )
-from gapwright.sources.deliveries import parse_files
+from gapwright.sources.deliveries import cut_into_chunks, loaded_rows, parse_chunks
 from gapwright.sources.keyed_table import KeyedTable
-from gapwright.storage.workspace import write_tables
 from gapwright.streaming.runner import StreamRun, drop_redeliveries, read_stream
 
 
@@ -51,25 +49,16 @@ def stream_csv_intake(
     """Load award-ranking files as they land, each once, and quarantine what does not fit.
 
     A file is the same as an earlier one if its name and content are. Only a digest of the two is
-    kept as state.
+    kept as state. Repeats are dropped chunk by chunk, which also deals a large file out to many
+    tasks. The table ``entries`` has a folder for the loaded rows and two for the quarantine.
     """
     landed = read_stream(spark, data_dir, LANDED_FILES)
-    digest = F.unhex(F.sha2(F.to_json(F.struct("file_name", "content")), 256))
+    digest = F.sha2(F.to_json(F.struct("file_name", F.sha2("content", 256))), 256)
     meant = landed.filter(F.col("dataset") == AWARD_RANKINGS.name).withColumn("digest", digest)
-    files = drop_redeliveries(meant, "digest")
+    chunks = cut_into_chunks(meant.select("file_id", "file_name", "digest", "content"))
+    identified = chunks.withColumn("chunk_id", F.concat_ws(":", "digest", "chunk_no"))
+    parsed = parse_chunks(drop_redeliveries(identified, "chunk_id"), AWARD_RANKINGS)
     run = StreamRun(spark, output_dir, "csv_intake")
-
-    def store(batch: DataFrame, batch_no: int) -> None:
-        # Each batch has folders of its own, which a replay after a stop simply writes again.
-        with cached(batch) as new_files:
-            parsed = parse_files(new_files, AWARD_RANKINGS)
-            tables = {
-                f"entries/batch={batch_no}": parsed.rows,
-                f"quarantine/records/batch={batch_no}": parsed.bad_records,
-                f"quarantine/files/batch={batch_no}": parsed.bad_files,
-            }
-            write_tables(tables, run.folder)
-
-    run.on_batch(files, "entries", store)
+    run.append(parsed, "entries", partition_by=["outcome"])
     run.process()
-    return run.stored("entries", like=parse_files(files, AWARD_RANKINGS).rows).drop("file_id")
+    return loaded_rows(run.stored("entries", like=parsed)).drop("file_id")

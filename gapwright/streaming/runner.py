@@ -1,7 +1,7 @@
 """Sources, sinks and the run loop that all streams share."""
 
 import posixpath
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -62,9 +62,10 @@ class StreamRun:
         """Where the stream keeps the table or file ``name``."""
         return f"{self.folder}/{name}"
 
-    def append(self, rows: DataFrame, table: str) -> None:
+    def append(self, rows: DataFrame, table: str, partition_by: Sequence[str] = ()) -> None:
         """Append ``rows`` to a Parquet table, whose commit log lets each batch count once."""
-        self._writers[table] = rows.writeStream.format("parquet").option("path", self.path(table))
+        writer = rows.writeStream.format("parquet").partitionBy(*partition_by)
+        self._writers[table] = writer.option("path", self.path(table))
 
     def on_batch(
         self, rows: DataFrame, name: str, handle: Callable[[DataFrame, int], None]

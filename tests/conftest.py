@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from gapwright.session import build_session, session_settings
-from gapwright.settings import BROADCAST_BYTES, HOT_KEYS, ROWS_PER_TASK
+from gapwright.settings import BROADCAST_BYTES, HOT_KEYS, LARGE_FILE_BYTES, ROWS_PER_TASK
 from tests import made_up
 
 # The tests run thousands of tiny jobs, which end before an optimising compiler could pay off.
@@ -74,8 +74,8 @@ def without_broadcasts(spark):
 
 @pytest.fixture
 def with_small_tasks(spark):
-    """Let a task take so few values or links that test data must be split up."""
-    with session_settings(spark, {ROWS_PER_TASK.name: "10"}):
+    """Let a task take so few values, links or bytes that test data must be split up."""
+    with session_settings(spark, {ROWS_PER_TASK.name: "10", LARGE_FILE_BYTES.name: "150"}):
         yield
 
 

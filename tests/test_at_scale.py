@@ -1,6 +1,7 @@
 """What matters on a cluster: the methods for large data, the shape of plans, and lost tasks."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark import TaskContext
@@ -10,13 +11,15 @@ from gapwright.jobs.cleaning import AWARDS_JOB
 from gapwright.operators.lookup import Lookup
 from gapwright.operators.quantiles import exact_quantiles
 from gapwright.registry import all_queries
-from gapwright.sources.catalog import AWARD_RANKINGS
+from gapwright.sources.catalog import AWARD_RANKINGS, EXPENDITURE, LANDED_FILES
 from gapwright.sources.datasets import load
+from gapwright.sources.deliveries import RECORDS_PER_CHUNK, balanced_chunks, parse_chunks
 from tests.comparing import assert_matches_sql, assert_rows, plan_of
+from tests.made_up import write_dataset
 
 QUERIES = all_queries()
 
-# The queries that choose their method by the size of a lookup or of a group.
+# The queries that choose their method by the size of a lookup, a group or a file.
 SIZE_DEPENDENT = (
     "attainment_box_stats",
     "attainment_gap_patterns",
@@ -27,7 +30,10 @@ SIZE_DEPENDENT = (
     "country_name_match_report",
     "country_research_trends",
     "country_scorecard",
+    "csv_file_validation",
+    "csv_type_inference",
     "expenditure_balance_repair",
+    "expenditure_csv_load",
     "expenditure_keyed_patch",
     "expenditure_vs_score",
     "fill_from_school_history",
@@ -58,7 +64,6 @@ def test_the_methods_for_large_data_give_the_same_rows(
     [
         "attainment_interpolate_gaps",
         "complete_cases",
-        "csv_file_validation",
         "expenditure_chained_imputation",
         "expenditure_trends",
         "fill_mean_by_series",
@@ -89,6 +94,21 @@ def test_scans_are_pruned_and_filtered(spark, awkward_dir, name, columns, pushed
     assert pushed_filter in re.search(r"PushedFilters: .*", plan)[0]
 
 
+def test_only_a_large_files_records_leave_the_task_that_read_them(spark, tmp_path):
+    n_chunks = 60
+    records = (f"Country {no},a,b,{no},,,,," for no in range(1, n_chunks * RECORDS_PER_CHUNK))
+    contents = ["\n".join([EXPENDITURE.header, *records]), *[EXPENDITURE.header, None] * 10]
+    write_dataset(tmp_path, LANDED_FILES, [{"content": content} for content in contents])
+    chunks = balanced_chunks(load(spark, str(tmp_path), LANDED_FILES))
+
+    placed = chunks.select("file_id", F.spark_partition_id().alias("task")).collect()
+    large_file = Counter(chunk.task for chunk in placed if chunk.file_id == 1)
+    assert large_file.total() == n_chunks and max(large_file.values()) < n_chunks / 3
+    assert [chunk.task for chunk in placed if chunk.file_id > 1] == [0] * 20
+    numbered = parse_chunks(chunks, EXPENDITURE).filter("record_no = y1995")
+    assert numbered.count() == n_chunks * RECORDS_PER_CHUNK - 1
+
+
 def failing_once(df):
     """The same rows, from tasks whose first attempt dies after it has passed some of them on."""
 

@@ -82,7 +82,6 @@ def test_a_stray_quote_damages_a_record(spark):
 def test_records_end_in_any_line_break(spark):
     files = ["\N{BYTE ORDER MARK}\nh\ra\r\n\nb", "h\r\n", "h", "\N{BYTE ORDER MARK}", None]
     assert evaluate(spark, csv_text.records, files) == [["h", "a", "b"], ["h"], ["h"], [], []]
-    assert evaluate(spark, csv_text.first_record, files) == ["h", "h", "h", None, None]
     assert evaluate(spark, csv_text.record_end, files) == ["LF", "CRLF", None, None, None]
 
 

@@ -27,12 +27,13 @@ def test_bad_records_and_files_are_quarantined_with_their_reason(spark, tmp_path
         for content in (mixed, "nation,level\nAra,a", None)
     ]
     data_dir = write_dataset(tmp_path / "in", catalog.LANDED_FILES, files)
+    expenditure_csv_load(spark, data_dir, str(tmp_path))
     loaded = expenditure_csv_load(spark, data_dir, str(tmp_path))
     assert_rows(loaded, [(1, "Ara, Rep.", "a ", None, 1.5, None, None, None, None, -2.0)])
-    records = spark.read.parquet(f"{tmp_path}/quarantine/expenditure_records")
+    records = spark.read.parquet(f"{tmp_path}/expenditure_delivered/outcome=quarantined_record")
     expected = [(1, raw_text, reason) for raw_text, reason in bad.items()]
     assert_rows(records.select("file_id", "raw_text", "reason"), expected)
-    refused = spark.read.parquet(f"{tmp_path}/quarantine/expenditure_files")
+    refused = spark.read.parquet(f"{tmp_path}/expenditure_delivered/outcome=quarantined_file")
     assert_rows(refused.select("file_id", "reason"), [(2, "bad_header"), (3, "empty")])
 
 

@@ -85,10 +85,10 @@ def test_a_file_sent_again_later_is_neither_loaded_nor_quarantined_twice(spark,
         data_dir = write_dataset(tmp_path / "in", catalog.LANDED_FILES, files)
         loaded = stream_csv_intake(spark, data_dir, str(tmp_path))
     assert_rows(loaded.select("file_name", "university_name"), [("a.csv", "Ab"), ("b.csv", "Ab")])
-    quarantine = f"{tmp_path}/csv_intake/quarantine"
-    bad_records = spark.read.parquet(f"{quarantine}/records")
+    quarantine = f"{tmp_path}/csv_intake/entries/outcome=quarantined"
+    bad_records = spark.read.parquet(f"{quarantine}_record")
     assert_rows(bad_records.select("reason"), [("bad_number:year",)] * 2)
-    assert_rows(spark.read.parquet(f"{quarantine}/files").select("reason"), [("bad_header",)])
+    assert_rows(spark.read.parquet(f"{quarantine}_file").select("reason"), [("bad_header",)])
 
 
 def test_a_stream_with_an_interval_takes_in_files_until_it_is_stopped(spark, tmp_path):
