@@ -26,4 +26,4 @@ class NotAnOutput(GapwrightError):
 
 
 class InvalidRecipe(GapwrightError):
-    """A recipe holds an unknown setting or method, or arguments that its method does not take."""
+    """A recipe names an unknown setting, method or column, or gives a method wrong arguments."""

@@ -62,6 +62,10 @@ class Recipe:
     repairs: Sequence[Repair] = ()
     single_file: bool = False
 
+    def __post_init__(self) -> None:
+        if isinstance(self.required, str):
+            raise InvalidRecipe(f"required must be a list, such as [{self.required!r}]")
+
     @classmethod
     def from_toml(cls, text: str) -> "Recipe":
         """Read a recipe. Mistakes in it raise ``InvalidRecipe``, before any data is touched."""
@@ -80,6 +84,8 @@ class Recipe:
 
     def clean(self, table: DataFrame) -> Cleaned:
         """Drop and repair, and report the gaps that are left."""
+        if unknown := [column for column in self.required if column not in table.columns]:
+            raise InvalidRecipe(f"the table has no column {unknown[0]!r} to require")
         rows, dropped = split_complete(table, self.required) if self.required else (table, None)
         rows = rows.withColumn("_n_filled", F.lit(0))
         for repair in self.repairs:

@@ -49,8 +49,9 @@ class NumberProfile:
             "n_below": F.sum(F.when(below, n_rows)),
             "n_above": F.sum(F.when(above, n_rows)),
         }
-        counts = ["n_values", "n_below", "n_above"]
-        listed = list_every_column(self._measure(measures), columns or self._columns, counts)
+        shown = columns or self._columns
+        boxes = self._measure(measures).filter(F.col("column_name").isin(*shown))
+        listed = list_every_column(boxes, shown, ["n_values", "n_below", "n_above"])
         return listed.select("column_name", "n_values", *QUARTILES, *measures)
 
     def histograms(self, n_bins: int) -> DataFrame:

@@ -103,6 +103,7 @@ def test_a_publishers_file_is_profiled_repaired_and_published(spark, tmp_path):
     [
         ("required = [", "Invalid value"),
         ('needed = ["name"]', "needed"),
+        ('required = "name"', "must be a list"),
         ('[[repairs]]\nmethod = "guess"', "'guess' is not one of"),
         ('[[repairs]]\nmethod = "mean"', "column"),
         ('[[repairs]]\nmethod = "mean"\ncolumn = "a"\nby = "b"', "by"),
@@ -111,3 +112,8 @@ def test_a_publishers_file_is_profiled_repaired_and_published(spark, tmp_path):
 def test_a_mistaken_recipe_is_refused(text, complaint):
     with pytest.raises(InvalidRecipe, match=complaint):
         Recipe.from_toml(text)
+
+
+def test_only_a_column_of_the_table_can_be_required(series):
+    with pytest.raises(InvalidRecipe, match="no column '2012'"):
+        Recipe(required=["2011", "2012"]).clean(series)
