@@ -88,6 +88,8 @@ def _row_bytes(schema: T.StructType) -> Column:
     for field in schema:
         if isinstance(field.dataType, (T.StringType, T.BinaryType)):
             sizes.append(f"zeroifnull(octet_length({quoted(field.name)}))")
+        elif isinstance(getattr(field.dataType, "elementType", None), T.NumericType):
+            sizes.append(f"8L * zeroifnull(array_size({quoted(field.name)}))")
         elif not isinstance(field.dataType, T.AtomicType):
             raise TypeError(f"cannot measure the nested lookup column {field.name}")
     return F.expr(" + ".join(sizes))
