@@ -63,6 +63,11 @@ class Lookup:
         shuffled = rows.join(hot, is_hot, "left_anti").join(entries.hint("merge"), matches, "left")
         return shuffled.unionByName(kept).drop(*slots)
 
+    def unmatched(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key the lookup lacks, for a table in which no key is hot."""
+        entries = self.table.hint("broadcast" if self.is_small else "merge")
+        return rows.join(entries, [rows[part] == entries[part] for part in self._key], "left_anti")
+
     def attach_for_reuse(self, rows: DataFrame, on: Sequence[Column] | None = None) -> DataFrame:
         """``attach`` for a result that is read often: if it takes a shuffle, it is stored."""
         attached = self.attach(rows, on)
