@@ -104,6 +104,11 @@ def pack(buckets: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"bucket": buckets[order[firsts]].astype(np.int64), **lists})
 
 
+def packed_schema(**element_types: str) -> str:
+    """The Spark schema of the rows that ``pack`` makes of such columns."""
+    return ", ".join(["bucket bigint", *(f"{n} array<{t}>" for n, t in element_types.items())])
+
+
 def unpack(packed: pa.Table, *columns: str) -> list[np.ndarray]:
     """The records of rows made by ``pack``, column by column."""
     return [pc.list_flatten(packed[column]).to_numpy() for column in columns]

@@ -52,8 +52,13 @@ class Corpus:
         return self.rows.select(F.col("doc_id").cast("bigint"), "text")
 
     def n_parts(self, bytes_each: int) -> int:
-        """How many parts of about ``bytes_each`` the texts make; at least one."""
-        return max(1, math.ceil(self.n_bytes / bytes_each))
+        """How many parts of at most about ``bytes_each`` to make of the texts.
+
+        Where that would leave tasks of a shuffle idle, parts are up to sixteen times smaller.
+        """
+        n_needed = self.n_bytes / bytes_each
+        n_useful = min(shuffle_width(self.rows.sparkSession), 16 * n_needed)
+        return math.ceil(max(n_needed, n_useful, 1))
 
 
 def with_new_text(docs: DataFrame, text: Column) -> DataFrame:
