@@ -7,9 +7,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapwright.llm.corpus import read_table
+from gapwright.llm.jaccard_join import near_duplicate_classes
 from gapwright.llm.mixing import Mix, MixPlan
 from gapwright.llm.neighbours import VectorIndex
-from gapwright.llm.packing import pack_examples
+from gapwright.llm.packing import list_pieces, pack_examples
 from gapwright.llm.quality_ranking import rank_quality
 from gapwright.llm.quality_rules import judge_documents
 from gapwright.llm.secret_scan import (
@@ -19,6 +20,8 @@ from gapwright.llm.secret_scan import (
     find_secrets,
     labelled_samples,
 )
+from gapwright.llm.suffix_dedup import remove_repeats
+from gapwright.llm.surrogates import replace_personal_data, session_key
 from gapwright.llm.tokenizing import tokenizer_file
 
 TRAINING_MIX = MixPlan(weights=(3, 1, 2), scale=1.5, max_epochs=2)
@@ -34,16 +37,12 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         of_kind = F.filter("secrets", lambda span: span["kind"] == kind)
         return F.size(of_kind).cast("bigint").alias(f"n_{kind}")
 
-    def listed(spans: Column) -> Column:
-        each = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
-        return F.array_join(each, ",")
-
     by_pattern = F.filter("secrets", lambda span: span["kind"] != RANDOM_KIND)
     return scanned.select(
         "doc_id",
         *(count(rule.kind) for rule in RULES),
-        F.sha2(listed(by_pattern), 256).alias("base_sha256"),
-        listed(F.col("secrets")).alias("spans"),
+        F.sha2(_listed(by_pattern), 256).alias("base_sha256"),
+        _listed(F.col("secrets")).alias("spans"),
         count(RANDOM_KIND),
     )
 
@@ -63,6 +62,14 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def pseudonymised_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document's text with surrogates for its personal data, and where they stand."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    replaced = replace_personal_data(docs, session_key(spark), spans="spans")
+    n_surrogates = F.size("spans").cast("bigint").alias("n_surrogates")
+    return replaced.select("doc_id", "text", n_surrogates, _listed(F.col("spans")).alias("spans"))
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each document's quality, learning from the labels of three quarters of the ids."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
@@ -71,23 +78,33 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.select("doc_id", held_out.alias("held_out"), "score", "predicted", "strength")
 
 
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that five-word shingles link at a Jaccard similarity of 0.75 or more."""
+    return near_duplicate_classes(read_table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove every 400 bytes that occur twice in the corpus, and digest what each document keeps."""
+    return remove_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 4,096 tokens, and list where each piece lies."""
     docs = read_table(spark, data_dir, "documents")
     return list_pieces(pack_examples(docs, tokenizer_file(TOKENIZER))).drop("input_ids")
 
 
-def list_pieces(sequences: DataFrame) -> DataFrame:
-    """One row per piece of packed sequences, with the ids that lie there and their CRC-32."""
-    ids = F.expr("substring(input_ids, int(4 * offset + 1), int(4 * length))")
-    return sequences.select("sequence_id", "input_ids", F.inline("pieces")).select(
-        *("doc_id", "start", "length"),
-        F.crc32(ids).alias("ids_crc32"),
-        *("doc_tokens", "sequence_id", "offset", "example_id"),
-        ids.alias("input_ids"),
-    )
-
-
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mix the sources as ``TRAINING_MIX`` says, and count the words taken of each document."""
     return Mix(read_table(spark, data_dir, "documents"), TRAINING_MIX).account()
+
+
+def _listed(spans: Column) -> Column:
+    each = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+    return F.array_join(each, ",")
