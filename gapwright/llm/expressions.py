@@ -59,9 +59,9 @@ def strides_of(array: Column) -> Column:
 
 
 def sorted_contains(ascending: Column, strides: Column, value: Column) -> Column:
-    """Binary search of a sorted array, given its ``strides_of``. False for a null array."""
+    """Binary search of a sorted array, given its ``strides_of``. False if either is null."""
 
     def advance(at: Column, stride: Column) -> Column:
         return F.when(F.get(ascending, at + stride) <= value, at + stride).otherwise(at)
 
-    return F.get(ascending, F.aggregate(strides, F.lit(-1), advance)).eqNullSafe(value)
+    return (F.get(ascending, F.aggregate(strides, F.lit(-1), advance)) == value).eqNullSafe(True)
