@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gapwright.operators.lookup import Lookup
 from gapwright.settings import ROWS_PER_TASK
-from gapwright.storage.workspace import materialize, materialize_measuring
+from gapwright.storage.workspace import discard, materialize, materialize_measuring
 
 log = logging.getLogger(__name__)
 
@@ -32,10 +32,12 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
         "node", "target", F.lit(1).cast("bigint").alias("n_steps"), F.lit(False).alias("ended")
     )
     longest = F.zeroifnull(F.max(F.when(F.col("next_ended"), F.col("next_steps"))))
+    superseded = []
     for n_passes in count():
         steps = paths.toDF("node", "next_target", "next_steps", "next_ended")
         onward = Lookup(steps, ["node"], longest=longest)
-        paths = onward.table.toDF(*paths.columns)
+        discard(*superseded)
+        paths, superseded = onward.table.toDF(*paths.columns), [onward.table]
         if onward.measured["longest"] < 2**n_passes - 1:
             break
         advanced = onward.attach(paths.filter(~ended), on=[F.col("target")]).select(
@@ -71,14 +73,19 @@ def with_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
         log.info("contracting a graph of %d links", n_links)
         merge = Lookup(_least_neighbours(links, salt=len(merges)), ["merged"])
         merges.append(merge)
-        links, n_links = _distinct_links(_renamed(_renamed(links, "a", merge), "b", merge))
+        earlier, halfway = links, materialize(_renamed(links, "a", merge))
+        links, n_links = _distinct_links(_renamed(halfway, "b", merge))
+        discard(earlier, halfway)
 
     # Chaining the merges from the last, smallest one backwards keeps the total work linear.
     roots = Lookup(_merge_few_links(links), ["merged"])
+    discard(links)
     for merge in reversed(merges):
         chained = _renamed(merge.table.toDF("merged", "component"), "component", roots)
-        roots = Lookup(chained.toDF("merged", "merged_into"), ["merged"])
-    return _renamed(nodes.withColumn("component", F.col("node")), "component", roots)
+        earlier, roots = roots.table, Lookup(chained.toDF("merged", "merged_into"), ["merged"])
+        discard(earlier, merge.table)
+    labelled = _renamed(nodes.withColumn("component", F.col("node")), "component", roots)
+    return labelled if roots.is_small else materialize(labelled)
 
 
 def _distinct_links(links: DataFrame) -> tuple[DataFrame, int]:
@@ -116,5 +123,5 @@ def _merge_few_links(links: DataFrame) -> DataFrame:
 
 
 def _renamed(df: DataFrame, column: str, merge: Lookup) -> DataFrame:
-    merged = merge.attach_for_reuse(df, on=[F.col(column)])
+    merged = merge.attach(df, on=[F.col(column)])
     return merged.withColumn(column, F.coalesce("merged_into", column)).drop("merged_into")

@@ -37,6 +37,7 @@ class Lookup:
         n_bytes = F.zeroifnull(F.sum(_row_bytes(table.schema)))
         self.table, self.measured = materialize_measuring(table, n_bytes=n_bytes, **measures)
         self.is_small = self.measured["n_bytes"] <= BROADCAST_BYTES.of(table.sparkSession)
+        self.join_method = "broadcast" if self.is_small else "merge"
         self._key = list(key)
         self._match_nulls = match_nulls
 
@@ -65,7 +66,7 @@ class Lookup:
 
     def unmatched(self, rows: DataFrame) -> DataFrame:
         """The rows whose key the lookup lacks, for a table in which no key is hot."""
-        entries = self.table.hint("broadcast" if self.is_small else "merge")
+        entries = self.table.hint(self.join_method)
         return rows.join(entries, [rows[part] == entries[part] for part in self._key], "left_anti")
 
     def attach_for_reuse(self, rows: DataFrame, on: Sequence[Column] | None = None) -> DataFrame:

@@ -14,12 +14,11 @@ from gapwright.functions.sql import constant_array
 from gapwright.settings import ROWS_PER_TASK
 
 _SAMPLED_PER_SLICE = 100
-_MAX_SLICES = 10_000
 
 
 def with_slices(values: DataFrame, n_values: int) -> DataFrame:
     """Give ``n_values`` rows a ``_slice`` that never falls as their finite ``value`` rises."""
-    n_slices = min(math.ceil(2 * n_values / ROWS_PER_TASK.of(values.sparkSession)), _MAX_SLICES)
+    n_slices = math.ceil(2 * n_values / ROWS_PER_TASK.of(values.sparkSession))
     # Bucketizer needs at least one cut. For a few values any will do.
     cuts = _cuts(values, n_values, n_slices) if n_slices > 1 else [0.0]
     slicer = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="value", outputCol="_slice")

@@ -11,7 +11,7 @@ from gapwright.operators.keys import latest_per_key
 from gapwright.operators.lookup import same_key
 from gapwright.operators.reshape import stack
 from gapwright.storage.location import Location
-from gapwright.storage.workspace import materialize, small_table
+from gapwright.storage.workspace import discard, materialize, small_table
 
 log = logging.getLogger(__name__)
 
@@ -61,9 +61,11 @@ class KeyedTable:
             rows.write.format("noop").mode("append").save()
             return
         kind = "changes" if 0 < len(live) < self._fold_after else "full"
-        if live and kind == "full":
-            rows = self._overlay([*map(self._read_folder, live), materialize(rows)])
+        folded = [materialize(rows)] if live and kind == "full" else []
+        if folded:
+            rows = self._overlay([*map(self._read_folder, live), *folded])
         rows.write.mode("overwrite").parquet(f"{self._folder.path}/{version:010d}-{kind}")
+        discard(*folded)
 
     def _live_folders(self) -> list[str]:
         """The last complete full table and the complete changes after it, oldest first."""

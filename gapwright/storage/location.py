@@ -130,12 +130,6 @@ class Location:
         finally:
             self._fs.delete(staging._path, True)
 
-    def scratch_folder(self) -> "Location":
-        """Make a folder with a new name in this one, to be removed when the application ends."""
-        scratch = self._new_subfolder("scratch")
-        self._fs.deleteOnExit(scratch._path)
-        return scratch
-
     def _all_names(self) -> list[str]:
         statuses = self._fs.listStatus(self._path) if self.exists() else []
         return sorted(status.getPath().getName() for status in statuses)
@@ -144,3 +138,19 @@ class Location:
         folder = self / f"{label}-{uuid.uuid4().hex}"
         self._fs.mkdirs(folder._path)
         return folder
+
+
+class ScratchFolder(Location):
+    """A new folder for intermediate tables, which is removed when the application ends."""
+
+    def __init__(self, parent: Location):
+        super().__init__(parent.spark, parent._new_subfolder("scratch").path, parent._fs)
+        self._fs.deleteOnExit(self._path)
+
+    def table_path(self, table_id: uuid.UUID) -> str:
+        """Where the table with this id lies."""
+        return posixpath.join(self.path, table_id.hex)
+
+    def remove_table(self, table_id: uuid.UUID) -> None:
+        """Free the space of a table that was written here."""
+        self._fs.delete((self / table_id.hex)._path, True)

@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from functools import cache
 from typing import Any
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -18,10 +19,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from gapwright.errors import NoSharedFolder
 from gapwright.session import map_by_key
-from gapwright.storage.location import Location
+from gapwright.storage.location import Location, ScratchFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Where ``materialize`` has put each table that it returned.
+_INTERMEDIATES: WeakKeyDictionary[DataFrame, tuple[ScratchFolder, uuid.UUID]] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints.
@@ -42,8 +46,8 @@ def _local_folder() -> str:
 
 
 @cache
-def _scratch_folder(spark: SparkSession) -> str:
-    return Location(spark, shared_folder(spark)).scratch_folder().path
+def _scratch_folder(spark: SparkSession) -> ScratchFolder:
+    return ScratchFolder(Location(spark, shared_folder(spark)))
 
 
 def output_folder(spark: SparkSession, output_dir: str | None, label: str) -> str:
@@ -65,7 +69,17 @@ def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, Data
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into an intermediate table that lasts until the application ends."""
-    return _store(df, f"{_scratch_folder(df.sparkSession)}/{uuid.uuid4().hex}", "errorifexists")
+    folder, table_id = _scratch_folder(df.sparkSession), uuid.uuid4()
+    stored = _store(df, folder.table_path(table_id), "errorifexists")
+    _INTERMEDIATES[stored] = folder, table_id
+    return stored
+
+
+def discard(*tables: DataFrame) -> None:
+    """Free tables that ``materialize`` returned and that nothing will read again."""
+    for table in tables:
+        folder, table_id = _INTERMEDIATES.pop(table)
+        folder.remove_table(table_id)
 
 
 def materialize_measuring(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
