@@ -5,13 +5,22 @@ dialect an empty field is null, ``""`` is empty text, and quotes inside quotes a
 """
 
 import uuid
-
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, Observation, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import (
+    Column,
+    DataFrame,
+    DataFrameReader,
+    DataFrameWriter,
+    Observation,
+    SparkSession,
+)
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gapwright.functions.csv_text import is_damaged
 from gapwright.functions.missing import any_of
+from gapwright.functions.sql import quoted
 from gapwright.storage.location import Location
 
 SINGLE_FILE_NAME = "part-00000.csv"
@@ -24,23 +33,36 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 _PUBLISHED = {"lineSep": "\n", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+_INFERRED_TYPES = (T.IntegerType(), T.LongType(), T.DecimalType(38), T.DoubleType(), T.StringType())
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: T.StructType | str | None = None
+    spark: SparkSession, path: str, schema: T.StructType | str | None = None, **added: Column
 ) -> DataFrame:
     """Read a CSV file or folder whose records end in CR, LF or CRLF.
 
-    A header or record that does not fit ``schema`` fails the read. Without a schema the numeric
-    columns are found out, at the cost of one more pass over the data.
+    A header, record or cell that does not fit ``schema`` fails the read. Outside of text columns,
+    ``""`` is null. Without a schema the numeric columns are found out, at the cost of one more pass
+    over the data. The ``added`` columns may refer to a file's ``_metadata``.
 
-    Spark gives each file to a single task if records may span lines. So the lines are checked
-    first, in parallel, and if each is a whole record, files of any size are shared among tasks.
+    Spark gives a file to a single task if its records may span lines. So the lines are checked
+    first, in parallel, and every file in which each is a whole record is shared among tasks.
     """
-    spans_lines = not spark.read.text(path).filter(is_damaged(F.col("value"))).isEmpty()
-    reader = _reader(spark).options(multiLine=spans_lines, enforceSchema=False)
-    return reader.csv(path, schema or _numbers_and_texts(reader.csv(path, inferSchema=True).schema))
+    schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    names = schema.names if schema else read_header(spark, path)
+    file = F.col("_metadata.file_path")
+    damaged = spark.read.text(path).filter(is_damaged(F.col("value"))).select(file).distinct()
+    # At most one row per file, all of which Spark has listed here already.
+    spanning = [name for (name,) in damaged.collect()]
+
+    def read(spans_lines: bool) -> DataFrame:
+        reader = _reader(spark).options(multiLine=spans_lines, enforceSchema=False)
+        rows = reader.csv(path, T.StructType([T.StructField(n, T.StringType()) for n in names]))
+        return rows.filter(file.isin(spanning) == spans_lines).withColumns(added)
+
+    texts = read(False).union(read(True)) if spanning else read(False)
+    return texts.select(*map(_typed, schema or _inferred(texts, names)), *added)
 
 
 def read_header(spark: SparkSession, path: str) -> list[str]:
@@ -69,13 +91,27 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> DataFrame:
     return _reader(spark).options(**_PUBLISHED).csv(path, schema=df.schema, multiLine=multi_line)
 
 
-def _numbers_and_texts(inferred: T.StructType) -> T.StructType:
-    """All but numbers stay text. Spark would take the ratio '5:5' for five past five today."""
-    schema = T.StructType()
-    for field in inferred:
-        is_number = isinstance(field.dataType, T.NumericType)
-        schema.add(field.name, field.dataType if is_number else T.StringType())
-    return schema
+def _typed(field: T.StructField) -> Column:
+    text = F.col(quoted(field.name))
+    if isinstance(field.dataType, T.StringType):
+        return text
+    complaint = f"MALFORMED_RECORD: {field.name} must be {field.dataType.simpleString()}, not "
+    value = F.coalesce(text.try_cast(field.dataType), F.raise_error(F.concat(F.lit(complaint), text)))
+    return F.when(text != "", value).alias(field.name)
+
+
+def _inferred(texts: DataFrame, names: Sequence[str]) -> T.StructType:
+    """Each column's narrowest number type, else text. Spark would take '5:5' for a time of day."""
+
+    def narrowest(text: Column) -> Column:
+        *whole, fraction, _ = (text.try_cast(kind).isNotNull() for kind in _INFERRED_TYPES)
+        is_whole = text.rlike(r"^\s*[+-]?[0-9]+\s*$")
+        fits = [*(is_whole & fit for fit in whole), fraction, F.lit(True)]
+        return F.max(F.when(text != "", F.coalesce(*map(F.when, fits, range(len(fits))))))
+
+    places = texts.agg(*(narrowest(F.col(quoted(name))) for name in names)).first() if names else ()
+    kinds = (_INFERRED_TYPES[-1 if place is None else place] for place in places)
+    return T.StructType(list(map(T.StructField, names, kinds)))
 
 
 def _write_one_file(df: DataFrame, folder: Location) -> None:

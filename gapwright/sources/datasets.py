@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapwright.errors import SchemaMismatch
+from gapwright.functions.sql import quoted
 from gapwright.session import map_by_key
-from gapwright.sources.catalog import STAMPED_COLUMNS, Dataset, heading
+from gapwright.sources.catalog import Dataset, heading
 from gapwright.sources.csv_files import read_csv, read_header
 from gapwright.storage.location import Location
 from gapwright.storage.workspace import materialize
@@ -23,56 +24,62 @@ def locate(spark: SparkSession, data_dir: str, dataset: Dataset) -> Location:
     raise FileNotFoundError(f"no {dataset.name}.parquet or {dataset.name}.csv in {data_dir}")
 
 
-def load(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
-    """Read a dataset, raising ``SchemaMismatch`` unless it has the declared columns and types."""
+def load(
+    spark: SparkSession, data_dir: str, dataset: Dataset, keep_extra_columns: bool = False
+) -> DataFrame:
+    """Read a dataset, raising ``SchemaMismatch`` unless it has the declared columns and types.
+
+    With ``keep_extra_columns`` it may have others too. They come last, and from CSV as text.
+    """
     path = locate(spark, data_dir, dataset).path
-    if path.endswith(".csv"):
-        return _load_csv(spark, path, dataset)
-    table = spark.read.parquet(path)
-    _require_types(dataset, dict(table.dtypes))
-    return table if table.columns == dataset.columns else table.select(*dataset.columns)
+    is_csv = path.endswith(".csv")
+    table = _with_plain_names(_read_csv(spark, path, dataset) if is_csv else spark.read.parquet(path))
+    extra = [name for name in table.columns if keep_extra_columns and name not in dataset.types]
+    _require_types(dataset, {name: kind for name, kind in table.dtypes if name not in extra})
+    if table.columns != [*dataset.columns, *extra]:
+        table = table.select(*dataset.columns, *extra)
+    # Parsing CSV up front checks every value, fixes the stamped ids, and lets later scans be split.
+    return materialize(table) if is_csv else table
 
 
 def load_all(
-    spark: SparkSession, data_dir: str, datasets: Iterable[Dataset]
+    spark: SparkSession,
+    data_dir: str,
+    datasets: Iterable[Dataset],
+    keep_extra_columns: bool = False,
 ) -> dict[str, DataFrame]:
     """``load`` several datasets by name, listing and checking their files at the same time."""
     wanted = {dataset.name: dataset for dataset in datasets}
-    return map_by_key(spark, lambda name: load(spark, data_dir, wanted[name]), wanted)
+    return map_by_key(
+        spark, lambda name: load(spark, data_dir, wanted[name], keep_extra_columns), wanted
+    )
 
 
 def load_undeclared(spark: SparkSession, path: str) -> DataFrame:
-    """Read any table: CSV with inferred types if ``path`` ends in '.csv', else Parquet.
-
-    Spark takes points and backticks in a column's name for syntax, so they become underscores.
-    """
+    """Read any table: CSV with inferred types if ``path`` ends in '.csv', else Parquet."""
     is_csv = path.rstrip("/").lower().endswith(".csv")
-    table = read_csv(spark, path) if is_csv else spark.read.parquet(path)
-    table = table.toDF(*(re.sub("[.`]", "_", name) for name in table.columns))
+    table = _with_plain_names(read_csv(spark, path) if is_csv else spark.read.parquet(path))
     return materialize(table) if is_csv else table
 
 
-def _load_csv(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame:
-    """Parse CSV once into an intermediate table, stamping ids and times if the files lack them.
+def _with_plain_names(table: DataFrame) -> DataFrame:
+    """Spark takes points and backticks in a column's name for syntax, so they become underscores."""
+    names = [re.sub("[.`]", "_", name) for name in table.columns]
+    return table if names == table.columns else table.toDF(*names)
 
-    Parsing up front checks every value, fixes the stamped ids, and lets later scans be split.
-    """
-    headings = read_header(spark, path)
-    by_heading = {heading(column): column for column in dataset.columns}
-    columns = [by_heading.get(name, name) for name in headings]
-    unstamped = [name for name in STAMPED_COLUMNS if name in dataset.types and name not in columns]
-    types = {column: dataset.types.get(column, "string") for column in columns + unstamped}
-    _require_types(dataset, types)
 
-    renamed = dict(zip(headings, columns))
-    schema = ", ".join(f"`{name}` {types[column]}" for name, column in renamed.items())
+def _read_csv(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame:
+    """A dataset's CSV files under its column names, with ids and times if the files lack them."""
+    by_heading = {heading(column): column for column in dataset.columns}
+    renamed = {name: by_heading.get(name, name) for name in read_header(spark, path)}
+    fields = (f"{quoted(name)} {dataset.types.get(new, 'string')}" for name, new in renamed.items())
+    lacking = dataset.types.keys() - renamed.values()
     modified = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
-    stamps = {
-        "record_id": F.monotonically_increasing_id(),
-        "received_at": F.convert_timezone(None, F.lit("UTC"), modified),
-    }
-    rows = read_csv(spark, path, schema).withColumns({name: stamps[name] for name in unstamped})
-    return materialize(rows.withColumnsRenamed(renamed).select(*dataset.columns))
+    arrival = {"received_at": F.convert_timezone(None, F.lit("UTC"), modified)}
+    rows = read_csv(spark, path, ", ".join(fields), **(arrival if "received_at" in lacking else {}))
+    if "record_id" in lacking:
+        rows = rows.withColumn("record_id", F.monotonically_increasing_id())
+    return rows.withColumnsRenamed(renamed)
 
 
 def _require_types(dataset: Dataset, found: Mapping[str, str]) -> None:

@@ -1,5 +1,6 @@
 """CSV round trips, declared schemas, keyed tables, versions and the shared folder."""
 
+import csv
 import math
 import random
 from datetime import datetime
@@ -12,11 +13,11 @@ from gapwright.errors import NoSharedFolder, NotAnOutput, SchemaMismatch
 from gapwright.session import session_settings
 from gapwright.sources.catalog import AWARD_RANKINGS, EXPENDITURE, SCHOOL_COUNTRIES
 from gapwright.sources.csv_files import read_csv, write_csv
-from gapwright.sources.datasets import load
+from gapwright.sources.datasets import load, load_undeclared
 from gapwright.sources.keyed_table import KeyedTable
 from gapwright.storage.location import Location
 from gapwright.storage.versions import latest_version, new_version
-from gapwright.storage.workspace import materialize, shared_folder, write_table
+from gapwright.storage.workspace import discard, materialize, shared_folder, write_table
 from tests.comparing import assert_rows
 
 CELLS = "a string, no int, x double, at timestamp_ntz, b string"
@@ -85,6 +86,40 @@ def test_a_large_file_is_split_unless_records_span_lines(spark, tmp_path, end, n
         assert_rows(rows, [(no, name) for no in range(2000)])
 
 
+def test_only_the_file_with_a_line_break_in_a_field_stays_whole(spark, tmp_path):
+    (tmp_path / "plain one.csv").write_text("no,name\n" + "1,Ara\n" * 5000)
+    (tmp_path / "broken [2].csv").write_text('no,name\n2,"Ara,\nRep."\n')
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
+        rows = read_csv(spark, str(tmp_path), "no int, name string")
+        assert rows.selectExpr("spark_partition_id()").distinct().count() > 2
+        assert_rows(rows, [(1, "Ara")] * 5000 + [(2, "Ara,\nRep.")])
+
+
+def test_quoted_empty_numbers_are_null_but_text_among_numbers_fails(spark, tmp_path):
+    def write(figure):
+        with (tmp_path / "expenditure.csv").open("w", newline="") as file:
+            records = [EXPENDITURE.header.split(","), ["Ara", "", "x", figure, *"11111"], [""] * 9]
+            csv.writer(file, quoting=csv.QUOTE_ALL).writerows(records)
+
+    write("1.5")
+    expected = [("Ara", "", "x", 1.5, *[1] * 5), ("", "", "", *[None] * 6)]
+    assert_rows(load(spark, str(tmp_path), EXPENDITURE).drop("record_id"), expected)
+    assert_rows(load_undeclared(spark, str(tmp_path / "expenditure.csv")), expected)
+    write("n/a")
+    with pytest.raises(Exception, match="1995 must be double, not n/a"):
+        load(spark, str(tmp_path), EXPENDITURE)
+
+
+def test_only_an_intermediate_table_can_be_discarded(spark, tmp_path):
+    stored, own = materialize(spark.range(3)), write_table(spark.range(3), str(tmp_path))
+    files = [Path(name.removeprefix("file://")) for name in stored.inputFiles()]
+    assert files[0].exists()
+    discard(stored)
+    assert not files[0].parent.exists()
+    with pytest.raises(KeyError):
+        discard(own)
+
+
 def test_types_are_inferred_without_a_schema(spark, tmp_path):
     (tmp_path / "in.csv").write_text('name,1995,n\r"Ara, Rep.",4.5,1\rBel,,2', newline="")
     rows = read_csv(spark, str(tmp_path / "in.csv"))
