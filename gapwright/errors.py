@@ -27,3 +27,7 @@ class NotAnOutput(GapwrightError):
 
 class InvalidRecipe(GapwrightError):
     """A recipe names an unknown setting, method or column, or gives a method wrong arguments."""
+
+
+class CheckpointMismatch(GapwrightError):
+    """A stream's table was not written under the checkpoint that the stream would resume from."""

@@ -12,7 +12,10 @@ from gapwright.sources.catalog import (
 )
 from gapwright.sources.deliveries import cut_into_chunks, loaded_rows, parse_chunks
 from gapwright.sources.keyed_table import KeyedTable
-from gapwright.streaming.runner import StreamRun, drop_redeliveries, read_stream
+from gapwright.streaming.runner import StreamRun, read_stream
+
+_CELL = [*EXPENDITURE_KEY, "year"]
+_REVISION = ("revision_id", "origin", "amount", "issued_at")
 
 
 def stream_revision_upsert(
@@ -23,21 +26,20 @@ def stream_revision_upsert(
     Newest means the latest issued_at, then the greatest revision_id. Revisions that address no cell
     are quarantined.
     """
-    cell = [*EXPENDITURE_KEY, "year"]
     revisions, set_aside = screen_revisions(read_stream(spark, data_dir, EXPENDITURE_REVISIONS))
-    revision = F.struct("revision_id", "origin", "amount", "issued_at")
-    figures = (
-        drop_redeliveries(revisions.drop("received_at"), "revision_id")
-        .groupBy(*cell)
-        .agg(
-            F.max_by(revision, F.struct("issued_at", "revision_id")).alias("newest"),
-            F.count("*").alias("n_revisions"),
-        )
-        .select(*cell, "newest.*", "n_revisions")
-    )
+    figures = revisions.select(*_CELL, *_REVISION, F.lit(1).cast("bigint").alias("n_revisions"))
     run = StreamRun(spark, output_dir, "revision_upsert")
-    table = KeyedTable(spark, run.path("figures"), figures.schema, cell)
-    run.on_batch(figures, "figures", table.upsert)
+    table = KeyedTable(spark, run.path("figures"), figures.schema, _CELL)
+
+    def revise(new: DataFrame, batch_no: int) -> None:
+        contenders = new.unionByName(table.read().join(new, _CELL, "left_semi"))
+        cells = contenders.groupBy(*_CELL).agg(
+            F.max_by(F.struct(*_REVISION), F.struct("issued_at", "revision_id")).alias("newest"),
+            F.sum("n_revisions").alias("n_revisions"),
+        )
+        table.upsert(cells.select(*_CELL, "newest.*", "n_revisions"), batch_no)
+
+    run.on_first_deliveries(figures, "revision_id", "figures", revise)
     run.append(set_aside, "quarantine")
     run.process()
     return table.read()
@@ -49,7 +51,7 @@ def stream_csv_intake(
     """Load award-ranking files as they land, each once, and quarantine what does not fit.
 
     A file is the same as an earlier one if its name and content are. Only a digest of the two is
-    kept as state. Repeats are dropped chunk by chunk, which also deals a large file out to many
+    remembered. Repeats are dropped chunk by chunk, which also deals a large file out to many
     tasks. The table ``entries`` has a folder for the loaded rows and two for the quarantine.
     """
     landed = read_stream(spark, data_dir, LANDED_FILES)
@@ -57,8 +59,13 @@ def stream_csv_intake(
     meant = landed.filter(F.col("dataset") == AWARD_RANKINGS.name).withColumn("digest", digest)
     chunks = cut_into_chunks(meant.select("file_id", "file_name", "digest", "content"))
     identified = chunks.withColumn("chunk_id", F.concat_ws(":", "digest", "chunk_no"))
-    parsed = parse_chunks(drop_redeliveries(identified, "chunk_id"), AWARD_RANKINGS)
     run = StreamRun(spark, output_dir, "csv_intake")
-    run.append(parsed, "entries", partition_by=["outcome"])
+
+    def load_chunks(new: DataFrame, batch_no: int) -> None:
+        parsed = parse_chunks(new, AWARD_RANKINGS)
+        run.write_batch(parsed, "entries", batch_no, partition_by=["outcome"])
+
+    run.on_first_deliveries(identified, "chunk_id", "entries", load_chunks)
     run.process()
-    return loaded_rows(run.stored("entries", like=parsed)).drop("file_id")
+    stored = run.stored("entries", like=parse_chunks(identified, AWARD_RANKINGS))
+    return loaded_rows(stored).drop("file_id")

@@ -1,18 +1,26 @@
 """Sources, sinks and the run loop that all streams share."""
 
 import posixpath
-from collections.abc import Callable, Iterator, Sequence
+import uuid
+from collections.abc import Callable, Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from gapwright.session import session_settings
+from gapwright.errors import CheckpointMismatch
+from gapwright.operators.lookup import same_key
+from gapwright.session import run_concurrently, session_settings
 from gapwright.settings import STREAM_BATCH_BYTES, STREAM_INTERVAL_SECONDS
 from gapwright.sources.catalog import Dataset
 from gapwright.sources.datasets import load, locate
-from gapwright.storage.workspace import output_folder
+from gapwright.sources.keyed_table import KeyedTable
+from gapwright.storage.location import Location
+from gapwright.storage.workspace import discard, materialize, output_folder, small_table
+
+BatchHandler = Callable[[DataFrame, int], None]
+
+_STREAM_ID = "_stream_id.json"
 
 # Without a watermark, state grows with the number of keys, so it is kept on disk, not on the heap.
 _STATE_DEFAULTS = {
@@ -34,22 +42,6 @@ def read_stream(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFra
     return reader.option("maxBytesPerTrigger", batch_bytes).parquet(f"{folder}/{{{name}}}")
 
 
-def drop_redeliveries(stream: DataFrame, key: str) -> DataFrame:
-    """Let one row through for each value of ``key``, in whichever batches its copies come.
-
-    Spark's deduplication sends all copies to one task. Dropping those within each Arrow batch
-    beforehand keeps a row that was delivered a million times from overloading that task.
-    """
-
-    # Nested, so that it is shipped by value and executors need not import this package.
-    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, firsts = np.unique(batch[key].to_numpy(zero_copy_only=False), return_index=True)
-            yield batch.take(firsts)
-
-    return stream.mapInArrow(first_copies, stream.schema).dropDuplicates([key])
-
-
 class StreamRun:
     """The sinks of one stream, whose tables and checkpoints lie in ``<output_dir>/<name>``."""
 
@@ -62,22 +54,53 @@ class StreamRun:
         """Where the stream keeps the table or file ``name``."""
         return f"{self.folder}/{name}"
 
-    def append(self, rows: DataFrame, table: str, partition_by: Sequence[str] = ()) -> None:
+    def append(self, rows: DataFrame, table: str) -> None:
         """Append ``rows`` to a Parquet table, whose commit log lets each batch count once."""
-        writer = rows.writeStream.format("parquet").partitionBy(*partition_by)
-        self._writers[table] = writer.option("path", self.path(table))
+        self._writers[table] = rows.writeStream.format("parquet").option("path", self.path(table))
 
-    def on_batch(
-        self, rows: DataFrame, name: str, handle: Callable[[DataFrame, int], None]
-    ) -> None:
+    def on_batch(self, rows: DataFrame, table: str, handle: BatchHandler) -> None:
         """Pass each batch's new or changed rows to ``handle``, which must tolerate a replay."""
-        self._writers[name] = rows.writeStream.outputMode("update").foreachBatch(handle)
+        self._writers[table] = rows.writeStream.outputMode("update").foreachBatch(handle)
+
+    def on_first_deliveries(
+        self, rows: DataFrame, key: str, table: str, handle: BatchHandler
+    ) -> None:
+        """``on_batch`` for one row per value of ``key``, in whichever batches its copies come.
+
+        A stream's own deduplication sends all copies to one task. Within a batch Spark combines
+        them before the shuffle instead, and the keys of earlier batches are kept in a table.
+        """
+        schema = rows.select(F.col(key).alias("_seen"), F.lit(0).cast("bigint").alias("_in")).schema
+
+        def handle_new(batch: DataFrame, batch_no: int) -> None:
+            seen = KeyedTable(batch.sparkSession, self.path(f"{table}/_seen"), schema, ["_seen"])
+            earlier = seen.read().filter(F.col("_in") < batch_no)
+            is_known = same_key([F.col(key)], ["_seen"])
+            new = materialize(batch.dropDuplicates([key]).join(earlier, is_known, "left_anti"))
+            keys = new.select(key, F.lit(batch_no).cast("bigint")).toDF(*schema.names)
+            run_concurrently(
+                batch.sparkSession, lambda: handle(new, batch_no), lambda: seen.upsert(keys, batch_no)
+            )
+            discard(new)
+
+        self.on_batch(rows, table, handle_new)
+
+    def write_batch(
+        self, rows: DataFrame, table: str, batch_no: int, partition_by: Sequence[str] = ()
+    ) -> None:
+        """Add a batch's rows to a Parquet table in folders of their own, which a replay replaces."""
+        writer = rows.withColumn("batch_no", F.lit(batch_no)).write.mode("overwrite")
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*partition_by, "batch_no").parquet(self.path(table))
 
     def process(self) -> None:
         """Run all sinks from where they last stopped, until they have seen all input so far.
 
         With ``STREAM_INTERVAL_SECONDS`` they go on until they are stopped or one of them fails.
+        If a table and its checkpoint do not belong together, ``CheckpointMismatch`` is raised.
         """
+        for table in self._writers:
+            self._bind_to_checkpoint(table)
         queries, conf = [], self._spark.conf
         settings = {name: conf.get(name, None) or value for name, value in _STATE_DEFAULTS.items()}
         interval = STREAM_INTERVAL_SECONDS.of(self._spark)
@@ -96,4 +119,26 @@ class StreamRun:
 
     def stored(self, table: str, like: DataFrame) -> DataFrame:
         """Read a table that the stream has appended to, which has the columns of ``like``."""
+        if not Location(self._spark, self.path(table)).names():
+            return small_table(self._spark, [], like.schema.toDDL())
         return self._spark.read.schema(like.schema).parquet(self.path(table)).select(*like.columns)
+
+    def _bind_to_checkpoint(self, table: str) -> None:
+        """Give a new table and its checkpoint one id, and require that of those that have started.
+
+        Under another checkpoint batch numbers start again, and new rows would pass for replays.
+        """
+        folders = [Location(self._spark, self.path(f"{under}{table}")) for under in ("", "checkpoints/")]
+        marks = [folder / _STREAM_ID for folder in folders]
+        ids = [mark.read_json() for mark in marks if mark.exists()]
+        started = [bool(folder.names()) for folder in folders]
+        is_unmarked_pair = not ids and all(started)
+        if len(set(ids)) > 1 or (len(ids) < 2 and any(started) and not is_unmarked_pair):
+            raise CheckpointMismatch(
+                f"{folders[0].path} was not written under {folders[1].path}; "
+                "restore both, or start afresh in another output folder"
+            )
+        stream_id = ids[0] if ids else uuid.uuid4().hex
+        for mark in marks:
+            if not mark.exists():
+                mark.write_json(stream_id)

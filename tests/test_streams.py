@@ -1,11 +1,13 @@
 """Streams give the batch answer however their input is cut, stopped and resumed."""
 
+import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
+from gapwright.errors import CheckpointMismatch
 from gapwright.session import session_settings
 from gapwright.settings import STREAM_BATCH_BYTES, STREAM_INTERVAL_SECONDS
 from gapwright.sources import catalog
@@ -108,3 +110,12 @@ def test_a_stream_with_an_interval_takes_in_files_until_it_is_stopped(spark, tmp
         finally:
             query.stop()
     assert_rows(following.result(), [(2011, 2, 0, "5:5", 1, "5:5")])
+
+
+@pytest.mark.parametrize("kept", ["fill_values", "checkpoints"])
+def test_a_table_and_a_checkpoint_cannot_go_on_without_each_other(spark, tmp_path, kept):
+    data_dir = write_dataset(tmp_path / "in", catalog.TEACHING_RANKINGS, [{"year": 2011}])
+    stream_ratio_mode(spark, data_dir, str(tmp_path / "old"))
+    shutil.copytree(tmp_path / "old/ratio_mode" / kept, tmp_path / "new/ratio_mode" / kept)
+    with pytest.raises(CheckpointMismatch):
+        stream_ratio_mode(spark, data_dir, str(tmp_path / "new"))
