@@ -3,15 +3,17 @@
 An edit inserts, deletes or replaces one code point, anywhere in the name.
 """
 
-from collections.abc import Iterator, Sequence
-from itertools import combinations, product
-from typing import NamedTuple
+from functools import reduce
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gapwright.functions.sql import constant_array
 from gapwright.operators.lookup import Lookup
 from gapwright.operators.reshape import spread
+from gapwright.session import map_concurrently
+from gapwright.storage.workspace import materialize
 
 MAX_EDITS = 2
 
@@ -21,6 +23,9 @@ _SEGMENTS = 6
 # A name is compared directly with at most this many others that share a signature.
 MAX_DIRECT_CANDIDATES = 32
 
+# Up to so many cut-out characters, every way to delete two of them is listed.
+_SHORT_CUT = 16
+
 
 def one_edit_links(names: DataFrame) -> DataFrame:
     """Links ``(a, b)`` between nodes that connect all distinct ``(node, name)`` one edit apart.
@@ -57,28 +62,39 @@ def nearest_names(
 
     Ties go to the least listed name. Both tables are scanned more than once.
 
-    A signature is a name with two of its segments cut out, and close names must share one. Where
-    more than ``max_direct`` listed names share a signature, as with a common long prefix, the text
-    that was cut out joins the key, with up to two characters deleted. No close name is missed.
+    A signature is a name with the segments of its two edits cut out, and close names must share
+    one. Where more than ``max_direct`` listed names do, as with a common long prefix, those segments
+    are divided again. Once they are short, their text joins the key, with up to two characters
+    deleted. So a name's rows grow in proportion to its length, and no close name is missed.
     """
+    index = _whole_names(listed, gains=[(0, 0)])
+    probes = _whole_names(sought, gains=list(product((-1, 0, 1), repeat=2)))
     # Signatures are matched by their hash. A collision only adds a pair that is then ruled out.
-    slot = F.xxhash64("signature")
-    index = _signatures(listed, [cut for cut in _cuts() if cut.shift == cut.growth == 0])
-    sizes = index.groupBy(slot.alias("slot")).agg((F.count("*") > max_direct).alias("crowded"))
-    crowds = Lookup(sizes.filter("crowded"), ["slot"])
-    index = crowds.attach(index, on=[slot])
-
-    # Names that differ only at the deleted places are equally near, so the least speaks for all.
-    key = F.xxhash64("signature", "remainder").alias("key")
-    refined = _with_remainders(index.filter("crowded"))
-    alike = refined.groupBy(key, "signature", "remainder", "first", "second")
-    speakers = alike.agg(F.min("name").alias("name"))
-    direct = _with_remainders(index.filter(F.col("crowded").isNull()))
-    candidates = speakers.select("key", "name").union(direct.select(key, "name"))
-
-    probes = _with_remainders(crowds.attach(_signatures(sought, list(_cuts())), on=[slot]))
+    key, goes_on = F.xxhash64("signature", "remainder").alias("key"), F.col("is_long").eqNullSafe(True)
+    candidates, questions = [], []
+    while True:
+        index, probes = _narrowed(index), _narrowed(probes)
+        sizes = index.groupBy("signature").agg(
+            (F.count("*") > max_direct).alias("crowded"),
+            (F.max(F.length("cut_out")) > _SHORT_CUT).alias("is_long"),
+        )
+        crowds = Lookup(sizes.filter("crowded"), ["signature"], n_long=F.count_if("is_long"))
+        index, probes = crowds.attach(index), crowds.attach(probes)
+
+        # Names that differ only at the deleted places are equally near, so the least speaks for all.
+        refined = _with_remainders(index.filter(F.col("crowded") & ~goes_on))
+        alike = refined.groupBy(key, "signature", "remainder", "first", "second")
+        candidates.append(alike.agg(F.min("name").alias("name")).select("key", "name"))
+        candidates.append(_with_remainders(index.filter(F.isnull("crowded"))).select(key, "name"))
+        questions.append(_with_remainders(probes.filter(~goes_on)).select(key, "name"))
+        if not crowds.measured["n_long"]:
+            break
+        unsettled = (rows.filter(goes_on).drop("crowded", "is_long") for rows in (index, probes))
+        index, probes = map_concurrently(listed.sparkSession, materialize, unsettled)
+
     # Spark cannot foresee how far the names fan out, so it is kept from broadcasting either side.
-    pairs = probes.select(key, "name").join(candidates.toDF("key", "nearest").hint("merge"), "key")
+    answers = reduce(DataFrame.union, candidates).toDF("key", "nearest").hint("merge")
+    pairs = reduce(DataFrame.union, questions).join(answers, "key")
     close = pairs.withColumn("n_edits", F.levenshtein("name", "nearest", MAX_EDITS))
     best = F.min(F.struct("n_edits", "nearest")).alias("best")
     chosen = close.filter(F.col("n_edits") >= 0).groupBy("name").agg(best)
@@ -111,58 +127,45 @@ def _contested_quarters(names: DataFrame) -> DataFrame:
     return Lookup(shared, ["rest"]).attach(quarters, on=[rest]).filter("contested")
 
 
-class _Cut(NamedTuple):
-    """Two stretches of segments to cut out of a listed name, and how edits changed their length.
+def _whole_names(names: DataFrame, gains: list[tuple[int, int]]) -> DataFrame:
+    """Per name and pair of ``gains`` in length: the listed name's length, and where each edit is.
 
-    ``shift`` is the number of characters that the first stretch gained, ``growth`` that of both.
+    An edit lies from its start to its end in the listed name, which at first is anywhere.
     """
+    pairs = constant_array([{"gain1": a, "gain2": b} for a, b in gains], "struct<gain1: int, gain2: int>")
+    rows = spread(names.select("name"), ["name"]).select("name", F.inline(pairs))
+    length = F.length("name") - F.col("gain1") - F.col("gain2")
+    edges = {"start1": F.lit(0), "end1": length, "start2": F.lit(0), "end2": length}
+    return rows.withColumns({"length": length, **edges}).filter(F.col("length") >= 0)
 
-    start1: int
-    end1: int
-    start2: int
-    end2: int
-    shift: int
-    growth: int
-
-
-def _cuts() -> Iterator[_Cut]:
-    """Every way for two edits to fall."""
-    for first, second in combinations(range(_SEGMENTS), 2):
-        if second == first + 1:
-            # Adjacent segments form one stretch, which also covers two edits in one segment.
-            for growth in range(-MAX_EDITS, MAX_EDITS + 1):
-                yield _Cut(first, first, first, second + 1, 0, growth)
-        else:
-            for shift, gain in product((-1, 0, 1), repeat=2):
-                yield _Cut(first, first + 1, second, second + 1, shift, shift + gain)
-
-
-def _signatures(names: DataFrame, cuts: Sequence[_Cut]) -> DataFrame:
-    """Per name and cut: the signature of the listed names it may stem from, and the cut_out."""
-    name, shift, growth = F.col("name"), F.col("shift"), F.col("growth")
-    listed_length = F.length(name) - growth
-    moves = {"start1": 0, "end1": shift, "start2": shift, "end2": growth}
-    offsets = {
-        edge: (F.col(edge) * listed_length / _SEGMENTS).cast("int") + move
-        for edge, move in moves.items()
+
+def _narrowed(rows: DataFrame) -> DataFrame:
+    """One row for each pair of segments in which the edits may lie, with signature and cut_out."""
+    choices = [{"part1": a, "part2": b} for a, b in product(range(_SEGMENTS), repeat=2)]
+    edges = {
+        f"{edge}{no}": F.expr(f"start{no} + int((part{no} + {at}) * (end{no} - start{no}) / {_SEGMENTS})")
+        for no in (1, 2)
+        for at, edge in enumerate(("start", "end"))
     }
-    table = F.expr(f"array({', '.join(f'struct{tuple(cut)}' for cut in cuts)})")
-    layout = F.concat_ws(":", listed_length, "start1", "start2", F.lit(""))
-    start1, end1, start2, end2 = map(F.col, offsets)
+    name, gain1, gain2 = F.col("name"), F.col("gain1"), F.col("gain2")
+    # Where the edits lie in this name. If they share a segment, nothing is between them.
+    start1, start2 = F.col("start1"), F.col("start2") + gain1
+    end1, end2 = F.least(F.col("end1") + gain1, start2), F.col("end2") + gain1 + gain2
+    are_apart = F.col("end1") <= F.col("start2")
 
     def stretch(start: Column, end: Column) -> Column:
         return F.substr(name, start + 1, end - start)
 
     kept = (F.left(name, start1), stretch(end1, start2), F.substr(name, end2 + 1))
+    cut_out = F.when(are_apart, F.concat(stretch(start1, end1), stretch(start2, end2)))
     return (
-        spread(names.select("name"), ["name"])
-        .select("name", F.inline(table).alias(*_Cut._fields))
-        .withColumns({"layout": layout, **offsets})
-        .filter((start1 <= end1) & (start2 <= end2))
+        rows.select("*", F.inline(constant_array(choices, "struct<part1: int, part2: int>")))
+        .withColumns(edges)
+        .filter(are_apart | ((F.col("start1") == F.col("start2")) & (gain1 <= gain2)))
         .select(
-            "name",
-            F.concat("layout", *kept).alias("signature"),
-            F.concat(stretch(start1, end1), stretch(start2, end2)).alias("cut_out"),
+            *("name", "length", "gain1", "gain2", *edges),
+            F.xxhash64("length", *edges, *kept).alias("signature"),
+            cut_out.otherwise(stretch(start1, end2)).alias("cut_out"),
         )
     )
 

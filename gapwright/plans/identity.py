@@ -2,7 +2,8 @@
 
 Spellings are first folded into a common form, which settles case, accents, punctuation, a leading
 article and abbreviations. Forms that chains of single typos connect are then one school, unless
-the data shows them to be different schools: both well attested, but in different countries.
+the data shows them to be different schools: they bear different numerals, both are well attested
+but in different countries, or a ranking keeps listing them side by side.
 """
 
 from functools import partial
@@ -15,7 +16,7 @@ from gapwright.operators.frequency import modes, most_frequent
 from gapwright.operators.graph import numbered_nodes, with_components
 from gapwright.operators.lookup import Lookup
 from gapwright.operators.reshape import stack
-from gapwright.operators.spelling import one_edit_links
+from gapwright.operators.spelling import nearest_names, one_edit_links
 from gapwright.plans.countries import close_aliases
 from gapwright.plans.schools import SCHOOL_NAME_COLUMNS
 from gapwright.session import run_concurrently
@@ -35,6 +36,12 @@ ABBREVIATIONS = {
 # A form is settled in a country if this many rows, and most of those that name one, place it there.
 MIN_ROWS_TO_SETTLE = 3
 
+# A form is a school of its own if this many editions list it beside a better attested one.
+MIN_EDITIONS_SIDE_BY_SIDE = 3
+
+# Numbers, and Roman numerals up to 39 that are words of their own.
+_NUMERAL = r"[0-9]+|(?<![^ ])(?=[ivx])x{0,3}(?:ix|iv|v?i{0,3})(?![^ ])"
+
 
 def school_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map every spelling of a school to one school_id, with the school's usual name and country."""
@@ -43,7 +50,11 @@ def school_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     mentions = stack(
         tables[dataset.name].select(
             F.col(column).alias("spelling"),
-            (F.col("country") if "country" in dataset.types else F.lit(None)).alias("country"),
+            *(
+                (F.col(name) if name in dataset.types else F.lit(None)).alias(name)
+                for name in ("country", "year")
+            ),
+            F.lit(dataset.name).alias("ranking"),
         )
         for dataset, column in sources
     )
@@ -51,18 +62,27 @@ def school_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resolve_schools(mentions: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Resolve ``(spelling, country)`` mentions, given the list of other names of countries.
+    """Resolve mentions of spelling, country, ranking and year, given the aliases of countries.
 
     There is one row per spelling exactly as written, so the result joins back onto any ranking.
-    n_rows counts the spelling's mentions. school_name is the school's most used spelling, from
-    which school_id is derived, and n_spellings counts them all. country_key is the country that
-    most mentions give, out of n_countries.
+    n_rows counts the spelling's mentions. school_name is the school's most used spelling, and
+    n_spellings counts them all. country_key is the country that most mentions give, out of
+    n_countries. school_id comes from the form first listed, so later editions do not change it.
     """
+    numerals = F.regexp_extract_all(loose_name_key("spelling"), F.lit(_NUMERAL), 0)
+    edition = F.when(F.isnotnull("year"), F.xxhash64("ranking", "year"))
     counts = (
         mentions.filter(has_text("spelling"))
+        .groupBy("spelling", "country", "year", edition.alias("edition"))
+        .count()
         .groupBy("spelling", "country")
-        .agg(F.count("*").alias("n_rows"))
+        .agg(
+            F.sum("count").alias("n_rows"),
+            F.min("year").alias("first_year"),
+            F.collect_list("edition").alias("editions"),
+        )
         .withColumns({"name": common_form("spelling"), "alias_key": name_key("country")})
+        .withColumn("numerals", F.concat_ws(" ", numerals))
     )
     counts, current_names = run_concurrently(
         mentions.sparkSession,
@@ -73,10 +93,16 @@ def resolve_schools(mentions: DataFrame, aliases: DataFrame) -> DataFrame:
     votes = renamed.withColumn("country_key", F.coalesce("country_key", "alias_key"))
     votes = Lookup(_schools_of_forms(votes), ["name"]).attach_for_reuse(votes)
 
-    spellings = votes.groupBy("school", "spelling").agg(F.sum("n_rows").alias("n_rows"))
+    # The school list and the profiles have no year, and count as listed last.
+    debut = F.struct(F.isnull("first_year"), "first_year", "name")
+    spellings = votes.groupBy("school", "spelling", "name").agg(
+        F.sum("n_rows").alias("n_rows"), F.min("first_year").alias("first_year")
+    )
     usual_name, _ = most_frequent("spelling", "n_rows")
     names = spellings.groupBy("school").agg(
-        F.trim(usual_name).alias("school_name"), F.count("*").alias("n_spellings")
+        F.md5(F.min(debut)["name"]).alias("school_id"),
+        F.trim(usual_name).alias("school_name"),
+        F.count("*").alias("n_spellings"),
     )
     countries = modes(votes, "country_key", ["school"], weight="n_rows").select(
         "school", F.col("mode").alias("country_key"), F.col("n_choices").alias("n_countries")
@@ -84,7 +110,7 @@ def resolve_schools(mentions: DataFrame, aliases: DataFrame) -> DataFrame:
     return Lookup(names.join(countries, "school"), ["school"]).attach(spellings).select(
         "spelling",
         "n_rows",
-        F.md5("school_name").alias("school_id"),
+        "school_id",
         "school_name",
         "n_spellings",
         "country_key",
@@ -104,19 +130,51 @@ def common_form(spelling: str) -> Column:
 
 
 def _schools_of_forms(votes: DataFrame) -> DataFrame:
-    """The school of each form: its typo cluster, divided by the countries settled within it.
+    """The school of each form: its typo cluster, divided by numerals, countries and siblings.
 
     A form that is not settled anywhere stays with its cluster's best-attested country.
     """
     support = F.col("n_mode")
     is_settled = (support >= MIN_ROWS_TO_SETTLE) & (2 * support > F.col("n_known"))
-    forms = numbered_nodes(
-        modes(votes, "country_key", ["name"], weight="n_rows").select(
-            "name", "n_rows", F.when(is_settled, F.col("mode")).alias("home")
-        )
+    homes = modes(votes, "country_key", ["name"], weight="n_rows").select(
+        "name", "n_rows", F.when(is_settled, F.col("mode")).alias("home")
+    )
+    usual_numerals, _ = most_frequent("numerals", "n_rows")
+    traits = votes.groupBy("name").agg(
+        usual_numerals.alias("numerals"),
+        F.array_distinct(F.flatten(F.collect_set("editions"))).alias("editions"),
     )
+    forms, kin = numbered_nodes(homes.join(traits, "name")), ["component", "numerals"]
     clustered = with_components(forms, one_edit_links(forms))
-    main_homes = modes(clustered, "home", ["component"], weight="n_rows")
-    placed = Lookup(main_homes.select("component", "mode"), ["component"]).attach(clustered)
-    school = F.concat_ws(":", "component", F.coalesce("home", "mode"))
-    return placed.select("name", school.alias("school"))
+    main_homes = modes(clustered, "home", kin, weight="n_rows")
+    placed = Lookup(main_homes.select(*kin, "mode"), kin).attach_for_reuse(clustered)
+    family = F.concat_ws(":", *kin, F.coalesce("home", "mode"))
+    return _part_siblings(placed.select("name", "n_rows", "editions", family.alias("family")))
+
+
+def _part_siblings(forms: DataFrame) -> DataFrame:
+    """The school of each form: the name of the nearest head of its family, else of the first head.
+
+    A family's heads are its best attested form, and those that keep being listed beside a better.
+    """
+    standing = F.struct((-F.col("n_rows")).alias("lead"), "name")
+    listings = forms.select("name", "n_rows", "family", F.explode("editions").alias("edition"))
+    shared = listings.groupBy("family", "edition").agg(
+        F.min(standing)["name"].alias("best"), F.count("*").alias("n_forms")
+    )
+    beside = Lookup(shared.filter("n_forms > 1"), ["family", "edition"]).attach(listings)
+    often = beside.filter(F.col("name") != F.col("best")).groupBy("name", "family").count()
+    siblings, firsts = run_concurrently(
+        forms.sparkSession,
+        lambda: materialize(often.filter(F.col("count") >= MIN_EDITIONS_SIDE_BY_SIDE).drop("count")),
+        lambda: Lookup(forms.groupBy("family").agg(F.min(standing)["name"].alias("first")), ["family"]),
+    )
+    led = firsts.attach(forms)
+    if siblings.isEmpty():
+        return led.select("name", F.col("first").alias("school"))
+
+    divided = materialize(led.join(siblings.select("family"), "family", "left_semi"))
+    heads = divided.filter("name = first").select(*siblings.columns).union(siblings)
+    nearest = nearest_names(divided, heads).join(heads.toDF("nearest", "family"), "nearest")
+    placed = led.join(nearest, ["name", "family"], "left")
+    return placed.select("name", F.coalesce("nearest", "first").alias("school"))

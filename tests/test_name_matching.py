@@ -9,7 +9,7 @@ from gapwright.jobs.enrichment import school_scorecard
 from gapwright.operators.graph import follow_pointers, with_components
 from gapwright.operators.spelling import nearest_names
 from gapwright.plans.identity import school_identity_resolution
-from gapwright.plans.schools import school_spelling_clusters
+from gapwright.plans.schools import school_spelling_clusters, unmatched_school_suggestions
 from tests.comparing import assert_rows
 from tests.made_up import ALL_DATASETS, write_dataset
 
@@ -69,7 +69,42 @@ def test_edits_at_both_ends_of_a_long_name_are_found(spark):
     assert_rows(found, [(f"x{name[:-1]}", name, 2)])
 
 
-def test_spellings_are_grouped_along_chains_of_single_typos(spark, tmp_path):
+def test_long_names_that_share_most_of_their_text_are_told_apart(spark):
+    dice = random.Random(3)
+    start, middle = ("".join(dice.choices(LETTERS, k=700)) for _ in range(2))
+    # The numbers are written three times, so two listed names are at least three edits apart.
+    listed = [f"{start}{no}{no}{no}{middle}" for no in range(100, 140)]
+    sought = {"X" + listed[3][1:-1] + "Y": listed[3], listed[7][:701] + "XY" + listed[7][701:]: listed[7]}
+    tables = (spark.createDataFrame([(n,) for n in names], "name string") for names in (sought, listed))
+    assert_rows(nearest_names(*tables), [(name, nearest, 2) for name, nearest in sought.items()])
+
+
+def test_unlisted_schools_get_the_nearest_listed_name_or_none(spark, tmp_path):
+    dice = random.Random(4)
+    listed = [f"the royal and ancient college of applied arts and sciences {no}" for no in range(60)]
+    ranked = [with_typos(dice, dice.choice(listed), dice.randrange(5)) for _ in range(60)]
+    ranked += [f" {name.upper()}" for name in ranked[:20]] + ["", None]
+    n_entries = Counter(key for name in ranked if (key := (name or "").strip(" ").lower()))
+    expected = []
+    for name in n_entries.keys() - set(listed):
+        n_edits, nearest = min((edit_distance(name, other), other) for other in listed)
+        expected.append((name, n_entries[name], *((nearest, n_edits) if n_edits <= 2 else [None] * 2)))
+    tables = {
+        "award_rankings": [{"university_name": name} for name in ranked],
+        "school_countries": [{"school_name": name.title()} for name in listed * 2],
+    }
+    assert_rows(unmatched_school_suggestions(spark, write_only(tmp_path, tables)), expected)
+
+
+@pytest.fixture(params=["small", "large"])
+def any_graph_size(request):
+    """Run a test on a graph that fits in a task, then by the methods for a large one."""
+    if request.param == "large":
+        request.getfixturevalue("with_small_tasks")
+        request.getfixturevalue("without_broadcasts")
+
+
+def test_spellings_are_grouped_along_chains_of_single_typos(spark, tmp_path, any_graph_size):
     dice, spellings = random.Random(2), ["ab", "ba", "q", "", " ", None]
     for _ in range(25):
         name = "".join(dice.choices(LETTERS, k=dice.choice([4, 9, 30])))
@@ -165,3 +200,31 @@ def test_the_scorecard_lines_up_the_rankings_whatever_they_call_a_school(spark,
             ("Cod College", None, 2010, None, None, 30.0),
         ],
     )
+
+
+def test_made_up_schools_are_resolved_with_full_precision_and_recall(spark, tmp_path, any_graph_size):
+    # Schools and their misspellings, made up for the test.
+    names = [f"University of Lyon {no}" for no in (1, 2, 3)] + ["Paris II", "Paris III"]
+    names += ["Technical School of Aberg", "Technical School of Oberg"]
+    spellings = {name: (name, name.replace("i", "", 1), name.upper()) for name in names}
+    impact = [
+        {"institution": own[year == 2008], "country": "Ara", "year": year, "score": 50.0 + no}
+        for no, own in enumerate(spellings.values())
+        for year in range(2005, 2016)
+    ]
+    awards = [{"university_name": own[2], "year": 2010} for own in spellings.values()]
+    data_dir = write_only(tmp_path / "in", {"impact_rankings": impact, "award_rankings": awards})
+    card = school_scorecard(spark, data_dir, str(tmp_path))
+    expected = [(name, 50.0 + no) for no, name in enumerate(names)] * 11
+    assert_rows(card.select("school_name", "impact_score"), expected)
+    assert card.select("school_id").distinct().count() == len(names)
+
+
+def test_a_later_edition_does_not_change_a_schools_id(spark, tmp_path):
+    def resolve(name, years):
+        entries = [{"institution": name, "year": year} for year in years]
+        resolved = school_identity_resolution(spark, write_only(tmp_path, {"impact_rankings": entries}))
+        return set(resolved.select("school_id", "school_name").collect())
+
+    ((first_id, _),) = resolve("Cod College", [2005])
+    assert resolve("Cod Collage", [2006, 2007]) == {(first_id, "Cod Collage")}
