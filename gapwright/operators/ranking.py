@@ -6,9 +6,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gapwright.functions.missing import is_finite
 from gapwright.operators.distribution import Distribution
 from gapwright.operators.lookup import Lookup
-from gapwright.session import map_concurrently
+from gapwright.session import map_by_key
+from gapwright.settings import ROWS_PER_TASK
 
 
 class Rank(NamedTuple):
@@ -30,6 +32,25 @@ def with_ranks(df: DataFrame, ranks: Mapping[str, Rank], average_ties: bool = Fa
     return _with_places(df, ranks, n_above + ((n_tied + 1) / 2 if average_ties else 1))
 
 
+def with_rank_in_many_groups(df: DataFrame, name: str, rank: Rank) -> DataFrame:
+    """``with_ranks`` for groups that are mostly small, whose distinct values are nearly all rows.
+
+    Such groups are sorted. Only those with too many rows for a task are ranked by their counts.
+    """
+    column, within = rank
+    sizes = df.groupBy(*within).agg(F.count("*").alias("_size"))
+    is_hot = F.col("_size") > ROWS_PER_TASK.of(df.sparkSession)
+    hot = Lookup(sizes.filter(is_hot), within, match_nulls=True, n_hot=F.count("*"))
+    value = F.when(is_finite(column), F.col(column))
+    place = F.rank().over(Window.partitionBy(*within).orderBy(value.desc())).cast("bigint")
+    by_sorting = {name: F.when(value.isNotNull(), place)}
+    if not hot.measured["n_hot"]:
+        return df.withColumns(by_sorting)
+    sized = hot.attach(df)
+    ordinary = sized.filter(F.isnull("_size")).withColumns(by_sorting)
+    return ordinary.unionByName(with_ranks(sized.filter(is_hot), {name: rank})).drop("_size")
+
+
 def with_percentiles(df: DataFrame, ranks: Mapping[str, Rank]) -> DataFrame:
     """Like ``with_ranks``, but as the share of the group that lies lower; ties count half."""
     return _with_places(df, ranks, (F.col("n_below") + F.col("n_rows") / 2) / F.col("n_total"))
@@ -49,15 +70,16 @@ def top_cutoffs(df: DataFrame, column: str, by: Sequence[str], size: int) -> Dat
 
 def _with_places(df: DataFrame, ranks: Mapping[str, Rank], place: Column) -> DataFrame:
     """Give each row, for each rank, the ``place`` of its value in the cumulative distribution."""
+    keys = {name: [*map(F.col, within), F.col(column)] for name, (column, within) in ranks.items()}
 
     def places_for(name: str) -> Lookup:
-        column, within = ranks[name]
-        values = Distribution(df, column, within).cumulative()
-        places = values.select(*within, F.col("value").alias(column), place.alias(name))
-        return Lookup(places, [*within, column], match_nulls=True)
+        slots = [f"_group{no}" for no in range(len(ranks[name].within))]
+        values = Distribution(df.select(*keys[name]).toDF(*slots, "value"), "value", slots)
+        places = values.cumulative().select(*slots, F.col("value").alias("_value"), place.alias(name))
+        return Lookup(places, [*slots, "_value"], match_nulls=True)
 
-    *earlier, last = map_concurrently(df.sparkSession, places_for, ranks)
+    *earlier, (last_name, last) = map_by_key(df.sparkSession, places_for, ranks).items()
     ranked = df
-    for places in earlier:
-        ranked = places.attach_for_reuse(ranked)
-    return last.attach(ranked)
+    for name, places in earlier:
+        ranked = places.attach_for_reuse(ranked, on=keys[name])
+    return last.attach(ranked, on=keys[last_name])

@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from gapwright.functions.missing import count_of, is_finite
 from gapwright.operators.correlation import rank_correlations
 from gapwright.operators.lookup import Lookup
-from gapwright.operators.ranking import Rank, top_cutoffs, with_percentiles, with_ranks
+from gapwright.operators.ranking import (
+    Rank,
+    top_cutoffs,
+    with_percentiles,
+    with_rank_in_many_groups,
+    with_ranks,
+)
 from gapwright.operators.reshape import finite_cells, named, stack
 from gapwright.plans.schools import with_school_key
 from gapwright.sources.catalog import AWARD_RANKINGS, IMPACT_RANKINGS, TEACHING_RANKINGS, Dataset
@@ -40,8 +46,9 @@ def score_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank every impact entry by score: overall, in its edition, and in its country and edition."""
     entries = load(spark, data_dir, IMPACT_RANKINGS).select("record_id", "country", "year", "score")
     scored = entries.filter(F.col("year").isNotNull() & is_finite("score"))
-    scopes = {"overall_rank": [], "edition_rank": ["year"], "national_rank": ["year", "country"]}
+    scopes = {"overall_rank": [], "edition_rank": ["year"]}
     ranked = with_ranks(scored, {name: Rank("score", within) for name, within in scopes.items()})
+    ranked = with_rank_in_many_groups(ranked, "national_rank", Rank("score", ["year", "country"]))
     national_rank = F.when(F.col("country").isNotNull(), F.col("national_rank"))
     return ranked.withColumn("national_rank", national_rank)
 

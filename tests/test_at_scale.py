@@ -70,7 +70,6 @@ def test_the_methods_for_large_data_give_the_same_rows(
         "fill_median_by_country",
         "linear_repair_by_country",
         "score_outlier_rows",
-        "score_ranks",
         "single_gap_rows",
         "slipped_decimal_cells",
     ],
@@ -79,6 +78,11 @@ def test_rows_are_not_shuffled_to_be_repaired_or_ranked(spark, awkward_dir, name
     assert not re.search(r"\bExchange\b", plan_of(QUERIES[name](spark, awkward_dir)))
 
 
+def test_national_ranks_take_one_shuffle_and_no_lookup(spark, awkward_dir):
+    steps = Counter(re.findall(r"^\(\d+\) (\w+)", plan_of(QUERIES["score_ranks"](spark, awkward_dir)), re.M))
+    assert (steps["Exchange"], steps["Window"], steps["BroadcastHashJoin"]) == (1, 1, 2)
+
+
 @pytest.mark.parametrize(
     ("name", "columns", "pushed_filter"),
     [
