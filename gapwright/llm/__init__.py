@@ -4,9 +4,6 @@ Each operator has a module of its own and works on DataFrames. ``queries`` appli
 of tables, and ``python -m gapwright.llm`` runs those from the command line.
 """
 
-import sys
+from gapwright.session import ship_with_tasks
 
-from pyspark import cloudpickle
-
-# Code that runs in tasks travels with them, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)

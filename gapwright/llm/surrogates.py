@@ -29,7 +29,7 @@ from gapwright.llm.entities import (
     given_name_cycle,
 )
 from gapwright.operators.lookup import Lookup
-from gapwright.storage.workspace import materialize, materialize_measuring
+from gapwright.storage.workspace import discard, materialize, materialize_measuring
 
 log = logging.getLogger(__name__)
 
@@ -153,7 +153,7 @@ def _settle_collisions(entities: DataFrame, keyed: _Keyed) -> DataFrame:
 
     # A real value claims itself, before any attempt.
     settled = entities.withColumns({"attempt": F.lit(-1), "claim": F.col("entity")})
-    pending, loses = entities, F.col("loses")
+    pending, loses, superseded = entities, F.col("loses"), []
     place = F.row_number().over(Window.partitionBy("claim").orderBy("attempt", "entity"))
     for attempt in range(_MAX_ATTEMPTS):
         drawn = pending.withColumn("attempt", F.lit(attempt))
@@ -161,8 +161,9 @@ def _settle_collisions(entities: DataFrame, keyed: _Keyed) -> DataFrame:
         claims, measured = materialize_measuring(
             claims.withColumn("loses", place > 1), n_lost=F.count_if(loses)
         )
+        discard(*superseded)
         if not measured["n_lost"]:
             return claims.select("entity", "attempt")
-        settled = claims.filter(~loses).drop("loses")
+        settled, superseded = claims.filter(~loses).drop("loses"), [claims]
         pending = claims.filter(loses).select("entity", "form")
     raise SurrogatesExhausted(f"{measured['n_lost']} values collide after {_MAX_ATTEMPTS} draws")

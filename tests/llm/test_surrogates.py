@@ -1,11 +1,10 @@
 """Surrogates for personal data. Every name, address and number here is made up for the test."""
 
 import re
-from random import Random
 
 import pytest
 
-from gapwright.llm.entities import GIVEN_NAMES, Mention, draw_stand_in, find_mentions
+from gapwright.llm.entities import GIVEN_NAMES, Mention, find_mentions
 from gapwright.llm.queries import pseudonymised_texts
 from gapwright.llm.surrogates import replace_personal_data
 from tests.llm.made_up import document_rows, documents, prose
