@@ -5,73 +5,106 @@ others and replaces its gaps with the predictions.
 
 Done literally, that is a scan per column and sweep. But rows with the same pattern of gaps go
 through the same linear steps, so their current values are one linear map of their given values.
-One scan for each pattern's sums of products is therefore enough to derive every regression, and a
-second one applies the maps.
+One scan for each pattern's moments is therefore enough to derive every regression, and a second
+one applies the maps.
 """
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapwright.functions.missing import count_of, finite, finite_pattern
-from gapwright.models.linear import LinearModel, ProductSums, product_sums
-from gapwright.storage.workspace import small_table
+from gapwright.operators.lookup import Lookup
+from gapwright.operators.moments import MOMENT_COLUMNS, Moments, group_moments
+from gapwright.session import ship_with_tasks
 
-# For each of a pattern's gaps, its value as a constant followed by a weight for every column.
-Formulas = dict[str, np.ndarray]
+ship_with_tasks(__name__)
 
+Batches = Iterable[pa.RecordBatch]
 
-@dataclass(frozen=True)
-class ChainedImputation:
-    """The completed rows with n_filled, and the largest_change of a filled cell per sweep."""
 
-    rows: DataFrame
-    convergence: DataFrame
+class _Step(NamedTuple):
+    """In ``sweep``, the gaps of ``column`` take a weight for each column, and then a constant."""
 
+    sweep: int
+    column: int
+    formula: np.ndarray
 
-def impute_chained(df: DataFrame, columns: Sequence[str], sweeps: int = 5) -> ChainedImputation:
-    """Fill every null, NaN or infinite cell of ``columns``; given values never change.
+
+class ChainedImputation:
+    """Fills every null, NaN or infinite cell of ``columns``; given values never change.
 
     Rows and columns without any value take no part and come back null.
     """
-    spark = df.sparkSession
-    numbers = {name: finite(name) for name in columns}
-    rows = df.withColumns({"_pattern": finite_pattern(columns), **numbers})
-    sums = product_sums(rows.filter(F.col("_pattern").contains("1")), columns, F.col("_pattern"))
-    history = _formulas_by_sweep(sums, sweeps)
-
-    def evaluate(formula: str) -> Column:
-        weights = F.col(formula)
-        terms = (F.zeroifnull(name) * weights[no] for no, name in enumerate(columns, start=1))
-        return sum(terms, weights[0])
-
-    # Both broadcasts are bounded by the number of patterns, which product_sums has checked.
-    slots = {name: f"_formula{no}" for no, name in enumerate(columns)}
-    final = small_table(
-        spark,
-        ((marks, *map(own.get, columns)) for marks, own in history[-1].items()),
-        ", ".join(["_pattern string", *(f"{slot} array<double>" for slot in slots.values())]),
-    )
-    filled = rows.join(F.broadcast(final), "_pattern", "left").withColumns(
-        {
-            **{name: F.coalesce(name, evaluate(slot)) for name, slot in slots.items()},
-            "n_filled": count_of(map(F.isnotnull, slots.values())),
-        }
-    )
-
-    steps = (
-        (marks, sweep, formula - history[sweep - 1][marks][name])
-        for sweep in range(1, sweeps + 1)
-        for marks, own in history[sweep].items()
-        for name, formula in own.items()
-    )
-    changes = small_table(spark, steps, "_pattern string, sweep int, _change array<double>")
-    largest = F.max(F.abs(evaluate("_change"))).alias("largest_change")
-    convergence = rows.join(F.broadcast(changes), "_pattern").groupBy("sweep").agg(largest)
-    return ChainedImputation(filled.select(*df.columns, "n_filled"), convergence)
+
+    def __init__(self, df: DataFrame, columns: Sequence[str], sweeps: int = 5):
+        self._columns, self._kept, self._sweeps = columns, df.columns, sweeps
+        numbers = {name: finite(name) for name in columns}
+        self._rows = df.withColumns({"_pattern": finite_pattern(columns), **numbers})
+        pattern = F.col("_pattern")
+        moments = group_moments(self._rows.filter(pattern.contains("1")), columns, pattern)
+        self._patterns = Lookup(moments, ["group"])
+        # Moments that are small enough to be broadcast are fetched, which saves a job per step.
+        self._fetched = self._patterns.table.toArrow() if self._patterns.is_small else None
+        self._steps: list[_Step] = []
+        for sweep in range(sweeps + 1):
+            for column in range(len(columns)):
+                self._add_step(sweep, column)
+
+    @property
+    def rows(self) -> DataFrame:
+        """The completed rows, with n_filled."""
+        targets = {self._columns[step.column]: step.column for step in self._steps}
+        filled = {name: F.coalesce(name, self._evaluate(place)) for name, place in targets.items()}
+        takes_part = F.isnotnull("_formulas")
+        n_filled = count_of(takes_part & F.isnull(name) for name in targets)
+        completed = self._with_formulas(_final_maps).withColumns({**filled, "n_filled": n_filled})
+        return completed.select(*self._kept, "n_filled")
+
+    @property
+    def convergence(self) -> DataFrame:
+        """The largest_change of a filled cell in each sweep."""
+        targets = sorted({step.column for step in self._steps})
+        is_filled = count_of(F.isnull(self._columns[place]) for place in targets) > 0
+        rows = self._with_formulas(_map_changes).filter(F.isnotnull("_formulas") & is_filled)
+        sweeps = rows.withColumn("_sweep", F.explode(F.lit(list(range(self._sweeps)))))
+        first = F.col("_sweep") * len(self._columns)
+        changes = F.array(F.lit(0.0), *(F.abs(self._evaluate(first + place)) for place in targets))
+        by_sweep = sweeps.groupBy((F.col("_sweep") + 1).alias("sweep"))
+        return by_sweep.agg(F.max(F.array_max(changes)).alias("largest_change"))
+
+    def _add_step(self, sweep: int, column: int) -> None:
+        """Fit a column on the rows that have it; before the first sweep, by its mean alone."""
+        pool = partial(_training_moments, tuple(self._steps), column)
+        if self._fetched is None:
+            parts = self._patterns.table.mapInArrow(pool, MOMENT_COLUMNS).toArrow().to_batches()
+        else:
+            parts = pool(self._fetched.to_batches())
+        if found := [Moments.from_arrow(part) for part in parts if len(part)]:
+            training = Moments.pooled(*found)
+            by_mean = np.zeros(len(self._columns)), training.means[0, column]
+            fit = training.least_squares(column) if sweep else by_mean
+            self._steps.append(_Step(sweep, column, np.append(*fit)))
+
+    def _with_formulas(self, choose: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+        """The rows, each with the chosen maps of its pattern as one array, ``_formulas``."""
+        listing = partial(_list_formulas, tuple(self._steps), choose)
+        formulas = self._patterns.table.mapInArrow(listing, "_pattern string, _formulas array<double>")
+        return Lookup(formulas, ["_pattern"]).attach(self._rows)
+
+    def _evaluate(self, formula: Column | int) -> Column:
+        terms = [*map(F.zeroifnull, self._columns), F.lit(1.0)]
+        return sum(F.get("_formulas", formula * len(terms) + at) * x for at, x in enumerate(terms))
+
+
+def impute_chained(df: DataFrame, columns: Sequence[str], sweeps: int = 5) -> ChainedImputation:
+    """Fit the regressions of all sweeps, whatever the number of patterns of gaps."""
+    return ChainedImputation(df, columns, sweeps)
 
 
 def fill_with_chained_regressions(
@@ -81,36 +114,49 @@ def fill_with_chained_regressions(
     return impute_chained(df, columns, sweeps).rows
 
 
-def _formulas_by_sweep(sums: Mapping[str, ProductSums], sweeps: int) -> list[dict[str, Formulas]]:
-    """Each pattern's formulas once the means are in place, and then after every sweep."""
-    if not sums:
-        return [{}] * (sweeps + 1)
-    columns, origin = next((own.columns, own.origin) for own in sums.values())
-    # Term 0 is the constant, which every pattern has. Term n is column n - 1, less its origin.
-    given = np.array([[mark == "1" for mark in f"1{pattern}"] for pattern in sums])
-    matrices = np.array([own.matrix for own in sums.values()])
-    # For each pattern, the map from a row's given terms to its current terms.
-    maps = np.array([np.diag(marks).astype(float) for marks in given])
-    targets = {term: name for term, name in enumerate(columns, start=1) if given[:, term].any()}
-
-    def refit(term: int, on_others: bool) -> None:
-        knows, target = given[:, term], targets[term]
-        current = (maps[knows] @ matrices[knows] @ maps[knows].transpose(0, 2, 1)).sum(axis=0)
-        training = ProductSums(columns, origin, current)
-        mean = LinearModel({}, training.mean(target), training.n_rows)
-        model = training.fit(target) if on_others else mean
-        weights = np.array([model.weights.get(name, 0.0) for name in columns])
-        constant = model.intercept + weights @ origin - origin[term - 1]
-        maps[~knows, term] = np.array([constant, *weights]) @ maps[~knows]
-
-    def formulas(own_map: np.ndarray, own_terms: np.ndarray) -> Formulas:
-        constants = own_map[1:, 0] + origin - own_map[1:, 1:] @ origin
-        in_own_units = np.column_stack([constants, own_map[1:, 1:]])
-        return {name: in_own_units[no - 1] for no, name in targets.items() if not own_terms[no]}
-
-    history = []
-    for sweep in range(sweeps + 1):
-        for term in targets:
-            refit(term, on_others=sweep > 0)
-        history.append(dict(zip(sums, map(formulas, maps, given))))
-    return history
+def _slices(batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """A few patterns at a time, as their maps are large, with a mask of their gaps."""
+    for batch in batches:
+        for start in range(0, len(batch), 1024):
+            patterns = batch.slice(start, 1024)
+            yield patterns, np.array(list(map(list, patterns["group"].to_pylist()))) == "0"
+
+
+def _maps_by_sweep(gaps: np.ndarray, steps: Sequence[_Step]) -> np.ndarray:
+    """Per sweep and pattern, the map from a row's given values and 1 to its current values and 1."""
+    maps = np.tile(np.eye(gaps.shape[1] + 1), (len(gaps), 1, 1))
+    history = [maps]
+    for sweep, column, formula in steps:
+        if sweep == len(history):
+            history.append(maps := maps.copy())
+        maps[gaps[:, column], column] = formula @ maps[gaps[:, column]]
+    return np.array(history)[:, :, :-1]
+
+
+def _final_maps(history: np.ndarray) -> np.ndarray:
+    return history[-1]
+
+
+def _map_changes(history: np.ndarray) -> np.ndarray:
+    return np.diff(history, axis=0).swapaxes(0, 1)
+
+
+def _training_moments(steps: Sequence[_Step], column: int, batches: Batches) -> Batches:
+    """The pooled moments of the current values in the rows that have ``column``, if there are any."""
+    pooled = []
+    for patterns, gaps in _slices(batches):
+        if (knows := ~gaps[:, column]).any():
+            given, maps = Moments.from_arrow(patterns)[knows], _maps_by_sweep(gaps[knows], steps)[-1]
+            weights, constants = maps[:, :, :-1], maps[:, :, -1]
+            means = (weights @ given.means[:, :, None])[:, :, 0] + constants
+            covariances = weights @ given.covariances @ weights.swapaxes(1, 2)
+            pooled = [Moments(given.n_rows, means, covariances).pooled(*pooled)]
+    yield from map(Moments.to_arrow, pooled)
+
+
+def _list_formulas(
+    steps: Sequence[_Step], choose: Callable[[np.ndarray], np.ndarray], batches: Batches
+) -> Batches:
+    for patterns, gaps in _slices(batches):
+        formulas = choose(_maps_by_sweep(gaps, steps)).reshape(len(gaps), -1)
+        yield pa.record_batch({"_pattern": patterns["group"], "_formulas": list(formulas)})

@@ -1,15 +1,17 @@
-"""Ordinary least squares from sums of products.
+"""Ordinary least squares from means and covariances.
 
-One aggregation gives everything that a fit needs, and sums of different groups add up. So any
+One aggregation gives everything that a fit needs, and the moments of groups can be pooled. So any
 number of related fits share a single scan, and the fit stays exact when features are collinear,
 where MLlib's solver falls back to an approximation. A fitted model is a plain column expression.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from itertools import combinations_with_replacement
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,17 +19,14 @@ from gapwright.functions.missing import all_finite, finite
 from gapwright.models.metrics import mae, rmse
 from gapwright.operators.fill import fill_from_first, fill_gaps
 from gapwright.operators.lookup import Lookup
-from gapwright.operators.products import sum_products, term_pairs
+from gapwright.operators.moments import MOMENT_COLUMNS, RANK_TOLERANCE, Moments, group_moments
 from gapwright.operators.reshape import named
 from gapwright.session import run_concurrently
 from gapwright.storage.location import Location
-from gapwright.storage.workspace import small_table
+from gapwright.storage.workspace import materialize_measuring, small_table
 
-# A direction that holds less than this share of a feature's magnitude is rounding noise.
-_RANK_TOLERANCE = 1e-13
-
-# The most groups whose sums are fetched; each is a square matrix one wider than the column list.
-MAX_GROUPS = 10_000
+# The squares of numbers up to this size can be added up over any number of rows.
+_LARGEST_SAFE = 1e140
 
 
 @dataclass(frozen=True)
@@ -57,64 +56,6 @@ class LinearModel:
         return cls(**location.read_json())
 
 
-@dataclass(frozen=True)
-class ProductSums:
-    """The matrix of sums of products of ``[1, *(columns - origin)]`` over some rows."""
-
-    columns: tuple[str, ...]
-    origin: np.ndarray
-    matrix: np.ndarray
-
-    @property
-    def n_rows(self) -> int:
-        """The number of rows that were summed."""
-        return round(self.matrix[0, 0])
-
-    def mean(self, column: str) -> float:
-        """A column's mean over the rows."""
-        place = self.columns.index(column)
-        return float(self.origin[place] + self.matrix[0, place + 1] / self.n_rows)
-
-    def scatter(self) -> np.ndarray:
-        """The sums of products of the columns' deviations from their means."""
-        totals = self.matrix[0, 1:]
-        return self.matrix[1:, 1:] - np.outer(totals, totals) / self.n_rows
-
-    def fit(self, target: str) -> LinearModel:
-        """The least-squares fit of ``target`` on the other columns."""
-        scale = np.sqrt(np.diag(self.matrix)[1:])
-        scale[scale == 0] = 1
-        scatter = self.scatter() / np.outer(scale, scale)
-        y = self.columns.index(target)
-        x = [place for place in range(len(self.columns)) if place != y]
-        spreads, directions = np.linalg.eigh(scatter[np.ix_(x, x)])
-        real = spreads > _RANK_TOLERANCE
-        inverse = directions[:, real] / spreads[real] @ directions[:, real].T
-        solved = inverse @ scatter[x, y] * scale[y] / scale[x]
-        weights = {self.columns[place]: float(weight) for place, weight in zip(x, solved)}
-        explained = sum(weight * self.mean(feature) for feature, weight in weights.items())
-        return LinearModel(weights, self.mean(target) - explained, self.n_rows)
-
-
-def product_sums(df: DataFrame, columns: Sequence[str], group: Column) -> dict[object, ProductSums]:
-    """The sums for each of at most ``MAX_GROUPS`` values of ``group``; a gap adds nothing."""
-    sums, origin = sum_products(df, columns, group)
-    fetched = sums.orderBy("group").take(MAX_GROUPS + 1)
-    if len(fetched) > MAX_GROUPS:
-        raise ValueError(f"{group} has more than {MAX_GROUPS} values")
-    firsts, seconds = zip(*term_pairs(len(columns)))
-
-    def symmetric(values: list[float]) -> np.ndarray:
-        matrix = np.zeros((len(columns) + 1, len(columns) + 1))
-        matrix[firsts, seconds] = matrix[seconds, firsts] = values
-        return matrix
-
-    return {
-        key: ProductSums(tuple(columns), np.array(origin), symmetric(values))
-        for key, values in fetched
-    }
-
-
 def fit_linear(df: DataFrame, target: str, features: Sequence[str]) -> LinearModel:
     """Fit ``target``, with an intercept, on all rows where it and every feature are finite."""
     return fit_each_on_others(df, [target], [*features, target])[target]
@@ -124,8 +65,16 @@ def fit_each_on_others(
     df: DataFrame, targets: Sequence[str], columns: Sequence[str]
 ) -> dict[str, LinearModel]:
     """Fit each target on the other ``columns``, from one scan of the rows where all are finite."""
-    sums = product_sums(df.filter(all_finite(columns)), columns, F.lit("all")).get("all")
-    return {target: sums.fit(target) if sums else LinearModel({}, 0.0, 0) for target in targets}
+    moments, units = _complete_moments(df, columns)
+
+    def fit(target: int) -> LinearModel:
+        weights, intercept = moments.least_squares(target)
+        by_name = dict(zip(columns, (weights * units[target] / units).tolist()))
+        del by_name[columns[target]]
+        return LinearModel(by_name, float(intercept * units[target]), moments.n_rows.item())
+
+    untrained = LinearModel({}, 0.0, 0)
+    return {name: fit(columns.index(name)) if moments.n_rows.item() else untrained for name in targets}
 
 
 def explain_target(df: DataFrame, target: str, features: Sequence[str]) -> DataFrame:
@@ -134,13 +83,13 @@ def explain_target(df: DataFrame, target: str, features: Sequence[str]) -> DataF
     A share is the weight times the feature's covariance with the target, over the target's variance
     (Pratt's measure). The shares add up to r2. There are no rows unless the target varies.
     """
-    columns, rows = [*features, target], []
-    sums = product_sums(df.filter(all_finite(columns)), columns, F.lit("all")).get("all")
-    *covariations, variation = sums.scatter()[-1] if sums else [0.0]
-    if variation > 0:
-        weights = list(sums.fit(target).weights.values())
-        shares = np.multiply(weights, covariations) / variation
-        rows = [(*term, shares.sum(), sums.n_rows) for term in zip(features, weights, shares)]
+    moments, units = _complete_moments(df, [*features, target])
+    covariances, rows = moments.covariances[0, -1], []
+    if covariances[-1] > 0:
+        weights, _ = moments.least_squares(len(features))
+        shares = weights * covariances / covariances[-1]
+        terms = zip(features, weights * units[-1] / units, shares)
+        rows = [(*term, shares.sum(), moments.n_rows.item()) for term in terms]
     schema = "feature string, weight double, variance_share double, r2 double, n_train bigint"
     return small_table(df.sparkSession, rows, schema)
 
@@ -200,16 +149,19 @@ def fit_per_group(
         .groupBy(by)
         .agg(F.count("*").alias("n_train"), *named(covariances | means | varying))
         .filter(F.col("n_train") >= min_rows)
-        .withColumns({f"variance_{i}": F.col(f"c_{i}_{i}") for i in range(width)})
+        .withColumns({f"spread_{i}": F.sqrt(f"c_{i}_{i}") for i in range(width)})
         .withColumns({f"c_{i}_{j}": F.col(f"c_{j}_{i}") for i in range(width) for j in range(i)})
     )
     for k in range(width):
         # What the earlier features leave of this one's variance. If nothing, all weights turn null.
         left = F.col(f"c_{k}_{k}")
-        is_new = F.col(f"varies_{k}") & (left > _RANK_TOLERANCE * F.col(f"variance_{k}"))
+        # Its rounding error grows with the terms that were taken off, which may be far larger.
+        terms = (F.abs(f"c_{i}_{k}") * F.col(f"spread_{i}") for i in range(k))
+        noise = RANK_TOLERANCE * F.pow(sum(terms, F.col(f"spread_{k}")), 2)
+        system = system.withColumn("pivot", F.when(F.col(f"varies_{k}") & (left > noise), left))
         updates = {}
         for j in range(k + 1, width + 1):
-            ratio = F.col(f"c_{k}_{j}") / F.when(is_new, left)
+            ratio = F.col(f"c_{k}_{j}") / F.col("pivot")
             for i in range(width):
                 reduced = F.col(f"c_{i}_{j}") - F.col(f"c_{i}_{k}") * ratio
                 updates[f"c_{i}_{j}"] = ratio if i == k else reduced
@@ -231,26 +183,67 @@ def leave_one_group_out(df: DataFrame, target: str, features: Sequence[str], by:
     """
     columns = [*features, target]
     rows = df.filter(all_finite(columns) & F.col(by).isNotNull())
-    sums = product_sums(rows, columns, F.col(by))
-    matrices = np.array([own.matrix for own in sums.values()])
-    folds = []
-    for place, (group, own) in enumerate(sums.items() if len(sums) >= 3 else ()):
-        others = ProductSums(own.columns, own.origin, np.delete(matrices, place, 0).sum(axis=0))
-        model = others.fit(target)
-        weights = list(model.weights.values())
-        folds.append((group, model.n_train, others.mean(target), model.intercept, weights))
-
-    schema = (
-        f"`{by}` {dict(df.dtypes)[by]}, n_train bigint, _mean double, _intercept double, "
-        "_weights array<double>"
-    )
-    # At most MAX_GROUPS models are broadcast.
-    scored = rows.join(F.broadcast(small_table(df.sparkSession, folds, schema)), by)
+    folds = Lookup(_fits_without_each(group_moments(rows, columns, F.col(by))), ["_group"])
+    scored = folds.attach(rows.select(*dict.fromkeys([by, *columns])), on=[F.col(by)])
+    scored = scored.filter(F.isnotnull("_intercept"))
     terms = (F.col(name) * F.col("_weights")[place] for place, name in enumerate(features))
     predicted, actual = sum(terms, F.col("_intercept")), F.col(target)
-    return scored.groupBy(by, "n_train").agg(
+    return scored.groupBy(by, F.col("_n_train").alias("n_train")).agg(
         F.count("*").alias("n_test"),
         rmse(predicted, actual).alias("rmse"),
         mae(predicted, actual).alias("mae"),
         rmse(F.col("_mean"), actual).alias("baseline_rmse"),
     )
+
+
+def _complete_moments(df: DataFrame, columns: Sequence[str]) -> tuple[Moments, np.ndarray]:
+    """The moments of the rows where all ``columns`` are finite, and the unit of each column.
+
+    Units are 1, unless squares have overflowed and the rows had to be read again in larger ones.
+    """
+    complete, units = df.filter(all_finite(columns)), np.ones(len(columns))
+
+    def fetch(rows: DataFrame) -> Moments:
+        return Moments.from_arrow(group_moments(rows, columns).toArrow())
+
+    moments = fetch(complete)
+    if moments.n_rows.item() and not np.isfinite(moments.covariances).all():
+        largest = complete.agg(*(F.max(F.abs(finite(name))) for name in columns)).first()
+        units = np.maximum(np.array(largest) / _LARGEST_SAFE, 1)
+        scaled = {name: F.col(name) / unit for name, unit in zip(columns, units.tolist())}
+        moments = fetch(complete.withColumns(scaled))
+    return moments, units
+
+
+def _fits_without_each(groups: DataFrame) -> DataFrame:
+    """For each row of ``group_moments``, the fit of the last column on all other groups.
+
+    The n groups are dealt into about the root of n bins. Only the bins' totals are fetched, and the
+    task of a bin pools the other bins with the other groups of its own.
+    """
+    groups, measured = materialize_measuring(groups, n_groups=F.count("*"))
+    own_bin = F.pmod(F.xxhash64("group"), F.lit(math.isqrt(measured["n_groups"]) + 1))
+    bins = groups.filter(F.lit(measured["n_groups"] >= 3)).withColumn("bin", own_bin).groupBy("bin")
+
+    def total(rows: pa.Table) -> pa.Table:
+        pooled = pa.table(Moments.from_arrow(rows.sort_by("group")).pooled().to_arrow())
+        return pooled.append_column("bin", rows["bin"][:1])
+
+    totals = bins.applyInArrow(total, f"{MOMENT_COLUMNS}, bin bigint").toArrow().sort_by("bin")
+
+    def fit_each(rows: pa.Table) -> pa.Table:
+        rows, is_other = rows.sort_by("group"), totals["bin"].to_numpy() != rows["bin"][0].as_py()
+        training = Moments.from_arrow(rows).without_each(Moments.from_arrow(totals)[is_other])
+        weights, intercepts = zip(*(one.least_squares(one.means.size - 1) for one in training))
+        return pa.table(
+            {
+                "_group": rows["group"],
+                "_n_train": [one.n_rows.item() for one in training],
+                "_mean": [one.means[0, -1] for one in training],
+                "_intercept": intercepts,
+                "_weights": weights,
+            }
+        )
+
+    figures = "_n_train bigint, _mean double, _intercept double, _weights array<double>"
+    return bins.applyInArrow(fit_each, f"_group {dict(groups.dtypes)['group']}, {figures}")

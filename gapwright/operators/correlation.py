@@ -3,63 +3,71 @@
 from collections.abc import Sequence
 from itertools import combinations, combinations_with_replacement
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gapwright.functions.missing import all_finite, all_of, finite_pattern
 from gapwright.functions.sql import constant_array
-from gapwright.operators.products import sum_products, term_pairs
+from gapwright.operators.moments import column_pairs, group_moments
 from gapwright.operators.ranking import Rank, with_ranks
 from gapwright.operators.reshape import named
 from gapwright.storage.workspace import materialize, small_table
 
-# Means of equal numbers can differ in their last bits. Values this close count as constant.
-_ROUNDING_NOISE = 1e-14
+# The relative error that each addition can give a mean, and how many of those are allowed for: a
+# few at least, and at most as many as one task makes.
+_ERROR_PER_TERM = 2.0**-53
+_FEWEST_TERMS, _MOST_TERMS = 100, 10**8
 
 
-def varies(value: Column) -> Column:
-    """An aggregate that is true unless the group's values are all the same."""
-    return F.max(value) - F.min(value) > _ROUNDING_NOISE * F.abs(F.max(value))
+def varies(value: Column, n_terms: Column | None = None) -> Column:
+    """An aggregate: whether values that are means of ``n_terms`` differ by more than rounding."""
+    counted = F.lit(0) if n_terms is None else F.least(F.max(n_terms), F.lit(_MOST_TERMS))
+    noise = _ERROR_PER_TERM * (_FEWEST_TERMS + counted)
+    return F.max(value) - F.min(value) > noise * F.abs(F.max(value))
 
 
-def correlate(df: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataFrame:
+def correlate(
+    df: DataFrame, x: str, y: str, by: Sequence[str] = (), n_terms: Sequence[str] = ()
+) -> DataFrame:
     """Per group: n_pairs, the correlation, and the slope and intercept of ``y`` on ``x``.
 
     Only rows where both are finite count. A figure is null where a constant side leaves it open.
+    If the sides are means, ``n_terms`` names the columns that count the values behind each.
     """
     paired = all_finite([x, y])
-    pairs = df.select(*by, *named({side: F.when(paired, F.col(side)) for side in (x, y)}))
-    return pairs.groupBy(*by).agg(*named(_line(x, y)))
+    sides = named({side: F.when(paired, F.col(side)) for side in (x, y)})
+    line = _line(x, y, *map(F.col, n_terms))
+    return df.select(*by, *sides, *n_terms).groupBy(*by).agg(*named(line))
 
 
 def pairwise_correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """n_pairs and correlation of every two columns, each over the rows where both are finite.
 
-    Rows are summed once per pattern of gaps. A pair then adds up the patterns that have both.
+    Rows are reduced to moments per pattern of gaps. A pair then pools the patterns that have both.
     """
-    names = sorted(columns)
-    patterns, _ = sum_products(
-        df,
-        names,
-        finite_pattern(names),
-        lows=F.array(*map(F.min, names)),
-        highs=F.array(*map(F.max, names)),
-    )
+    names, pair = sorted(columns), ["column_a", "column_b"]
     # A pattern without values counts for nothing, but lists every pair even if the table is empty.
     blank = small_table(df.sparkSession, [[None]], "group string")
-    patterns = patterns.unionByName(blank, allowMissingColumns=True)
-    pairs = patterns.select("*", F.inline(_pairs(names)))
-    has_both = F.get("lows", "a").isNotNull() & F.get("lows", "b").isNotNull()
-
-    def shared(array: str, place: Column | str) -> Column:
-        return F.when(has_both, F.get(array, place))
-
-    n, a, b, aa, ab, bb = (F.sum(shared("sums", F.col("places")[no])) for no in range(6))
-    both_vary = all_of(F.min(shared("lows", side)) < F.max(shared("highs", side)) for side in "ab")
-    spread = F.sqrt(aa - a * a / n) * F.sqrt(bb - b * b / n)
-    return pairs.groupBy("column_a", "column_b").agg(
-        F.zeroifnull(n).cast("bigint").alias("n_pairs"),
-        F.when(both_vary, F.try_divide(ab - a * b / n, spread)).alias("correlation"),
+    patterns = group_moments(df, names, finite_pattern(names)).unionByName(blank, True)
+    has_both = all_of(F.substr("group", F.col(side) + 1, F.lit(1)) == "1" for side in "ab")
+    pairs = patterns.select("*", F.inline(_pairs(names))).select(
+        *pair,
+        F.when(has_both, F.col("n_rows")).alias("n"),
+        *(F.when(has_both, F.get("means", side)).alias(side) for side in "ab"),
+        *(F.get("covariances", sides).alias(sides) for sides in ("aa", "ab", "bb")),
+    )
+    n, alike = F.col("n"), Window.partitionBy(*pair)
+
+    def deviation(side: str) -> Column:
+        mean = F.sum(n * F.col(side)).over(alike) / F.sum(n).over(alike)
+        low, high = F.min(side).over(alike), F.max(side).over(alike)
+        return F.col(side) - F.least(F.greatest(mean, low), high)
+
+    aa, ab, bb = (F.sum(n * (F.col(x + y) + F.col(x) * F.col(y))) for x, y in ("aa", "ab", "bb"))
+    centred = pairs.withColumns({side: deviation(side) for side in "ab"})
+    return centred.groupBy(*pair).agg(
+        F.zeroifnull(F.sum(n)).alias("n_pairs"),
+        F.try_divide(ab, F.sqrt(aa) * F.sqrt(bb)).alias("correlation"),
     )
 
 
@@ -78,25 +86,28 @@ def rank_correlations(df: DataFrame, x: str, y: str, by: Sequence[str]) -> DataF
 
 
 def _pairs(names: Sequence[str]) -> Column:
-    """Every two columns: their names, their places a and b, and those of the six sums they need."""
-    place_of = {terms: place for place, terms in enumerate(term_pairs(len(names)))}
+    """Every two columns: their names, their places a and b, and those of their covariances."""
+    place_of = {columns: place for place, columns in enumerate(column_pairs(len(names)))}
     pairs = []
     for a, b in combinations(range(len(names)), 2):
-        places = [place_of[terms] for terms in combinations_with_replacement((0, a + 1, b + 1), 2)]
-        pairs.append({"column_a": names[a], "column_b": names[b], "a": a, "b": b, "places": places})
-    fields = "column_a: string, column_b: string, a: int, b: int, places: array<int>"
+        places = map(place_of.get, combinations_with_replacement((a, b), 2))
+        own = {"column_a": names[a], "column_b": names[b], "a": a, "b": b}
+        pairs.append(own | dict(zip(("aa", "ab", "bb"), places)))
+    fields = "column_a: string, column_b: string, a: int, b: int, aa: int, ab: int, bb: int"
     return constant_array(pairs, f"struct<{fields}>")
 
 
-def _line(x_column: str, y_column: str) -> dict[str, Column]:
+def _line(
+    x_column: str, y_column: str, x_terms: Column | None = None, y_terms: Column | None = None
+) -> dict[str, Column]:
     # Built from covariances because Spark's corr() raises on a constant side in ANSI mode.
     x, y = F.col(x_column).cast("double"), F.col(y_column).cast("double")
-    covariance = F.when(varies(x), F.covar_pop(x, y))
+    covariance = F.when(varies(x, x_terms), F.covar_pop(x, y))
     slope = F.try_divide(covariance, F.var_pop(x))
     spread = F.sqrt(F.var_pop(x)) * F.sqrt(F.var_pop(y))
     return {
         "n_pairs": F.count(x),
-        "correlation": F.when(varies(y), F.try_divide(covariance, spread)),
+        "correlation": F.when(varies(y, y_terms), F.try_divide(covariance, spread)),
         "slope": slope,
         "intercept": F.avg(y) - slope * F.avg(x),
     }

@@ -1,42 +1,121 @@
-"""Sums of products of numeric columns: all that regressions and correlations need of the rows."""
+"""Counts, means and covariances: all that regressions and correlations need of the rows.
+
+Every group is centred on its own means, and groups merge without subtracting one large number from
+another. So a result depends neither on the order of the rows nor on rows that it does not cover.
+"""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import combinations_with_replacement
-from statistics import median_low
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapwright.functions.missing import finite
-from gapwright.operators.reshape import named
+from gapwright.session import ship_with_tasks
+
+ship_with_tasks(__name__)
 
-_ORIGIN_ROWS = 101
+MOMENT_COLUMNS = "n_rows bigint, means array<double>, covariances array<double>"
 
+# A direction that holds less than this share of the features' variance is rounding noise.
+RANK_TOLERANCE = 1e-13
+# So is a standard deviation of less than this share of the mean.
+_SPREAD_TOLERANCE = 1e-14
 
-def term_pairs(n_columns: int) -> list[tuple[int, int]]:
-    """The two terms behind each sum, in order. Term 0 is the constant 1, term n the nth column."""
-    return list(combinations_with_replacement(range(n_columns + 1), 2))
 
+def column_pairs(n_columns: int) -> list[tuple[int, int]]:
+    """The two columns behind each of the ``covariances``, in order."""
+    return list(combinations_with_replacement(range(n_columns), 2))
 
-def sum_products(
-    df: DataFrame, columns: Sequence[str], group: Column, **measures: Column
-) -> tuple[DataFrame, list[float]]:
-    """Per value of ``group``, the array ``sums`` for the ``term_pairs``; and the columns' origin.
 
-    Columns are measured from the origin, and a cell that is not finite adds nothing. ``measures``
-    are further aggregates, which see such a cell as null.
+def group_moments(df: DataFrame, columns: Sequence[str], group: Column | None = None) -> DataFrame:
+    """The ``MOMENT_COLUMNS`` of the whole table, or per ``group``. A gap counts as 0.
+
+    A constant column gets exactly its value as mean, and exactly 0 as variance.
     """
-    numbers = df.select(group.alias("_group"), *named({name: finite(name) for name in columns}))
-    origin = _typical_values(numbers, columns)
-    terms = [F.lit(1.0), *(F.zeroifnull(F.col(name) - at) for name, at in zip(columns, origin))]
-    shifted = numbers.withColumns({f"_t{no}": term for no, term in enumerate(terms)})
-    sums = ", ".join(f"sum(_t{i} * _t{j})" for i, j in term_pairs(len(columns)))
-    groups = shifted.groupBy(F.col("_group").alias("group"))
-    return groups.agg(*named({"sums": F.expr(f"array({sums})"), **measures})), origin
-
-
-def _typical_values(numbers: DataFrame, columns: Sequence[str]) -> list[float]:
-    """A point amid the data. Any origin gives the same fit, but a near one loses fewer digits."""
-    rows = numbers.take(_ORIGIN_ROWS)
-    known = ([row[name] for row in rows if row[name] is not None] for name in columns)
-    return [median_low(values or [0.0]) for values in known]
+    keys = [] if group is None else [group.alias("group")]
+    names = [f"x{place}" for place in range(len(columns))]
+    numbers = df.select(*keys, *(F.zeroifnull(finite(c)).alias(n) for c, n in zip(columns, names)))
+    means = ", ".join(f"least(greatest(avg({x}), min({x})), max({x}))" for x in names)
+    covariances = ", ".join(f"covar_pop(x{i}, x{j})" for i, j in column_pairs(len(columns)))
+    return numbers.groupBy(*numbers.columns[: len(keys)]).agg(
+        F.count("*").alias("n_rows"),
+        F.expr(f"array({means})").alias("means"),
+        F.expr(f"array({covariances})").alias("covariances"),
+    )
+
+
+@dataclass(frozen=True)
+class Moments:
+    """The row counts, mean vectors and covariance matrices of some groups, along the first axis."""
+
+    n_rows: np.ndarray
+    means: np.ndarray
+    covariances: np.ndarray
+
+    @classmethod
+    def from_arrow(cls, rows: pa.Table | pa.RecordBatch) -> "Moments":
+        """Read at least one row of ``MOMENT_COLUMNS``."""
+        means, listed = (
+            np.asarray(pc.list_flatten(rows[name])).reshape(len(rows), -1)
+            for name in ("means", "covariances")
+        )
+        firsts, seconds = np.triu_indices(means.shape[1])
+        covariances = np.empty((*means.shape, means.shape[1]))
+        covariances[:, firsts, seconds] = covariances[:, seconds, firsts] = listed
+        return cls(np.asarray(rows["n_rows"]), means, covariances)
+
+    def to_arrow(self) -> pa.RecordBatch:
+        """The groups as rows of ``MOMENT_COLUMNS``."""
+        listed = self.covariances[:, *np.triu_indices(self.means.shape[1])]
+        arrays = [self.n_rows, self.means.tolist(), listed.tolist()]
+        return pa.record_batch(arrays, names=["n_rows", "means", "covariances"])
+
+    def __getitem__(self, groups: slice | np.ndarray) -> "Moments":
+        return Moments(self.n_rows[groups], self.means[groups], self.covariances[groups])
+
+    def pooled(self, *others: "Moments") -> "Moments":
+        """All these groups and those of ``others`` as a single one."""
+        n_rows, means, covariances = (
+            np.concatenate([getattr(part, field) for part in (self, *others)])
+            for field in ("n_rows", "means", "covariances")
+        )
+        shares = n_rows / max(n_rows.sum(), 1)
+        # Measured from the largest group, equal means give exactly that mean.
+        origin = means[n_rows.argmax()] if len(means) else 0
+        mean = origin + shares @ (means - origin)
+        between = ((means - mean).T * shares) @ (means - mean)
+        covariance = np.tensordot(shares, covariances, axes=1) + between
+        return Moments(n_rows.sum(keepdims=True), mean[None], covariance[None])
+
+    def without_each(self, *others: "Moments") -> list["Moments"]:
+        """For each group, all other groups pooled with ``others``, in linear time."""
+        groups = [self[at : at + 1] for at in range(len(self.n_rows))]
+        before, after = [self[:0].pooled(*others)], [self[:0]]
+        for earlier, later in zip(groups[:-1], reversed(groups[1:])):
+            before.append(before[-1].pooled(earlier))
+            after.append(after[-1].pooled(later))
+        return [head.pooled(tail) for head, tail in zip(before, reversed(after))]
+
+    def least_squares(self, target: int) -> tuple[np.ndarray, float]:
+        """A single group's weights, 0 for the ``target`` column itself, and intercept.
+
+        Of several best fits this is the one with the least standardised weights. Where a variance
+        has overflowed, all figures are NaN.
+        """
+        (means,), (covariance,) = self.means, self.covariances
+        if not np.isfinite(covariance).all():
+            return np.full(len(means), np.nan), np.nan
+        spreads = np.sqrt(np.abs(np.diag(covariance)))
+        used = (spreads > _SPREAD_TOLERANCE * np.abs(means)) & (np.arange(len(means)) != target)
+        correlations = covariance[np.ix_(used, used)] / spreads[used] / spreads[used, None]
+        variances, directions = np.linalg.eigh(correlations)
+        real = variances > RANK_TOLERANCE
+        inverse = directions[:, real] / variances[real] @ directions[:, real].T
+        weights = np.zeros(len(means))
+        weights[used] = inverse @ (covariance[used, target] / spreads[used]) / spreads[used]
+        return weights, float(means[target] - weights @ means)

@@ -99,23 +99,31 @@ class Countries:
         return found.withColumn("country_key", F.coalesce("target", "country_key")).drop("target")
 
     def means(
-        self, df: DataFrame, country: str, columns: Sequence[str], by: Sequence[str] = ()
+        self,
+        df: DataFrame,
+        country: str,
+        columns: Sequence[str],
+        by: Sequence[str] = (),
+        count_as: str | None = None,
     ) -> DataFrame:
         """The mean of each column's finite values per country_key and ``by``; null without any.
 
+        A mean is kept within its values' range, so that of equal values is exactly that value.
+        ``count_as`` names a further column for the number of rows.
+
         If the alias list is too large to broadcast, rows are first summed under the name as given,
         so that only those sums are shuffled to meet it.
         """
-        keyed = with_country_key(df, country)
-        if self._targets.is_small:
-            groups = self.resolve(keyed).groupBy("country_key", *by)
-            return groups.agg(*named({column: F.avg(finite(column)) for column in columns}))
-
-        sums = {f"_sum_{column}": F.sum(finite(column)) for column in columns}
-        counts = {f"_n_{column}": F.count(finite(column)) for column in columns}
-        by_name = keyed.groupBy("country_key", *by).agg(*named(sums | counts))
-        means = {
-            column: F.try_divide(F.sum(total), F.sum(count))
-            for column, total, count in zip(columns, sums, counts)
-        }
-        return self.resolve(by_name).groupBy("country_key", *by).agg(*named(means))
+        parts, totals = {"_n_rows": F.lit(1)}, {"_n_rows": F.sum("_n_rows")}
+        results = {count_as: totals["_n_rows"]} if count_as else {}
+        for column in columns:
+            value, names = finite(column), [f"_{part}_{column}" for part in ("sum", "n", "min", "max")]
+            parts |= zip(names, (value, value.isNotNull().cast("int"), value, value))
+            totals |= {name: f(name) for name, f in zip(names, (F.sum, F.sum, F.min, F.max))}
+            total, count, low, high = map(totals.get, names)
+            results[column] = F.least(F.greatest(F.try_divide(total, count), low), high)
+
+        rows = with_country_key(df, country).select("country_key", *by, *named(parts))
+        if not self._targets.is_small:
+            rows = rows.groupBy("country_key", *by).agg(*named(totals))
+        return self.resolve(rows).groupBy("country_key", *by).agg(*named(results))

@@ -26,6 +26,9 @@ from gapwright.sources.datasets import load
 
 SPENDING_KIND = ("institute_type", "direct_expenditure_type")
 
+# The rows behind a country's two means, which tell how far rounding may have moved each.
+_ROW_COUNTS = ("n_figures", "n_scores")
+
 
 def expenditure_vs_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit countries' mean impact score on their spending, for each kind of spending and year."""
@@ -33,7 +36,7 @@ def expenditure_vs_score(spark: SparkSession, data_dir: str) -> DataFrame:
     same_years = scores.filter(F.col("edition").isin(*EXPENDITURE_YEARS.values()))
     by_year = Lookup(same_years.withColumnRenamed("edition", "year"), ["country_key", "year"])
     pairs = by_year.attach(spending).dropna(subset="score")
-    fitted = correlate(pairs, "value", "score", by=[*SPENDING_KIND, "year"])
+    fitted = correlate(pairs, "value", "score", [*SPENDING_KIND, "year"], _ROW_COUNTS)
     return fitted.withColumnRenamed("n_pairs", "n_countries")
 
 
@@ -47,7 +50,7 @@ def expenditure_lagged_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     # Each figure of a country meets each of its later editions, as a row of the result requires.
     pairs = spending.join(scores, "country_key").filter(F.col("edition") >= F.col("year"))
     group = [*SPENDING_KIND, "year", "edition", "lag_years"]
-    fitted = correlate(pairs.withColumn("lag_years", lag), "value", "score", by=group)
+    fitted = correlate(pairs.withColumn("lag_years", lag), "value", "score", group, _ROW_COUNTS)
     return fitted.withColumnRenamed("n_pairs", "n_countries")
 
 
@@ -57,14 +60,15 @@ def attainment_vs_score(spark: SparkSession, data_dir: str) -> DataFrame:
     entries = load(spark, data_dir, TEACHING_RANKINGS).filter(
         F.col("year").isNotNull() & is_finite("total_score")
     )
-    scores = countries.means(entries, "country", ["total_score"], ["year"])
+    scores = countries.means(entries, "country", ["total_score"], ["year"], "n_scores")
 
     attainment = load(spark, data_dir, ATTAINMENT).filter(F.col("series_name").isNotNull())
-    series = countries.means(attainment, "country_name", list(ATTAINMENT_YEARS), ["series_name"])
+    years = list(ATTAINMENT_YEARS)
+    series = countries.means(attainment, "country_name", years, ["series_name"], "n_figures")
     # Each series of a country meets each of its editions, as a row of the result requires.
     figure = latest_known(ATTAINMENT_YEARS, as_of=F.col("year"))
     pairs = series.join(scores, "country_key").withColumn("figure", figure)
-    fitted = correlate(pairs, "figure", "total_score", by=["series_name", "year"])
+    fitted = correlate(pairs, "figure", "total_score", ["series_name", "year"], _ROW_COUNTS)
     return fitted.filter(F.col("n_pairs") > 0).select(
         "series_name", "year", F.col("n_pairs").alias("n_countries"), "correlation"
     )
@@ -74,8 +78,10 @@ def _spending_and_scores(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
     """Each country's mean spending (value) per kind and year, and its mean score per edition."""
     countries = Countries(load(spark, data_dir, COUNTRY_ALIASES))
     expenditure = with_trimmed_key(load(spark, data_dir, EXPENDITURE).dropna(subset=SPENDING_KIND))
-    means = countries.means(expenditure, "country", list(EXPENDITURE_YEARS), SPENDING_KIND)
-    cells = finite_cells(means, EXPENDITURE_YEARS, keep=["country_key", *SPENDING_KIND])
+    years = list(EXPENDITURE_YEARS)
+    means = countries.means(expenditure, "country", years, SPENDING_KIND, "n_figures")
+    cells = finite_cells(means, years, keep=["country_key", *SPENDING_KIND, "n_figures"])
     entries = load(spark, data_dir, IMPACT_RANKINGS).withColumnRenamed("year", "edition")
-    scores = countries.means(entries.filter(is_finite("score")), "country", ["score"], ["edition"])
+    scored = entries.filter(is_finite("score"))
+    scores = countries.means(scored, "country", ["score"], ["edition"], "n_scores")
     return label_years(cells, EXPENDITURE_YEARS), scores

@@ -79,6 +79,13 @@ def with_small_tasks(spark):
         yield
 
 
+@pytest.fixture(params=["broadcast", "shuffled"])
+def any_lookup_size(request):
+    """Run a test with lookups that are broadcast, then with lookups that are not."""
+    if request.param == "shuffled":
+        request.getfixturevalue("without_broadcasts")
+
+
 @pytest.fixture(params=["whole", "split"])
 def any_task_size(request):
     """Run a test with groups that fit in a task, then with groups that do not."""
