@@ -100,18 +100,21 @@ def fill_bins(demands: np.ndarray, capacity: np.ndarray) -> Iterator[list[int]]:
 
     A dimension weighs as much as all items together need of it, so the scarcest one leads.
     """
-    left, needs = np.arange(len(demands)), demands.T.astype(float)
-    weights = needs.sum(axis=1) / capacity.astype(float) ** 3
-    while len(left):
-        room, fitting, taken = capacity.astype(float), np.ones(len(left), bool), []
-        while fitting.any():
-            best = np.argmax(np.where(fitting, (weights * room) @ needs, -1))
+    weights = demands.sum(axis=0) / capacity.astype(float) ** 3
+    needs, is_left = demands.T.astype(float, order="C"), np.ones(len(demands), bool)
+    # All empty bins have the same room, so the order in which items open one is known beforehand.
+    for first in np.argsort(-(weights * capacity) @ needs, kind="stable").tolist():
+        if not is_left[first]:
+            continue
+        taken, room, is_left[first] = [first], capacity - needs[:, first], False
+        fitting = np.flatnonzero(is_left & (needs <= room[:, None]).all(axis=0))
+        while len(fitting):
+            wanted = needs.take(fitting, axis=1)
+            best = int(fitting[np.argmax((weights * room) @ wanted)])
             taken.append(best)
-            room -= needs[:, best]
-            fitting[best] = False
-            fitting &= (needs <= room[:, None]).all(axis=0)
-        yield left[taken].tolist()
-        left, needs = np.delete(left, taken), np.delete(needs, taken, axis=1)
+            room, is_left[best] = room - needs[:, best], False
+            fitting = fitting[(wanted <= room[:, None]).all(axis=0) & (fitting != best)]
+        yield taken
 
 
 def _n_pools(examples: DataFrame) -> int:

@@ -1,9 +1,9 @@
 """Encoding texts with a published tokenizer, each distinct word only once where that is exact."""
 
 import os
+import re
 from collections.abc import Callable
 from functools import cached_property
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -12,13 +12,13 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from gapwright.llm.arrays import bounds_of, cuts_by_weight
+from gapwright.llm.arrays import cuts_by_weight
 
-# A text on which a tokenizer that gives white space any weight differs from its words' ids.
-_SPACING_PROBE = " It's  a test,\tin 2 lines:\n\nété (x) \r\n"
+# A tokenizer must give this text the same ids whole and word by word, or texts are encoded whole.
+_PROBE = " It's  a Test,\tin 2 LINES:\n\nÉtés, Über (x) ending. \r\n"
 
 # The tokenizer takes far more memory than its input, so it gets this many bytes at a time.
-_CALL_BYTES = 2**16
+_CALL_BYTES = 2**12
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -27,7 +27,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
 
 
 def shared_encoder(spark: SparkSession, path: str | Path) -> Callable[[], "Encoder"]:
-    """Send a tokenizer's file to the executors. In a task, the result gives its worker's encoder."""
+    """Send a tokenizer's file to the executors. A task calls the result to get its encoder."""
     sent = spark.sparkContext.broadcast({"definition": Path(path).read_text(encoding="utf-8")})
 
     # A Python worker keeps a broadcast value between tasks, and with it the words encoded so far.
@@ -37,7 +37,7 @@ def shared_encoder(spark: SparkSession, path: str | Path) -> Callable[[], "Encod
 class Encoder:
     """A tokenizer that remembers the first ``max_words`` words, and so all frequent ones."""
 
-    def __init__(self, definition: str, max_words: int = 1_000_000):
+    def __init__(self, definition: str, max_words: int = 1_500_000):
         self._definition = definition
         self._max_words = max_words
         self._words = pa.array([], pa.string())
@@ -45,36 +45,35 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of texts without nulls, end to end, and the bounds of each text in them."""
-        if not self._ignores_spacing:
-            encoded = self._encode_each(texts)
-            return encoded.values.to_numpy(), encoded.offsets.to_numpy().astype(np.int64)
-        split = pc.ascii_split_whitespace(texts.cast(pa.string()))
-        words = split.values.dictionary_encode()
-        encoded = self._ids_of(words.dictionary).take(words.indices)
-        bounds = encoded.offsets.to_numpy()[split.offsets.to_numpy()]
-        return encoded.values.to_numpy(), bounds.astype(np.int64)
-
-    def _ids_of(self, distinct: pa.Array) -> pa.ListArray:
+        encoded = self._by_words(texts) if self._goes_by_words else _each(texts, self._text_ids)
+        return encoded.values.to_numpy(), encoded.offsets.to_numpy()
+
+    def _by_words(self, texts: pa.Array) -> pa.ListArray:
+        return _joined(texts, lambda words: _joined(_simplified(words), self._remembered))
+
+    def _remembered(self, distinct: pa.Array) -> pa.ListArray:
         # Probing with the known words builds the hash table on the shorter list.
         asked = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
         places = np.full(len(distinct), -1)
         places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
         new = distinct.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
-        word_ids = pa.concat_arrays([self._word_ids, self._encode_each(new)])
-        if len(word_ids) <= self._max_words and word_ids.nbytes <= 64 * self._max_words:
+        word_ids = pa.concat_arrays([self._word_ids, _each(new, self._single_word_ids)])
+        if len(word_ids) <= self._max_words and word_ids.nbytes <= 40 * self._max_words:
             self._words, self._word_ids = pa.concat_arrays([self._words, new]), word_ids
         return word_ids.take(places)
 
-    def _encode_each(self, texts: pa.Array) -> pa.ListArray:
-        ids, lengths = [np.empty(0, np.uint32)], []
-        for start, stop in cuts_by_weight(pc.binary_length(texts).to_numpy(), _CALL_BYTES):
-            encoded = self._ids(texts[start:stop].to_pylist())
-            ids.append(np.fromiter(chain.from_iterable(encoded), np.uint32))
-            lengths += map(len, encoded)
-        return pa.ListArray.from_arrays(bounds_of(lengths).astype(np.int32), np.concatenate(ids))
-
-    def _ids(self, texts: list[str]) -> list[list[int]]:
+    def _single_word_ids(self, words: list[str]) -> list[list[int]]:
+        """A word of a to z needs no normalising or splitting, and goes straight to the model."""
+        are_plain = [word.isascii() and word.isalpha() and word.islower() for word in words]
+        others = iter(self._text_ids([word for word, plain in zip(words, are_plain) if not plain]))
+        tokenize = self._tokenizer.model.tokenize
+        return [
+            [token.id for token in tokenize(word)] if plain else next(others)
+            for word, plain in zip(words, are_plain)
+        ]
+
+    def _text_ids(self, texts: list[str]) -> list[list[int]]:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [encoding.ids for encoding in encodings]
 
@@ -88,6 +87,32 @@ class Encoder:
         return tokenizer
 
     @cached_property
-    def _ignores_spacing(self) -> bool:
-        whole, *words = self._ids([_SPACING_PROBE, *_SPACING_PROBE.split()])
-        return whole == list(chain.from_iterable(words))
+    def _goes_by_words(self) -> bool:
+        """Whether spacing and case do not matter, and no added token could be taken for a word."""
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        agrees = self._by_words(pa.array([_PROBE])).to_pylist() == self._text_ids([_PROBE])
+        return agrees and all(re.fullmatch(r"[<[]\S+", token.content) for token in added)
+
+
+def _joined(texts: pa.Array, encode_distinct: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+    """Each text's ids, put together from those of the distinct words."""
+    split = pc.ascii_split_whitespace(texts.cast(pa.string()))
+    words = split.values.dictionary_encode()
+    encoded = encode_distinct(words.dictionary).take(words.indices)
+    return pa.ListArray.from_arrays(encoded.offsets.take(split.offsets), encoded.values)
+
+
+def _simplified(words: pa.Array) -> pa.Array:
+    """Words of letters with A-Z in lower case and a final stop set apart: a third fewer forms."""
+    parted = pc.ascii_lower(words)
+    for stop in ".,":
+        parted = pc.replace_substring(parted, stop, f" {stop}")
+    return pc.if_else(pc.match_substring_regex(words, "^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]?$"), parted, words)
+
+
+def _each(texts: pa.Array, encode: Callable[[list[str]], list[list[int]]]) -> pa.ListArray:
+    parts = [pa.array([], pa.list_(pa.uint32()))]
+    for start, stop in cuts_by_weight(pc.binary_length(texts).to_numpy(), _CALL_BYTES):
+        some = texts[start:stop].to_numpy(zero_copy_only=False).tolist()
+        parts.append(pa.array(encode(some), parts[0].type))
+    return pa.concat_arrays(parts)

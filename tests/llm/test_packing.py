@@ -17,13 +17,14 @@ from tests.llm.made_up import document_rows, documents, prose
 
 def plain_ids(texts, name=TOKENIZER):
     tokenizer = Tokenizer.from_file(str(tokenizer_file(name)))
-    return [e.ids for e in tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)]
+    return [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
 
 
 @pytest.mark.parametrize("name", [TOKENIZER, "byte_bpe_50k.json"])
 def test_remembered_words_give_the_tokenizers_own_ids(name):
     rng = random.Random(8)
-    pieces = [" ", " ", "\n", "\x1c", "\x85", "\xa0", "́", "'s", "ΟΣ", "İ", "12", "a", "<|endoftext|>"]
+    pieces = [" ", " ", "\n", "\x1c", "\x85", "\xa0", "̌", "'s", "ΟΣ", "İ", "12", "a", "É"]
+    pieces += ["J", ".", ",", "<|endoftext|>", "<|ENDOFTEXT|>"]
     encoder = Encoder(tokenizer_file(name).read_text(), max_words=300)
     for _ in range(4):
         texts = ["".join(rng.choices(pieces, k=rng.randrange(30))) for _ in range(50)]
@@ -40,8 +41,10 @@ def test_the_dot_product_pairs_items_that_need_different_things():
 def test_odd_examples_round_trip_within_all_three_limits(spark):
     limits = PackingLimits(max_tokens=100, max_segments=3, max_loss_tokens=40)
     rows = [(n, prose(n, n % 17), prose(-n, n % 11)) for n in range(1, 100)]
-    rows += [(None, None, None), (0, "", prose(1, 200)), (200, prose(2, 20_000), None), *3 * rows[:1]]
-    packed = pack_examples(document_rows(spark, rows), tokenizer_file(TOKENIZER), limits, prompt="source")
+    rows += [(None, None, None), (0, "", prose(1, 200)), (200, prose(2, 20_000), None)]
+    rows += 3 * rows[:1]
+    examples_table = document_rows(spark, rows)
+    packed = pack_examples(examples_table, tokenizer_file(TOKENIZER), limits, prompt="source")
     examples = defaultdict(list)
     for sequence in packed.collect():
         ids, at = np.frombuffer(sequence.input_ids, "<u4").tolist(), 0
@@ -50,10 +53,11 @@ def test_odd_examples_round_trip_within_all_three_limits(spark):
         for piece in sequence.pieces:
             assert piece.offset == at
             at += piece.length
-            examples[piece.example_id, piece.doc_id].append((piece.start, ids[piece.offset : at], piece.n_loss))
+            placed = piece.start, ids[piece.offset : at], piece.n_loss
+            examples[piece.example_id, piece.doc_id].append(placed)
         assert at == sequence.n_tokens
     found = [
-        (doc_id, [n for _, ids, _ in sorted(pieces) for n in ids], sum(piece[2] for piece in pieces))
+        (doc_id, [n for _, ids, _ in sorted(pieces) for n in ids], sum(n for *_, n in pieces))
         for (_, doc_id), pieces in examples.items()
     ]
     answers, prompts = (plain_ids([row[at] for row in rows]) for at in (1, 2))
