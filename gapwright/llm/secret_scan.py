@@ -26,7 +26,7 @@ _TOKEN_CLASS = "A-Za-z0-9+/_-"
 # Common parts of names in source code, which a corpus of prose may lack.
 CODE_WORDS = """
     abstract access account adapter address application array async attribute backup balance buffer
-    build cache callback check class client column command config connection context controller count
+    build cache callback check class client column command config connection context count
     create current customer data database default delete device directory document element enable
     error event exception export factory field file filter format function get group handler header
     image import index input instance item java job json key layout length library list load local
@@ -51,7 +51,8 @@ class Rule:
 RULES = (
     Rule(
         "assign",
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
+        r"([A-Za-z0-9+/_.=-]+)",
         group=2,
         min_length=6,
     ),
@@ -85,14 +86,16 @@ class RandomnessModel:
 
     def score(self, token: Column) -> Column:
         """A token's log-likelihood ratio per character: positive if it looks random."""
-        ratios = constant_array(self.log_ratios, "double")
 
-        def walk(so_far: Column, state: Column) -> Column:
-            total = so_far["total"] + F.get(ratios, _step(so_far["state"], state))
-            return F.struct(state.alias("state"), total.alias("total"))
+        def total(ratios: Column) -> Column:
+            def walk(so_far: Column, state: Column) -> Column:
+                summed = so_far["sum"] + F.get(ratios, _step(so_far["state"], state))
+                return F.struct(state.alias("state"), summed.alias("sum"))
 
-        start = F.struct(F.lit(0).alias("state"), F.lit(0.0).alias("total"))
-        return F.try_divide(F.aggregate(_states(token), start, walk)["total"], F.length(token))
+            start = F.struct(F.lit(0).alias("state"), F.lit(0.0).alias("sum"))
+            return F.aggregate(_states(token), start, walk)["sum"]
+
+        return F.try_divide(let(constant_array(self.log_ratios, "double"), total), F.length(token))
 
 
 def find_secrets(

@@ -37,7 +37,8 @@ def pattern_spans(text):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return RandomnessModel.train(labelled_samples(documents(spark, (prose(n, 50) for n in range(200)))))
+    corpus = documents(spark, (prose(n, 50) for n in range(200)))
+    return RandomnessModel.train(labelled_samples(corpus))
 
 
 def test_pattern_spans_are_exact_on_odd_rows(spark, model):
@@ -60,7 +61,8 @@ def test_pattern_spans_are_exact_on_odd_rows(spark, model):
 
 def test_random_tokens_are_told_from_identifiers(spark, model):
     rng = random.Random(1)
-    alphabets = (string.ascii_letters + string.digits, "ABCDEF0123456789", string.ascii_uppercase + "234567")
+    base32 = string.ascii_uppercase + "234567"
+    alphabets = (string.ascii_letters + string.digits, "ABCDEF0123456789", base32)
     keys = ["".join(rng.choices(alphabet, k=32)) for alphabet in alphabets for _ in range(50)]
     names = [
         "AbstractSingletonProxyFactoryBean",
@@ -70,7 +72,8 @@ def test_random_tokens_are_told_from_identifiers(spark, model):
         "internationalization-guide-2024",
         "onBeforeUnloadEventListener",
     ]
-    found = find_secrets(documents(spark, (f"é {token}." for token in keys + names)), model).collect()
+    docs = documents(spark, (f"é {token}." for token in keys + names))
+    found = find_secrets(docs, model).collect()
     hits = [[tuple(span) for span in row.secrets] for row in found]
     assert hits[: len(keys)].count([("random", 2, 34)]) >= 0.95 * len(keys)
     assert not any(hits[len(keys) :])
@@ -92,7 +95,8 @@ def test_an_empty_table_trains_a_model_that_flags_nothing(spark):
 
 
 def test_the_sample_corpus_is_counted_and_digested(spark, sample_dir):
-    texts = {r["doc_id"]: r["text"] for r in pq.read_table(f"{sample_dir}/documents.parquet").to_pylist()}
+    docs = pq.read_table(f"{sample_dir}/documents.parquet").to_pydict()
+    texts = dict(zip(docs["doc_id"], docs["text"]))
     for row in secret_spans(spark, sample_dir).collect():
         spans = pattern_spans(texts.pop(row.doc_id))
         listed = [":".join(map(str, span)) for span in spans]
