@@ -4,12 +4,11 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
-from dataclasses import replace
 from pathlib import Path, PurePosixPath
 
 from gapwright.errors import GapwrightError
-from gapwright.jobs.cleaning import DATASET_JOBS
 from gapwright.jobs.profiling import table_reports
+from gapwright.jobs.publishing import JobOptions
 from gapwright.jobs.recipes import Recipe
 from gapwright.jobs.refresh import refresh_all_datasets
 from gapwright.registry import all_queries
@@ -50,11 +49,16 @@ def _parser() -> argparse.ArgumentParser:
     refresh = commands.add_parser("refresh", help="clean and publish all seven datasets")
     refresh.add_argument("--input", required=True, help="folder that holds the datasets")
     refresh.add_argument("--output", required=True, help="folder to publish to")
-    refresh.add_argument(
-        "--part-files", action="store_true", help="publish every dataset as many files, none as one"
-    )
     refresh.set_defaults(command=_refresh)
 
+    for command in (run, refresh):
+        command.add_argument(
+            "--part-files", action="store_true", help="publish many files, never exactly one"
+        )
+        command.add_argument(
+            "--keep-extra-columns", action="store_true", help="publish undeclared columns unchanged"
+        )
+
     profile = commands.add_parser("profile", help="describe any CSV or Parquet table")
     profile.add_argument("table", help="a Parquet table, or a CSV file or folder named *.csv")
     profile.add_argument("--output", help="folder to store the reports in as Parquet")
@@ -77,7 +81,10 @@ def _list(_: argparse.Namespace) -> None:
 def _run(arguments: argparse.Namespace) -> None:
     settings = {STREAM_INTERVAL_SECONDS.name: str(arguments.follow)} if arguments.follow else {}
     query, spark = all_queries()[arguments.name], build_session(arguments.name, settings)
-    if "output_dir" in inspect.signature(query).parameters:
+    accepted = inspect.signature(query).parameters
+    if "options" in accepted:
+        result = query(spark, arguments.input, arguments.output, options=_options(arguments))
+    elif "output_dir" in accepted:
         result = query(spark, arguments.input, output_dir=arguments.output)
     else:
         result = query(spark, arguments.input)
@@ -87,11 +94,13 @@ def _run(arguments: argparse.Namespace) -> None:
 
 
 def _refresh(arguments: argparse.Namespace) -> None:
-    jobs = DATASET_JOBS
-    if arguments.part_files:
-        jobs = [replace(job, single_file=False) for job in jobs]
-    spark = build_session("refresh")
-    refresh_all_datasets(spark, arguments.input, arguments.output, jobs).show(truncate=False)
+    spark, options = build_session("refresh"), _options(arguments)
+    account = refresh_all_datasets(spark, arguments.input, arguments.output, options=options)
+    account.show(truncate=False)
+
+
+def _options(arguments: argparse.Namespace) -> JobOptions:
+    return JobOptions(arguments.part_files, arguments.keep_extra_columns)
 
 
 def _profile(arguments: argparse.Namespace) -> None:

@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from gapwright.functions.missing import is_missing
 from gapwright.functions.splits import is_held_out
 from gapwright.jobs import profiling
-from gapwright.jobs.publishing import Cleaned, DatasetJob
+from gapwright.jobs.publishing import USUAL, Cleaned, DatasetJob, JobOptions
 from gapwright.models.forest import TrainingSet, fill_lone_gaps
 from gapwright.models.linear import fill_with_regression
 from gapwright.models.metrics import rmse
 from gapwright.operators.fill import fill_gaps, fill_with_mode, mean_of
+from gapwright.operators.frequency import most_frequent
 from gapwright.operators.missing import split_complete
 from gapwright.operators.reshape import label_years, per_column
 from gapwright.plans.rules import (
@@ -33,6 +34,7 @@ from gapwright.sources.catalog import (
     SCHOOL_PROFILES,
     TEACHING_RANKINGS,
 )
+from gapwright.storage.workspace import materialize_measuring
 
 
 def clean_profiles(profiles: DataFrame) -> Cleaned:
@@ -100,8 +102,20 @@ def clean_awards(entries: DataFrame) -> Cleaned:
 
 
 def clean_teaching(entries: DataFrame) -> Cleaned:
-    """Fill null gender ratios with the mode, or with 'Not Available' if null is most frequent."""
-    return Cleaned(fill_with_mode(entries, "female_male_ratio", if_null_leads=NOT_AVAILABLE))
+    """Fill null gender ratios with the mode, or with 'Not Available' if null is most frequent.
+
+    One count of the ratios gives their report, the mode and the number of rows.
+    """
+    ratio = "female_male_ratio"
+    counts, measured = materialize_measuring(
+        entries.groupBy(ratio).agg(F.count("*").alias("n_rows")),
+        n_rows=F.zeroifnull(F.sum("n_rows")),
+        n_null=F.zeroifnull(F.sum(F.when(F.isnull(ratio), F.col("n_rows")))),
+        **dict(zip(("mode", "n_mode"), most_frequent(ratio, "n_rows"))),
+    )
+    value = NOT_AVAILABLE if measured["n_null"] > measured["n_mode"] else measured["mode"]
+    filled = fill_gaps(entries, {ratio: F.lit(value)})
+    return Cleaned(filled, {"ratio_counts": counts}, rows_in=measured["n_rows"])
 
 
 PROFILES_JOB = DatasetJob(SCHOOL_PROFILES, profiling.school_profile_reports, clean_profiles)
@@ -111,7 +125,7 @@ ATTAINMENT_JOB = DatasetJob(ATTAINMENT, profiling.attainment_reports, single_fil
 SCHOOL_LIST_JOB = DatasetJob(SCHOOL_COUNTRIES, profiling.column_statistics, single_file=True)
 AWARDS_JOB = DatasetJob(AWARD_RANKINGS, profiling.column_statistics, clean_awards, single_file=True)
 TEACHING_JOB = DatasetJob(
-    TEACHING_RANKINGS, profiling.teaching_reports, clean_teaching, single_file=True
+    TEACHING_RANKINGS, profiling.column_statistics, clean_teaching, single_file=True
 )
 
 DATASET_JOBS = (
@@ -126,48 +140,51 @@ DATASET_JOBS = (
 
 
 def profiles_clean_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, options: JobOptions = USUAL
 ) -> DataFrame:
     """Publish the school profiles with filled gender ratios, less those that list no subjects."""
-    return PROFILES_JOB.run(spark, data_dir, output_dir).rows
+    return PROFILES_JOB.run(spark, data_dir, output_dir, options).rows
 
 
 def impact_linear_repair_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, options: JobOptions = USUAL
 ) -> DataFrame:
     """Publish the impact ranking with its missing broad_impact predicted by linear regression."""
-    return IMPACT_JOB.run(spark, data_dir, output_dir).rows
+    return IMPACT_JOB.run(spark, data_dir, output_dir, options).rows
 
 
 def expenditure_forest_repair_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, options: JobOptions = USUAL
 ) -> DataFrame:
     """Publish expenditure with lone gaps predicted by forests; filled_year says which."""
-    published = EXPENDITURE_JOB.run(spark, data_dir, output_dir)
-    return published.rows.join(published.reports["filled_cells"], "record_id", "left")
+    published = EXPENDITURE_JOB.run(spark, data_dir, output_dir, options)
+    labelled = label_years(published.cleaned, EXPENDITURE_YEARS)
+    return labelled.select(*EXPENDITURE.columns, F.col("year").alias("filled_year"))
 
 
 def attainment_publish_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, options: JobOptions = USUAL
 ) -> DataFrame:
     """Publish attainment unchanged as one file, with reports on every year's distribution."""
-    return ATTAINMENT_JOB.run(spark, data_dir, output_dir).rows
+    return ATTAINMENT_JOB.run(spark, data_dir, output_dir, options).rows
 
 
 def school_countries_publish_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, options: JobOptions = USUAL
 ) -> DataFrame:
     """Publish the school list unchanged as one file, with a description and null counts."""
-    return SCHOOL_LIST_JOB.run(spark, data_dir, output_dir).rows
+    return SCHOOL_LIST_JOB.run(spark, data_dir, output_dir, options).rows
 
 
-def award_clean_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def award_clean_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, options: JobOptions = USUAL
+) -> DataFrame:
     """Publish the award ranking as one file, without unusable entries and with ns filled."""
-    return AWARDS_JOB.run(spark, data_dir, output_dir).rows
+    return AWARDS_JOB.run(spark, data_dir, output_dir, options).rows
 
 
 def teaching_ratio_repair_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, options: JobOptions = USUAL
 ) -> DataFrame:
     """Publish the teaching ranking as one file, with every null gender ratio filled."""
-    return TEACHING_JOB.run(spark, data_dir, output_dir).rows
+    return TEACHING_JOB.run(spark, data_dir, output_dir, options).rows

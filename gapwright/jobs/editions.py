@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gapwright.functions.text import has_text, name_key
 from gapwright.operators.keys import latest_per_key
+from gapwright.operators.lookup import Lookup
 from gapwright.sources.catalog import IMPACT_RANKINGS
 from gapwright.sources.datasets import load
 from gapwright.storage.location import Location
@@ -45,10 +46,11 @@ def apply_delivery(delivery: DataFrame, table: str) -> None:
     """
     spark, candidates = delivery.sparkSession, delivery
     if Location(spark, table).names():
-        # One value per partition of the table, which Spark has to list in any case.
-        editions = [row.year for row in delivery.select("year").distinct().collect()]
+        editions = Lookup(delivery.groupBy("year").count(), ["year"])
+        # Spark prunes the table's partitions by the years on the filtered side of this join.
+        delivered = editions.table.filter("count > 0").hint(editions.join_method)
         stored = spark.read.schema(delivery.schema).parquet(table)
-        candidates = delivery.unionByName(stored.filter(F.col("year").isin(editions)))
+        candidates = delivery.unionByName(stored.join(delivered, "year", "left_semi"))
     current = latest_per_key(candidates, ["year", "school_key"], ["received_at", "record_id"])
     writer = current.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy("year").parquet(table)

@@ -7,14 +7,16 @@ from pyspark.sql import types as T
 from gapwright.functions.missing import Missing
 from gapwright.jobs.publishing import Reports
 from gapwright.operators.describe import describe_columns, schema_and_shape
-from gapwright.operators.frequency import distinct_counts
+from gapwright.operators.frequency import distinct_counts, frequent_values
 from gapwright.operators.missing import missing_by_kind, missing_counts, null_counts
 from gapwright.operators.profile import NumberProfile
 from gapwright.operators.reshape import label_years
 from gapwright.plans.distributions import ATTAINMENT_BINS, BOX_PLOT_YEARS, IMPACT_BINS
+from gapwright.session import run_concurrently
 from gapwright.sources.catalog import ATTAINMENT_YEARS
 
 DEFAULT_BINS = 20
+FREQUENT_VALUES = 10
 
 
 def table_reports(table: DataFrame) -> Reports:
@@ -24,6 +26,7 @@ def table_reports(table: DataFrame) -> Reports:
         "missing": missing_by_kind(table),
         "statistics": describe_columns(table),
         "distinct_counts": distinct_counts(table, table.columns),
+        "frequent_values": frequent_values(table, FREQUENT_VALUES),
     }
     numeric = [field.name for field in table.schema if isinstance(field.dataType, T.NumericType)]
     if numeric:
@@ -39,11 +42,20 @@ def school_profile_reports(profiles: DataFrame) -> Reports:
 
 
 def impact_reports(entries: DataFrame) -> Reports:
-    """Null counts, and broad_impact's moments, distinct count, quartiles, fences and histogram."""
-    target = NumberProfile(entries, ["broad_impact"])
+    """Null counts, and broad_impact's moments, distinct count, quartiles, fences and histogram.
+
+    Null counts as a distinct value.
+    """
+    target, nulls = run_concurrently(
+        entries.sparkSession,
+        lambda: NumberProfile(entries, ["broad_impact"]),
+        lambda: entries.sparkSession.createDataFrame(null_counts(entries).toArrow()),
+    )
+    n_null = nulls.filter(F.col("column_name") == "broad_impact").first()["n_null"]
+    n_distinct = F.col("n_distinct") + min(n_null, 1)
     return {
-        "null_counts": null_counts(entries),
-        "broad_impact_summary": target.summary(),
+        "null_counts": nulls,
+        "broad_impact_summary": target.summary().withColumn("n_distinct", n_distinct),
         "broad_impact_histogram": target.histograms(IMPACT_BINS),
     }
 
@@ -68,9 +80,3 @@ def attainment_reports(attainment: DataFrame) -> Reports:
 def column_statistics(table: DataFrame) -> Reports:
     """Each column's null count, and the count, moments and extremes of its values."""
     return {"statistics": describe_columns(table)}
-
-
-def teaching_reports(entries: DataFrame) -> Reports:
-    """``column_statistics``, and every distinct gender ratio with its count."""
-    ratio_counts = entries.groupBy("female_male_ratio").agg(F.count("*").alias("n_rows"))
-    return {**column_statistics(entries), "ratio_counts": ratio_counts}

@@ -19,17 +19,36 @@ log = logging.getLogger(__name__)
 
 Reports = Mapping[str, DataFrame]
 
+# The columns that repairs add. An undeclared column of such a name is renamed while they run.
+_WORKING_COLUMNS = frozenset({"n_filled", "reason", "column_name", "prediction", "n_train", "year"})
+
 
 @dataclass(frozen=True)
 class Cleaned:
     """A dataset's rows to publish, the reports on their repair, and the rows dropped on purpose.
 
-    ``rows`` may hold more than the dataset's columns, such as n_filled; those are not published.
+    ``rows`` may hold columns besides the dataset's, which are not published. One of them may count
+    the ``filled`` cells. A repair that has counted its input anyway saves a scan with ``rows_in``.
     """
 
     rows: DataFrame
     reports: Reports = field(default_factory=dict)
     dropped: DataFrame | None = None
+    filled: str = "n_filled"
+    rows_in: int | None = None
+
+
+@dataclass(frozen=True)
+class JobOptions:
+    """How a run departs from what its dataset declares."""
+
+    # Publish many files even where the dataset asks for one, whose last step is serial.
+    part_files: bool = False
+    # Accept columns that the dataset does not declare, and publish them unchanged after the others.
+    keep_extra_columns: bool = False
+
+
+USUAL = JobOptions()
 
 
 @dataclass(frozen=True)
@@ -44,11 +63,12 @@ class Account:
 
 @dataclass(frozen=True)
 class Publication:
-    """The rows and reports as they were stored, and the account of the run."""
+    """The rows and reports as they were stored, the account of the run, and ``Cleaned.rows``."""
 
     rows: DataFrame
     reports: Reports
     account: Account
+    cleaned: DataFrame
 
 
 @dataclass(frozen=True)
@@ -63,50 +83,60 @@ class DatasetJob:
     clean: Callable[[DataFrame], Cleaned] = Cleaned
     single_file: bool = False
 
-    def run(self, spark: SparkSession, data_dir: str, output_dir: str | None = None) -> Publication:
+    def run(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        output_dir: str | None = None,
+        options: JobOptions = USUAL,
+    ) -> Publication:
         """Load the dataset from ``data_dir`` and ``publish`` it."""
-        destination = output_folder(spark, output_dir, self.dataset.name)
-        return self.publish(load(spark, data_dir, self.dataset), destination)
+        raw = load(spark, data_dir, self.dataset, options.keep_extra_columns)
+        return self.publish(raw, output_folder(spark, output_dir, self.dataset.name), options)
 
-    def publish(self, raw: DataFrame, output_dir: str) -> Publication:
+    def publish(self, raw: DataFrame, output_dir: str, options: JobOptions = USUAL) -> Publication:
         """Write ``<dataset>/`` as CSV and ``reports/<dataset>/<report>/`` as Parquet.
 
         If cleaning has added or lost rows, ``RowCountChanged`` is raised and nothing is written.
         """
-        spark, name, width = raw.sparkSession, self.dataset.name, len(self.dataset.columns)
+        spark, name, width = raw.sparkSession, self.dataset.name, len(raw.columns)
+        clashing = _WORKING_COLUMNS.difference(self.dataset.columns)
+        working = raw.withColumnsRenamed({column: f"_extra_{column}" for column in clashing})
         profile, (cleaned, account) = run_concurrently(
-            spark, lambda: self.profile(raw), lambda: self._clean_and_reconcile(raw)
+            spark, lambda: self.profile(raw), lambda: self._clean_and_reconcile(working)
         )
-        shapes = [("before", account.rows_in, len(raw.columns)), ("after", account.rows_out, width)]
+        shapes = [("before", account.rows_in, width), ("after", account.rows_out, width)]
         shape = small_table(spark, shapes, "stage string, n_rows bigint, n_columns int")
         reports = {**profile, **cleaned.reports, "shape": shape}
         if cleaned.dropped is not None:
             reports["dropped_rows"] = cleaned.dropped
-        rows = cleaned.rows.select(*self.dataset.columns)
+        rows = cleaned.rows.select(*working.columns).toDF(*raw.columns)
+        single_file = self.single_file and not options.part_files
         published, stored_reports = run_concurrently(
             spark,
-            lambda: write_csv(rows, f"{output_dir}/{name}", self.single_file),
+            lambda: write_csv(rows, f"{output_dir}/{name}", single_file),
             lambda: write_tables(reports, f"{output_dir}/reports/{name}"),
         )
         log.info("published %s/%s: %s", output_dir, name, account)
-        return Publication(published, stored_reports, account)
+        return Publication(published, stored_reports, account, cleaned.rows)
 
     def _clean_and_reconcile(self, raw: DataFrame) -> tuple[Cleaned, Account]:
         """Counting reads only the columns that decide whether a row is kept or filled."""
 
         def tally(stage: str, rows: DataFrame) -> DataFrame:
-            filled = F.col("n_filled") if "n_filled" in rows.columns else F.lit(0)
-            return rows.agg(F.lit(stage), F.count("*"), F.zeroifnull(F.sum(filled))).toDF(
-                "stage", "n_rows", "n_filled"
-            )
+            counts_fills = stage == "out" and cleaned.filled in rows.columns
+            n_filled = F.zeroifnull(F.sum(cleaned.filled if counts_fills else F.lit(0)))
+            counts = rows.agg(F.lit(stage), F.count("*"), n_filled)
+            return counts.toDF("stage", "n_rows", "n_filled")
 
         cleaned = self.clean(raw)
-        stages = {"in": raw, "out": cleaned.rows, "dropped": cleaned.dropped}
+        uncounted = raw if cleaned.rows_in is None else None
+        stages = {"in": uncounted, "out": cleaned.rows, "dropped": cleaned.dropped}
         tallies = stack(tally(stage, rows) for stage, rows in stages.items() if rows is not None)
         counted = {row.stage: row for row in tallies.collect()}
-        account = Account(
-            self.dataset.name, counted["in"].n_rows, counted["out"].n_rows, counted["out"].n_filled
-        )
+        rows_in = counted["in"].n_rows if "in" in counted else cleaned.rows_in
+        _, rows_out, cells_filled = counted["out"]
+        account = Account(self.dataset.name, rows_in, rows_out, cells_filled)
         n_dropped = counted["dropped"].n_rows if "dropped" in counted else 0
         if account.rows_in != account.rows_out + n_dropped:
             raise RowCountChanged(f"{account}, but {n_dropped} rows were dropped on purpose")

@@ -7,7 +7,7 @@ from dataclasses import asdict, astuple
 from pyspark.sql import DataFrame, SparkSession
 
 from gapwright.jobs.cleaning import DATASET_JOBS
-from gapwright.jobs.publishing import Account, DatasetJob
+from gapwright.jobs.publishing import USUAL, Account, DatasetJob, JobOptions
 from gapwright.session import map_concurrently
 from gapwright.sources.datasets import load_all, locate
 from gapwright.storage.location import Location
@@ -24,6 +24,7 @@ def refresh_all_datasets(
     data_dir: str,
     output_dir: str | None = None,
     jobs: Sequence[DatasetJob] = DATASET_JOBS,
+    options: JobOptions = USUAL,
 ) -> DataFrame:
     """Clean and publish every dataset, and return the account, also stored as ``account/``.
 
@@ -32,9 +33,9 @@ def refresh_all_datasets(
     the unfinished datasets. After a finished run, or once the inputs have changed, all are redone.
     """
     destination = output_folder(spark, output_dir, "refresh")
-    inputs = load_all(spark, data_dir, (job.dataset for job in jobs))
+    inputs = load_all(spark, data_dir, (job.dataset for job in jobs), options.keep_extra_columns)
     fingerprints = [locate(spark, data_dir, job.dataset).fingerprint() for job in jobs]
-    run = _open_run(Location(spark, destination) / "_runs", fingerprints)
+    run = _open_run(Location(spark, destination) / "_runs", [*fingerprints, repr(options)])
     account_path = f"{destination}/account"
     if Location(spark, account_path).exists():
         # The last run's account must not vouch for outputs that are being replaced.
@@ -43,7 +44,8 @@ def refresh_all_datasets(
     def complete(job: DatasetJob) -> Account:
         note = run / f"{job.dataset.name}.json"
         if not note.exists():
-            note.write_json(asdict(job.publish(inputs[job.dataset.name], destination).account))
+            published = job.publish(inputs[job.dataset.name], destination, options)
+            note.write_json(asdict(published.account))
         return Account(**note.read_json())
 
     accounts = map_concurrently(spark, complete, jobs)

@@ -10,6 +10,7 @@ from gapwright.operators.missing import split_complete
 from gapwright.operators.patch import patch, settle_offers
 from gapwright.operators.reshape import named
 from gapwright.plans.rules import screen_revisions, with_trimmed_key
+from gapwright.session import run_concurrently
 from gapwright.sources.catalog import (
     EXPENDITURE,
     EXPENDITURE_KEY,
@@ -53,11 +54,11 @@ def expenditure_keyed_patch(
         "expenditure_patched": patched.withColumnRenamed("n_filled", "n_patched"),
         "reports/conflicting_repairs": conflicts,
     }
+    rows_in, rows_out = run_concurrently(spark, expenditure.count, patched.count)
+    if rows_out != rows_in:
+        raise RowCountChanged(f"patching would turn {rows_in} expenditure rows into {rows_out}")
     destination = output_folder(spark, output_dir, "expenditure-patch")
-    stored = write_tables(tables, destination)["expenditure_patched"]
-    if (rows_out := stored.count()) != (rows_in := expenditure.count()):
-        raise RowCountChanged(f"patching turned {rows_in} expenditure rows into {rows_out}")
-    return stored
+    return write_tables(tables, destination)["expenditure_patched"]
 
 
 def expenditure_revision_merge(

@@ -9,6 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gapwright.functions.sql import quoted
 from gapwright.operators.reshape import list_every_column, named, stack
 
 # 2**14 registers per sketch give a standard error of 0.8%.
@@ -72,6 +73,19 @@ def value_counts(df: DataFrame, column: str) -> DataFrame:
     return counts.join(F.broadcast(frequencies), "n_rows").select(column, *frequencies.columns)
 
 
+def frequent_values(df: DataFrame, n_values: int) -> DataFrame:
+    """Each column's ``n_values`` most frequent values, as text, with n_rows and their place.
+
+    The first is the mode. Null is a value, and ties go to the least text, null last.
+    """
+    texts = df.select(*(F.col(quoted(name)).cast("string").alias(name) for name in df.columns))
+    counts = texts.unpivot([], None, "column_name", "value").groupBy("column_name", "value")
+    order = F.desc("n_rows"), F.asc_nulls_last("value")
+    place = F.row_number().over(Window.partitionBy("column_name").orderBy(*order))
+    placed = counts.agg(F.count("*").alias("n_rows")).withColumn("place", place)
+    return placed.filter(F.col("place") <= n_values)
+
+
 def most_frequent(value: str, frequency: str) -> tuple[Column, Column]:
     """Aggregates for the non-null value of greatest ``frequency``, and that frequency.
 

@@ -9,15 +9,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from gapwright.errors import RowCountChanged, SchemaMismatch
+from gapwright.functions.splits import is_held_out
 from gapwright.jobs import cleaning
-from gapwright.jobs.publishing import Cleaned
+from gapwright.jobs.publishing import Cleaned, JobOptions
 from gapwright.jobs.refresh import refresh_all_datasets
 from gapwright.plans.distributions import attainment_box_stats, attainment_histograms
 from gapwright.sources.catalog import (
     ATTAINMENT,
     ATTAINMENT_YEARS,
+    EXPENDITURE,
+    EXPENDITURE_KEY,
+    EXPENDITURE_YEARS,
+    IMPACT_RANKINGS,
     RAW_DATASETS,
     SCHOOL_COUNTRIES,
+    SCHOOL_PROFILES,
     TEACHING_RANKINGS,
 )
 from gapwright.sources.csv_files import write_csv
@@ -121,6 +127,54 @@ def test_the_attainment_job_stores_the_distribution_of_every_year(spark, awkward
     assert_rows(reports["summary"], expected)
 
 
+def test_the_impact_job_reports_on_its_target_with_null_as_a_value(spark, tmp_path):
+    rows = [{"broad_impact": place} for place in (0, 10, 10, 100, None)]
+    reports = cleaning.IMPACT_JOB.run(spark, write_dataset(tmp_path, IMPACT_RANKINGS, rows)).reports
+    figures = (30.0, 2200**0.5, 0.0, 100.0, 7.5, 10.0, 32.5, 25.0, -30.0, 70.0)
+    assert_rows(reports["broad_impact_summary"], [("broad_impact", 4, 4, *figures)])
+    bins = sorted(map(tuple, reports["broad_impact_histogram"].collect()))
+    counts = [1, 2, 0, 0, 0, 0, 0, 0, 0, 1]
+    assert [row[-3:] for row in bins] == [(10 * no, 10 * no + 10, n) for no, n in enumerate(counts)]
+    assert_rows(reports["null_counts"].filter("n_null = 1"), [("broad_impact", 5, 1)])
+
+
+def test_the_profile_and_teaching_jobs_count_what_they_fill(spark, tmp_path):
+    ratios = ["5:5", "5:5", "", " ", None]
+    write_dataset(tmp_path, SCHOOL_PROFILES, [{"stats_female_male_ratio": r} for r in ratios])
+    entries = [{"female_male_ratio": ratio} for ratio in ratios]
+    data_dir = write_dataset(tmp_path, TEACHING_RANKINGS, entries)
+    counts = cleaning.PROFILES_JOB.run(spark, data_dir).reports["null_or_empty_counts"]
+    assert_rows(counts.filter("n_missing < 5"), [("stats_female_male_ratio", 5, 2)])
+    counts = cleaning.TEACHING_JOB.run(spark, data_dir).reports["ratio_counts"]
+    assert_rows(counts, [("5:5", 2), ("", 1), (" ", 1), (None, 1)])
+
+
+def test_the_expenditure_job_measures_its_forest_on_the_held_out_rows(spark, tmp_path):
+    held_out = {no for (no,) in spark.range(1, 61).filter(is_held_out("id")).collect()}
+    series = dict.fromkeys(EXPENDITURE_KEY, "k") | dict.fromkeys(EXPENDITURE_YEARS, 1.0)
+    rows = [series | {"y1995": 5.0 if no in held_out else 2.0} for no in range(1, 61)]
+    rows += [series | {"y2000": None}, series | {"y2005": None}]
+    data_dir = write_dataset(tmp_path, EXPENDITURE, rows)
+    reports = cleaning.EXPENDITURE_JOB.run(spark, data_dir).reports
+    assert_rows(reports["holdout_error"], [(len(held_out), 3.0)])
+    assert_rows(reports["filled_cells"], [(61, 2000)])
+    with_gaps = reports["gaps_by_year"].filter("n_filled + n_left > 0")
+    assert_rows(with_gaps, [(2000, 1, 0), (2005, 0, 1)])
+
+
+def test_extra_columns_and_part_files_can_be_asked_for(spark, tmp_path):
+    header, job = cleaning.AWARDS_JOB.dataset.header, cleaning.award_clean_job
+    records = [f"n_filled,{header},reason", "7,1,Ab,,,1,,2,,,2011,own", ",2,Cod,,,1,,,,,2011,"]
+    (tmp_path / "award_rankings.csv").write_text("\n".join(records))
+    with pytest.raises(SchemaMismatch, match="n_filled is not declared"):
+        job(spark, str(tmp_path))
+    options = JobOptions(part_files=True, keep_extra_columns=True)
+    published = job(spark, str(tmp_path), str(tmp_path / "out"), options)
+    expected = [(2.0, "7", "own"), (2.0, None, None)]
+    assert_rows(published.select("ns", "n_filled", "reason"), expected)
+    assert not (tmp_path / "out" / "award_rankings" / "part-00000.csv").exists()
+
+
 def test_a_repair_that_multiplies_rows_publishes_nothing(spark, two_datasets, tmp_path):
     doubling = replace(cleaning.SCHOOL_LIST_JOB, clean=lambda raw: Cleaned(raw.union(raw), {}))
     with pytest.raises(RowCountChanged):
