@@ -29,13 +29,14 @@ from pyspark.sql import functions as F
 from gapwright.errors import InvalidRecipe
 from gapwright.jobs.profiling import table_reports
 from gapwright.jobs.publishing import Cleaned, DatasetJob, Publication
-from gapwright.models.backtest import Repair
+from gapwright.models.backtest import Repair, holdout_errors
 from gapwright.models.chained import fill_with_chained_regressions
 from gapwright.models.forest import fill_with_forests
 from gapwright.models.linear import fill_with_group_regressions, fill_with_regression
 from gapwright.models.matching import fill_with_matches
 from gapwright.operators import fill
 from gapwright.operators.missing import missing_counts, split_complete
+from gapwright.operators.reshape import stack
 from gapwright.sources.catalog import Dataset
 
 METHODS = {
@@ -53,13 +54,63 @@ METHODS = {
     "forests": fill_with_forests,
 }
 
+# The methods that fit a model, and the argument that names the columns which they fill.
+MODEL_TARGETS = {
+    "regression": "target",
+    "group_regressions": "target",
+    "chained_regressions": "columns",
+    "matches": "target",
+    "forests": "targets",
+}
+_COLUMN_ARGUMENTS = frozenset(
+    {"column", "columns", "constants", "by", "entity", "period", "target", "targets", "features"}
+)
+
+# A table's columns bear this prefix while it is repaired, so that none can clash with a repair's.
+_OWN = "_own_"
+
+
+@dataclass(frozen=True)
+class Step:
+    """One of ``METHODS`` with its arguments."""
+
+    method: str
+    arguments: Mapping[str, Any]
+
+    def __post_init__(self) -> None:
+        if self.method not in METHODS:
+            raise InvalidRecipe(f"the method {self.method!r} is not one of {', '.join(METHODS)}")
+        inspect.signature(METHODS[self.method]).bind(df=None, **self.arguments)
+
+    def repair_for(self, table: DataFrame) -> Repair:
+        """This step as a function of the table's rows under their prefixed names."""
+
+        def prefixed(names: Any) -> Any:
+            if isinstance(names, Mapping):
+                return {prefixed(name): value for name, value in names.items()}
+            if isinstance(names, (list, tuple)):
+                return list(map(prefixed, names))
+            if names not in table.columns:
+                raise InvalidRecipe(f"the table has no column {names!r} for {self.method}")
+            return _OWN + names
+
+        naming = _COLUMN_ARGUMENTS & self.arguments.keys()
+        named = {name: prefixed(self.arguments[name]) for name in naming}
+        return partial(METHODS[self.method], **{**self.arguments, **named})
+
+    @property
+    def modelled(self) -> list[str]:
+        """The columns that this step predicts with a model."""
+        targets = self.arguments.get(MODEL_TARGETS.get(self.method), [])
+        return [targets] if isinstance(targets, str) else list(targets)
+
 
 @dataclass(frozen=True)
 class Recipe:
     """The columns that a row must have, the repairs for the rest, and the form of the output."""
 
     required: Sequence[str] = ()
-    repairs: Sequence[Repair] = ()
+    repairs: Sequence[Step] = ()
     single_file: bool = False
 
     def __post_init__(self) -> None:
@@ -71,7 +122,8 @@ class Recipe:
         """Read a recipe. Mistakes in it raise ``InvalidRecipe``, before any data is touched."""
         try:
             settings = tomllib.loads(text)
-            repairs = [_repair(entries) for entries in settings.pop("repairs", [])]
+            steps = settings.pop("repairs", [])
+            repairs = [Step(own.pop("method", None), own) for own in map(dict, steps)]
             return cls(repairs=repairs, **settings)
         except (tomllib.TOMLDecodeError, TypeError) as mistake:
             raise InvalidRecipe(str(mistake)) from mistake
@@ -83,25 +135,28 @@ class Recipe:
         return job.publish(table, output_dir)
 
     def clean(self, table: DataFrame) -> Cleaned:
-        """Drop and repair, and report the gaps that are left."""
+        """Drop and repair, and report the gaps that are left.
+
+        Each model is also fitted without a fifth of the known values, to report its errors on them.
+        """
         if unknown := [column for column in self.required if column not in table.columns]:
             raise InvalidRecipe(f"the table has no column {unknown[0]!r} to require")
         rows, dropped = split_complete(table, self.required) if self.required else (table, None)
-        rows = rows.withColumn("_n_filled", F.lit(0))
-        for repair in self.repairs:
+        own, errors = [_OWN + column for column in table.columns], []
+        rows = rows.toDF(*own).withColumn("_n_filled", F.lit(0))
+        for step in self.repairs:
+            repair = step.repair_for(table)
+            if step.modelled:
+                found = holdout_errors(rows, {name: _OWN + name for name in step.modelled}, repair)
+                errors.append(found.select(F.lit(step.method).alias("method"), "*"))
             repaired = repair(rows)
             n_filled = F.col("_n_filled") + _cells_filled(repaired)
-            rows = repaired.select(*table.columns, n_filled.alias("_n_filled"))
+            rows = repaired.select(*own, n_filled.alias("_n_filled"))
+        rows = rows.toDF(*table.columns, "_n_filled")
         reports = {"gaps_left": missing_counts(rows, table.columns)}
-        return Cleaned(rows.withColumnRenamed("_n_filled", "n_filled"), reports, dropped)
-
-
-def _repair(entries: Mapping[str, Any]) -> Repair:
-    arguments = dict(entries)
-    if (method := arguments.pop("method", None)) not in METHODS:
-        raise InvalidRecipe(f"the method {method!r} is not one of {', '.join(METHODS)}")
-    inspect.signature(METHODS[method]).bind(df=None, **arguments)
-    return partial(METHODS[method], **arguments)
+        if errors:
+            reports["holdout_errors"] = stack(errors)
+        return Cleaned(rows, reports, dropped, filled="_n_filled")
 
 
 def _cells_filled(repaired: DataFrame) -> Column:

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapwright.functions.missing import finite
+from gapwright.functions.splits import fold_of, is_held_out
 from gapwright.models.metrics import mae, rmse
-from gapwright.operators.reshape import named, stack_labelled
+from gapwright.operators.reshape import named, per_column, stack_labelled
 from gapwright.session import map_by_key
 
 Repair = Callable[[DataFrame], DataFrame]
@@ -41,3 +42,30 @@ def compare_repairs(
         return repairs[method](hidden).filter(actual.isNotNull()).agg(*named(measures))
 
     return stack_labelled(map_by_key(df.sparkSession, judge, repairs), "method")
+
+
+def holdout_errors(df: DataFrame, targets: Mapping[str, str], repair: Repair) -> DataFrame:
+    """Hide one target in a fifth of the rows, and measure the errors of a single run of ``repair``.
+
+    ``targets`` maps each column_name of the report to its column. Rows are chosen by their content,
+    so a repeated row cannot give away its copy. spread is the error that knowing only the mean of
+    the hidden values would leave.
+    """
+    drawn = df.withColumn("_draw", F.xxhash64(F.to_json(F.struct("*"))))
+    turn = F.when(is_held_out("_draw"), fold_of("_draw", len(targets), seed=1))
+    changes = {}
+    for place, column in enumerate(targets.values()):
+        changes[f"_actual_{column}"] = F.when(turn == place, finite(column))
+        changes[column] = F.when(turn == place, None).otherwise(F.col(column))
+
+    def measures(name: str) -> dict[str, Column]:
+        filled, actual = finite(targets[name]), F.col(f"_actual_{targets[name]}")
+        return {
+            "n_test": F.count(actual),
+            "n_filled": F.count(filled - actual),
+            "rmse": rmse(filled, actual),
+            "mae": mae(filled, actual),
+            "spread": F.stddev_pop(F.when(filled.isNotNull(), actual)),
+        }
+
+    return per_column(repair(drawn.withColumns(changes)), targets, measures)

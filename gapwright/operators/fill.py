@@ -93,11 +93,13 @@ def fill_with_group_mode(df: DataFrame, column: str, by: str, last_resort: Const
 
     filled_from is 'given', the name ``by``, 'overall' or 'constant'.
     """
-    known = df.filter(~is_missing(df, column, Missing.ANY))
-    own = Lookup(modes(known, column, [by]).select(by, F.col("mode").alias("_fill")), [by])
-    overall = modes(known, column).select("mode").scalar()
+    present = df.filter(~is_missing(df, column, Missing.ANY))
+    known = present.select(by, column).toDF("_group", "value")
+    by_group = modes(known, "value", ["_group"]).select("_group", F.col("mode").alias("_fill"))
+    own = Lookup(by_group, ["_group"])
+    overall = modes(known, "value").select("mode").scalar()
     sources = {by: F.col("_fill"), "overall": overall, "constant": F.lit(last_resort)}
-    return fill_from_first(own.attach(df), column, sources, Missing.ANY).drop("_fill")
+    return fill_from_first(own.attach(df, [F.col(by)]), column, sources, Missing.ANY).drop("_fill")
 
 
 def fill_with_group_median(df: DataFrame, column: str, by: str) -> DataFrame:
@@ -105,12 +107,12 @@ def fill_with_group_median(df: DataFrame, column: str, by: str) -> DataFrame:
 
     filled_from is 'given', the name ``by``, 'overall' or 'none'.
     """
-    by_group = Distribution(df, column, [by])
-    own = Lookup(quantiles_of(by_group, {"_fill": 0.5}).select(by, "_fill"), [by])
+    by_group = Distribution(df.select(by, column).toDF("_group", "value"), "value", ["_group"])
+    own = Lookup(quantiles_of(by_group, {"_fill": 0.5}).select("_group", "_fill"), ["_group"])
     together = Distribution(by_group.counts, "value", weight="n_rows")
     overall = quantiles_of(together, {"median": 0.5}).first().median
     sources = {by: F.col("_fill"), "overall": F.lit(overall)}
-    return fill_from_first(own.attach(df), column, sources).drop("_fill")
+    return fill_from_first(own.attach(df, [F.col(by)]), column, sources).drop("_fill")
 
 
 def fill_from_history(df: DataFrame, column: str, entity: str, period: str) -> DataFrame:

@@ -44,7 +44,9 @@ def exact_quantiles(
     is the value at position ``ceil(share * n)`` from 1. Unlike Spark's ``percentile``, this never
     holds an unchecked number of values in one task.
     """
-    return quantiles_of(Distribution(df, column, by), shares, interpolate)
+    slots = [f"_group{place}" for place in range(len(by))]
+    values = Distribution(df.select(*by, column).toDF(*slots, "value"), "value", slots)
+    return quantiles_of(values, shares, interpolate).toDF(*by, "n_values", *shares)
 
 
 def quantiles_of(

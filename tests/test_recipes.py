@@ -6,7 +6,8 @@ import pytest
 
 from gapwright.errors import InvalidRecipe
 from gapwright.jobs.publishing import Account
-from gapwright.jobs.recipes import METHODS, Recipe
+from gapwright.jobs.recipes import METHODS, Recipe, Step
+from gapwright.operators.fill import fill_with_group_median, fill_with_group_mode
 from gapwright.sources.datasets import load_undeclared
 from tests.comparing import assert_rows
 
@@ -52,6 +53,26 @@ def test_a_method_fills_the_gap_and_nothing_else(series, method):
     assert_rows(recipe.clean(series).rows, expected)
 
 
+@pytest.mark.parametrize("by", ["mode", "value", "n_filled"])
+def test_ordinary_column_names_do_not_clash_with_a_repairs_own(spark, by):
+    rows = [("a", 1.0), ("a", None), ("b", 7.0)]
+    table = spark.createDataFrame(rows, f"{by} string, n_rows double")
+    expected = [("a", 1.0), ("a", 1.0), ("b", 7.0)]
+    assert_rows(fill_with_group_mode(table, "n_rows", by, 0).drop("filled_from"), expected)
+    assert_rows(fill_with_group_median(table, "n_rows", by).drop("filled_from"), expected)
+    recipe = Recipe(repairs=[Step("group_median", {"column": "n_rows", "by": by})])
+    assert_rows(recipe.clean(table).rows, [("a", 1.0, 0), ("a", 1.0, 1), ("b", 7.0, 0)])
+
+
+def test_a_model_reports_its_error_on_values_that_it_has_not_seen(spark):
+    # Around the line, y is 1 too high and 1 too low by turns.
+    table = spark.range(2000).selectExpr("double(id) AS x", "2D * id + 1 - 2 * (id % 2) AS y")
+    recipe = Recipe.from_toml('[[repairs]]\nmethod = "regression"\ntarget = "y"\nfeatures = ["x"]')
+    (found,) = recipe.clean(table).reports["holdout_errors"].collect()
+    assert (found.method, found.column_name, found.n_filled) == ("regression", "y", found.n_test)
+    assert (found.n_test, found.rmse) == (pytest.approx(400, abs=60), pytest.approx(1, abs=0.01))
+
+
 def test_forests_fill_only_a_targets_lone_gaps(spark):
     complete = [(1.0, 10, 0.0), (9.0, 90, 5.0)] * 40
     unreached = [(None, 10, 0.0), (1.0, None, None), (math.inf, None, 0.0)]
@@ -96,6 +117,8 @@ def test_a_publishers_file_is_profiled_repaired_and_published(spark, tmp_path):
     assert_rows(reports["gaps_left"].filter("n_missing > 0"), [("1995", 3, 2)])
     medians = reports["box_plots"].select("column_name", "median")
     assert_rows(medians, [("No_ of staff", 4.0), ("1995", 2.0)])
+    frequent = reports["frequent_values"].filter("column_name = 'ratio'").drop("column_name")
+    assert_rows(frequent, [("5:5", 2, 1), ("4:6", 1, 2), (None, 1, 3)])
 
 
 @pytest.mark.parametrize(
