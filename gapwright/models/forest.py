@@ -13,8 +13,8 @@ from gapwright.functions.missing import all_finite, any_of
 from gapwright.functions.splits import DEFAULT_SEED, fold_of
 from gapwright.models.metrics import rmse
 from gapwright.operators.describe import describe_numbers
+from gapwright.operators.distribution import Distribution
 from gapwright.operators.fill import fill_gaps
-from gapwright.operators.quantiles import exact_quantiles
 from gapwright.operators.reshape import finite_cells
 from gapwright.session import cached, map_by_key, map_concurrently
 from gapwright.storage.location import Location
@@ -162,13 +162,16 @@ def error_margins(unseen: DataFrame, forests: Mapping[str, Forest], coverage: fl
     """Per target (column_name), the ``margin`` that holds a ``coverage`` share of the errors.
 
     The errors are those on the n_test complete rows of ``unseen``, which no forest has trained on.
+    The margin is the error of rank ``ceil(coverage * (n_test + 1))``; null if there are too few.
     """
     for name, forest in forests.items():
         unseen = forest.predict(unseen, f"_predicted_{name}")
     errors = {name: F.abs(F.col(f"_predicted_{name}") - F.col(name)) for name in forests}
-    cells, shares = finite_cells(unseen.withColumns(errors), errors), {"margin": coverage}
-    margins = exact_quantiles(cells, "value", ["column_name"], shares, interpolate=False)
-    return margins.withColumnRenamed("n_values", "n_test")
+    cells = Distribution(finite_cells(unseen.withColumns(errors), errors), "value", ["column_name"])
+    rank = F.ceil(F.lit(coverage).cast("decimal(9,8)") * (F.col("n_total") + 1))
+    margin = F.min(F.when(F.col("n_below") + F.col("n_rows") >= rank, F.col("value")))
+    targets = cells.cumulative().groupBy("column_name")
+    return targets.agg(F.max("n_total").alias("n_test"), margin.alias("margin"))
 
 
 def cross_validate(

@@ -85,27 +85,37 @@ def trend_slopes(df: DataFrame, years: Mapping[str, int], by: Sequence[str]) ->
     return trends.filter(F.col("n_years") >= 2)
 
 
+def row_median(years: Mapping[str, int]) -> Column:
+    """The lower median of a row's finite, positive figures; null if they are too few to compare."""
+    figures = F.array(*years).cast("array<double>")
+    known = F.sort_array(F.filter(figures, lambda figure: (figure > 0) & (figure < math.inf)))
+
+    def median(ordered: Column) -> Column:
+        middle = F.get(ordered, ((F.size(ordered) - 1) / 2).cast("int"))
+        return F.when(F.size(ordered) >= MIN_FIGURES_TO_COMPARE, middle)
+
+    return F.transform(F.array(known), median)[0]
+
+
+def is_slipped(figure: Column, typical: Column) -> Column:
+    """Whether a finite, positive figure is far above or below its ``row_median``; never null."""
+    is_far = (figure >= SLIP_FACTOR * typical) | (SLIP_FACTOR * figure <= typical)
+    return ((figure > 0) & (figure < math.inf) & is_far).eqNullSafe(True)
+
+
 def slipped_decimals(df: DataFrame, years: Mapping[str, int], keep: Sequence[str]) -> DataFrame:
     """One row per cell whose decimal point seems to have slipped, judging by the rest of its row.
 
     Only finite, positive figures count. row_median is their lower median, and ``suggestion`` is the
     cell's value, moved by the power of ten that brings it nearest to that.
     """
-
-    def counts(figure: Column) -> Column:
-        return (figure > 0) & (figure < math.inf)
-
-    figures, n_known = F.array(*years).cast("array<double>"), F.array_size("_known")
-    median = F.get("_known", ((n_known - 1) / 2).cast("int"))
-    cells = (
-        df.select(*keep, figures.alias("_figures"))
-        .withColumn("_known", F.sort_array(F.filter("_figures", counts)))
-        .withColumn("row_median", F.when(n_known >= MIN_FIGURES_TO_COMPARE, median))
+    figures = F.array(*years).cast("array<double>")
+    value, typical = F.col("value"), F.col("row_median")
+    slipped = (
+        df.select(*keep, figures.alias("_figures"), row_median(years).alias("row_median"))
         .select(*keep, "row_median", F.posexplode_outer("_figures").alias("place", "value"))
-        .filter(counts(F.col("value")))
+        .filter(is_slipped(value, typical))
     )
-    value, typical = F.col("value"), F.col("row_median")
-    slipped = cells.filter((value >= SLIP_FACTOR * typical) | (SLIP_FACTOR * value <= typical))
     suggestion = value / F.pow(10, F.round(F.log10(value / typical)))
     year = _year_at(years, "place").alias("year")
     return slipped.select(*keep, year, "value", "row_median", suggestion.alias("suggestion"))

@@ -11,6 +11,7 @@ from gapwright.functions.missing import finite
 from gapwright.operators.fill import fill_gaps
 from gapwright.operators.lookup import Lookup
 from gapwright.operators.reshape import named
+from gapwright.operators.series import is_slipped, row_median
 from gapwright.plans.rules import has_expenditure_key, with_trimmed_key
 from gapwright.sources.catalog import EXPENDITURE, EXPENDITURE_YEARS
 from gapwright.sources.datasets import load
@@ -28,10 +29,17 @@ _DECIMALS = 9
 def expenditure_balance_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the expenditure gaps that follow from the other two payers' figures; add n_filled.
 
-    A difference below zero shows that one of those is wrong, and is not used.
+    A difference below zero shows that one of those is wrong, and is not used. Nor is a figure whose
+    decimal point seems to have slipped, or a result that would seem so in the row that it fills.
     """
     expenditure = load(spark, data_dir, EXPENDITURE)
-    budgets = Lookup(_budgets(expenditure), BUDGET_KEY)
+    expenditure = expenditure.withColumn("_typical", row_median(EXPENDITURE_YEARS))
+
+    def plausible(figure: Column) -> Column:
+        return F.when(~is_slipped(figure, F.col("_typical")), figure)
+
+    screened = expenditure.withColumns({year: plausible(F.col(year)) for year in EXPENDITURE_YEARS})
+    budgets = Lookup(_budgets(screened), BUDGET_KEY)
     rows = budgets.attach(expenditure, on=list(map(F.trim, BUDGET_KEY)))
     payer = F.trim("direct_expenditure_type")
 
@@ -44,7 +52,8 @@ def expenditure_balance_repair(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         return F.when(figure >= 0, F.round(figure, _DECIMALS))
 
-    filled = fill_gaps(rows, {column: deduced(column) for column in EXPENDITURE_YEARS})
+    offered = rows.withColumns({f"_{year}": deduced(year) for year in EXPENDITURE_YEARS})
+    filled = fill_gaps(offered, {year: plausible(F.col(f"_{year}")) for year in EXPENDITURE_YEARS})
     return filled.select(*EXPENDITURE.columns, "n_filled")
 
 

@@ -141,7 +141,8 @@ def forest_prediction_intervals(spark: SparkSession, data_dir: str) -> DataFrame
     """Give each forest repair of expenditure a range that holds the truth nine times out of ten.
 
     The forests train on 80% of the complete rows, and their errors on the other n_test rows set the
-    width of the range (split conformal prediction). Without such rows it is null.
+    width of the range (split conformal prediction). With fewer than nine of them it is null.
+    Spending cannot be negative, so no range starts below zero.
     """
     keyed = load(spark, data_dir, EXPENDITURE).filter(has_expenditure_key())
     complete, held_out = complete_expenditure(keyed), is_held_out("record_id")
@@ -154,7 +155,7 @@ def forest_prediction_intervals(spark: SparkSession, data_dir: str) -> DataFrame
         "record_id",
         "year",
         "prediction",
-        (prediction - margin).alias("lower_bound"),
+        F.when(prediction < margin, 0.0).otherwise(prediction - margin).alias("lower_bound"),
         (prediction + margin).alias("upper_bound"),
         F.zeroifnull("n_test").alias("n_test"),
     )

@@ -44,6 +44,16 @@ def test_two_payers_give_the_third_unless_in_conflict_or_negative(spark, one_bud
     )
 
 
+def test_a_slipped_point_is_not_carried_into_another_payers_figure(spark, tmp_path):
+    budget = {"country": "Ara", "institute_type": "Every Level "}
+    payers = [("State", 3, 3, 31), ("Household", 1, 1, 1), ("Combined", 4, None, None)]
+    columns = ("direct_expenditure_type", "y1995", "y2000", "y2005")
+    rows = [budget | dict(zip(columns, payer)) for payer in payers]
+    data_dir = write_dataset(tmp_path, EXPENDITURE, rows)
+    combined = expenditure_balance_repair(spark, data_dir).filter("record_id = 3")
+    assert_rows(combined.select("y2000", "y2005"), [(4.0, None)])
+
+
 def test_a_slipped_point_breaks_the_balance_but_rounding_does_not(spark, one_budget):
     expected = [("Ara", "Every Level", 2005, 31.0, 0.5, 3.6, -27.9)]
     assert_rows(expenditure_balance_breaks(spark, one_budget), expected)

@@ -175,6 +175,10 @@ def test_nine_in_ten_hidden_figures_lie_in_their_predicted_range(spark, tmp_path
     assert covered.mean() == pytest.approx(modelling.INTERVAL_COVERAGE, abs=0.03)
 
 
+def test_no_range_of_spending_is_negative(spark, sample_dir):
+    assert by_id(modelling.forest_prediction_intervals(spark, sample_dir)).lower_bound.min() == 0
+
+
 def test_growth_shapes_form_four_settled_clusters(spark, data_dir):
     figures = read_frame(data_dir, ATTAINMENT).set_index("record_id").sort_index()
     figures = figures[list(modelling.SHAPE_YEARS)]
