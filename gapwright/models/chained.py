@@ -94,7 +94,8 @@ class ChainedImputation:
     def _with_formulas(self, choose: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
         """The rows, each with the chosen maps of its pattern as one array, ``_formulas``."""
         listing = partial(_list_formulas, tuple(self._steps), choose)
-        formulas = self._patterns.table.mapInArrow(listing, "_pattern string, _formulas array<double>")
+        schema = "_pattern string, _formulas array<double>"
+        formulas = self._patterns.table.mapInArrow(listing, schema)
         return Lookup(formulas, ["_pattern"]).attach(self._rows)
 
     def _evaluate(self, formula: Column | int) -> Column:
@@ -123,7 +124,7 @@ def _slices(batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
 
 
 def _maps_by_sweep(gaps: np.ndarray, steps: Sequence[_Step]) -> np.ndarray:
-    """Per sweep and pattern, the map from a row's given values and 1 to its current values and 1."""
+    """Per sweep and pattern, the map from a row's given values and 1 to its current values."""
     maps = np.tile(np.eye(gaps.shape[1] + 1), (len(gaps), 1, 1))
     history = [maps]
     for sweep, column, formula in steps:
@@ -142,11 +143,12 @@ def _map_changes(history: np.ndarray) -> np.ndarray:
 
 
 def _training_moments(steps: Sequence[_Step], column: int, batches: Batches) -> Batches:
-    """The pooled moments of the current values in the rows that have ``column``, if there are any."""
+    """The pooled moments of the current values in the rows that have ``column``, if any do."""
     pooled = []
     for patterns, gaps in _slices(batches):
         if (knows := ~gaps[:, column]).any():
-            given, maps = Moments.from_arrow(patterns)[knows], _maps_by_sweep(gaps[knows], steps)[-1]
+            given = Moments.from_arrow(patterns)[knows]
+            maps = _maps_by_sweep(gaps[knows], steps)[-1]
             weights, constants = maps[:, :, :-1], maps[:, :, -1]
             means = (weights @ given.means[:, :, None])[:, :, 0] + constants
             covariances = weights @ given.covariances @ weights.swapaxes(1, 2)

@@ -74,7 +74,8 @@ def fit_each_on_others(
         return LinearModel(by_name, float(intercept * units[target]), moments.n_rows.item())
 
     untrained = LinearModel({}, 0.0, 0)
-    return {name: fit(columns.index(name)) if moments.n_rows.item() else untrained for name in targets}
+    has_rows = moments.n_rows.item() > 0
+    return {name: fit(columns.index(name)) if has_rows else untrained for name in targets}
 
 
 def explain_target(df: DataFrame, target: str, features: Sequence[str]) -> DataFrame:

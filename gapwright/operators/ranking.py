@@ -75,7 +75,8 @@ def _with_places(df: DataFrame, ranks: Mapping[str, Rank], place: Column) -> Dat
     def places_for(name: str) -> Lookup:
         slots = [f"_group{no}" for no in range(len(ranks[name].within))]
         values = Distribution(df.select(*keys[name]).toDF(*slots, "value"), "value", slots)
-        places = values.cumulative().select(*slots, F.col("value").alias("_value"), place.alias(name))
+        value = F.col("value").alias("_value")
+        places = values.cumulative().select(*slots, value, place.alias(name))
         return Lookup(places, [*slots, "_value"], match_nulls=True)
 
     *earlier, (last_name, last) = map_by_key(df.sparkSession, places_for, ranks).items()

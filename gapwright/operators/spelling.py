@@ -63,14 +63,15 @@ def nearest_names(
     Ties go to the least listed name. Both tables are scanned more than once.
 
     A signature is a name with the segments of its two edits cut out, and close names must share
-    one. Where more than ``max_direct`` listed names do, as with a common long prefix, those segments
+    one. Where over ``max_direct`` listed names do, as with a common long prefix, those segments
     are divided again. Once they are short, their text joins the key, with up to two characters
     deleted. So a name's rows grow in proportion to its length, and no close name is missed.
     """
     index = _whole_names(listed, gains=[(0, 0)])
     probes = _whole_names(sought, gains=list(product((-1, 0, 1), repeat=2)))
     # Signatures are matched by their hash. A collision only adds a pair that is then ruled out.
-    key, goes_on = F.xxhash64("signature", "remainder").alias("key"), F.col("is_long").eqNullSafe(True)
+    key = F.xxhash64("signature", "remainder").alias("key")
+    goes_on = F.col("is_long").eqNullSafe(True)
     candidates, questions = [], []
     while True:
         index, probes = _narrowed(index), _narrowed(probes)
@@ -81,7 +82,7 @@ def nearest_names(
         crowds = Lookup(sizes.filter("crowded"), ["signature"], n_long=F.count_if("is_long"))
         index, probes = crowds.attach(index), crowds.attach(probes)
 
-        # Names that differ only at the deleted places are equally near, so the least speaks for all.
+        # Names that differ only at the deleted places are equally near: the least speaks for all.
         refined = _with_remainders(index.filter(F.col("crowded") & ~goes_on))
         alike = refined.groupBy(key, "signature", "remainder", "first", "second")
         candidates.append(alike.agg(F.min("name").alias("name")).select("key", "name"))
@@ -132,7 +133,8 @@ def _whole_names(names: DataFrame, gains: list[tuple[int, int]]) -> DataFrame:
 
     An edit lies from its start to its end in the listed name, which at first is anywhere.
     """
-    pairs = constant_array([{"gain1": a, "gain2": b} for a, b in gains], "struct<gain1: int, gain2: int>")
+    listed = [{"gain1": a, "gain2": b} for a, b in gains]
+    pairs = constant_array(listed, "struct<gain1: int, gain2: int>")
     rows = spread(names.select("name"), ["name"]).select("name", F.inline(pairs))
     length = F.length("name") - F.col("gain1") - F.col("gain2")
     edges = {"start1": F.lit(0), "end1": length, "start2": F.lit(0), "end2": length}
@@ -143,7 +145,8 @@ def _narrowed(rows: DataFrame) -> DataFrame:
     """One row for each pair of segments in which the edits may lie, with signature and cut_out."""
     choices = [{"part1": a, "part2": b} for a, b in product(range(_SEGMENTS), repeat=2)]
     edges = {
-        f"{edge}{no}": F.expr(f"start{no} + int((part{no} + {at}) * (end{no} - start{no}) / {_SEGMENTS})")
+        f"{edge}{no}": F.col(f"start{no}")
+        + F.expr(f"int((part{no} + {at}) * (end{no} - start{no}) / {_SEGMENTS})")
         for no in (1, 2)
         for at, edge in enumerate(("start", "end"))
     }

@@ -117,7 +117,8 @@ class Countries:
         parts, totals = {"_n_rows": F.lit(1)}, {"_n_rows": F.sum("_n_rows")}
         results = {count_as: totals["_n_rows"]} if count_as else {}
         for column in columns:
-            value, names = finite(column), [f"_{part}_{column}" for part in ("sum", "n", "min", "max")]
+            value = finite(column)
+            names = [f"_{part}_{column}" for part in ("sum", "n", "min", "max")]
             parts |= zip(names, (value, value.isNotNull().cast("int"), value, value))
             totals |= {name: f(name) for name, f in zip(names, (F.sum, F.sum, F.min, F.max))}
             total, count, low, high = map(totals.get, names)

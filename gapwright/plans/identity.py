@@ -157,17 +157,17 @@ def _part_siblings(forms: DataFrame) -> DataFrame:
 
     A family's heads are its best attested form, and those that keep being listed beside a better.
     """
-    standing = F.struct((-F.col("n_rows")).alias("lead"), "name")
+    best, _ = most_frequent("name", "n_rows")
     listings = forms.select("name", "n_rows", "family", F.explode("editions").alias("edition"))
     shared = listings.groupBy("family", "edition").agg(
-        F.min(standing)["name"].alias("best"), F.count("*").alias("n_forms")
+        best.alias("best"), F.count("*").alias("n_forms")
     )
     beside = Lookup(shared.filter("n_forms > 1"), ["family", "edition"]).attach(listings)
     often = beside.filter(F.col("name") != F.col("best")).groupBy("name", "family").count()
     siblings, firsts = run_concurrently(
         forms.sparkSession,
-        lambda: materialize(often.filter(F.col("count") >= MIN_EDITIONS_SIDE_BY_SIDE).drop("count")),
-        lambda: Lookup(forms.groupBy("family").agg(F.min(standing)["name"].alias("first")), ["family"]),
+        lambda: materialize(often.filter(f"count >= {MIN_EDITIONS_SIDE_BY_SIDE}").drop("count")),
+        lambda: Lookup(forms.groupBy("family").agg(best.alias("first")), ["family"]),
     )
     led = firsts.attach(forms)
     if siblings.isEmpty():

@@ -96,7 +96,8 @@ def _typed(field: T.StructField) -> Column:
     if isinstance(field.dataType, T.StringType):
         return text
     complaint = f"MALFORMED_RECORD: {field.name} must be {field.dataType.simpleString()}, not "
-    value = F.coalesce(text.try_cast(field.dataType), F.raise_error(F.concat(F.lit(complaint), text)))
+    failure = F.raise_error(F.concat(F.lit(complaint), text))
+    value = F.coalesce(text.try_cast(field.dataType), failure)
     return F.when(text != "", value).alias(field.name)
 
 

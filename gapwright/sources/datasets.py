@@ -33,7 +33,8 @@ def load(
     """
     path = locate(spark, data_dir, dataset).path
     is_csv = path.endswith(".csv")
-    table = _with_plain_names(_read_csv(spark, path, dataset) if is_csv else spark.read.parquet(path))
+    stored = _read_csv(spark, path, dataset) if is_csv else spark.read.parquet(path)
+    table = _with_plain_names(stored)
     extra = [name for name in table.columns if keep_extra_columns and name not in dataset.types]
     _require_types(dataset, {name: kind for name, kind in table.dtypes if name not in extra})
     if table.columns != [*dataset.columns, *extra]:
@@ -63,7 +64,7 @@ def load_undeclared(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _with_plain_names(table: DataFrame) -> DataFrame:
-    """Spark takes points and backticks in a column's name for syntax, so they become underscores."""
+    """Spark takes points and backticks in a column's name for syntax; they become underscores."""
     names = [re.sub("[.`]", "_", name) for name in table.columns]
     return table if names == table.columns else table.toDF(*names)
 

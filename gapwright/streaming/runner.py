@@ -79,7 +79,9 @@ class StreamRun:
             new = materialize(batch.dropDuplicates([key]).join(earlier, is_known, "left_anti"))
             keys = new.select(key, F.lit(batch_no).cast("bigint")).toDF(*schema.names)
             run_concurrently(
-                batch.sparkSession, lambda: handle(new, batch_no), lambda: seen.upsert(keys, batch_no)
+                batch.sparkSession,
+                lambda: handle(new, batch_no),
+                lambda: seen.upsert(keys, batch_no),
             )
             discard(new)
 
@@ -88,7 +90,7 @@ class StreamRun:
     def write_batch(
         self, rows: DataFrame, table: str, batch_no: int, partition_by: Sequence[str] = ()
     ) -> None:
-        """Add a batch's rows to a Parquet table in folders of their own, which a replay replaces."""
+        """Add a batch's rows to a Parquet table, in own folders that a replay replaces."""
         writer = rows.withColumn("batch_no", F.lit(batch_no)).write.mode("overwrite")
         writer = writer.option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*partition_by, "batch_no").parquet(self.path(table))
@@ -128,7 +130,7 @@ class StreamRun:
 
         Under another checkpoint batch numbers start again, and new rows would pass for replays.
         """
-        folders = [Location(self._spark, self.path(f"{under}{table}")) for under in ("", "checkpoints/")]
+        folders = [Location(self._spark, self.path(at)) for at in (table, f"checkpoints/{table}")]
         marks = [folder / _STREAM_ID for folder in folders]
         ids = [mark.read_json() for mark in marks if mark.exists()]
         started = [bool(folder.names()) for folder in folders]

@@ -79,7 +79,8 @@ def test_rows_are_not_shuffled_to_be_repaired_or_ranked(spark, awkward_dir, name
 
 
 def test_national_ranks_take_one_shuffle_and_no_lookup(spark, awkward_dir):
-    steps = Counter(re.findall(r"^\(\d+\) (\w+)", plan_of(QUERIES["score_ranks"](spark, awkward_dir)), re.M))
+    plan = plan_of(QUERIES["score_ranks"](spark, awkward_dir))
+    steps = Counter(re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE))
     assert (steps["Exchange"], steps["Window"], steps["BroadcastHashJoin"]) == (1, 1, 2)
 
 

@@ -74,21 +74,23 @@ def test_long_names_that_share_most_of_their_text_are_told_apart(spark):
     start, middle = ("".join(dice.choices(LETTERS, k=700)) for _ in range(2))
     # The numbers are written three times, so two listed names are at least three edits apart.
     listed = [f"{start}{no}{no}{no}{middle}" for no in range(100, 140)]
-    sought = {"X" + listed[3][1:-1] + "Y": listed[3], listed[7][:701] + "XY" + listed[7][701:]: listed[7]}
-    tables = (spark.createDataFrame([(n,) for n in names], "name string") for names in (sought, listed))
+    one, other = listed[3], listed[7]
+    sought = {f"X{one[1:-1]}Y": one, f"{other[:701]}XY{other[701:]}": other}
+    tables = (spark.createDataFrame(zip(names), "name string") for names in (sought, listed))
     assert_rows(nearest_names(*tables), [(name, nearest, 2) for name, nearest in sought.items()])
 
 
 def test_unlisted_schools_get_the_nearest_listed_name_or_none(spark, tmp_path):
     dice = random.Random(4)
-    listed = [f"the royal and ancient college of applied arts and sciences {no}" for no in range(60)]
+    listed = [f"the royal and ancient college of applied arts and sciences {n}" for n in range(60)]
     ranked = [with_typos(dice, dice.choice(listed), dice.randrange(5)) for _ in range(60)]
     ranked += [f" {name.upper()}" for name in ranked[:20]] + ["", None]
     n_entries = Counter(key for name in ranked if (key := (name or "").strip(" ").lower()))
     expected = []
     for name in n_entries.keys() - set(listed):
         n_edits, nearest = min((edit_distance(name, other), other) for other in listed)
-        expected.append((name, n_entries[name], *((nearest, n_edits) if n_edits <= 2 else [None] * 2)))
+        suggestion = (nearest, n_edits) if n_edits <= 2 else (None, None)
+        expected.append((name, n_entries[name], *suggestion))
     tables = {
         "award_rankings": [{"university_name": name} for name in ranked],
         "school_countries": [{"school_name": name.title()} for name in listed * 2],
@@ -202,7 +204,7 @@ def test_the_scorecard_lines_up_the_rankings_whatever_they_call_a_school(spark,
     )
 
 
-def test_made_up_schools_are_resolved_with_full_precision_and_recall(spark, tmp_path, any_graph_size):
+def test_siblings_stay_apart_and_each_keeps_all_its_spellings(spark, tmp_path, any_graph_size):
     # Schools and their misspellings, made up for the test.
     names = [f"University of Lyon {no}" for no in (1, 2, 3)] + ["Paris II", "Paris III"]
     names += ["Technical School of Aberg", "Technical School of Oberg"]
@@ -223,7 +225,8 @@ def test_made_up_schools_are_resolved_with_full_precision_and_recall(spark, tmp_
 def test_a_later_edition_does_not_change_a_schools_id(spark, tmp_path):
     def resolve(name, years):
         entries = [{"institution": name, "year": year} for year in years]
-        resolved = school_identity_resolution(spark, write_only(tmp_path, {"impact_rankings": entries}))
+        data_dir = write_only(tmp_path, {"impact_rankings": entries})
+        resolved = school_identity_resolution(spark, data_dir)
         return set(resolved.select("school_id", "school_name").collect())
 
     ((first_id, _),) = resolve("Cod College", [2005])

@@ -17,7 +17,8 @@ from tests.made_up import write_dataset
 def line_with_noise(n_rows: int) -> pd.DataFrame:
     dice = np.random.default_rng(1)
     x = dice.normal(50, 5, n_rows)
-    return pd.DataFrame({"x": x, "y": 3 * x + dice.normal(0, 5, n_rows), "year": np.arange(n_rows) % 4})
+    y = 3 * x + dice.normal(0, 5, n_rows)
+    return pd.DataFrame({"x": x, "y": y, "year": np.arange(n_rows) % 4})
 
 
 @pytest.mark.parametrize("order", [1, -1])
@@ -75,7 +76,8 @@ def test_chained_imputation_takes_every_pattern_of_gaps(spark, request, n_column
 def test_a_small_feature_that_is_the_difference_of_large_ones_gives_no_fit(spark):
     dice = np.random.default_rng(3)
     a, c = dice.integers(1, 20_000, 4000), dice.integers(100, 500, 4000)
-    rows = pd.DataFrame({"g": np.arange(4000) % 100, "a": a, "b": a + c - 300, "c": c, "y": a % 977})
+    groups = np.arange(4000) % 100
+    rows = pd.DataFrame({"g": groups, "a": a, "b": a + c - 300, "c": c, "y": a % 977})
     assert fit_per_group(spark.createDataFrame(rows), "y", ["a", "b", "c"], "g", 30).count() == 0
 
 
@@ -85,20 +87,27 @@ def equal_scores(spark, tmp_path_factory):
     folder, countries = tmp_path_factory.mktemp("equal"), ("Ara", "Bel", "Cod")
     write_dataset(folder, catalog.COUNTRY_ALIASES, [])
     kind = {"institute_type": "a", "direct_expenditure_type": "b", "series_name": "c"}
-    figures = [kind | {"country": c, "country_name": c, "y2011": 1.0 + no} for no, c in enumerate(countries)]
+    figures = [
+        kind | {"country": name, "country_name": name, "y2011": 1.0 + no}
+        for no, name in enumerate(countries)
+    ]
     write_dataset(folder, catalog.EXPENDITURE, figures)
     write_dataset(folder, catalog.ATTAINMENT, figures)
     country = F.coalesce(F.get(F.lit(list(countries)), F.col("id").cast("int")), F.lit("Ara"))
     given = {"country": country, "year": 2011, "score": 50.1, "total_score": 50.1}
     for dataset in (catalog.IMPACT_RANKINGS, catalog.TEACHING_RANKINGS):
-        cells = (F.lit(given.get(name)).cast(kind).alias(name) for name, kind in dataset.types.items())
+        cells = (F.lit(given.get(name)).cast(to).alias(name) for name, to in dataset.types.items())
         spark.range(1_000_000).select(*cells).write.parquet(f"{folder}/{dataset.name}.parquet")
     return str(folder)
 
 
 @pytest.mark.parametrize(
     "query",
-    [investment.expenditure_vs_score, investment.expenditure_lagged_effect, investment.attainment_vs_score],
+    [
+        investment.expenditure_vs_score,
+        investment.expenditure_lagged_effect,
+        investment.attainment_vs_score,
+    ],
 )
 def test_equal_scores_have_no_correlation_at_any_size(spark, equal_scores, any_lookup_size, query):
     assert_rows(query(spark, equal_scores).select("n_countries", "correlation"), [(3, None)])
