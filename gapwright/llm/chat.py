@@ -180,7 +180,8 @@ def _assemble(template: Template, turns: pa.RecordBatch) -> pa.RecordBatch:
     opener, divider, closer = (
         pa.repeat(marker, len(turns)) for marker in (template.opener, "\n", template.closer + "\n")
     )
-    segments = list(map(bytes_of, (opener, roles, divider, template.escaped(turns["text"]), closer)))
+    contents = template.escaped(turns["text"])
+    segments = list(map(bytes_of, (opener, roles, divider, contents, closer)))
     lengths = np.stack([np.diff(bounds) for _, bounds in segments], axis=1)
     offsets = bounds_of(lengths.ravel())
     starts = offsets[:-1].reshape(lengths.shape)

@@ -42,7 +42,8 @@ class Corpus:
         most_rows, n_bytes = per_id.agg(F.max("n_rows"), F.sum("n_bytes")).first()
         if (most_rows or 0) > 1:
             row = F.struct("*")
-            whole = rows.select("doc_id", row.alias("row"), F.struct("text", F.to_json(row)).alias("by"))
+            standing = F.struct("text", F.to_json(row))
+            whole = rows.select("doc_id", row.alias("row"), standing.alias("by"))
             rows = whole.groupBy("doc_id").agg(F.max_by("row", "by").alias("row")).select("row.*")
         return cls(rows, n_bytes or 0)
 

@@ -115,7 +115,8 @@ def find_mentions(text: str) -> list[Mention]:
     of it. Sixteen digits are a card even if their check digit is wrong, as a typo hides little.
     """
     found, end = [], 0
-    for mention in sorted([*_values(text), *_names(text)], key=lambda m: (m.start, -len(m.written))):
+    candidates = [*_values(text), *_names(text)]
+    for mention in sorted(candidates, key=lambda one: (one.start, -len(one.written))):
         if mention.start >= end:
             found.append(mention)
             end = mention.start + len(mention.written)
@@ -130,7 +131,8 @@ def draw_stand_in(form: str, random: Random, attempt: int) -> str:
         limits = [(0, 256) if n_wider else _octet_range(len(digits)) for digits in shape.split(".")]
         return ".".join(str(random.randrange(*limit)) for limit in limits)
     if kind in ("email", "surname"):
-        shape = ("".join(filter(str.isalnum, shape)) * n_wider)[:n_wider].ljust(n_wider, "a") + shape
+        letters = "".join(filter(str.isalnum, shape)) or "a"
+        shape = (letters * n_wider)[:n_wider] + shape
     value = head + "".join(random.choice(_alphabet(c)) for c in shape) + tail
     if kind == "card":
         return value[:-1] + str(-_luhn_sum(value[:-1] + "0") % 10)
@@ -182,7 +184,8 @@ def _alphabet(character: str) -> str:
     if listed := next((alphabet for alphabet in ALPHABETS if plain in alphabet), None):
         return listed
     first, category = ord(character) // 128 * 128, unicodedata.category(character)
-    return "".join(c for c in map(chr, range(first, first + 128)) if unicodedata.category(c) == category)
+    block = map(chr, range(first, first + 128))
+    return "".join(other for other in block if unicodedata.category(other) == category)
 
 
 def _octet_range(n_digits: int) -> tuple[int, int]:

@@ -119,7 +119,9 @@ class VectorIndex:
         return ranked.filter(F.col("rank") <= k)
 
 
-def estimate_cosines(codes: np.ndarray, alignments: np.ndarray, direction: np.ndarray) -> np.ndarray:
+def estimate_cosines(
+    codes: np.ndarray, alignments: np.ndarray, direction: np.ndarray
+) -> np.ndarray:
     """Estimate the cosines between coded vectors and a rotated direction, by counting bits.
 
     ``codes`` has one row per 64-bit word and one column per vector.

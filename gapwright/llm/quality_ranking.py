@@ -139,7 +139,8 @@ def _quantile_cuts(ranked: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 def _best_cut(cuts: np.ndarray, strengths: np.ndarray, is_good: np.ndarray) -> float:
     """The middle of the first stretch of quantiles that misjudge the fewest labelled documents."""
     strengths = strengths.round(_DECIMALS)
-    good_below, bad_below = (np.searchsorted(np.sort(strengths[s]), cuts) for s in (is_good, ~is_good))
+    good_below = np.searchsorted(np.sort(strengths[is_good]), cuts)
+    bad_below = np.searchsorted(np.sort(strengths[~is_good]), cuts)
     errors = good_below - bad_below
     first = np.argmin(errors)
     last = first + np.argmax(np.append(errors[first:] > errors[first], True)) - 1

@@ -84,7 +84,7 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove every 400 bytes that occur twice in the corpus, and digest what each document keeps."""
+    """Remove any 400 bytes that occur twice in the corpus, and digest what each document keeps."""
     return remove_repeats(read_table(spark, data_dir, "documents")).select(
         "doc_id",
         "n_bytes",

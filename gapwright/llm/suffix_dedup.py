@@ -46,7 +46,9 @@ _DIGESTS_AT_ONCE = 2**18
 _SETTLED = -1
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 400, bucket_suffixes: int = 40_000) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_bytes: int = 400, bucket_suffixes: int = 40_000
+) -> DataFrame:
     """Remove each byte covered by a string of ``min_bytes`` that also starts anywhere else.
 
     Returns per document: doc_id, n_bytes, ``removed`` (maximal runs as start and exclusive end, in
@@ -117,7 +119,7 @@ def _keyed_stretches(
         opens = ~settled | opens_run(settled) | opens_run(doc)
 
         ids, origin = batch["doc_id"].to_numpy()[doc], bounds[doc]
-        starts, ends = (found.starts - origin).astype(np.int32), (found.ends - origin).astype(np.int32)
+        starts, ends = ((edge - origin).astype(np.int32) for edge in (found.starts, found.ends))
         yield pack(
             bucket_of(np.where(chosen, keys, keys + ids + starts), n_buckets)[opens],
             key=keys[opens],
@@ -136,7 +138,8 @@ def _sort_and_compare(
     listed = F.collect_list(F.struct("start", "anchor", "end")).alias("stretches")
     per_doc = stretches.repartition("doc_id").groupBy("doc_id").agg(listed)
     start, anchor = F.col("start"), F.col("anchor")
-    suffixes = texts.join(per_doc, "doc_id").select("doc_id", "bytes", F.inline("stretches")).select(
+    each = texts.join(per_doc, "doc_id").select("doc_id", "bytes", F.inline("stretches"))
+    suffixes = each.select(
         F.substring("bytes", anchor + 1, key_length(window)).alias("key"),
         "doc_id",
         "start",
@@ -160,7 +163,8 @@ def _sort_bucket(
     bucket = pa.Table.from_batches(batches)
     data, bounds = bytes_of(bucket["stretch"])
     ids, starts, offsets = (bucket[name].to_numpy() for name in ("doc_id", "start", "offset"))
-    found = find_bucket_repeats(data, Stretches(bounds[:-1], bounds[:-1] + offsets, bounds[1:]), window)
+    stretches = Stretches(bounds[:-1], bounds[:-1] + offsets, bounds[1:])
+    found = find_bucket_repeats(data, stretches, window)
 
     def spans(places: np.ndarray, lengths: np.ndarray, digests: np.ndarray) -> pa.RecordBatch:
         row = np.searchsorted(bounds, places, side="right") - 1
@@ -181,7 +185,8 @@ def _compare(bucket: pa.Table) -> pa.Table:
     high, low, ids, starts, ends = unpack(bucket, "high", "low", "doc_id", "start", "end")
     repeated = (high | low) == 0
     suspects = np.flatnonzero(find_repeats(high)[0] & ~repeated)
-    repeated[suspects] = find_repeats(np.stack([high, low], axis=1)[suspects].view("V16").ravel())[0]
+    digests = np.stack([high[suspects], low[suspects]], axis=1).view("V16").ravel()
+    repeated[suspects] = find_repeats(digests)[0]
     return pa.table({"doc_id": ids[repeated], "start": starts[repeated], "end": ends[repeated]})
 
 

@@ -111,7 +111,8 @@ class _Keyed:
                 if mention.kind != "given_name"
             }
             if rows:
-                yield pa.record_batch(list(map(pa.array, zip(*rows))), ["text_hash", "entity", "form"])
+                columns = [pa.array(column) for column in zip(*rows)]
+                yield pa.record_batch(columns, ["text_hash", "entity", "form"])
 
     def rewrite_all(self, texts: pa.Array, attempts: pa.Array) -> pa.Array:
         """The new text and its surrogates' spans; null where there is nothing to replace."""

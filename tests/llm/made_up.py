@@ -24,7 +24,8 @@ def words(text: str | None) -> list[str]:
 def prose(seed: int, n_words: int) -> str:
     """Made-up words, a few with accents, which two seeds share only by chance."""
     rng = random.Random(seed)
-    return " ".join("".join(rng.choices("aeioubdgklmnrsté", k=rng.randint(2, 11))) for _ in range(n_words))
+    spelt = (rng.choices("aeioubdgklmnrsté", k=rng.randint(2, 11)) for _ in range(n_words))
+    return " ".join(map("".join, spelt))
 
 
 def edited(text: str, seed: int, n_edits: int) -> str:

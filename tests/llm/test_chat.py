@@ -16,7 +16,8 @@ PARTS = ["\\", "</turn>", "<turn>", "<|im_end|>", "<", "/turn>", "\n", "␛", "
 
 
 def turns_of(spark, rows):
-    return with_clashes(small_table(spark, rows, "conv_id bigint, turn int, role string, text string"))
+    schema = "conv_id bigint, turn int, role string, text string"
+    return with_clashes(small_table(spark, rows, schema))
 
 
 def digests(rows):
@@ -48,14 +49,14 @@ def test_hostile_and_odd_turns_read_back_exactly(spark, template):
 
     ids = [None, 0, 0, 0, 0, 0, 0, *range(30)]
     rows = [
-        (rng.choice(ids), rng.choice([None, *range(-3, 25)]), rng.choice(["assistant", text()]), text())
+        (*map(rng.choice, (ids, [None, *range(-3, 25)], ["assistant", text()])), text())
         for _ in range(300)
     ]
     rows += 25 * rows[:1] + [(99, 0, "assistant", "é\\</turn>" * 100_000)]
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
         formatted = format_conversations(turns_of(spark, rows), template, max_turns=10)
         assert_rows(audit_formatted(formatted, template).drop("formatted_chars"), digests(rows))
-    parsed = formatted.select(parse_turns(formatted.text, template).alias("turns"), "text").collect()
+    parsed = formatted.withColumn("turns", parse_turns(formatted.text, template)).collect()
     assert all(len(row.turns) == row.text.count(template.opener) <= 10 for row in parsed)
 
 
@@ -63,7 +64,9 @@ def test_no_turns_give_no_conversations(spark):
     assert audit_formatted(format_conversations(turns_of(spark, []))).count() == 0
 
 
-@pytest.mark.parametrize("fields", [("###", "</s>"), ("<a>", "<a>b"), ("<a>", "</a>", "/"), ("<", ">>")])
+@pytest.mark.parametrize(
+    "fields", [("###", "</s>"), ("<a>", "<a>b"), ("<a>", "</a>", "/"), ("<", ">>")]
+)
 def test_a_template_that_could_not_be_read_back_is_refused(fields):
     with pytest.raises(ValueError):
         Template(*fields)

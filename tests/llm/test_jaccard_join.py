@@ -58,7 +58,8 @@ def test_the_recursion_within_a_task_is_exact(seed, percent):
 def test_one_step_settles_a_large_group_of_near_copies():
     texts = [edited(prose(1, 300), n, 2) for n in range(2000)]
     rows = pa.table({"doc_id": range(len(texts)), "text": texts, "copies": [1] * len(texts)})
-    joined, members, sides = RegionJoin(rows, Similarity(), False), np.arange(2000), np.full(2000, WHOLE)
+    joined = RegionJoin(rows, Similarity(), count_links=False)
+    members, sides = np.arange(2000), np.full(2000, WHOLE)
     made = joined.step(members, sides, members[:N_PIVOTS], sides[:N_PIVOTS])
     # All are in one core, and face only its empty rim: no pair is left.
     assert len(set(made.regions)) == 1 and set(made.sides) == {RIGHT}
@@ -68,7 +69,8 @@ def test_one_step_settles_a_large_group_of_near_copies():
 @pytest.mark.parametrize("count_links", [False, True])
 def test_regions_split_among_tasks_lose_no_link(spark, count_links):
     texts = crowded_texts(7) + [prose(500 + n, 100) for n in range(30)]
-    found = near_duplicate_classes(documents(spark, texts), count_links=count_links, task_shingles=1500)
+    docs = documents(spark, texts)
+    found = near_duplicate_classes(docs, count_links=count_links, task_shingles=1500)
     assert_rows(found, [row[: 3 + count_links] for row in brute_force(texts)])
 
 
@@ -77,7 +79,8 @@ def test_odd_texts_and_the_exact_threshold(spark):
     texts = [None, None, "", " \n", "a b", "A\tB ", "b a", "é", "É", "x" * 9 + "y", "x" * 9 + "z"]
     texts += [" ".join(run[:7]), " ".join(run[:8]), " ".join(run[3:9]), " ".join(run[3:10])]
     texts += ["no " * 5, "no " * 500, "no " * 4, long, edited(long, 1, 100), long[: len(long) // 2]]
-    assert_rows(near_duplicate_classes(documents(spark, texts), count_links=True), brute_force(texts))
+    found = near_duplicate_classes(documents(spark, texts), count_links=True)
+    assert_rows(found, brute_force(texts))
 
 
 def test_the_least_id_of_each_class_stays_with_its_columns(spark):

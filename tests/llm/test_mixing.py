@@ -36,7 +36,8 @@ def test_each_source_gives_its_target_and_no_document_too_much(mix, rows):
     for row in found:
         _, text, source = rows[row.doc_id]
         assert (row.size, row.source_size) == (len(words(text)), sum(SIZES[source]))
-        assert row.target == pytest.approx(TARGETS[source]) and row.size <= row.taken <= 2 * row.size
+        assert row.target == pytest.approx(TARGETS[source])
+        assert row.size <= row.taken <= 2 * row.size
         taken[source] += row.taken
     assert taken == TARGETS
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plan_of(account))

@@ -26,7 +26,8 @@ def test_recall_on_the_sample_embeddings(spark, sample_dir):
     rows = pq.read_table(f"{sample_dir}/embeddings.parquet").to_pylist()
     vectors = {row["vec_id"]: row["embedding"] for row in rows}
     wanted = {(q, n) for q, _, n, _ in brute_force(vectors, [n for n in vectors if n % 5 == 0], 10)}
-    found = {(r.query_id, r.vec_id) for r in nearest_neighbours(spark, sample_dir, every=5).collect()}
+    results = nearest_neighbours(spark, sample_dir, every=5).collect()
+    found = {(row.query_id, row.vec_id) for row in results}
     assert len(found) == len(wanted)
     assert len(found & wanted) >= 0.99 * len(wanted)
 
@@ -35,7 +36,8 @@ def test_odd_rows_ties_and_a_hot_vector_over_many_shards(spark):
     values = np.random.default_rng(3).normal(5, 1, (150, 7)).astype(np.float32)
     values[::3] = values[0]
     vectors = dict(enumerate(values.tolist()))
-    unusable = [None, [], [0.0] * 7, [1.0] * 3, *([1.0] * 6 + [x] for x in (None, math.nan, -math.inf))]
+    unusable = [None, [], [0.0] * 7, [1.0] * 3]
+    unusable += [[1.0] * 6 + [last] for last in (None, math.nan, -math.inf)]
     rows = [*vectors.items(), (1, vectors[1]), (None, vectors[2]), *enumerate(unusable, 200)]
     table = vectors_of(spark, rows)
     found = VectorIndex.build(table).search(table, k=4, confidence=5, task_bytes=56 * 40)

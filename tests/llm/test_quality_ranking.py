@@ -42,8 +42,10 @@ def test_the_threshold_is_a_quantile_of_all_documents(spark):
 
 def test_odd_rows_get_scores_that_depend_on_the_text_alone(spark):
     rows = [(n, prose(n, 60) if n % 2 else "buy!! " * (50 + n), "web") for n in range(20)]
-    rows += [(20, None, None), (21, "", "a"), (None, rows[1][1], None), rows[1], (22, "x " * 10**6, "b")]
-    labels = labels_of(spark, [*((n, n % 2) for n in range(20)), (0, 1), (None, 1), (20, None), (99, 0)])
+    rows += [(20, None, None), (21, "", "a"), (None, rows[1][1], None), rows[1]]
+    rows += [(22, "x " * 10**6, "b")]
+    odd_labels = [(0, 1), (None, 1), (20, None), (99, 0)]
+    labels = labels_of(spark, [(n, n % 2) for n in range(20)] + odd_labels)
     ranked = rank_quality(document_rows(spark, rows), labels).collect()
     score = {row.doc_id: row.score for row in ranked}
     assert len(ranked) == len(rows) and all(0 <= value <= 1 for value in score.values())

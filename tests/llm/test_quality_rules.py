@@ -18,17 +18,19 @@ def statistics(text):
     lines = [line for line in (text or "").split("\n") if words(line)]
     triples = list(zip(found, found[1:], found[2:]))
     counts = Counter(triples)
-    repeated = {at + step for at, triple in enumerate(triples) if counts[triple] > 1 for step in range(3)}
+    starts = [at for at, triple in enumerate(triples) if counts[triple] > 1]
+    repeated = {at + step for at in starts for step in range(3)}
     n_symbols = sum(character in "#*$%&|<>" for character in text or "")
     failed = len(found) < 50 or 2 * len(repeated) > len(found)
-    return len(found), len("".join(found)), n_symbols, len(lines) - len(set(lines)), len(repeated), failed
+    n_dup_lines = len(lines) - len(set(lines))
+    return len(found), len("".join(found)), n_symbols, n_dup_lines, len(repeated), failed
 
 
 def test_statistics_are_exact_on_odd_rows(spark):
     rng = random.Random(5)
     pieces = ["a", "b", "é😀", "#|", " ", " ", " ", "\n", "\n", "\r", "\x0b", "\xa0"]
     texts = ["".join(rng.choices(pieces, k=rng.randrange(400))) for _ in range(100)]
-    texts += [None, "", " \n\n ", "a a", "a a a", "a a a a", prose(1, 49), prose(1, 50), prose(1, 50)]
+    texts += [None, "", " \n\n ", "a a", "a a a", "a a a a", prose(1, 49), *2 * [prose(1, 50)]]
     texts += [f"{prose(2, 30_000)}\n" * 2 + prose(3, 60_000)]
     judged = judge_documents(document_rows(spark, [(None, text, None) for text in texts]))
     assert_rows(judged.select("document.text", *STATISTICS), [(t, *statistics(t)) for t in texts])
@@ -44,7 +46,8 @@ def test_lines_frequent_on_a_host_go_and_depleted_documents_are_rejected(spark,
     kept = keep_quality(docs)
     wanted = [(n, prose(n, 60) + "\n") for n in range(1, 6)] + [r[:2] for r in elsewhere + copies]
     assert kept.dtypes == docs.dtypes
-    assert_rows(kept.select("doc_id", "text", "n_chars", "kept"), [(*r, len(r[1]), "theirs") for r in wanted])
+    shown = kept.select("doc_id", "text", "n_chars", "kept")
+    assert_rows(shown, [(doc_id, text, len(text), "theirs") for doc_id, text in wanted])
     assert not re.search("Python|Pandas|Arrow", plan_of(kept))
 
 

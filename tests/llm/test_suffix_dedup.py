@@ -42,7 +42,8 @@ def test_multikey_quicksort_orders_suffixes_and_measures_their_common_prefixes(d
     order, shared = multikey_quicksort(np.frombuffer(text, np.uint8), np.arange(len(text)), depth)
     suffixes = [text[at : at + depth].ljust(depth, b"\0") for at in order]
     assert suffixes == sorted(suffixes) and sorted(order) == list(range(len(text)))
-    assert shared[1:].tolist() == [len(os.path.commonprefix(p)) for p in zip(suffixes, suffixes[1:])]
+    common = map(os.path.commonprefix, zip(suffixes, suffixes[1:]))
+    assert shared[1:].tolist() == list(map(len, common))
 
 
 @pytest.mark.parametrize("window", [8, 21, 64])
@@ -62,7 +63,8 @@ def test_a_passage_in_most_documents_and_odd_texts(spark):
 
 
 def test_ids_are_made_unique_and_a_cut_character_is_marked(spark):
-    rows = [(1, "12345678é", None), (2, "12345678è", "a"), *2 * [(3, "abcdefghij", "a")], (None, "x", "a")]
+    rows = [(1, "12345678é", None), (2, "12345678è", "a"), (None, "x", "a")]
+    rows += 2 * [(3, "abcdefghij", "a")]
     found = remove_repeats(document_rows(spark, rows), min_bytes=8).select("doc_id", "text")
     assert_rows(found, [(1, "�"), (2, "�"), (3, "abcdefghij")])
     assert remove_repeats(documents(spark, [])).count() == 0
@@ -70,8 +72,9 @@ def test_ids_are_made_unique_and_a_cut_character_is_marked(spark):
 
 def test_the_sample_corpus_is_digested(spark, sample_dir):
     docs = pq.read_table(f"{sample_dir}/documents.parquet").to_pydict()
+    sizes = [len(text.encode()) for text in docs["text"]]
     expected = [
-        (doc_id, len(text.encode()), sum(b - a for a, b in runs), len(runs), hashlib.sha256(kept).hexdigest())
-        for doc_id, text, (runs, kept) in zip(docs["doc_id"], docs["text"], brute_force(docs["text"], 400))
+        (doc_id, size, sum(b - a for a, b in runs), len(runs), hashlib.sha256(kept).hexdigest())
+        for doc_id, size, (runs, kept) in zip(docs["doc_id"], sizes, brute_force(docs["text"], 400))
     ]
     assert_rows(repeated_passages(spark, sample_dir), expected)

@@ -22,7 +22,8 @@ VALUES = {
 
 
 def surrogates(spark, texts, key=b"test"):
-    rows = replace_personal_data(documents(spark, texts), key, spans="spans").orderBy("doc_id").collect()
+    replaced = replace_personal_data(documents(spark, texts), key, spans="spans")
+    rows = replaced.orderBy("doc_id").collect()
     return [[row.text[span.start : span.end] for span in row.spans] for row in rows]
 
 
@@ -53,8 +54,9 @@ def test_surrogates_keep_format_check_digits_and_coreference(spark):
 
 
 def test_names_keep_gender_script_and_coreference(spark):
-    text = "Mary Quill met Dr. Okafor. Quill's friend Ольга Иванова and Νικόλαος Παππάς wrote to MARY."
-    ((mary, quill, okafor, again, olga, ivanova, nikolaos, pappas, loud),) = surrogates(spark, [text])
+    text = "Mary Quill met Dr. Okafor. Quill's friend Ольга Иванова and Νικόλαος Παππάς told MARY."
+    (found,) = surrogates(spark, [text])
+    mary, quill, okafor, again, olga, ivanova, nikolaos, pappas, loud = found
     assert mary in GIVEN_NAMES["Latin, female"].split() and loud == mary.upper() != "MARY"
     assert olga in GIVEN_NAMES["Cyrillic, female"].split()
     assert nikolaos in GIVEN_NAMES["Greek, male"].split()
@@ -83,8 +85,9 @@ def test_odd_rows_and_other_columns_pass_through(spark):
 
 
 def test_the_sample_corpus_loses_its_personal_data_and_nothing_else(spark, sample_dir):
-    before = dict(spark.read.parquet(f"{sample_dir}/documents.parquet").select("doc_id", "text").collect())
-    personal = re.compile(r"\w+@[\w.]+|\d{16}|\d+\.\d+\.\d+\.\d+|\(\d{3}\) \d{3}-\d{4}|\w{40}(?=\")")
+    docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
+    before = dict(docs.select("doc_id", "text").collect())
+    personal = re.compile(r'\w+@[\w.]+|\d{16}|\d+(?:\.\d+){3}|\(\d{3}\) \d{3}-\d{4}|\w{40}(?=")')
     for row in pseudonymised_texts(spark, sample_dir).collect():
         values = personal.findall(before[row.doc_id])
         assert not any(value in row.text for value in values)
