@@ -4,13 +4,15 @@ This is vector bin packing by the dot-product heuristic (Panigrahy, Talwar, Uyed
 A piece demands tokens, one segment, and tokens that bear loss. A sequence takes, again and again,
 the piece that fits and whose demand has the greatest weighted dot product with the room left.
 
-Examples are dealt evenly into pools. One task encodes and packs a pool, so ids are never shuffled.
+Examples are dealt evenly to tasks, which encode and pack them pool by pool. Ids are never shuffled.
 """
 
-import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import count, groupby, islice, pairwise
+from operator import itemgetter
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,25 +20,38 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from gapwright.llm.arrays import bounds_of, cuts_by_weight
+from gapwright.llm.arrays import bounds_of, cuts_by_weight, opens_run
+from gapwright.llm.corpus import shuffle_width
 from gapwright.llm.expressions import text_or_empty
 from gapwright.llm.tokenizing import Encoder, shared_encoder
 
-# A pool is large enough to waste under 0.1% in its last sequences, and small enough for a task.
-_POOL_BYTES = 2**24
-_POOL_EXAMPLES = 2**13
-_SMALLEST_POOL_BYTES = 2**21
+# A pool is large enough to waste under 0.1% in its last sequences, and small enough for memory.
+# Each example counts for some bytes more, which bounds the pieces that the heuristic chooses from.
+_POOL_BYTES = 2**25
+_EXAMPLE_BYTES = 2**11
+_LEAST_TASK_BYTES = 2**21
 _ENCODED_BYTES = 2**22
 _SEQUENCES_PER_BATCH = 128
 
 _PIECE_FIELDS = ("doc_id", "example_id", "start", "length", "offset", "n_loss", "doc_tokens")
-_SEQUENCES = (
-    "sequence_id bigint, n_tokens bigint, input_ids binary, "
-    f"pieces array<struct<{', '.join(f'{field}: bigint' for field in _PIECE_FIELDS)}>>"
+_SEQUENCES = pa.schema(
+    {
+        "sequence_id": pa.int64(),
+        "n_tokens": pa.int64(),
+        "input_ids": pa.binary(),
+        "pieces": pa.list_(pa.struct(dict.fromkeys(_PIECE_FIELDS, pa.int64()))),
+    }
 )
 
 
+class _Example(NamedTuple):
+    doc_id: int | None
+    ids: np.ndarray
+    n_prompt: int
+
+
 @dataclass(frozen=True)
 class PackingLimits:
     """What one sequence may hold, and the ids that end an example and fill a sequence."""
@@ -76,12 +91,17 @@ def pack_examples(
     )
     encoder = shared_encoder(docs.sparkSession, tokenizer_path)
 
-    def pack_pool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if pool := list(batches):
-            first_id = TaskContext.get().partitionId() << 32
-            yield from _pack_pool(pa.Table.from_batches(pool), encoder(), limits, first_id)
+    def pack_pools(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first_id = TaskContext.get().partitionId() << 32
+        example_ids, sequence_ids = count(first_id), count(first_id)
+        for pool in _pools(batches):
+            encoded = _encoded(pool, encoder(), limits.end_id)
+            yield from _sequences(list(_pieces(encoded, limits, example_ids)), limits, sequence_ids)
 
-    return examples.repartition(_n_pools(examples)).mapInArrow(pack_pool, _SEQUENCES)
+    # The order is random, so that every pool has pieces of all sizes, and a retry repeats it.
+    dealt = examples.repartition(_n_tasks(examples))
+    ordered = dealt.sortWithinPartitions(F.xxhash64(*examples.columns), *examples.columns)
+    return ordered.mapInArrow(pack_pools, from_arrow_schema(_SEQUENCES))
 
 
 def list_pieces(sequences: DataFrame) -> DataFrame:
@@ -117,68 +137,79 @@ def fill_bins(demands: np.ndarray, capacity: np.ndarray) -> Iterator[list[int]]:
         yield taken
 
 
-def _n_pools(examples: DataFrame) -> int:
+def _n_tasks(examples: DataFrame) -> int:
     size = F.octet_length("prompt").cast("bigint") + F.octet_length("text")
-    n_examples, n_bytes = examples.agg(F.count("*"), F.zeroifnull(F.sum(size))).first()
-    n_cores = examples.sparkSession.sparkContext.defaultParallelism
-    needed = math.ceil(max(n_bytes / _POOL_BYTES, n_examples / _POOL_EXAMPLES, 1))
-    return max(needed, min(n_cores, n_bytes // _SMALLEST_POOL_BYTES))
+    (n_bytes,) = examples.agg(F.zeroifnull(F.sum(size))).first()
+    return max(1, min(shuffle_width(examples.sparkSession), n_bytes // _LEAST_TASK_BYTES))
 
 
-def _pack_pool(
-    pool: pa.Table, encoder: Encoder, limits: PackingLimits, first_id: int
-) -> Iterator[pa.RecordBatch]:
-    pieces, ids = [], []
-    for number, (doc_id, example, n_prompt) in enumerate(_encoded(pool, encoder, limits.end_id)):
+def _sizes(examples: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return sum(pc.binary_length(examples[column]).to_numpy() for column in ("prompt", "text"))
+
+
+def _pools(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Successive pools of about ``_POOL_BYTES``, wherever the batches happen to end."""
+
+    def numbered_slices() -> Iterator[tuple[int, pa.RecordBatch]]:
+        so_far = 0
+        for batch in batches:
+            *starts, so_far = so_far + bounds_of(_sizes(batch) + _EXAMPLE_BYTES)
+            pools = np.array(starts) // _POOL_BYTES
+            for start, stop in pairwise([*np.flatnonzero(opens_run(pools)), len(batch)]):
+                yield pools[start], batch.slice(start, stop - start)
+
+    for _, slices in groupby(numbered_slices(), itemgetter(0)):
+        yield pa.Table.from_batches([batch for _, batch in slices])
+
+
+def _encoded(pool: pa.Table, encoder: Encoder, end_id: int) -> Iterator[_Example]:
+    end = np.array([end_id], np.uint32)
+    for start, stop in cuts_by_weight(_sizes(pool), _ENCODED_BYTES):
+        part = pool.slice(start, stop - start)
+        ids, bounds = encoder.encode(pa.concat_arrays(part["prompt"].chunks + part["text"].chunks))
+        each = np.split(ids, bounds[1:-1])
+        for doc_id, asked, answered in zip(part["doc_id"].to_pylist(), each, each[len(part) :]):
+            yield _Example(doc_id, np.concatenate([asked, answered, end]), len(asked))
+
+
+def _pieces(
+    examples: Iterable[_Example], limits: PackingLimits, example_ids: Iterator[int]
+) -> Iterator[dict]:
+    """The examples, cut where they reach a limit, as the fields of a piece and its ``ids``."""
+    for (doc_id, ids, n_prompt), example_id in zip(examples, example_ids):
         start = 0
-        while start < len(example):
+        while start < len(ids):
             loss_start = max(start, n_prompt)
-            end = min(len(example), start + limits.max_tokens, loss_start + limits.max_loss_tokens)
-            ids.append(example[start:end])
-            pieces.append(
-                {
-                    "doc_id": doc_id,
-                    "example_id": first_id + number,
-                    "start": start,
-                    "length": end - start,
-                    "n_loss": max(end - loss_start, 0),
-                    "doc_tokens": len(example),
-                }
-            )
+            end = min(len(ids), start + limits.max_tokens, loss_start + limits.max_loss_tokens)
+            yield {
+                "doc_id": doc_id,
+                "example_id": example_id,
+                "start": start,
+                "length": end - start,
+                "n_loss": max(end - loss_start, 0),
+                "doc_tokens": len(ids),
+                "ids": ids[start:end],
+            }
             start = end
 
-    def sequence(number: int, members: list[int]) -> dict:
-        *offsets, n_tokens = bounds_of([len(ids[member]) for member in members]).tolist()
+
+def _sequences(
+    pieces: list[dict], limits: PackingLimits, sequence_ids: Iterator[int]
+) -> Iterator[pa.RecordBatch]:
+    def sequence(taken: list[int], sequence_id: int) -> dict:
+        members = [pieces[number] for number in taken]
+        *offsets, n_tokens = bounds_of([piece["length"] for piece in members]).tolist()
         n_padding = 0 if n_tokens.bit_count() == 1 else limits.max_tokens - n_tokens
-        parts = [*(ids[member] for member in members), np.full(n_padding, limits.padding_id, "<u4")]
+        parts = [*(piece["ids"] for piece in members), np.full(n_padding, limits.padding_id, "<u4")]
         return {
-            "sequence_id": first_id + number,
+            "sequence_id": sequence_id,
             "n_tokens": n_tokens,
             "input_ids": np.concatenate(parts, dtype="<u4").tobytes(),
-            "pieces": [pieces[member] | {"offset": at} for member, at in zip(members, offsets)],
+            "pieces": [piece | {"offset": at} for piece, at in zip(members, offsets)],
         }
 
-    piece_type = pa.struct([(field, pa.int64()) for field in _PIECE_FIELDS])
-    numbers = [("sequence_id", pa.int64()), ("n_tokens", pa.int64())]
-    schema = pa.schema([*numbers, ("input_ids", pa.binary()), ("pieces", pa.list_(piece_type))])
     demands = np.array([(piece["length"], 1, piece["n_loss"]) for piece in pieces])
     capacity = np.array([limits.max_tokens, limits.max_segments, limits.max_loss_tokens])
-    bins = list(enumerate(fill_bins(demands, capacity)))
-    for start in range(0, len(bins), _SEQUENCES_PER_BATCH):
-        rows = [sequence(*numbered) for numbered in bins[start : start + _SEQUENCES_PER_BATCH]]
-        yield pa.RecordBatch.from_pylist(rows, schema)
-
-
-def _encoded(
-    pool: pa.Table, encoder: Encoder, end_id: int
-) -> Iterator[tuple[int | None, np.ndarray, int]]:
-    """Each example's doc_id, ids and number of prompt ids, in an order that a retry repeats."""
-    order = pc.sort_indices(pool, [(column, "ascending") for column in pool.column_names])
-    sizes = sum(pc.binary_length(pool[column]).to_numpy() for column in ("prompt", "text"))
-    end = np.array([end_id], np.uint32)
-    for low, high in cuts_by_weight(sizes[order.to_numpy()], _ENCODED_BYTES):
-        part = pool.take(order[low:high])
-        ids, bounds = encoder.encode(pa.concat_arrays(part["prompt"].chunks + part["text"].chunks))
-        each = np.split(ids, bounds[1:-1])
-        for doc_id, asked, answered in zip(part["doc_id"].to_pylist(), each, each[len(part) :]):
-            yield doc_id, np.concatenate([asked, answered, end]), len(asked)
+    sequences = map(sequence, fill_bins(demands, capacity), sequence_ids)
+    while rows := list(islice(sequences, _SEQUENCES_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(rows, _SEQUENCES)

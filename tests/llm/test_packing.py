@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from gapwright.llm.packing import PackingLimits, fill_bins, pack_examples
+from gapwright.llm.packing import PackingLimits, fill_bins, list_pieces, pack_examples
 from gapwright.llm.queries import TOKENIZER, packed_pieces
 from gapwright.llm.tokenizing import Encoder, tokenizer_file
 from tests.llm.made_up import document_rows, documents, prose
@@ -65,6 +65,13 @@ def test_odd_examples_round_trip_within_all_three_limits(spark):
     assert sorted(found, key=repr) == sorted(wanted, key=repr)
 
 
+def test_a_task_with_several_pools_gives_every_example_and_sequence_its_own_id(spark):
+    many = documents(spark, ["a b"] * 40_000)
+    pieces = list_pieces(pack_examples(many, tokenizer_file(TOKENIZER))).toPandas()
+    assert len(pieces) == pieces.example_id.nunique() == pieces.doc_id.nunique() == 40_000
+    assert not pieces.duplicated(["sequence_id", "offset"]).any()
+
+
 def test_an_empty_table_gives_no_sequences(spark):
     assert pack_examples(documents(spark, []), tokenizer_file(TOKENIZER)).count() == 0
 
