@@ -19,12 +19,14 @@ from gapwright.functions.sql import constant_array
 from gapwright.llm.corpus import Corpus, shuffle_width, with_new_text
 from gapwright.llm.expressions import floor_div, word_count
 from gapwright.operators.lookup import Lookup
+from gapwright.operators.reshape import spread
 from gapwright.storage.workspace import materialize
 
 _GOLDEN_STEP = (math.sqrt(5) - 1) / 2
 
 # Points and the sources' intervals meet in an equi-join on cells of this many points.
 _CELL_POINTS = 32
+_RUN_CELLS = 2**14
 
 
 @dataclass(frozen=True)
@@ -150,8 +152,13 @@ def _schedule(sources: DataFrame, n_slots: int) -> DataFrame:
     turned = slot.cast("decimal(18,0)") * golden_step(n_slots) % max(n_slots, 1)
     points = spark.range(n_slots).toDF("slot").withColumn("point", turned.cast("bigint"))
     first, last = F.col("first_point"), F.col("first_point") + F.col("n_blocks") - 1
-    cells = F.sequence(floor_div(first, _CELL_POINTS), floor_div(last, _CELL_POINTS))
-    intervals = sources.filter(F.col("n_blocks") > 0).withColumn("cell", F.explode(cells))
+    first_cell, last_cell = floor_div(first, _CELL_POINTS), floor_div(last, _CELL_POINTS)
+    # A large source's cells are listed by many tasks, a run of them each.
+    runs = sources.filter(F.col("n_blocks") > 0).withColumn(
+        "run", F.explode(F.sequence(first_cell, last_cell, F.lit(_RUN_CELLS).cast("bigint")))
+    )
+    cells = F.sequence("run", F.least(F.col("run") + (_RUN_CELLS - 1), last_cell))
+    intervals = spread(runs, ["run"]).withColumn("cell", F.explode(cells))
     given = points.withColumn("cell", floor_div(point, _CELL_POINTS)).join(
         intervals.hint("shuffle_hash"), "cell"
     )
