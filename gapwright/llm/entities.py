@@ -58,7 +58,7 @@ _NAMED = re.compile(rf"\b({_NAME_CUES})(\.?) (?:[A-Z]\. )?(?=({_LETTERS}))")
 # Every text with a mention matches this, which RE2 tests at the speed of a scan.
 MAY_MENTION = rf"[0-9@]|(?:{_NAME_CUES})\.? \p{{Lu}}"
 
-# After so many collisions an address may take any octets, and a name or mailbox grows by a letter.
+# After so many collisions an address may take any octets, and a value of free length grows.
 _ATTEMPTS_IN_FORM = 4
 
 
@@ -130,7 +130,7 @@ def draw_stand_in(form: str, random: Random, attempt: int) -> str:
     if kind == "ip":
         limits = [(0, 256) if n_wider else _octet_range(len(digits)) for digits in shape.split(".")]
         return ".".join(str(random.randrange(*limit)) for limit in limits)
-    if kind in ("email", "surname"):
+    if kind in ("email", "credential", "surname"):
         letters = "".join(filter(str.isalnum, shape)) or "a"
         shape = (letters * n_wider)[:n_wider] + shape
     value = head + "".join(random.choice(_alphabet(c)) for c in shape) + tail

@@ -69,7 +69,8 @@ def replace_personal_data(docs: DataFrame, key: bytes, spans: str | None = None)
         texts.mapInArrow(keyed.mention_batches, "text_hash bigint, entity string, form string")
     )
     attempts = _settle_collisions(mentions.select("entity", "form").distinct(), keyed)
-    redrawn = mentions.join(attempts.filter(F.col("attempt") > 0), "entity").groupBy("text_hash")
+    late = Lookup(attempts.filter(F.col("attempt") > 0), ["entity"])
+    redrawn = late.attach(mentions).dropna(subset="attempt").groupBy("text_hash")
     listed = F.to_json(F.map_from_entries(F.collect_set(F.struct("entity", "attempt"))))
     exceptions = Lookup(redrawn.agg(listed.alias("attempts")), ["text_hash"])
 
