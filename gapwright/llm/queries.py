@@ -1,11 +1,12 @@
 """The operators at their production settings, on a folder of tables, with compact results.
 
-Texts and ids are reported as counts and digests, so that two runs can be compared cheaply.
+Most report texts and ids as counts and digests, so that two runs can be compared cheaply.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gapwright.llm.chat import format_conversations
 from gapwright.llm.corpus import read_table
 from gapwright.llm.jaccard_join import near_duplicate_classes
 from gapwright.llm.mixing import Mix, MixPlan
@@ -47,6 +48,11 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Format each conversation as one text, with the spans that bear loss."""
+    return format_conversations(read_table(spark, data_dir, "conversations"))
+
+
 def nearest_neighbours(spark: SparkSession, data_dir: str, every: int = 100) -> DataFrame:
     """Find the ten nearest embeddings of each one whose id is a multiple of ``every``."""
     vectors = read_table(spark, data_dir, "embeddings")
