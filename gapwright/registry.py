@@ -28,7 +28,8 @@ def sql_for(query: Query) -> str | None:
 
     It lies in ``sql/`` beside the query's module and reads the datasets as views of their names.
     """
-    package = query.__module__.rpartition(".")[0]
+    if not (package := query.__module__.rpartition(".")[0]):
+        return None
     statement = resources.files(package) / "sql" / f"{query.__name__}.sql"
     return statement.read_text(encoding="utf-8") if statement.is_file() else None
 
