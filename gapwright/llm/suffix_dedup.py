@@ -55,9 +55,10 @@ def remove_repeats(
     UTF-8 bytes), ``kept`` (the other bytes) and ``text`` (those, with U+FFFD for a cut character).
 
     All occurrences go, also overlapping ones and those within one document, and none crosses from
-    one document to another. Texts shorter than ``min_bytes`` stay whole, and a null one is empty.
-    Ids are treated as ``Corpus.of`` says, and other columns are ignored. ``bucket_suffixes`` sizes
-    the tasks and never changes the result.
+    one document to another. Texts of any length are searched whole. Those shorter than
+    ``min_bytes`` stay as they are, and a null one is empty. Ids and repeated rows are treated as
+    ``Corpus.of`` says, other columns are ignored, and an empty table gives no rows.
+    ``bucket_suffixes`` sizes the tasks and never changes the result.
     """
     if min_bytes < 8:
         raise ValueError("min_bytes must be at least 8")
@@ -92,7 +93,8 @@ def _shared_stretches(corpus: Corpus, window: int) -> DataFrame:
         is_shared = is_shared | find_repeats(keys)[0]
         return pa.table([column[is_shared] for column in columns], names=list(fields))
 
-    keyed = corpus.texts.mapInArrow(
+    # Where a stretch is sent depends on its batch, so a repeated task must see the same order.
+    keyed = corpus.texts.sortWithinPartitions("doc_id").mapInArrow(
         partial(_keyed_stretches, window, corpus.n_parts(_KEY_BUCKET_BYTES)),
         packed_schema(key="bigint", is_shared="boolean", **fields),
     )
@@ -107,7 +109,8 @@ def _keyed_stretches(
         data, bounds = bytes_of(batch["text"])
         found = find_stretches(data, bounds, window)
         keys = key_hashes(data, found.anchors, window)
-        repeated, chosen = find_repeats(keys)
+        repeated, chosen = find_repeats(keys)[0], np.zeros(len(keys), bool)
+        chosen[np.unique(keys, return_index=True)[1]] = True
         doc = np.searchsorted(bounds, found.starts, side="right") - 1
 
         # Two of a batch's equal stretches find each other and any third; the rest are settled here.
