@@ -1,7 +1,12 @@
 """From raw documents to packed training sequences, in five stages.
 
 A stage takes the session, the documents that the one before it kept, and the input folder. All but
-the last return the columns of the documents.
+the last return the columns of the documents, whatever further ones they have.
+
+Every stage reads texts whole and turns an empty table into an empty one. Null and empty texts fail
+the quality rules; given to a later stage, they link with nothing, stay unchanged, are not mixed in
+and pack as the end id alone. Deduplication and mixing leave out rows without an id and count rows
+that share one once, while the other stages treat each row by itself. Of copies, the least id stays.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -77,7 +77,8 @@ def format_conversations(
     in the order of part.
 
     Null roles and texts are empty, and rows without conv_id form one conversation. Turns without
-    a number come last, and ties go by role and text. Repeated rows stay. Other columns are ignored.
+    a number come last, and ties go by role and text. Repeated rows stay, and a text of any length
+    stays whole. Other columns are ignored, and an empty table gives no rows.
     """
     rows = turns.select(
         F.col("conv_id").cast("bigint"),

@@ -55,7 +55,9 @@ class Mix:
     gives exactly its target, rounded to a word, so only its last block can be short.
 
     The result depends on the rows and the seed, not on their order. The null source is a source.
-    Documents without words are never taken. Ids are treated as ``Corpus.of`` says.
+    Documents without words, or with a null text, are never taken, and long ones span many blocks.
+    Ids and repeated rows are treated as ``Corpus.of`` says, and other columns may have any name. An
+    empty table gives an empty mix.
     """
 
     def __init__(self, docs: DataFrame, plan: MixPlan = MixPlan()):

@@ -100,7 +100,7 @@ class VectorIndex:
         times at most. Shards and blocks hold about ``task_bytes`` of vectors.
 
         Queries are rows like those of the index, and unusable ones find nothing. An id is listed
-        once per query id, however often either is repeated.
+        once per query id, however often either is repeated. An empty index gives no rows.
         """
         quantizer = self.quantizer
         asked = _usable(queries).filter(F.size("embedding") == len(quantizer.centre))

@@ -96,8 +96,10 @@ def rank_quality(
     that agrees best with the drawn labels.
 
     A score depends on the text alone, so equal texts tie and share their side of the threshold. A
-    null text is empty. Labels with a null are ignored, and of several for a document the lowest
-    holds. Without both qualities all documents tie at ``cut_score``. Other columns are ignored.
+    null text is empty, and a long one counts whole. Repeated rows and rows without an id are scored
+    like any other. Labels with a null are ignored, and of several for a document the lowest holds.
+    Without both qualities all documents tie at ``cut_score``. Other columns are ignored, and an
+    empty table gives no rows.
     """
     features = materialize(text_features(docs))
     known = labels.filter(F.col("quality").isin(0, 1)).groupBy("doc_id")

@@ -54,7 +54,8 @@ def judge_documents(
 
     Lines are compared without regard to case, numbers and spacing; blank ones always stay. Equal
     texts count once, so copies and repeated rows do not remove each other's lines. A null text is
-    empty and fails, and the null host is a host like any other.
+    empty and fails, a long one is judged whole, and the null host is a host like any other. Other
+    columns may have any name and be null. An empty table gives no rows.
     """
     rows = docs.select(
         F.struct("*").alias("document"), F.col(host).alias("host"), text_or_empty().alias("text")

@@ -107,8 +107,9 @@ def find_secrets(
     characters whose score is above ``min_score`` is added as 'random', unless the span before it
     covers it. Spans are ordered by start, then as the rules are.
 
-    Every row is scanned whole and on its own, repeated or not. A null or empty text has no spans.
-    Other columns pass through, and an earlier ``secrets`` is replaced.
+    Every row is scanned whole and on its own, however long it is and whether repeated or not. A
+    null or empty text has no spans, and an empty table stays empty. Other columns pass through,
+    nulls included, and an earlier ``secrets`` is replaced.
     """
     text = text_or_empty()
     found = [_spans(text, rule, place, _long_enough(rule)) for place, rule in enumerate(RULES)]
