@@ -8,6 +8,7 @@ from gapwright.operators.lookup import Lookup
 from gapwright.plans.countries import Countries, with_country_key
 from gapwright.plans.identity import school_identity_resolution
 from gapwright.plans.rankings import RANKINGS, best_scores
+from gapwright.plans.rules import ALL_PAYERS, DEGREE_SERIES, TERTIARY_LEVEL
 from gapwright.plans.schools import with_listed_country
 from gapwright.sources.catalog import (
     ATTAINMENT,
@@ -20,11 +21,6 @@ from gapwright.sources.catalog import (
 from gapwright.sources.datasets import load
 from gapwright.storage.workspace import materialize, output_folder, write_table
 
-# The kind of spending and the attainment series that the scorecard shows.
-SCORECARD_LEVEL = "Tertiary Level"
-SCORECARD_PAYER = "Combined"
-SCORECARD_SERIES = "Share with a degree, adults, all"
-
 
 def award_rankings_with_country(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -106,12 +102,12 @@ def _latest_scores(countries: Countries, entries: DataFrame) -> DataFrame:
 
 def _tertiary_spending(countries: Countries, expenditure: DataFrame) -> DataFrame:
     level, payer = F.trim("institute_type"), F.trim("direct_expenditure_type")
-    shown = F.when((level == SCORECARD_LEVEL) & (payer == SCORECARD_PAYER), F.col("y2011"))
+    shown = F.when((level == TERTIARY_LEVEL) & (payer == ALL_PAYERS), F.col("y2011"))
     spending = expenditure.withColumn("tertiary_spending", shown)
     return countries.means(spending, "country", ["tertiary_spending"])
 
 
 def _degree_shares(countries: Countries, attainment: DataFrame) -> DataFrame:
-    shown = F.when(F.col("series_name") == SCORECARD_SERIES, F.col("y2010"))
+    shown = F.when(F.col("series_name") == DEGREE_SERIES, F.col("y2010"))
     shares = attainment.withColumn("degree_share", shown)
     return countries.means(shares, "country_name", ["degree_share"])

@@ -1,6 +1,8 @@
-"""What each dataset job reports on its raw input, before any repair."""
+"""Profiles of any table, and what each dataset job reports on its raw input."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -10,13 +12,38 @@ from gapwright.operators.describe import describe_columns, schema_and_shape
 from gapwright.operators.frequency import distinct_counts, frequent_values
 from gapwright.operators.missing import missing_by_kind, missing_counts, null_counts
 from gapwright.operators.profile import NumberProfile
-from gapwright.operators.reshape import label_years
+from gapwright.operators.reshape import label_years, stack_labelled
 from gapwright.plans.distributions import ATTAINMENT_BINS, BOX_PLOT_YEARS, IMPACT_BINS
-from gapwright.session import run_concurrently
-from gapwright.sources.catalog import ATTAINMENT_YEARS
+from gapwright.session import map_by_key, run_concurrently
+from gapwright.sources.catalog import ATTAINMENT_YEARS, RAW_DATASETS
+from gapwright.sources.datasets import load_all
+from gapwright.storage.workspace import output_folder, write_table
 
 DEFAULT_BINS = 20
-FREQUENT_VALUES = 10
+FREQUENT_VALUES = 20
+
+
+def table_profile_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store the frequent values, modes and statistics of every published column of all datasets."""
+    tables = load_all(spark, data_dir, RAW_DATASETS)
+    published = {one.name: tables[one.name].select(*one.published_columns) for one in RAW_DATASETS}
+    return profile_tables(published, output_folder(spark, output_dir, "profile"))
+
+
+def profile_tables(tables: Mapping[str, DataFrame], output_dir: str) -> DataFrame:
+    """Write ``profile/frequent_values``, which is returned, and each table's statistics."""
+
+    def profile(name: str) -> DataFrame:
+        table = tables[name]
+        types = F.create_map(*(F.lit(text) for column in table.dtypes for text in column))
+        described = describe_columns(table).withColumn("data_type", types[F.col("column_name")])
+        write_table(described, f"{output_dir}/profile/statistics/{name}")
+        return frequent_values(table, FREQUENT_VALUES)
+
+    frequent = map_by_key(next(iter(tables.values())).sparkSession, profile, tables)
+    return write_table(stack_labelled(frequent, "dataset"), f"{output_dir}/profile/frequent_values")
 
 
 def table_reports(table: DataFrame) -> Reports:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapwright.errors import RowCountChanged
+from gapwright.functions.sql import quoted
 from gapwright.operators.reshape import stack
 from gapwright.session import run_concurrently
 from gapwright.sources.catalog import Dataset
@@ -110,7 +111,7 @@ class DatasetJob:
         reports = {**profile, **cleaned.reports, "shape": shape}
         if cleaned.dropped is not None:
             reports["dropped_rows"] = cleaned.dropped
-        rows = cleaned.rows.select(*working.columns).toDF(*raw.columns)
+        rows = cleaned.rows.select(*map(quoted, working.columns)).toDF(*raw.columns)
         single_file = self.single_file and not options.part_files
         published, stored_reports = run_concurrently(
             spark,

@@ -8,9 +8,11 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gapwright.functions.sql import quoted
 from gapwright.operators.reshape import list_every_column, named, stack
+from gapwright.storage.workspace import materialize
 
 # 2**14 registers per sketch give a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -74,16 +76,42 @@ def value_counts(df: DataFrame, column: str) -> DataFrame:
 
 
 def frequent_values(df: DataFrame, n_values: int) -> DataFrame:
-    """Each column's ``n_values`` most frequent values, as text, with n_rows and their place.
+    """Each column's ``n_values`` most frequent values, with their place, n_rows and row_share.
 
-    The first is the mode. Null is a value, and ties go to the least text, null last.
+    A value is a number_value or else a text_value. Null counts as one, but never ``is_mode``. Ties
+    go to the least value, with null last. n_distinct and n_null describe the whole column.
     """
-    texts = df.select(*(F.col(quoted(name)).cast("string").alias(name) for name in df.columns))
-    counts = texts.unpivot([], None, "column_name", "value").groupBy("column_name", "value")
-    order = F.desc("n_rows"), F.asc_nulls_last("value")
+
+    def cell(field: T.StructField) -> Column:
+        value, is_number = F.col(quoted(field.name)), isinstance(field.dataType, T.NumericType)
+        # A double cannot tell all numbers of these types apart.
+        is_wide = isinstance(field.dataType, (T.LongType, T.DecimalType))
+        return F.struct(
+            F.lit(field.name).alias("column_name"),
+            F.lit(None if is_number else value).cast("string").alias("text_value"),
+            F.lit(value if is_number else None).cast("double").alias("number_value"),
+            F.lit(value if is_wide else None).cast("string").alias("digits"),
+        )
+
+    cells = df.select(F.inline(F.array(*map(cell, df.schema))))
+    counts = materialize(cells.groupBy(*cells.columns).agg(F.count("*").alias("n_rows")))
+    n_rows, is_null = F.col("n_rows"), F.isnull("text_value") & F.isnull("number_value")
+    columns = counts.groupBy("column_name").agg(
+        F.count("*").alias("n_distinct"),
+        F.zeroifnull(F.max(F.when(is_null, n_rows))).alias("n_null"),
+        F.max(F.when(~is_null, n_rows)).alias("n_mode"),
+        F.sum(n_rows).alias("n_all"),
+    )
+    order = n_rows.desc(), *map(F.asc_nulls_last, cells.columns[1:])
     place = F.row_number().over(Window.partitionBy("column_name").orderBy(*order))
-    placed = counts.agg(F.count("*").alias("n_rows")).withColumn("place", place)
-    return placed.filter(F.col("place") <= n_values)
+    first = counts.withColumn("place", place).filter(F.col("place") <= n_values)
+    # There is one row per column, so the broadcast is bounded.
+    return first.join(F.broadcast(columns), "column_name").select(
+        *("column_name", "place", "text_value", "number_value", "n_rows"),
+        (n_rows / F.col("n_all")).alias("row_share"),
+        (~is_null & (n_rows == F.col("n_mode"))).alias("is_mode"),
+        *("n_distinct", "n_null"),
+    )
 
 
 def most_frequent(value: str, frequency: str) -> tuple[Column, Column]:

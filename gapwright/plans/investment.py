@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapwright.functions.missing import is_finite
+from gapwright.models.panel import panel_regression
 from gapwright.operators.correlation import correlate
 from gapwright.operators.lookup import Lookup
 from gapwright.operators.reshape import finite_cells, label_years
 from gapwright.operators.series import latest_known
 from gapwright.plans.countries import Countries
-from gapwright.plans.rules import with_trimmed_key
+from gapwright.plans.rules import ALL_PAYERS, DEGREE_SERIES, TERTIARY_LEVEL, with_trimmed_key
 from gapwright.sources.catalog import (
     ATTAINMENT,
     ATTAINMENT_YEARS,
@@ -74,6 +75,28 @@ def attainment_vs_score(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def investment_panel_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit scores on tertiary spending and the degree share, with and without fixed effects.
+
+    The model 'within' removes lasting differences between countries and trends common to all.
+    """
+    spending, scores = _spending_and_scores(spark, data_dir)
+    level, payer = map(F.col, SPENDING_KIND)
+    tertiary = spending.filter((level == TERTIARY_LEVEL) & (payer == ALL_PAYERS))
+    degrees = load(spark, data_dir, ATTAINMENT).filter(F.col("series_name") == DEGREE_SERIES)
+    countries = Countries(load(spark, data_dir, COUNTRY_ALIASES))
+    observations = (
+        tertiary.withColumnRenamed("value", "spending")
+        .join(scores.withColumnRenamed("edition", "year"), ["country_key", "year"])
+        .join(countries.means(degrees, "country_name", list(ATTAINMENT_YEARS)), "country_key")
+        .withColumn("attainment", latest_known(ATTAINMENT_YEARS, as_of=F.col("year")))
+        .dropna(subset="attainment")
+    )
+    terms, years = ["spending", "attainment"], list(EXPENDITURE_YEARS.values())
+    fitted = panel_regression(observations, "score", terms, "country_key", "year", years)
+    return fitted.withColumnRenamed("n_entities", "n_countries")
+
+
 def _spending_and_scores(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Each country's mean spending (value) per kind and year, and its mean score per edition."""
     countries = Countries(load(spark, data_dir, COUNTRY_ALIASES))

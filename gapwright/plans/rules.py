@@ -12,6 +12,11 @@ NOT_AVAILABLE = "Not Available"
 # The expenditure years whose lone gaps are repaired before publishing.
 REPAIRED_YEARS = ("y1995", "y2000", "y2010", "y2011")
 
+# The kind of spending and the attainment series that stand for higher education.
+TERTIARY_LEVEL = "Tertiary Level"
+ALL_PAYERS = "Combined"
+DEGREE_SERIES = "Share with a degree, adults, all"
+
 
 def has_name_and_award() -> Column:
     """True for the award-ranking entries that are kept. Empty names and NaN count as present."""

@@ -3,16 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gapwright.functions.missing import all_finite
 from gapwright.functions.text import has_text, name_key
 from gapwright.operators.frequency import modes, most_frequent
 from gapwright.operators.graph import numbered_nodes, with_components
 from gapwright.operators.lookup import Lookup
+from gapwright.operators.peers import nearest_peers
 from gapwright.operators.reshape import stack
 from gapwright.operators.spelling import nearest_names, one_edit_links
 from gapwright.sources.catalog import (
     AWARD_RANKINGS,
     IMPACT_RANKINGS,
     SCHOOL_COUNTRIES,
+    SCHOOL_PROFILES,
     TEACHING_RANKINGS,
 )
 from gapwright.sources.datasets import load, load_all
@@ -26,6 +29,9 @@ SCHOOL_NAME_COLUMNS = (
     (SCHOOL_COUNTRIES, "school_name"),
 )
 
+PEER_SCORES = ("scores_teaching", "scores_research", "scores_citations")
+N_PEERS = 5
+
 
 def unmatched_school_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each award-ranked school that the list lacks, suggest a listed name within two edits."""
@@ -64,6 +70,14 @@ def school_spelling_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return described.select(F.col("name").alias("school_key"), "n_rows", "main_name", "n_spellings")
 
 
+def school_nearest_peers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find each school's five closest peers by its teaching, research and citation scores."""
+    profiles = load(spark, data_dir, SCHOOL_PROFILES).filter(all_finite(PEER_SCORES))
+    schools = with_school_key(profiles, "university_name").groupBy("school_key")
+    positions = schools.agg(*(F.max(score).alias(score) for score in PEER_SCORES))
+    return nearest_peers(positions, "school_key", PEER_SCORES, N_PEERS)
+
+
 def with_school_key(df: DataFrame, column: str) -> DataFrame:
     """The rows that name a school in ``column``, with that name's school_key."""
     return df.filter(has_text(column)).withColumn("school_key", name_key(column))

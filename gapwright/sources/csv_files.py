@@ -79,7 +79,7 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> DataFrame:
     spark, observation = df.sparkSession, Observation()
     folder = Location(spark, path)
     folder.require_replaceable("csv")
-    texts = [F.col(name) for name, data_type in df.dtypes if data_type == "string"]
+    texts = [F.col(quoted(name)) for name, data_type in df.dtypes if data_type == "string"]
     spans_lines = any_of(text.contains(end) for text in texts for end in "\r\n")
     observed = df.observe(observation, F.count_if(spans_lines).alias("n_spanning"))
     if single_file:

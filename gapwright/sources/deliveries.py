@@ -4,6 +4,8 @@ A file is cut into chunks of records, and the chunks are parsed. That happens wh
 read, unless it is so large that it would hold up its task. Only then are its chunks shuffled.
 """
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -84,6 +86,55 @@ def parse_chunks(chunks: DataFrame, dataset: Dataset) -> DataFrame:
     )
 
 
+def parse_by_header(
+    chunks: DataFrame, declared: Mapping[str, str], required: Sequence[str], keep_extra: bool
+) -> DataFrame:
+    """Read files whose headers name the ``declared`` columns anywhere among others.
+
+    Each record has file_id, record_no, those columns typed, and the others' texts in the map
+    ``extras``. An unusable record has its raw_text and a ``reason`` instead. An unusable file gives
+    one such row, as record 0.
+    """
+    names, wanted = F.col("names"), F.lit(list(declared))
+    is_sound = F.array_size(F.array_remove(F.array_distinct(names), "")) == F.array_size(names)
+    is_complete = F.array_size(F.array_except(wanted, names)) == 0
+    file_fault = (
+        F.when(F.isnull("header"), "empty")
+        .when(~(is_sound & is_complete).eqNullSafe(True), "bad_header")
+        .when(F.lit(not keep_extra) & (F.array_size(names) > len(declared)), "undeclared_columns")
+    )
+    is_ok = F.isnull("file_fault")
+    screened = (
+        chunks.withColumn("names", _computed_once(csv_text.fields(F.col("header"))))
+        .withColumn("file_fault", _computed_once(file_fault))
+        .filter(is_ok | (F.col("chunk_no") == 0))
+        .withColumn("records", F.when(is_ok, F.col("records")).otherwise(F.array("header")))
+    )
+    values = F.transform("fields", lambda field: F.when(field != "", field))
+    fits_header = is_ok & (F.array_size("fields") == F.array_size(names))
+    records = (
+        _split_records(screened, "file_id", "names", "file_fault")
+        .filter(~is_ok | (F.col("record_no") > 0))
+        .withColumn("cells", F.when(fits_header, F.map_from_arrays(names, values)))
+    )
+    cells, is_good = F.col("cells"), F.isnull("reason")
+    forms = {name: _FIELD_FORMS[kind] for name, kind in declared.items() if kind in _FIELD_FORMS}
+    reason = F.coalesce(
+        "file_fault",
+        F.when(F.isnull("fields"), "damaged_quoting").when(cells.isNull(), "wrong_field_count"),
+        *(F.when(cells[name].isNull(), f"missing:{name}") for name in required),
+        *(F.when(~fits(cells[name], form), f"bad_number:{name}") for name, form in forms.items()),
+    )
+    return records.withColumn("reason", reason).select(
+        "file_id",
+        "record_no",
+        *(F.when(is_good, cells[name]).cast(kind).alias(name) for name, kind in declared.items()),
+        F.map_filter(cells, lambda name, _: ~name.isin(*declared)).alias("extras"),
+        F.when(~is_good, F.col("raw_text")).alias("raw_text"),
+        "reason",
+    )
+
+
 def loaded_rows(parsed: DataFrame) -> DataFrame:
     """The good records of ``parse_chunks``: file_id, file_name and the dataset's columns."""
     loaded = parsed.filter(F.col("outcome") == "loaded")

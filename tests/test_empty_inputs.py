@@ -18,6 +18,7 @@ FIXED_ROW_COUNTS = {
     "gap_count_distribution": 10,
     "impact_repair_backtest": 4,
     "indicator_correlations": 36,
+    "investment_panel_regression": 4,
     "join_key_check": 5,
     "missing_profile_by_kind": 12,
     "null_profile_all_datasets": 94,

@@ -117,7 +117,8 @@ def test_a_publishers_file_is_profiled_repaired_and_published(spark, tmp_path):
     assert_rows(reports["gaps_left"].filter("n_missing > 0"), [("1995", 3, 2)])
     medians = reports["box_plots"].select("column_name", "median")
     assert_rows(medians, [("No_ of staff", 4.0), ("1995", 2.0)])
-    frequent = reports["frequent_values"].filter("column_name = 'ratio'").drop("column_name")
+    frequent = reports["frequent_values"].filter("column_name = 'ratio'")
+    frequent = frequent.select("text_value", "n_rows", "place")
     assert_rows(frequent, [("5:5", 2, 1), ("4:6", 1, 2), (None, 1, 3)])
 
 
