@@ -93,6 +93,14 @@ def in_slices(batches: Iterable[pa.RecordBatch], n_bytes: int) -> Iterator[pa.Re
     for batch in batches:
         for start, stop in cuts_by_weight(pc.binary_length(batch["text"]).to_numpy(), n_bytes):
             yield batch.slice(start, stop - start)
+    release_memory()
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system. A reused Python worker would keep its peak for good."""
+    pa.default_memory_pool().release_unused()
+    # This pool is the C library's allocator, which NumPy and the tokenizer use too.
+    pa.system_memory_pool().release_unused()
 
 
 def pack(buckets: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:

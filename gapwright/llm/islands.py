@@ -24,6 +24,7 @@ from gapwright.llm.arrays import (
     opens_run,
     pack,
     packed_schema,
+    release_memory,
     unpack,
 )
 from gapwright.llm.corpus import Corpus
@@ -120,6 +121,7 @@ def prefix_anchors(corpus: Corpus, similarity: Similarity) -> DataFrame:
     def anchored(chunk: pa.Table, answers: pa.Table) -> pa.Table:
         sets = ShingleSets.of(chunk["text"], similarity.width)
         anchors = _anchors(sets, similarity, *unpack(answers, "shingle", "count", "anchor"))
+        release_memory()
         return pa.table({"doc_id": chunk["doc_id"], "n_shingles": sets.sizes, "anchors": anchors})
 
     asked = packed_schema(shingle="bigint", count="int", anchor="bigint", chunk="int")

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from gapwright.llm.arrays import bounds_of, cuts_by_weight, opens_run
+from gapwright.llm.arrays import bounds_of, cuts_by_weight, opens_run, release_memory
 from gapwright.llm.corpus import shuffle_width
 from gapwright.llm.expressions import text_or_empty
 from gapwright.llm.tokenizing import Encoder, shared_encoder
@@ -97,6 +97,7 @@ def pack_examples(
         for pool in _pools(batches):
             encoded = _encoded(pool, encoder(), limits.end_id)
             yield from _sequences(list(_pieces(encoded, limits, example_ids)), limits, sequence_ids)
+        release_memory()
 
     # The order is random, so that every pool has pieces of all sizes, and a retry repeats it.
     dealt = examples.repartition(_n_tasks(examples))
@@ -167,6 +168,7 @@ def _encoded(pool: pa.Table, encoder: Encoder, end_id: int) -> Iterator[_Example
     for start, stop in cuts_by_weight(_sizes(pool), _ENCODED_BYTES):
         part = pool.slice(start, stop - start)
         ids, bounds = encoder.encode(pa.concat_arrays(part["prompt"].chunks + part["text"].chunks))
+        release_memory()
         each = np.split(ids, bounds[1:-1])
         for doc_id, asked, answered in zip(part["doc_id"].to_pylist(), each, each[len(part) :]):
             yield _Example(doc_id, np.concatenate([asked, answered, end]), len(asked))

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gapwright.errors import GapwrightError
+from gapwright.llm.arrays import in_slices
 from gapwright.llm.corpus import with_new_text
 from gapwright.llm.entities import (
     MAY_MENTION,
@@ -37,6 +38,7 @@ log = logging.getLogger(__name__)
 KEY_SETTING = "spark.gapwright.llm.surrogateSecret"
 _PUBLIC_KEY = "public"
 _MAX_ATTEMPTS = 64
+_BATCH_BYTES = 2**23
 
 _SPAN = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
 _REWRITTEN = pa.struct([("text", pa.string()), ("surrogates", pa.list_(_SPAN))])
@@ -64,7 +66,7 @@ def replace_personal_data(docs: DataFrame, key: bytes, spans: str | None = None)
     empty ones, are unchanged. So are the other columns, except that ``n_chars`` is counted anew.
     """
     keyed = _Keyed(key)
-    texts = docs.select(F.xxhash64("text").alias("text_hash"), "text")
+    texts = docs.select(F.xxhash64("text").alias("text_hash"), "text").dropna()
     mentions = materialize(
         texts.mapInArrow(keyed.mention_batches, "text_hash bigint, entity string, form string")
     )
@@ -103,7 +105,7 @@ class _Keyed:
         return self.digest(form.partition("\t")[0], self.stand_in(entity, form, attempt))
 
     def mention_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches, _BATCH_BYTES):
             hashes = batch["text_hash"].to_pylist()
             rows = {
                 (hashes[row], self.digest(mention.kind, mention.canonical), mention.form)
