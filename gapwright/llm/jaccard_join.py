@@ -67,7 +67,9 @@ def _classes(
     others = materialize(lone.unmatched(corpus.texts).withColumn("digest", F.sha2("text", 256)))
     distinct, measured = materialize_measuring(
         others.groupBy("digest").agg(
-            F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("text").alias("text")
+            F.min("doc_id").alias("doc_id"),
+            F.count("*").alias("copies"),
+            F.first("text").alias("text"),
         ),
         n_bytes=F.zeroifnull(F.sum(F.octet_length("text"))),
     )
@@ -75,7 +77,8 @@ def _classes(
     islands = _connected(
         anchored.filter(F.size("anchors") > 0), anchored.select("doc_id", F.explode("anchors"))
     )
-    members = distinct.join(islands, "doc_id").select(
+    placed = Lookup(islands.select("doc_id", "n_shingles", "component"), ["doc_id"])
+    members = placed.attach_for_reuse(distinct).dropna(subset="component").select(
         F.col("component").cast("string").alias("region"),
         F.lit(WHOLE).alias("side"),
         *("doc_id", "copies", "text"),
@@ -158,7 +161,8 @@ def _measure_regions(members: DataFrame, capacity: int) -> Lookup:
     left, right = F.col("left_texts").cast("double"), F.col("right_texts")
     n_pairs = F.when(F.col("is_whole"), left * (right - 1) / 2).otherwise(left * right)
     n_left, n_right = (
-        F.least(F.ceil(F.col(f"{side}_load") / capacity), f"{side}_texts") for side in ("left", "right")
+        F.least(F.ceil(F.col(f"{side}_load") / capacity), f"{side}_texts")
+        for side in ("left", "right")
     )
     splits = (F.least(n_left, n_right) > 1) & (2 * n_pairs <= F.col("parent_pairs"))
     regions = sizes.filter(n_pairs > 0).select(
@@ -189,7 +193,8 @@ def _split(members: DataFrame, similarity: Similarity, count_links: bool) -> Dat
         made = joined.step(own, sides[own], others, sides[others])
         bounds = np.searchsorted(made.rows, np.arange(len(rows) + 1)).astype(np.int32)
         fields = [made.regions.astype(np.int32), made.sides.astype(np.int32)]
-        places = pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(fields, ["region", "side"]))
+        copies = pa.StructArray.from_arrays(fields, ["region", "side"])
+        places = pa.ListArray.from_arrays(bounds, copies)
         links = joined.links().append_column("places", places)
         return reduce(lambda table, name: table.append_column(name, rows[name]), carried, links)
 
