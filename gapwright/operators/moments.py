@@ -6,7 +6,7 @@ another. So a result depends neither on the order of the rows nor on rows that i
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import combinations_with_replacement
+from itertools import combinations_with_replacement, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -36,16 +36,34 @@ def group_moments(df: DataFrame, columns: Sequence[str], group: Column | None =
     """The ``MOMENT_COLUMNS`` of the whole table, or per ``group``. A gap counts as 0.
 
     A constant column gets exactly its value as mean, and exactly 0 as variance.
+
+    Spark compiles no aggregation that is as wide as all pairs of columns. So the columns stand in a
+    ring, and each is aggregated as a row of its own, with the half of the ring that follows it.
     """
-    keys = [] if group is None else [group.alias("group")]
-    names = [f"x{place}" for place in range(len(columns))]
-    numbers = df.select(*keys, *(F.zeroifnull(finite(c)).alias(n) for c, n in zip(columns, names)))
-    means = ", ".join(f"least(greatest(avg({x}), min({x})), max({x}))" for x in names)
-    covariances = ", ".join(f"covar_pop(x{i}, x{j})" for i, j in column_pairs(len(columns)))
-    return numbers.groupBy(*numbers.columns[: len(keys)]).agg(
+    keys, width = [] if group is None else ["group"], len(columns)
+    reach = width // 2 + 1
+    ring = F.array(*(F.zeroifnull(finite(column)) for column in columns)).alias("ring")
+    rows = df.select(*(group.alias(key) for key in keys), ring)
+    onward = ", ".join(f"covar_pop(x, ring[(place + {step}) % {width}])" for step in range(reach))
+    cells = rows.select("*", F.posexplode("ring").alias("place", "x"))
+    each = cells.groupBy(*keys, "place").agg(
         F.count("*").alias("n_rows"),
-        F.expr(f"array({means})").alias("means"),
-        F.expr(f"array({covariances})").alias("covariances"),
+        F.expr("least(greatest(avg(x), min(x)), max(x))").alias("mean"),
+        F.expr(f"array({onward})").alias("onward"),
+    )
+    gathered = each.groupBy(*keys).agg(
+        F.zeroifnull(F.max("n_rows")).alias("n_rows"),
+        F.sort_array(F.collect_list(F.struct("place", "mean", "onward"))).alias("ring"),
+    )
+
+    def covariance(i: int, j: int) -> str:
+        place, step = (i, j - i) if j - i < reach else (j, width + i - j)
+        return f"get(ring, {place}).onward[{step}]"
+
+    means = ", ".join(f"get(ring, {place}).mean" for place in range(width))
+    covariances = ", ".join(starmap(covariance, column_pairs(width)))
+    return gathered.selectExpr(
+        *keys, "n_rows", f"array({means}) AS means", f"array({covariances}) AS covariances"
     )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gapwright.models.chained import impute_chained
 from gapwright.models.linear import fit_linear, fit_per_group, leave_one_group_out
 from gapwright.operators.correlation import pairwise_correlations
+from gapwright.operators.moments import Moments, group_moments
 from gapwright.plans import investment
 from gapwright.sources import catalog
 from tests.comparing import assert_rows, least_squares, linear_values, root_mean_square
@@ -21,6 +22,15 @@ def line_with_noise(n_rows: int) -> pd.DataFrame:
     return pd.DataFrame({"x": x, "y": y, "year": np.arange(n_rows) % 4})
 
 
+@pytest.mark.parametrize("width", [1, 2, 5, 10])
+def test_every_pair_of_columns_gets_its_own_covariance(spark, width):
+    rows = pd.DataFrame(np.random.default_rng(width).normal(1e6, 1, (50, width))).add_prefix("c")
+    found = Moments.from_arrow(group_moments(spark.createDataFrame(rows), list(rows)).toArrow())
+    assert found.n_rows.tolist() == [50]
+    assert np.allclose(found.means[0], rows.mean(), rtol=1e-12)
+    assert np.allclose(found.covariances[0], rows.cov(ddof=0))
+
+
 @pytest.mark.parametrize("order", [1, -1])
 def test_far_off_rows_outside_a_pair_or_a_fit_do_not_sway_it(spark, order):
     usual = line_with_noise(400)
