@@ -104,7 +104,7 @@ def clean_awards(entries: DataFrame) -> Cleaned:
 def clean_teaching(entries: DataFrame) -> Cleaned:
     """Fill null gender ratios with the mode, or with 'Not Available' if null is most frequent.
 
-    One count of the ratios gives their report, the mode and the number of rows.
+    One count of the ratios gives their report, the mode and the job's account.
     """
     ratio = "female_male_ratio"
     counts, measured = materialize_measuring(
@@ -115,7 +115,8 @@ def clean_teaching(entries: DataFrame) -> Cleaned:
     )
     value = NOT_AVAILABLE if measured["n_null"] > measured["n_mode"] else measured["mode"]
     filled = fill_gaps(entries, {ratio: F.lit(value)})
-    return Cleaned(filled, {"ratio_counts": counts}, rows_in=measured["n_rows"])
+    counted = measured["n_rows"], measured["n_null"]
+    return Cleaned(filled, {"ratio_counts": counts}, counted=counted)
 
 
 PROFILES_JOB = DatasetJob(SCHOOL_PROFILES, profiling.school_profile_reports, clean_profiles)

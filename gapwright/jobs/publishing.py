@@ -29,14 +29,17 @@ class Cleaned:
     """A dataset's rows to publish, the reports on their repair, and the rows dropped on purpose.
 
     ``rows`` may hold columns besides the dataset's, which are not published. One of them may count
-    the ``filled`` cells. A repair that has counted its input anyway saves a scan with ``rows_in``.
+    the ``filled`` cells.
+
+    A repair that drops nothing may have ``counted`` its input's rows and the cells to fill anyway.
+    Its rows are then checked against that count while they are written.
     """
 
     rows: DataFrame
     reports: Reports = field(default_factory=dict)
     dropped: DataFrame | None = None
     filled: str = "n_filled"
-    rows_in: int | None = None
+    counted: tuple[int, int] | None = None
 
 
 @dataclass(frozen=True)
@@ -98,7 +101,7 @@ class DatasetJob:
     def publish(self, raw: DataFrame, output_dir: str, options: JobOptions = USUAL) -> Publication:
         """Write ``<dataset>/`` as CSV and ``reports/<dataset>/<report>/`` as Parquet.
 
-        If cleaning has added or lost rows, ``RowCountChanged`` is raised and nothing is written.
+        If cleaning has added or lost rows, ``RowCountChanged`` is raised and no row is published.
         """
         spark, name, width = raw.sparkSession, self.dataset.name, len(raw.columns)
         clashing = _WORKING_COLUMNS.difference(self.dataset.columns)
@@ -113,9 +116,10 @@ class DatasetJob:
             reports["dropped_rows"] = cleaned.dropped
         rows = cleaned.rows.select(*map(quoted, working.columns)).toDF(*raw.columns)
         single_file = self.single_file and not options.part_files
+        unchecked = account.rows_out if cleaned.counted else None
         published, stored_reports = run_concurrently(
             spark,
-            lambda: write_csv(rows, f"{output_dir}/{name}", single_file),
+            lambda: write_csv(rows, f"{output_dir}/{name}", single_file, unchecked),
             lambda: write_tables(reports, f"{output_dir}/reports/{name}"),
         )
         log.info("published %s/%s: %s", output_dir, name, account)
@@ -131,13 +135,14 @@ class DatasetJob:
             return counts.toDF("stage", "n_rows", "n_filled")
 
         cleaned = self.clean(raw)
-        uncounted = raw if cleaned.rows_in is None else None
-        stages = {"in": uncounted, "out": cleaned.rows, "dropped": cleaned.dropped}
+        if cleaned.counted:
+            n_rows, cells_filled = cleaned.counted
+            return cleaned, Account(self.dataset.name, n_rows, n_rows, cells_filled)
+        stages = {"in": raw, "out": cleaned.rows, "dropped": cleaned.dropped}
         tallies = stack(tally(stage, rows) for stage, rows in stages.items() if rows is not None)
         counted = {row.stage: row for row in tallies.collect()}
-        rows_in = counted["in"].n_rows if "in" in counted else cleaned.rows_in
         _, rows_out, cells_filled = counted["out"]
-        account = Account(self.dataset.name, rows_in, rows_out, cells_filled)
+        account = Account(self.dataset.name, counted["in"].n_rows, rows_out, cells_filled)
         n_dropped = counted["dropped"].n_rows if "dropped" in counted else 0
         if account.rows_in != account.rows_out + n_dropped:
             raise RowCountChanged(f"{account}, but {n_dropped} rows were dropped on purpose")

@@ -56,34 +56,29 @@ def describe_columns(df: DataFrame) -> DataFrame:
     """Describe every column, whatever its type, starting with its n_null and n_present.
 
     The numeric statistics cover finite numbers and texts that are plain decimals. Text columns
-    also get their least and greatest value. The columns are described a few at a time, which
-    costs a columnar source no extra reading.
+    also get their least and greatest value. The columns are described a few at a time, so a
+    columnar source reads each of them once. Texts are kept apart from the others, since Spark
+    compiles no aggregation that holds one.
     """
     widened = df.withColumns({f"_number_{field.name}": _as_number(field) for field in df.schema})
+    texts = [name for name, data_type in df.dtypes if data_type == "string"]
+    others = [name for name in df.columns if name not in texts]
 
     def measures(column: str) -> Mapping[str, Column]:
         counts = {"n_null": F.count("*") - F.count(column), "n_present": F.count(column)}
-        return counts | _moments(f"_number_{column}")
-
-    starts = range(0, len(df.columns), _COLUMNS_PER_AGGREGATION)
-    batches = (df.columns[start : start + _COLUMNS_PER_AGGREGATION] for start in starts)
-    figures = stack(per_column(widened, batch, measures) for batch in batches).withColumnsRenamed(
-        {"n_values": "n_numeric", "min_value": "min_number", "max_value": "max_number"}
+        extremes = {"min_text": F.min(column), "max_text": F.max(column)}
+        if column in others:
+            extremes = dict.fromkeys(extremes, F.lit(None).cast("string"))
+        return counts | _moments(f"_number_{column}") | extremes
+
+    batches = (
+        columns[start : start + _COLUMNS_PER_AGGREGATION]
+        for columns in (texts, others)
+        for start in range(0, len(columns), _COLUMNS_PER_AGGREGATION)
     )
-    return _with_text_extremes(figures, df)
-
-
-def _with_text_extremes(figures: DataFrame, df: DataFrame) -> DataFrame:
-    """Text extremes are sought apart, since Spark compiles no aggregation that holds one."""
-    texts = [name for name, data_type in df.dtypes if data_type == "string"]
-    if not texts:
-        no_text = F.lit(None).cast("string")
-        return figures.withColumns({"min_text": no_text, "max_text": no_text})
-    extremes = per_column(
-        df, texts, lambda column: {"min_text": F.min(column), "max_text": F.max(column)}
+    return stack(per_column(widened, batch, measures) for batch in batches).withColumnsRenamed(
+        {"n_values": "n_numeric", "min_value": "min_number", "max_value": "max_number"}
     )
-    # There is one row per column, so the broadcast is bounded.
-    return figures.join(F.broadcast(extremes), "column_name", "left")
 
 
 def _as_number(field: T.StructField) -> Column:

@@ -5,7 +5,7 @@ dialect an empty field is null, ``""`` is empty text, and quotes inside quotes a
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import (
     Column,
@@ -18,6 +18,7 @@ from pyspark.sql import (
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gapwright.errors import RowCountChanged
 from gapwright.functions.csv_text import is_damaged
 from gapwright.functions.missing import any_of
 from gapwright.functions.sql import quoted
@@ -70,22 +71,38 @@ def read_header(spark: SparkSession, path: str) -> list[str]:
     return _reader(spark).csv(path, multiLine=True).columns
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False) -> DataFrame:
+def write_csv(
+    df: DataFrame, path: str, single_file: bool = False, n_rows: int | None = None
+) -> DataFrame:
     """Write ``df`` as a CSV folder, replacing an earlier one, and return the published rows.
 
     The folder gets its ``_SUCCESS`` marker last. It holds a file per partition, or with
     ``single_file`` exactly one.
+
+    Given ``n_rows``, any other number raises ``RowCountChanged`` and leaves the folder as it was.
+    Parts that are staged to be joined are counted as they are written, which saves a scan.
     """
     spark, observation = df.sparkSession, Observation()
     folder = Location(spark, path)
     folder.require_replaceable("csv")
     texts = [F.col(quoted(name)) for name, data_type in df.dtypes if data_type == "string"]
     spans_lines = any_of(text.contains(end) for text in texts for end in "\r\n")
-    observed = df.observe(observation, F.count_if(spans_lines).alias("n_spanning"))
-    if single_file:
-        _write_one_file(observed, folder)
+    observed = df.observe(
+        observation, F.count("*").alias("n_rows"), F.count_if(spans_lines).alias("n_spanning")
+    )
+
+    def check_rows(count: Callable[[], int]) -> None:
+        if n_rows is not None and (found := count()) != n_rows:
+            raise RowCountChanged(f"{path} must get {n_rows} rows, not {found}")
+
+    if single_file and folder.can_concatenate():
+        with folder.parent().staging_folder() as staging:
+            _writer(observed).csv(staging.path, header=False)
+            check_rows(lambda: observation.get["n_rows"])
+            _join_parts(staging, df.columns, folder)
     else:
-        _writer(observed).csv(path)
+        check_rows(df.count)
+        _writer(observed.repartition(1) if single_file else observed).csv(path)
     # Many tasks can share the reading of one file, unless a record spans several lines.
     multi_line = observation.get["n_spanning"] > 0
     return _reader(spark).options(**_PUBLISHED).csv(path, schema=df.schema, multiLine=multi_line)
@@ -115,20 +132,15 @@ def _inferred(texts: DataFrame, names: Sequence[str]) -> T.StructType:
     return T.StructType(list(map(T.StructField, names, kinds)))
 
 
-def _write_one_file(df: DataFrame, folder: Location) -> None:
-    """Let all executors write parts and the file system join them, where it is able to."""
-    if not folder.can_concatenate():
-        _writer(df.repartition(1)).csv(folder.path)
-        return
-    with folder.parent().staging_folder() as staging:
-        _writer(df).csv(staging.path, header=False)
-        parts = staging.names()
-        # Only now is the earlier output replaced, by a write without rows that yields the header.
-        no_rows = df.sparkSession.range(0).select(*(F.lit("").alias(name) for name in df.columns))
-        _writer(no_rows).option(_MARK_SUCCESS, False).csv(folder.path)
-        (header,) = folder.names()
-        (folder / header).move_to(staging / "header")
-        staging.concatenate(["header", *parts], "joined").move_to(folder / SINGLE_FILE_NAME)
+def _join_parts(staging: Location, columns: Sequence[str], folder: Location) -> None:
+    """Let the file system join a header and the staged parts into the one file of ``folder``."""
+    parts = staging.names()
+    # Only now is the earlier output replaced, by a write without rows that yields the header.
+    no_rows = folder.spark.range(0).select(*(F.lit("").alias(name) for name in columns))
+    _writer(no_rows).option(_MARK_SUCCESS, False).csv(folder.path)
+    (header,) = folder.names()
+    (folder / header).move_to(staging / "header")
+    staging.concatenate(["header", *parts], "joined").move_to(folder / SINGLE_FILE_NAME)
     folder.mark_complete()
 
 

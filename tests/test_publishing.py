@@ -182,6 +182,33 @@ def test_a_repair_that_multiplies_rows_publishes_nothing(spark, two_datasets, tm
     assert not (tmp_path / "out").exists()
 
 
+@pytest.mark.parametrize("part_files", [False, True])
+def test_rows_that_depart_from_a_repairs_own_count_replace_nothing(
+    spark, two_datasets, tmp_path, part_files
+):
+    def doubled(raw):
+        cleaned = cleaning.clean_teaching(raw)
+        return replace(cleaned, rows=cleaned.rows.union(cleaned.rows))
+
+    output, options = tmp_path / "out", JobOptions(part_files=part_files)
+    cleaning.TEACHING_JOB.run(spark, two_datasets, str(output), options)
+    with pytest.raises(RowCountChanged, match="2 rows, not 4"):
+        replace(cleaning.TEACHING_JOB, clean=doubled).run(spark, two_datasets, str(output), options)
+    assert sum(map(count_records, (output / "teaching_rankings").glob("*.csv"))) == 2
+
+
+def test_the_teaching_job_reads_its_input_four_times(spark, awkward_dir, tmp_path):
+    entries, n_read = load(spark, awkward_dir, TEACHING_RANKINGS), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    cleaning.TEACHING_JOB.publish(entries.mapInArrow(counting, entries.schema), str(tmp_path))
+    assert n_read.value == 4 * entries.count()
+
+
 def test_one_invalid_input_stops_the_refresh_before_any_write(spark, two_datasets, tmp_path):
     spark.range(1).write.mode("overwrite").parquet(f"{two_datasets}/teaching_rankings.parquet")
     with pytest.raises(SchemaMismatch):
