@@ -7,7 +7,8 @@ executor, and Spark knows its size and can prune its columns.
 import posixpath
 import tempfile
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from contextvars import ContextVar
 from functools import cache
 from typing import Any
 from weakref import WeakKeyDictionary
@@ -25,6 +26,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # Where ``materialize`` has put each table that it returned.
 _INTERMEDIATES: WeakKeyDictionary[DataFrame, tuple[ScratchFolder, uuid.UUID]] = WeakKeyDictionary()
+# The tables that this thread has stored for the running ``materialize_step``.
+_STEP_TABLES: ContextVar[list[DataFrame]] = ContextVar("step_tables")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -72,6 +75,20 @@ def materialize(df: DataFrame) -> DataFrame:
     folder, table_id = _scratch_folder(df.sparkSession), uuid.uuid4()
     stored = _store(df, folder.table_path(table_id), "errorifexists")
     _INTERMEDIATES[stored] = folder, table_id
+    _STEP_TABLES.get([]).append(stored)
+    return stored
+
+
+def materialize_step(step: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` what ``step`` returns, then free the tables that it stored on the way."""
+    tables: list[DataFrame] = []
+    outer = _STEP_TABLES.set(tables)
+    try:
+        result = step()
+    finally:
+        _STEP_TABLES.reset(outer)
+    stored = materialize(result)
+    discard(*(table for table in tables if table in _INTERMEDIATES))
     return stored
 
 
