@@ -9,6 +9,8 @@ and pack as the end id alone. Deduplication and mixing leave out rows without an
 that share one once, while the other stages treat each row by itself. Of copies, the least id stays.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gapwright.llm.corpus import read_table
@@ -19,7 +21,7 @@ from gapwright.llm.quality_rules import keep_quality
 from gapwright.llm.queries import TOKENIZER, TRAINING_MIX
 from gapwright.llm.surrogates import replace_personal_data, session_key
 from gapwright.llm.tokenizing import tokenizer_file
-from gapwright.storage.workspace import materialize
+from gapwright.storage.workspace import discard, materialize_step
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,8 +59,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, storing each result as Parquet for the next."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply all stages to the folder's documents, storing each result as Parquet for the next.
+
+    What a stage has read or stored on the way is freed as soon as its result is written.
+    """
+    docs, superseded = read_table(spark, sf_dir, "documents"), []
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = materialize_step(partial(stage, spark, docs, sf_dir))
+        discard(*superseded)
+        superseded = [docs]
     return docs

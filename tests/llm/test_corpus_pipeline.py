@@ -1,9 +1,10 @@
 """The stages of the pipeline on a corpus with planted faults. The address in it is made up."""
 
 from collections import Counter
+from pathlib import Path
 
 import corpus_pipeline
-from gapwright.storage.workspace import materialize
+from gapwright.storage.workspace import materialize, shared_folder
 from tests.llm.made_up import document_rows, documents, edited, prose, words
 
 
@@ -28,6 +29,11 @@ def test_every_stage_acts_on_what_the_one_before_it_kept(spark):
     assert Counter(p.doc_id for p in pieces if p.start == 0) == Counter(row.doc_id for row in mixed)
 
 
-def test_an_empty_corpus_runs_through(spark, tmp_path):
+def test_an_empty_corpus_runs_through_and_leaves_only_the_result(spark, tmp_path):
+    def stored_tables():
+        return set(Path(shared_folder(spark)).glob("scratch-*/*"))
+
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
+    earlier = stored_tables()
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+    assert len(stored_tables() - earlier) == 1
