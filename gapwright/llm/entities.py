@@ -5,7 +5,8 @@ import string
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import zip_longest
+from ipaddress import AddressValueError, IPv6Address
+from itertools import takewhile, zip_longest
 from random import Random
 
 # Common given names, in groups of one script and gender. A name's stand-in is from its own group.
@@ -21,6 +22,8 @@ GIVEN_NAMES = {
 }
 # Forms of address, after which a capitalised word is a surname.
 TITLES = ("Dr", "Frau", "Herr", "Madame", "Miss", "Mme", "Monsieur", "Mr", "Mrs", "Ms", "Sr", "Sra")
+# Small words that stand between the parts of a name. They are left as they are.
+PARTICLES = ("al", "bin", "da", "de", "del", "den", "der", "di", "du", "la", "van", "von")
 # Endings that show the gender of a surname's bearer. A stand-in keeps them.
 SURNAME_ENDINGS = """
     ova ov eva ev ska ski ová son dóttir ова ов ева ев ина ин ская ский ος ου ης ας
@@ -40,6 +43,8 @@ PATTERNS = (
     r"(?<![\w.%+-])(?P<email>[\w.%+-]++@[\w-]++(?:\.[\w-]++)+)",
     r"""(?i:password|passwd|secret|token|api_?key)["']? *+[:=] *+["']?"""
     r"(?P<credential>(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{8,})",
+    r"(?<![\w:-])(?P<mac>(?:[0-9A-Fa-f]{2}[:-]){5}[0-9A-Fa-f]{2})(?![:-]?\w)",
+    r"(?<![\w:])(?P<ipv6>[0-9A-Fa-f]{1,4}+(?:::?[0-9A-Fa-f]{1,4}+){2,7})(?![:.]?\w)",
     r"\b(?P<iban>[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?)\b",
     r"(?<![\w+])(?<![0-9]\.)(?P<card>[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}"
     r"|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})\b",
@@ -53,10 +58,14 @@ _NAME_CUES = "|".join([*(name for group in _NAME_GROUPS for name in group), *TIT
 _GIVEN = frozenset(name for group in _NAME_GROUPS for name in group)
 _VALUES = re.compile("|".join(PATTERNS))
 _LETTERS = r"[^\W\d_]+(?:-[^\W\d_]+|['’][A-Z][^\W\d_]+)*"
-_NAMED = re.compile(rf"\b({_NAME_CUES})(\.?) (?:[A-Z]\. )?(?=({_LETTERS}))")
+_PARTICLES = f"(?:(?:{'|'.join(PARTICLES)}) ){{0,2}}"
+_NAME_PART = _PARTICLES + _LETTERS
+_NAMED = re.compile(
+    rf"\b({_NAME_CUES})(\.?) (?:[A-Z]\. )?(?=({_NAME_PART}(?: {_NAME_PART}){{0,2}}))"
+)
 
 # Every text with a mention matches this, which RE2 tests at the speed of a scan.
-MAY_MENTION = rf"[0-9@]|(?:{_NAME_CUES})\.? \p{{Lu}}"
+MAY_MENTION = rf"[0-9@]|[A-Fa-f][:-][A-Fa-f]|(?:{_NAME_CUES})\.? {_PARTICLES}\p{{Lu}}"
 
 # After so many collisions an address may take any octets, and a value of free length grows.
 _ATTEMPTS_IN_FORM = 4
@@ -75,10 +84,12 @@ class Mention:
         """The value without case, separators and, for a phone number, what precedes ten digits."""
         if self.kind == "ip":
             return ".".join(str(int(octet)) for octet in self.written.split("."))
+        if self.kind == "ipv6":
+            return IPv6Address(self.written).compressed
         if self.kind == "phone":
             return re.sub(r"^\+[0-9]{1,3}\b|[^0-9]", "", self.written)[-10:]
-        if self.kind in ("iban", "card", "ssn"):
-            return re.sub("[ -]", "", self.written).lower()
+        if self.kind in ("iban", "card", "ssn", "mac"):
+            return re.sub("[ :-]", "", self.written).lower()
         return self.written.lower()
 
     @property
@@ -92,8 +103,10 @@ class Mention:
         elif self.kind == "surname":
             tail = max((e for e in SURNAME_ENDINGS if value[2:].endswith(e)), key=len, default="")
         body = value[len(head) : len(value) - len(tail)]
-        is_hex = self.kind == "credential" and not body.strip(string.hexdigits)
-        shape = _HEX_DIGIT * len(body) if is_hex else "".join(_alphabet(c)[0] for c in body)
+        if self.kind in ("credential", "mac", "ipv6") and not body.strip(string.hexdigits + ":"):
+            shape = re.sub("[^:]", _HEX_DIGIT, body)
+        else:
+            shape = "".join(_alphabet(c)[0] for c in body)
         return "\t".join((self.kind, head, shape, tail))
 
     def rewritten(self, stand_in: str) -> str:
@@ -102,6 +115,10 @@ class Mention:
             left = list(stand_in.upper())
             backwards = [left.pop() if left and c.isalnum() else c for c in reversed(self.written)]
             return "".join(reversed(backwards))
+        if self.kind == "mac":
+            stand_in = self.written[2].join(re.findall("..", stand_in))
+        elif self.kind == "ipv6" and self.written.lower() == IPv6Address(self.written).exploded:
+            stand_in = IPv6Address(stand_in).exploded
         if self.written.isupper():
             return stand_in.upper()
         pairs = zip_longest(stand_in, self.written, fillvalue="")
@@ -111,8 +128,9 @@ class Mention:
 def find_mentions(text: str) -> list[Mention]:
     """The personal data in a text, in order and without overlaps.
 
-    A name is found after a listed given name or title, and then wherever the text repeats a part
-    of it. Sixteen digits are a card even if their check digit is wrong, as a typo hides little.
+    A name is up to three capitalised words after a listed given name or title. Its parts are then
+    found wherever the text repeats them. Sixteen digits are a card even if their check digit is
+    wrong, as a typo hides little.
     """
     found, end = [], 0
     candidates = [*_values(text), *_names(text)]
@@ -130,6 +148,13 @@ def draw_stand_in(form: str, random: Random, attempt: int) -> str:
     if kind == "ip":
         limits = [(0, 256) if n_wider else _octet_range(len(digits)) for digits in shape.split(".")]
         return ".".join(str(random.randrange(*limit)) for limit in limits)
+    if kind == "ipv6":
+        # No group starts with 0, so the address is in its shortest spelling as it is drawn.
+        def group(digits: re.Match) -> str:
+            n_digits = 4 if n_wider else len(digits[0])
+            return f"{random.randrange(16 ** (n_digits - 1), 16**n_digits):x}"
+
+        return re.sub("[^:]+", group, shape)
     if kind in ("email", "credential", "surname"):
         letters = "".join(filter(str.isalnum, shape)) or "a"
         shape = (letters * n_wider)[:n_wider] + shape
@@ -152,21 +177,35 @@ def _values(text: str) -> Iterator[Mention]:
     while match := _VALUES.search(text, at):
         kind = match.lastgroup
         mention = Mention(kind, match.start(kind), match[kind])
-        value = mention.canonical
-        is_false_card = kind == "card" and len(value) != 16 and _luhn_sum(value) % 10
-        if is_false_card or kind == "iban" and _iban_remainder(value) != 1:
+        if _is_lookalike(mention):
             at = match.start() + 1
         else:
             at = match.end()
             yield mention
 
 
+def _is_lookalike(mention: Mention) -> bool:
+    """Whether a match is something else: a long number, a code, a list of numbers or a time."""
+    try:
+        value = mention.canonical
+    except AddressValueError:
+        return True
+    if mention.kind == "card":
+        return len(value) != 16 and _luhn_sum(value) % 10 != 0
+    if mention.kind == "iban":
+        return _iban_remainder(value) != 1
+    return mention.kind == "mac" and value.isdigit() and "-" in mention.written
+
+
 def _names(text: str) -> Iterator[Mention]:
+    def is_name(word: str) -> bool:
+        return word[0].isupper() and len(word) > 1 and word not in TITLES
+
     kinds = {}
     for cue, stop, following in _NAMED.findall(text):
-        is_name = following[0].isupper() and len(following) > 1 and following not in TITLES
-        if is_name and not (stop and cue in _GIVEN):
-            for part in {cue, following}.difference(TITLES):
+        parts = set(takewhile(is_name, (w for w in following.split(" ") if w not in PARTICLES)))
+        if parts and not (stop and cue in _GIVEN):
+            for part in {cue, *parts}.difference(TITLES):
                 kind = "given_name" if part.title() in _GIVEN else "surname"
                 kinds |= dict.fromkeys((part, part.upper()), kind)
     for word in re.finditer(_LETTERS, text) if kinds else ():

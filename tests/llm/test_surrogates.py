@@ -1,6 +1,7 @@
 """Surrogates for personal data. Every name, address and number here is made up for the test."""
 
 import re
+from ipaddress import IPv6Address
 
 import pytest
 
@@ -64,6 +65,31 @@ def test_names_keep_gender_script_and_coreference(spark):
     assert re.fullmatch("[А-Я][а-я]{3}ова", ivanova) and re.fullmatch("[Α-Ω][α-ω]{5}", pappas)
 
 
+@pytest.mark.parametrize(
+    ("text", "parts"),
+    [
+        ("Ask Dr. Ngozi Okafor today", "Ngozi Okafor"),
+        ("John Fitzwilliam Quill I think. Quill left", "John Fitzwilliam Quill Quill"),
+        ("Hans van der Mark and Carmen de la Vega", "Hans Mark Carmen Vega"),
+        ("Mary Quill Dr. Okafor", "Mary Quill Okafor"),
+        ("Pierre de la ville", ""),
+    ],
+)
+def test_a_name_is_found_with_all_its_parts(text, parts):
+    assert [mention.written for mention in find_mentions(text)] == parts.split()
+
+
+def test_device_addresses_keep_their_spelling_and_coreference(spark):
+    assert find_mentions("At 12:30:45, std::ab::cd drew 10-11-12-13-14-15 and 1:2:3:4:5") == []
+    real = ["2001:db8::8a2e:7", "2001:0DB8:0000:0000:0000:0000:8A2E:0007"]
+    real += ["aa:bb:cc:dd:ee:ff", "AA-BB-CC-DD-EE-FF", "Frau von Quill"]
+    (short,), (full,), (mac,), (dashed,), (surname,) = surrogates(spark, real)
+    assert re.fullmatch("[0-9a-f]{4}:[0-9a-f]{3}::[0-9a-f]{4}:[0-9a-f]", short) and short != real[0]
+    assert full == IPv6Address(short).exploded.upper()
+    assert re.fullmatch("([0-9a-f]{2}:){5}[0-9a-f]{2}", mac) and mac != real[2]
+    assert dashed == mac.replace(":", "-").upper() and surname != "Quill"
+
+
 def test_crowded_formats_stay_distinct_and_avoid_real_values(spark):
     values = [f"1.{a}.{b}.{c}" for a in range(1, 10) for b in range(1, 10) for c in range(1, 8)]
     values += [f"{a}@{b}.org" for a in "aeiou" for b in "aeiou"]
