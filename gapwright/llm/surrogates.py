@@ -30,6 +30,7 @@ from gapwright.llm.entities import (
     given_name_cycle,
 )
 from gapwright.operators.lookup import Lookup
+from gapwright.operators.reshape import stack
 from gapwright.storage.workspace import discard, materialize, materialize_measuring
 
 log = logging.getLogger(__name__)
@@ -148,26 +149,32 @@ def _mentions_by_row(texts: pa.Array) -> Iterator[tuple[int, str, list[Mention]]
 
 
 def _settle_collisions(entities: DataFrame, keyed: _Keyed) -> DataFrame:
-    """Each entity's first attempt that nothing else claims: no real value and no earlier draw."""
+    """Each entity's first attempt that nothing else claims: no real value and no earlier draw.
+
+    A pass stores only its own draws. Once those are few, the earlier claims are merely scanned.
+    """
 
     @F.arrow_udf("string")
     def claimed(entities: pa.Array, forms: pa.Array, attempts: pa.Array) -> pa.Array:
         columns = (column.to_pylist() for column in (entities, forms, attempts))
         return pa.array(map(keyed.claim, *columns), pa.string())
 
-    # A real value claims itself, before any attempt.
-    settled = entities.withColumns({"attempt": F.lit(-1), "claim": F.col("entity")})
-    pending, loses, superseded = entities, F.col("loses"), []
-    place = F.row_number().over(Window.partitionBy("claim").orderBy("attempt", "entity"))
+    pending, won, loses = materialize(entities), [], F.col("loses")
+    taken = pending.select(F.col("entity").alias("claim"))
+    # A claim that is taken bids without an entity, and so comes before every draw.
+    place = F.row_number().over(Window.partitionBy("claim").orderBy(F.asc_nulls_first("entity")))
     for attempt in range(_MAX_ATTEMPTS):
-        drawn = pending.withColumn("attempt", F.lit(attempt))
-        claims = settled.union(drawn.withColumn("claim", claimed("entity", "form", "attempt")))
-        claims, measured = materialize_measuring(
-            claims.withColumn("loses", place > 1), n_lost=F.count_if(loses)
+        claim = claimed("entity", "form", F.lit(attempt))
+        drawn = Lookup(pending.withColumn("claim", claim), ["entity"])
+        contested = taken.join(drawn.table.hint(drawn.join_method), "claim", "left_semi")
+        bids = drawn.table.unionByName(contested, allowMissingColumns=True)
+        decided, measured = materialize_measuring(
+            bids.withColumn("loses", place > 1).dropna(subset="entity"), n_lost=F.count_if(loses)
         )
-        discard(*superseded)
+        discard(drawn.table)
+        won.append(decided.filter(~loses).withColumn("attempt", F.lit(attempt)))
         if not measured["n_lost"]:
-            return claims.select("entity", "attempt")
-        settled, superseded = claims.filter(~loses).drop("loses"), [claims]
-        pending = claims.filter(loses).select("entity", "form")
+            return stack(won).select("entity", "attempt")
+        taken = taken.union(won[-1].select("claim"))
+        pending = decided.filter(loses).select("entity", "form")
     raise SurrogatesExhausted(f"{measured['n_lost']} values collide after {_MAX_ATTEMPTS} draws")
