@@ -151,7 +151,7 @@ def _mentions_by_row(texts: pa.Array) -> Iterator[tuple[int, str, list[Mention]]
 def _settle_collisions(entities: DataFrame, keyed: _Keyed) -> DataFrame:
     """Each entity's first attempt that nothing else claims: no real value and no earlier draw.
 
-    A pass stores only its own draws. Once those are few, the earlier claims are merely scanned.
+    A pass stores only its own draws. Once few are drawn again, earlier claims are merely scanned.
     """
 
     @F.arrow_udf("string")
@@ -166,7 +166,9 @@ def _settle_collisions(entities: DataFrame, keyed: _Keyed) -> DataFrame:
     for attempt in range(_MAX_ATTEMPTS):
         claim = claimed("entity", "form", F.lit(attempt))
         drawn = Lookup(pending.withColumn("claim", claim), ["entity"])
-        contested = taken.join(drawn.table.hint(drawn.join_method), "claim", "left_semi")
+        contested = taken
+        if won and drawn.is_small:
+            contested = taken.join(F.broadcast(drawn.table), "claim", "left_semi")
         bids = drawn.table.unionByName(contested, allowMissingColumns=True)
         decided, measured = materialize_measuring(
             bids.withColumn("loses", place > 1).dropna(subset="entity"), n_lost=F.count_if(loses)
