@@ -14,11 +14,11 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gapwright.llm.arrays import bounds_of, bytes_of, cuts_by_weight, ranges
-from gapwright.llm.expressions import let, text_or_empty
+from gapwright.llm.arrays import bounds_of, bytes_of, cuts_by_weight, opens_run, ranges
+from gapwright.llm.expressions import floor_div, let, text_or_empty
 from gapwright.operators.lookup import Lookup
 
 # Scatter indices take eight bytes per byte copied, so they are made for this many bytes at a time.
@@ -73,8 +73,8 @@ def format_conversations(
     ``loss_spans`` holds (start, end) of each text of the template's loss role, in UTF-8 bytes.
 
     A conversation is one row, whose part is null. One of more than ``max_turns`` is cut between
-    turns, by ranges of their numbers, and shared among tasks. Its text is then that of its rows
-    in the order of part.
+    turns and shared among tasks, however its turns are numbered. Its text is then that of its rows
+    in the order of part. Another run may cut the same text at other turns.
 
     Null roles and texts are empty, and rows without conv_id form one conversation. Turns without
     a number come last, and ties go by role and text. Repeated rows stay, and a text of any length
@@ -88,19 +88,18 @@ def format_conversations(
     )
     sizes = rows.groupBy("conv_id").count()
     long = Lookup(sizes.filter(F.col("count") > max_turns), ["conv_id"], match_nulls=True)
-    turn_range = F.coalesce(F.floor(F.col("turn") / max_turns), F.lit(2**63 - 1))
-    ranged = long.attach(rows).withColumn("range", F.when(F.isnotnull("count"), turn_range))
-
-    group, order = ["conv_id", "range"], [F.asc_nulls_last("turn"), "role", "text"]
-    place = F.row_number().over(Window.partitionBy(*group).orderBy(*order)) - 1
-    part = F.when(F.isnotnull("range"), F.array("range", F.floor(place / max_turns)))
-    marked = ranged.withColumns({"part": part, "opens": place % max_turns == 0})
-    ordered = marked.sortWithinPartitions(*group, *order)
-    return ordered.select("conv_id", "part", "opens", "role", "text").mapInArrow(
-        partial(_format_batches, template),
-        "conv_id bigint, part array<bigint>, text string, "
-        "loss_spans array<struct<start: int, end: int>>",
-    )
+    sized, is_long = long.attach(rows), F.isnotnull("count")
+    whole = sized.filter(~is_long).repartition("conv_id").sortWithinPartitions(*_turn_order())
+    cut = _in_parts(sized.filter(is_long).drop("count"), max_turns)
+
+    def assembled(ordered: DataFrame) -> DataFrame:
+        return ordered.select("conv_id", "part", "role", "text").mapInArrow(
+            partial(_format_batches, template),
+            "conv_id bigint, part bigint, text string, "
+            "loss_spans array<struct<start: int, end: int>>",
+        )
+
+    return assembled(whole.withColumn("part", F.lit(None).cast("bigint"))).union(assembled(cut))
 
 
 def parse_turns(text: Column, template: Template = Template()) -> Column:
@@ -161,19 +160,42 @@ def audit_formatted(formatted: DataFrame, template: Template = Template()) -> Da
     return ordered.mapInArrow(_digest_parts, _DIGESTS)
 
 
+def _turn_order() -> list[Column | str]:
+    return ["conv_id", F.asc_nulls_last("turn"), "role", "text"]
+
+
+def _in_parts(turns: DataFrame, max_turns: int) -> DataFrame:
+    """The turns in order over many tasks, with a ``part`` that at most ``max_turns`` share.
+
+    Equal rows travel as counted runs, so that the sampled splitters can fall among them too.
+    """
+    n_equal, n_before = F.col("count"), F.col("n_before")
+    run_starts = F.sequence(F.lit(0), n_equal - 1, F.lit(max_turns))
+    runs = turns.groupBy(*turns.columns).count().withColumn("n_before", F.explode(run_starts))
+    order = [*_turn_order(), n_before]
+    ordered = runs.repartitionByRange(*order).sortWithinPartitions(*order)
+    copies = F.sequence(F.lit(1), F.least(n_equal - n_before, F.lit(max_turns)))
+    each = ordered.withColumn("copy", F.explode(copies))
+    return each.withColumn("part", floor_div(F.monotonically_increasing_id(), max_turns))
+
+
 def _format_batches(
     template: Template, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Hold each batch's last conversation back, as the next batch may continue it."""
     held: list[pa.RecordBatch] = []
     for batch in batches:
-        opens = np.flatnonzero(batch["opens"].to_numpy(zero_copy_only=False))
-        if len(opens) and (held or opens[-1]):
-            yield _assemble(template, pa.concat_batches([*held, batch.slice(0, opens[-1])]))
-            held, batch = [], batch.slice(opens[-1])
-        held.append(batch)
-    if held:
-        yield _assemble(template, pa.concat_batches(held))
+        turns = pa.concat_batches([*held, batch])
+        if last := np.flatnonzero(_opens_text(turns))[-1]:
+            yield _assemble(template, turns.slice(0, last))
+        held = [turns.slice(last)]
+    yield from (_assemble(template, turns) for turns in held)
+
+
+def _opens_text(turns: pa.RecordBatch) -> np.ndarray:
+    """True for each turn that begins a conversation or a part of one."""
+    keys = (pc.dictionary_encode(turns[name], "encode").indices for name in ("conv_id", "part"))
+    return np.logical_or(*(opens_run(key.to_numpy()) for key in keys))
 
 
 def _assemble(template: Template, turns: pa.RecordBatch) -> pa.RecordBatch:
@@ -193,7 +215,7 @@ def _assemble(template: Template, turns: pa.RecordBatch) -> pa.RecordBatch:
         for low, high in cuts_by_weight(sizes, _SCATTER_BYTES):
             assembled[ranges(targets[low:high], sizes[low:high])] = data[bounds[low] : bounds[high]]
 
-    opens = turns["opens"].to_numpy(zero_copy_only=False)
+    opens = _opens_text(turns)
     firsts = np.flatnonzero(opens)
     text_bounds = np.append(starts[firsts, 0], offsets[-1])
     texts = pa.LargeStringArray.from_buffers(len(firsts), pa.py_buffer(text_bounds), buffer)

@@ -5,6 +5,7 @@ import random
 from itertools import groupby
 
 import pytest
+from pyspark.sql import functions as F
 
 from gapwright.llm.chat import Template, audit_formatted, format_conversations, parse_turns
 from gapwright.session import session_settings
@@ -60,6 +61,19 @@ def test_hostile_and_odd_turns_read_back_exactly(spark, template):
     assert all(len(row.turns) == row.text.count(template.opener) <= 10 for row in parsed)
 
 
+@pytest.mark.parametrize(("conv_id", "n_numbers", "n_texts"), [(None, 3, 600), (7, 1, 1)])
+def test_a_hot_conversation_is_shared_among_tasks_even_if_its_turns_tie(
+    spark, conv_id, n_numbers, n_texts
+):
+    rows = [(conv_id, n % n_numbers, "assistant", f"reply {n % n_texts}") for n in range(600)]
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        formatted = format_conversations(turns_of(spark, rows), max_turns=10)
+        placed = formatted.select(F.spark_partition_id(), F.size(parse_turns(formatted.text)))
+        loads = [n for _, n in placed.toDF("task", "n").groupBy("task").sum("n").collect()]
+        assert sum(loads) == len(rows) and max(loads) <= len(rows) / 4
+        assert_rows(audit_formatted(formatted).drop("formatted_chars"), digests(rows))
+
+
 def test_no_turns_give_no_conversations(spark):
     assert audit_formatted(format_conversations(turns_of(spark, []))).count() == 0
 
