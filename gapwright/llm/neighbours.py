@@ -169,7 +169,9 @@ def _search_shard(
             promising = others[np.argpartition(least_square, 4 * k)[: 4 * k]]
         _, distances = nearest(query, promising)
         reach = distances[-1] ** 2 if len(distances) == k else np.inf
-        for vec_id, distance in zip(*nearest(query, others[least_square <= reach * (1 + 1e-9)])):
+        # A bound can be wrong, so it never rules out a vector that has been measured.
+        possible = np.union1d(promising, others[least_square <= reach * (1 + 1e-9)])
+        for vec_id, distance in zip(*nearest(query, possible)):
             found[query_id, vec_id] = min(distance, found.get((query_id, vec_id), np.inf))
     query_ids, vec_ids = np.array(list(found), np.int64).reshape(-1, 2).T
     scores = np.array(list(found.values()), float)

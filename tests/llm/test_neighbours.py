@@ -44,6 +44,14 @@ def test_odd_rows_ties_and_a_hot_vector_over_many_shards(spark):
     assert_rows(found, brute_force(vectors, vectors, 4))
 
 
+def test_bounds_that_are_too_narrow_still_give_every_query_k_vectors(spark):
+    values = np.random.default_rng(5).normal(size=(30, 64)).astype(np.float32)
+    vectors = dict(enumerate(values.tolist()))
+    table = vectors_of(spark, vectors.items())
+    found = VectorIndex.build(table).search(table, k=10, confidence=0)
+    assert_rows(found, brute_force(vectors, vectors, 10))
+
+
 def test_fewer_candidates_than_asked_and_none(spark):
     two, empty = vectors_of(spark, [(1, [1.0, 0.0]), (2, [4.0, 4.0])]), vectors_of(spark, [])
     assert_rows(VectorIndex.build(two).search(two), [(1, 1, 2, 5.0), (2, 1, 1, 5.0)])
