@@ -23,7 +23,7 @@ def shuffle_width(spark: SparkSession) -> int:
 
 @dataclass(frozen=True)
 class Corpus:
-    """Documents that each have an id of their own and a text, and the bytes of these texts."""
+    """Documents that each have an id of their own, and the bytes of their texts."""
 
     rows: DataFrame
     n_bytes: int
@@ -32,10 +32,10 @@ class Corpus:
     def of(cls, docs: DataFrame) -> "Corpus":
         """Make ``doc_id`` a key of ``docs``, in one scan if it already is.
 
-        A null text is empty. A row without an id is no document and is left out. Rows that share an
-        id are one document, and the row with the greatest text stands for it.
+        A row without an id is no document and is left out. Rows that share an id are one document,
+        and the row with the greatest text stands for it. No cell is changed.
         """
-        rows = docs.filter(F.col("doc_id").isNotNull()).withColumn("text", text_or_empty())
+        rows = docs.filter(F.col("doc_id").isNotNull())
         per_id = rows.groupBy("doc_id").agg(
             F.count("*").alias("n_rows"), F.max(F.octet_length("text")).alias("n_bytes")
         )
@@ -49,8 +49,8 @@ class Corpus:
 
     @property
     def texts(self) -> DataFrame:
-        """Only doc_id and text."""
-        return self.rows.select(F.col("doc_id").cast("bigint"), "text")
+        """Only doc_id and text, with the empty text in place of null."""
+        return self.rows.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
 
     def n_parts(self, bytes_each: int) -> int:
         """How many parts of at most about ``bytes_each`` to make of the texts.

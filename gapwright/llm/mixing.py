@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from gapwright.functions.splits import DEFAULT_SEED
 from gapwright.functions.sql import constant_array
 from gapwright.llm.corpus import Corpus, shuffle_width, with_new_text
-from gapwright.llm.expressions import floor_div, word_count
+from gapwright.llm.expressions import floor_div, text_or_empty, word_count
 from gapwright.operators.lookup import Lookup
 from gapwright.operators.reshape import spread
 from gapwright.storage.workspace import materialize
@@ -62,7 +62,7 @@ class Mix:
 
     def __init__(self, docs: DataFrame, plan: MixPlan = MixPlan()):
         self._rows = Corpus.of(docs).rows
-        size = word_count(F.col("text")).alias("size")
+        size = word_count(text_or_empty()).alias("size")
         self._sizes = materialize(self._rows.select("doc_id", "source", size))
         self._sources = Lookup(
             source_targets(self._sizes, plan),

@@ -3,10 +3,29 @@
 from collections import Counter
 from pathlib import Path
 
+import pytest
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from gapwright.storage.workspace import materialize, shared_folder
 from tests.llm.made_up import document_rows, documents, edited, prose, words
 
+LONG = prose(3, 60_000)
+ODD_ROWS = [
+    (None, prose(9, 60), "web"),
+    (1, None, "web"),
+    (2, "", None),
+    (3, LONG, None),
+    *2 * [(4, prose(4, 60), "web")],
+    (5, prose(4, 60), "web"),
+]
+
+
+@pytest.fixture
+def odd_docs(spark):
+    extra = {"lang": F.lit(None).cast("string"), "a.b": F.array(F.lit(1)), "Copies": F.lit(0)}
+    return document_rows(spark, ODD_ROWS).withColumns(extra)
+
 
 def test_every_stage_acts_on_what_the_one_before_it_kept(spark):
     texts = [f"{prose(n, 100)}\nAll rights reserved." for n in range(30)]
@@ -29,6 +48,39 @@ def test_every_stage_acts_on_what_the_one_before_it_kept(spark):
     assert Counter(p.doc_id for p in pieces if p.start == 0) == Counter(row.doc_id for row in mixed)
 
 
+@pytest.mark.parametrize(
+    ("stage", "kept"),
+    [
+        (corpus_pipeline.filter_quality, [0, 3, 4, 5, 6]),
+        (corpus_pipeline.deduplicate, [1, 2, 3, 4]),
+        (corpus_pipeline.pseudonymise, range(7)),
+    ],
+)
+def test_a_cleaning_stage_leaves_the_odd_rows_it_keeps_as_they_were(spark, odd_docs, stage, kept):
+    given, result = odd_docs.collect(), stage(spark, odd_docs, "")
+    assert result.dtypes == odd_docs.dtypes
+    assert sorted(map(repr, result.collect())) == sorted(repr(given[place]) for place in kept)
+
+
+def test_mixing_counts_odd_rows_once_and_skips_those_without_words_or_id(spark, odd_docs):
+    mixed = corpus_pipeline.mix_sources(spark, odd_docs, "")
+    assert mixed.dtypes == odd_docs.dtypes
+    # The small source stops at twice its 120 words, and the null source gives the rest of 150%.
+    assert sorted((row.doc_id, len(words(row.text))) for row in mixed.collect()) == [
+        *[(3, 29_940), (3, 60_000)],
+        *[(4, 60), (4, 60), (5, 60), (5, 60)],
+    ]
+
+
+def test_packing_places_every_id_of_every_odd_row(spark, odd_docs):
+    placed = Counter()
+    for piece in corpus_pipeline.pack(spark, odd_docs, "").collect():
+        placed[piece.doc_id, piece.example_id, piece.doc_tokens] += piece.length
+    assert Counter(doc_id for doc_id, _, _ in placed) == Counter(row[0] for row in ODD_ROWS)
+    assert all(n_placed == n_tokens for (_, _, n_tokens), n_placed in placed.items())
+    assert {doc_id for doc_id, _, n_tokens in placed if n_tokens == 1} == {1, 2}
+
+
 def test_an_empty_corpus_runs_through_and_leaves_only_the_result(spark, tmp_path):
     def stored_tables():
         return set(Path(shared_folder(spark)).glob("scratch-*/*"))
