@@ -49,20 +49,29 @@ class Ranker:
     weights: tuple[float, ...]
 
     @classmethod
-    def fit(cls, preferred: np.ndarray, other: np.ndarray, penalty: float = 1e-3) -> "Ranker":
+    def fit(
+        cls,
+        preferred: np.ndarray,
+        other: np.ndarray,
+        votes: np.ndarray | None = None,
+        penalty: float = 1e-3,
+    ) -> "Ranker":
         """Minimise the logistic loss on the differences of paired features, by Newton's method.
 
-        ``penalty`` is a ridge on standardised weights. Without pairs, all weights are 0.
+        ``votes`` says how often each pair was judged so, by default once. ``penalty`` is a ridge on
+        standardised weights. Without pairs, all weights are 0.
         """
         weights = np.zeros(len(FEATURES))
         if not len(preferred):
             return cls(tuple(weights.tolist()))
-        scales = np.sqrt(np.mean(np.square(preferred - other), axis=0)) + 0.05
+        votes = np.ones(len(preferred)) if votes is None else votes
+        shares = votes / votes.sum()
+        scales = np.sqrt(shares @ np.square(preferred - other)) + 0.05
         differences = (preferred - other) / scales
         for _ in range(50):
             upsets = (1 - np.tanh(differences @ weights / 2)) / 2
-            slope = differences.T @ upsets / len(upsets) - penalty * weights
-            curvature = (differences.T * (upsets * (1 - upsets))) @ differences / len(upsets)
+            slope = differences.T @ (shares * upsets) - penalty * weights
+            curvature = (differences.T * (shares * upsets * (1 - upsets))) @ differences
             step = np.linalg.solve(curvature + penalty * np.eye(len(weights)), slope)
             weights += step
             if np.abs(step).max() < 1e-9:
@@ -105,16 +114,61 @@ def rank_quality(
     known = labels.filter(F.col("quality").isin(0, 1)).groupBy("doc_id")
     labelled = features.join(known.agg(F.min("quality").alias("quality")), "doc_id")
     sample = bounded_sample(labelled, "doc_id", max_labelled).toArrow()
-    values = np.asarray(pc.list_flatten(sample["features"]), float).reshape(-1, len(FEATURES))
-    is_good = np.asarray(sample["quality"]) == 1
+    values, is_good = _matrix(sample["features"]), np.asarray(sample["quality"]) == 1
     ranker = Ranker.fit(*_preference_pairs(values[is_good], values[~is_good], pairs_each))
 
     ranked = features.select("doc_id", ranker.strength(F.col("features")).alias("strength"))
-    shares, cuts = _quantile_cuts(ranked)
     if reject_share is None:
-        cut = _best_cut(cuts, values @ np.array(ranker.weights), is_good)
+        cut = _best_cut(_quantile_cuts(ranked)[1], values @ np.array(ranker.weights), is_good)
     else:
-        cut = cuts[np.searchsorted(shares, reject_share, side="right") - 1]
+        cut = _cut_at(ranked, reject_share)
+    return _scored(ranked, cut, cut_score)
+
+
+def rank_by_preferences(
+    docs: DataFrame,
+    preferences: DataFrame,
+    reject_share: float,
+    cut_score: float = 0.7,
+    max_pairs: int = 160_000,
+) -> DataFrame:
+    """Score ``docs`` as ``rank_quality`` does, from raters' votes of preferred_id over other_id.
+
+    At most ``max_pairs`` distinct pairs are drawn. Each weighs as many votes as it has, and votes
+    may contradict each other. One with a null, an unknown id or the same id twice is ignored. Of
+    rows that share an id, the one with the greatest features is compared. Without any vote, all
+    documents tie at ``cut_score``.
+    """
+    features, ids = materialize(text_features(docs)), ["preferred_id", "other_id"]
+    votes = preferences.filter(F.col("preferred_id") != F.col("other_id")).groupBy(*ids).count()
+    drawn = materialize(bounded_sample(votes.withColumn("pair", F.array(*ids)), "pair", max_pairs))
+    named = drawn.select(F.explode("pair").alias("doc_id"))
+    compared = features.join(F.broadcast(named), "doc_id", "left_semi")
+    compared = compared.groupBy("doc_id").agg(F.max("features"))
+    pairs = (
+        drawn.join(compared.toDF("preferred_id", "preferred"), "preferred_id")
+        .join(compared.toDF("other_id", "other"), "other_id")
+        .toArrow()
+        .sort_by([(name, "ascending") for name in ids])
+    )
+    sides = _matrix(pairs["preferred"]), _matrix(pairs["other"])
+    ranker = Ranker.fit(*sides, np.asarray(pairs["count"]))
+    ranked = features.select("doc_id", ranker.strength(F.col("features")).alias("strength"))
+    return _scored(ranked, _cut_at(ranked, reject_share), cut_score)
+
+
+def _matrix(features: pa.ChunkedArray) -> np.ndarray:
+    return np.asarray(pc.list_flatten(features), float).reshape(-1, len(FEATURES))
+
+
+def _cut_at(ranked: DataFrame, reject_share: float) -> float:
+    if not 0 <= reject_share <= 1:
+        raise ValueError("reject_share must be between 0 and 1")
+    shares, cuts = _quantile_cuts(ranked)
+    return cuts[np.searchsorted(shares, reject_share, side="right") - 1]
+
+
+def _scored(ranked: DataFrame, cut: float, cut_score: float) -> DataFrame:
     above = F.col("strength") - float(cut)
     # At the cut the odds are those of ``cut_score``. This form gives exactly that score there.
     score = cut_score / (1 + (1 - cut_score) * F.expm1(-above))

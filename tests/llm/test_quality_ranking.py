@@ -3,16 +3,20 @@
 import numpy as np
 import pytest
 
-from gapwright.llm.quality_ranking import FEATURES, Ranker, rank_quality
+from gapwright.llm.quality_ranking import FEATURES, Ranker, rank_by_preferences, rank_quality
 from gapwright.llm.queries import quality_scores
 from gapwright.storage.workspace import small_table
-from tests.llm.made_up import document_rows, documents, prose
+from tests.llm.made_up import document_rows, documents, prose, with_clashes
 
 
 def labels_of(spark, rows):
     return small_table(spark, rows, "doc_id bigint, quality int")
 
 
+def votes_of(spark, rows):
+    return with_clashes(small_table(spark, rows, "preferred_id bigint, other_id bigint"))
+
+
 def test_held_out_documents_are_judged_rightly(spark, sample_dir):
     labels = spark.read.parquet(f"{sample_dir}/labels.parquet")
     held_out = quality_scores(spark, sample_dir).filter("held_out").join(labels, "doc_id").collect()
@@ -40,6 +44,26 @@ def test_the_threshold_is_a_quantile_of_all_documents(spark):
     assert min(doc_id % 50 for doc_id in rejected) >= 25
 
 
+def test_raters_votes_order_documents_that_nobody_compared(spark):
+    rows = [(n, prose(n, 80) + " ###" * (n % 50), "web") for n in range(200)]
+    votes = [(a, b) for a in range(100) for b in range(100) if a % 50 + 5 < b % 50]
+    votes += [(49, 0), (None, 1), (2, 2), (3, 999), *20 * votes[:1]]
+    docs = document_rows(spark, [*rows, rows[0]])
+    ranked = rank_by_preferences(docs, votes_of(spark, votes), 0.2, max_pairs=500).collect()
+    unseen = [row.doc_id % 50 for row in ranked if row.doc_id >= 100 and not row.predicted]
+    assert len(ranked) == 201 and 15 <= len(unseen) <= 25 and min(unseen) >= 33
+
+
+@pytest.mark.parametrize(
+    ("votes", "passed"),
+    [([(0, 1), (0, 1), (1, 0)], [1, 0]), ([(0, 1), (1, 0), (1, 0)], [0, 1]), ([], [1, 1])],
+)
+def test_the_majority_of_contradicting_votes_wins(spark, votes, passed):
+    docs = documents(spark, [prose(1, 50), None])
+    ranked = rank_by_preferences(docs, votes_of(spark, votes), reject_share=0.5)
+    assert [row.predicted for row in ranked.orderBy("doc_id").collect()] == passed
+
+
 def test_odd_rows_get_scores_that_depend_on_the_text_alone(spark):
     rows = [(n, prose(n, 60) if n % 2 else "buy!! " * (50 + n), "web") for n in range(20)]
     rows += [(20, None, None), (21, "", "a"), (None, rows[1][1], None), rows[1]]
