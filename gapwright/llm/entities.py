@@ -22,6 +22,10 @@ GIVEN_NAMES = {
 }
 # Forms of address, after which a capitalised word is a surname.
 TITLES = ("Dr", "Frau", "Herr", "Madame", "Miss", "Mme", "Monsieur", "Mr", "Mrs", "Ms", "Sr", "Sra")
+# Phrases with which people give their own name.
+INTRODUCTIONS = ("my name is", "full name:", "ich heiße", "je m'appelle", "me llamo")
+# Words that end the name of a street. They are left as they are.
+STREET_TYPES = "Avenue Ave Boulevard Blvd Drive Lane Road Rd Street St Terrace".split()
 # Small words that stand between the parts of a name. They are left as they are.
 PARTICLES = ("al", "bin", "da", "de", "del", "den", "der", "di", "du", "la", "van", "von")
 # Endings that show the gender of a surname's bearer. A stand-in keeps them.
@@ -52,10 +56,13 @@ PATTERNS = (
     rf"(?<!\w)(?<![0-9]\.)(?P<ip>(?:{_OCTET}\.){{3}}{_OCTET})(?!\w|\.[0-9])",
     r"(?<![\w+])(?P<phone>(?:\+?1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}"
     r"|\+[0-9]{1,3}(?:[ .-]?\(?[0-9]\)?){7,12})\b",
+    r"(?<![\w.,])(?P<street>[1-9][0-9]{0,4}+[A-Za-z]?(?: [A-Z][^\W\d_]++){1,3})"
+    rf"(?= (?:{'|'.join(STREET_TYPES)})\b)",
 )
 _NAME_GROUPS = [names.split() for names in GIVEN_NAMES.values()]
-_NAME_CUES = "|".join([*(name for group in _NAME_GROUPS for name in group), *TITLES])
 _GIVEN = frozenset(name for group in _NAME_GROUPS for name in group)
+_LEAD_INS = (*TITLES, *INTRODUCTIONS, *map(str.capitalize, INTRODUCTIONS))
+_NAME_CUES = "|".join([*sorted(_GIVEN), *_LEAD_INS])
 _VALUES = re.compile("|".join(PATTERNS))
 _LETTERS = r"[^\W\d_]+(?:-[^\W\d_]+|['’][A-Z][^\W\d_]+)*"
 _PARTICLES = f"(?:(?:{'|'.join(PARTICLES)}) ){{0,2}}"
@@ -128,9 +135,10 @@ class Mention:
 def find_mentions(text: str) -> list[Mention]:
     """The personal data in a text, in order and without overlaps.
 
-    A name is up to three capitalised words after a listed given name or title. Its parts are then
-    found wherever the text repeats them. Sixteen digits are a card even if their check digit is
-    wrong, as a typo hides little.
+    A name is up to three capitalised words after a listed given name, title or introduction. Its
+    parts are then found wherever the text repeats them. A street address is a house number and up
+    to three such words before one of ``STREET_TYPES``. Sixteen digits are a card even if their
+    check digit is wrong, as a typo hides little.
     """
     found, end = [], 0
     candidates = [*_values(text), *_names(text)]
@@ -158,6 +166,9 @@ def draw_stand_in(form: str, random: Random, attempt: int) -> str:
     if kind in ("email", "credential", "surname"):
         letters = "".join(filter(str.isalnum, shape)) or "a"
         shape = (letters * n_wider)[:n_wider] + shape
+    if kind == "street":
+        shape += (shape[-2:] * n_wider)[:n_wider]
+        head, shape = random.choice(string.digits[1:]), shape[1:]
     value = head + "".join(random.choice(_alphabet(c)) for c in shape) + tail
     if kind == "card":
         return value[:-1] + str(-_luhn_sum(value[:-1] + "0") % 10)
@@ -205,7 +216,7 @@ def _names(text: str) -> Iterator[Mention]:
     for cue, stop, following in _NAMED.findall(text):
         parts = set(takewhile(is_name, (w for w in following.split(" ") if w not in PARTICLES)))
         if parts and not (stop and cue in _GIVEN):
-            for part in {cue, *parts}.difference(TITLES):
+            for part in {cue, *parts}.difference(_LEAD_INS):
                 kind = "given_name" if part.title() in _GIVEN else "surname"
                 kinds |= dict.fromkeys((part, part.upper()), kind)
     for word in re.finditer(_LETTERS, text) if kinds else ():

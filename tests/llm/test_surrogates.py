@@ -73,6 +73,8 @@ def test_names_keep_gender_script_and_coreference(spark):
         ("Hans van der Mark and Carmen de la Vega", "Hans Mark Carmen Vega"),
         ("Mary Quill Dr. Okafor", "Mary Quill Okafor"),
         ("Pierre de la ville", ""),
+        ("My name is Ngozi Okafor, or just Ngozi", "Ngozi Okafor Ngozi"),
+        ("Hallo, ich heiße Wiebke. But my name is not known", "Wiebke"),
     ],
 )
 def test_a_name_is_found_with_all_its_parts(text, parts):
@@ -90,6 +92,14 @@ def test_device_addresses_keep_their_spelling_and_coreference(spark):
     assert dashed == mac.replace(":", "-").upper() and surname != "Quill"
 
 
+def test_street_addresses_keep_their_form_and_coreference(spark):
+    assert find_mentions("The 12 Angry Students met on Wall Street at 9 Street lamps") == []
+    real = ["At 221B Old Quill Street, Ara", "221b Old Quill St.", "7 Quill Road"]
+    (first,), (again,), (other,) = surrogates(spark, real)
+    assert shape(first) == "000A Aaa Aaaaa" and first != "221B Old Quill"
+    assert again.lower() == first.lower() and re.fullmatch("[1-9] [A-Z][a-z]{4}", other)
+
+
 def test_crowded_formats_stay_distinct_and_avoid_real_values(spark):
     values = [f"1.{a}.{b}.{c}" for a in range(1, 10) for b in range(1, 10) for c in range(1, 8)]
     values += [f"{a}@{b}.org" for a in "aeiou" for b in "aeiou"]
