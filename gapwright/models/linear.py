@@ -184,7 +184,7 @@ def leave_one_group_out(df: DataFrame, target: str, features: Sequence[str], by:
     """
     columns = [*features, target]
     rows = df.filter(all_finite(columns) & F.col(by).isNotNull())
-    folds = Lookup(_fits_without_each(group_moments(rows, columns, F.col(by))), ["_group"])
+    folds = Lookup(_fits_without_each(rows, columns, by), ["_group"])
     scored = folds.attach(rows.select(*dict.fromkeys([by, *columns])), on=[F.col(by)])
     scored = scored.filter(F.isnotnull("_intercept"))
     terms = (F.col(name) * F.col("_weights")[place] for place, name in enumerate(features))
@@ -209,22 +209,48 @@ def _complete_moments(df: DataFrame, columns: Sequence[str]) -> tuple[Moments, n
 
     moments = fetch(complete)
     if moments.n_rows.item() and not np.isfinite(moments.covariances).all():
-        largest = complete.agg(*(F.max(F.abs(finite(name))) for name in columns)).first()
-        units = np.maximum(np.array(largest) / _LARGEST_SAFE, 1)
-        scaled = {name: F.col(name) / unit for name, unit in zip(columns, units.tolist())}
-        moments = fetch(complete.withColumns(scaled))
+        scaled, units = _in_safe_units(complete, columns)
+        moments = fetch(scaled)
     return moments, units
 
 
-def _fits_without_each(groups: DataFrame) -> DataFrame:
-    """For each row of ``group_moments``, the fit of the last column on all other groups.
+def _in_safe_units(rows: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, np.ndarray]:
+    """``rows`` with ``columns`` in units whose squares cannot overflow, and these units."""
+    largest = rows.agg(*(F.max(F.abs(finite(name))) for name in columns)).first()
+    units = np.maximum(np.array(largest) / _LARGEST_SAFE, 1)
+    scaled = {name: F.col(name) / unit for name, unit in zip(columns, units.tolist())}
+    return rows.withColumns(scaled), units
+
+
+def _stored_moments(
+    complete: DataFrame, columns: Sequence[str], by: str
+) -> tuple[DataFrame, int, np.ndarray]:
+    """Each group's moments, the number of groups, and units as ``_complete_moments`` gives them."""
+    labelled, units = complete.withColumn("_group", F.col(by)), np.ones(len(columns))
+    # Spark orders NaN above every number.
+    is_far = F.exists("means", lambda mean: F.abs(mean) > _LARGEST_SAFE)
+    is_wide = F.array_max("covariances") > _LARGEST_SAFE**2
+
+    def store(rows: DataFrame) -> tuple[DataFrame, dict]:
+        counts = {"n_groups": F.count("*"), "n_unsafe": F.count_if(is_far | is_wide)}
+        return materialize_measuring(group_moments(rows, columns, F.col("_group")), **counts)
+
+    groups, measured = store(labelled)
+    if measured["n_unsafe"]:
+        scaled, units = _in_safe_units(labelled, columns)
+        groups, measured = store(scaled)
+    return groups, measured["n_groups"], units
+
+
+def _fits_without_each(complete: DataFrame, columns: Sequence[str], by: str) -> DataFrame:
+    """For each group, the fit of the last of ``columns`` on the rows of all other groups.
 
     The n groups are dealt into about the root of n bins. Only the bins' totals are fetched, and the
     task of a bin pools the other bins with the other groups of its own.
     """
-    groups, measured = materialize_measuring(groups, n_groups=F.count("*"))
-    own_bin = F.pmod(F.xxhash64("group"), F.lit(math.isqrt(measured["n_groups"]) + 1))
-    bins = groups.filter(F.lit(measured["n_groups"] >= 3)).withColumn("bin", own_bin).groupBy("bin")
+    groups, n_groups, units = _stored_moments(complete, columns, by)
+    own_bin = F.pmod(F.xxhash64("group"), F.lit(math.isqrt(n_groups) + 1))
+    bins = groups.filter(F.lit(n_groups >= 3)).withColumn("bin", own_bin).groupBy("bin")
 
     def total(rows: pa.Table) -> pa.Table:
         pooled = pa.table(Moments.from_arrow(rows.sort_by("group")).pooled().to_arrow())
@@ -240,9 +266,9 @@ def _fits_without_each(groups: DataFrame) -> DataFrame:
             {
                 "_group": rows["group"],
                 "_n_train": [one.n_rows.item() for one in training],
-                "_mean": [one.means[0, -1] for one in training],
-                "_intercept": intercepts,
-                "_weights": weights,
+                "_mean": [one.means[0, -1] * units[-1] for one in training],
+                "_intercept": np.array(intercepts) * units[-1],
+                "_weights": list(np.array(weights) * units[-1] / units),
             }
         )
 

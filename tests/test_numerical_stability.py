@@ -61,6 +61,14 @@ def test_a_value_whose_square_overflows_can_be_fitted(spark):
     assert (1e200 * model.weights["a"], model.weights["b"]) == pytest.approx((1, 2))
 
 
+@pytest.mark.parametrize("n_groups", [4, 20])
+def test_a_value_whose_square_overflows_does_not_spoil_the_other_groups(spark, n_groups):
+    rows = [(n % n_groups, 1.0 if n else 1e200, float(n), 2.0 * n + (n == 0)) for n in range(20)]
+    table = spark.createDataFrame(rows, "g int, a double, b double, y double")
+    found = leave_one_group_out(table, "y", ["a", "b"], "g").filter("g > 0").collect()
+    assert [row.rmse for row in found] == pytest.approx([0] * (n_groups - 1), abs=1e-9)
+
+
 def chained_by_numpy(values: np.ndarray, sweeps: int) -> np.ndarray:
     gaps = np.isnan(values)
     values = np.where(gaps, np.nanmean(values, axis=0), values)
