@@ -2,7 +2,8 @@
 
 Menus, footers and licence lines recur in many documents of one host. Normalised lines are hashed
 and counted per host, the frequent ones are removed, and a document that has little else is
-rejected. Only hashes are shuffled, and everything is Spark SQL.
+rejected. Lines are shuffled only as hashes, and texts only if their lists of frequent lines are too
+large to broadcast. Everything is Spark SQL.
 """
 
 from dataclasses import dataclass
@@ -23,7 +24,7 @@ from gapwright.llm.expressions import (
 )
 from gapwright.operators.lookup import Lookup
 from gapwright.operators.reshape import named
-from gapwright.storage.workspace import materialize
+from gapwright.storage.workspace import discard, materialize
 
 SYMBOL = "[#*$%&|<>]"
 _WINDOW_WORDS = 3
@@ -35,9 +36,8 @@ class QualityRules:
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    # A line is removed if more texts of its host hold it than both of these allow.
+    # A line is removed if more texts of its host hold it than this, however large the host is.
     max_line_texts: int = 4
-    max_line_share: float = 0.001
     # A document is depleted if what is left of it falls below either of these.
     min_words_left: int = 25
     min_percent_left: int = 30
@@ -59,7 +59,7 @@ def judge_documents(
     """
     rows = docs.select(
         F.struct("*").alias("document"), F.col(host).alias("host"), text_or_empty().alias("text")
-    )
+    ).withColumn("text_hash", F.xxhash64("text"))
     text = F.col("text")
     measured = frequent_lines(rows, rules).attach(rows).select(
         "document",
@@ -88,27 +88,22 @@ def keep_quality(
 
 
 def frequent_lines(rows: DataFrame, rules: QualityRules) -> Lookup:
-    """Per ``host`` that has any, the sorted hashes of the lines to remove, as ``frequent``.
+    """Per ``host`` and ``text_hash``, the sorted hashes of any lines to remove, as ``frequent``.
 
-    However large a host is, it has at most its mean lines per text / ``max_line_share`` of them.
+    A list holds only lines of its own text, so none grows with the host. A line that a great many
+    texts hold is counted in parts, and as a lookup's hot key it overloads no task.
     """
-    # Every text also holds the null line, whose count is thus the number of the host's texts.
-    lines = F.transform(F.split("text", "\n"), _line_hash)
-    held = rows.select(
-        "host",
-        F.xxhash64("text").alias("text_hash"),
-        F.array_union(lines, F.array(F.lit(None).cast("bigint"))).alias("lines"),
-    )
-    distinct = held.select("host", "text_hash", F.explode_outer("lines").alias("line")).distinct()
-    counts = distinct.groupBy("host", "line").agg(F.count("*").alias("n_texts"))
-    counts = materialize(counts.filter(F.col("n_texts") > rules.max_line_texts))
-    sizes = counts.filter(F.isnull("line")).select("host", F.col("n_texts").alias("host_texts"))
-    sized = Lookup(sizes, ["host"], match_nulls=True).attach(counts)
-    frequent = sized.filter(
-        F.isnotnull("line") & (F.col("n_texts") > rules.max_line_share * F.col("host_texts"))
-    )
-    lists = frequent.groupBy("host").agg(F.sort_array(F.collect_list("line")).alias("frequent"))
-    return Lookup(lists, ["host"], match_nulls=True)
+    lines = F.array_distinct(F.transform(F.split("text", "\n"), _line_hash))
+    held = rows.select("host", "text_hash", F.explode_outer(lines).alias("line"))
+    held = materialize(held.dropna(subset="line").distinct())
+    counts = held.groupBy("host", "line").agg(F.count("*").alias("n_texts"))
+    over_limit = counts.filter(F.col("n_texts") > rules.max_line_texts)
+    frequent = Lookup(over_limit, ["host", "line"], match_nulls=True)
+    per_text = frequent.attach(held).dropna(subset="n_texts").groupBy("host", "text_hash")
+    listed = per_text.agg(F.sort_array(F.collect_list("line")).alias("frequent"))
+    lists = Lookup(listed, ["host", "text_hash"], match_nulls=True)
+    discard(held, frequent.table)
+    return lists
 
 
 def _line_hash(line: Column) -> Column:

@@ -9,12 +9,9 @@ WITH docs AS (
     ) AS normalised
   FROM (SELECT doc_id, source, md5(body) AS text_id, unnest(string_split(body, chr(10))) AS line FROM docs)
   WHERE n_words > 0
-), hosts AS (
-  SELECT source AS host, count(DISTINCT body) AS n_texts FROM docs GROUP BY source
 ), frequent AS (
-  SELECT source, normalised FROM lines JOIN hosts ON source IS NOT DISTINCT FROM host
-  GROUP BY source, normalised, n_texts
-  HAVING count(DISTINCT text_id) > greatest(4, 0.001 * n_texts)
+  SELECT source, normalised FROM lines GROUP BY source, normalised
+  HAVING count(DISTINCT text_id) > 4
 ), by_lines AS (
   SELECT doc_id, count(*) - count(DISTINCT line) AS n_dup_lines, count(f.normalised) AS n_removed,
     sum(if(f.normalised IS NULL, n_words, 0)) AS n_left

@@ -51,11 +51,22 @@ def test_lines_frequent_on_a_host_go_and_depleted_documents_are_rejected(spark,
     assert not re.search("Python|Pandas|Arrow", plan_of(kept))
 
 
-def test_a_line_must_also_exceed_its_share_of_the_host(spark):
+def test_a_line_must_exceed_the_limit_to_go(spark):
     texts = [prose(n, 60) + "\nrare" * (n < 5) + "\ncommon" * (n < 6) for n in range(50)]
-    judged = judge_documents(documents(spark, texts), rules=QualityRules(max_line_share=0.1))
+    judged = judge_documents(documents(spark, texts), rules=QualityRules(max_line_texts=5))
     assert_rows(judged.select("clean_text"), [(text.replace("\ncommon", ""),) for text in texts])
 
 
+def test_a_large_host_has_the_same_line_limit_as_a_small_one(spark, any_lookup_size):
+    in_five, in_four = prose(10, 60), prose(11, 60)
+    texts = [f"{prose(n, 10)}\n{in_five if n < 5 else in_four}" for n in range(9)]
+    rows = [(n, text, host) for n, text in enumerate(texts) for host in ("small", "large", None)]
+    wanted = [(n, host, n >= 5, text if n >= 5 else prose(n, 10)) for n, text, host in rows]
+    rows += [(0, texts[0], "lone"), *((n, prose(n, 4), "large") for n in range(100, 6100))]
+    judged = judge_documents(document_rows(spark, rows)).filter("document.doc_id < 100")
+    shown = judged.select("document.doc_id", "document.source", "kept", "clean_text")
+    assert_rows(shown, [*wanted, (0, "lone", True, texts[0])])
+
+
 def test_an_empty_table_stays_empty(spark):
     assert keep_quality(documents(spark, [])).count() == 0
