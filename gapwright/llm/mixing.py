@@ -4,7 +4,8 @@ Each source's documents are shuffled, laid end to end, once per epoch, and cut i
 numbers of words. Golden-ratio points give every slot of the mix to a source, so that any stretch of
 slots has nearly the proportions of the whole. A source's n-th slot takes its n-th block.
 
-Only ids and sizes are shuffled, every source is spread over all tasks, and everything is Spark SQL.
+The schedule shuffles only ids and sizes; texts move only to be put in its order. Every source is
+spread over all tasks, and everything is Spark SQL.
 """
 
 import math
@@ -62,6 +63,7 @@ class Mix:
 
     def __init__(self, docs: DataFrame, plan: MixPlan = MixPlan()):
         self._rows = Corpus.of(docs).rows
+        self._block_words = plan.block_words
         size = word_count(text_or_empty()).alias("size")
         self._sizes = materialize(self._rows.select("doc_id", "source", size))
         self._sources = Lookup(
@@ -77,17 +79,28 @@ class Mix:
         )
 
     def account(self) -> DataFrame:
-        """Per document: size, its source's size and target, and the words taken, with repeats."""
-        taken = self.pieces.groupBy("doc_id").agg(F.sum("n_words").alias("taken"))
-        listed = self._sources.attach(self._sizes).join(taken, "doc_id", "left")
-        return listed.select(
-            "doc_id", "size", "source_size", "target", F.zeroifnull("taken").alias("taken")
+        """Per document: size, its source's size and target, and the words taken, with repeats.
+
+        ``first_slot`` is where the mix first has the document, and null if it is never taken.
+        """
+        taken = self.pieces.groupBy("doc_id").agg(
+            F.sum("n_words").alias("taken"), F.min("slot").alias("first_slot")
         )
+        listed = self._sources.attach(self._sizes).join(taken, "doc_id", "left")
+        filled = listed.withColumn("taken", F.zeroifnull("taken"))
+        return filled.select("doc_id", "size", "source_size", "target", "taken", "first_slot")
 
     def documents(self) -> DataFrame:
-        """The input's rows, each as often as it is taken; a source's last one may be cut short."""
-        uses = self.pieces.groupBy("doc_id", "epoch", "size").agg(F.sum("n_words").alias("n_words"))
+        """The input's rows, each as often as it is taken; a source's last one may be cut short.
+
+        They are range-partitioned and sorted by the slot and offset at which each use begins.
+        """
+        place = F.col("slot") * self._block_words + F.col("offset")
+        uses = self.pieces.groupBy("doc_id", "epoch", "size").agg(
+            F.sum("n_words").alias("n_words"), F.min(place).alias("place")
+        )
         rows = self._rows.select("doc_id", F.struct("*").alias("row")).join(uses, "doc_id")
+        rows = rows.orderBy("place")
         spaced_words = F.split("row.text", r"(?<=\S)(?=\s)")
         opening = F.array_join(F.slice(spaced_words, 1, F.col("n_words").cast("int")), "")
         text = F.when(F.col("n_words") < F.col("size"), opening).otherwise(F.col("row.text"))

@@ -107,7 +107,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mix the sources as ``TRAINING_MIX`` says, and count the words taken of each document."""
+    """Mix the sources as ``TRAINING_MIX`` says; list each document's share and first slot."""
     return Mix(read_table(spark, data_dir, "documents"), TRAINING_MIX).account()
 
 

@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from gapwright.llm.mixing import Mix, MixPlan, golden_step
@@ -67,10 +68,28 @@ def test_documents_are_repeated_and_cut_as_scheduled_in_any_row_order(spark, mix
     assert Counter(again) == Counter(taken)
 
 
+def test_the_account_gives_the_first_slot_of_each_document(mix, rows):
+    first_slots = {}
+    for piece in sorted(mix.pieces.collect(), key=lambda piece: piece[:2]):
+        first_slots.setdefault(piece.doc_id, piece.slot)
+    found = {row.doc_id: row.first_slot for row in mix.account().collect()}
+    assert found == {doc_id: first_slots.get(doc_id) for doc_id, _, _ in rows}
+
+
+def test_documents_are_written_in_the_order_of_the_schedule(spark, mix, tmp_path):
+    pieces = sorted(mix.pieces.collect(), key=lambda piece: piece[:2])
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        mix.documents().write.parquet(str(tmp_path / "mix"))
+    parts = sorted((tmp_path / "mix").glob("part-*"))
+    written = [doc_id for part in parts for doc_id in pq.read_table(part)["doc_id"].to_pylist()]
+    assert written == [piece.doc_id for piece in pieces if piece.first_word == 0]
+    assert len(parts) > 1
+
+
 @pytest.mark.parametrize("texts", [[], [None, " "]])
 def test_a_table_without_words_gives_an_empty_mix(spark, texts):
     account = Mix(documents(spark, texts), PLAN).account().collect()
-    assert [row[1:] for row in account] == [(0, 0, 0.0, 0)] * len(texts)
+    assert [row[1:] for row in account] == [(0, 0, 0.0, 0, None)] * len(texts)
 
 
 def test_the_golden_step_reaches_every_point():
