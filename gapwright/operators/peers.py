@@ -1,8 +1,9 @@
 """The exact nearest neighbours of all points in a few dimensions.
 
-A k-d tree over a sample cuts the space into cells of about equal numbers of points. A point's own
-cell bounds how far its neighbours can be, and it then visits only the cells within that reach. The
-sample only balances the work, and never affects a result.
+A k-d tree cuts the space into cells of about equal numbers of points. A point's own cell bounds how
+far its neighbours can be, and it then visits only the cells within that reach. The top levels grow
+from a sample of bounded size, and each deeper one is a table of medians that the executors compute.
+The cuts only balance the work, and never affect a result.
 """
 
 import math
@@ -10,17 +11,19 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gapwright.functions.splits import DEFAULT_SEED
 from gapwright.operators.lookup import Lookup
 from gapwright.session import ship_with_tasks
-from gapwright.storage.workspace import materialize, materialize_measuring
+from gapwright.storage.workspace import discard, materialize, materialize_measuring
 
 ship_with_tasks(__name__)
 
+_SAMPLED_LEVELS = 10
 _SAMPLED_PER_CELL = 16
+_MEDIAN_ACCURACY = 100
 _VISITORS_AT_ONCE = 256
 
 
@@ -39,10 +42,12 @@ def nearest_peers(
     candidates, measured = materialize_measuring(
         placed.withColumn("no", no).filter(F.col("no") <= k + 1), n_points=F.count("*")
     )
-    share = min(1.0, _SAMPLED_PER_CELL / cell_points)
-    sample = candidates.select(*axes).sample(share, DEFAULT_SEED)
     depth = math.ceil(math.log2(max(measured["n_points"] / cell_points, 1)))
-    tree = _grow_tree(_matrix(sample.toArrow(), axes), depth)
+    top_depth = min(depth, _SAMPLED_LEVELS)
+    n_sampled = _SAMPLED_PER_CELL * 2**top_depth
+    share = n_sampled / max(measured["n_points"], n_sampled)
+    sample = candidates.select(*axes).sample(share, DEFAULT_SEED).limit(2 * n_sampled)
+    tree = _grow_tree(_matrix(sample.toArrow(), axes), top_depth)
 
     def with_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -53,8 +58,9 @@ def nearest_peers(
         own = _matrix(cell, axes)
         visitors = own[cell["no"].to_numpy() == 1]
         reach = _nearest(visitors, own, k + 1)[1].max(axis=1) * (1 + 1e-12)
-        rows, cells = _cells_within(tree, visitors, reach + (0 if len(own) > k else np.inf))
-        return pa.table({**dict(zip(axes, visitors[rows].T)), "cell": cells})
+        reach += 0 if len(own) > k else np.inf
+        rows, cells = _cells_within(tree, visitors, reach)
+        return pa.table({**dict(zip(axes, visitors[rows].T)), "reach": reach[rows], "cell": cells})
 
     def meet(visiting: pa.Table, cell: pa.Table) -> pa.Table:
         found, distances = _nearest(_matrix(visiting, axes), _matrix(cell, axes), k + 1)
@@ -64,7 +70,15 @@ def nearest_peers(
 
     in_cell = f"peer_key string, {position}, no int, cell bigint"
     cells = materialize(candidates.mapInArrow(with_cells, in_cell))
-    visitors = cells.groupBy("cell").applyInArrow(visits, f"{position}, cell bigint")
+    deeper: list[Lookup] = []
+    for _ in range(top_depth, depth):
+        deeper.append(Lookup(_median_cuts(cells, axes), ["cell"]))
+        earlier, cells = cells, materialize(_descend(cells, deeper[-1], axes, F.lit(0.0)))
+        discard(earlier)
+    visitors = cells.groupBy("cell").applyInArrow(visits, f"{position}, reach double, cell bigint")
+    for cuts in deeper:
+        visitors = visitors if cuts.is_small else materialize(visitors)
+        visitors = _descend(visitors, cuts, axes, F.col("reach"))
     meetings = visitors.groupBy("cell").cogroup(cells.groupBy("cell"))
     met = meetings.applyInArrow(meet, f"{position}, distance double, peer_key string")
     nearest = F.slice(F.sort_array(F.collect_list(F.struct("distance", "peer_key"))), 1, k + 1)
@@ -97,6 +111,26 @@ def _grow_tree(sample: np.ndarray, depth: int) -> list[tuple[np.ndarray, np.ndar
     return levels
 
 
+def _median_cuts(cells: DataFrame, axes: Sequence[str]) -> DataFrame:
+    """Per cell, an axis and its median as the cut: the one beyond which its points spread most."""
+
+    def option(no: int) -> Column:
+        quantiles = F.percentile_approx(axes[no], [0.5, 0.75, 1.0], _MEDIAN_ACCURACY)
+        median = quantiles[0]
+        spreads = quantiles[1] - median, quantiles[2] - median
+        return F.struct(*spreads, F.lit(no).alias("axis"), median.alias("cut"))
+
+    best = F.array_max(F.array(*map(option, range(len(axes)))))
+    return cells.groupBy("cell").agg(best.alias("best")).select("cell", "best.axis", "best.cut")
+
+
+def _descend(rows: DataFrame, cuts: Lookup, axes: Sequence[str], reach: Column) -> DataFrame:
+    """Each row once for every half of its cell that lies within its reach."""
+    beyond, left = F.get(F.array(*axes), "axis") - F.col("cut"), 2 * F.col("cell")
+    halves = F.array(F.when(beyond <= reach, left), F.when(beyond > -reach, left + 1))
+    return cuts.attach(rows).withColumn("cell", F.explode(F.array_compact(halves)))[rows.columns]
+
+
 def _cells_within(
     tree: list[tuple[np.ndarray, np.ndarray]], points: np.ndarray, reach: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:

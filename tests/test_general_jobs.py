@@ -11,7 +11,7 @@ import pytest
 from gapwright.jobs.model_repairs import AWARD_FEATURES, recipe_repair_job
 from gapwright.jobs.profiling import profile_tables
 from gapwright.jobs.varying_files import extra_columns_clean_job
-from gapwright.operators.peers import nearest_peers
+from gapwright.operators.peers import _grow_tree, nearest_peers
 from gapwright.plans.investment import investment_panel_regression
 from gapwright.plans.rules import DEGREE_SERIES
 from gapwright.sources import catalog
@@ -71,6 +71,22 @@ def test_no_nearer_peer_is_missed_across_cells_or_at_a_crowded_position(spark, n
     assert len({(row.key, row.peer_key) for row in peers if row.key != row.peer_key}) == len(peers)
 
 
+def test_levels_below_a_bounded_sample_lose_no_peer(spark, monkeypatch, any_lookup_size):
+    def grow_from_few(sample, depth):
+        assert len(sample) <= 64 and depth == 1
+        return _grow_tree(sample, depth)
+
+    monkeypatch.setattr("gapwright.operators.peers._grow_tree", grow_from_few)
+    monkeypatch.setattr("gapwright.operators.peers._SAMPLED_LEVELS", 1, raising=False)
+    values = np.random.default_rng(3).lognormal(0, 2, (120, 3)).round(1)
+    values[::7] = values[0]
+    rows = [(f"p{no:03}", *at) for no, at in enumerate(values.tolist())]
+    table = spark.createDataFrame(rows, ["key", *"xyz"])
+    peers = sorted(nearest_peers(table, "key", list("xyz"), k=5, cell_points=16).collect())
+    distances = np.sort(np.linalg.norm(values[:, None] - values, axis=2))
+    assert [row.distance for row in peers] == pytest.approx(distances[:, 1:6].ravel().tolist())
+
+
 def test_undeclared_columns_are_carried_through_or_refused(spark, tmp_path):
     # Deliveries, made up for the test.
     contents = [
