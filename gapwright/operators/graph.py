@@ -6,13 +6,10 @@ Every pass is written to the shared folder, so a lost executor costs at most one
 import logging
 from itertools import count
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapwright.operators.lookup import Lookup
-from gapwright.settings import ROWS_PER_TASK
 from gapwright.storage.workspace import discard, materialize, materialize_measuring
 
 log = logging.getLogger(__name__)
@@ -64,27 +61,30 @@ def with_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Add ``component`` to rows with a ``node``: one of the nodes that ``(a, b)`` links tie it to.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass every node merges
-    into the neighbour with the least hash, which shrinks the graph by a constant share. Once the
-    links that are left have been counted and fit in a task, that task merges the rest.
+    into the neighbour with the least hash, which shrinks the graph by a constant share. Passes go
+    on until no link is left, so no task ever has to hold the whole graph.
     """
     merges: list[Lookup] = []
     links, n_links = _distinct_links(links)
-    while n_links > ROWS_PER_TASK.of(nodes.sparkSession):
+    while n_links:
         log.info("contracting a graph of %d links", n_links)
         merge = Lookup(_least_neighbours(links, salt=len(merges)), ["merged"])
         merges.append(merge)
         earlier, halfway = links, materialize(_renamed(links, "a", merge))
         links, n_links = _distinct_links(_renamed(halfway, "b", merge))
         discard(earlier, halfway)
+    discard(links)
+    alone = nodes.withColumn("component", F.col("node"))
+    if not merges:
+        return alone
 
     # Chaining the merges from the last, smallest one backwards keeps the total work linear.
-    roots = Lookup(_merge_few_links(links), ["merged"])
-    discard(links)
+    roots = merges.pop()
     for merge in reversed(merges):
         chained = _renamed(merge.table.toDF("merged", "component"), "component", roots)
         earlier, roots = roots.table, Lookup(chained.toDF("merged", "merged_into"), ["merged"])
         discard(earlier, merge.table)
-    labelled = _renamed(nodes.withColumn("component", F.col("node")), "component", roots)
+    labelled = _renamed(alone, "component", roots)
     return labelled if roots.is_small else materialize(labelled)
 
 
@@ -106,22 +106,6 @@ def _least_neighbours(links: DataFrame, salt: int) -> DataFrame:
     return ends.groupBy("merged").agg(F.min_by("lesser", "hash").alias("merged_into"))
 
 
-def _merge_few_links(links: DataFrame) -> DataFrame:
-    """For each linked node, the least one that it is connected to. The links must fit in a task."""
-
-    # Nested, so that it is shipped by value and executors need not import this package.
-    def merge(few: pa.Table) -> pa.Table:
-        nodes, ends = np.unique([few["a"].to_numpy(), few["b"].to_numpy()], return_inverse=True)
-        root = np.arange(len(nodes))
-        while (root[ends[0]] != root[ends[1]]).any():
-            np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
-            while (root != root[root]).any():
-                root = root[root]
-        return pa.table({"merged": nodes, "merged_into": nodes[root]})
-
-    return links.groupBy().applyInArrow(merge, "merged bigint, merged_into bigint")
-
-
 def _renamed(df: DataFrame, column: str, merge: Lookup) -> DataFrame:
     merged = merge.attach(df, on=[F.col(column)])
     return merged.withColumn(column, F.coalesce("merged_into", column)).drop("merged_into")

@@ -26,7 +26,7 @@ BROADCAST_BYTES = Setting("spark.gapwright.lookup.broadcastBytes", 64 * 2**20)
 # How many of a larger lookup's busiest keys skip the shuffle. Others have 0.1% of the rows at most.
 HOT_KEYS = Setting("spark.gapwright.lookup.hotKeys", 1000)
 
-# The most distinct values or links that one task gets as a unit. More than that are split up.
+# The most rows or distinct values that one task gets as a unit. More than that are split up.
 ROWS_PER_TASK = Setting("spark.gapwright.rowsPerTask", 500_000)
 
 # A delivered file of more bytes than this is parsed by many tasks.

@@ -140,6 +140,23 @@ def test_components_of_a_long_chain_a_star_and_a_lone_node(spark, any_task_size)
     assert set(map(frozenset, members.values())) == groups_of(nodes, links)
 
 
+@pytest.mark.parametrize("links", [[], [(0, 1), (1, 2), (4, 3), (5, 5)]])
+def test_even_a_small_graph_is_not_gathered_in_one_group(spark, monkeypatch, links):
+    nodes = spark.range(7).toDF("node")
+    group_by = type(nodes).groupBy
+
+    def group_by_some_key(table, *key):
+        assert key
+        return group_by(table, *key)
+
+    monkeypatch.setattr(type(nodes), "groupBy", group_by_some_key)
+    labelled = with_components(nodes, spark.createDataFrame(links, "a bigint, b bigint"))
+    members = defaultdict(set)
+    for node, component in labelled.collect():
+        members[component].add(node)
+    assert set(map(frozenset, members.values())) == groups_of(range(7), links)
+
+
 @pytest.mark.parametrize("length", [0, 3, 4, 40])
 def test_pointers_are_followed_to_their_end_or_flagged_as_loops(spark, length):
     chain = [(f"n{no + 1}", f"n{no}") for no in range(length)]
