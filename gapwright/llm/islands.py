@@ -4,6 +4,9 @@ Unrelated texts are all at Jaccard distance 1 from each other, so pivots cannot
 Shingles can: if all sets list their shingles rarest first, two linked sets share one of their
 prefixes. Texts tied together by such shingles form an island.
 
+In a large corpus unrelated texts share a rare shingle now and then, which would tie most islands
+into one. So prefixes are made a little longer, and each text leaves out its least telling shingles.
+
 Shingles travel in packed arrays, each at most once per batch, so a common one overloads no task.
 """
 
@@ -25,6 +28,7 @@ from gapwright.llm.arrays import (
     pack,
     packed_schema,
     release_memory,
+    scramble,
     unpack,
 )
 from gapwright.llm.corpus import Corpus
@@ -36,6 +40,12 @@ _BUCKET_BYTES = 2**24
 # To find lone texts, this many times the share of shingles that a prefix takes is looked at.
 _WATCHED_MARGIN = 1.6
 
+# A text leaves out one in so many of the shingles that it must share with any text it links with.
+_SPARE_ONE_IN = 16
+
+# What travels per shingle. Of the hashes of its holders, lead is the least and holders is the xor.
+_TALLY = ("fingerprint", "count", "lead", "holders", "sender")
+
 
 def lone_documents(corpus: Corpus, similarity: Similarity) -> DataFrame:
     """doc_id and n_shingles of texts that provably link with none: a whole prefix is theirs alone.
@@ -86,48 +96,64 @@ def lone_documents(corpus: Corpus, similarity: Similarity) -> DataFrame:
 
 
 def prefix_anchors(corpus: Corpus, similarity: Similarity) -> DataFrame:
-    """doc_id, n_shingles and anchors: for each shared shingle of its prefix, the first to hold it.
+    """doc_id, n_shingles and anchors: for the shared shingles of its prefix, who holds them.
 
-    Linked texts have an anchor in common, and a text without anchors links with none.
+    An anchor is a digest of all the holders of a shingle. Linked texts have an anchor in common,
+    and a text without anchors links with none. Shingles whose fingerprints collide are counted as
+    one, which can only tie more texts together.
     """
     n_parts = corpus.n_parts(_BATCH_BYTES)
     chunk = F.pmod(F.xxhash64("doc_id"), F.lit(n_parts))
     chunks = corpus.texts.withColumn("chunk", chunk).groupBy("chunk")
 
+    def keys_of(sets: ShingleSets) -> np.ndarray:
+        return _joined(bucket_of(sets.values, n_parts), sets.values)
+
     def chunk_counts(chunk: pa.Table) -> pa.Table:
         sets = ShingleSets.of(chunk["text"], similarity.width)
-        order = np.argsort(sets.values)
-        firsts = np.flatnonzero(opens_run(sets.values[order]))
-        shingles = sets.values[order[firsts]].view(np.int64)
+        keys = keys_of(sets)
+        order = np.argsort(keys)
+        firsts = np.flatnonzero(opens_run(keys[order]))
+        keys = keys[order[firsts]]
+        holders = scramble(chunk["doc_id"].to_numpy().view(np.uint64))[sets.owners[order]]
         counted = pack(
-            bucket_of(shingles, n_parts),
-            shingle=shingles,
+            keys >> 32,
+            fingerprint=keys.astype(np.int32),
             count=np.diff(firsts, append=len(order)).astype(np.int32),
-            anchor=np.minimum.reduceat(chunk["doc_id"].to_numpy()[sets.owners[order]], firsts),
-            chunk=np.full(len(shingles), chunk["chunk"][0].as_py(), np.int32),
+            lead=np.minimum.reduceat(holders >> 32, firsts).astype(np.int32),
+            holders=np.bitwise_xor.reduceat(holders, firsts).astype(np.int32),
+            sender=np.full(len(keys), chunk["chunk"][0].as_py(), np.int32),
         )
         return pa.table(counted)
 
     def shared_shingles(bucket: pa.Table) -> pa.Table:
-        shingles, counts, anchors, askers = unpack(bucket, "shingle", "count", "anchor", "chunk")
-        order = np.argsort(shingles)
-        opens = opens_run(shingles[order])
+        prints, counts, leads, holders, askers = unpack(bucket, *_TALLY)
+        order = np.argsort(prints)
+        opens = opens_run(prints[order])
         firsts, run = np.flatnonzero(opens), np.cumsum(opens) - 1
-        totals = np.add.reduceat(counts[order], firsts, dtype=np.int64)[run]
-        anchors, shared = np.minimum.reduceat(anchors[order], firsts)[run], totals > 1
-        answers = {"shingle": shingles[order], "count": totals, "anchor": anchors}
-        return pa.table(pack(askers[order][shared], **{k: v[shared] for k, v in answers.items()}))
+        totals = np.add.reduceat(counts[order], firsts, dtype=np.int64)
+        shared, run = order[totals[run] > 1], run[totals[run] > 1]
+        answers = pack(
+            askers[shared],
+            fingerprint=prints[shared],
+            count=np.minimum(totals, np.iinfo(np.int32).max).astype(np.int32)[run],
+            lead=np.minimum.reduceat(leads[order].view(np.uint32), firsts).view(np.int32)[run],
+            holders=np.bitwise_xor.reduceat(holders[order], firsts)[run],
+            sender=np.full(len(run), bucket["bucket"][0].as_py(), np.int32),
+        )
+        return pa.table(answers)
 
     def anchored(chunk: pa.Table, answers: pa.Table) -> pa.Table:
         sets = ShingleSets.of(chunk["text"], similarity.width)
-        anchors = _anchors(sets, similarity, *unpack(answers, "shingle", "count", "anchor"))
+        prints, counts, leads, holders, buckets = unpack(answers, *_TALLY)
+        answer = pc.index_in(keys_of(sets), pa.array(_joined(buckets, prints))).fill_null(-1)
+        anchors = _anchors(sets, similarity, answer.to_numpy(), counts, _joined(leads, holders))
         release_memory()
         return pa.table({"doc_id": chunk["doc_id"], "n_shingles": sets.sizes, "anchors": anchors})
 
-    asked = packed_schema(shingle="bigint", count="int", anchor="bigint", chunk="int")
-    answered = packed_schema(shingle="bigint", count="bigint", anchor="bigint")
-    buckets = chunks.applyInArrow(chunk_counts, asked).groupBy("bucket")
-    answers = buckets.applyInArrow(shared_shingles, answered).groupBy("bucket")
+    tallies = packed_schema(**dict.fromkeys(_TALLY, "int"))
+    buckets = chunks.applyInArrow(chunk_counts, tallies).groupBy("bucket")
+    answers = buckets.applyInArrow(shared_shingles, tallies).groupBy("bucket")
     return chunks.cogroup(answers).applyInArrow(
         anchored, "doc_id bigint, n_shingles bigint, anchors array<bigint>"
     )
@@ -136,17 +162,34 @@ def prefix_anchors(corpus: Corpus, similarity: Similarity) -> DataFrame:
 def _anchors(
     sets: ShingleSets,
     similarity: Similarity,
-    shingles: np.ndarray,
+    answer: np.ndarray,
     counts: np.ndarray,
     anchors: np.ndarray,
 ) -> pa.ListArray:
-    """Each set's distinct anchors, given the count and anchor of every shingle that is shared."""
-    answer = pc.index_in(sets.values.view(np.int64), pa.array(shingles)).fill_null(-1).to_numpy()
+    """Each set's distinct anchors. ``answer`` is a shingle's place in the other two arrays, or -1.
+
+    A prefix grows by as many shingles as the set and its largest possible partner may leave out
+    together. Two linked prefixes then share more than both leave out, whichever those are. A set
+    leaves out the shingles whose lead leads the fewest of its others, as a stranger does.
+    """
+    n_spare = sets.sizes * similarity.percent // (100 * _SPARE_ONE_IN)
+    n_needed = similarity.prefix_sizes(sets.sizes)
+    n_taken = n_needed + n_spare + sets.sizes // _SPARE_ONE_IN
     each = []
-    for (start, stop), n_prefix in zip(pairwise(sets.bounds), similarity.prefix_sizes(sets.sizes)):
+    for number, (start, stop) in enumerate(pairwise(sets.bounds)):
         shared = answer[start:stop][answer[start:stop] >= 0]
         n_private = stop - start - len(shared)
-        rarest = np.argsort(counts[shared], kind="stable")[: max(n_prefix - n_private, 0)]
-        each.append(np.unique(anchors[shared[rarest]]))
+        if n_private >= n_needed[number]:
+            each.append(anchors[:0])
+            continue
+        rarest = np.argsort(counts[shared], kind="stable")[: n_taken[number] - n_private]
+        _, lead, n_led = np.unique(anchors[shared] >> 32, return_inverse=True, return_counts=True)
+        telling = rarest[np.argsort(n_led[lead[rarest]], kind="stable")[n_spare[number] :]]
+        each.append(np.unique(anchors[shared[telling]]))
     bounds = bounds_of(list(map(len, each))).astype(np.int32)
     return pa.ListArray.from_arrays(bounds, np.concatenate(each))
+
+
+def _joined(upper: np.ndarray, lower: np.ndarray) -> np.ndarray:
+    """64-bit numbers made of the low 32 bits of each."""
+    return upper.astype(np.int64) << 32 | lower.astype(np.uint32)

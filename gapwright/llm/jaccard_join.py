@@ -4,8 +4,11 @@
 at once and level by level, as ``voronoi`` describes. A region that fits continues the same
 recursion in its task. One that pivots fail to shrink is cut into tiles, so no pair is ever lost.
 Equal texts enter once, and tasks return a row per text, never the pairs.
+
+Every step stores its result and frees its shuffle files, so the disk holds one step's at a time.
 """
 
+import math
 from functools import reduce
 from itertools import pairwise
 
@@ -21,12 +24,21 @@ from gapwright.llm.shingles import Similarity
 from gapwright.llm.voronoi import LEFT, N_PIVOTS, RIGHT, WHOLE, RegionJoin
 from gapwright.operators.graph import with_components
 from gapwright.operators.lookup import Lookup
-from gapwright.storage.workspace import materialize, materialize_measuring
+from gapwright.session import session_settings
+from gapwright.storage.workspace import discard, materialize, materialize_measuring
 
 # What a text costs a task besides its shingles, in shingles.
 _TEXT_LOAD = 50
 _LINKS = "doc_id bigint, root bigint, n_links bigint"
 
+# Tiles repeat texts, so they are shuffled in waves: a shingle for every so many bytes of the
+# corpus, but at least so many task loads.
+_WAVE_BYTES_PER_SHINGLE = 16
+_MIN_WAVE_LOADS = 256
+
+# Without this, shuffle files stay until the JVM happens to collect its garbage.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def near_duplicate_classes(
     docs: DataFrame,
@@ -43,7 +55,8 @@ def near_duplicate_classes(
     ``count_links`` adds n_links, the number of other documents that each one links with. The pairs
     within a group of near copies must then all be examined, though none is ever stored.
     """
-    lone, others = _classes(Corpus.of(docs), similarity, count_links, task_shingles)
+    with session_settings(docs.sparkSession, _FREE_SHUFFLES):
+        lone, others = _classes(Corpus.of(docs), similarity, count_links, task_shingles)
     alone = {"component_id": F.col("doc_id"), "n_links": F.lit(0).cast("bigint")}
     classes = lone.withColumns(alone).unionByName(others)
     return classes if count_links else classes.drop("n_links")
@@ -54,7 +67,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows of ``docs`` that have the least id of their ``near_duplicate_classes``."""
     corpus = Corpus.of(docs)
-    _, others = _classes(corpus, similarity, False, task_shingles)
+    with session_settings(docs.sparkSession, _FREE_SHUFFLES):
+        _, others = _classes(corpus, similarity, False, task_shingles)
     followers = others.filter(F.col("doc_id") != F.col("component_id")).select("doc_id")
     return Lookup(followers, ["doc_id"]).unmatched(corpus.rows)
 
@@ -63,21 +77,22 @@ def _classes(
     corpus: Corpus, similarity: Similarity, count_links: bool, capacity: int
 ) -> tuple[DataFrame, DataFrame]:
     """The documents that are provably alone, and the classes of all others."""
-    lone = Lookup(lone_documents(corpus, similarity), ["doc_id"])
-    others = materialize(lone.unmatched(corpus.texts).withColumn("digest", F.sha2("text", 256)))
+    lone = materialize(lone_documents(corpus, similarity))
+    # Most documents are alone, so the ids of the others can be broadcast for a far larger corpus.
+    unproven = Lookup(corpus.texts.select("doc_id").join(lone, "doc_id", "left_anti"), ["doc_id"])
+    digested = materialize(unproven.matched(corpus.texts).withColumn("digest", F.sha2("text", 256)))
     distinct, measured = materialize_measuring(
-        others.groupBy("digest").agg(
+        digested.groupBy("digest").agg(
             F.min("doc_id").alias("doc_id"),
             F.count("*").alias("copies"),
             F.first("text").alias("text"),
         ),
         n_bytes=F.zeroifnull(F.sum(F.octet_length("text"))),
     )
+    others = materialize(digested.drop("text"))
+    discard(digested)
     anchored = materialize(prefix_anchors(Corpus(distinct, measured["n_bytes"]), similarity))
-    islands = _connected(
-        anchored.filter(F.size("anchors") > 0), anchored.select("doc_id", F.explode("anchors"))
-    )
-    placed = Lookup(islands.select("doc_id", "n_shingles", "component"), ["doc_id"])
+    placed = Lookup(_islands(anchored), ["doc_id"])
     members = placed.attach_for_reuse(distinct).dropna(subset="component").select(
         F.col("component").cast("string").alias("region"),
         F.lit(WHOLE).alias("side"),
@@ -85,7 +100,8 @@ def _classes(
         (F.col("n_shingles") + _TEXT_LOAD).alias("load"),
         F.lit(float("inf")).alias("parent_pairs"),
     )
-    links = materialize(_join_regions(members, similarity, count_links, capacity))
+    wave_load = max(corpus.n_bytes // _WAVE_BYTES_PER_SHINGLE, _MIN_WAVE_LOADS * capacity)
+    links = _join_regions(members, similarity, count_links, capacity, wave_load)
 
     found = links.groupBy("doc_id").agg(F.sum("n_links").alias("n_links"))
     found = _connected(found, links.select("doc_id", "root"))
@@ -98,7 +114,7 @@ def _classes(
         F.when(has_words, F.coalesce("least", "doc_id")).alias("least"),
         F.when(has_words, F.zeroifnull("n_links") + F.col("copies") - 1).alias("n_links"),
     )
-    return lone.table, Lookup(per_text, ["digest"]).attach(others).select(
+    return lone, Lookup(per_text, ["digest"]).attach(others).select(
         "doc_id",
         "n_shingles",
         F.coalesce("least", "doc_id").alias("component_id"),
@@ -106,12 +122,21 @@ def _classes(
     )
 
 
+def _islands(anchored: DataFrame) -> DataFrame:
+    """doc_id, n_shingles and component of the texts with anchors; a common one ties them."""
+    held = anchored.select("doc_id", F.explode("anchors").alias("anchor"))
+    holders = held.groupBy("anchor").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
+    firsts = Lookup(holders.filter("n > 1").drop("n"), ["anchor"])
+    texts = anchored.filter(F.size("anchors") > 0).drop("anchors")
+    return _connected(texts, firsts.attach(held).select("doc_id", "first")).drop("node")
+
+
 def _connected(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     return with_components(docs.withColumn("node", F.col("doc_id")), pairs.toDF("a", "b"))
 
 
 def _join_regions(
-    members: DataFrame, similarity: Similarity, count_links: bool, capacity: int
+    members: DataFrame, similarity: Similarity, count_links: bool, capacity: int, wave_load: int
 ) -> DataFrame:
     """Rows of doc_id, root and n_links that together connect and count all links of the regions."""
     links, tiles, load = [], [], 0
@@ -140,8 +165,13 @@ def _join_regions(
 
     # Most regions hold two or three texts, so they go to Python in bundles.
     bundle = F.pmod(F.xxhash64("region"), F.lit(4 * load // capacity + 1))
-    bundles = reduce(DataFrame.union, tiles).withColumn("bundle", bundle).groupBy("bundle")
-    return reduce(DataFrame.union, links, bundles.applyInArrow(join_bundle, _LINKS))
+    bundled = reduce(DataFrame.union, tiles).withColumn("bundle", bundle)
+    n_waves = max(math.ceil(load / wave_load), 1)
+    for wave in range(n_waves):
+        bundles = bundled.filter(F.col("bundle") % n_waves == wave).groupBy("bundle")
+        found = bundles.applyInArrow(join_bundle, _LINKS).groupBy("doc_id", "root")
+        links.append(materialize(found.agg(F.sum("n_links").alias("n_links"))))
+    return reduce(DataFrame.union, links)
 
 
 def _measure_regions(members: DataFrame, capacity: int) -> Lookup:

@@ -64,16 +64,23 @@ class Lookup:
         shuffled = rows.join(hot, is_hot, "left_anti").join(entries.hint("merge"), matches, "left")
         return shuffled.unionByName(kept).drop(*slots)
 
+    def matched(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key the lookup holds, for a table in which no key is hot."""
+        return self._filtered(rows, "left_semi")
+
     def unmatched(self, rows: DataFrame) -> DataFrame:
         """The rows whose key the lookup lacks, for a table in which no key is hot."""
-        entries = self.table.hint(self.join_method)
-        return rows.join(entries, [rows[part] == entries[part] for part in self._key], "left_anti")
+        return self._filtered(rows, "left_anti")
 
     def attach_for_reuse(self, rows: DataFrame, on: Sequence[Column] | None = None) -> DataFrame:
         """``attach`` for a result that is read often: if it takes a shuffle, it is stored."""
         attached = self.attach(rows, on)
         return attached if self.is_small else materialize(attached)
 
+    def _filtered(self, rows: DataFrame, how: str) -> DataFrame:
+        entries = self.table.hint(self.join_method)
+        return rows.join(entries, [rows[part] == entries[part] for part in self._key], how)
+
 
 def same_key(keys: Iterable[Column], columns: Iterable[str]) -> Column:
     """A join condition: each key equals its column, and null equals null."""

@@ -8,10 +8,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from gapwright.llm import jaccard_join
 from gapwright.llm.jaccard_join import drop_near_duplicates, near_duplicate_classes
 from gapwright.llm.shingles import Similarity
 from gapwright.llm.voronoi import N_PIVOTS, RIGHT, WHOLE, RegionJoin
-from tests.comparing import assert_rows
+from gapwright.session import session_settings
+from gapwright.settings import BROADCAST_BYTES
+from tests.comparing import assert_rows, plan_of
 from tests.llm.made_up import document_rows, documents, edited, prose, words
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -94,3 +97,51 @@ def test_the_least_id_of_each_class_stays_with_its_columns(spark):
 
 def test_an_empty_table_has_no_classes(spark):
     assert near_duplicate_classes(documents(spark, [])).count() == 0
+
+
+def calls_of(monkeypatch, name):
+    """The arguments of every further call of one of the join's functions."""
+    calls, function = [], getattr(jaccard_join, name)
+    monkeypatch.setattr(jaccard_join, name, lambda *given: calls.append(given) or function(*given))
+    return calls
+
+
+def test_a_phrase_shared_by_chance_does_not_merge_islands(spark, monkeypatch):
+    texts = []
+    for group in range(20):
+        text = prose(group, 200)
+        texts += [text, f"{text} {prose(100 + group, 5)}", f"{text} {prose(101 + group, 5)}"]
+    joins = calls_of(monkeypatch, "_join_regions")
+    found = near_duplicate_classes(documents(spark, texts), count_links=True)
+    assert_rows(found, brute_force(texts))
+    assert_rows(joins[0][0].groupBy("region").count().select("count"), [(3,)] * 20)
+
+
+@pytest.mark.parametrize("percent", [30, 75, 100])
+def test_shingles_left_out_of_a_prefix_lose_no_link_at_the_threshold(spark, percent):
+    texts = []
+    for size in range(1, 400, 9):
+        run, n_common = [f"{size}w{n}" for n in range(size)], -(-size * percent // 100)
+        # The words that the first two texts have in common are the most frequent ones.
+        texts += [run, run[:n_common], run[n_common:], run[:n_common] + words(prose(size, 1500))]
+    texts = [" ".join(text) for text in texts]
+    found = near_duplicate_classes(documents(spark, texts), Similarity(1, percent), True)
+    assert_rows(found, brute_force(texts, 1, percent))
+
+
+def test_tiles_joined_in_waves_count_every_link_once(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_MIN_WAVE_LOADS", 30)
+    texts, stored = crowded_texts(3), calls_of(monkeypatch, "materialize")
+    found = near_duplicate_classes(documents(spark, texts), count_links=True, task_shingles=1500)
+    assert_rows(found, brute_force(texts))
+    assert sum("join_bundle" in plan_of(table) for (table,) in stored) > 1
+
+
+def test_texts_are_not_shuffled_to_set_many_lone_ones_aside(spark, monkeypatch):
+    texts = [prose(n, 300) for n in range(200)] + [edited(prose(0, 300), 1, 1)]
+    stored = calls_of(monkeypatch, "materialize")
+    with session_settings(spark, {BROADCAST_BYTES.name: "2000"}):
+        found = near_duplicate_classes(documents(spark, texts), count_links=True)
+    assert_rows(found, brute_force(texts))
+    first_with_texts = next(table for (table,) in stored if "text" in table.columns)
+    assert "hashpartitioning" not in plan_of(first_with_texts)
