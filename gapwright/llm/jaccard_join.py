@@ -25,7 +25,12 @@ from gapwright.llm.voronoi import LEFT, N_PIVOTS, RIGHT, WHOLE, RegionJoin
 from gapwright.operators.graph import with_components
 from gapwright.operators.lookup import Lookup
 from gapwright.session import session_settings
-from gapwright.storage.workspace import discard, materialize, materialize_measuring
+from gapwright.storage.workspace import (
+    discard,
+    materialize,
+    materialize_measuring,
+    materialize_step,
+)
 
 # What a text costs a task besides its shingles, in shingles.
 _TEXT_LOAD = 50
@@ -65,12 +70,21 @@ def near_duplicate_classes(
 def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), task_shingles: int = 300_000
 ) -> DataFrame:
-    """The rows of ``docs`` that have the least id of their ``near_duplicate_classes``."""
+    """The rows of ``docs`` that have the least id of their ``near_duplicate_classes``.
+
+    Only the ids to drop stay on disk, so later work has all the space that the join used.
+    """
     corpus = Corpus.of(docs)
-    with session_settings(docs.sparkSession, _FREE_SHUFFLES):
+
+    def find_followers() -> DataFrame:
         _, others = _classes(corpus, similarity, False, task_shingles)
-    followers = others.filter(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return Lookup(followers, ["doc_id"]).unmatched(corpus.rows)
+        return others.filter(F.col("doc_id") != F.col("component_id")).select("doc_id")
+
+    with session_settings(docs.sparkSession, _FREE_SHUFFLES):
+        found = materialize_step(find_followers)
+    followers = Lookup(found, ["doc_id"])
+    discard(found)
+    return followers.unmatched(corpus.rows)
 
 
 def _classes(

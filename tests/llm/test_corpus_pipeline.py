@@ -89,3 +89,15 @@ def test_an_empty_corpus_runs_through_and_leaves_only_the_result(spark, tmp_path
     earlier = stored_tables()
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
     assert len(stored_tables() - earlier) == 1
+
+
+def test_deduplication_leaves_only_the_dropped_ids_on_disk(spark):
+    def stored_tables():
+        return set(Path(shared_folder(spark)).glob("scratch-*/*"))
+
+    docs = documents(spark, [prose(1, 100), edited(prose(1, 100), 1, 1), prose(2, 100)])
+    earlier = stored_tables()
+    kept = corpus_pipeline.deduplicate(spark, docs, "")
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 2]
+    left = [spark.read.parquet(str(table)).collect() for table in stored_tables() - earlier]
+    assert left == [[(1,)]]
