@@ -40,7 +40,7 @@ CODE_WORDS = """
 
 @dataclass(frozen=True)
 class Rule:
-    """A kind of secret: ``group`` of a match, which must end the match, if it is long enough."""
+    """A kind of secret: a whole match of ``pattern``, if its ``group`` is long enough."""
 
     kind: str
     pattern: str
@@ -103,9 +103,10 @@ def find_secrets(
 ) -> DataFrame:
     """Add ``secrets``: an array of (kind, start, end) in code points, ends exclusive.
 
-    Each of ``RULES`` gives its leftmost matches that do not overlap. A token of ``min_length``
-    characters whose score is above ``min_score`` is added as 'random', unless the span before it
-    covers it. Spans are ordered by start, then as the rules are.
+    Each of ``RULES`` gives its leftmost matches that do not overlap; an assignment runs from its
+    keyword to the end of its value. A token of ``min_length`` characters whose score is above
+    ``min_score`` is added as 'random', unless the span before it covers it. Spans are ordered by
+    start, then as the rules are.
 
     Every row is scanned whole and on its own, however long it is and whether repeated or not. A
     null or empty text has no spans, and an empty table stays empty. Other columns pass through,
@@ -218,16 +219,17 @@ def _spans(text: Column, rule: Rule, place: int, accept: Callable[[Column], Colu
     """A rule's accepted matches. Each ends where all matches and gaps up to it do."""
     pattern = F.lit(rule.pattern)
 
-    def span(value: Column, end: Column) -> Column:
-        fields = {"start": end - F.length(value), "place": F.lit(place), "end": end}
+    def span(match: Column, end: Column) -> Column:
+        fields = {"start": end - F.length(match), "place": F.lit(place), "end": end}
         named = (field.alias(name) for name, field in fields.items())
-        return F.when(accept(value), F.struct(*named, F.lit(rule.kind).alias("kind")))
+        return F.struct(*named, F.lit(rule.kind).alias("kind"))
 
     def located(values: Column) -> Column:
         matches = F.regexp_extract_all(text, pattern, 0) if rule.group else values
         gaps = F.slice(F.split(text, rule.pattern), 1, F.size(values))
         lengths = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
-        spans = F.filter(F.zip_with(values, running_sums(lengths), span), lambda s: s.isNotNull())
+        every = F.zip_with(matches, running_sums(lengths), span)
+        spans = F.filter(every, lambda _, at: accept(F.get(values, at)))
         return F.when(F.exists(values, accept), spans).otherwise(F.array())
 
     return let(F.regexp_extract_all(text, pattern, rule.group), located)

@@ -27,7 +27,7 @@ BRUTE_FORCE = (
 
 def pattern_spans(text):
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, least in BRUTE_FORCE
         for match in pattern.finditer(text or "")
         if len(match[group]) >= least
@@ -59,6 +59,14 @@ def test_pattern_spans_are_exact_on_odd_rows(spark, model):
     assert not re.search("Python|Pandas|Arrow", plan_of(scanned))
 
 
+def test_an_assignment_spans_its_keyword_and_is_judged_by_its_value(spark, tmp_path):
+    text = f"é passwd = short token: '{'a' * 24}'"
+    documents(spark, [text]).write.parquet(f"{tmp_path}/documents.parquet")
+    (row,) = secret_spans(spark, str(tmp_path)).collect()
+    assert row.spans == "assign:17:49,hex:25:49"
+    assert row[1:5] == (1, 0, 1, hashlib.sha256(row.spans.encode()).hexdigest())
+
+
 def test_random_tokens_are_told_from_identifiers(spark, model):
     rng = random.Random(1)
     base32 = string.ascii_uppercase + "234567"
