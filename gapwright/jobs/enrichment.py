@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapwright.functions.text import has_text, name_key, trimmed
+from gapwright.operators.keys import short_key
 from gapwright.operators.lookup import Lookup
 from gapwright.plans.countries import Countries, with_country_key
 from gapwright.plans.identity import school_identity_resolution
@@ -51,19 +52,25 @@ def school_scorecard(
     list under different spellings, and a school_id can be followed across the years.
     """
     identities = materialize(school_identity_resolution(spark, data_dir))
-    keys = identities.select("spelling", F.col("school_id").alias("school_key"))
-    by_spelling = Lookup(keys, ["spelling"])
+    # There are many entries to a school, so they travel with numbers in place of names and ids.
+    key_of = short_key(identities, ["spelling", "school_id"])
+    keyed = identities.withColumns(
+        {"spelling_key": key_of("spelling"), "school_key": key_of("school_id")}
+    )
+    by_spelling = Lookup(keyed.select("spelling_key", "school_key"), ["spelling_key"])
 
     def identify(entries: DataFrame, column: str) -> DataFrame:
-        return by_spelling.attach(entries.filter(has_text(column)), on=[F.col(column)])
+        named = entries.filter(has_text(column))
+        return by_spelling.attach(named.withColumn("spelling_key", key_of(column)))
 
     scores = best_scores(spark, data_dir, RANKINGS, identify).withColumnsRenamed(
-        {"school_key": "school_id", **{ranking: f"{ranking}_score" for ranking in RANKINGS}}
+        {ranking: f"{ranking}_score" for ranking in RANKINGS}
     )
     # By now a school has one row per year, so no key of this join can be hot.
-    schools = identities.select("school_id", "school_name", "country_key").distinct()
+    schools = keyed.select("school_key", "school_id", "school_name", "country_key")
+    card = schools.dropDuplicates(["school_key"]).join(scores, "school_key").drop("school_key")
     destination = output_folder(spark, output_dir, "school-scorecard")
-    return write_table(schools.join(scores, "school_id"), f"{destination}/school_scorecard")
+    return write_table(card, f"{destination}/school_scorecard")
 
 
 def country_scorecard(

@@ -1,6 +1,8 @@
 """Checking keys, comparing the rows that share one, and keeping one row per key."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -97,3 +99,21 @@ def repeat_changes(
 
 def _key_sizes(df: DataFrame, key: Sequence[str]) -> DataFrame:
     return df.groupBy(*key).agg(F.count("*").alias("_n_rows"))
+
+
+def short_key(df: DataFrame, columns: Sequence[str]) -> Callable[[str], Column]:
+    """A 64-bit hash that tells apart all the texts in these columns, to shuffle in their place.
+
+    A second hash shows whether two of the texts collide. If so, another salt is tried.
+    """
+    texts = df.select(F.explode(F.array(*columns)).alias("text"))
+    witness = _salted_hash(0, "text")
+    for salt in count(1):
+        key_of = partial(_salted_hash, salt)
+        keys = texts.groupBy(key_of("text")).agg((F.min(witness) < F.max(witness)).alias("collide"))
+        if not keys.filter("collide").count():
+            return key_of
+
+
+def _salted_hash(salt: int, column: str) -> Column:
+    return F.xxhash64(F.lit(salt), column)

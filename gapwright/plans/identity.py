@@ -8,7 +8,7 @@ but in different countries, or a ranking keeps listing them side by side.
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gapwright.functions.text import has_text, loose_name_key, name_key
@@ -73,13 +73,11 @@ def resolve_schools(mentions: DataFrame, aliases: DataFrame) -> DataFrame:
     edition = F.when(F.isnotnull("year"), F.xxhash64("ranking", "year"))
     counts = (
         mentions.filter(has_text("spelling"))
-        .groupBy("spelling", "country", "year", edition.alias("edition"))
-        .count()
         .groupBy("spelling", "country")
         .agg(
-            F.sum("count").alias("n_rows"),
+            F.count("*").alias("n_rows"),
             F.min("year").alias("first_year"),
-            F.collect_list("edition").alias("editions"),
+            F.collect_set(edition).alias("editions"),
         )
         .withColumns({"name": common_form("spelling"), "alias_key": name_key("country")})
         .withColumn("numerals", F.concat_ws(" ", numerals))
@@ -91,31 +89,9 @@ def resolve_schools(mentions: DataFrame, aliases: DataFrame) -> DataFrame:
     )
     renamed = current_names.attach_for_reuse(counts)
     votes = renamed.withColumn("country_key", F.coalesce("country_key", "alias_key"))
-    votes = Lookup(_schools_of_forms(votes), ["name"]).attach_for_reuse(votes)
-
-    # The school list and the profiles have no year, and count as listed last.
-    debut = F.struct(F.isnull("first_year"), "first_year", "name")
-    spellings = votes.groupBy("school", "spelling", "name").agg(
-        F.sum("n_rows").alias("n_rows"), F.min("first_year").alias("first_year")
-    )
-    usual_name, _ = most_frequent("spelling", "n_rows")
-    names = spellings.groupBy("school").agg(
-        F.md5(F.min(debut)["name"]).alias("school_id"),
-        F.trim(usual_name).alias("school_name"),
-        F.count("*").alias("n_spellings"),
-    )
-    countries = modes(votes, "country_key", ["school"], weight="n_rows").select(
-        "school", F.col("mode").alias("country_key"), F.col("n_choices").alias("n_countries")
-    )
-    return Lookup(names.join(countries, "school"), ["school"]).attach(spellings).select(
-        "spelling",
-        "n_rows",
-        "school_id",
-        "school_name",
-        "n_spellings",
-        "country_key",
-        "n_countries",
-    )
+    moved = _schools_of_forms(votes).filter(F.col("school") != F.col("name"))
+    placed = Lookup(moved, ["name"]).attach(votes)
+    return _describe_schools(placed.withColumn("school", F.coalesce("school", "name")))
 
 
 def common_form(spelling: str) -> Column:
@@ -129,10 +105,50 @@ def common_form(spelling: str) -> Column:
     return F.coalesce(F.replace(form, F.lit(" ")), name_key(spelling))
 
 
+def _describe_schools(votes: DataFrame) -> DataFrame:
+    """One row per spelling, with the id, usual name and country of its school, in one shuffle.
+
+    By now a school has one row per spelling and country, however often it is mentioned.
+    """
+    school = Window.partitionBy("school")
+    by_country = school.orderBy(F.asc_nulls_last("country_key"))
+    same_country = by_country.rangeBetween(Window.currentRow, Window.currentRow)
+    tallied = votes.withColumns(
+        {
+            "n_votes": F.sum("n_rows").over(same_country),
+            "country_no": F.when(F.isnotnull("country_key"), F.dense_rank().over(by_country)),
+        }
+    )
+    country, n_votes = most_frequent("country_key", "n_votes")
+    spellings = tallied.groupBy("school", "spelling", "name").agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.min("first_year").alias("first_year"),
+        country.alias("country_key"),
+        n_votes.alias("n_votes"),
+        F.max("country_no").alias("country_no"),
+    )
+
+    def first(value: str, *order: Column) -> Column:
+        return F.min(F.struct(*order, value)).over(school)[value]
+
+    # The school list and the profiles have no year, and count as listed last.
+    debut = first("name", F.isnull("first_year"), F.col("first_year"))
+    return spellings.select(
+        "spelling",
+        "n_rows",
+        F.md5(debut).alias("school_id"),
+        F.trim(first("spelling", -F.col("n_rows"))).alias("school_name"),
+        F.count("*").over(school).alias("n_spellings"),
+        first("country_key", -F.col("n_votes")).alias("country_key"),
+        F.coalesce(F.max("country_no").over(school), F.lit(0)).cast("bigint").alias("n_countries"),
+    )
+
+
 def _schools_of_forms(votes: DataFrame) -> DataFrame:
     """The school of each form: its typo cluster, divided by numerals, countries and siblings.
 
-    A form that is not settled anywhere stays with its cluster's best-attested country.
+    A form that is not settled anywhere stays with its cluster's best-attested country. One that no
+    typo links with another is a school of its own, and is left out.
     """
     support = F.col("n_mode")
     is_settled = (support >= MIN_ROWS_TO_SETTLE) & (2 * support > F.col("n_known"))
@@ -141,35 +157,43 @@ def _schools_of_forms(votes: DataFrame) -> DataFrame:
     )
     usual_numerals, _ = most_frequent("numerals", "n_rows")
     traits = votes.groupBy("name").agg(
-        usual_numerals.alias("numerals"),
-        F.array_distinct(F.flatten(F.collect_set("editions"))).alias("editions"),
+        usual_numerals.alias("numerals"), _all_editions().alias("editions")
     )
     forms, kin = numbered_nodes(homes.join(traits, "name")), ["component", "numerals"]
-    clustered = with_components(forms, one_edit_links(forms))
+    links = materialize(one_edit_links(forms))
+    linked = Lookup(links.select(F.explode(F.array("a", "b")).alias("node")).distinct(), ["node"])
+    clustered = with_components(materialize(linked.matched(forms)), links)
     main_homes = modes(clustered, "home", kin, weight="n_rows")
     placed = Lookup(main_homes.select(*kin, "mode"), kin).attach_for_reuse(clustered)
     family = F.concat_ws(":", *kin, F.coalesce("home", "mode"))
     return _part_siblings(placed.select("name", "n_rows", "editions", family.alias("family")))
 
 
+def _all_editions() -> Column:
+    return F.array_distinct(F.flatten(F.collect_set("editions")))
+
+
 def _part_siblings(forms: DataFrame) -> DataFrame:
     """The school of each form: the name of the nearest head of its family, else of the first head.
 
     A family's heads are its best attested form, and those that keep being listed beside a better.
     """
     best, _ = most_frequent("name", "n_rows")
-    listings = forms.select("name", "n_rows", "family", F.explode("editions").alias("edition"))
+    # Only a family whose forms meet in enough editions can hold siblings.
+    n_meetings = F.sum(F.size("editions")) - F.size(_all_editions())
+    families = forms.groupBy("family").agg(
+        best.alias("first"), (n_meetings >= MIN_EDITIONS_SIDE_BY_SIDE).alias("may_divide")
+    )
+    led = Lookup(families, ["family"]).attach_for_reuse(forms)
+    listings = led.filter("may_divide").select(
+        "name", "n_rows", "family", F.explode("editions").alias("edition")
+    )
     shared = listings.groupBy("family", "edition").agg(
         best.alias("best"), F.count("*").alias("n_forms")
     )
     beside = Lookup(shared.filter("n_forms > 1"), ["family", "edition"]).attach(listings)
     often = beside.filter(F.col("name") != F.col("best")).groupBy("name", "family").count()
-    siblings, firsts = run_concurrently(
-        forms.sparkSession,
-        lambda: materialize(often.filter(f"count >= {MIN_EDITIONS_SIDE_BY_SIDE}").drop("count")),
-        lambda: Lookup(forms.groupBy("family").agg(best.alias("first")), ["family"]),
-    )
-    led = firsts.attach(forms)
+    siblings = materialize(often.filter(f"count >= {MIN_EDITIONS_SIDE_BY_SIDE}").drop("count"))
     if siblings.isEmpty():
         return led.select("name", F.col("first").alias("school"))
 

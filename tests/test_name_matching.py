@@ -1,16 +1,20 @@
 """Typo search, chains of links and school identities, against comparing all pairs."""
 
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
+from gapwright.jobs import enrichment
 from gapwright.jobs.enrichment import school_scorecard
+from gapwright.operators import keys
 from gapwright.operators.graph import follow_pointers, with_components
 from gapwright.operators.spelling import nearest_names
 from gapwright.plans.identity import school_identity_resolution
 from gapwright.plans.schools import school_spelling_clusters, unmatched_school_suggestions
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, plan_of
 from tests.made_up import ALL_DATASETS, write_dataset
 
 LETTERS = "ab é大😀"
@@ -248,3 +252,33 @@ def test_a_later_edition_does_not_change_a_schools_id(spark, tmp_path):
 
     ((first_id, _),) = resolve("Cod College", [2005])
     assert resolve("Cod Collage", [2006, 2007]) == {(first_id, "Cod Collage")}
+
+
+def test_schools_are_described_in_one_shuffle_and_scores_travel_without_text(
+    spark, tmp_path, monkeypatch
+):
+    # Spellings of one school, made up for the test.
+    listed = [("Cod College", "Bel"), ("Cod Collage", "Ara"), ("Cod Collage", None)]
+    entries = [{"institution": n, "country": c, "year": 2010, "score": 5.0} for n, c in listed]
+    made = {}
+
+    def watch(name):
+        step = getattr(enrichment, name)
+        monkeypatch.setattr(enrichment, name, lambda *given: made.setdefault(name, step(*given)))
+
+    watch("school_identity_resolution")
+    watch("best_scores")
+    data_dir = write_only(tmp_path / "in", {"impact_rankings": entries})
+    card = school_scorecard(spark, data_dir, str(tmp_path))
+    assert_rows(card.drop("school_id"), [("Cod Collage", "ara", 2010, None, 5.0, None)])
+    assert len(re.findall(r"\(\d+\) Exchange", plan_of(made["school_identity_resolution"]))) == 1
+    assert "string" not in dict(made["best_scores"].dtypes).values()
+
+
+def test_short_keys_take_another_salt_if_two_texts_collide(spark, monkeypatch):
+    salted = keys._salted_hash
+    monkeypatch.setattr(
+        keys, "_salted_hash", lambda salt, text: F.length(text) if salt == 1 else salted(salt, text)
+    )
+    names = spark.createDataFrame([("ab",), ("ab",), ("cd",), ("e",)], "name string")
+    assert names.select(keys.short_key(names, ["name"])("name")).distinct().count() == 3
