@@ -131,7 +131,8 @@ def test_shingles_left_out_of_a_prefix_lose_no_link_at_the_threshold(spark, perc
 
 def test_tiles_joined_in_waves_count_every_link_once(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "_MIN_WAVE_LOADS", 30)
-    texts, stored = crowded_texts(3), calls_of(monkeypatch, "materialize")
+    texts = crowded_texts(3) + crowded_texts(13) + crowded_texts(23)
+    stored = calls_of(monkeypatch, "materialize")
     found = near_duplicate_classes(documents(spark, texts), count_links=True, task_shingles=1500)
     assert_rows(found, brute_force(texts))
     assert sum("join_bundle" in plan_of(table) for (table,) in stored) > 1
