@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from gapwright.llm.chat import format_conversations
 from gapwright.llm.corpus import read_table
+from gapwright.llm.expressions import array_sum
 from gapwright.llm.jaccard_join import near_duplicate_classes
 from gapwright.llm.mixing import Mix, MixPlan
 from gapwright.llm.neighbours import VectorIndex
@@ -21,7 +22,7 @@ from gapwright.llm.secret_scan import (
     find_secrets,
     labelled_samples,
 )
-from gapwright.llm.suffix_dedup import remove_repeats
+from gapwright.llm.suffix_dedup import remove_repeated_words, remove_repeats
 from gapwright.llm.surrogates import replace_personal_data, session_key
 from gapwright.llm.tokenizing import tokenizer_file
 
@@ -90,14 +91,22 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove any 400 bytes that occur twice in the corpus, and digest what each document keeps."""
-    return remove_repeats(read_table(spark, data_dir, "documents")).select(
+    """Remove any 400 bytes that occur twice in the corpus, and digest what each document keeps.
+
+    n_repeated_words counts the input's words that lie in a repeated passage of 50 words or more.
+    It also shows the passages that stay because they have too few bytes.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    n_words = array_sum(F.transform("removed", lambda run: run["end"] - run["start"]))
+    by_words = remove_repeated_words(docs).select("doc_id", n_words.alias("n_repeated_words"))
+    by_bytes = remove_repeats(docs).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
         F.size("removed").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+    return by_bytes.join(by_words, "doc_id")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,8 @@ occurs again; each carries the text of its stretch. Splitters sampled from their
 range-partition them into buckets, which are sorted by multikey quicksort. A splitter may fall among
 equal keys, so that a passage found everywhere is shared among tasks. The windows at the buckets'
 boundaries are therefore compared once more, by 128-bit digests.
+
+Passages that are measured in words are found in the same way, among the hashes of the words.
 """
 
 from collections import Counter
@@ -21,6 +23,7 @@ from gapwright.llm.arrays import (
     bucket_of,
     bytes_of,
     find_repeats,
+    hash_words,
     in_slices,
     opens_run,
     pack,
@@ -28,7 +31,7 @@ from gapwright.llm.arrays import (
     unpack,
 )
 from gapwright.llm.corpus import Corpus
-from gapwright.llm.expressions import let
+from gapwright.llm.expressions import WORD, floor_div, let
 from gapwright.llm.suffix_sort import (
     Stretches,
     find_bucket_repeats,
@@ -36,7 +39,8 @@ from gapwright.llm.suffix_sort import (
     key_hashes,
     key_length,
 )
-from gapwright.storage.workspace import materialize_measuring
+from gapwright.session import session_settings
+from gapwright.storage.workspace import materialize_measuring, materialize_step
 
 _BATCH_BYTES = 2**21
 _KEY_BUCKET_BYTES = 2**25
@@ -45,6 +49,12 @@ _DIGESTS_AT_ONCE = 2**18
 # In place of an anchor, marks a stretch that is known to be repeated and need not be sorted.
 _SETTLED = -1
 
+# The units that passages are measured in, as the bytes that each takes in a search.
+_BYTE, _WORD_HASH = 1, 8
+
+# Without this, shuffle files stay until the JVM happens to collect its garbage.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def remove_repeats(
     docs: DataFrame, min_bytes: int = 400, bucket_suffixes: int = 40_000
@@ -63,28 +73,76 @@ def remove_repeats(
     if min_bytes < 8:
         raise ValueError("min_bytes must be at least 8")
     corpus = Corpus.of(docs)
-    texts = corpus.texts.select("doc_id", F.col("text").cast("binary").alias("bytes"))
+    runs = _repeated_runs(corpus, min_bytes, _BYTE, bucket_suffixes)
+    marked = _binary_texts(corpus).join(runs, "doc_id", "left")
+    cut = marked.withColumn("removed", F.coalesce("runs", F.array())).select(
+        "doc_id",
+        F.octet_length("text").cast("bigint").alias("n_bytes"),
+        "removed",
+        _between(F.col("text"), F.col("removed")).alias("kept"),
+    )
+    return cut.withColumn("text", F.make_valid_utf8(F.col("kept").cast("string")))
+
+
+def remove_repeated_words(
+    docs: DataFrame, min_words: int = 50, bucket_suffixes: int = 40_000
+) -> DataFrame:
+    """Remove each word covered by ``min_words`` successive ones that also start anywhere else.
+
+    This finds what a length in bytes misses: passages of short words, and copies that are spaced
+    or capitalised differently. Words are compared with A-Z in lower case, by 64-bit hashes.
+
+    Returns per document: doc_id, ``removed`` (maximal runs as start and exclusive end, in words)
+    and ``text`` (without those and the white space after them). Overlaps, nulls, ids and
+    ``bucket_suffixes`` are treated as in ``remove_repeats``.
+    """
+    if min_words < 1:
+        raise ValueError("min_words must be positive")
+    corpus = Corpus.of(docs)
+    search = partial(_repeated_runs, corpus, min_words * _WORD_HASH, _WORD_HASH, bucket_suffixes)
+    with session_settings(docs.sparkSession, _FREE_SHUFFLES):
+        runs = materialize_step(search)
+    cut = F.when(F.col("runs").isNotNull(), _words_between(F.col("text"), F.col("runs")))
+    return corpus.texts.join(runs, "doc_id", "left").select(
+        "doc_id",
+        F.coalesce("runs", F.array()).alias("removed"),
+        F.coalesce(cut, "text").alias("text"),
+    )
+
+
+def _repeated_runs(corpus: Corpus, window: int, unit: int, bucket_suffixes: int) -> DataFrame:
+    """doc_id and the maximal ``runs``, counted in units, of the texts with a repeated window."""
     is_open = F.col("anchor") != _SETTLED
     stretches, measured = materialize_measuring(
-        _shared_stretches(corpus, min_bytes), n_open=F.count_if(is_open)
+        _shared_stretches(corpus, window, unit), n_open=F.count_if(is_open)
     )
     n_buckets = measured["n_open"] // bucket_suffixes + 1
-    found = _sort_and_compare(texts, stretches.filter(is_open), min_bytes, n_buckets)
+    found = _sort_and_compare(corpus, stretches.filter(is_open), window, unit, n_buckets)
     spans = found.unionByName(stretches.filter(~is_open).drop("anchor"))
-    ends = (F.sort_array(F.collect_list(end)).alias(f"{end}s") for end in ("start", "end"))
-    marked = texts.join(spans.repartition("doc_id").groupBy("doc_id").agg(*ends), "doc_id", "left")
-
-    runs = F.coalesce(_maximal_runs(F.col("starts"), F.col("ends")), F.array())
-    cut = marked.withColumn("removed", runs).select(
-        "doc_id",
-        F.octet_length("bytes").cast("bigint").alias("n_bytes"),
-        "removed",
-        _between(F.col("bytes"), F.col("removed")).alias("kept"),
+    ends = (
+        F.sort_array(F.collect_list(floor_div(F.col(end), unit).cast("int"))).alias(f"{end}s")
+        for end in ("start", "end")
     )
-    return cut.withColumn("text", F.make_valid_utf8(F.col("kept").cast("string")))
+    per_doc = spans.repartition("doc_id").groupBy("doc_id").agg(*ends)
+    return per_doc.select("doc_id", _maximal_runs(F.col("starts"), F.col("ends")).alias("runs"))
+
+
+def _binary_texts(corpus: Corpus) -> DataFrame:
+    return corpus.texts.withColumn("text", F.col("text").cast("binary"))
 
 
-def _shared_stretches(corpus: Corpus, window: int) -> DataFrame:
+def _in_units(unit: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows in slices. Where words are the unit, their hashes take the place of each text."""
+    for batch in in_slices(batches, _BATCH_BYTES):
+        if unit == _WORD_HASH:
+            hashes, bounds = hash_words(batch["text"])
+            buffers = [None, pa.py_buffer(unit * bounds), pa.py_buffer(hashes)]
+            hashed = pa.Array.from_buffers(pa.large_binary(), len(batch), buffers).cast(pa.binary())
+            batch = batch.set_column(batch.schema.get_field_index("text"), "text", hashed)
+        yield batch
+
+
+def _shared_stretches(corpus: Corpus, window: int, unit: int) -> DataFrame:
     """doc_id, start, anchor and end of the stretches whose key occurs more than once."""
     fields = {"doc_id": "bigint", "start": "int", "anchor": "int", "end": "int"}
 
@@ -95,19 +153,19 @@ def _shared_stretches(corpus: Corpus, window: int) -> DataFrame:
 
     # Where a stretch is sent depends on its batch, so a repeated task must see the same order.
     keyed = corpus.texts.sortWithinPartitions("doc_id").mapInArrow(
-        partial(_keyed_stretches, window, corpus.n_parts(_KEY_BUCKET_BYTES)),
+        partial(_keyed_stretches, window, unit, corpus.n_parts(_KEY_BUCKET_BYTES)),
         packed_schema(key="bigint", is_shared="boolean", **fields),
     )
     return keyed.groupBy("bucket").applyInArrow(shared, ", ".join(map(" ".join, fields.items())))
 
 
 def _keyed_stretches(
-    window: int, n_buckets: int, batches: Iterator[pa.RecordBatch]
+    window: int, unit: int, n_buckets: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Of a batch's equal keys one goes to that key's bucket, and the others, marked, anywhere."""
-    for batch in in_slices(batches, _BATCH_BYTES):
+    for batch in _in_units(unit, batches):
         data, bounds = bytes_of(batch["text"])
-        found = find_stretches(data, bounds, window)
+        found = find_stretches(data, bounds, window, unit)
         keys = key_hashes(data, found.anchors, window)
         repeated, chosen = find_repeats(keys)[0], np.zeros(len(keys), bool)
         chosen[np.unique(keys, return_index=True)[1]] = True
@@ -135,30 +193,32 @@ def _keyed_stretches(
 
 
 def _sort_and_compare(
-    texts: DataFrame, stretches: DataFrame, window: int, n_buckets: int
+    corpus: Corpus, stretches: DataFrame, window: int, unit: int, n_buckets: int
 ) -> DataFrame:
     """doc_id, start and end of spans that together cover the repeated windows of ``stretches``."""
     listed = F.collect_list(F.struct("start", "anchor", "end")).alias("stretches")
     per_doc = stretches.repartition("doc_id").groupBy("doc_id").agg(listed)
     start, anchor = F.col("start"), F.col("anchor")
-    each = texts.join(per_doc, "doc_id").select("doc_id", "bytes", F.inline("stretches"))
-    suffixes = each.select(
-        F.substring("bytes", anchor + 1, key_length(window)).alias("key"),
+    holders = _binary_texts(corpus).join(per_doc, "doc_id")
+    if unit == _WORD_HASH:
+        holders = holders.mapInArrow(partial(_in_units, unit), holders.schema)
+    suffixes = holders.select("doc_id", "text", F.inline("stretches")).select(
+        F.substring("text", anchor + 1, key_length(window)).alias("key"),
         "doc_id",
         "start",
         (anchor - start).alias("offset"),
-        F.substring("bytes", start + 1, F.col("end") - start).alias("stretch"),
+        F.substring("text", start + 1, F.col("end") - start).alias("stretch"),
     )
     buckets = suffixes.repartitionByRange(n_buckets, "key", "doc_id", "start").drop("key")
     digested = buckets.mapInArrow(
-        partial(_sort_bucket, window, n_buckets),
+        partial(_sort_bucket, window, unit, n_buckets),
         packed_schema(high="bigint", low="bigint", doc_id="bigint", start="int", end="int"),
     )
     return digested.groupBy("bucket").applyInArrow(_compare, "doc_id bigint, start int, end int")
 
 
 def _sort_bucket(
-    window: int, n_buckets: int, batches: Iterator[pa.RecordBatch]
+    window: int, unit: int, n_buckets: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """The spans found in a bucket, with the digest 0, and its boundary windows with their own."""
     if not (batches := list(batches)):
@@ -167,7 +227,7 @@ def _sort_bucket(
     data, bounds = bytes_of(bucket["stretch"])
     ids, starts, offsets = (bucket[name].to_numpy() for name in ("doc_id", "start", "offset"))
     stretches = Stretches(bounds[:-1], bounds[:-1] + offsets, bounds[1:])
-    found = find_bucket_repeats(data, stretches, window)
+    found = find_bucket_repeats(data, stretches, window, unit)
 
     def spans(places: np.ndarray, lengths: np.ndarray, digests: np.ndarray) -> pa.RecordBatch:
         row = np.searchsorted(bounds, places, side="right") - 1
@@ -209,3 +269,15 @@ def _between(data: Column, runs: Column) -> Column:
         return F.zip_with(starts, ends, lambda a, b: F.substring(data, a + 1, b - a).cast("string"))
 
     return F.array_join(let(runs, pieces), "").cast("binary")
+
+
+def _words_between(text: Column, runs: Column) -> Column:
+    """The text's leading white space, then each word outside of ``runs`` with that after it."""
+
+    def pieces(words: Column) -> Column:
+        starts = F.concat(F.array(F.lit(0)), runs["end"])
+        ends = F.concat(runs["start"], F.array(F.size(words)))
+        return F.flatten(F.zip_with(starts, ends, lambda a, b: F.slice(words, a + 1, b - a)))
+
+    spaced = F.regexp_extract_all(text, F.lit(rf"{WORD}\s*"), 0)
+    return F.concat(F.regexp_extract(text, r"^\s*", 0), F.array_join(let(spaced, pieces), ""))

@@ -4,6 +4,8 @@ A window is a string of the least length that counts as a repeat. Its anchor is
 whose next eight bytes have the least hash, and it is early enough to be followed by a whole key.
 Equal windows have their anchors at the same offset, so sorting only the suffixes at anchors loses
 no repeat. The successive windows that share an anchor make up its stretch.
+
+Windows and anchors start at multiples of a unit: one byte, or the eight bytes of a word's hash.
 """
 
 from dataclasses import dataclass
@@ -32,12 +34,13 @@ def key_length(window: int) -> int:
     return max(window // 32, 1) * 8
 
 
-def find_stretches(data: np.ndarray, bounds: np.ndarray, window: int) -> Stretches:
+def find_stretches(data: np.ndarray, bounds: np.ndarray, window: int, unit: int = 1) -> Stretches:
     """The stretches of the texts within ``bounds``, in order. None crosses from text to text."""
-    n_windows, n_choices = len(data) - window + 1, window - key_length(window) + 1
+    n_windows = (len(data) - window) // unit + 1
+    n_choices = (window - key_length(window)) // unit + 1
     if n_windows < 1:
         return Stretches(*np.empty((3, 0), np.int64))
-    words, firsts, anchors = eight_byte_words(data), [], []
+    words, firsts, anchors = eight_byte_words(data)[::unit], [], []
     for low in range(0, n_windows, _WINDOWS_AT_ONCE):
         hashes = scramble(~words[low : min(low + _WINDOWS_AT_ONCE, n_windows) + n_choices - 1])
         least, reach = hashes & ~_POSITION_BITS | np.arange(len(hashes), dtype=np.uint64), 1
@@ -46,11 +49,11 @@ def find_stretches(data: np.ndarray, bounds: np.ndarray, window: int) -> Stretch
         changes = np.flatnonzero(opens_run(least))
         firsts.append(low + changes)
         anchors.append(low + (least[changes] & _POSITION_BITS).astype(np.int64))
-    firsts, anchors = np.concatenate(firsts), np.concatenate(anchors)
+    firsts, anchors = unit * np.concatenate(firsts), unit * np.concatenate(anchors)
 
-    cuts = np.concatenate([firsts[opens_run(anchors)], bounds, bounds - window + 1])
-    cuts = np.unique(cuts.clip(0, n_windows))
-    starts, ends = cuts[:-1], cuts[1:] - 1 + window
+    cuts = np.concatenate([firsts[opens_run(anchors)], bounds, bounds - window + unit])
+    cuts = np.unique(cuts.clip(0, unit * n_windows))
+    starts, ends = cuts[:-1], cuts[1:] - unit + window
     within = ends <= bounds[np.searchsorted(bounds, starts, side="right")]
     own_anchors = anchors[np.searchsorted(firsts, starts, side="right") - 1]
     return Stretches(starts[within], own_anchors[within], ends[within])
@@ -109,7 +112,9 @@ class BucketRepeats:
     boundary_windows: np.ndarray
 
 
-def find_bucket_repeats(data: np.ndarray, stretches: Stretches, window: int) -> BucketRepeats:
+def find_bucket_repeats(
+    data: np.ndarray, stretches: Stretches, window: int, unit: int = 1
+) -> BucketRepeats:
     """Sort the text after the anchors and, reversed, that before them.
 
     Two windows with their anchors at some offset are equal if they are neighbours to that depth in
@@ -125,7 +130,7 @@ def find_bucket_repeats(data: np.ndarray, stretches: Stretches, window: int) ->
     at_boundary = (keys == keys[0]) | (keys == keys[-1])
 
     starts, ends, boundary_windows = anchors.copy(), anchors.copy(), []
-    for offset in range(max_offset + 1):
+    for offset in range(0, max_offset + 1, unit):
         having = np.flatnonzero((n_before >= offset) & (n_after >= window - offset))
         after = np.cumsum(ahead < window - offset)[having]
         before = np.cumsum(behind < offset)[backward_rank[having]]

@@ -11,10 +11,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from gapwright.llm.queries import repeated_passages
-from gapwright.llm.suffix_dedup import remove_repeats
+from gapwright.llm.suffix_dedup import remove_repeated_words, remove_repeats
 from gapwright.llm.suffix_sort import multikey_quicksort
 from tests.comparing import assert_rows
-from tests.llm.made_up import document_rows, documents, edited, prose
+from tests.llm.made_up import document_rows, documents, edited, prose, words
 
 
 def brute_force(texts, window):
@@ -30,12 +30,31 @@ def brute_force(texts, window):
         yield [run.span() for run in re.finditer(b"x+", marks)], kept
 
 
+def word_marks(texts, window):
+    """Per text: an x for each word in a repeated window, and a zero byte for each other one."""
+    split = [tuple((text or "").encode().lower().split()) for text in texts]
+    counts = Counter(s[at : at + window] for s in split for at in range(len(s) - window + 1))
+    for text in split:
+        marks = bytearray(len(text))
+        for at in range(len(text) - window + 1):
+            if counts[text[at : at + window]] > 1:
+                marks[at : at + window] = b"x" * window
+        yield marks
+
+
 def assert_exact(spark, texts, window, bucket_suffixes):
     found = remove_repeats(documents(spark, texts), window, bucket_suffixes).collect()
     results = [([tuple(run) for run in row.removed], bytes(row.kept)) for row in sorted(found)]
     assert results == list(brute_force(texts, window))
 
 
+def assert_exact_in_words(spark, texts, window, bucket_suffixes):
+    found = remove_repeated_words(documents(spark, texts), window, bucket_suffixes).collect()
+    for row, text, marks in zip(sorted(found), texts, word_marks(texts, window), strict=True):
+        assert list(map(tuple, row.removed)) == [run.span() for run in re.finditer(b"x+", marks)]
+        assert words(row.text) == [word for word, mark in zip(words(text), marks) if not mark]
+
+
 @pytest.mark.parametrize("depth", [0, 5, 24, 100])
 def test_multikey_quicksort_orders_suffixes_and_measures_their_common_prefixes(depth):
     text = bytes(random.Random(depth).choices([1, 1, 1, 1, 200], k=400)) * 2
@@ -70,6 +89,32 @@ def test_ids_are_made_unique_and_a_cut_character_is_marked(spark):
     assert remove_repeats(documents(spark, [])).count() == 0
 
 
+@pytest.mark.parametrize("window", [1, 7, 50])
+def test_overlapping_repeats_of_words_are_found_across_many_buckets(spark, window):
+    rng = random.Random(window)
+    pieces = [prose(n, 1 + window // 3) for n in range(8)] + ["\0", "É é", "ab AB " * 20]
+    texts = [rng.choice(" \n\t").join(rng.choices(pieces, k=rng.randrange(25))) for _ in range(60)]
+    texts = [edited(text, n, 2) for n, text in enumerate(texts)]
+    assert_exact_in_words(spark, texts, window, bucket_suffixes=1000 // window)
+
+
+def test_words_in_most_documents_and_odd_texts(spark):
+    passage, long = words(prose(0, 200)), prose(1, 60_000)
+    shared = (" ".join(passage[: 45 + n % 10]) for n in range(60))
+    texts = [f"{prose(10 + n, 40)} {text} {prose(90 + n, 40)}" for n, text in enumerate(shared)]
+    texts += [None, "", " \n", "z " * 50, "y " * 51, "né " * 5000, long, edited(long, 1, 500)]
+    parts = [passage[60:109]] * 2 + [passage[150:]] * 5 + [passage[150:175], passage[175:]]
+    assert_exact_in_words(spark, texts + list(map(" ".join, parts)), 50, bucket_suffixes=150)
+
+
+def test_words_match_in_any_case_and_spacing_and_the_others_keep_theirs(spark):
+    rows = [(1, " Up\tone two three\n\ndown  low\n", None), (2, "\nOne\nTWO  three on", "a")]
+    rows += [(None, "a b c", "a"), (4, None, "a")] + 2 * [(3, "a b c", "a")]
+    found = remove_repeated_words(document_rows(spark, rows), min_words=3).select("doc_id", "text")
+    assert_rows(found, [(1, " Up\tdown  low\n"), (2, "\non"), (3, "a b c"), (4, "")])
+    assert remove_repeated_words(documents(spark, [])).count() == 0
+
+
 def test_the_sample_corpus_is_digested(spark, sample_dir):
     docs = pq.read_table(f"{sample_dir}/documents.parquet").to_pydict()
     sizes = [len(text.encode()) for text in docs["text"]]
@@ -77,4 +122,18 @@ def test_the_sample_corpus_is_digested(spark, sample_dir):
         (doc_id, size, sum(b - a for a, b in runs), len(runs), hashlib.sha256(kept).hexdigest())
         for doc_id, size, (runs, kept) in zip(docs["doc_id"], sizes, brute_force(docs["text"], 400))
     ]
+    n_repeated = [marks.count(b"x") for marks in word_marks(docs["text"], 50)]
+    expected = [(*row, n_words) for row, n_words in zip(expected, n_repeated)]
     assert_rows(repeated_passages(spark, sample_dir), expected)
+
+
+def test_fifty_repeated_words_are_reported_even_if_too_few_bytes_to_cut(spark, tmp_path):
+    fifty, fewer = (" ".join(f"{n}w{at}" for at in range(n)) for n in (50, 49))
+    texts = [f"a {fifty} b", f"c {fifty} d", f"e {fewer} f", f"g {fewer} h", prose(0, 200), None]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    data = [(text or "").encode() for text in texts]
+    expected = [
+        (doc_id, len(text), 0, 0, hashlib.sha256(text).hexdigest(), 50 if doc_id < 2 else 0)
+        for doc_id, text in enumerate(data)
+    ]
+    assert_rows(repeated_passages(spark, str(tmp_path)), expected)
