@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gapwright.functions.missing import is_missing
 from gapwright.functions.splits import is_held_out
 from gapwright.jobs import profiling
-from gapwright.jobs.publishing import USUAL, Cleaned, DatasetJob, JobOptions
+from gapwright.jobs.publishing import USUAL, Cleaned, DatasetJob, JobOptions, RowCount
 from gapwright.models.forest import TrainingSet, fill_lone_gaps
 from gapwright.models.linear import fill_with_regression
 from gapwright.models.metrics import rmse
@@ -34,7 +34,7 @@ from gapwright.sources.catalog import (
     SCHOOL_PROFILES,
     TEACHING_RANKINGS,
 )
-from gapwright.storage.workspace import materialize_measuring
+from gapwright.storage.workspace import materialize_measuring, small_table
 
 
 def clean_profiles(profiles: DataFrame) -> Cleaned:
@@ -55,13 +55,18 @@ def clean_expenditure(expenditure: DataFrame) -> Cleaned:
 
     The 1995 forest leaves a fifth of the complete rows out, to measure the method's error.
     """
+    spark = expenditure.sparkSession
     held_out, (tested, *others) = is_held_out("record_id"), REPAIRED_YEARS
     with cached(complete_expenditure(expenditure).select("record_id", *EXPENDITURE_YEARS)) as known:
+        # This fills the cache. Fits that found it empty would each read the input.
+        all_known = TrainingSet(known, EXPENDITURE_YEARS)
         tested_forest, forests = run_concurrently(
-            expenditure.sparkSession,
+            spark,
             lambda: TrainingSet(known.filter(~held_out), EXPENDITURE_YEARS).fit(tested),
-            lambda: TrainingSet(known, EXPENDITURE_YEARS).fit_each(others),
+            lambda: all_known.fit_each(others),
         )
+        trial = tested_forest.predict(known.filter(held_out), "prediction")
+        error = trial.agg(F.count("*"), rmse(F.col("prediction"), F.col(tested))).collect()
     rows = fill_lone_gaps(expenditure, {tested: tested_forest, **forests}, has_expenditure_key())
 
     def gaps(column: str) -> dict[str, Column]:
@@ -70,11 +75,9 @@ def clean_expenditure(expenditure: DataFrame) -> Cleaned:
             "n_left": F.count_if(is_missing(rows, column)),
         }
 
-    trial = tested_forest.predict(known.filter(held_out), "prediction")
-    error = rmse(F.col("prediction"), F.col(tested))
     filled = label_years(rows.filter(F.col("n_filled") > 0), EXPENDITURE_YEARS)
     reports = {
-        "holdout_error": trial.agg(F.count("*").alias("n_test"), error.alias("rmse")),
+        "holdout_error": small_table(spark, error, "n_test bigint, rmse double"),
         "gaps_by_year": label_years(per_column(rows, EXPENDITURE_YEARS, gaps), EXPENDITURE_YEARS),
         "filled_cells": filled.select("record_id", F.col("year").alias("filled_year")),
     }
@@ -104,29 +107,52 @@ def clean_awards(entries: DataFrame) -> Cleaned:
 def clean_teaching(entries: DataFrame) -> Cleaned:
     """Fill null gender ratios with the mode, or with 'Not Available' if null is most frequent.
 
-    One count of the ratios gives their report, the mode and the job's account.
+    One count of the ratios gives their report, the mode and the number of input rows.
     """
     ratio = "female_male_ratio"
     counts, measured = materialize_measuring(
         entries.groupBy(ratio).agg(F.count("*").alias("n_rows")),
-        n_rows=F.zeroifnull(F.sum("n_rows")),
         n_null=F.zeroifnull(F.sum(F.when(F.isnull(ratio), F.col("n_rows")))),
         **dict(zip(("mode", "n_mode"), most_frequent(ratio, "n_rows"))),
     )
     value = NOT_AVAILABLE if measured["n_null"] > measured["n_mode"] else measured["mode"]
     filled = fill_gaps(entries, {ratio: F.lit(value)})
-    counted = measured["n_rows"], measured["n_null"]
-    return Cleaned(filled, {"ratio_counts": counts}, counted=counted)
+    return Cleaned(filled, {"ratio_counts": counts})
 
 
-PROFILES_JOB = DatasetJob(SCHOOL_PROFILES, profiling.school_profile_reports, clean_profiles)
-IMPACT_JOB = DatasetJob(IMPACT_RANKINGS, profiling.impact_reports, clean_impact)
-EXPENDITURE_JOB = DatasetJob(EXPENDITURE, profiling.expenditure_reports, clean_expenditure)
+PROFILES_JOB = DatasetJob(
+    SCHOOL_PROFILES,
+    profiling.school_profile_reports,
+    clean_profiles,
+    rows_in=RowCount("null_or_empty_counts", "max(n_rows)"),
+)
+IMPACT_JOB = DatasetJob(
+    IMPACT_RANKINGS,
+    profiling.impact_reports,
+    clean_impact,
+    rows_in=RowCount("null_counts", "max(n_rows)"),
+)
+EXPENDITURE_JOB = DatasetJob(
+    EXPENDITURE,
+    profiling.expenditure_reports,
+    clean_expenditure,
+    rows_in=RowCount("null_counts", "max(n_rows)"),
+)
 ATTAINMENT_JOB = DatasetJob(ATTAINMENT, profiling.attainment_reports, single_file=True)
 SCHOOL_LIST_JOB = DatasetJob(SCHOOL_COUNTRIES, profiling.column_statistics, single_file=True)
-AWARDS_JOB = DatasetJob(AWARD_RANKINGS, profiling.column_statistics, clean_awards, single_file=True)
+AWARDS_JOB = DatasetJob(
+    AWARD_RANKINGS,
+    profiling.column_statistics,
+    clean_awards,
+    single_file=True,
+    rows_in=RowCount("statistics", "max(n_null + n_present)"),
+)
 TEACHING_JOB = DatasetJob(
-    TEACHING_RANKINGS, profiling.column_statistics, clean_teaching, single_file=True
+    TEACHING_RANKINGS,
+    profiling.column_statistics,
+    clean_teaching,
+    single_file=True,
+    rows_in=RowCount("ratio_counts", "sum(n_rows)"),
 )
 
 DATASET_JOBS = (

@@ -4,7 +4,7 @@ import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gapwright.errors import RowCountChanged
@@ -14,7 +14,7 @@ from gapwright.session import run_concurrently
 from gapwright.sources.catalog import Dataset
 from gapwright.sources.csv_files import write_csv
 from gapwright.sources.datasets import load
-from gapwright.storage.workspace import output_folder, small_table, write_tables
+from gapwright.storage.workspace import output_folder, small_table, write_table, write_tables
 
 log = logging.getLogger(__name__)
 
@@ -30,16 +30,20 @@ class Cleaned:
 
     ``rows`` may hold columns besides the dataset's, which are not published. One of them may count
     the ``filled`` cells.
-
-    A repair that drops nothing may have ``counted`` its input's rows and the cells to fill anyway.
-    Its rows are then checked against that count while they are written.
     """
 
     rows: DataFrame
     reports: Reports = field(default_factory=dict)
     dropped: DataFrame | None = None
     filled: str = "n_filled"
-    counted: tuple[int, int] | None = None
+
+
+@dataclass(frozen=True)
+class RowCount:
+    """Where a job counts its input anyway: a report, and the SQL aggregate that reads it there."""
+
+    report: str
+    aggregate: str
 
 
 @dataclass(frozen=True)
@@ -79,13 +83,15 @@ class Publication:
 class DatasetJob:
     """How one dataset is profiled and cleaned, and whether its consumers need a single file.
 
-    Without ``clean`` it is published as it is.
+    Without ``clean`` it is published as it is. If a report holds the count of ``rows_in``, the
+    cleaned rows are checked against it while they are written. Otherwise that takes further scans.
     """
 
     dataset: Dataset
     profile: Callable[[DataFrame], Reports]
     clean: Callable[[DataFrame], Cleaned] = Cleaned
     single_file: bool = False
+    rows_in: RowCount | None = None
 
     def run(
         self,
@@ -106,44 +112,59 @@ class DatasetJob:
         spark, name, width = raw.sparkSession, self.dataset.name, len(raw.columns)
         clashing = _WORKING_COLUMNS.difference(self.dataset.columns)
         working = raw.withColumnsRenamed({column: f"_extra_{column}" for column in clashing})
-        profile, (cleaned, account) = run_concurrently(
+        profile, cleaned = run_concurrently(
             spark, lambda: self.profile(raw), lambda: self._clean_and_reconcile(working)
         )
+        report_folder = f"{output_dir}/reports/{name}"
+        reports, rows_in, n_dropped = self._write_reports(profile, cleaned, report_folder)
+
+        n_filled = cleaned.filled if cleaned.filled in cleaned.rows.columns else F.lit(0)
+        rows = cleaned.rows.select(*map(quoted, working.columns), n_filled)
+        written = Observation()
+        published = write_csv(
+            rows.toDF(*raw.columns, "_cells_filled"),
+            f"{output_dir}/{name}",
+            single_file=self.single_file and not options.part_files,
+            n_rows=None if rows_in is None else rows_in - n_dropped,
+            observation=written,
+            summed=["_cells_filled"],
+        )
+        rows_out, cells_filled = written.get["n_rows"], written.get["_cells_filled"]
+        account = Account(name, rows_out + n_dropped, rows_out, cells_filled)
+
         shapes = [("before", account.rows_in, width), ("after", account.rows_out, width)]
         shape = small_table(spark, shapes, "stage string, n_rows bigint, n_columns int")
-        reports = {**profile, **cleaned.reports, "shape": shape}
-        if cleaned.dropped is not None:
-            reports["dropped_rows"] = cleaned.dropped
-        rows = cleaned.rows.select(*map(quoted, working.columns)).toDF(*raw.columns)
-        single_file = self.single_file and not options.part_files
-        unchecked = account.rows_out if cleaned.counted else None
-        published, stored_reports = run_concurrently(
-            spark,
-            lambda: write_csv(rows, f"{output_dir}/{name}", single_file, unchecked),
-            lambda: write_tables(reports, f"{output_dir}/reports/{name}"),
-        )
+        reports["shape"] = write_table(shape, f"{report_folder}/shape")
         log.info("published %s/%s: %s", output_dir, name, account)
-        return Publication(published, stored_reports, account, cleaned.rows)
-
-    def _clean_and_reconcile(self, raw: DataFrame) -> tuple[Cleaned, Account]:
-        """Counting reads only the columns that decide whether a row is kept or filled."""
-
-        def tally(stage: str, rows: DataFrame) -> DataFrame:
-            counts_fills = stage == "out" and cleaned.filled in rows.columns
-            n_filled = F.zeroifnull(F.sum(cleaned.filled if counts_fills else F.lit(0)))
-            counts = rows.agg(F.lit(stage), F.count("*"), n_filled)
-            return counts.toDF("stage", "n_rows", "n_filled")
+        return Publication(published, reports, account, cleaned.rows)
 
+    def _clean_and_reconcile(self, raw: DataFrame) -> Cleaned:
+        """Clean ``raw`` and count its rows, unless they are unchanged or checked when written."""
         cleaned = self.clean(raw)
-        if cleaned.counted:
-            n_rows, cells_filled = cleaned.counted
-            return cleaned, Account(self.dataset.name, n_rows, n_rows, cells_filled)
+        if self.rows_in or (cleaned.rows is raw and cleaned.dropped is None):
+            return cleaned
         stages = {"in": raw, "out": cleaned.rows, "dropped": cleaned.dropped}
-        tallies = stack(tally(stage, rows) for stage, rows in stages.items() if rows is not None)
-        counted = {row.stage: row for row in tallies.collect()}
-        _, rows_out, cells_filled = counted["out"]
-        account = Account(self.dataset.name, counted["in"].n_rows, rows_out, cells_filled)
-        n_dropped = counted["dropped"].n_rows if "dropped" in counted else 0
-        if account.rows_in != account.rows_out + n_dropped:
-            raise RowCountChanged(f"{account}, but {n_dropped} rows were dropped on purpose")
-        return cleaned, account
+        tallies = stack(
+            rows.agg(F.lit(stage).alias("stage"), F.count("*").alias("n_rows"))
+            for stage, rows in stages.items()
+            if rows is not None
+        )
+        counted = dict(tallies.collect())
+        if counted["in"] != counted["out"] + counted.get("dropped", 0):
+            raise RowCountChanged(f"the rows of {self.dataset.name} do not add up: {counted}")
+        return cleaned
+
+    def _write_reports(
+        self, profile: Reports, cleaned: Cleaned, folder: str
+    ) -> tuple[dict[str, DataFrame], int | None, int]:
+        """The stored reports, the input's row count if one holds it, and that of dropped rows."""
+        reports = {**profile, **cleaned.reports}
+        read, dropped = Observation(), Observation()
+        if self.rows_in:
+            name, n_rows = self.rows_in.report, F.zeroifnull(F.expr(self.rows_in.aggregate))
+            reports[name] = reports[name].observe(read, n_rows.alias("n_rows"))
+        if cleaned.dropped is not None:
+            reports["dropped_rows"] = cleaned.dropped.observe(dropped, F.count("*").alias("n_rows"))
+        stored = write_tables(reports, folder) if reports else {}
+        rows_in = read.get["n_rows"] if self.rows_in else None
+        return stored, rows_in, 0 if cleaned.dropped is None else dropped.get["n_rows"]

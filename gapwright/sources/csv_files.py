@@ -72,7 +72,12 @@ def read_header(spark: SparkSession, path: str) -> list[str]:
 
 
 def write_csv(
-    df: DataFrame, path: str, single_file: bool = False, n_rows: int | None = None
+    df: DataFrame,
+    path: str,
+    single_file: bool = False,
+    n_rows: int | None = None,
+    observation: Observation | None = None,
+    summed: Sequence[str] = (),
 ) -> DataFrame:
     """Write ``df`` as a CSV folder, replacing an earlier one, and return the published rows.
 
@@ -80,32 +85,38 @@ def write_csv(
     ``single_file`` exactly one.
 
     Given ``n_rows``, any other number raises ``RowCountChanged`` and leaves the folder as it was.
-    Parts that are staged to be joined are counted as they are written, which saves a scan.
+    Except on an object store, the parts are staged and counted on the way, which saves a scan.
+
+    ``observation`` gets the n_rows written, and the totals of the ``summed`` columns, which are
+    left out of the files.
     """
-    spark, observation = df.sparkSession, Observation()
+    spark, observation = df.sparkSession, observation or Observation()
     folder = Location(spark, path)
     folder.require_replaceable("csv")
+    is_staged = (single_file or n_rows is not None) and folder.can_concatenate()
     texts = [F.col(quoted(name)) for name, data_type in df.dtypes if data_type == "string"]
     spans_lines = any_of(text.contains(end) for text in texts for end in "\r\n")
-    observed = df.observe(
-        observation, F.count("*").alias("n_rows"), F.count_if(spans_lines).alias("n_spanning")
-    )
+    counts = F.count("*").alias("n_rows"), F.count_if(spans_lines).alias("n_spanning")
+    totals = (F.zeroifnull(F.sum(name)).alias(name) for name in summed)
+    # Only in the stage that writes does Spark count a repeated task once.
+    placed = df.repartition(1) if single_file and not is_staged else df
+    rows = placed.observe(observation, *counts, *totals).drop(*summed)
 
     def check_rows(count: Callable[[], int]) -> None:
         if n_rows is not None and (found := count()) != n_rows:
             raise RowCountChanged(f"{path} must get {n_rows} rows, not {found}")
 
-    if single_file and folder.can_concatenate():
+    if is_staged:
         with folder.parent().staging_folder() as staging:
-            _writer(observed).csv(staging.path, header=False)
+            _writer(rows).csv(staging.path, header=not single_file)
             check_rows(lambda: observation.get["n_rows"])
-            _join_parts(staging, df.columns, folder)
+            _join_parts(staging, rows.columns, folder, single_file)
     else:
         check_rows(df.count)
-        _writer(observed.repartition(1) if single_file else observed).csv(path)
+        _writer(rows).csv(path)
     # Many tasks can share the reading of one file, unless a record spans several lines.
     multi_line = observation.get["n_spanning"] > 0
-    return _reader(spark).options(**_PUBLISHED).csv(path, schema=df.schema, multiLine=multi_line)
+    return _reader(spark).options(**_PUBLISHED).csv(path, schema=rows.schema, multiLine=multi_line)
 
 
 def _typed(field: T.StructField) -> Column:
@@ -132,15 +143,21 @@ def _inferred(texts: DataFrame, names: Sequence[str]) -> T.StructType:
     return T.StructType(list(map(T.StructField, names, kinds)))
 
 
-def _join_parts(staging: Location, columns: Sequence[str], folder: Location) -> None:
-    """Let the file system join a header and the staged parts into the one file of ``folder``."""
+def _join_parts(
+    staging: Location, columns: Sequence[str], folder: Location, single_file: bool
+) -> None:
+    """Gather the staged parts in ``folder``: as they are, or joined to a header in one file."""
     parts = staging.names()
     # Only now is the earlier output replaced, by a write without rows that yields the header.
     no_rows = folder.spark.range(0).select(*(F.lit("").alias(name) for name in columns))
     _writer(no_rows).option(_MARK_SUCCESS, False).csv(folder.path)
     (header,) = folder.names()
     (folder / header).move_to(staging / "header")
-    staging.concatenate(["header", *parts], "joined").move_to(folder / SINGLE_FILE_NAME)
+    if single_file:
+        staging.concatenate(["header", *parts], "joined").move_to(folder / SINGLE_FILE_NAME)
+    else:
+        for part in parts:
+            (staging / part).move_to(folder / part)
     folder.mark_complete()
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from gapwright.errors import RowCountChanged, SchemaMismatch
 from gapwright.functions.splits import is_held_out
 from gapwright.jobs import cleaning
-from gapwright.jobs.publishing import Cleaned, JobOptions
+from gapwright.jobs.publishing import Account, Cleaned, JobOptions
 from gapwright.jobs.refresh import refresh_all_datasets
 from gapwright.plans.distributions import attainment_box_stats, attainment_histograms
 from gapwright.sources.catalog import (
@@ -28,6 +28,7 @@ from gapwright.sources.catalog import (
 )
 from gapwright.sources.csv_files import write_csv
 from gapwright.sources.datasets import load
+from gapwright.storage.location import Location
 from tests.comparing import assert_matches_sql, assert_rows, read_frame
 from tests.made_up import write_dataset
 
@@ -209,6 +210,64 @@ def test_the_teaching_job_reads_its_input_four_times(spark, awkward_dir, tmp_pat
     assert n_read.value == 4 * entries.count()
 
 
+@pytest.mark.parametrize(
+    ("job", "n_scans"),
+    [
+        (cleaning.PROFILES_JOB, 4),
+        (cleaning.IMPACT_JOB, 4),
+        (cleaning.EXPENDITURE_JOB, 5),
+        (cleaning.ATTAINMENT_JOB, 3),
+        (cleaning.SCHOOL_LIST_JOB, 2),
+        (cleaning.AWARDS_JOB, 7),
+    ],
+)
+def test_no_job_reads_its_input_only_to_count_it(spark, awkward_dir, tmp_path, job, n_scans):
+    raw, n_read = load(spark, awkward_dir, job.dataset), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    account = job.publish(raw.mapInArrow(counting, raw.schema), str(tmp_path)).account
+    assert account.rows_in == raw.count()
+    assert n_read.value == n_scans * account.rows_in
+
+
+@pytest.mark.parametrize("on_object_store", [False, True])
+@pytest.mark.parametrize("part_files", [False, True])
+@pytest.mark.parametrize("copies", [0, 2])
+def test_null_repeated_and_no_rows_are_accounted_for(
+    spark, tmp_path, monkeypatch, copies, part_files, on_object_store
+):
+    monkeypatch.setattr(Location, "can_concatenate", lambda _: not on_object_store)
+    law = {"subjects_offered": "Law"}
+    profiles = [law | {"stats_female_male_ratio": "5:5"}, law, {}] * copies
+    data_dir = write_dataset(tmp_path / "in", SCHOOL_PROFILES, profiles)
+    job = replace(cleaning.PROFILES_JOB, single_file=not part_files)
+    published = job.run(spark, data_dir, str(tmp_path / "out"))
+    assert published.account == Account("school_profiles", 3 * copies, 2 * copies, copies)
+    assert published.rows.columns == list(SCHOOL_PROFILES.columns)
+    assert_rows(published.rows.select("stats_female_male_ratio"), [("5:5",)] * 2 * copies)
+    assert (tmp_path / "out" / "school_profiles" / "_SUCCESS").exists()
+
+
+def test_part_files_are_replaced_only_if_no_row_was_lost(spark, tmp_path):
+    def losing(raw):
+        cleaned = cleaning.clean_profiles(raw)
+        return replace(cleaned, rows=cleaned.rows.filter("subjects_offered = 'Law'"))
+
+    output = tmp_path / "out"
+    for subject in ("Law", "Art"):
+        profiles = [{"subjects_offered": subject}, {}]
+        data_dir = write_dataset(tmp_path / "in", SCHOOL_PROFILES, profiles)
+        cleaning.PROFILES_JOB.run(spark, data_dir, str(output))
+    with pytest.raises(RowCountChanged):
+        replace(cleaning.PROFILES_JOB, clean=losing).run(spark, data_dir, str(output))
+    assert sum(map(count_records, (output / "school_profiles").glob("*.csv"))) == 2
+    assert {path.name for path in output.iterdir()} == {"school_profiles", "reports"}
+
+
 def test_one_invalid_input_stops_the_refresh_before_any_write(spark, two_datasets, tmp_path):
     spark.range(1).write.mode("overwrite").parquet(f"{two_datasets}/teaching_rankings.parquet")
     with pytest.raises(SchemaMismatch):
