unmatched_school_suggestions: divide names only where they are crowded

Symptom: Suggesting names shuffled 347 MB for 0.02 GB of input.
Evidence: Every listed name got 21 signatures, and each crowded one up to 137 deletion variants, so 8,781,385 rows reached the join for 204,347 distinct names.
Fix: Start with three signatures a name and divide only the segments in which a crowd of names varies. This also finds close names that were missed when an insertion and a later edit fell in one long shared segment.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 941 -> 571 s, shuffle 6.68 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.52 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 302 -> 252 MB; at 6 GB of input CPU 5228 -> 1887 s, shuffle 65.99 -> 8.73 GB, spill 0.00 -> 0.00 GB, read 1.29 -> 3.43 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 605 -> 503 MB; with hot keys, at 1 GB of input CPU 896 -> 617 s, shuffle 6.61 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.50 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 302 -> 252 MB.

@@ -3,6 +3,7 @@
 An edit inserts, deletes or replaces one code point, anywhere in the name.
 """
 
+from collections.abc import Sequence
 from functools import reduce
 from itertools import product
 
@@ -17,14 +18,14 @@ from gapwright.storage.workspace import materialize
 
 MAX_EDITS = 2
 
-# Two edits touch at most two of a name's segments and leave the others intact.
-_SEGMENTS = 6
+# What a deletion, a replacement and an insertion add to the length of a name.
+_GAINS = (-1, 0, 1)
 
 # A name is compared directly with at most this many others that share a signature.
 MAX_DIRECT_CANDIDATES = 32
 
-# Up to so many cut-out characters, every way to delete two of them is listed.
-_SHORT_CUT = 16
+# So few cut-out characters cannot be narrowed down further, since the edits may touch them all.
+_SHORT_CUT = MAX_EDITS
 
 
 def one_edit_links(names: DataFrame) -> DataFrame:
@@ -63,34 +64,44 @@ def nearest_names(
     Ties go to the least listed name. Both tables are scanned more than once.
 
     A signature is a name with the segments of its two edits cut out, and close names must share
-    one. Where over ``max_direct`` listed names do, as with a common long prefix, those segments
-    are divided again. Once they are short, their text joins the key, with up to two characters
-    deleted. So a name's rows grow in proportion to its length, and no close name is missed.
+    one. A listed name starts with three, each of which keeps a third of it. Only where over
+    ``max_direct`` listed names share one, as with a common prefix, are the segments in which they
+    vary divided again. Once those are short, their text joins the key, with up to two characters
+    deleted. So a name gets more rows only where it resembles many others, and none is missed.
     """
-    index = _whole_names(listed, gains=[(0, 0)])
-    probes = _whole_names(sought, gains=list(product((-1, 0, 1), repeat=2)))
+    index = _whole_names(listed, gains=[0])
+    probes = _whole_names(spread(sought.select("name"), ["name"]), range(-MAX_EDITS, MAX_EDITS + 1))
     # Signatures are matched by their hash. A collision only adds a pair that is then ruled out.
     key = F.xxhash64("signature", "remainder").alias("key")
     goes_on = F.col("is_long").eqNullSafe(True)
+    # The marks are coarse to keep the shuffle small. Here too a collision only adds pairs.
+    marks = {no: F.pmod(F.hash(f"cut{no}"), 16) for no in (1, 2)}
+    varies = {no: F.min(mark) < F.max(mark) for no, mark in marks.items()}
+    n_varying = sum(F.when(varies[no], F.max(F.length(f"cut{no}"))).otherwise(0) for no in varies)
+    counts = {"n_long": F.count_if(goes_on), "n_short": F.count_if(~goes_on)}
     candidates, questions = [], []
     while True:
-        index, probes = _narrowed(index), _narrowed(probes)
+        index, probes = _narrowed(index, gains=[0]), _narrowed(probes, _GAINS)
         sizes = index.groupBy("signature").agg(
             (F.count("*") > max_direct).alias("crowded"),
-            (F.max(F.length("cut_out")) > _SHORT_CUT).alias("is_long"),
+            (n_varying > _SHORT_CUT).alias("is_long"),
+            *(varies[no].alias(f"varies{no}") for no in varies),
         )
-        crowds = Lookup(sizes.filter("crowded"), ["signature"], n_long=F.count_if("is_long"))
+        crowds = Lookup(sizes.filter("crowded"), ["signature"], **counts)
         index, probes = crowds.attach(index), crowds.attach(probes)
 
-        # Names that differ only at the deleted places are equally near: the least speaks for all.
-        refined = _with_remainders(index.filter(F.col("crowded") & ~goes_on))
-        alike = refined.groupBy(key, "signature", "remainder", "first", "second")
-        candidates.append(alike.agg(F.min("name").alias("name")).select("key", "name"))
+        if crowds.measured["n_short"]:
+            # Names that differ only at deleted places are equally near: the least speaks for all.
+            refined = _with_remainders(index.filter(F.col("crowded") & ~goes_on))
+            common = _cut_text(varying=False)
+            alike = refined.groupBy(key, "signature", common, "remainder", "first", "second")
+            candidates.append(alike.agg(F.min("name").alias("name")).select("key", "name"))
         candidates.append(_with_remainders(index.filter(F.isnull("crowded"))).select(key, "name"))
         questions.append(_with_remainders(probes.filter(~goes_on)).select(key, "name"))
         if not crowds.measured["n_long"]:
             break
-        unsettled = (rows.filter(goes_on).drop("crowded", "is_long") for rows in (index, probes))
+        spent = ("signature", "cut1", "cut2", "crowded", "is_long")
+        unsettled = (rows.filter(goes_on).drop(*spent) for rows in (index, probes))
         index, probes = map_concurrently(listed.sparkSession, materialize, unsettled)
 
     # Spark cannot foresee how far the names fan out, so it is kept from broadcasting either side.
@@ -128,53 +139,78 @@ def _contested_quarters(names: DataFrame) -> DataFrame:
     return Lookup(shared, ["rest"]).attach(quarters, on=[rest]).filter("contested")
 
 
-def _whole_names(names: DataFrame, gains: list[tuple[int, int]]) -> DataFrame:
-    """Per name and pair of ``gains`` in length: the listed name's length, and where each edit is.
+def _whole_names(names: DataFrame, gains: Sequence[int]) -> DataFrame:
+    """Per name and total gain in length: the listed name's length, and where each edit is.
 
-    An edit lies from its start to its end in the listed name, which at first is anywhere.
+    An edit lies from its start to its end in the listed name, which at first is anywhere. While
+    both edits share a segment, their whole gain is put down to the second.
     """
-    listed = [{"gain1": a, "gain2": b} for a, b in gains]
-    pairs = constant_array(listed, "struct<gain1: int, gain2: int>")
-    rows = spread(names.select("name"), ["name"]).select("name", F.inline(pairs))
-    length = F.length("name") - F.col("gain1") - F.col("gain2")
+    rows = names.select("name", F.explode(constant_array(gains, "int")).alias("gain2"))
+    length = F.length("name") - F.col("gain2")
     edges = {"start1": F.lit(0), "end1": length, "start2": F.lit(0), "end2": length}
-    return rows.withColumns({"length": length, **edges}).filter(F.col("length") >= 0)
+    undivided = {"gain1": F.lit(0), "varies1": F.lit(True), "varies2": F.lit(True)}
+    return rows.withColumns({"length": length, **edges, **undivided}).filter(length >= 0)
 
 
-def _narrowed(rows: DataFrame) -> DataFrame:
-    """One row for each pair of segments in which the edits may lie, with signature and cut_out."""
-    choices = [{"part1": a, "part2": b} for a, b in product(range(_SEGMENTS), repeat=2)]
+def _narrowed(rows: DataFrame, gains: Sequence[int]) -> DataFrame:
+    """One row for each narrower place where the edits may lie, with signature, cut1 and cut2.
+
+    Edits that share a segment leave a third of it intact. If that is the middle one they are apart,
+    and the first has one of ``gains``. An edit's own segment is halved if the names vary in it.
+    """
+
+    def choices(firsts: list[tuple], seconds: list[tuple], passed: Sequence[int] = (0,)) -> Column:
+        """Each edit's place in sixths of its segment, and the gain that passes to the first."""
+        fields = ("start1_at", "end1_at", "start2_at", "end2_at", "passed")
+        listed = (dict(zip(fields, (*a, *b, c))) for a, b, c in product(firsts, seconds, passed))
+        return constant_array(listed, f"struct<{', '.join(field + ': int' for field in fields)}>")
+
+    whole, halves = [(0, 6)], [(0, 3), (3, 6)]
+    thirds = F.concat(
+        choices([(0, 4)], [(0, 4)]), choices([(2, 6)], [(2, 6)]), choices([(0, 2)], [(4, 6)], gains)
+    )
+    are_apart = F.col("end1") <= F.col("start2")
+    places = (
+        F.when(~are_apart, thirds)
+        .when(~F.col("varies1"), choices(whole, halves))
+        .when(~F.col("varies2"), choices(halves, whole))
+        .otherwise(choices(halves, halves))
+    )
     edges = {
-        f"{edge}{no}": F.col(f"start{no}")
-        + F.expr(f"int((part{no} + {at}) * (end{no} - start{no}) / {_SEGMENTS})")
+        f"{edge}{no}": F.expr(f"start{no} + int({edge}{no}_at * (end{no} - start{no}) / 6)")
         for no in (1, 2)
-        for at, edge in enumerate(("start", "end"))
+        for edge in ("start", "end")
     }
     name, gain1, gain2 = F.col("name"), F.col("gain1"), F.col("gain2")
     # Where the edits lie in this name. If they share a segment, nothing is between them.
     start1, start2 = F.col("start1"), F.col("start2") + gain1
     end1, end2 = F.least(F.col("end1") + gain1, start2), F.col("end2") + gain1 + gain2
-    are_apart = F.col("end1") <= F.col("start2")
 
     def stretch(start: Column, end: Column) -> Column:
         return F.substr(name, start + 1, end - start)
 
     kept = (F.left(name, start1), stretch(end1, start2), F.substr(name, end2 + 1))
-    cut_out = F.when(are_apart, F.concat(stretch(start1, end1), stretch(start2, end2)))
     return (
-        rows.select("*", F.inline(constant_array(choices, "struct<part1: int, part2: int>")))
-        .withColumns(edges)
-        .filter(are_apart | ((F.col("start1") == F.col("start2")) & (gain1 <= gain2)))
+        rows.select("*", F.inline(places))
+        .withColumns({**edges, "gain1": gain1 + F.col("passed"), "gain2": gain2 - F.col("passed")})
+        .filter((F.col("start1") == F.col("start2")) | gain2.isin(*_GAINS))
         .select(
             *("name", "length", "gain1", "gain2", *edges),
             F.xxhash64("length", *edges, *kept).alias("signature"),
-            cut_out.otherwise(stretch(start1, end2)).alias("cut_out"),
+            stretch(start1, end1).alias("cut1"),
+            stretch(start2, end2).alias("cut2"),
         )
     )
 
 
+def _cut_text(varying: bool) -> Column:
+    """The cut-out text in which a crowded signature's names vary, or that in which they do not."""
+    parts = (F.when(F.col(f"varies{no}") == varying, F.col(f"cut{no}")) for no in (1, 2))
+    return F.concat_ws("", *parts)
+
+
 def _with_remainders(signatures: DataFrame) -> DataFrame:
-    """One row for each way to delete up to two characters from a crowded signature's ``cut_out``.
+    """One row for each way to delete up to two characters from a crowded signature's varying text.
 
     Other signatures get a single row, whose remainder is empty.
     """
@@ -184,7 +220,7 @@ def _with_remainders(signatures: DataFrame) -> DataFrame:
         return F.concat(F.left(text, place - 1), F.substr(text, place + 1))
 
     return (
-        signatures.withColumn("remainder", F.when(F.col("crowded"), F.col("cut_out")).otherwise(""))
+        signatures.withColumn("remainder", _cut_text(varying=True))
         .withColumn("second", F.explode(F.sequence(F.lit(0), F.length(text))))
         .withColumn("remainder", without(second))
         .withColumn("first", F.explode(F.sequence(F.lit(0), F.greatest(second - 1, F.lit(0)))))

@@ -3,13 +3,14 @@
 import random
 import re
 from collections import Counter, defaultdict
+from string import ascii_lowercase
 
 import pytest
 from pyspark.sql import functions as F
 
 from gapwright.jobs import enrichment
 from gapwright.jobs.enrichment import school_scorecard
-from gapwright.operators import keys
+from gapwright.operators import keys, spelling
 from gapwright.operators.graph import follow_pointers, with_components
 from gapwright.operators.spelling import nearest_names
 from gapwright.plans.identity import school_identity_resolution
@@ -66,6 +67,15 @@ def test_no_name_within_two_edits_is_missed(spark, max_direct):
     assert_rows(nearest_names(table(sought), table(listed), max_direct), expected)
 
 
+def test_names_that_differ_only_in_a_number_get_the_least_of_the_nearest(spark):
+    dice, listed = random.Random(8), [f"no {no}" for no in range(100, 500)]
+    sought = {with_typos(dice, dice.choice(listed), dice.randint(1, 3)) for _ in range(300)}
+    best = {name: min((edit_distance(name, other), other) for other in listed) for name in sought}
+    expected = [(name, other, n_edits) for name, (n_edits, other) in best.items() if n_edits <= 2]
+    tables = (spark.createDataFrame(zip(names), "name string") for names in (sought, listed))
+    assert_rows(nearest_names(*tables), expected)
+
+
 def test_edits_at_both_ends_of_a_long_name_are_found(spark):
     name = "".join(random.Random(1).choices(LETTERS, k=3000))
     sought = spark.createDataFrame([(f"x{name[:-1]}",), (f"xy{name}z",)], "name string")
@@ -84,6 +94,46 @@ def test_long_names_that_share_most_of_their_text_are_told_apart(spark):
     assert_rows(nearest_names(*tables), [(name, nearest, 2) for name, nearest in sought.items()])
 
 
+def test_an_insertion_and_a_later_edit_are_found_in_text_that_many_names_share(spark):
+    text = "".join(random.Random(5).choices(ascii_lowercase, k=240))
+    listed = [f"{letter * 3}{text}" for letter in "ABC"]
+    sought = {
+        f"AAA{text[:5]}X{text[5:30]}Y{text[31:]}": listed[0],
+        f"BBB{text[:5]}X{text[5:30]}{text[31:]}": listed[1],
+    }
+    tables = (spark.createDataFrame(zip(names), "name string") for names in (sought, listed))
+    found = nearest_names(*tables, max_direct=2)
+    assert_rows(found, [(name, nearest, 2) for name, nearest in sought.items()])
+
+
+@pytest.mark.parametrize("max_direct", [0, 1000])
+def test_null_empty_and_repeated_names_can_be_searched(spark, any_lookup_size, max_direct):
+    sought, listed = [None, "", "xy", "xy", "xya", "wxyz"], [None, "", "a", "a"]
+    tables = [spark.createDataFrame(zip(names), "name string") for names in (sought, listed)]
+    assert_rows(nearest_names(*tables, max_direct), [("", "", 0), ("xy", "", 2), ("xya", "a", 2)])
+    assert nearest_names(tables[0], tables[1].limit(0), max_direct).isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("prefix", "n_own", "rows_per_name"),
+    [("", 30, 3), ("the royal college of ", 30, 5), ("the royal college of arts, site ", 4, 35)],
+)
+def test_a_name_is_joined_under_few_signatures(spark, monkeypatch, prefix, n_own, rows_per_name):
+    joined, with_remainders = [], spelling._with_remainders
+
+    def noting(signatures):
+        joined.append(with_remainders(signatures))
+        return joined[-1]
+
+    monkeypatch.setattr(spelling, "_with_remainders", noting)
+    dice = random.Random(6)
+    listed = [prefix + "".join(dice.choices(ascii_lowercase, k=n_own)) for _ in range(500)]
+    sought = [f"{listed[0]}x"]
+    tables = (spark.createDataFrame(zip(names), "name string") for names in (sought, listed))
+    assert_rows(nearest_names(*tables), [(sought[0], listed[0], 1)])
+    assert sum(rows.count() for rows in joined) // len(listed) <= rows_per_name
+
+
 def test_unlisted_schools_get_the_nearest_listed_name_or_none(spark, tmp_path):
     dice = random.Random(4)
     listed = [f"the royal and ancient college of applied arts and sciences {n}" for n in range(60)]
