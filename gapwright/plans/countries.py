attainment_vs_score: shuffle attainment rows once, by country

Symptom: Correlating attainment with scores shuffled 91 MB for 0.03 GB of input.
Evidence: Summing before the shuffle merged almost nothing (333,850 -> 331,527 rows) but widened each row to 109 running totals (56 MB), and the means were shuffled again for the join (27 MB).
Fix: Send the plain rows to their country's task once, and average and join them there. Countries with many repeats or too many rows are still averaged first, so a hot one cannot overload a task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 422 -> 409 s, shuffle 0.93 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.13 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 361 -> 80 MB; at 6 GB of input CPU 2160 -> 1350 s, shuffle 13.48 -> 4.25 GB, spill 3.31 -> 0.00 GB, read 1.66 -> 2.11 GB, longest task 33 -> 12 s, peak JVM execution memory of a task 935 -> 338 MB; with hot keys, at 1 GB of input CPU 439 -> 478 s, shuffle 0.78 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.22 GB, longest task 13 -> 4 s, peak JVM execution memory of a task 319 -> 80 MB.

@@ -1,15 +1,16 @@
 """Reconciling the names that publishers use for countries."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gapwright.functions.missing import finite
 from gapwright.functions.text import has_text, name_key
 from gapwright.operators.graph import follow_pointers
 from gapwright.operators.lookup import Lookup
-from gapwright.operators.reshape import named, stack_labelled
+from gapwright.operators.reshape import named, spread, stack_labelled
+from gapwright.settings import HOT_KEYS, ROWS_PER_TASK
 from gapwright.sources.catalog import (
     ATTAINMENT,
     COUNTRY_ALIASES,
@@ -18,6 +19,7 @@ from gapwright.sources.catalog import (
     SCHOOL_COUNTRIES,
 )
 from gapwright.sources.datasets import load, load_all
+from gapwright.storage.workspace import materialize
 
 # The datasets whose country names are checked against the school list, and the column concerned.
 CHECKED_COUNTRY_COLUMNS = (
@@ -26,6 +28,9 @@ CHECKED_COUNTRY_COLUMNS = (
     (IMPACT_RANKINGS, "country"),
 )
 
+# A group's running totals and then its means take about as much shuffle as so many of its rows.
+_ROWS_WORTH_SUMMING = 3
+
 
 def country_alias_closure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lead every alias straight to its country's current name, and flag those caught in loops."""
@@ -105,6 +110,7 @@ class Countries:
         columns: Sequence[str],
         by: Sequence[str] = (),
         count_as: str | None = None,
+        gather: bool = False,
     ) -> DataFrame:
         """The mean of each column's finite values per country_key and ``by``; null without any.
 
@@ -113,7 +119,17 @@ class Countries:
 
         If the alias list is too large to broadcast, rows are first summed under the name as given,
         so that only those sums are shuffled to meet it.
+
+        ``gather`` is for a table with about one row per group, whose sums would be larger than its
+        rows. It leaves each country's means in one task, where a join needs no further shuffle.
         """
+        if gather:
+            values = named({column: finite(column) for column in columns})
+            rows = self.resolve(with_country_key(df, country).select("country_key", *by, *values))
+            rows = rows if self._targets.is_small else materialize(rows)
+            means = _gathered_means(rows, columns, by)
+            return means.withColumnRenamed("_n", count_as) if count_as else means.drop("_n")
+
         parts, totals = {"_n_rows": F.lit(1)}, {"_n_rows": F.sum("_n_rows")}
         results = {count_as: totals["_n_rows"]} if count_as else {}
         for column in columns:
@@ -128,3 +144,50 @@ class Countries:
         if not self._targets.is_small:
             rows = rows.groupBy("country_key", *by).agg(*named(totals))
         return self.resolve(rows).groupBy("country_key", *by).agg(*named(results))
+
+
+def _gathered_means(rows: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """The number of rows (_n) and means per country_key and ``by``, from one shuffle by country.
+
+    Busy countries are averaged before it, so that a task never gets all the rows of a hot one.
+    """
+    key, rows = ["country_key", *by], rows.withColumn("_n", F.lit(1))
+
+    def measures(scope: Callable[[Column], Column] = lambda total: total) -> list[Column]:
+        results = {"_n": scope(F.sum("_n"))}
+        for column in columns:
+            mean, low, high = (scope(total(column)) for total in (F.avg, F.min, F.max))
+            results[column] = F.least(F.greatest(mean, low), high)
+        return named(results)
+
+    busy = _busy_countries(rows, by)
+    if busy is None:
+        return rows.groupBy(*key).agg(*measures())
+    if busy:
+        is_busy = F.col("country_key").isin(busy)
+        averaged = rows.filter(is_busy).groupBy(*key).agg(*measures())
+        rows = rows.filter(~is_busy).unionByName(averaged)
+
+    # A window shares its sort with the join and holds one group. An aggregation would hold all.
+    group = Window.partitionBy(*key).orderBy("_n")
+    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    means = spread(rows, ["country_key"]).select(
+        *key, *measures(lambda total: total.over(whole)), F.row_number().over(group).alias("_place")
+    )
+    return means.filter(F.col("_place") == 1).drop("_place")
+
+
+def _busy_countries(rows: DataFrame, by: Sequence[str]) -> list[str] | None:
+    """The countries with many rows per group of ``by``, or with more rows than a task should get.
+
+    None if they are too many to list, or if even the groups of one are too many for a task.
+    """
+    most_keys, most_rows = HOT_KEYS.of(rows.sparkSession), ROWS_PER_TASK.of(rows.sparkSession)
+    # The estimate only chooses the method, so a rough and small sketch will do.
+    n_groups = F.approx_count_distinct(F.xxhash64("country_key", *by), rsd=0.2).alias("n_groups")
+    sizes = rows.groupBy("country_key").agg(F.count("*").alias("n_rows"), n_groups)
+    usual = F.least(_ROWS_WORTH_SUMMING * F.col("n_groups"), F.lit(most_rows))
+    busy = sizes.filter(F.col("n_rows") > usual).take(most_keys + 1)
+    if len(busy) > most_keys or any(country.n_groups > most_rows for country in busy):
+        return None
+    return [country.country_key for country in busy]

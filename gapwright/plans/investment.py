@@ -65,7 +65,9 @@ def attainment_vs_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
     attainment = load(spark, data_dir, ATTAINMENT).filter(F.col("series_name").isNotNull())
     years = list(ATTAINMENT_YEARS)
-    series = countries.means(attainment, "country_name", years, ["series_name"], "n_figures")
+    series = countries.means(
+        attainment, "country_name", years, ["series_name"], "n_figures", gather=True
+    )
     # Each series of a country meets each of its editions, as a row of the result requires.
     figure = latest_known(ATTAINMENT_YEARS, as_of=F.col("year"))
     pairs = series.join(scores, "country_key").withColumn("figure", figure)
